@@ -124,7 +124,7 @@ def _with_profit(opened: DataFrame, marks: DataFrame, register: DataFrame) -> Da
     rough_profit = rough("sell_value", "closing_shares", "closing") - rough_outlay
     return positions.withColumns(
         {
-            "profit_millions": quotient(F.coalesce(quotient(profit, scale), rough_profit.try_cast("bigint")), MILLION),
+            "profit_millions": F.coalesce(quotient(profit, scale * MILLION), (rough_profit / MILLION).cast("bigint")),
             "profit_pct": F.when(outlay == 0, None).otherwise(
                 F.coalesce(
                     quotient(F.try_multiply(profit, F.lit(100)), outlay),

@@ -87,6 +87,8 @@ class Warehouse:
 
     def read(self, table: Table, days: Collection[date] | None = None, after_version: int | None = None) -> DataFrame:
         """The table's current rows, or only those of some days or written after a version; other folders are skipped."""
+        if days is not None and not table.dated_by:
+            raise ValueError(f"table {table.name} is not dated")
         commits = self.commits(table)
         start = max((commit.version for commit in commits if commit.mode == "overwrite"), default=0)
         live = [commit for commit in commits if commit.version >= start]
