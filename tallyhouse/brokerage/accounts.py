@@ -8,7 +8,8 @@ from tallyhouse.functions.exact import mean_price, or_zero, sum_if
 from tallyhouse.functions.text import base_symbol, padded_id
 from tallyhouse.operators.joins import asof_join, lookup
 from tallyhouse.operators.ordered import running_totals
-from tallyhouse.registry.facts import holdings, report_dates
+from tallyhouse.registry.facts import holdings, report_dates, snapshot_rows
+from tallyhouse.sources.scratch import materialize
 
 # An account number is a prefix, which is this one for firms, followed by the national ID.
 FIRM_PREFIX = "7002"
@@ -75,7 +76,7 @@ def account_daily(fills: DataFrame, positions: DataFrame, register: DataFrame) -
     at_broker = daily_snapshots(positions, "volume").withColumnsRenamed(
         {"position_date": "trade_date", "volume": "broker_balance"}
     )
-    snapshots = _snapshot_in_force(fills, register)
+    snapshots = materialize(_snapshot_in_force(fills, register))
     balanced = (
         lookup(days.join(at_broker, grain, "left"), snapshots, ["company", "trade_date"])
         .join(_registered_parties(register, snapshots), ["company", "report_date", "national_id"], "left")
@@ -101,9 +102,9 @@ def _snapshot_in_force(fills: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def _registered_parties(register: DataFrame, snapshots: DataFrame) -> DataFrame:
-    needed = snapshots.withColumnRenamed("company", "symbol")
+    needed = snapshots.select(F.col("company").alias("symbol"), "report_date").distinct()
     return (
-        holdings(lookup(register, needed, ["symbol", "report_date"], "left_semi"), "national_id", "last_name")
+        holdings(snapshot_rows(register, needed), "national_id", "last_name")
         .groupBy(F.col("symbol").alias("company"), "report_date", padded_id("national_id").alias("national_id"))
         .agg(F.sum("shares").alias("register_balance"), F.min("last_name").alias("last_name"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import parse_integer
 from tallyhouse.operators.snapshots import first_per_key
-from tallyhouse.sources.feed import field, page_records
+from tallyhouse.sources.feed import read_records
 
 # The elements of a Remain record by the column that they become.
 BALANCE_ELEMENTS = {
@@ -19,14 +19,18 @@ BALANCE_ELEMENTS = {
 IDLE_DAYS = 60
 
 
-def cash_balances(pages: DataFrame, fills: DataFrame) -> DataFrame:
-    """The newest balances of every account that has traded, with the time and branch of its last trade."""
-    records = page_records(pages, "Remain").where(F.col("record_no") == 1)
-    balances = records.select(
+def balance_records(files: DataFrame) -> DataFrame:
+    """The Remain records of balance pages, as text."""
+    return read_records(files, ["Remain"], BALANCE_ELEMENTS)
+
+
+def cash_balances(records: DataFrame, fills: DataFrame) -> DataFrame:
+    """The newest ``balance_records`` of every account that has traded, with the time and branch of its last trade."""
+    balances = records.where(F.col("record_no") == 1).select(
         F.col("ref_key").alias("account"),
         F.col("received_at").alias("balance_at"),
         "file_id",
-        *[parse_integer(field(element)).alias(name) for name, element in BALANCE_ELEMENTS.items()],
+        *[parse_integer(name).alias(name) for name in BALANCE_ELEMENTS],
     )
     newest = first_per_key(balances, ["account"], [F.desc("balance_at"), F.desc("file_id")]).drop("file_id")
     last = F.max(F.struct("ts", "trade_no", "loaded_at", "branch"))

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.snapshots import first_per_key
-from tallyhouse.sources.feed import field, page_records
+from tallyhouse.sources.feed import read_records
 
 DIMENSIONS = ("Branch", "Customer", "Firm", "Instrument", "LastPrice")
 
 
-def directory_records(pages: DataFrame) -> DataFrame:
-    """Every record that has an Id. Its other ``fields`` stay a map, since the feed does not fix them."""
-    records = page_records(pages, *DIMENSIONS).select(
-        F.col("record_type").alias("dimension"),
-        field("Id").alias("record_id"),
-        F.map_filter("fields", lambda name, _: name != "Id").alias("fields"),
-        F.struct("received_at", "file_id", "record_no").alias("origin"),
-    )
-    return records.dropna(subset=["record_id"])
+def directory_records(files: DataFrame) -> DataFrame:
+    """The records of directory pages. Their ``fields`` stay a map, since the feed does not fix them."""
+    return read_records(files, DIMENSIONS)
 
 
 def current_records(records: DataFrame) -> DataFrame:
     """For each dimension and Id, the whole record that arrived last."""
-    return first_per_key(records, ["dimension", "record_id"], [F.desc("origin")])
+    keyed = records.select(
+        F.col("record_type").alias("dimension"),
+        F.col("fields")["Id"].alias("record_id"),
+        F.map_filter("fields", lambda name, _: name != "Id").alias("fields"),
+        F.struct("received_at", "file_id", "record_no").alias("origin"),
+    )
+    return first_per_key(keyed.dropna(subset=["record_id"]), ["dimension", "record_id"], [F.desc("origin")])
 
 
 def record_fields(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.functions import instruments
 from tallyhouse.functions.exact import or_zero
 from tallyhouse.functions.text import base_symbol, parse_integer, parse_local_time
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.feed import broken_pages, field, page_records
+from tallyhouse.sources.feed import read_records
 
 # Deliveries that agree in these columns are one fill.
 FILL_KEY = ["account", "trade_date", "trade_no", "symbol", "side", "volume", "price", "net_value", "commission"]
@@ -17,11 +17,14 @@ FILL_KEY = ["account", "trade_date", "trade_no", "symbol", "side", "volume", "pr
 REQUIRED_FIELDS = ("account", "ts", "trade_no", "symbol", "side", "volume", "price", "net_value", "is_bond")
 RELOAD_DAYS = 30
 
-# The elements of a Trade record by the column that they become, apart from its time, side and bond flag.
+# The twenty elements of a Trade record, by the column that they become.
 TEXT_ELEMENTS = {
     "account": "TradeCode",
+    "ts": "TradeDate",
     "symbol": "TradeSymbol",
     "isin": "MarketInstrumentISIN",
+    "side": "TradeType",
+    "is_bond": "InstrumentCategory",
     "branch_id": "BranchID",
     "branch": "BranchTitle",
     "station_type": "TradeStationType",
@@ -86,35 +89,23 @@ def stale_days(fills: DataFrame, titles: DataFrame, stored: DataFrame) -> DataFr
     return expected.select(*found.columns).subtract(found).select("trade_date").distinct()
 
 
-def trade_records(pages: DataFrame) -> DataFrame:
-    """The typed Trade records of parsed pages. A value that does not fit its type is null, never 0."""
-    side, category = field("TradeType"), field("InstrumentCategory")
-    typed = page_records(pages, "Trade").select(
-        "file_id",
-        "record_no",
-        "received_at",
-        parse_local_time(field("TradeDate")).alias("ts"),
-        F.when(side.isin("Buy", "Sell"), side).alias("side"),
-        F.when(category.isin("true", "false"), category == "true").alias("is_bond"),
-        *[field(element).alias(name) for name, element in TEXT_ELEMENTS.items()],
-        *[parse_integer(field(element)).alias(name) for name, element in INTEGER_ELEMENTS.items()],
-        "fields",
+def trade_records(files: DataFrame) -> DataFrame:
+    """The typed Trade records of feed pages, with the ``problem`` of those that lack a required field.
+
+    A value that does not fit its type is null, never 0.
+    """
+    side, category = F.col("side"), F.col("is_bond")
+    typed = read_records(files.select("file_id", "received_at", "body"), ["Trade"], TEXT_ELEMENTS | INTEGER_ELEMENTS)
+    typed = typed.drop("record_type").withColumns(
+        {
+            "ts": parse_local_time("ts"),
+            "side": F.when(side.isin("Buy", "Sell"), side),
+            "is_bond": F.when(category.isin("true", "false"), category == "true"),
+            **{name: parse_integer(name) for name in INTEGER_ELEMENTS},
+        }
     )
-    missing = F.concat_ws(", ", *[F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS])
-    return typed.withColumns({"missing": missing, "is_valid": missing == ""})
-
-
-def valid_records(records: DataFrame) -> DataFrame:
-    """The usable ``trade_records`` with their twenty typed fields."""
-    return records.where("is_valid").drop("fields", "missing", "is_valid")
-
-
-def rejected_records(pages: DataFrame, records: DataFrame) -> DataFrame:
-    """The quarantine entries for broken pages and for invalid records, with their fields as received."""
-    invalid = records.where(~F.col("is_valid")).select(
-        "file_id", "record_no", "received_at", F.concat(F.lit("no usable "), "missing").alias("problem"), "fields"
-    )
-    return invalid.unionByName(broken_pages(pages).drop("kind", "ref_key"), allowMissingColumns=True)
+    missing = [F.when(F.col(name).isNull(), f"bad_{name}") for name in REQUIRED_FIELDS]
+    return typed.withColumn("problem", F.coalesce("problem", *missing))
 
 
 def late_fills(valid: DataFrame, stored: DataFrame, as_of: date, reload_days: int = RELOAD_DAYS) -> DataFrame:

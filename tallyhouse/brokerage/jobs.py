@@ -22,15 +22,15 @@ from tallyhouse.defaults import RUN_DATE
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
-from tallyhouse.sources.feed import broken_pages, parse_pages
-from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine
+from tallyhouse.sources.feed import sound_records
+from tallyhouse.sources.landed import files_of_kind, owned_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import COMPANIES, FILLS, LANDED_FILES, MARKET_WATCH, POSITIONS, SHARE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
 
 RECORD_COLUMNS = (
     *("file_id", "record_no", "account", "ts", "trade_no", "symbol", "isin", "side", "volume", "price"),
-    *("net_value", "commission", "is_bond", "branch", "is_valid"),
+    *("net_value", "commission", "is_bond", "branch"),
 )
 
 
@@ -42,6 +42,10 @@ def _classed_fills(warehouse: Warehouse) -> DataFrame:
     return fills.classed_fills(warehouse.read(FILLS), market.instrument_titles(_sheets(warehouse)))
 
 
+def _balance_records(warehouse: Warehouse) -> DataFrame:
+    return cash.balance_records(owned_files(warehouse.read(LANDED_FILES), "feed_balance"))
+
+
 def market_sheet_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each day's last full market sheet, with folded names and flags for funds and bonds."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
@@ -61,8 +65,8 @@ def fill_pages_read(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """Read the feed's trade pages, store the valid records and quarantine the rest; returns all records."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     records = loading.read_trade_pages(warehouse)
-    warehouse.replace(tables.FILL_RECORDS, fills.valid_records(records))
-    return records.select(*RECORD_COLUMNS)
+    warehouse.replace(tables.FILL_RECORDS, sound_records(records))
+    return records.dropna(subset=["record_no"]).select(*RECORD_COLUMNS, F.isnull("problem").alias("is_valid"))
 
 
 def fills_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -109,7 +113,8 @@ def fixed_income_positions_upsert(spark: SparkSession, data_dir: str, warehouse_
 def cash_balances_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert every trading account's newest cash balances. An older page never replaces a newer balance."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    balances = cash.cash_balances(loading.read_account_pages(warehouse, "feed_balance"), warehouse.read(FILLS))
+    records = loading.screen_pages(warehouse, "feed_balance", _balance_records(warehouse))
+    balances = cash.cash_balances(records, warehouse.read(FILLS))
     held = warehouse.read_or_empty(tables.CASH_BALANCES, like=balances)
     warehouse.replace(tables.CASH_BALANCES, newer_than(balances, held, ["account"], "balance_at", or_equal=True))
     return warehouse.read(tables.CASH_BALANCES)
@@ -125,26 +130,22 @@ def idle_cash(
 ) -> DataFrame:
     """Find accounts that hold withdrawable cash but have stopped trading."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    pages = parse_pages(owned_files(warehouse.read(LANDED_FILES), "feed_balance"))
-    return cash.idle_cash(cash.cash_balances(pages, warehouse.read(FILLS)), run_date, min_idle_days)
+    balances = cash.cash_balances(_balance_records(warehouse), warehouse.read(FILLS))
+    return cash.idle_cash(balances, run_date, min_idle_days)
 
 
 def feed_dimensions_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep one table for each of the feed's five lists, with one row per Id; returns their fields."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    pages = parse_pages(files_of_kind(warehouse.read(LANDED_FILES), "feed_directory"))
-    records = materialize(directory.current_records(directory.directory_records(pages)))
+    landed = directory.directory_records(files_of_kind(warehouse.read(LANDED_FILES), "feed_directory"))
+    records = materialize(directory.current_records(loading.screen_pages(warehouse, "feed_directory", landed)))
 
     def upsert(dimension: str) -> DataFrame:
         table, offered = tables.DIRECTORY[dimension], records.where(F.col("dimension") == dimension)
         warehouse.replace(table, newer_than(offered, warehouse.read_or_empty(table, like=offered), table.key, "origin"))
         return warehouse.read(table)
 
-    _, *stored = run_together(
-        spark,
-        lambda: warehouse.replace(quarantine("feed_directory"), broken_pages(pages)),
-        *[partial(upsert, dimension) for dimension in directory.DIMENSIONS],
-    )
+    stored = run_together(spark, *[partial(upsert, dimension) for dimension in directory.DIMENSIONS])
     return directory.record_fields(reduce(DataFrame.unionByName, stored))
 
 

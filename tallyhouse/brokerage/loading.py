@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.brokerage import fills, market, positions
 from tallyhouse.brokerage.tables import CLEAN_FILLS, FILLS_WITHOUT_AMOUNTS, MARKET_SHEETS
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
-from tallyhouse.sources.feed import broken_pages, parse_pages
+from tallyhouse.sources.feed import rejected_records, sound_records
 from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import FILLS, LANDED_FILES, MARKET_WATCH, POSITIONS
@@ -21,27 +22,29 @@ def load_market_sheets(warehouse: Warehouse) -> None:
     warehouse.replace(MARKET_SHEETS, market.standing_sheets(warehouse.read(MARKET_WATCH)))
 
 
-def read_trade_pages(warehouse: Warehouse) -> DataFrame:
-    """Return the records of the landed trade pages, after quarantining broken pages and invalid records."""
-    pages = parse_pages(files_of_kind(warehouse.read(LANDED_FILES), "feed_fills"))
-    records = fills.trade_records(pages)
-    warehouse.replace(quarantine("feed_fills"), fills.rejected_records(pages, records))
+def screen_pages(warehouse: Warehouse, kind: str, records: DataFrame) -> DataFrame:
+    """Parse a feed's pages once, quarantine broken pages and bad records, and return all records."""
+    records = materialize(records)
+    warehouse.replace(quarantine(kind), rejected_records(records))
     return records
 
 
-def read_account_pages(warehouse: Warehouse, kind: str, accounts: DataFrame | None = None) -> DataFrame:
-    """Return the parsed holdings or balance pages, of all accounts or the given ones, and quarantine broken ones."""
-    files = owned_files(warehouse.read(LANDED_FILES), kind)
-    if accounts is not None:
-        files = files.join(accounts.select(F.col("account").alias("ref_key")), "ref_key", "left_semi")
-    pages = parse_pages(files)
-    warehouse.replace(quarantine(kind), broken_pages(pages))
-    return pages
+def read_trade_pages(warehouse: Warehouse) -> DataFrame:
+    """The screened records of the landed trade pages."""
+    files = files_of_kind(warehouse.read(LANDED_FILES), "feed_fills")
+    return screen_pages(warehouse, "feed_fills", fills.trade_records(files))
+
+
+def read_holdings_pages(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+    """The landed snapshots of some accounts. The pages of other accounts are not parsed."""
+    files = owned_files(warehouse.read(LANDED_FILES), "feed_assets")
+    wanted = lookup(files, accounts.select(F.col("account").alias("ref_key")), "ref_key", "left_semi")
+    return positions.landed_snapshots(screen_pages(warehouse, "feed_assets", positions.asset_records(wanted)))
 
 
 def merge_late_fills(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Add the landed fills of the last 30 days that are not stored yet, in one commit, and return them."""
-    valid = fills.valid_records(read_trade_pages(warehouse))
+    valid = sound_records(read_trade_pages(warehouse))
     late = materialize(fills.late_fills(valid, warehouse.read(FILLS), run_date))
     warehouse.append(FILLS, late)
     return late
@@ -62,6 +65,6 @@ def ingest_fills(warehouse: Warehouse, titles: DataFrame) -> None:
 
 def refresh_holdings(warehouse: Warehouse, table: Table, due_accounts: DataFrame) -> None:
     """Upsert into ``table`` the stored snapshots and the due accounts' landed ones that are newer than it holds."""
-    landed = positions.landed_snapshots(read_account_pages(warehouse, "feed_assets", due_accounts))
+    landed = read_holdings_pages(warehouse, due_accounts)
     offered = positions.refreshed_snapshots(warehouse.read(POSITIONS), landed, table.key)
     warehouse.replace(table, newer_than(offered, warehouse.read_or_empty(table, like=offered), table.key, "taken_at"))

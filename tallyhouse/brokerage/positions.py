@@ -9,10 +9,20 @@ from tallyhouse.functions.instruments import feed_symbol
 from tallyhouse.functions.text import parse_integer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import first_per_key, latest_snapshot
-from tallyhouse.sources.feed import field, page_records
+from tallyhouse.sources.feed import read_records
 
 ACCOUNT_DAY = ("account", "position_date")
 
+# The elements of an Asset record, by the column that they become.
+ASSET_ELEMENTS = {
+    "customer": "CustomerTitle",
+    "symbol": "Symbol",
+    "isin": "ISIN",
+    "title": "MarketInstrumentTitle",
+    "volume": "Volume",
+    "market_value": "VolumeInPrice",
+}
+
 
 def newest_snapshots(positions: DataFrame, *columns: str) -> DataFrame:
     """The rows of each account's newest snapshot, once each, with account, taken_at, symbol and ``columns``."""
@@ -31,22 +41,19 @@ def customer_names(positions: DataFrame) -> DataFrame:
     return first_per_key(seen, ["account"], [F.desc("seen_at"), "customer"]).select("account", "customer")
 
 
-def landed_snapshots(pages: DataFrame) -> DataFrame:
-    """Parsed holdings pages as snapshots taken when they were received: the first usable record of each symbol."""
-    records = page_records(pages, "Asset").select(
-        "file_id",
-        "record_no",
-        F.col("ref_key").alias("account"),
-        F.col("received_at").alias("taken_at"),
-        field("CustomerTitle").alias("customer"),
-        field("Symbol").alias("symbol"),
-        field("ISIN").alias("isin"),
-        field("MarketInstrumentTitle").alias("title"),
-        parse_integer(field("Volume")).alias("volume"),
-        parse_integer(field("VolumeInPrice")).alias("market_value"),
+def asset_records(files: DataFrame) -> DataFrame:
+    """The Asset records of holdings pages, as text."""
+    return read_records(files, ["Asset"], ASSET_ELEMENTS)
+
+
+def landed_snapshots(records: DataFrame) -> DataFrame:
+    """Each page's ``asset_records`` as a snapshot taken when it was received: the first usable record per symbol."""
+    usable = records.withColumns({name: parse_integer(name) for name in ("volume", "market_value")}).dropna(
+        subset=["symbol", "volume", "market_value"]
+    )
+    return first_per_key(usable, ["file_id", "symbol"], ["record_no"]).select(
+        "file_id", F.col("ref_key").alias("account"), F.col("received_at").alias("taken_at"), *ASSET_ELEMENTS
     )
-    usable = records.dropna(subset=["symbol", "volume", "market_value"])
-    return first_per_key(usable, ["file_id", "symbol"], ["record_no"]).drop("record_no")
 
 
 def refreshed_snapshots(positions: DataFrame, landed: DataFrame, keys: Sequence[str]) -> DataFrame:

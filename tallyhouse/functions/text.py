@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnLike, as_column
 
 # Arabic yeh, alef maksura and kaf, and the Persian letters that replace them.
-ARABIC_LETTERS = "يىك"
-PERSIAN_LETTERS = "ییک"
+PERSIAN_LETTERS = {"ي": "ی", "ى": "ی", "ك": "ک"}
 
 ASCII_DIGITS = "0123456789"
 PERSIAN_DIGITS = "۰۱۲۳۴۵۶۷۸۹"
@@ -21,7 +20,9 @@ NATIONAL_ID_LENGTH = 10
 
 def fold(text: ColumnLike) -> Column:
     """Spell Arabic letter forms the Persian way, so that both spellings of a word compare equal."""
-    return F.translate(text, ARABIC_LETTERS, PERSIAN_LETTERS)
+    for arabic, persian in PERSIAN_LETTERS.items():
+        text = F.replace(text, F.lit(arabic), F.lit(persian))
+    return text
 
 
 def base_symbol(symbol: ColumnLike) -> Column:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.brokerage.loading import read_account_pages
-from tallyhouse.brokerage.positions import ACCOUNT_DAY, landed_snapshots, refreshed_snapshots
+from tallyhouse.brokerage.loading import read_holdings_pages
+from tallyhouse.brokerage.positions import ACCOUNT_DAY, refreshed_snapshots
 from tallyhouse.funds import bonds, portfolio, quotes
 from tallyhouse.funds.tables import BOND_YIELDS, FUND_HOLDINGS
 from tallyhouse.funds.universe import client_funds
@@ -54,7 +54,7 @@ def load_bond_yields(warehouse: Warehouse) -> None:
 def book_landed_holdings(warehouse: Warehouse) -> None:
     """Book the funds' daily holdings from their stored snapshots and the landed ones that are later."""
     companies = warehouse.read(COMPANIES)
-    landed = landed_snapshots(read_account_pages(warehouse, "feed_assets", client_funds(companies, "account")))
+    landed = read_holdings_pages(warehouse, client_funds(companies, "account"))
     stored = portfolio.fund_positions(companies, warehouse.read(POSITIONS))
     snapshots = materialize(refreshed_snapshots(stored, landed, ACCOUNT_DAY))
     warehouse.replace(FUND_HOLDINGS, portfolio.fund_holdings(companies, snapshots))

@@ -9,7 +9,8 @@ from tallyhouse.ledger.requests import requests_of_kind
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.replay import REQUEST_ORDER
-from tallyhouse.operators.snapshots import first_per_key, latest_snapshot
+from tallyhouse.operators.snapshots import first_per_key
+from tallyhouse.registry.facts import newest_rows
 
 ATTENDEE = ["symbol", "party"]
 
@@ -46,7 +47,7 @@ def _with_last_choice(present: DataFrame, ballots: DataFrame) -> DataFrame:
 
 def meeting_attendance(present: DataFrame, ballots: DataFrame, companies: DataFrame, register: DataFrame) -> DataFrame:
     """The ``attendees`` with their part of the issued shares, their newest ballot and whether the register has them."""
-    holders = latest_snapshot(register, ["symbol"], "report_date").select(
+    holders = newest_rows(register).select(
         "symbol", padded_id("national_id").alias("padded_id"), F.lit(True).alias("is_holder")
     )
     return (

@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import with_known_size
+
 GRAM_LENGTH = 3
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension of any size.
 
-    Nothing is broadcast by force: Spark does so when it finds the dimension small enough. Otherwise adaptive
-    execution splits a hot key's facts over several tasks. It can only do that when both sides come straight from a
-    shuffle, which a dimension that was just aggregated on the join key does not, hence the rebalance.
+    Nothing is broadcast by force. The dimension's size is established first, and Spark broadcasts it if it is small
+    enough. Otherwise both sides go straight into a shuffle, which is the shape in which adaptive execution splits a
+    hot key's facts over several tasks. It cannot do that for a dimension that is aggregated within the same plan.
     """
-    return facts.join(dimension.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    needed = dimension.select(*keys) if how in ("left_semi", "left_anti") else dimension
+    return facts.join(with_known_size(needed), keys, how)
 
 
 def contains_join(texts: DataFrame, text: str, fragments: DataFrame, fragment: str) -> DataFrame:

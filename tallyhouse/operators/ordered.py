@@ -55,7 +55,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike
         .agg(F.count("*").alias("rows"), F.min("_position").alias("start"))
         .select(*keys, "_range", (or_zero(F.sum("rows").over(earlier)) + 1 - F.col("start")).alias("_shift"))
     )
-    numbered = placed.join(shifts, [*keys, "_range"])
+    numbered = lookup(placed, shifts, [*keys, "_range"], "inner")
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 

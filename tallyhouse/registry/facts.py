@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import sum_if, wide
-from tallyhouse.operators.snapshots import latest_snapshot
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import distinct_days
 
 SESSION = ("symbol", "trade_date")
 SIDES = {"buy": "buyer", "sell": "seller"}
@@ -85,9 +86,16 @@ def holdings(register: DataFrame, *details: str) -> DataFrame:
     return register.groupBy("symbol", "report_date", "holder", *details).agg(F.max("shares").alias("shares"))
 
 
-def current_holdings(register: DataFrame, *details: str) -> DataFrame:
-    """The ``holdings`` of each symbol's own newest snapshot."""
-    return holdings(latest_snapshot(register, ["symbol"], "report_date"), *details)
+def snapshot_rows(register: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Join the register to some of its snapshots (symbol, report_date, ...), letting the scan skip all other dates."""
+    snapshots = materialize(snapshots)
+    on_their_days = register.where(F.col("report_date").isin(distinct_days(snapshots, "report_date")))
+    return on_their_days.join(snapshots, ["symbol", "report_date"])
+
+
+def newest_rows(register: DataFrame) -> DataFrame:
+    """The rows of each symbol's own newest snapshot."""
+    return snapshot_rows(register, register.groupBy("symbol").agg(F.max("report_date").alias("report_date")))
 
 
 def report_dates(register: DataFrame) -> DataFrame:

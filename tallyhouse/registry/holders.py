@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.sessions import every_session
 from tallyhouse.operators.snapshots import first_per_key
-from tallyhouse.registry.facts import SIDES, both_sides, current_holdings, holdings, report_dates
+from tallyhouse.registry.facts import SIDES, both_sides, holdings, newest_rows, report_dates, snapshot_rows
 
 DORMANCY_MONTHS = (3, 6, 12, 18, 24)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -72,11 +72,9 @@ def dormant_holders(register: DataFrame, trades: DataFrame, periods: Sequence[in
         .groupBy("symbol", "as_of", "period_months", "cutoff")
         .agg(F.max("report_date").alias("report_date"))
     )
-    candidates = holdings(
-        lookup(register, snapshots, ["symbol", "report_date"], "inner"), "full_name", "as_of", "period_months", "cutoff"
-    )
+    candidates = holdings(snapshot_rows(register, snapshots), "full_name", "as_of", "period_months", "cutoff")
     last_trades = (
-        lookup(trades, dates.select("symbol", "as_of").distinct(), "symbol", "inner")
+        lookup(trades, _newest_report_dates(register), "symbol", "inner")
         .where(F.col("trade_date") <= F.col("as_of"))
         .select("symbol", "trade_date", both_sides("holder"))
         .groupBy("symbol", "holder")
@@ -101,7 +99,7 @@ def group_ownership(companies: DataFrame, register: DataFrame) -> DataFrame:
         .withColumn("overlap", F.count("*").over(Window.partitionBy("symbol", "holder")) > 1)
     )
     return (
-        members.join(current_holdings(register), ["symbol", "holder"], "left")
+        members.join(holdings(newest_rows(register)), ["symbol", "holder"], "left")
         .groupingSets([(*group, "holder"), group], *group, "holder")
         .agg(or_zero(F.sum("shares")).alias("shares"), F.bool_or("overlap").alias("overlap"))
         .select(
@@ -130,7 +128,7 @@ def holding_ages(register: DataFrame, trades: DataFrame, as_of: date, bucket_day
         )
     )
     dated = (
-        current_holdings(register)
+        holdings(newest_rows(register))
         .join(last_dates, ["symbol", "holder"], "left")
         .unpivot(["symbol", "holder", "shares"], [*SIDES, "any"], "side", "last_date")
     )

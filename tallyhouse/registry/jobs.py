@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.registry import brokers, coverage, holders, identity, loading, profit, tables, traders, uploads
+from tallyhouse.registry.facts import holder_days
 from tallyhouse.sources.tables import (
     BROKER_ALIASES,
     COMPANIES,
@@ -49,7 +50,7 @@ def trader_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def holder_flow(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store who entered and who left each symbol on each day."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    daily = traders.trader_daily(warehouse.read(TRADES), warehouse.read(SHARE_REGISTER))
+    daily = traders.with_closing_shares(holder_days(warehouse.read(TRADES)), warehouse.read(SHARE_REGISTER))
     warehouse.replace(tables.HOLDER_FLOW, traders.holder_flow(daily))
     return warehouse.read(tables.HOLDER_FLOW)
 

@@ -14,7 +14,16 @@ from tallyhouse.defaults import DAYS_PER_MONTH
 from tallyhouse.functions.exact import MILLION, quotient, sum_if, wide
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import top_per_key
-from tallyhouse.registry.facts import SESSION, both_sides, holder_days, holdings, session_totals, side_totals, trade_legs
+from tallyhouse.registry.facts import (
+    SESSION,
+    both_sides,
+    holder_days,
+    holdings,
+    session_totals,
+    side_totals,
+    snapshot_rows,
+    trade_legs,
+)
 from tallyhouse.sources.scratch import materialize
 
 PROFIT_MONTHS = (1, 2, 3, 6, 12)
@@ -96,7 +105,7 @@ def _marks(trades: DataFrame) -> DataFrame:
 def _with_profit(opened: DataFrame, marks: DataFrame, register: DataFrame) -> DataFrame:
     """Add the ``RESULT`` columns to side totals that have their ``opening`` mark."""
     closings = marks.groupBy("symbol").agg(F.max("mark").alias("closing"), F.max("trade_date").alias("report_date"))
-    closing_shares = holdings(lookup(register, closings, ["symbol", "report_date"], "left_semi")).select(
+    closing_shares = holdings(snapshot_rows(register, closings.drop("closing"))).select(
         *TRADER, F.col("shares").alias("closing_shares")
     )
     positions = (

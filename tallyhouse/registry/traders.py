@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import jalali
-from tallyhouse.functions.exact import mean_price, or_zero, quotient, sum_if
+from tallyhouse.functions.exact import mean_price, quotient, sum_if
 from tallyhouse.functions.text import fold, or_blank, tidy
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.sessions import every_session
@@ -26,6 +26,12 @@ TICKETS_PER_BLOCK = 65_536
 SKETCH_LOG_BUCKETS = 14
 
 
+def with_closing_shares(days: DataFrame, register: DataFrame) -> DataFrame:
+    """Add to holder-days the holder's ``shares`` in that day's register, 0 if they or the snapshot are absent."""
+    closing = holdings(register).withColumnRenamed("report_date", "trade_date")
+    return days.join(closing, [*SESSION, "holder"], "left").fillna({"shares": 0})
+
+
 def trader_daily(trades: DataFrame, register: DataFrame) -> DataFrame:
     """Each holder's buying and selling per symbol and day, described by their first leg, with their closing shares."""
     details = ["full_name", "issue_place", "station"]
@@ -34,8 +40,7 @@ def trader_daily(trades: DataFrame, register: DataFrame) -> DataFrame:
         .groupBy(*SESSION, "holder")
         .agg(*side_totals(), F.min(F.struct("side", "ticket", *details)).alias("first_leg"))
     )
-    closing = holdings(register).withColumnRenamed("report_date", "trade_date")
-    return days.join(closing, [*SESSION, "holder"], "left").select(
+    return with_closing_shares(days, register).select(
         *SESSION,
         "holder",
         "buy_volume",
@@ -43,7 +48,7 @@ def trader_daily(trades: DataFrame, register: DataFrame) -> DataFrame:
         mean_price("buy_value", "buy_volume").alias("buy_price"),
         mean_price("sell_value", "sell_volume").alias("sell_price"),
         *[or_blank(F.col("first_leg")[name]).alias(name) for name in details],
-        or_zero("shares").alias("shares"),
+        "shares",
     )
 
 
@@ -57,7 +62,7 @@ def with_roles(days: DataFrame) -> DataFrame:
 
 
 def holder_flow(traders: DataFrame) -> DataFrame:
-    """Who enters and who leaves each symbol per day, from the whole history of ``trader_daily``."""
+    """Who enters and who leaves each symbol per day, from all its holder-days with volumes and closing shares."""
     is_newcomer, is_leaver = F.col("is_newcomer"), F.col("is_seller") & (F.col("shares") <= 0)
     counts = {
         "volume": F.sum("buy_volume"),

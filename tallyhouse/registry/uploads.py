@@ -155,27 +155,32 @@ def loaded_day_totals(trades: DataFrame, register: DataFrame, uploaded_days: Dat
     day = ["symbol", "business_date"]
     uploaded = uploaded_days.select(*day, F.lit(True).alias("from_upload"))
 
-    def counted(rows: DataFrame, day_column: str, *identity: str) -> DataFrame:
-        # Delivered rows with one identity are copies. Uploaded ones were stored without repeats, so each counts.
-        copies = rows.groupBy("symbol", F.col(day_column).alias("business_date"), *identity).count()
-        weight = F.when(F.col("from_upload"), F.col("count")).otherwise(1)
-        return lookup(copies, uploaded, day).withColumn("rows", weight)
-
-    traded = (
-        counted(trades, "trade_date", "ticket", "volume", "price")
-        .groupBy(*day)
-        .agg(
-            F.sum("rows").alias("trade_count"),
-            F.sum(F.col("rows") * F.col("volume")).alias("volume"),
-            F.sum(F.col("rows") * F.col("volume") * F.col("price")).alias("traded_value"),
+    def totals(rows: DataFrame, day_column: str, identity: str, **measures: Column) -> DataFrame:
+        """Delivered rows with one identity are copies. Uploaded ones were stored without repeats, so each counts."""
+        ways = {f"{name}_{way.__name__}": way(value) for name, value in measures.items() for way in (F.sum, F.max)}
+        chosen = {
+            name: F.when(F.col("from_upload"), F.col(f"{name}_sum")).otherwise(F.col(f"{name}_max")) for name in measures
+        }
+        return (
+            rows.groupBy("symbol", F.col(day_column).alias("business_date"), identity)
+            .agg(*[total.alias(name) for name, total in ways.items()])
+            .groupBy(*day)
+            .agg(F.count("*").alias(f"{identity}_count"), *[F.sum(name).alias(name) for name in ways])
+            .join(uploaded, day, "left")
+            .withColumns(chosen)
+            .fillna({"from_upload": False})
         )
+
+    volume = F.col("volume")
+    traded = totals(
+        trades, "trade_date", "ticket", trade_count=F.lit(1), volume=volume, traded_value=volume * F.col("price")
     )
-    held = (
-        counted(register, "report_date", "holder", "shares")
-        .groupBy(*day)
-        .agg(F.count_distinct("holder").alias("holder_count"), F.sum(F.col("rows") * F.col("shares")).alias("shares"))
+    held = totals(register, "report_date", "holder", shares=F.col("shares"))
+    return (
+        traded.join(held, [*day, "from_upload"], "full")
+        .select(*day, "trade_count", "volume", "traded_value", "holder_count", "shares", "from_upload")
+        .fillna(0)
     )
-    return traded.join(held, day, "full").join(uploaded, day, "left").fillna(0).fillna(False)
 
 
 def _lines(chunks: DataFrame, origins: DataFrame, layout: Layout) -> DataFrame:

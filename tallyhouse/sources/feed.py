@@ -1,69 +1,79 @@
-"""The XML pages of the brokerage's feed: Envelope/Body/Response/Result holds records with one element per field."""
+"""The XML pages of the brokerage's feed: Envelope/Body/Response/Result holds records with one element per field.
 
-from collections.abc import Iterator
+Pages are parsed by Expat inside tasks. ``from_xml`` is slower, accepts pages that are damaged after the root element,
+drops blank text and keeps the last of two elements with one name.
+"""
+
+from collections.abc import Collection, Iterator, Mapping
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.scratch import materialize
-
-RECORDS_COLUMN = "records array<struct<record_type: string, fields: map<string, string>>>"
-
-_RECORDS = pa.list_(pa.struct({"record_type": pa.string(), "fields": pa.map_(pa.string(), pa.string())}))
+MALFORMED = "malformed_xml"
+ROWS_PER_BATCH = 10_000
 
 
-def parse_pages(files: DataFrame) -> DataFrame:
-    """Replace each file's body by its ``records``, which are null if the page is not well-formed XML.
+def read_records(
+    files: DataFrame, record_types: Collection[str], elements: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per record of the given types, with its file's columns, record_type and record_no from 1.
 
-    ``from_xml`` accepts pages that are damaged after the root element, drops blank text and needs the field names in
-    advance, and it is slower than the Expat parser used here. Pages are parsed once, for the load and its quarantine.
+    ``elements`` names the element behind each text column; without it, all of them go into the map ``fields``. An
+    absent, empty or nil element is null. A page that is not well-formed gives one row that has only a ``problem``.
     """
-    schema = StructType(files.drop("body").schema.fields + StructType.fromDDL(RECORDS_COLUMN).fields)
-    return materialize(files.mapInArrow(_parse_batches, schema))
+    content = "fields map<string, string>" if elements is None else ", ".join(f"{name} string" for name in elements)
+    added = StructType.fromDDL(f"problem string, record_no int, record_type string, {content}")
+    row_type = pa.struct(to_arrow_schema(added))
 
+    def page_rows(body: bytes) -> Iterator[tuple]:
+        try:
+            results = ElementTree.fromstring(body).iterfind("{*}Body/{*}Response/{*}Result/*")
+        except (ElementTree.ParseError, LookupError, ValueError):
+            yield MALFORMED, *[None] * (len(added) - 1)
+            return
+        for number, record in enumerate((found for found in results if _local(found.tag) in record_types), 1):
+            fields = _fields(record)
+            yield None, number, _local(record.tag), *(map(fields.get, elements.values()) if elements else [fields])
 
-def page_records(pages: DataFrame, *record_types: str) -> DataFrame:
-    """One row per record of the given types, with ``record_no`` from 1, ``record_type`` and ``fields``."""
-    wanted = F.filter("records", lambda record: record["record_type"].isin(*record_types))
-    about_file = [name for name in pages.columns if name != "records"]
-    records = pages.select(*about_file, F.posexplode(wanted).alias("index", "record"))
-    return records.select(*about_file, (F.col("index") + 1).alias("record_no"), "record.*")
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            origins, rows = [], []
+            for index, body in enumerate(batch["body"]):
+                rows += page_rows(body.as_py())
+                origins += [index] * (len(rows) - len(origins))
+                if len(rows) >= ROWS_PER_BATCH or index == batch.num_rows - 1:
+                    about = batch.drop_columns("body").take(pa.array(origins, pa.int32()))
+                    columns = about.columns + pa.array(rows, row_type).flatten()
+                    yield pa.record_batch(columns, names=about.schema.names + added.names)
+                    origins, rows = [], []
 
+    return files.mapInArrow(parse, StructType(files.drop("body").schema.fields + added.fields))
 
-def field(name: str) -> Column:
-    """The text of a record's field; null if it is absent, empty or nil."""
-    return F.col("fields")[name]
 
+def sound_records(records: DataFrame) -> DataFrame:
+    """The records that have no ``problem``."""
+    return records.where(F.col("problem").isNull()).drop("problem")
 
-def broken_pages(pages: DataFrame) -> DataFrame:
-    """The quarantine entries for pages that are not well-formed."""
-    broken = pages.where(F.col("records").isNull())
-    return broken.select("file_id", "kind", "ref_key", "received_at", F.lit("malformed_xml").alias("problem"))
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The quarantine entries: broken pages, and records that have a ``problem``."""
+    return records.where(F.col("problem").isNotNull())
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pages = [pa.array([_records(body.as_py())], _RECORDS) for body in batch["body"]]
-        yield batch.drop_columns("body").append_column("records", pa.concat_arrays(pages))
 
-
-def _records(body: bytes) -> list[tuple[str, dict]] | None:
-    try:
-        envelope = ElementTree.fromstring(body)
-    except (ElementTree.ParseError, LookupError, ValueError):
-        return None
-    return [(_local(record.tag), _fields(record)) for record in envelope.iterfind("{*}Body/{*}Response/{*}Result/*")]
+def _fields(record: ElementTree.Element) -> dict[str, str | None]:
+    """Of two elements with one name, the first counts."""
+    return {
+        _local(element.tag): None if element.attrib and _is_nil(element) else element.text or None
+        for element in reversed(record)
+    }
 
 
-def _fields(record: ElementTree.Element) -> dict[str, str | None]:
-    fields = {}
-    for element in record:
-        is_nil = any(_local(name) == "nil" and value == "true" for name, value in element.items())
-        fields.setdefault(_local(element.tag), None if is_nil else element.text or None)
-    return fields
+def _is_nil(element: ElementTree.Element) -> bool:
+    return any(_local(name) == "nil" and value == "true" for name, value in element.items())
 
 
 def _local(qualified_name: str) -> str:

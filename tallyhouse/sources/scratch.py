@@ -19,6 +19,17 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """The rows themselves if Spark already expects them to be small enough to broadcast, else materialised.
+
+    Spark takes an aggregate to be about as large as its input. Adaptive execution corrects that only after it has
+    begun to shuffle the other side of the join, which is the very cost that a broadcast should save.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows if estimate <= max(limit, 0) else materialize(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and continue from there.
 

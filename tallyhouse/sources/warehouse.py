@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import shared_folder
+from tallyhouse.sources.scratch import shared_folder, with_known_size
 
 VERSION = "table_version"
 PERIOD = "period_start"
@@ -191,7 +191,7 @@ class Warehouse:
             keys = keys.unionByName(self._scan(self.root / table.name / "removed", merges, keys.drop(VERSION).schema))
         newest = keys.groupBy(*table.key).agg(F.max(VERSION)).toDF(*[f"_new_{name}" for name in keys.columns])
         same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in table.key]
-        return rows.join(newest.hint("rebalance"), [*same_key, F.col(VERSION) < F.col(f"_new_{VERSION}")], "left_anti")
+        return rows.join(with_known_size(newest), [*same_key, F.col(VERSION) < F.col(f"_new_{VERSION}")], "left_anti")
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
