@@ -35,9 +35,9 @@ def read_trade_pages(warehouse: Warehouse) -> DataFrame:
     return screen_pages(warehouse, "feed_fills", fills.trade_records(files))
 
 
-def read_holdings_pages(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+def read_holdings_pages(warehouse: Warehouse, landed: DataFrame, accounts: DataFrame) -> DataFrame:
     """The landed snapshots of some accounts. The pages of other accounts are not parsed."""
-    files = owned_files(warehouse.read(LANDED_FILES), "feed_assets")
+    files = owned_files(landed, "feed_assets")
     wanted = lookup(files, accounts.select(F.col("account").alias("ref_key")), "ref_key", "left_semi")
     return positions.landed_snapshots(screen_pages(warehouse, "feed_assets", positions.asset_records(wanted)))
 
@@ -65,6 +65,6 @@ def ingest_fills(warehouse: Warehouse, titles: DataFrame) -> None:
 
 def refresh_holdings(warehouse: Warehouse, table: Table, due_accounts: DataFrame) -> None:
     """Upsert into ``table`` the stored snapshots and the due accounts' landed ones that are newer than it holds."""
-    landed = read_holdings_pages(warehouse, due_accounts)
+    landed = read_holdings_pages(warehouse, warehouse.read(LANDED_FILES), due_accounts)
     offered = positions.refreshed_snapshots(warehouse.read(POSITIONS), landed, table.key)
     warehouse.replace(table, newer_than(offered, warehouse.read_or_empty(table, like=offered), table.key, "taken_at"))

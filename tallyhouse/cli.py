@@ -17,7 +17,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.exports import FORMATS, write_export
 
 JOB_MODULES = (
-    *("plans.registry", "plans.brokerage", "plans.funds"),
+    *("plans.registry", "plans.brokerage", "plans.funds", "plans.upkeep"),
     *("registry.jobs", "research.jobs", "ledger.jobs", "brokerage.jobs", "funds.jobs"),
     *("invoicing.jobs", "office.jobs", "streaming.jobs"),
 )
@@ -43,13 +43,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _options(job: Callable) -> dict[str, type]:
-    """A job's keyword parameters with their types, optional or not."""
-    return {
-        name: get_args(option.annotation)[0] if isinstance(option.annotation, UnionType) else option.annotation
-        for name, option in inspect.signature(job).parameters.items()
-        if option.kind is option.KEYWORD_ONLY
-    }
+def _options(job: Callable) -> list[inspect.Parameter]:
+    return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
+
+
+def _type_of(option: inspect.Parameter) -> type:
+    return get_args(option.annotation)[0] if isinstance(option.annotation, UnionType) else option.annotation
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
@@ -62,10 +61,11 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("--warehouse", help="folder that keeps the written tables between runs")
         command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the output")
-        for option, kind in _options(job).items():
-            read, metavar = OPTION_TYPES.get(kind, (json.loads, "JSON"))
-            style = {"action": "store_true"} if kind is bool else {"type": read, "metavar": metavar}
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **style)
+        for option in _options(job):
+            read, metavar = OPTION_TYPES.get(_type_of(option), (json.loads, "JSON"))
+            style = {"action": "store_true"} if _type_of(option) is bool else {"type": read, "metavar": metavar}
+            flag, is_required = f"--{option.name.replace('_', '-')}", option.default is option.empty
+            command.add_argument(flag, default=argparse.SUPPRESS, required=is_required, **style)
     return parser
 
 
@@ -75,12 +75,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    spark, job, given = build_session(), jobs[arguments.job], vars(arguments)
-    options = {
-        name: spark.read.parquet(given[name]) if kind is DataFrame else given[name]
-        for name, kind in _options(job).items()
-        if name in given
-    }
+    spark, job, options = build_session(), jobs[arguments.job], {}
+    for option in _options(job):
+        if option.name in arguments:
+            value = getattr(arguments, option.name)
+            options[option.name] = spark.read.parquet(value) if _type_of(option) is DataFrame else value
     result = job(spark, arguments.data, arguments.warehouse, **options)
     if arguments.output:
         write_export(result, arguments.output, arguments.format)

@@ -39,13 +39,15 @@ def fund_universe(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def fund_price_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append the new days of the downloaded price histories to the quotes; returns what was appended."""
-    return loading.append_prices(Warehouse(spark, data_dir, warehouse_dir))
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return loading.append_prices(warehouse, warehouse.read(LANDED_FILES))
 
 
 def fund_nav_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the landed NAV notices into the quotes; returns every quote's NAV and units, flagging the updated ones."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    applied = quotes.distinct_quotes(loading.merge_nav_notices(warehouse)).withColumn("updated", F.lit(True))
+    notices = loading.merge_nav_notices(warehouse, warehouse.read(LANDED_FILES))
+    applied = quotes.distinct_quotes(notices).withColumn("updated", F.lit(True))
     merged = quotes.distinct_quotes(warehouse.read(FUND_QUOTES), "nav_statistical", "units")
     return merged.join(applied, quotes.QUOTE, "left").fillna({"updated": False})
 
@@ -53,7 +55,7 @@ def fund_nav_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def bond_yields_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the three scraped yield sheets as one table."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    loading.load_bond_yields(warehouse)
+    loading.load_bond_yields(warehouse, warehouse.read(LANDED_FILES))
     return warehouse.read(tables.BOND_YIELDS)
 
 
@@ -70,6 +72,11 @@ def nav_premium(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return quotes.nav_premium(Warehouse(spark, data_dir, warehouse_dir).read(FUND_QUOTES))
 
 
+def latest_nav_premium(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give each fund's newest gap between NAV and price, beside the widest that it has had."""
+    return quotes.latest_nav_premium(Warehouse(spark, data_dir, warehouse_dir).read(FUND_QUOTES))
+
+
 def trailing_returns(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, target_pct: float = returns.TARGET_PCT
 ) -> DataFrame:
@@ -116,6 +123,11 @@ def asset_mix(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
     return portfolio.asset_mix(warehouse.read(COMPANIES), _assets(warehouse))
 
 
+def asset_tree(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Break each fund down to its single holdings and banks, with subtotals at every level."""
+    return portfolio.asset_tree(materialize(_assets(Warehouse(spark, data_dir, warehouse_dir))))
+
+
 def reconcile_nav(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare each fund's booked assets with its published NAV times its units."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)

@@ -10,13 +10,13 @@ from tallyhouse.funds.universe import client_funds
 from tallyhouse.session import run_together
 from tallyhouse.sources.landed import quarantine, rejected_lines
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES, LANDED_FILES, POSITIONS
+from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES, POSITIONS
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def append_prices(warehouse: Warehouse) -> DataFrame:
+def append_prices(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Append the new days of the landed price histories to the quotes, in one commit, and return them."""
-    lines = materialize(quotes.price_lines(warehouse.read(LANDED_FILES)))
+    lines = materialize(quotes.price_lines(landed))
     appended, _ = run_together(
         warehouse.spark,
         lambda: materialize(quotes.new_quotes(lines, warehouse.read(FUND_QUOTES))),
@@ -26,10 +26,10 @@ def append_prices(warehouse: Warehouse) -> DataFrame:
     return appended
 
 
-def merge_nav_notices(warehouse: Warehouse) -> DataFrame:
+def merge_nav_notices(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
     """Put the landed notices' values on the quotes that they name, and return the notices that could be applied."""
     stored = warehouse.read(FUND_QUOTES)
-    notices = materialize(quotes.nav_notices(warehouse.read(LANDED_FILES), stored))
+    notices = materialize(quotes.nav_notices(landed, stored))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(FUND_QUOTES, quotes.noticed_quotes(stored, notices)),
@@ -40,9 +40,9 @@ def merge_nav_notices(warehouse: Warehouse) -> DataFrame:
     return notices.where(notices["problem"].isNull())
 
 
-def load_bond_yields(warehouse: Warehouse) -> None:
+def load_bond_yields(warehouse: Warehouse, landed: DataFrame) -> None:
     """Replace the yields of each day and market that has a landed download."""
-    downloads = bonds.yield_downloads(warehouse.read(LANDED_FILES))
+    downloads = bonds.yield_downloads(landed)
     lines = materialize(bonds.yield_lines(downloads))
     run_together(
         warehouse.spark,
@@ -51,10 +51,10 @@ def load_bond_yields(warehouse: Warehouse) -> None:
     )
 
 
-def book_landed_holdings(warehouse: Warehouse) -> None:
+def book_landed_holdings(warehouse: Warehouse, landed: DataFrame) -> None:
     """Book the funds' daily holdings from their stored snapshots and the landed ones that are later."""
     companies = warehouse.read(COMPANIES)
-    landed = read_holdings_pages(warehouse, client_funds(companies, "account"))
+    fresh = read_holdings_pages(warehouse, landed, client_funds(companies, "account"))
     stored = portfolio.fund_positions(companies, warehouse.read(POSITIONS))
-    snapshots = materialize(refreshed_snapshots(stored, landed, ACCOUNT_DAY))
+    snapshots = materialize(refreshed_snapshots(stored, fresh, ACCOUNT_DAY))
     warehouse.replace(FUND_HOLDINGS, portfolio.fund_holdings(companies, snapshots))

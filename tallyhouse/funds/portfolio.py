@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.brokerage.positions import daily_snapshots, newest_snapshots
-from tallyhouse.functions.exact import or_zero, rounded_percent, sum_if, wide
+from tallyhouse.functions.exact import or_zero, rounded_percent, sum_if, truncated_percent, wide
 from tallyhouse.functions.instruments import holding_class
 from tallyhouse.functions.text import or_blank
 from tallyhouse.funds.quotes import published_navs
@@ -75,6 +75,22 @@ def asset_mix(companies: DataFrame, assets: DataFrame) -> DataFrame:
     return classes.select("fund", "asset_class", "held_value", rounded_percent("held_value", "total", 1).alias("pct"))
 
 
+def asset_tree(assets: DataFrame) -> DataFrame:
+    """``current_assets`` with subtotals: a row for each fund, family, class and item, with its percentage of the fund."""
+    levels = ["fund", "family", "asset_class", "item"]
+    asset_class = F.col("asset_class")
+    family = F.when(asset_class == "bank", "deposits").when(asset_class == "stock", "stocks").otherwise("bonds")
+    nodes = (
+        assets.withColumn("family", family)
+        .groupingSets([levels[: depth + 1] for depth in range(len(levels))], *levels)
+        .agg(F.count("*").alias("assets"), F.sum("held_value").alias("held_value"))
+    )
+    level = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in reversed(levels)])
+    return lookup(nodes, assets.groupBy("fund").agg(F.sum("held_value").alias("total")), "fund").select(
+        *levels, level.alias("level"), "assets", "held_value", truncated_percent("held_value", "total").alias("pct")
+    )
+
+
 def reconcile_nav(companies: DataFrame, assets: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each fund's booked assets against its newest published NAV times its units."""
     published = wide("nav_statistical") * F.col("units")

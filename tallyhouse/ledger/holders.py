@@ -48,6 +48,21 @@ def cap_table(register: DataFrame) -> DataFrame:
     )
 
 
+def private_holder_profile(register: DataFrame) -> DataFrame:
+    """The newest record of everyone who was ever in a company's register, and whether they still are."""
+    details = ["full_name", "father_name", "phone"]
+    order = [F.desc("snapshot_date"), F.desc("shares"), *details]
+    records = first_per_key(register.dropna(subset=["national_id"]), HOLDER, order)
+    newest = register.groupBy("symbol").agg(F.max("snapshot_date").alias("as_of"))
+    return lookup(records, newest, "symbol").select(
+        *HOLDER,
+        F.col("snapshot_date").alias("last_seen"),
+        *details,
+        F.col("shares").alias("last_shares"),
+        (F.col("snapshot_date") == F.col("as_of")).alias("is_current"),
+    )
+
+
 def company_stats(register: DataFrame, par_value: int = PAR_VALUE) -> DataFrame:
     """Each company's number of holders, total shares and capital at par."""
     return (

@@ -39,6 +39,13 @@ def apply_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return decisions.select(*DECISION_COLUMNS)
 
 
+def transfer_statement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give every holder of an unlisted company their accepted transfers, with sales negative."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    _, decisions = _decided_transfers(warehouse)
+    return transfers.holder_statements(accepted(decisions), holders.current_holders(warehouse.read(PRIVATE_REGISTER)))
+
+
 def restate_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decide amendments and cancellations, and store the restated transfer log and balances and the refusals."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
@@ -80,7 +87,7 @@ def sync_identity(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Fill the private register's personal details from the exchange's register, and store it."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     synced = materialize(holders.sync_identity(warehouse.read(PRIVATE_REGISTER), warehouse.read(SHARE_REGISTER)))
-    warehouse.overwrite(PRIVATE_REGISTER, synced)
+    warehouse.replace(PRIVATE_REGISTER, synced)
     return synced.select("symbol", "snapshot_date", "national_id", "shares", *holders.SYNCED_COLUMNS, "matched")
 
 
@@ -152,6 +159,11 @@ def cap_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
     return holders.cap_table(Warehouse(spark, data_dir, warehouse_dir).read(PRIVATE_REGISTER))
 
 
+def private_holder_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give the newest record of every past and present holder of an unlisted company."""
+    return holders.private_holder_profile(Warehouse(spark, data_dir, warehouse_dir).read(PRIVATE_REGISTER))
+
+
 def company_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, par_value: int = holders.PAR_VALUE
 ) -> DataFrame:

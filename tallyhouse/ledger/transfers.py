@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import or_zero
+from tallyhouse.functions.exact import or_zero, quotient
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.requests import for_both_parties, lacks_quantity, requests_of_kind
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, Rule, cell, replay
 
 TRANSFER_COLUMNS = ("request_id", "symbol", "requested_at", "party", "counterparty", "quantity", "amount")
@@ -59,6 +60,21 @@ def statement(transfers: DataFrame) -> DataFrame:
     return transfers.select("symbol", "request_id", "requested_at", "amount", F.inline(F.array(*lines)))
 
 
+def holder_statements(transfers: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``statement`` as a holder reads it: with the other party's name from ``holders`` and the price per share."""
+    names = holders.select("symbol", F.col("national_id").alias("other_party"), F.col("full_name").alias("other_name"))
+    return lookup(statement(transfers), names, ["symbol", "other_party"]).select(
+        *HOLDER,
+        "request_id",
+        "requested_at",
+        "signed_quantity",
+        quotient("amount", F.abs("signed_quantity")).alias("price"),
+        "amount",
+        "other_party",
+        "other_name",
+    )
+
+
 def daily_balances(transfers: DataFrame, opening: DataFrame) -> DataFrame:
     """Each holder's shares at the end of every day on which one of the transfers involves them."""
     so_far = Window.partitionBy(*HOLDER).orderBy("balance_date")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import or_zero
 from tallyhouse.functions.text import parse_integer
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import first_per_key
 from tallyhouse.sources.landed import files_of_kind, latest_files, owned_files, read_delimited
 
@@ -31,7 +32,7 @@ def complete_exports(landed: DataFrame, *kinds: str) -> DataFrame:
     """The latest export of each kind, with its company and fiscal_year, for the books that have all these kinds."""
     files = owned_files(landed, *kinds).withColumns({"company": F.col("ref_key"), "fiscal_year": F.col("ref_note")})
     complete = files.groupBy(*BOOK).agg(F.count_distinct("kind").alias("kinds")).where(F.col("kinds") == len(kinds))
-    return latest_files(files, [*BOOK, "kind"]).join(complete, BOOK, "left_semi")
+    return lookup(latest_files(files, [*BOOK, "kind"]), complete, BOOK, "left_semi")
 
 
 def export_lines(exports: DataFrame, kind: str) -> DataFrame:

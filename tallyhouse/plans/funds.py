@@ -13,26 +13,32 @@ from tallyhouse.funds.tables import FUND_HOLDINGS
 from tallyhouse.funds.universe import client_funds
 from tallyhouse.operators.snapshots import latest_snapshot
 from tallyhouse.plans.stages import Run
-from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES
+from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES, LANDED_FILES
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def fund_daily_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
-    """Load everything that has landed for the funds; returns each fund's current state."""
+    """Load everything that has landed for the funds; returns each fund's current state.
+
+    With a ``run_date``, files that were received after it wait for a later run.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    run = Run(warehouse, "fund_daily_run", run_date)
+    run = Run(warehouse, "fund_daily_run", run_date or RUN_DATE)
+    landed = warehouse.read(LANDED_FILES)
+    if run_date:
+        landed = landed.where(F.to_date("received_at") <= run_date)
 
     def quotes() -> None:
         # Prices go first, so that a notice can land on a day that was appended in this run.
-        run.stages(prices=partial(loading.append_prices, warehouse))
-        run.stages(nav_notices=partial(loading.merge_nav_notices, warehouse))
+        run.stages(prices=partial(loading.append_prices, warehouse, landed))
+        run.stages(nav_notices=partial(loading.merge_nav_notices, warehouse, landed))
 
     run.stages(
         quotes=quotes,
-        holdings=partial(loading.book_landed_holdings, warehouse),
-        bond_yields=partial(loading.load_bond_yields, warehouse),
+        holdings=partial(loading.book_landed_holdings, warehouse, landed),
+        bond_yields=partial(loading.load_bond_yields, warehouse, landed),
     )
     return _summary(warehouse.read(COMPANIES), warehouse.read(FUND_QUOTES), warehouse.read(FUND_HOLDINGS))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnLike
 from tallyhouse.functions.exact import mean_price, wide
 from tallyhouse.operators.joins import asof_join, contains_join, lookup
 from tallyhouse.operators.sessions import every_session
@@ -41,8 +42,11 @@ def station_daily(trades: DataFrame) -> DataFrame:
     )
 
 
-def broker_daily(stations: DataFrame, brokers: DataFrame) -> DataFrame:
-    """Roll ``station_daily`` up to brokers. Prices average the stations' prices, so that a drill-down adds up."""
+def broker_daily(stations: DataFrame, brokers: DataFrame, child: ColumnLike = "station") -> DataFrame:
+    """Roll ``station_daily`` up to brokers, listing a ``child`` for each station.
+
+    Prices average the stations' already truncated prices, so that a drill-down adds up.
+    """
     prices = [
         mean_price(F.sum(wide(f"{side}_volume") * F.col(f"{side}_price")), F.sum(f"{side}_volume")).alias(
             f"{side}_price"
@@ -56,11 +60,19 @@ def broker_daily(stations: DataFrame, brokers: DataFrame) -> DataFrame:
             F.sum("buy_volume").alias("buy_volume"),
             F.sum("sell_volume").alias("sell_volume"),
             *prices,
-            F.sort_array(F.collect_list("station")).alias("stations"),
+            F.sort_array(F.collect_list(child)).alias("stations"),
         )
     )
 
 
+def broker_station_tree(stations: DataFrame, brokers: DataFrame) -> DataFrame:
+    """``broker_daily`` with each station's own figures as children, and the day's largest volumes to scale bars by."""
+    child = F.struct("station", "buy_volume", "sell_volume", "buy_price", "sell_price")
+    # A session has at most one row for each broker in the alias list.
+    largest = {f"largest_{side}_volume": F.max(f"{side}_volume").over(Window.partitionBy(*SESSION)) for side in SIDES}
+    return broker_daily(stations, brokers, child).withColumns(largest)
+
+
 def register_last_brokers(
     register: DataFrame, trades: DataFrame, brokers: DataFrame, house_broker: str = HOUSE_BROKER
 ) -> DataFrame:

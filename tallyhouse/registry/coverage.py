@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import UTC_OFFSET_SECONDS
 from tallyhouse.functions import jalali
+from tallyhouse.functions.clock import to_instant
 
 
 def data_coverage(trades: DataFrame, register: DataFrame, fills: DataFrame) -> DataFrame:
@@ -25,6 +25,6 @@ def data_coverage(trades: DataFrame, register: DataFrame, fills: DataFrame) -> D
         {
             "last_jalali": jalali.to_text("last_date"),
             "week_before_jalali": jalali.to_text(F.date_sub("last_date", 7)),
-            "last_epoch_ms": (F.unix_date("last_date").cast("bigint") * 86_400 - UTC_OFFSET_SECONDS) * 1_000,
+            "last_epoch_ms": F.unix_millis(to_instant("last_date")),
         }
     )

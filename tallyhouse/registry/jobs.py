@@ -55,6 +55,12 @@ def holder_flow(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return warehouse.read(tables.HOLDER_FLOW)
 
 
+def holder_flow_members(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List each day's newcomers and leavers with their name, station, volumes and closing shares."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return traders.holder_flow_members(traders.trader_daily(warehouse.read(TRADES), warehouse.read(SHARE_REGISTER)))
+
+
 def station_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each station's daily volumes and mean prices."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
@@ -70,6 +76,12 @@ def broker_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return warehouse.read(tables.BROKER_DAILY)
 
 
+def broker_station_tree(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Give each broker's day with the figures of its stations nested inside."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return brokers.broker_station_tree(brokers.station_daily(warehouse.read(TRADES)), _station_brokers(warehouse))
+
+
 def register_last_brokers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, house_broker: str = brokers.HOUSE_BROKER
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Trading by holder."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import jalali
@@ -61,9 +61,13 @@ def with_roles(days: DataFrame) -> DataFrame:
     )
 
 
+def _is_leaver() -> Column:
+    return F.col("is_seller") & (F.col("shares") <= 0)
+
+
 def holder_flow(traders: DataFrame) -> DataFrame:
     """Who enters and who leaves each symbol per day, from all its holder-days with volumes and closing shares."""
-    is_newcomer, is_leaver = F.col("is_newcomer"), F.col("is_seller") & (F.col("shares") <= 0)
+    is_newcomer, is_leaver = F.col("is_newcomer"), _is_leaver()
     counts = {
         "volume": F.sum("buy_volume"),
         "buyers": F.count_if("is_buyer"),
@@ -89,6 +93,14 @@ def holder_flow(traders: DataFrame) -> DataFrame:
     )
 
 
+def holder_flow_members(traders: DataFrame) -> DataFrame:
+    """The newcomers and leavers behind ``holder_flow``, one row each, from the whole history of ``trader_daily``."""
+    moves = F.array_compact(F.array(F.when(F.col("is_newcomer"), "newcomer"), F.when(_is_leaver(), "leaver")))
+    return with_roles(traders).select(
+        *SESSION, F.explode(moves).alias("move"), "holder", "full_name", "station", "buy_volume", "sell_volume", "shares"
+    )
+
+
 def top_participants(trades: DataFrame, brokers: DataFrame, places: int = 10) -> DataFrame:
     """The largest buyers and sellers of each symbol and day, among holders and among brokers."""
     volumes = [F.col("buy_volume").alias("buy"), F.col("sell_volume").alias("sell")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnLike
 from tallyhouse.functions.text import blank_to_null
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import first_per_key
 from tallyhouse.sources.warehouse import Table
 
@@ -29,7 +30,7 @@ def owned_files(landed: DataFrame, *kinds: str) -> DataFrame:
 def latest_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last file received for each key. They are chosen without reading or sorting any body."""
     chosen = first_per_key(files.drop("body"), keys, [F.desc("received_at"), F.desc("file_id")])
-    return files.join(chosen.select("file_id"), "file_id", "left_semi")
+    return lookup(files, chosen, "file_id", "left_semi")
 
 
 def split_lines(text: ColumnLike) -> Column:

@@ -73,6 +73,7 @@ FILLS = Table(
 # One instrument on one download of the whole market's daily sheet.
 MARKET_WATCH = Table(
     "market_watch",
+    key=("sheet_date", "fetched_at"),
     schema="""
         symbol string, sheet_date date, fetched_at timestamp_ntz, title string, volume bigint, traded_value bigint,
         close_price bigint""",
@@ -112,6 +113,7 @@ INVOICES = Table(
 # One file as it arrived. ref_key is the symbol or account that it is about.
 LANDED_FILES = Table(
     "landed_files",
+    key=("file_id",),
     schema="file_id bigint, kind string, ref_key string, ref_note string, received_at timestamp_ntz, body binary",
 )
 

@@ -5,7 +5,7 @@ every write here goes to a new folder, which counts only once its commit file ex
 
     <table>/rows/table_version=3/period_start=2024-03-01/*.parquet
     <table>/removed/table_version=3/*.parquet      keys that version 3 deleted
-    <table>/commits/00000003.replace.<label>       holds the schema
+    <table>/commits/00000003.replace.<label>       holds the layout and the schema
 
 A write costs as much as the change, readers keep the version that they opened, and nothing is ever deleted. Each table
 has one writer at a time.
@@ -14,7 +14,7 @@ has one writer at a time.
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -59,6 +59,10 @@ class Commit(NamedTuple):
     mode: str
     label: str
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.version:08d}.{self.mode}.{self.label}"
+
 
 class Warehouse:
     """The delivered tables in ``data_dir`` together with everything that jobs have written under ``root``.
@@ -77,6 +81,18 @@ class Warehouse:
         names = (self.root / table.name / "commits").names()
         return [Commit(int(version), mode, label) for version, mode, label in (name.split(".", 2) for name in names)]
 
+    def live_commits(self, table: Table) -> list[Commit]:
+        """The commits that are still read: those from the last overwrite on."""
+        commits = self.commits(table)
+        start = max((commit.version for commit in commits if commit.mode == "overwrite"), default=0)
+        return [commit for commit in commits if commit.version >= start]
+
+    def written_tables(self) -> list[Table]:
+        """Every table that has a commit."""
+        commits = {name: self.commits(Table(name)) for name in self.root.names()}
+        layouts = [self._description(name, found[-1])["layout"] for name, found in commits.items() if found]
+        return [Table(**layout | {"key": tuple(layout["key"])}) for layout in layouts]
+
     def exists(self, table: Table) -> bool:
         """Whether the table is delivered or has been written."""
         return table.schema is not None or bool(self.commits(table))
@@ -89,11 +105,8 @@ class Warehouse:
         """The table's current rows, or only those of some days or written after a version; other folders are skipped."""
         if days is not None and not table.dated_by:
             raise ValueError(f"table {table.name} is not dated")
-        commits = self.commits(table)
-        start = max((commit.version for commit in commits if commit.mode == "overwrite"), default=0)
-        live = [commit for commit in commits if commit.version >= start]
-        layers = []
-        if table.schema and start == 0:
+        live, layers = self.live_commits(table), []
+        if table.schema and not (live and live[0].mode == "overwrite"):
             delivered = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
             layers.append(delivered.withColumn(VERSION, F.lit(0)))
         if live:
@@ -123,7 +136,7 @@ class Warehouse:
         self.append(table, rows)
 
     def overwrite(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Replace the whole table. ``rows`` may be derived from it."""
+        """Replace the whole table, even with rows derived from it. Its delivered file, if any, is no longer read."""
         self._write(table, rows, "overwrite", label)
 
     def overwrite_all(self, contents: Mapping[Table, DataFrame]) -> None:
@@ -167,7 +180,11 @@ class Warehouse:
         writer.parquet((folder / "rows" / f"{VERSION}={version}").path)
         if removed is not None:
             removed.write.parquet((folder / "removed" / f"{VERSION}={version}").path)
-        (folder / "commits").write_text(f"{version:08d}.{mode}.{label}", rows.schema.json())
+        description = {"layout": asdict(table), "columns": rows.schema.jsonValue()}
+        (folder / "commits").write_text(Commit(version, mode, label).file_name, json.dumps(description))
+
+    def _description(self, table_name: str, commit: Commit) -> dict:
+        return json.loads((self.root / table_name / "commits").read_text(commit.file_name))
 
     def _scan(self, folder: Folder, commits: list[Commit], schema: StructType) -> DataFrame:
         paths = [(folder / f"{VERSION}={commit.version}").path for commit in commits]
@@ -176,7 +193,7 @@ class Warehouse:
 
     def _written_rows(self, table: Table, live: list[Commit], days: Collection[date] | None) -> DataFrame:
         folder = self.root / table.name
-        schema = StructType.fromJson(json.loads((folder / "commits").read_text("{:08d}.{}.{}".format(*live[-1]))))
+        schema = StructType.fromJson(self._description(table.name, live[-1])["columns"])
         rows = self._scan(folder / "rows", live, schema.add(PERIOD, "date") if table.dated_by else schema)
         if days is not None:
             rows = rows.where(F.col(PERIOD).isin([day if table.daily_folders else day.replace(day=1) for day in days]))

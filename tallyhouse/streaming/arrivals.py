@@ -1,6 +1,7 @@
 """Reading an inbox as a stream, and feeding stored history through one."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,45 +14,51 @@ BatchHandler = Callable[[DataFrame, str], None]
 BACKFILL_BATCHES = 3
 
 
+@dataclass(frozen=True)
+class Stream:
+    """Rows of ``table`` that arrive in order of a time column, pass through ``prepare`` and go to ``handle``."""
+
+    name: str
+    table: Table
+    arrival_time: str
+    handle: BatchHandler
+    prepare: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals
+
+
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a delivered table's schema."""
     return spark.readStream.schema(table.schema).parquet(inbox)
 
 
-def into_warehouse(arrivals: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> DataStreamWriter:
+def into_warehouse(updates: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> DataStreamWriter:
     """A writer that passes each batch, with a label for its commits, to ``handle``. Choose a trigger and start it."""
     return (
-        arrivals.writeStream.option("checkpointLocation", (warehouse.root / "streams" / name / "checkpoint").path)
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", (warehouse.root / "streams" / name / "checkpoint").path)
         .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
     )
 
 
-def catch_up(
-    warehouse: Warehouse,
-    name: str,
-    table: Table,
-    arrival_time: str,
-    handle: BatchHandler,
-    inbox: str | None = None,
-    batches: int = BACKFILL_BATCHES,
-) -> None:
+def catch_up(warehouse: Warehouse, stream: Stream, inbox: str | None = None, batches: int = BACKFILL_BATCHES) -> None:
     """Process what has arrived in ``inbox`` since the stream last ran, then stop.
 
-    Without an inbox the stream is backfilled: the stored table is delivered to it in about equal ``batches`` in order
-    of ``arrival_time``, and the stream restarts from its checkpoint for each.
+    Without an inbox the stream is backfilled: the stored table is delivered in about equal ``batches``, in order of
+    arrival, to ``streams/<name>/inbox`` in the warehouse, and the stream restarts from its checkpoint for each. A
+    checkpoint belongs to one inbox, so files that arrive after a backfill go to that folder too.
     """
+    folder = inbox or (warehouse.root / "streams" / stream.name / "inbox").path
 
-    def drain(folder: str) -> None:
-        writer = into_warehouse(read_inbox(warehouse.spark, folder, table), warehouse, name, handle)
+    def drain() -> None:
+        updates = stream.prepare(read_inbox(warehouse.spark, folder, stream.table))
+        writer = into_warehouse(updates, warehouse, stream.name, stream.handle)
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    if inbox is not None:
-        drain(inbox)
+    if inbox:
+        drain()
         return
-    own_inbox = (warehouse.root / "streams" / name / "inbox").path
-    for part in time_slices(warehouse.read(table), arrival_time, batches):
-        part.write.mode("append").parquet(own_inbox)
-        drain(own_inbox)
+    for part in time_slices(warehouse.read(stream.table), stream.arrival_time, batches):
+        part.write.mode("append").parquet(folder)
+        drain()
 
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:

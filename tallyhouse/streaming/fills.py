@@ -11,11 +11,15 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
 
 LIVE_FILLS = Table("live_fills", dated_by="trade_date", daily_folders=True)
-SKIPPED_DELIVERIES = Table("live_fills_skipped")
+SKIPPED_DELIVERIES = Table("live_fills_skipped", key=("account", "ts", "trade_no", "symbol", "side", "loaded_at"))
 COUNTED_FILLS = Table("live_turnover_fills", dated_by="trade_date")
 LIVE_TURNOVER = Table("live_turnover")
 
-TURNOVER_MEASURES = ("fill_count", "buy_value", "sell_value")
+
+def turnover_measures() -> dict[str, Column]:
+    """Aggregates over distinct fills: their number, and their net value on each side."""
+    values = {f"{side.lower()}_value": sum_if(F.col("side") == side, "net_value") for side in ("Buy", "Sell")}
+    return {"fill_count": F.count("*"), **values}
 
 
 def _problem() -> Column:
@@ -40,7 +44,7 @@ def append_fills(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, labe
     run_together(
         warehouse.spark,
         lambda: warehouse.append(LIVE_FILLS, fresh, label),
-        lambda: warehouse.append(SKIPPED_DELIVERIES, skipped, label),
+        lambda: warehouse.replace(SKIPPED_DELIVERIES, skipped, label=label),
     )
 
 
@@ -51,15 +55,12 @@ def add_turnover(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, labe
     replayed batch from adding to the totals again.
     """
     fresh = materialize(_unseen_fills(warehouse, COUNTED_FILLS, batch, titles))
-    added = fresh.groupBy("trade_date", "asset_class").agg(
-        F.count("*").alias("fill_count"),
-        sum_if(F.col("side") == "Buy", "net_value").alias("buy_value"),
-        sum_if(F.col("side") == "Sell", "net_value").alias("sell_value"),
-    )
+    measures = turnover_measures()
+    added = fresh.groupBy("trade_date", "asset_class").agg(*[total.alias(name) for name, total in measures.items()])
     totals = (
         added.unionByName(warehouse.read_or_empty(LIVE_TURNOVER, like=added))
         .groupBy("trade_date", "asset_class")
-        .agg(*[F.sum(name).alias(name) for name in TURNOVER_MEASURES])
+        .agg(*[F.sum(name).alias(name) for name in measures])
     )
     warehouse.overwrite(LIVE_TURNOVER, totals, label)
     warehouse.append(COUNTED_FILLS, fresh.select(*FILL_KEY), label)

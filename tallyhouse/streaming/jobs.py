@@ -14,8 +14,8 @@ from tallyhouse.ledger.holders import opening_balances
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import FILLS, LEDGER_REQUESTS, MARKET_WATCH, POSITIONS, PRIVATE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import fills, positions, transfers
-from tallyhouse.streaming.arrivals import BACKFILL_BATCHES, catch_up
+from tallyhouse.streaming import fills, intraday, positions, transfers
+from tallyhouse.streaming.arrivals import BACKFILL_BATCHES, Stream, catch_up
 
 
 def _titles(warehouse: Warehouse) -> DataFrame:
@@ -33,7 +33,7 @@ def stream_fills(
     """Append each polled fill exactly once, with its instrument's title."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     handle = partial(fills.append_fills, warehouse, _titles(warehouse))
-    catch_up(warehouse, "fills", FILLS, "loaded_at", handle, inbox, batches)
+    catch_up(warehouse, Stream("fills", FILLS, "loaded_at", handle), inbox, batches)
     return warehouse.read(fills.LIVE_FILLS).select(*FILL_KEY, "title", "is_fund")
 
 
@@ -48,10 +48,29 @@ def stream_daily_turnover(
     """Keep the daily turnover per asset class up to date, late fills included."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     handle = partial(fills.add_turnover, warehouse, _titles(warehouse))
-    catch_up(warehouse, "turnover", FILLS, "loaded_at", handle, inbox, batches)
+    catch_up(warehouse, Stream("turnover", FILLS, "loaded_at", handle), inbox, batches)
     return warehouse.read(fills.LIVE_TURNOVER)
 
 
+def stream_same_day_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+) -> DataFrame:
+    """Keep each instrument's turnover as the dealing desk sees it during the day."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+
+    def upsert(totals: DataFrame, label: str) -> None:
+        # A replayed batch has to be computed again for its state to be saved, so the label is not used to skip it.
+        warehouse.replace(intraday.SAME_DAY_TURNOVER, totals)
+
+    catch_up(warehouse, Stream("same_day", FILLS, "loaded_at", upsert, intraday.same_day_turnover), inbox, batches)
+    return warehouse.read(intraday.SAME_DAY_TURNOVER)
+
+
 def stream_latest_positions(
     spark: SparkSession,
     data_dir: str,
@@ -63,7 +82,7 @@ def stream_latest_positions(
     """Keep every account's current holdings, each newer snapshot replacing the account whole."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     handle = partial(positions.upsert_holdings, warehouse)
-    catch_up(warehouse, "positions", POSITIONS, "taken_at", handle, inbox, batches)
+    catch_up(warehouse, Stream("positions", POSITIONS, "taken_at", handle), inbox, batches)
     return warehouse.read(positions.LIVE_HOLDINGS).select("account", "symbol", "taken_at", "volume", "market_value")
 
 
@@ -79,5 +98,5 @@ def stream_transfer_ledger(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     transfers.open_balances(warehouse, opening_balances(warehouse.read(PRIVATE_REGISTER)))
     handle = partial(transfers.settle_transfers, warehouse)
-    catch_up(warehouse, "transfers", LEDGER_REQUESTS, "requested_at", handle, inbox, batches)
+    catch_up(warehouse, Stream("transfers", LEDGER_REQUESTS, "requested_at", handle), inbox, batches)
     return warehouse.read(transfers.LIVE_BALANCES)

@@ -42,6 +42,15 @@ def transfers(register, requests):
     return decisions, log, shares
 
 
+def statements(register, requests):
+    holders = current_holders(register)
+    for t in transfers(register, requests)[1].values():
+        price = None if t["amount"] is None else t["amount"] // t["quantity"]
+        for own, other, sign in ((t["party"], t["counterparty"], -1), (t["counterparty"], t["party"], 1)):
+            line = t["request_id"], t["requested_at"], sign * t["quantity"], price, t["amount"]
+            yield t["symbol"], own, *line, other, holders[t["symbol"], other]["full_name"]
+
+
 def restatements(register, requests):
     """The decisions and the final transfer log."""
     holders, log, decisions = current_holders(register), transfers(register, requests)[1], []

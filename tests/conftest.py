@@ -5,8 +5,7 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.tables import DELIVERED
-from tests.support import write_table
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +13,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many short jobs, for which a throughput collector and large code caches pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -41,15 +43,7 @@ def warehouse_dir(tmp_path):
 def make_data(spark, tmp_path):
     """Build a folder of delivered tables from Python rows. Tables that are not named are empty."""
     numbers = count()
-
-    def make(**tables: list[dict]) -> str:
-        folder = tmp_path / f"data-{next(numbers)}"
-        for table in DELIVERED:
-            write_table(folder / f"{table.name}.parquet", table.name, tables.pop(table.name, []))
-        assert not tables
-        return str(folder)
-
-    return make
+    return lambda **tables: write_tables(tmp_path / f"data-{next(numbers)}", tables)
 
 
 @pytest.fixture

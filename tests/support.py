@@ -38,6 +38,13 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl))), path)
 
 
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write a folder of delivered tables. Those that are not named are empty."""
+    for name, rows in ({table.name: [] for table in DELIVERED} | tables).items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 def tuples(rows: Rows) -> list[tuple]:
     """Rows as tuples in a fixed order."""
     if isinstance(rows, DataFrame):

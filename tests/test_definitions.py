@@ -1,15 +1,52 @@
-"""Every job that has a definition in SQL returns exactly what that definition does."""
+"""Every job that has a definition in SQL returns exactly what that definition does, and every job survives no input."""
+
+import inspect
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.cli import all_jobs
 from tallyhouse.definitions import definition_names, sql_definition
-from tests.support import assert_same_rows, duck
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, duck, write_tables
 
 JOBS = all_jobs()
 DEFINED = sorted(definition_names() & set(JOBS))
+WITHOUT_REQUIRED_OPTIONS = sorted(name for name, job in JOBS.items() if "folder" not in inspect.signature(job).parameters)
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_dir, tmp_path_factory):
+    """TEST_SEED draws other odd tables."""
+    return {
+        "sample": data_dir,
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables(int(os.environ.get("TEST_SEED", 1)))),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The selected tests' results, computed a few at a time because one small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(tables, name):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir), duck(data_dir).sql(sql_definition(name)).to_arrow_table())
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_job_matches_its_definition(results, folders, tables, name):
+    expected = duck(folders[tables]).sql(sql_definition(name)).to_arrow_table()
+    assert_same_rows(results[tables, name].result(), expected)
+
+
+@pytest.mark.parametrize("name", WITHOUT_REQUIRED_OPTIONS)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_job_survives_empty_tables(results, tables, name):
+    assert (results[tables, name].result().num_rows > 0) == (name == "market_day_gaps")

@@ -2,7 +2,6 @@ import random
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import exact, instruments, jalali, text
 from tallyhouse.functions.documents import parse_document

@@ -119,6 +119,11 @@ def test_a_stopped_evening_run_resumes_and_a_new_day_takes_a_notice(spark, make_
     assert tuples(set_aside.select("problem")) == [("no_such_quote",), ("unreadable",)]
 
 
+def test_files_received_after_the_run_date_wait(spark, make_data):
+    data = make_data(companies=[fund()], landed_files=[price_history([20240400 + on], at(on)) for on in (5, 6)])
+    assert tuples(fund_daily_run(spark, data, run_date=day(5)).select("last_quote_date")) == [(day(5),)]
+
+
 def test_a_later_download_replaces_the_day(spark, make_data, warehouse_dir):
     morning = landed("yields_zero", "h\n1,old,1404/01/01,20/5%,19%", received_at=at(6, 9))
     evening = landed("yields_zero", "h\n1,new,1402/12/30,23/5%,-\n2,bad,,-,1\n3,,,1,1", received_at=at(6, 19))

@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, load, tuples
 
 EXPECTED = {
     jobs.apply_transfers: lambda *rows: by_hand.transfers(*rows)[0],
+    jobs.transfer_statement: by_hand.statements,
     jobs.restate_transfers: lambda *rows: by_hand.restatements(*rows)[0],
     jobs.maintain_holders: by_hand.holder_lists,
     jobs.rights_ledger: lambda *rows: by_hand.Rights(*rows).ledger(),

@@ -64,6 +64,17 @@ def test_late_fills_correct_their_day_once(make_data, feed, stop_before_commit,
     ]
 
 
+def test_the_same_day_view_remembers_fills_across_a_stop(make_data, feed, stop_before_commit):
+    data, first = make_data(), fill(1, ts=at(1, 0))
+    feed(jobs.stream_same_day_turnover, data, "fills", [first, first])
+    stop_before_commit("live_same_day_turnover")
+    next_poll = [row | {"loaded_at": at(1, 23, 59)} for row in (first, fill(1, "Sell", ts=at(1, 23, 59)))]
+    with pytest.raises(StreamingQueryException):
+        feed(jobs.stream_same_day_turnover, data, "fills", next_poll)
+    totals = feed(jobs.stream_same_day_turnover, data, "fills", [*next_poll, fill(1, loaded_at=at(2)), fill(2)])
+    assert tuples(totals) == [(day(1), "S1", 2, 1000, 1000), (day(2), "S1", 1, 1000, 0)]
+
+
 def test_snapshots_may_arrive_in_pieces_and_out_of_order(make_data, feed):
     data = make_data()
     for rows in (
