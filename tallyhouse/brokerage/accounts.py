@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.brokerage.positions import customer_names, daily_snapshots
+from tallyhouse.functions import named
 from tallyhouse.functions.exact import mean_price, or_zero, sum_if
 from tallyhouse.functions.text import base_symbol, padded_id
 from tallyhouse.operators.joins import asof_join, lookup
-from tallyhouse.operators.ordered import running_totals
+from tallyhouse.operators.ordered import hour_block, running_totals
 from tallyhouse.registry.facts import holdings, report_dates, snapshot_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -24,9 +25,9 @@ def round_trip_profit(fills: DataFrame) -> DataFrame:
     is_buy = F.col("side") == "Buy"
     position = ["account", "base_symbol"]
     steps = running_totals(
-        fills.select("account", base_symbol("symbol").alias("base_symbol"), "ts", "trade_no", "side", "volume", "net_value"),
+        fills.withColumn("base_symbol", base_symbol("symbol")),
         keys=position,
-        block=F.unix_date(F.to_date("ts")) * 24 + F.hour("ts"),
+        block=hour_block("ts"),
         order=["ts", "trade_no", "side", "volume", "net_value"],
         totals={
             "step": F.lit(1),
@@ -59,7 +60,7 @@ def round_trip_profit(fills: DataFrame) -> DataFrame:
 
 
 def account_daily(fills: DataFrame, positions: DataFrame, register: DataFrame) -> DataFrame:
-    """The distinct fills summed per instrument, day and account, beside its balance at the broker and in the register."""
+    """Distinct fills summed per instrument, day and account, beside the broker's and the register's balance."""
     grain = ["symbol", "trade_date", "account"]
     measures = {}
     for side in ("Buy", "Sell"):
@@ -70,17 +71,16 @@ def account_daily(fills: DataFrame, positions: DataFrame, register: DataFrame) -
         measures |= {f"{side.lower()}_{name}": total for name, total in sums.items()}
     days = (
         fills.groupBy(*grain)
-        .agg(*[total.alias(name) for name, total in measures.items()])
-        .withColumns({"company": base_symbol("symbol"), "national_id": F.substr("account", F.lit(len(FIRM_PREFIX) + 1))})
+        .agg(*named(measures))
+        .withColumn("company", base_symbol("symbol"))
+        .withColumn("national_id", F.substr("account", F.lit(len(FIRM_PREFIX) + 1)))
     )
     at_broker = daily_snapshots(positions, "volume").withColumnsRenamed(
         {"position_date": "trade_date", "volume": "broker_balance"}
     )
     snapshots = materialize(_snapshot_in_force(fills, register))
-    balanced = (
-        lookup(days.join(at_broker, grain, "left"), snapshots, ["company", "trade_date"])
-        .join(_registered_parties(register, snapshots), ["company", "report_date", "national_id"], "left")
-    )
+    dated = lookup(days.join(at_broker, grain, "left"), snapshots, ["company", "trade_date"])
+    balanced = dated.join(_registered_parties(register, snapshots), ["company", "report_date", "national_id"], "left")
     return lookup(balanced, customer_names(positions), "account").select(
         *grain,
         *measures,

@@ -29,8 +29,8 @@ from tallyhouse.sources.tables import COMPANIES, FILLS, LANDED_FILES, MARKET_WAT
 from tallyhouse.sources.warehouse import Warehouse
 
 RECORD_COLUMNS = (
-    *("file_id", "record_no", "account", "ts", "trade_no", "symbol", "isin", "side", "volume", "price"),
-    *("net_value", "commission", "is_bond", "branch"),
+    "file_id", "record_no", "account", "ts", "trade_no", "symbol", "isin", "side", "volume", "price",
+    "net_value", "commission", "is_bond", "branch",
 )
 
 

@@ -26,7 +26,8 @@ ASSET_ELEMENTS = {
 
 def newest_snapshots(positions: DataFrame, *columns: str) -> DataFrame:
     """The rows of each account's newest snapshot, once each, with account, taken_at, symbol and ``columns``."""
-    return latest_snapshot(positions, ["account"], "taken_at").select("account", "taken_at", "symbol", *columns).distinct()
+    newest = latest_snapshot(positions, ["account"], "taken_at")
+    return newest.select("account", "taken_at", "symbol", *columns).distinct()
 
 
 def daily_snapshots(positions: DataFrame, *columns: str) -> DataFrame:

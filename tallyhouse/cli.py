@@ -17,9 +17,9 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.exports import FORMATS, write_export
 
 JOB_MODULES = (
-    *("plans.registry", "plans.brokerage", "plans.funds", "plans.upkeep"),
-    *("registry.jobs", "research.jobs", "ledger.jobs", "brokerage.jobs", "funds.jobs"),
-    *("invoicing.jobs", "office.jobs", "streaming.jobs"),
+    "plans.registry", "plans.brokerage", "plans.funds", "plans.upkeep",
+    "registry.jobs", "research.jobs", "ledger.jobs", "brokerage.jobs", "funds.jobs",
+    "invoicing.jobs", "office.jobs", "streaming.jobs",
 )
 
 # How an option is read for each type of job parameter, and what its help calls it. Anything else is JSON.

@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnLike = Column | str
 def as_column(value: ColumnLike | int | float) -> Column:
     """Read a string as a column name and a number as a literal."""
     return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their keys' names, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]

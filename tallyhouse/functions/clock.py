@@ -13,7 +13,8 @@ def _local_epoch() -> Column:
 
 def to_instant(wall_clock: ColumnLike) -> Column:
     """The instant at which local clocks show a time, or at which a local date begins."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _local_epoch(), as_column(wall_clock).cast("timestamp_ntz")))
+    time = as_column(wall_clock).cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _local_epoch(), time))
 
 
 def to_wall_clock(instant: ColumnLike) -> Column:

@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.brokerage.market import standing_sheets
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.funds import bonds, limits, loading, portfolio, price_path, quotes, returns, tables, universe, yields
 from tallyhouse.funds.price_path import PricePlan
+from tallyhouse.operators.joins import flag_matches
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES, LANDED_FILES, MARKET_WATCH, POSITIONS
 from tallyhouse.sources.warehouse import Warehouse
@@ -47,9 +47,8 @@ def fund_nav_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Merge the landed NAV notices into the quotes; returns every quote's NAV and units, flagging the updated ones."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     notices = loading.merge_nav_notices(warehouse, warehouse.read(LANDED_FILES))
-    applied = quotes.distinct_quotes(notices).withColumn("updated", F.lit(True))
     merged = quotes.distinct_quotes(warehouse.read(FUND_QUOTES), "nav_statistical", "units")
-    return merged.join(applied, quotes.QUOTE, "left").fillna({"updated": False})
+    return flag_matches(merged, notices, quotes.QUOTE, "updated")
 
 
 def bond_yields_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

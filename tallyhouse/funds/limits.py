@@ -46,19 +46,19 @@ STANDARD_RETURNS_PCT = {"stock": 35.0, "bank": 27.0, "government": 25.0, "corpor
 def limit_compliance(companies: DataFrame, assets: DataFrame, limits: Mapping[str, Limit] = LIMITS) -> DataFrame:
     """Every fund against every limit, with the purchase (or, if negative, sale) that would bring it to each bound."""
     funds = class_values(companies, assets).where(F.col("total") > 0)
-    items = assets.groupBy("fund", "asset_class", "item").agg(F.sum("held_value").alias("value"))
-
-    def checks(rows: DataFrame, per_item: bool) -> DataFrame:
-        entries = [
-            F.when(F.col("asset_class").isin(*limit.classes), _entry(name, limit, F.col("item"), F.col("value")))
-            if per_item
-            else _entry(name, limit, F.lit(""), sum(map(F.col, limit.classes)))
-            for name, limit in limits.items()
-        ]
-        listed = rows.select("fund", "total", F.inline(F.array(*entries)))
-        return listed.where(F.col("per_item") == per_item)
-
-    checked = checks(funds, False).union(checks(lookup(items, funds.select("fund", "total"), "fund", "inner"), True))
+    items = assets.groupBy("fund", "asset_class", "item").agg(F.sum("held_value").alias("held_value"))
+    parts = (
+        funds.unpivot(["fund", "total"], None, "asset_class", "held_value")
+        .withColumns({"item": F.lit(""), "per_item": F.lit(False)})
+        .unionByName(lookup(items, funds.select("fund", "total", F.lit(True).alias("per_item")), "fund", "inner"))
+    )
+    limit = F.col("limit")
+    checked = (
+        parts.withColumn("limit", F.explode(F.array(*[_as_struct(*entry) for entry in limits.items()])))
+        .where(F.array_contains(limit["classes"], F.col("asset_class")) & (limit["per_item"] == F.col("per_item")))
+        .groupBy("fund", "total", "item", "limit.limit_name", "limit.minimum", "limit.maximum")
+        .agg(F.sum("held_value").alias("held_value"))
+    )
     room = {bound: wide("total") * F.col(bound) - wide("held_value") * WHOLE for bound in ("maximum", "minimum")}
     return checked.select(
         "fund",
@@ -73,12 +73,11 @@ def limit_compliance(companies: DataFrame, assets: DataFrame, limits: Mapping[st
     )
 
 
-def _entry(name: str, limit: Limit, item: Column, value: Column) -> Column:
+def _as_struct(name: str, limit: Limit) -> Column:
     return F.struct(
         F.lit(name).alias("limit_name"),
+        F.lit(list(limit.classes)).alias("classes"),
         F.lit(limit.per_item).alias("per_item"),
-        item.alias("item"),
-        value.alias("held_value"),
         F.lit(limit.minimum).cast("int").alias("minimum"),
         F.lit(limit.maximum).cast("int").alias("maximum"),
     )
@@ -105,16 +104,16 @@ def allocate_inflow(
             F.lit(name).alias("asset_class"),
             F.col(name).alias("value_before"),
             F.col(f"{name}_pct").alias("expected_pct"),
-            F.greatest(
-                quotient(wide(enlarged) * caps[name], WHOLE) - F.col(name) if name in caps else F.col("inflow"), F.lit(0)
-            ).alias("room"),
+            F.lit(caps.get(name)).cast("int").alias("cap"),
         )
         for name in PORTFOLIO_CLASSES
     ]
+    below_cap = quotient(wide(enlarged) * F.col("cap"), WHOLE) - F.col("value_before")
     options = (
         class_values(companies, assets)
         .join(inflows, "fund")
         .select("fund", "total", "inflow", F.inline(F.array(*classes)))
+        .withColumn("room", F.greatest(F.coalesce(below_cap, "inflow"), F.lit(0)))
         .withColumn("strategy", F.explode(F.lit(["normal", "conservative"])))
     )
     goes_last = (F.col("strategy") == "conservative") & (F.col("asset_class") == "stock")

@@ -76,7 +76,7 @@ def asset_mix(companies: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def asset_tree(assets: DataFrame) -> DataFrame:
-    """``current_assets`` with subtotals: a row for each fund, family, class and item, with its percentage of the fund."""
+    """``current_assets`` summed for each fund, family, class and item, each with its percentage of the fund."""
     levels = ["fund", "family", "asset_class", "item"]
     asset_class = F.col("asset_class")
     family = F.when(asset_class == "bank", "deposits").when(asset_class == "stock", "stocks").otherwise("bonds")

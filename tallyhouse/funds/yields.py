@@ -106,9 +106,6 @@ def benchmark_yields(companies: DataFrame, bonds: DataFrame, liquid: int = BENCH
         .groupBy("fund")
         .agg(truncated_ratio(*_weighted_rate("rate_pct", "balance"), 1).alias("bank_pct"))
     )
-    return (
-        client_funds(companies)
-        .join(banks, "fund", "left")
-        .withColumn("going", going.scalar())
-        .select("fund", "bank_pct", *[F.col("going")[name].alias(f"{name}_pct") for name in ("government", "corporate")])
-    )
+    funds = client_funds(companies).join(banks, "fund", "left").withColumn("going", going.scalar())
+    by_issuer = [F.col("going")[issuer].alias(f"{issuer}_pct") for issuer in ("government", "corporate")]
+    return funds.select("fund", "bank_pct", *by_issuer)

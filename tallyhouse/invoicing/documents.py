@@ -1,4 +1,4 @@
-"""Invoices as tax documents and as a flat register. The lines stay inside their invoice's row, so nothing is regrouped."""
+"""Invoices as tax documents and as a flat register. Lines stay inside their invoice, so nothing is regrouped."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +27,17 @@ def with_fiscal_id(invoices: DataFrame, companies: DataFrame) -> DataFrame:
     return lookup(invoices, companies.select(F.col("symbol").alias("seller_id"), "fiscal_id"), "seller_id")
 
 
+def _is_bad(line: Column) -> Column:
+    return line["gross"].isNull() | line["tax_pct"].isNull() | (or_zero(line["quantity"]) <= 0)
+
+
 def check_invoices(invoices: DataFrame, companies: DataFrame) -> DataFrame:
     """Add fiscal_id and the ``status``: unknown_seller, sold_after_issue, bad_lines or built."""
-    has_bad_line = F.exists(
-        "invoice_lines", lambda line: line["gross"].isNull() | line["tax_pct"].isNull() | (or_zero(line["quantity"]) <= 0)
-    )
     return with_fiscal_id(invoices, companies).withColumn(
         "status",
         F.when(F.col("fiscal_id").isNull(), "unknown_seller")
         .when(F.col("sold_at") > F.col("issued_at"), "sold_after_issue")
-        .when((or_zero(F.array_size("invoice_lines")) == 0) | has_bad_line, "bad_lines")
+        .when((or_zero(F.array_size("invoice_lines")) == 0) | F.exists("invoice_lines", _is_bad), "bad_lines")
         .otherwise(BUILT),
     )
 
@@ -58,7 +59,7 @@ def _priced(line: Column) -> Column:
 
 
 def tax_documents(checked: DataFrame) -> DataFrame:
-    """Each built invoice as a document of ``header``, ``body`` and ``payments``, the last holding what was paid at once."""
+    """Each built invoice as ``header``, ``body`` and ``payments``, the last holding what was paid at once."""
     sums = {name: F.aggregate(F.col("body")[name], F.lit(0).cast("bigint"), lambda a, b: a + b) for name in AMOUNTS}
     cash, tax, total = F.col("cash"), F.col("tax"), F.col("total")
     paid_tax = F.when(cash == 0, 0).otherwise(tax)
@@ -76,12 +77,12 @@ def tax_documents(checked: DataFrame) -> DataFrame:
         )
     )
     header = F.struct(
-        *("title", "tax_id", "serial_no", "subject_code", "refers_to", "invoice_kind", "invoice_pattern"),
-        *("sold_at", "issued_at", "seller_id", "fiscal_id", "buyer_id", "buyer_type"),
+        "title", "tax_id", "serial_no", "subject_code", "refers_to", "invoice_kind", "invoice_pattern",
+        "sold_at", "issued_at", "seller_id", "fiscal_id", "buyer_id", "buyer_type",
         *TOTALS,
     )
-    payment = F.when(cash != 0, F.struct(F.col("sold_at").alias("paid_at"), cash, "paid_tax"))
-    return settled.select("invoice_id", header.alias("header"), "body", F.array_compact(F.array(payment)).alias("payments"))
+    payments = F.array_compact(F.array(F.when(cash != 0, F.struct("cash", "paid_tax"))))
+    return settled.select("invoice_id", header.alias("header"), "body", payments.alias("payments"))
 
 
 def refused_invoices(checked: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def refused_invoices(checked: DataFrame) -> DataFrame:
 
 
 def invoice_outcomes(documents: DataFrame, refused: DataFrame) -> DataFrame:
-    """One row per invoice with its status and, if it was built, its totals and its lines' unit prices and cash taxes."""
+    """One row per invoice with its status and, if it was built, its totals, unit prices and cash taxes."""
     built = documents.select(
         "invoice_id",
         F.lit(BUILT).alias("status"),
@@ -111,17 +112,16 @@ def invoice_register(invoices: DataFrame) -> DataFrame:
         "error_text": F.array_join(messages, ""),
     }
     return (
-        invoices.withColumns(
-            {"submission": parse_document("submit_json", SUBMISSION), "inquiry": parse_document("inquiry_json", INQUIRY)}
-        )
+        invoices.withColumn("submission", parse_document("submit_json", SUBMISSION))
+        .withColumn("inquiry", parse_document("inquiry_json", INQUIRY))
         .withColumns({name: or_blank(answer) for name, answer in answers.items()})
         .withColumn("issued_jalali", jalali.to_text(F.to_date("issued_at"), "-"))
         .select("*", F.posexplode_outer("invoice_lines").alias("index", "line"))
         .select(
             "invoice_id",
             or_zero(F.col("index") + 1).alias("line_no"),
-            *("title", "seller_id", "tax_id", "issued_jalali"),
-            *("line.product", "line.description", "line.gross"),
+            "title", "seller_id", "tax_id", "issued_jalali",
+            "line.product", "line.description", "line.gross",
             *answers,
         )
     )

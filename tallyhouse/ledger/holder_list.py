@@ -1,14 +1,14 @@
 """Adding, renaming and dropping the holders of unlisted companies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import or_zero
 from tallyhouse.functions.text import blank_to_null, tidy
 from tallyhouse.ledger.holders import HOLDER, current_holders
 from tallyhouse.ledger.requests import requests_of_kind
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay
+from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay, touching
 
 ADD, RENAME, DROP = "add_holder", "rename_holder", "drop_holder"
 
@@ -18,18 +18,22 @@ def opening_list(register: DataFrame) -> DataFrame:
     return current_holders(register).withColumn("full_name", tidy("full_name"))
 
 
+def _state(name: Column | None = None, bearers: Column | None = None) -> Column:
+    """An ID's cell holds its name, none while it is not listed; a name's cell counts the holders who bear it."""
+    return F.struct(F.lit(name).alias("name"), F.lit(bearers).alias("bearers"))
+
+
 def _edit_list(request: dict, cells: dict) -> dict:
-    """An ID's cell holds its name, None while it is not listed; a name's cell counts the holders who bear it."""
-    entry, name = cells[f"id {request['party']}"], request["full_name"]
+    entry, name = cells["id", request["party"]], request["full_name"]
     if request["kind"] != ADD and entry["name"] is None:
         return {"status": "not_listed"}
     if request["kind"] == ADD and entry["name"] is not None:
         return {"status": "id_taken"}
-    if request["kind"] == ADD and cells[f"name {name}"]["bearers"]:
+    if request["kind"] == ADD and cells["name", name]["bearers"]:
         return {"status": "name_taken"}
     for changed, step in ((entry["name"], -1), (name, 1)):
         if changed is not None:
-            cells[f"name {changed}"]["bearers"] += step
+            cells["name", changed]["bearers"] += step
     entry["name"] = name
     return {"status": ACCEPTED}
 
@@ -37,7 +41,9 @@ def _edit_list(request: dict, cells: dict) -> dict:
 EDIT_RULE = Rule("symbol", "status string", _edit_list)
 
 
-def decide_edits(requests: DataFrame, register: DataFrame, listed: DataFrame, lane_length: int = LANE_LENGTH) -> DataFrame:
+def decide_edits(
+    requests: DataFrame, register: DataFrame, listed: DataFrame, lane_length: int = LANE_LENGTH
+) -> DataFrame:
     """Give each add, rename and drop request its status against the ``opening_list``.
 
     A new holder needs an unused ID and name. Nobody who ever held shares or is named in a transfer can be dropped.
@@ -49,30 +55,28 @@ def decide_edits(requests: DataFrame, register: DataFrame, listed: DataFrame, la
         requests.where(F.col("kind") == "transfer")
         .select("symbol", F.explode(F.array("party", "counterparty")).alias("party"))
         .union(register.where(F.col("shares") > 0).select(*HOLDER))
-        .distinct()
-    )
-    flagged = lookup(
-        lookup(edits, with_history.withColumn("has_history", F.lit(True)), ["symbol", "party"]),
-        register.select("symbol", F.lit(True).alias("has_register")).distinct(),
-        "symbol",
     )
+    flagged = flag_matches(edits, with_history, ["symbol", "party"], "has_history")
+    flagged = flag_matches(flagged, register, ["symbol"], "has_register")
     status = (
         F.when(F.col("party").isNull(), "no_party")
         .when((F.col("kind") != DROP) & F.col("full_name").isNull(), "no_name")
-        .when(F.col("has_register").isNull(), "no_register")
+        .when(~F.col("has_register"), "no_register")
         .when((F.col("kind") == DROP) & F.col("has_history"), "has_history")
     )
 
     def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
-        current = edited_list(listed, done)
-        bearers = current.groupBy("symbol", "full_name").count()
-        known = lookup(batch, current.select(*HOLDER, "full_name").toDF("symbol", "party", "old_name"), ["symbol", "party"])
-        cells = [cell(F.concat(F.lit("id "), "party"), F.struct(F.col("old_name").alias("name"), F.lit(0).alias("bearers")))]
+        names = edited_list(listed, done).select(*HOLDER, "full_name")
+        bearers = names.groupBy("symbol", "full_name").count()
+        known = lookup(batch, names.toDF("symbol", "party", "old_name"), ["symbol", "party"])
         for name in ("old_name", "full_name"):
             known = lookup(known, bearers.toDF("symbol", name, f"{name}_bearers"), ["symbol", name])
-            value = F.struct(F.col(name).alias("name"), or_zero(f"{name}_bearers").alias("bearers"))
-            cells.append(F.when(F.col(name).isNotNull(), cell(F.concat(F.lit("name "), name), value)))
-        return known.withColumn("cells", F.array_compact(F.array(*cells)))
+        return touching(
+            known,
+            cell("id", "party", _state(name=F.col("old_name"))),
+            cell("name", "old_name", _state(bearers=or_zero("old_name_bearers"))),
+            cell("name", "full_name", _state(bearers=or_zero("full_name_bearers"))),
+        )
 
     return replay(flagged.select(*edits.columns, status.alias("status")), EDIT_RULE, with_cells, lane_length)
 

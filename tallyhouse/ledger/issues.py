@@ -45,7 +45,8 @@ def open_book(warehouse: Warehouse) -> RightsBook:
     register = warehouse.read(PRIVATE_REGISTER)
     holders = materialize(current_holders(register))
     allotments = allot_new_issues(warehouse, holders)
-    return RightsBook(holders, allotments, rights.decide_movements(warehouse.read(LEDGER_REQUESTS), allotments, register))
+    decisions = rights.decide_movements(warehouse.read(LEDGER_REQUESTS), allotments, register)
+    return RightsBook(holders, allotments, decisions)
 
 
 def publish(warehouse: Warehouse, book: RightsBook) -> None:

@@ -33,10 +33,11 @@ def apply_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         {
             tables.SHARE_BALANCES: transfers.daily_balances(accepted(decisions), opening),
             tables.SHARE_STATEMENTS: transfers.statement(accepted(decisions)),
-            tables.REFUSED_TRANSFERS: refused(decisions).select(*transfers.TRANSFER_COLUMNS, "status"),
+            tables.REFUSED_TRANSFERS: refused(decisions),
         }
     )
-    return decisions.select(*DECISION_COLUMNS)
+    balances = transfers.balances_after(accepted(decisions), opening)
+    return decisions.join(balances, "request_id", "left").select(*DECISION_COLUMNS)
 
 
 def transfer_statement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -94,7 +95,8 @@ def sync_identity(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def allocate_rights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Allot the rights of every cash capital increase, and add new issues to the list as open."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    allotments = issues.allot_new_issues(warehouse, materialize(holders.current_holders(warehouse.read(PRIVATE_REGISTER))))
+    current = materialize(holders.current_holders(warehouse.read(PRIVATE_REGISTER)))
+    allotments = issues.allot_new_issues(warehouse, current)
     warehouse.append_missing(tables.ISSUES, allotments.select(*rights.ISSUE, F.lit("open").alias("state")).distinct())
     return allotments.select(*rights.ACCOUNT, "shares", "rights")
 
@@ -201,8 +203,8 @@ def protect_holder_data(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     warehouse.overwrite(tables.PROTECTED_REGISTER, privacy.protect(warehouse.read(PRIVATE_REGISTER), key))
     return privacy.reveal(warehouse.read(tables.PROTECTED_REGISTER), key).select(
-        *("symbol", "snapshot_date", "shares"),
-        *("id_token", "name_token", "phone_token"),
-        *("national_id", "full_name", "phone"),
+        "symbol", "snapshot_date", "shares",
+        "id_token", "name_token", "phone_token",
+        "national_id", "full_name", "phone",
         mask_phone("phone").alias("phone_masked"),
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import or_zero, truncated_percent
+from tallyhouse.functions.exact import or_zero, sum_if, truncated_percent
 from tallyhouse.functions.text import padded_id
 from tallyhouse.ledger.requests import requests_of_kind
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.replay import REQUEST_ORDER
 from tallyhouse.operators.snapshots import first_per_key
@@ -47,38 +47,24 @@ def _with_last_choice(present: DataFrame, ballots: DataFrame) -> DataFrame:
 
 def meeting_attendance(present: DataFrame, ballots: DataFrame, companies: DataFrame, register: DataFrame) -> DataFrame:
     """The ``attendees`` with their part of the issued shares, their newest ballot and whether the register has them."""
-    holders = newest_rows(register).select(
-        "symbol", padded_id("national_id").alias("padded_id"), F.lit(True).alias("is_holder")
-    )
-    return (
-        lookup(_with_last_choice(present, ballots), companies.select("symbol", "issued_shares"), "symbol")
-        .withColumn("padded_id", padded_id("party"))
-        .join(holders.distinct(), ["symbol", "padded_id"], "left")
-        .select(
-            *ATTENDEE,
-            "full_name",
-            "shares",
-            truncated_percent("shares", "issued_shares", 3).alias("pct"),
-            "choice",
-            F.col("is_holder").isNotNull().alias("is_holder"),
-        )
+    voters = lookup(_with_last_choice(present, ballots), companies.select("symbol", "issued_shares"), "symbol")
+    checked = flag_matches(
+        voters.withColumn("padded_id", padded_id("party")),
+        newest_rows(register).withColumn("padded_id", padded_id("national_id")),
+        ["symbol", "padded_id"],
+        "is_holder",
     )
+    pct = truncated_percent("shares", "issued_shares", 3)
+    return checked.select(*ATTENDEE, "full_name", "shares", pct.alias("pct"), "choice", "is_holder")
 
 
 def vote_tally(present: DataFrame, ballots: DataFrame) -> DataFrame:
     """The share-weighted votes for each choice by place, and at place 0 the shares that were not or blankly cast."""
     weights = _with_last_choice(present, ballots).groupBy("symbol", "choice").agg(F.sum("shares").alias("votes"))
-    named = running_totals(
-        weights.dropna(subset=["choice"]), ["symbol"], block=-F.col("votes"), order=["choice"], totals={"place": F.lit(1)}
-    )
-    void = weights.groupBy("symbol").agg(
-        or_zero(F.max(F.when(F.col("choice").isNull(), F.col("votes")))).alias("votes"), F.lit(0).alias("place")
-    )
-    place = F.col("place")
-    return named.unionByName(void, allowMissingColumns=True).select(
-        "symbol",
-        place.cast("int"),
-        "choice",
-        "votes",
-        F.when(place == 0, "void").when(place == 1, "elected").when(place == 2, "alternate").otherwise("other").alias("outcome"),
+    is_void, place = F.col("choice").isNull(), F.col("place")
+    placed = running_totals(weights.where(~is_void), ["symbol"], -F.col("votes"), ["choice"], {"place": F.lit(1)})
+    void = weights.groupBy("symbol").agg(sum_if(is_void, "votes").alias("votes"), F.lit(0).alias("place"))
+    outcome = F.when(place == 0, "void").when(place == 1, "elected").when(place == 2, "alternate").otherwise("other")
+    return placed.unionByName(void, allowMissingColumns=True).select(
+        "symbol", place.cast("int"), "choice", "votes", outcome.alias("outcome")
     )

@@ -1,27 +1,31 @@
 """Amending and cancelling past transfers, which restates every balance from the transfer's day on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.requests import for_both_parties, requests_of_kind
 from tallyhouse.ledger.transfers import TRANSFER_COLUMNS, daily_balances
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay
+from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay, touching
+
+
+def _state(quantity: Column | None = None, days: Column | None = None) -> Column:
+    """A transfer's cell holds its quantity, none once cancelled; a holder's holds their end-of-day balances."""
+    return F.struct(F.lit(quantity).alias("quantity"), F.lit(days).alias("days"))
 
 
 def _restate(change: dict, cells: dict) -> dict:
-    """A transfer's cell holds its quantity, 0 once cancelled; a holder's holds their end-of-day balances."""
-    transfer = cells[f"transfer {change['ref_id']}"]
+    transfer = cells["transfer", str(change["ref_id"])]
     if not transfer["quantity"]:
         return {"status": "unknown_transfer"}
     is_amendment = change["kind"] == "amend"
-    quantity = change["quantity"] or 0 if is_amendment else 0
+    quantity = (change["quantity"] or 0) if is_amendment else 0
     if is_amendment and quantity <= 0:
         return {"status": "bad_quantity"}
 
     extra = 0 if change["party"] == change["counterparty"] else quantity - transfer["quantity"]
-    seller, buyer = (cells[f"holder {change[side]}"]["days"] for side in ("party", "counterparty"))
+    seller, buyer = (cells["holder", change[side]]["days"] for side in ("party", "counterparty"))
     restated = [
         (day, day["shares"] + shift)
         for days, shift in ((seller, -extra), (buyer, extra))
@@ -54,8 +58,10 @@ def decide_changes(
         "counterparty",
         F.to_date("requested_at").alias("transfer_date"),
     )
-    changes = lookup(requests_of_kind(requests, ["amend", "cancel"], "ref_id", "quantity"), targets, ["symbol", "ref_id"])
-    screened = changes.withColumn("status", F.when(F.col("transfer_date").isNull(), "unknown_transfer"))
+    changes = requests_of_kind(requests, ["amend", "cancel"], "ref_id", "quantity")
+    screened = lookup(changes, targets, ["symbol", "ref_id"]).withColumn(
+        "status", F.when(F.col("transfer_date").isNull(), "unknown_transfer")
+    )
 
     def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
         log = restated_log(transfers, done)
@@ -65,16 +71,12 @@ def decide_changes(
             .groupBy(*HOLDER)
             .agg(F.sort_array(F.collect_list(F.struct("balance_date", "shares"))).alias("days"))
         )
-        cells = [
-            cell(F.concat_ws(" ", F.lit(kind), name), F.struct(quantity.alias("quantity"), days.alias("days")))
-            for kind, name, quantity, days in (
-                ("transfer", "ref_id", F.col("standing"), F.lit(None)),
-                ("holder", "party", F.lit(None), F.col("party_days")),
-                ("holder", "counterparty", F.lit(None), F.col("counterparty_days")),
-            )
-        ]
-        known = for_both_parties(lookup(batch, quantities, "ref_id"), histories, "symbol", "days")
-        return known.withColumn("cells", F.array(*cells))
+        return touching(
+            for_both_parties(lookup(batch, quantities, "ref_id"), histories, "symbol", "days"),
+            cell("transfer", "ref_id", _state(quantity=F.col("standing"))),
+            cell("holder", "party", _state(days=F.col("party_days"))),
+            cell("holder", "counterparty", _state(days=F.col("counterparty_days"))),
+        )
 
     return replay(screened, CHANGE_RULE, with_cells, lane_length)
 

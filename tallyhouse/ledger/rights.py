@@ -1,13 +1,14 @@
 """Rights issues: allotting pre-emptive rights, trading and exercising them, and closing the issue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import or_zero, quotient, sum_if, truncated_percent, wide
+from tallyhouse.functions.text import or_blank
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.requests import for_both_parties, lacks_quantity, requests_of_kind
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, accepted, cell, replay
+from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, accepted, cell, replay, touching
 from tallyhouse.operators.snapshots import first_per_key
 
 # The account that collects fractions of rights, and the party that stands for unused rights.
@@ -48,26 +49,37 @@ def allocate_rights(holders: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _move_rights(request: dict, cells: dict) -> dict:
     """A holder's cell holds their remaining rights; a movement's is 1 while it stands."""
-    movement, quantity = f"movement {request['movement_id']}", request["quantity"]
-    party, counterparty = request["party"], request["counterparty"]
-    if request["kind"] != REVERSE:
-        may_overdraw = party == POOL and request["kind"] == TRANSFER
-        if not may_overdraw and cells[f"holder {party}"] < quantity:
-            return {"status": "no_cover"}
-    elif not cells[movement]:
-        return {"status": "not_standing"}
-    else:
-        taken_back = 0 if counterparty == party else quantity
-        if counterparty not in (None, POOL) and cells[f"holder {counterparty}"] < taken_back:
-            return {"status": "already_used"}
-        quantity = -quantity
-    cells[f"holder {party}"] -= quantity
-    if counterparty is not None:
-        cells[f"holder {counterparty}"] += quantity
-    cells[movement] = int(request["kind"] != REVERSE)
+    movement, is_reversal = ("movement", str(request["movement_id"])), request["kind"] == REVERSE
+    giver, taker = request["party"], request["counterparty"]
+    if is_reversal:
+        if not cells[movement]:
+            return {"status": "not_standing"}
+        giver, taker = taker, giver
+    if request["cover"] and cells["holder", giver] < request["cover"]:
+        return {"status": "already_used" if is_reversal else "no_cover"}
+    for holder, change in ((giver, -request["quantity"]), (taker, request["quantity"])):
+        if holder is not None:
+            cells["holder", holder] += change
+    cells[movement] = 0 if is_reversal else 1
     return {"status": ACCEPTED}
 
 
+def _cover() -> Column:
+    """The rights that whoever gives them up has to have. The pool needs none, except to exercise them."""
+    kind, party, counterparty = F.col("kind"), F.col("party"), F.col("counterparty")
+    needs_cover = (
+        F.when(kind == TRANSFER, party != POOL)
+        .when(kind == REVERSE, (counterparty != POOL) & (counterparty != party))
+        .otherwise(True)
+    )
+    return F.when(needs_cover, F.col("quantity")).otherwise(0)
+
+
+def _draw(side: str, gives: Column) -> Column:
+    """What a request takes from one side's balance. The pool's matters only in an issue in which it exercises."""
+    return F.when(gives & ((F.col(side) != POOL) | F.col("pool_pays")), F.col("quantity")).otherwise(0)
+
+
 MOVEMENT_RULE = Rule("issue_id", "status string", _move_rights)
 
 
@@ -82,19 +94,17 @@ def decide_movements(
 
     def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
         standing = _unreversed(done)
-        flags = standing.select("movement_id", F.lit(1).alias("stands"))
-        known = for_both_parties(lookup(batch, flags, "movement_id"), _balances(allotments, standing), "issue_id", "remaining")
-        cells = [
-            F.when(F.col(name).isNotNull(), cell(F.concat_ws(" ", F.lit(kind), name), or_zero(value)))
-            for kind, name, value in (
-                ("holder", "party", "party_remaining"),
-                ("holder", "counterparty", "counterparty_remaining"),
-                ("movement", "movement_id", "stands"),
-            )
-        ]
-        return known.withColumn("cells", F.array_compact(F.array(*cells)))
+        known = for_both_parties(batch, _balances(allotments, standing), "issue_id", "remaining")
+        undoes = F.col("kind") == REVERSE
+        return touching(
+            flag_matches(known, standing, ["movement_id"], "stands"),
+            cell("holder", "party", or_zero("party_remaining"), need=_draw("party", ~undoes)),
+            cell("holder", "counterparty", or_zero("counterparty_remaining"), need=_draw("counterparty", undoes)),
+            cell("movement", "movement_id", F.col("stands").cast("bigint")),
+        )
 
-    return replay(_screened_movements(requests, allotments, register), MOVEMENT_RULE, with_cells, lane_length)
+    screened = _screened_movements(requests, allotments, register).withColumn("cover", _cover())
+    return replay(screened, MOVEMENT_RULE, with_cells, lane_length)
 
 
 def _screened_movements(requests: DataFrame, allotments: DataFrame, register: DataFrame) -> DataFrame:
@@ -115,13 +125,16 @@ def _screened_movements(requests: DataFrame, allotments: DataFrame, register: Da
     order = F.struct(*REQUEST_ORDER)
     withdrawals = reversals.groupBy("symbol", F.col("ref_id").alias("issue_id")).agg(F.min(order).alias("withdrawn"))
     issues = allotments.select("symbol", "issue_id", F.lit(True).alias("is_issue")).distinct()
-    registered = register.select("symbol", F.col("national_id").alias("counterparty"), F.lit(True).alias("is_registered"))
-    facts = lookup(
-        lookup(movements.unionByName(undoings, allowMissingColumns=True), registered.distinct(), ["symbol", "counterparty"]),
-        issues.join(withdrawals, ["symbol", "issue_id"], "left"),
-        ["symbol", "issue_id"],
+    facts = flag_matches(
+        movements.unionByName(undoings, allowMissingColumns=True),
+        register.withColumnRenamed("national_id", "counterparty"),
+        ["symbol", "counterparty"],
+        "is_registered",
     )
-    may_receive = F.coalesce("is_registered", F.col("counterparty").isin(POOL, FRACTIONS), F.lit(False))
+    facts = lookup(facts, issues.join(withdrawals, ["symbol", "issue_id"], "left"), ["symbol", "issue_id"])
+    pool_payments = movements.where((F.col("kind") == PAYMENT) & (F.col("party") == POOL))
+    facts = flag_matches(facts, pool_payments, ["issue_id"], "pool_pays")
+    may_receive = F.col("is_registered") | or_blank("counterparty").isin(POOL, FRACTIONS)
     status = (
         F.when(order == F.col("withdrawn"), ACCEPTED)
         .when(F.col("is_issue").isNull() | (order > F.col("withdrawn")), "no_live_issue")
@@ -129,7 +142,7 @@ def _screened_movements(requests: DataFrame, allotments: DataFrame, register: Da
         .when(F.col("party").isNull() | ((F.col("kind") == TRANSFER) & ~may_receive), "unknown_party")
     )
     kind = F.when(order == F.col("withdrawn"), WITHDRAW).otherwise(F.col("kind"))
-    return facts.withColumns({"status": status, "kind": kind}).select(*MOVEMENT, "movement_id", "status")
+    return facts.withColumns({"status": status, "kind": kind}).select(*MOVEMENT, "movement_id", "pool_pays", "status")
 
 
 def _unreversed(done: DataFrame) -> DataFrame:
@@ -145,7 +158,8 @@ def _balances(allotments: DataFrame, movements: DataFrame) -> DataFrame:
         .union(movements.select("issue_id", "party", "symbol", outgoing, "quantity"))
         .union(movements.select("issue_id", "counterparty", "symbol", F.lit("received"), "quantity").dropna())
     )
-    sums = [sum_if(F.col("entry") == name, "quantity").alias(name) for name in ("allotted", "received", "given", "exercised")]
+    names = ("allotted", "received", "given", "exercised")
+    sums = [sum_if(F.col("entry") == name, "quantity").alias(name) for name in names]
     remaining = F.col("allotted") + F.col("received") - F.col("given") - F.col("exercised")
     return entries.groupBy(*ACCOUNT).agg(*sums).withColumn("remaining", remaining)
 
@@ -166,7 +180,9 @@ def rights_balances(allotments: DataFrame, decisions: DataFrame) -> DataFrame:
     return _balances(live, standing_movements(decisions))
 
 
-def holder_sheet(balances: DataFrame, movements: DataFrame, holders: DataFrame, portal_url: str = PORTAL_URL) -> DataFrame:
+def holder_sheet(
+    balances: DataFrame, movements: DataFrame, holders: DataFrame, portal_url: str = PORTAL_URL
+) -> DataFrame:
     """Each person's balance with their payments, the shares that they will have and their link to the portal."""
     payments = (
         movements.where(F.col("kind") == PAYMENT)

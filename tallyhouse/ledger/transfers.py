@@ -7,7 +7,8 @@ from tallyhouse.functions.exact import or_zero, quotient
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.requests import for_both_parties, lacks_quantity, requests_of_kind
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, Rule, cell, replay
+from tallyhouse.operators.ordered import hour_block, running_totals
+from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay, touching
 
 TRANSFER_COLUMNS = ("request_id", "symbol", "requested_at", "party", "counterparty", "quantity", "amount")
 
@@ -17,20 +18,19 @@ def transfer_requests(requests: DataFrame) -> DataFrame:
     return requests_of_kind(requests, ["transfer"], "party", "counterparty", "quantity", "amount").drop("kind")
 
 
-def _move_shares(transfer: dict, shares: dict) -> dict:
-    seller, buyer, quantity = transfer["party"], transfer["counterparty"], transfer["quantity"]
-    if quantity > shares[seller]:
+def _move_shares(transfer: dict, cells: dict) -> dict:
+    if transfer["quantity"] > cells["holder", transfer["party"]]:
         return {"status": "insufficient"}
-    shares[seller] -= quantity
-    shares[buyer] += quantity
-    return {"status": ACCEPTED, "seller_shares": shares[seller], "buyer_shares": shares[buyer]}
+    cells["holder", transfer["party"]] -= transfer["quantity"]
+    cells["holder", transfer["counterparty"]] += transfer["quantity"]
+    return {"status": ACCEPTED}
 
 
-TRANSFER_RULE = Rule("symbol", "status string, seller_shares bigint, buyer_shares bigint", _move_shares)
+TRANSFER_RULE = Rule("symbol", "status string", _move_shares)
 
 
 def decide_transfers(transfers: DataFrame, opening: DataFrame, lane_length: int = LANE_LENGTH) -> DataFrame:
-    """Give each transfer its status and, if it is accepted, both balances just after it.
+    """Give each transfer its status.
 
     A transfer is refused as bad_quantity, unknown_party or insufficient. It then changes nothing and later ones go on.
     """
@@ -41,8 +41,11 @@ def decide_transfers(transfers: DataFrame, opening: DataFrame, lane_length: int
 
     def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
         moved = statement(done).groupBy(*HOLDER).agg(F.sum("signed_quantity").alias("moved"))
-        cells = [cell(side, F.col(f"{side}_shares") + or_zero(f"{side}_moved")) for side in ("party", "counterparty")]
-        return for_both_parties(batch, moved, "symbol", "moved").withColumn("cells", F.array(*cells))
+        return touching(
+            for_both_parties(batch, moved, "symbol", "moved"),
+            cell("holder", "party", F.col("party_shares") + or_zero("party_moved"), need=F.col("quantity")),
+            cell("holder", "counterparty", F.col("counterparty_shares") + or_zero("counterparty_moved"), need=F.lit(0)),
+        )
 
     return replay(screened, TRANSFER_RULE, with_cells, lane_length).drop("party_shares", "counterparty_shares")
 
@@ -60,6 +63,19 @@ def statement(transfers: DataFrame) -> DataFrame:
     return transfers.select("symbol", "request_id", "requested_at", "amount", F.inline(F.array(*lines)))
 
 
+def balances_after(transfers: DataFrame, opening: DataFrame) -> DataFrame:
+    """The seller_shares and buyer_shares just after each of the accepted transfers, by request_id."""
+    quantity = F.col("signed_quantity")
+    moved = F.when(F.col("national_id") == F.col("other_party"), 0).otherwise(quantity)
+    lines = running_totals(statement(transfers), HOLDER, hour_block("requested_at"), REQUEST_ORDER, {"moved": moved})
+    balance = F.col("shares") + F.col("moved")
+    return (
+        lookup(lines, opening, HOLDER)
+        .groupBy("request_id")
+        .agg(F.min_by(balance, quantity).alias("seller_shares"), F.max_by(balance, quantity).alias("buyer_shares"))
+    )
+
+
 def holder_statements(transfers: DataFrame, holders: DataFrame) -> DataFrame:
     """The ``statement`` as a holder reads it: with the other party's name from ``holders`` and the price per share."""
     names = holders.select("symbol", F.col("national_id").alias("other_party"), F.col("full_name").alias("other_name"))

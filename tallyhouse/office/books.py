@@ -78,5 +78,5 @@ def missing_personal_accounts(persons: DataFrame, chart: DataFrame) -> DataFrame
     eligible = persons.withColumns(
         {"person_code": parse_integer("code"), "account_code": F.concat(F.lit(PERSONAL_PREFIX), "code")}
     ).where(F.col("person_code") >= FIRST_PERSONAL_CODE)
-    wanted = first_per_key(eligible, LEDGER_ACCOUNT, ["line_no"])
-    return wanted.join(chart, LEDGER_ACCOUNT, "left_anti").select(*LEDGER_ACCOUNT, "person_code", "account_name", "mobile")
+    missing = first_per_key(eligible, LEDGER_ACCOUNT, ["line_no"]).join(chart, LEDGER_ACCOUNT, "left_anti")
+    return missing.select(*LEDGER_ACCOUNT, "person_code", "account_name", "mobile")

@@ -12,7 +12,7 @@ from tallyhouse.functions import jalali
 def business_calendar(
     trades: DataFrame, holidays: Iterable[tuple[int, int]] = HOLIDAYS, days_ahead: int = 365
 ) -> DataFrame:
-    """One row per day from the first trade until ``days_ahead`` after the last, with the closed days around workdays."""
+    """Each day from the first trade to ``days_ahead`` after the last, with the closed days around workdays."""
     day = F.col("calendar_date")
     days = (
         trades.agg(

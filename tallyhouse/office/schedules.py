@@ -73,7 +73,8 @@ def occurrences(tasks: DataFrame, until: date) -> DataFrame:
     return (
         tasks.where(span >= 0)
         .withColumn("occurrence_no", F.explode(F.sequence(F.lit(0), last)))
-        .select(*TASK, "occurrence_no", "title", *[moved(name).alias(name) for name in ("reminder_date", "deadline_date")])
+        .withColumns({name: moved(name) for name in ("reminder_date", "deadline_date")})
+        .select(*TASK, "occurrence_no", "title", "reminder_date", "deadline_date")
         .where(F.col("reminder_date") <= horizon)
     )
 

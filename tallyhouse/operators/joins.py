@@ -22,6 +22,12 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.join(with_known_size(needed), keys, how)
 
 
+def flag_matches(facts: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether a row's keys occur in ``others``."""
+    matches = others.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return lookup(facts, matches, keys).select(*facts.columns, F.col(flag).isNotNull().alias(flag))
+
+
 def contains_join(texts: DataFrame, text: str, fragments: DataFrame, fragment: str) -> DataFrame:
     """Inner join on "``text`` contains ``fragment``", without comparing every text with every fragment.
 

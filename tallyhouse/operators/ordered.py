@@ -15,6 +15,11 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 
+def hour_block(time: ColumnLike) -> Column:
+    """A block for rows that are ordered by a timestamp."""
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[ColumnLike], totals: Mapping[str, Column]
 ) -> DataFrame:

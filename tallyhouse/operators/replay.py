@@ -4,7 +4,8 @@ Whether a transfer overdraws its seller depends on which earlier transfers were
 express. Such requests are replayed in order, in independent *lanes* of bounded length:
 
 1. A book (a company, a rights issue) is one lane if it is short enough.
-2. A longer book is split into the groups of requests that share no state, directly or through other requests.
+2. A longer book is split into groups of requests that compete for no state, directly or through other requests.
+   A balance that covers everything asked of it ties nothing together, however many requests touch it.
 3. A group that is still too long is cut in half by time. The halves are decided one after the other, each starting
    again at step 1, and the shorter a period, the more it falls apart.
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions import ColumnLike, as_column
+from tallyhouse.functions import named
+from tallyhouse.functions.exact import wide
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
@@ -37,17 +39,28 @@ class Rule:
     """How one kind of request is decided.
 
     ``decide(request, cells)`` returns the request's ``outcome`` columns as a dict and updates ``cells``, the values
-    of the state by name. It may use only cells that it or an earlier request has declared.
+    of the state by (kind, key as text). It may use only cells that it or an earlier request has declared.
     """
 
     book: str
     outcome: str
-    decide: Callable[[dict[str, Any], dict[str, Any]], dict[str, Any]]
+    decide: Callable[[dict[str, Any], dict[tuple[str, str], Any]], dict[str, Any]]
 
 
-def cell(name: ColumnLike, value: ColumnLike) -> Column:
-    """Declare one piece of a book's state that a request reads or changes."""
-    return F.struct(as_column(name).alias("name"), as_column(value).alias("value"))
+def cell(kind: str, key: str, value: Column, need: Column | None = None) -> Column:
+    """Declare one piece of a book's state that a request reads or changes, unless the column ``key`` is null.
+
+    For a balance, ``need`` is the most that the request can take from it or be refused for lacking. If the balance
+    covers the needs of a whole batch, its requests may be decided apart, each seeing only some of the others.
+    """
+    claim = (F.lit(1), F.lit(0)) if need is None else (need, value)
+    fields = {"kind": F.lit(kind), "key": F.col(key).cast("string"), "value": value}
+    return F.struct(*named(fields | {"need": claim[0].cast("bigint"), "supply": claim[1].cast("bigint")}))
+
+
+def touching(requests: DataFrame, *cells: Column) -> DataFrame:
+    """Attach the cells that each request touches."""
+    return requests.withColumn("cells", F.filter(F.array(*cells), lambda touched: touched["key"].isNotNull()))
 
 
 def accepted(decisions: DataFrame) -> DataFrame:
@@ -68,8 +81,8 @@ def replay(
 ) -> DataFrame:
     """Decide, in request order, the requests whose ``status`` is still null, and return all with their outcome.
 
-    ``with_cells(batch, done)`` adds the column ``cells`` to a batch of requests: the array of every ``cell`` that the
-    request touches, valued as it stands after the accepted requests ``done``. No lane exceeds ``lane_length``.
+    ``with_cells(batch, done)`` returns a batch of requests ``touching`` their cells, each valued as it stands after
+    the accepted requests ``done``. No lane exceeds ``lane_length``.
     """
     outcome = StructType.fromDDL(rule.outcome)
     requests = materialize(requests)
@@ -98,11 +111,15 @@ def _split_by_length(requests: DataFrame, lane_length: int) -> tuple[DataFrame,
 
 
 def _independent_lanes(requests: DataFrame, book: str) -> DataFrame:
-    """Cells are known by a hash here; a collision only joins two lanes, which changes no outcome."""
-    nodes = F.transform("cells", lambda touched: F.xxhash64(book, touched["name"]))
-    anchored = requests.withColumn("node", nodes[0])
-    components = connected_components(anchored.select("node", F.explode(nodes).alias("neighbour")))
-    labelled = lookup(anchored, components, "node")
+    """Requests and cells are known by a hash here. A collision only joins two lanes, which changes no outcome."""
+    node = F.xxhash64("request_id")
+    touches = requests.select(book, node.alias("node"), F.inline("cells")).select(
+        "node", F.xxhash64(book, "kind", "key").alias("neighbour"), "need", "supply"
+    )
+    is_contested = F.sum(wide("need")) > F.greatest(F.max("supply"), F.lit(0))
+    contested = touches.groupBy("neighbour").agg(is_contested.alias("is_contested")).where("is_contested")
+    components = connected_components(lookup(touches, contested, "neighbour", "left_semi"))
+    labelled = requests.withColumn("node", node).join(components, "node", "left")
     return labelled.withColumn("lane", F.coalesce("component", "node")).drop("node", "component")
 
 
@@ -125,7 +142,7 @@ def _decide_lanes(requests: DataFrame, rule: Rule, outcome: StructType) -> DataF
                 if (lane := (request["lane"], request[rule.book])) != current:
                     current, cells = lane, {}
                 for touched in request["cells"]:
-                    cells.setdefault(touched["name"], touched["value"])
+                    cells.setdefault((touched["kind"], touched["key"]), touched["value"])
                 outcomes.append(rule.decide(request, cells))
             added = pa.RecordBatch.from_pylist(outcomes, outcome_schema)
             yield pa.record_batch(batch.select(kept.names).columns + added.columns, names=kept.names + outcome.names)

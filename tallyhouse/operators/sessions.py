@@ -34,5 +34,6 @@ def every_session(sparse: DataFrame, sessions: DataFrame, entity: Sequence[str],
     start = F.array_position("_days", F.col(day)).cast("int")
     stop = F.coalesce(F.array_position("_days", F.col("_next")).cast("int"), F.size("_days") + 1)
     carried = [name for name in sparse.columns if name != day]
-    dense = stretches.select(*carried, F.posexplode(F.slice("_sessions", start, stop - start)).alias("_age", "_session"))
+    stretch = F.slice("_sessions", start, stop - start)
+    dense = stretches.select(*carried, F.posexplode(stretch).alias("_age", "_session"))
     return dense.select(*carried, "_session.*", (F.col("_age") == 0).alias("is_own_day"))

@@ -15,7 +15,14 @@ from tallyhouse.plans.stages import Run
 from tallyhouse.registry import brokers, holders, traders
 from tallyhouse.registry.facts import SESSION
 from tallyhouse.registry.loading import load_uploads
-from tallyhouse.registry.tables import BROKER_DAILY, DORMANT_HOLDERS, HOLDER_FLOW, STATION_DAILY, TRADER_DAILY, UPLOADED_DAYS
+from tallyhouse.registry.tables import (
+    BROKER_DAILY,
+    DORMANT_HOLDERS,
+    HOLDER_FLOW,
+    STATION_DAILY,
+    TRADER_DAILY,
+    UPLOADED_DAYS,
+)
 from tallyhouse.research import features
 from tallyhouse.research.tables import MARKET_FEATURES
 from tallyhouse.sources.tables import BROKER_ALIASES, SHARE_REGISTER, TRADES

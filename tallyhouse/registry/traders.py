@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import jalali
+from tallyhouse.functions import jalali, named
 from tallyhouse.functions.exact import mean_price, quotient, sum_if
 from tallyhouse.functions.text import fold, or_blank, tidy
 from tallyhouse.operators.ordered import running_totals
@@ -82,7 +82,7 @@ def holder_flow(traders: DataFrame) -> DataFrame:
         with_roles(traders)
         .groupBy(*SESSION)
         .agg(
-            *[count.alias(name) for name, count in counts.items()],
+            *named(counts),
             F.try_divide(counts["newcomers"], counts["buyers"]).alias("newcomer_ratio"),
             F.try_divide(counts["leavers"], counts["sellers"]).alias("leaver_ratio"),
             F.try_divide(counts["newcomer_volume"], counts["volume"]).alias("newcomer_volume_ratio"),
@@ -96,9 +96,8 @@ def holder_flow(traders: DataFrame) -> DataFrame:
 def holder_flow_members(traders: DataFrame) -> DataFrame:
     """The newcomers and leavers behind ``holder_flow``, one row each, from the whole history of ``trader_daily``."""
     moves = F.array_compact(F.array(F.when(F.col("is_newcomer"), "newcomer"), F.when(_is_leaver(), "leaver")))
-    return with_roles(traders).select(
-        *SESSION, F.explode(moves).alias("move"), "holder", "full_name", "station", "buy_volume", "sell_volume", "shares"
-    )
+    members = with_roles(traders).withColumn("move", F.explode(moves))
+    return members.select(*SESSION, "move", "holder", "full_name", "station", "buy_volume", "sell_volume", "shares")
 
 
 def top_participants(trades: DataFrame, brokers: DataFrame, places: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import jalali
+from tallyhouse.functions import jalali, named
 from tallyhouse.functions.text import blank_to_null, parse_integer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
@@ -158,12 +158,11 @@ def loaded_day_totals(trades: DataFrame, register: DataFrame, uploaded_days: Dat
     def totals(rows: DataFrame, day_column: str, identity: str, **measures: Column) -> DataFrame:
         """Delivered rows with one identity are copies. Uploaded ones were stored without repeats, so each counts."""
         ways = {f"{name}_{way.__name__}": way(value) for name, value in measures.items() for way in (F.sum, F.max)}
-        chosen = {
-            name: F.when(F.col("from_upload"), F.col(f"{name}_sum")).otherwise(F.col(f"{name}_max")) for name in measures
-        }
+        is_uploaded = F.col("from_upload")
+        chosen = {name: F.when(is_uploaded, F.col(f"{name}_sum")).otherwise(F.col(f"{name}_max")) for name in measures}
         return (
             rows.groupBy("symbol", F.col(day_column).alias("business_date"), identity)
-            .agg(*[total.alias(name) for name, total in ways.items()])
+            .agg(*named(ways))
             .groupBy(*day)
             .agg(F.count("*").alias(f"{identity}_count"), *[F.sum(name).alias(name) for name in ways])
             .join(uploaded, day, "left")

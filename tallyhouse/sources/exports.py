@@ -30,8 +30,8 @@ def new_export_path(warehouse: Warehouse, name: str) -> str:
 def write_export(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows to a folder that must not exist yet. In a CSV sheet, nested columns become JSON text."""
     if file_format == "csv":
-        nested = [column.name for column in rows.schema if isinstance(column.dataType, (ArrayType, MapType, StructType))]
-        rows = rows.select(*[F.to_json(name).alias(name) if name in nested else name for name in rows.columns])
+        nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+        rows = rows.withColumns({name: F.to_json(name) for name in nested})
     rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 

@@ -14,7 +14,7 @@ SHEET_NUMBER_HEADERS = {"volume": "حجم", "traded_value": "ارزش"}
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under ``kind=<kind>/[ref_key=<key>/][ref_note=<note>/][received_at=<yyyyMMddTHHmmss>/]`` as landed files.
+    """Landed files from ``kind=<kind>/[ref_key=<key>/][ref_note=<note>/][received_at=<yyyyMMddTHHmmss>/]``.
 
     Without a received_at folder, a file's modification time is used. The two files of an upload need to share one.
     A file keeps its file_id for as long as its path and time stay the same.

@@ -20,14 +20,16 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
-    """The rows themselves if Spark already expects them to be small enough to broadcast, else materialised.
+    """The rows, materialised if they come out of a shuffle and Spark does not already expect to broadcast them.
 
     Spark takes an aggregate to be about as large as its input. Adaptive execution corrects that only after it has
     begun to shuffle the other side of the join, which is the very cost that a broadcast should save.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows if estimate <= max(limit, 0) else materialize(rows)
+    query = rows._jdf.queryExecution()
+    if query.optimizedPlan().stats().sizeInBytes() <= limit or "Exchange" not in query.executedPlan().toString():
+        return rows
+    return materialize(rows)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

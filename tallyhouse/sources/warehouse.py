@@ -102,7 +102,7 @@ class Warehouse:
         return any(commit.label == label for commit in self.commits(table))
 
     def read(self, table: Table, days: Collection[date] | None = None, after_version: int | None = None) -> DataFrame:
-        """The table's current rows, or only those of some days or written after a version; other folders are skipped."""
+        """The table's current rows, or just the folders and rows of some days or written after a version."""
         if days is not None and not table.dated_by:
             raise ValueError(f"table {table.name} is not dated")
         live, layers = self.live_commits(table), []

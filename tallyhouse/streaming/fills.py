@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.brokerage.fills import FILL_KEY, RELOAD_DAYS, classed_fills, has_amounts
-from tallyhouse.functions import instruments
+from tallyhouse.functions import instruments, named
 from tallyhouse.functions.exact import sum_if
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
@@ -56,7 +56,7 @@ def add_turnover(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, labe
     """
     fresh = materialize(_unseen_fills(warehouse, COUNTED_FILLS, batch, titles))
     measures = turnover_measures()
-    added = fresh.groupBy("trade_date", "asset_class").agg(*[total.alias(name) for name, total in measures.items()])
+    added = fresh.groupBy("trade_date", "asset_class").agg(*named(measures))
     totals = (
         added.unionByName(warehouse.read_or_empty(LIVE_TURNOVER, like=added))
         .groupBy("trade_date", "asset_class")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.brokerage.fills import FILL_KEY, keyed_deliveries
 from tallyhouse.defaults import UTC_OFFSET_SECONDS
+from tallyhouse.functions import named
 from tallyhouse.functions.clock import to_instant, to_wall_clock
 from tallyhouse.sources.warehouse import Table
 from tallyhouse.streaming.fills import turnover_measures
@@ -26,6 +27,6 @@ def same_day_turnover(deliveries: DataFrame) -> DataFrame:
         .withWatermark("traded_at", "1 day")
         .dropDuplicatesWithinWatermark(FILL_KEY)
         .groupBy(local_day, "symbol")
-        .agg(*[total.alias(name) for name, total in measures.items()])
+        .agg(*named(measures))
         .select(F.to_date(to_wall_clock("window.start")).alias("trade_date"), "symbol", *measures)
     )

@@ -66,7 +66,8 @@ def lines(text):
 
 
 def comma_rows(file, width, encoding="utf-8"):
-    return [[field or None for field in (line.split(",") + [""] * width)[:width]] for line in lines(file["body"].decode(encoding))[1:]]
+    data = lines(file["body"].decode(encoding))[1:]
+    return [[field or None for field in (line.split(",") + [""] * width)[:width]] for line in data]
 
 
 def xml_records(file, *names):

@@ -2,7 +2,17 @@
 
 import re
 
-from tests.by_hand.basics import comma_rows, files, folded, from_jalali, grouped, integer, lines, parsed_time, xml_records
+from tests.by_hand.basics import (
+    comma_rows,
+    files,
+    folded,
+    from_jalali,
+    grouped,
+    integer,
+    lines,
+    parsed_time,
+    xml_records,
+)
 
 
 def trade_records(landed):
@@ -57,7 +67,9 @@ def cash_balances(landed, fills):
     balances, by_account = {}, grouped(fills, "account")
     for file in files(landed, "feed_balance"):
         for _, fields in xml_records(file, "Remain")[:1]:
-            amounts = [integer(fields.get(name)) for name in ("AdjustedRemain", "BlockedRemain", "Credit", "CurrentRemain")]
+            amounts = [
+                integer(fields.get(name)) for name in ("AdjustedRemain", "BlockedRemain", "Credit", "CurrentRemain")
+            ]
             balances[file["ref_key"]] = file["received_at"], *amounts
     for account in balances.keys() & by_account.keys():
         last = max(by_account[account], key=lambda f: (f["ts"], f["trade_no"], f["loaded_at"], f["branch"] or ""))

@@ -8,7 +8,9 @@ from tests.by_hand.basics import grouped
 
 def in_order(requests, *kinds):
     once = {request["request_id"]: request for request in requests if request["kind"] in kinds}
-    return [defaultdict(lambda: None, r) for r in sorted(once.values(), key=lambda r: (r["requested_at"], r["request_id"]))]
+    return [
+        defaultdict(lambda: None, r) for r in sorted(once.values(), key=lambda r: (r["requested_at"], r["request_id"]))
+    ]
 
 
 def current_holders(register):
@@ -150,7 +152,9 @@ class Rights:
     def balance(self, issue, party):
         received, given, exercised = (
             sum(m["quantity"] for m in self._movements(issue, kind, side, party))
-            for kind, side in (("rights_transfer", "counterparty"), ("rights_transfer", "party"), ("rights_payment", "party"))
+            for kind, side in (
+                ("rights_transfer", "counterparty"), ("rights_transfer", "party"), ("rights_payment", "party")
+            )
         )
         allotted = self.allotted[issue][party]
         return allotted, received, given, exercised, allotted + received - given - exercised
@@ -161,7 +165,9 @@ class Rights:
         return set(self.allotted[issue]) | {m["party"] for m in own} | buyers
 
     def ledger(self):
-        return [(i, party, symbol, *self.balance(i, party)) for i, symbol in self.live.items() for party in self.parties(i)]
+        return [
+            (i, party, symbol, *self.balance(i, party)) for i, symbol in self.live.items() for party in self.parties(i)
+        ]
 
     def sheet(self):
         for issue, party, symbol, *_, exercised, remaining in self.ledger():
@@ -180,4 +186,5 @@ class Rights:
                 continue
             after = {party: shares + self.balance(issue, party)[3] for party, shares in before.items()}
             for party, shares in after.items():
-                yield symbol, party, issue, "closed", before[party], shares, shares * 10_000 // sum(after.values()) / 100
+                pct = shares * 10_000 // sum(after.values()) / 100
+                yield symbol, party, issue, "closed", before[party], shares, pct

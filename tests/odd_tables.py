@@ -28,7 +28,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return made + rng.choices(made, k=size // 10)
 
     def nested(make, longest=5):
-        return lambda: None if rng.random() < 0.1 else [make() if rng.random() < 0.9 else None for _ in range(rng.randrange(longest))]
+        def draw():
+            elements = [make() if rng.random() < 0.9 else None for _ in range(rng.randrange(longest))]
+            return elements if rng.random() < 0.9 else None
+
+        return draw
 
     def party(side):
         details = {"first_name": NAMES, "last_name": NAMES, "issue_place": NAMES, "station": STATIONS}
@@ -61,8 +65,14 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         **dict.fromkeys(("account", "maker_account", "reserve_account"), [*ACCOUNTS[3:], None, "nobody"]),
         "pays_out": [None, False, False, False, True],
         "watched": [None, False, True, True],
-        "holder_groups": nested(lambda: row(group_name=["g", "h", "", None], members=nested(lambda: rng.choice(HOLDERS[:4])))),
-        "deposits": nested(lambda: row(bank=["b", "c", "", None], balance=[None, *amounts], rate_pct=rates, payout=["monthly", "x", None])),
+        "holder_groups": nested(
+            lambda: row(group_name=["g", "h", "", None], members=nested(lambda: rng.choice(HOLDERS[:4])))
+        ),
+        "deposits": nested(
+            lambda: row(
+                bank=["b", "c", "", None], balance=[None, *amounts], rate_pct=rates, payout=["monthly", "x", None]
+            )
+        ),
         "asset_rates": nested(lambda: row(rate_date=[day(1), day(2), None], title=[*TITLES, None], rate_pct=rates), 12),
         "managed_accounts": nested(lambda: row(account=[*ACCOUNTS[:3], None], customer=NAMES), 2),
     }
@@ -90,7 +100,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             **dict.fromkeys(("full_name", "last_name", "father_name", "issue_place"), NAMES),
             **dict.fromkeys(("national_id", "legal_id"), IDS),
         ),
-        "broker_aliases": table(10, None, broker=["A", "B", "C"], alias=["north", "gate", " n", "east"], ordinal=[1, 2, 3]),
+        "broker_aliases": table(
+            10, None, broker=["A", "B", "C"], alias=["north", "gate", " n", "east"], ordinal=[1, 2, 3]
+        ),
         "companies": [
             row(symbol=[symbol], kind=[kind], **company)
             for kind, symbols in (("listed", LISTED[:2]), ("fund", FUNDS), ("private", PRIVATE[:2]))
@@ -119,7 +131,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             full_name=NAMES,
             choice=["cash", "cash", "x", "", None],
         ),
-        "fills": fills + [again | row(loaded_at=fill_times, is_bond=[True, False], branch=NAMES) for again in fills[:200]],
+        "fills": fills + [
+            again | row(loaded_at=fill_times, is_bond=[True, False], branch=NAMES) for again in fills[:200]
+        ],
         "market_watch": table(
             170,
             ("sheet_date", "fetched_at", "symbol"),

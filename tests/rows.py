@@ -67,7 +67,8 @@ def landed(kind, body, ref_key=None, received_at=EVENING, ref_note=None):
 
 def page(*records: str) -> str:
     namespaces = 'xmlns:s="urn:envelope" xmlns:a="urn:records" xmlns:i="urn:instance"'
-    return f"<s:Envelope {namespaces}><s:Body><Response><Result>{''.join(records)}</Result></Response></s:Body></s:Envelope>"
+    response = f"<Response><Result>{''.join(records)}</Result></Response>"
+    return f"<s:Envelope {namespaces}><s:Body>{response}</s:Body></s:Envelope>"
 
 
 def record(name: str, **fields) -> str:

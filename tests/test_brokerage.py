@@ -46,7 +46,9 @@ class TestOnTheSampleTables:
         stored = load(data_dir, "fills")
         known = by_hand.fill_keys(stored)
         late = [r | {"loaded_at": EVENING} for r in recent_records(data_dir) if not by_hand.fill_keys([r]) <= known]
-        merged = make_data(fills=stored + late, **{name: load(data_dir, name) for name in ("market_watch", "companies")})
+        merged = make_data(
+            fills=stored + late, **{name: load(data_dir, name) for name in ("market_watch", "companies")}
+        )
         expected = f"""
             SELECT trade_date, count(*) AS fill_count,
                    sum(if(f.asset_class = 'stock', net_value, 0)) AS stock_value,
@@ -104,7 +106,9 @@ def test_odd_trade_pages(spark, make_data, warehouse_dir):
         trade_record(Price="1.5", TradeNumber=" 1", NetPrice="۱۲", Volume=2**63),
         trade_record(TradeType="buy", InstrumentCategory="True"),
     ]
-    bodies = [page(), page(trade_record()), page(*odd), page(trade_record())[:-4], page(trade_record()) + "<x", b"\xff", ""]
+    bodies = [
+        page(), page(trade_record()), page(*odd), page(trade_record())[:-4], page(trade_record()) + "<x", b"\xff", ""
+    ]
     files = [landed("feed_fills", body) for body in bodies]
     data = make_data(landed_files=files)
     for _ in range(2):
@@ -180,7 +184,9 @@ def test_only_a_later_usable_page_of_a_due_account_replaces_it(spark, make_data,
     )
     expected = [("replaced", "N1", 5), ("new", "N1", 5), *((account, "OLD1", 10) for account in accounts[1:])]
     for _ in range(2):
-        assert_same_rows(jobs.positions_refresh(spark, data, warehouse_dir).select("account", "symbol", "volume"), expected)
+        assert_same_rows(
+            jobs.positions_refresh(spark, data, warehouse_dir).select("account", "symbol", "volume"), expected
+        )
 
 
 def test_an_older_balance_page_changes_nothing(spark, make_data, warehouse_dir):
@@ -191,7 +197,10 @@ def test_an_older_balance_page_changes_nothing(spark, make_data, warehouse_dir):
 
 
 def test_each_trip_counts_once_and_finished_accounts_are_skipped(spark, make_data, warehouse_dir):
-    trips = [fill(on, side, 10, value) for on, side, value in ((1, "Buy", 100), (2, "Sell", 110), (3, "Buy", 200), (4, "Sell", 230), (5, "Buy", 1))]
+    trips = [
+        fill(on, side, 10, value)
+        for on, side, value in ((1, "Buy", 100), (2, "Sell", 110), (3, "Buy", 200), (4, "Sell", 230), (5, "Buy", 1))
+    ]
     jobs.round_trip_profit(spark, make_data(fills=trips), warehouse_dir)
     data = make_data(fills=[*trips, fill(6, "Sell", 10, 3), fill(1, account="7001b")])
     columns = ["account", "trips", "profit", "symbols"]

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, duck, write_tables
 
 JOBS = all_jobs()
 DEFINED = sorted(definition_names() & set(JOBS))
-WITHOUT_REQUIRED_OPTIONS = sorted(name for name, job in JOBS.items() if "folder" not in inspect.signature(job).parameters)
+WITHOUT_REQUIRED_OPTIONS = sorted(
+    name for name, job in JOBS.items() if "folder" not in inspect.signature(job).parameters
+)
 
 
 @pytest.fixture(scope="module")

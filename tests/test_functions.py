@@ -13,7 +13,9 @@ from tests.support import tuples
 @pytest.fixture
 def evaluate(spark):
     def apply(expression, values):
-        return [row[0] for row in spark.createDataFrame([(v,) for v in values], "x string").select(expression).collect()]
+        return [
+            row[0] for row in spark.createDataFrame([(v,) for v in values], "x string").select(expression).collect()
+        ]
 
     return apply
 
@@ -21,11 +23,13 @@ def evaluate(spark):
 def test_150_years_of_jalali_days_convert_both_ways(spark):
     expected = [(day, y * 10_000 + m * 100 + d, f"{y}-{m:02}-{d:02}", day) for (y, m, d), day in jalali_days().items()]
     days = spark.createDataFrame([(row[0], row[2]) for row in expected], "day date, text string")
-    assert tuples(days.select("day", jalali.to_number("day"), jalali.to_text("day", "-"), jalali.parse("text", "-"))) == expected
+    converted = days.select("day", jalali.to_number("day"), jalali.to_text("day", "-"), jalali.parse("text", "-"))
+    assert tuples(converted) == expected
 
 
 def test_only_real_jalali_days_parse(evaluate):
-    unreal = ["14021230", "14020731", "14021301", "14020100", "00000101", "99990101", "1402011", "14020101\n", "abcdefgh", "", None]
+    unreal = ["14021230", "14020731", "14021301", "14020100", "00000101", "99990101"]
+    unreal += ["1402011", "14020101\n", "abcdefgh", "", None]
     assert evaluate(jalali.parse("x"), unreal) == [None] * len(unreal)
 
 
@@ -41,15 +45,24 @@ def test_ratios_round_and_truncate_exactly(spark):
 
 
 CASES = {
-    "integers": (text.parse_integer, {"-007": -7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "+1", " 1", "1\n", "1.0", "۱", ""])),
-    "percentages": (text.parse_percent, {"23/5%": 23.5, "-1.25": -1.25, "0": 0.0} | dict.fromkeys(["-", "NaN", "1e3", "1/2/3"])),
+    "integers": (
+        text.parse_integer,
+        {"-007": -7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "+1", " 1", "1\n", "1.0", "۱", ""]),
+    ),
+    "percentages": (
+        text.parse_percent, {"23/5%": 23.5, "-1.25": -1.25, "0": 0.0} | dict.fromkeys(["-", "NaN", "1e3", "1/2/3"])
+    ),
     "padding": (text.padded_id, {"123": "0000000123", "12345678901": "12345678901", None: None}),
     "base symbols": (text.base_symbol, {"كي‌ى ۱2": "کیی"}),
     "tidying": (text.tidy, {"  a   b‌c ": "a b‌c"}),
     "phones": (text.mask_phone, {"0001234": "000xxxxx234", "000123": "xxxxx", None: None}),
     "check digits": (check_digit, {"236": "3", "12345": "1", "142857": "0", "123456789012": "0"}),
-    "holdings": (instruments.holding_class, {"فولاد1": "stock", "اخزا1": "stock", "اخزا۰۱1": "government", "صکو021": "corporate"}),
-    "fund types": (instruments.fund_type, {"بخشی طلا-د": "equity", "طلا-د": "fixed_income", "طلا-د ": "commodity", "x": "not_fund"}),
+    "holdings": (
+        instruments.holding_class, {"فولاد1": "stock", "اخزا1": "stock", "اخزا۰۱1": "government", "صکو021": "corporate"}
+    ),
+    "fund types": (
+        instruments.fund_type, {"بخشی طلا-د": "equity", "طلا-د": "fixed_income", "طلا-د ": "commodity", "x": "not_fund"}
+    ),
     "documents": (
         lambda x: parse_document(x, "struct<a: bigint, b: array<int>>")["a"],
         {'{"a": 1, "b": "x"}': 1} | dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1},', "{'a': 1}", "[1]", "", None]),

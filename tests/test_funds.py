@@ -32,7 +32,9 @@ class TestOnTheSampleTables:
 
     def test_nav_merge(self, spark, data_dir):
         notices = by_hand.nav_notices(load(data_dir, "landed_files"))
-        stored = {(q["symbol"], q["quote_date"]): (q["nav_statistical"], q["units"]) for q in load(data_dir, "fund_quotes")}
+        stored = {
+            (q["symbol"], q["quote_date"]): (q["nav_statistical"], q["units"]) for q in load(data_dir, "fund_quotes")
+        }
         expected = [(*key, *notices.get(key, values), key in notices) for key, values in stored.items()]
         assert_same_rows(jobs.fund_nav_merge(spark, data_dir), expected)
 
@@ -53,11 +55,15 @@ class TestOnTheSampleTables:
             liquid[issuer] += [(-mean(volumes), symbol, market, Fraction(str(ytm)))] if volumes else []
         assert_same_rows(jobs.bond_screen(spark, data_dir), screen)
 
-        going = [float(round(mean(b[-1] for b in sorted(bonds)[:10]), 1)) if bonds else None for bonds in liquid.values()]
+        going = [
+            float(round(mean(b[-1] for b in sorted(bonds)[:10]), 1)) if bonds else None for bonds in liquid.values()
+        ]
         expected = []
         for company in grouped(load(data_dir, "companies"), "kind")["fund"]:
             rated = [d for d in company["deposits"] or [] if d and None not in (d["balance"], d["rate_pct"])]
-            total, earned = sum(d["balance"] for d in rated), sum(d["balance"] * Fraction(str(d["rate_pct"])) for d in rated)
+            total, earned = sum(d["balance"] for d in rated), sum(
+                d["balance"] * Fraction(str(d["rate_pct"])) for d in rated
+            )
             expected.append((company["symbol"], int(earned * 10 / total) / 10 if total else None, *going))
         assert_same_rows(jobs.benchmark_yields(spark, data_dir), expected)
 
@@ -94,7 +100,9 @@ def test_each_history_appends_only_days_after_all_known_ones(spark, make_data, w
     assert tuples(warehouse.read(quarantine("price_history")).select("line_no", "problem")) == [(6, "bad_quote_date")]
 
 
-def test_a_stopped_evening_run_resumes_and_a_new_day_takes_a_notice(spark, make_data, warehouse_dir, stop_before_commit):
+def test_a_stopped_evening_run_resumes_and_a_new_day_takes_a_notice(
+    spark, make_data, warehouse_dir, stop_before_commit
+):
     data = make_data(
         companies=[fund(), fund(symbol="G", account=None)],
         fund_quotes=[quote(1, 100)] * 2,
@@ -153,13 +161,17 @@ def test_headroom_reaches_the_limit(spark, make_data):
         positions=[position(str(value), at(1), "S1", value) for value in (50, 100, 150)],
     )
     stocks = jobs.limit_compliance(spark, data).where("limit_name = 'all_stocks'")
-    assert tuples(stocks.select("held_value", "breach", "to_max")) == [(50, False, 55), (100, False, 0), (150, True, -55)]
+    assert tuples(stocks.select("held_value", "breach", "to_max")) == [
+        (50, False, 55), (100, False, 0), (150, True, -55)
+    ]
 
 
 def test_inflows_and_expected_returns_are_given_per_fund(spark, make_data):
     data = make_data(companies=[fund(deposits=[{"balance": 350}])], positions=[position("7002f", at(1), "S1", 650)])
     inflows = spark.createDataFrame(
-        [("F", 200, 30.0, 20.0, 10.0, 5.0)], ["fund", "inflow", "bank_pct", "corporate_pct", "government_pct", "stock_pct"]
+        [("F", 200, 30.0, 20.0, 10.0, 5.0)], [
+            "fund", "inflow", "bank_pct", "corporate_pct", "government_pct", "stock_pct"
+        ]
     )
     plan = jobs.allocate_inflow(spark, data, inflows=inflows).where("strategy = 'normal' AND allotted > 0")
     assert tuples(plan.select("asset_class", "allotted")) == [("bank", 130), ("corporate", 70)]

@@ -9,7 +9,9 @@ from tallyhouse.sources.warehouse import Warehouse
 from tests.rows import at
 from tests.support import assert_same_rows, load, tuples
 
-SELLERS = [{"symbol": "A", "kind": "private", "fiscal_id": "A1B2C3"}, {"symbol": "B", "kind": "private", "fiscal_id": None}]
+SELLERS = [
+    {"symbol": "A", "kind": "private", "fiscal_id": "A1B2C3"}, {"symbol": "B", "kind": "private", "fiscal_id": None}
+]
 
 
 def verhoeff(digits):
@@ -43,7 +45,9 @@ def numbered(new, time, data_dir):
     serials = Counter()
     for row in load(data_dir, "invoices"):
         serials[row["seller_id"]] = max(serials[row["seller_id"]], row["serial_no"] or 0)
-    for row in sorted((row for row in new if fiscal_ids.get(row["seller_id"])), key=lambda r: (r[time], r["invoice_id"])):
+    for row in sorted(
+        (row for row in new if fiscal_ids.get(row["seller_id"])), key=lambda r: (r[time], r["invoice_id"])
+    ):
         seller = row["seller_id"]
         serials[seller] += 1
         yield row, serials[seller], tax_id(fiscal_ids[seller], epoch_day(row[time]), serials[seller])
@@ -81,7 +85,8 @@ def test_auditing_the_sample_tables(spark, data_dir):
         parts = text[:6], int(text[6:11], 16), int(text[11:21], 16)
         if tax_id(*parts) != text:
             return "bad_check"
-        return "ok" if parts == (fiscal_ids.get(row["seller_id"]), epoch_day(row["sold_at"]), row["serial_no"]) else "mismatch"
+        stored = fiscal_ids.get(row["seller_id"]), epoch_day(row["sold_at"]), row["serial_no"]
+        return "ok" if parts == stored else "mismatch"
 
     expected = [(row["invoice_id"], row["tax_id"], verdict(row), uses[row["tax_id"]] > 1) for row in invoices]
     assert_same_rows(jobs.audit_tax_ids(spark, data_dir), expected)
@@ -96,7 +101,9 @@ def test_withdrawing_on_the_sample_tables(spark, data_dir):
 
     asked = [row for row in load(data_dir, "invoices") if row["withdrawal"] in ("delete", "cancel")]
     outcomes = {
-        row["invoice_id"]: ("deleted" if row["withdrawal"] == "delete" and not is_accepted(row) else "refused", *[None] * 6)
+        row["invoice_id"]: (
+            "deleted" if row["withdrawal"] == "delete" and not is_accepted(row) else "refused", *[None] * 6
+        )
         for row in asked
     }
     cancelled = [r for r in asked if r["withdrawal"] == "cancel" and None not in (r["tax_id"], r["withdrawal_at"])]

@@ -32,8 +32,12 @@ def tangled_ledger(seed, companies="PQR", per_kind=40):
     people, names = ["01", "02", "03", "04", "05", "99"], ["Ava", " Ava ", "Bo  Li", "Bo Li", "Cy", "Di", "", None]
     register, requests, ids = [], [], iter(rng.sample(range(1, 10_000), 9_999))
     for symbol in companies:
-        register += [private_holder(p, rng.choice([0, 7, 10, 25]), symbol, full_name=rng.choice(names[:5])) for p in people]
-        register += [private_holder("01", 12, symbol), private_holder(None, 3, symbol), private_holder("06", 0, symbol, -200)]
+        register += [
+            private_holder(p, rng.choice([0, 7, 10, 25]), symbol, full_name=rng.choice(names[:5])) for p in people
+        ]
+        register += [
+            private_holder("01", 12, symbol), private_holder(None, 3, symbol), private_holder("06", 0, symbol, -200)
+        ]
 
         def add(kinds, parties, refs=(None,), number=per_kind):
             made = [
@@ -92,6 +96,7 @@ class TestBooksTooLongForOneTask:
 
     def test_transfers(self):
         decisions = transfers.decide_transfers(transfers.transfer_requests(self.requests), self.opening, self.LANE)
+        decisions = decisions.join(transfers.balances_after(accepted(decisions), self.opening), "request_id", "left")
         assert_same_rows(decisions.select(*jobs.DECISION_COLUMNS), by_hand.transfers(*self.rows)[0])
 
     def test_restatements(self):
@@ -112,6 +117,34 @@ class TestBooksTooLongForOneTask:
         assert_same_rows(rights.rights_balances(allotments, decisions), by_hand.Rights(*self.rows).ledger())
 
 
+def test_a_holder_with_enough_cover_ties_no_requests_together(spark, make_data, monkeypatch):
+    register = [private_holder("treasury", 100), *(private_holder(str(n), 0) for n in range(20))]
+    requests = [request(n, "transfer", "treasury", str(n), 5) for n in range(20)]
+    requests += [request(100 + n, "transfer", str(n), "treasury", n) for n in range(20)]
+    warehouse = Warehouse(spark, make_data(private_register=register, ledger_requests=requests))
+    monkeypatch.setattr(replay, "_halves", lambda _: pytest.fail("the book should fall apart without being cut"))
+    decisions = transfers.decide_transfers(
+        transfers.transfer_requests(warehouse.read(LEDGER_REQUESTS)),
+        holders.opening_balances(warehouse.read(PRIVATE_REGISTER)),
+        lane_length=2,
+    )
+    expected = [row[:3] for row in by_hand.transfers(register, requests)[0]]
+    assert_same_rows(decisions.select("request_id", "symbol", "status"), expected)
+
+
+def test_the_pool_cannot_exercise_what_it_has_passed_on_in_a_split_book(spark, make_data):
+    register = [private_holder("a", 100), private_holder("b", 0), private_holder("c", 0)]
+    moves = [("a", "pool", 10), ("a", "pool", 1), ("a", "pool", 1), ("pool", "b", 8), ("pool", "c", 1)]
+    requests = [request(1, "capital_increase", quantity=200, choice="cash")]
+    requests += [request(n, "rights_transfer", *move, ref_id=1) for n, move in enumerate(moves, 2)]
+    requests += [request(9, "rights_payment", "pool", quantity=5, ref_id=1)]
+    warehouse = Warehouse(spark, make_data(private_register=register, ledger_requests=requests))
+    stored, asked = warehouse.read(PRIVATE_REGISTER), warehouse.read(LEDGER_REQUESTS)
+    allotments = materialize(rights.allocate_rights(holders.current_holders(stored), asked))
+    decisions = rights.decide_movements(asked, allotments, stored, lane_length=2)
+    assert tuples(replay.refused(decisions).select("request_id", "status")) == [(9, "no_cover")]
+
+
 def test_a_refused_transfer_frees_shares_for_a_later_one(spark, make_data, warehouse_dir):
     data = make_data(
         private_register=[private_holder("a", 10), private_holder("b", 0)],
@@ -202,8 +235,14 @@ def test_a_stopped_closing_is_finished_and_adds_shares_once(spark, small_issue,
 
 
 def test_only_first_sign_ins_and_last_ballots_count(spark, make_data, warehouse_dir):
-    sign_ins = [request(n, "attend", party, quantity=q) for n, party, q in ((1, "a", 60), (2, "b", 30), (3, "c", 10), (4, "b", 99))]
-    ballots = [request(n, "vote", party, choice=c) for n, party, c in ((5, "a", "Y"), (6, "a", "X"), (7, "b", "Y"), (8, "z", "Y"))]
+    sign_ins = [
+        request(n, "attend", party, quantity=q)
+        for n, party, q in ((1, "a", 60), (2, "b", 30), (3, "c", 10), (4, "b", 99))
+    ]
+    ballots = [
+        request(n, "vote", party, choice=c)
+        for n, party, c in ((5, "a", "Y"), (6, "a", "X"), (7, "b", "Y"), (8, "z", "Y"))
+    ]
     data = make_data(ledger_requests=sign_ins + ballots)
     assert tuples(jobs.vote_tally(spark, data).drop("symbol")) == [
         (0, None, 10, "void"),

@@ -33,7 +33,9 @@ def occurrences_by_hand(landed_files):
         for task in tasks.values():
             repeats = task.get("repetition") in ("daily", "weekly", "monthly", "quarterly", "yearly")
             for number in count() if repeats else [0]:
-                reminder, deadline = (moved(task[name], task.get("repetition"), number) for name in ("reminder", "deadline"))
+                reminder, deadline = (
+                    moved(task[name], task.get("repetition"), number) for name in ("reminder", "deadline")
+                )
                 if reminder > date(2024, 5, 6):
                     break
                 yield symbol, task, number, reminder, deadline
@@ -78,7 +80,9 @@ def test_month_ends_ties_between_actions_and_broken_lines(spark, make_data, ware
         {"deadline": "2023-11-21", "action": "postpone", "postponed_to": "1402-12-30"},
         None,
     ]
-    task = json.dumps({"task_id": "t", "repetition": "monthly", "reminder": start, "deadline": start, "actions": actions})
+    task = json.dumps(
+        {"task_id": "t", "repetition": "monthly", "reminder": start, "deadline": start, "actions": actions}
+    )
     # The first three lines are damaged on purpose.
     lines = [task[:-5], task + " trailing", '{"task_id": "t", "deadline": 1}', task, task.replace("monthly", "daily")]
     exports = [landed("tasks", "\n".join(lines), "S")]
@@ -122,7 +126,9 @@ def test_provisioning_the_sample_tables_twice(spark, data_dir, warehouse_dir):
         for code, name, mobile in persons:
             if (integer(code) or 0) >= 30_000 and f"110-03-{code}" not in chart:
                 expected.setdefault((company, year, f"110-03-{code}"), (int(code), name, mobile))
-    assert_same_rows(jobs.provision_accounts(spark, data_dir, warehouse_dir), [key + row for key, row in expected.items()])
+    assert_same_rows(
+        jobs.provision_accounts(spark, data_dir, warehouse_dir), [key + row for key, row in expected.items()]
+    )
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     chart = tuples(warehouse.read(jobs.CHART))
     assert jobs.provision_accounts(spark, data_dir, warehouse_dir).isEmpty()

@@ -55,7 +55,9 @@ def test_row_numbers_equal_one_window(spark, skewed):
     with settings(spark, SMALL_PARTITIONS):
         numbered = number_rows(skewed, ["key"], order, "number")
     assert len(numbered.inputFiles()) > 4
-    assert tuples(numbered) == tuples(skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy(*order))))
+    assert tuples(numbered) == tuples(
+        skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    )
 
 
 def test_ties_share_the_mean_of_their_places(spark):
@@ -67,7 +69,9 @@ def test_ties_share_the_mean_of_their_places(spark):
 def test_contains_join_finds_exactly_the_substrings(spark):
     rng = random.Random(0)
     words = sorted({"".join(rng.choices("aب%", k=rng.randrange(8))) for _ in range(150)})
-    texts, fragments = (spark.createDataFrame([(w,) for w in [*words, None]], f"{name} string") for name in ("text", "part"))
+    texts, fragments = (
+        spark.createDataFrame([(w,) for w in [*words, None]], f"{name} string") for name in ("text", "part")
+    )
     expected = [(text, part) for text in words for part in words if part in text]
     assert tuples(contains_join(texts, "text", fragments, "part")) == expected
 

@@ -39,7 +39,11 @@ def test_balances_are_not_carried_forward(spark, make_data):
 def test_the_last_trade_decides_the_broker_even_without_a_station(spark, make_data):
     aliases = [("Old", "north", 1), ("New", "north gate", 2), ("Other", "gate", 2)]
     data = make_data(
-        trades=[trade(2, "a", "z", buyer_station="the north gate"), trade(3, "a", "z"), trade(4, "z", "a", seller_station="x")],
+        trades=[
+            trade(2, "a", "z", buyer_station="the north gate"),
+            trade(3, "a", "z"),
+            trade(4, "z", "a", seller_station="x"),
+        ],
         share_register=[holding(on, "a", 1) for on in (1, 2, 3, 4)],
         broker_aliases=[dict(zip(("broker", "alias", "ordinal"), alias)) for alias in aliases],
     )

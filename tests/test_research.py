@@ -27,7 +27,9 @@ def forecasts_by_hand(data_dir):
 def flat_then_moving(make_data):
     """A price that stands still for 55 sessions, so that three of the four inputs start out constant."""
     prices = [100] * 55 + [110, 90, 95, 120, 100]
-    trades = [trade(on, f"new {on} {n}", "s", price=price) for on, price in enumerate(prices) for n in range(on % 3 + 1)]
+    trades = [
+        trade(on, f"new {on} {n}", "s", price=price) for on, price in enumerate(prices) for n in range(on % 3 + 1)
+    ]
     return make_data(trades=[*trades, trade(1, "a", "b", symbol="short")])
 
 
@@ -49,7 +51,9 @@ def test_a_fit_that_is_not_unique_takes_the_smallest_slopes(spark, flat_then_mov
 
 def test_a_series_that_never_varies_has_no_variance_score_or_correlation(spark, make_data):
     # The mean price is a third above 100, which no float holds exactly.
-    trades = [trade(on, f"buyer {on // 2}", "s", volume, price) for on in range(60) for volume, price in ((2, 100), (1, 101))]
+    trades = [
+        trade(on, f"buyer {on // 2}", "s", volume, price) for on in range(60) for volume, price in ((2, 100), (1, 101))
+    ]
     data = make_data(trades=trades)
     assert tuples(jobs.feature_grid(spark, data).select("roll_var", "mean_rel").distinct()) == [(None, 1.0), (0.0, 1.0)]
     assert tuples(jobs.sentiment_scores(spark, data).drop("trade_date").distinct()) == [("S", 0.0, 0.0, 0.0, 0.0)]

@@ -33,7 +33,9 @@ def test_live_balances_equal_the_batch_result_on_the_sample_tables(spark, data_d
         bought[transfer["symbol"], transfer["counterparty"]] += transfer["quantity"]
         sold[transfer["symbol"], transfer["party"]] += transfer["quantity"]
     expected = [
-        (*key, row["shares"], bought[key], sold[key], closing[key]) for key, row in by_hand.current_holders(register).items()
+        (
+            *key, row["shares"], bought[key], sold[key], closing[key]
+        ) for key, row in by_hand.current_holders(register).items()
     ]
     assert_same_rows(jobs.stream_transfer_ledger(spark, data_dir), expected)
 

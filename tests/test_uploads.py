@@ -80,15 +80,20 @@ def text(layout, rows, without=None):
     """Stored rows as the text of an upload, with the columns reversed and CRLF line ends."""
     headers = [header for header in reversed(layout.headers) if header != without]
     shown = [
-        row | {layout.day: "{:04}{:02}{:02}".format(*jalali_parts().get(row[layout.day], (1402, 12, 30)))} for row in rows
+        row | {
+            layout.day: "{:04}{:02}{:02}".format(*jalali_parts().get(row[layout.day], (1402, 12, 30)))
+        } for row in rows
     ]
     data = ["|".join(str(row.get(layout.headers[header], "")) for header in headers) for row in shown]
     return "\r\n".join(["", "|".join(f"{header} " for header in headers), *data, "", ""])
 
 
 def upload(trades, register, symbol="S", received_at=EVENING):
-    bodies = [rows if isinstance(rows, bytes) else zipped(text(*pair)) for pair in zip(LAYOUTS, (trades, register)) for rows in pair[1:]]
-    return [landed(layout.kind, body, symbol, received_at) for layout, body in zip(LAYOUTS, bodies)]
+    """The two files of an upload, each from rows or from ready-made bytes."""
+    return [
+        landed(layout.kind, rows if isinstance(rows, bytes) else zipped(text(layout, rows)), symbol, received_at)
+        for layout, rows in zip(LAYOUTS, (trades, register))
+    ]
 
 
 def assert_derived_tables_equal_a_rebuild(warehouse, make_data):
@@ -101,7 +106,9 @@ def assert_derived_tables_equal_a_rebuild(warehouse, make_data):
         )
     )
     for derived in (derived for wave in WAVES for derived in wave):
-        assert_same_rows(warehouse.read(derived.table), rebuilt.sql(sql_definition(derived.table.name)).to_arrow_table())
+        name = derived.table.name
+        rebuilt.execute(f"CREATE TABLE {name} AS {sql_definition(name)}")
+        assert_same_rows(warehouse.read(derived.table), rebuilt.sql(f"FROM {name}").to_arrow_table())
     return rebuilt
 
 
@@ -121,7 +128,9 @@ def test_loading_the_sample_uploads(spark, data_dir):
     trades, register, uploaded = loaded_by_hand(data_dir)
     expected = []
     for key in set(trades) | set(register):
-        traded, held = ([dict(row) for row in {tuple(row.items()) for row in table[key]}] for table in (trades, register))
+        traded, held = (
+            [dict(row) for row in {tuple(row.items()) for row in table[key]}] for table in (trades, register)
+        )
         sums = sum(t["volume"] for t in traded), sum(t["volume"] * t["price"] for t in traded)
         holders = len({row["holder"] for row in held}), sum(row["shares"] for row in held)
         expected.append((*key, len(traded), *sums, *holders, key in uploaded))
@@ -131,17 +140,14 @@ def test_loading_the_sample_uploads(spark, data_dir):
 def test_refreshing_from_the_sample_uploads(spark, data_dir, warehouse_dir, make_data):
     summary = registry_refresh(spark, data_dir, warehouse_dir)
     rebuilt = assert_derived_tables_equal_a_rebuild(Warehouse(spark, data_dir, warehouse_dir), make_data)
-    counts = " ".join(
-        f"JOIN (SELECT symbol, trade_date, count(*) AS {name}_rows FROM ({sql_definition(f'{name}_daily')}) GROUP BY ALL)"
-        " USING (symbol, trade_date)"
-        for name in ("trader", "station", "broker")
-    )
-    expected = f"""
-        SELECT symbol, trade_date, trader_rows, station_rows, broker_rows, flow.newcomers, leavers,
+    expected = """
+        SELECT symbol, trade_date, trader_rows, station_rows, broker_rows, holder_flow.newcomers, leavers,
                coalesce(dormant, 0) AS dormant_rows, mean50_ratio
-        FROM ({sql_definition("holder_flow")}) flow JOIN ({sql_definition("market_features")}) USING (symbol, trade_date)
-        {counts}
-        LEFT JOIN (SELECT symbol, count(*) AS dormant FROM ({sql_definition("dormant_holders")}) GROUP BY 1) USING (symbol)
+        FROM holder_flow JOIN market_features USING (symbol, trade_date)
+        NATURAL JOIN (SELECT symbol, trade_date, count(*) AS trader_rows FROM trader_daily GROUP BY ALL)
+        NATURAL JOIN (SELECT symbol, trade_date, count(*) AS station_rows FROM station_daily GROUP BY ALL)
+        NATURAL JOIN (SELECT symbol, trade_date, count(*) AS broker_rows FROM broker_daily GROUP BY ALL)
+        LEFT JOIN (SELECT symbol, count(*) AS dormant FROM dormant_holders GROUP BY ALL) USING (symbol)
     """
     assert_same_rows(summary, rebuilt.sql(expected).to_arrow_table())
 
@@ -167,10 +173,14 @@ def test_every_verdict(spark, make_data, warehouse_dir):
         "date_mismatch": upload(trades, register + [holding(2, "a", 10)]),
     }
     ownerless = upload(trades, register, symbol=None)
-    data = make_data(landed_files=[file | {"ref_key": name} for name, pair in cases.items() for file in pair] + ownerless)
+    data = make_data(
+        landed_files=[file | {"ref_key": name} for name, pair in cases.items() for file in pair] + ownerless
+    )
     expected = [(name, name.split()[0]) for name in cases]
     assert_same_rows(jobs.daily_upload_validate(spark, data, warehouse_dir).select("symbol", "verdict"), expected)
-    assert_same_rows(Warehouse(spark, data, warehouse_dir).read(REFUSED_UPLOADS).select("symbol", "verdict"), expected[1:])
+    assert_same_rows(
+        Warehouse(spark, data, warehouse_dir).read(REFUSED_UPLOADS).select("symbol", "verdict"), expected[1:]
+    )
 
 
 @pytest.mark.parametrize("size", [1, 7, 8, 9, 1000])

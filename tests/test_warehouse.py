@@ -19,7 +19,9 @@ def warehouse(spark, make_data, warehouse_dir):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame([(s, day(on), v) for s, on, v in values], "symbol string, on date, v int")
+    return lambda *values: spark.createDataFrame(
+        [(s, day(on), v) for s, on, v in values], "symbol string, on date, v int"
+    )
 
 
 def values(frame):
