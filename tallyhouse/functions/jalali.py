@@ -106,8 +106,12 @@ def parse(text: ColumnLike, separator: str = "") -> Column:
     return F.when(is_real, make_date(year_no, month_no, day_no))
 
 
-def add_months(day: ColumnLike, months: Column) -> Column:
-    """Move a date by Jalali months, keeping its day of the month as far as the new month has it."""
-    index = year(day) * 12 + month(day) - 1 + months
+def month_index(day: ColumnLike) -> Column:
+    """A number for a date's Jalali month that rises by one from each month to the next."""
+    return year(day) * 12 + month(day) - 1
+
+
+def date_in_month(index: Column, day_no: Column) -> Column:
+    """A day of the month with the given ``month_index``, or its last day if the month is shorter."""
     year_no, month_no = F.floor(index / 12), index % 12 + 1
-    return make_date(year_no, month_no, F.least(day_of_month(day), month_length(year_no, month_no)))
+    return make_date(year_no, month_no, F.least(day_no, month_length(year_no, month_no)))

@@ -3,17 +3,18 @@
 See J. Verhoeff, *Error Detecting Decimal Codes*, 1969.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnLike
 from tallyhouse.functions.text import zero_pad
 
-TAX_ID_PATTERN = r"\A([A-Z0-9]{6})([0-9A-F]{5})([0-9A-F]{10})([0-9])\z"
+TAX_ID_PATTERN = r"\A[A-Z0-9]{6}[0-9A-F]{15}[0-9]\z"
 
 # Verhoeff's digit permutation, applied once per position, and the inverses in the dihedral group of order 10.
-PERMUTATION = "1576283094"
-INVERSES = "0432156789"
+PERMUTATION = [1, 5, 7, 6, 2, 8, 3, 0, 9, 4]
+INVERSES = [0, 4, 3, 2, 1, 5, 6, 7, 8, 9]
 
 
 def _dihedral_product(left: int, right: int) -> int:
@@ -22,23 +23,21 @@ def _dihedral_product(left: int, right: int) -> int:
 
 
 def _permuted(digit: int, times: int) -> int:
-    return digit if times == 0 else _permuted(int(PERMUTATION[digit]), times - 1)
+    return digit if times == 0 else _permuted(PERMUTATION[digit], times - 1)
 
 
-_PRODUCTS = "".join(str(_dihedral_product(left, right)) for left in range(10) for right in range(10))
-_POWERS = "".join(str(_permuted(digit, times)) for times in range(8) for digit in range(10))
-
-
-def _entry(table: str, index: Column) -> Column:
-    return F.substring(F.lit(table), index + 1, F.lit(1)).cast("int")
+_PRODUCTS = [_dihedral_product(left, right) for left in range(10) for right in range(10)]
+_POWERS = [_permuted(digit, times) for times in range(8) for digit in range(10)]
 
 
 def check_digit(digits: ColumnLike) -> Column:
     """The Verhoeff check digit of a decimal string, as text."""
-    from_right = F.regexp_extract_all(F.reverse(digits), F.lit("[0-9]"), 0)
-    permuted = F.transform(from_right, lambda digit, place: _entry(_POWERS, (place + 1) % 8 * 10 + digit.cast("int")))
-    product = F.aggregate(permuted, F.lit(0), lambda total, digit: _entry(_PRODUCTS, total * 10 + digit))
-    return _entry(INVERSES, product).cast("string")
+    products, powers, inverses = (F.lit(np.array(table, np.int32)) for table in (_PRODUCTS, _POWERS, INVERSES))
+    permuted = F.transform(
+        F.split(F.reverse(digits), ""), lambda digit, place: powers[(place + 1) % 8 * 10 + F.ascii(digit) - ord("0")]
+    )
+    product = F.aggregate(permuted, F.lit(0), lambda total, digit: products[total * 10 + digit])
+    return inverses[product].cast("string")
 
 
 def tax_check_digit(fiscal_id: ColumnLike, epoch_day: ColumnLike, serial: ColumnLike) -> Column:
@@ -59,3 +58,9 @@ def make_tax_id(fiscal_id: ColumnLike, sold_at: ColumnLike, serial: ColumnLike)
         zero_pad(F.hex(serial), 10),
         tax_check_digit(fiscal_id, epoch_day, serial),
     )
+
+
+def tax_id_parts(tax_id: ColumnLike) -> tuple[Column, Column, Column, Column]:
+    """The fiscal ID, epoch day, serial and check digit of a tax ID that matches ``TAX_ID_PATTERN``."""
+    day, serial = (F.conv(F.substring(tax_id, *span), 16, 10).try_cast("bigint") for span in ((7, 5), (12, 10)))
+    return F.substring(tax_id, 1, 6), day, serial, F.substring(tax_id, 22, 1)

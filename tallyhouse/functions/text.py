@@ -89,7 +89,7 @@ def parse_percent(text: ColumnLike) -> Column:
 
 def parse_local_time(text: ColumnLike) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` as a timestamp without zone; null if it has another form or is no real time."""
-    pattern = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    pattern = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
     return F.regexp_substr(text, F.lit(pattern)).try_cast("timestamp_ntz")
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.brokerage.market import standing_sheets
+from tallyhouse.brokerage.market import newest_sheet, standing_sheets
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.funds import bonds, limits, loading, portfolio, price_path, quotes, returns, tables, universe, yields
 from tallyhouse.funds.price_path import PricePlan
@@ -24,7 +24,7 @@ def _securities(warehouse: Warehouse) -> DataFrame:
 
 def _fixed_income_returns(warehouse: Warehouse) -> DataFrame:
     trailing = returns.trailing_returns(warehouse.read(FUND_QUOTES), warehouse.read(COMPANIES))
-    return returns.fixed_income_returns(trailing, universe.fund_universe(standing_sheets(warehouse.read(MARKET_WATCH))))
+    return returns.fixed_income_returns(trailing, universe.fund_universe(newest_sheet(warehouse.read(MARKET_WATCH))))
 
 
 def _liquid_bonds(warehouse: Warehouse) -> DataFrame:
@@ -32,9 +32,12 @@ def _liquid_bonds(warehouse: Warehouse) -> DataFrame:
     return bonds.liquid_bonds(bonds.bond_yields(lines), standing_sheets(warehouse.read(MARKET_WATCH)))
 
 
-def fund_universe(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Find and type the exchange-traded funds of the newest market sheet."""
-    return universe.fund_universe(standing_sheets(Warehouse(spark, data_dir, warehouse_dir).read(MARKET_WATCH)))
+def fund_universe(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, type_overrides: dict | None = None
+) -> DataFrame:
+    """Find and type the exchange-traded funds of the newest market sheet. ``type_overrides`` maps symbols to types."""
+    sheet = newest_sheet(Warehouse(spark, data_dir, warehouse_dir).read(MARKET_WATCH))
+    return universe.fund_universe(sheet, type_overrides)
 
 
 def fund_price_append(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import HOLIDAYS
 from tallyhouse.functions import jalali, rates
 from tallyhouse.funds.quotes import distinct_quotes
+from tallyhouse.operators.partitions import spread
 
 
 @dataclass(frozen=True)
@@ -33,13 +34,13 @@ def target_price_path(quotes: DataFrame, plan: PricePlan, holidays: Iterable[tup
     prices = distinct_quotes(
         quotes.where((F.col("final_price") > 0) & (F.col("quote_date") >= plan.start)), "final_price"
     ).withColumnRenamed("quote_date", "plan_date")
+    starts = prices.groupBy("symbol").agg(
+        F.min("plan_date").alias("first_day"),
+        F.max("plan_date").alias("last_quoted"),
+        F.min_by("final_price", "plan_date").alias("first_price"),
+    )
     days = (
-        prices.groupBy("symbol")
-        .agg(
-            F.min("plan_date").alias("first_day"),
-            F.max("plan_date").alias("last_quoted"),
-            F.min_by("final_price", "plan_date").alias("first_price"),
-        )
+        spread(starts, "symbol")
         .withColumn("plan_date", F.explode(F.sequence("first_day", F.date_add("first_day", rates.DAYS_PER_YEAR - 1))))
         .withColumn("is_workday", jalali.is_workday("plan_date", holidays))
         .join(prices, ["symbol", "plan_date"], "left")

@@ -14,11 +14,8 @@ def client_funds(companies: DataFrame, *columns: str) -> DataFrame:
     return companies.where(F.col("kind") == "fund").select(F.col("symbol").alias("fund"), *columns)
 
 
-def fund_universe(sheets: DataFrame, type_overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """The exchange-traded funds of the newest standing sheet, typed by title or, for some symbols, by hand."""
+def fund_universe(sheet: DataFrame, type_overrides: Mapping[str, str] | None = None) -> DataFrame:
+    """The exchange-traded funds on one day's sheet, typed by title or, for some symbols, by hand."""
     overrides = [F.when(F.col("symbol") == symbol, name) for symbol, name in (type_overrides or {}).items()]
-    return (
-        sheets.where(F.col("sheet_date") == sheets.select(F.max("sheet_date")).scalar())
-        .where(~has_digit("symbol") & instruments.is_traded_fund("title"))
-        .select("symbol", "title", F.coalesce(*overrides, instruments.fund_type("title")).alias("fund_type"))
-    )
+    funds = sheet.where(~has_digit("symbol") & instruments.is_traded_fund("title"))
+    return funds.select("symbol", "title", F.coalesce(*overrides, instruments.fund_type("title")).alias("fund_type"))

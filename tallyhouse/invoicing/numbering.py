@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.documents import parse_document
 from tallyhouse.functions.exact import or_zero, quotient
-from tallyhouse.functions.tax_id import TAX_ID_PATTERN, make_tax_id, tax_check_digit
+from tallyhouse.functions.tax_id import TAX_ID_PATTERN, make_tax_id, tax_check_digit, tax_id_parts
 from tallyhouse.invoicing.documents import BUILT, CANCELLATION_SUBJECT, INQUIRY, check_invoices, with_fiscal_id
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows, running_totals
@@ -34,8 +34,7 @@ def assign_tax_ids(invoices: DataFrame, companies: DataFrame) -> DataFrame:
 def audit_tax_ids(invoices: DataFrame, companies: DataFrame) -> DataFrame:
     """Judge every stored tax ID as malformed, bad_check, mismatch or ok, and flag those that are used twice."""
     numbered = invoices.dropna(subset=["tax_id"])
-    fiscal_id, day, serial, digit = (F.regexp_extract("tax_id", TAX_ID_PATTERN, group) for group in range(1, 5))
-    day, serial = (F.conv(part, 16, 10).try_cast("bigint") for part in (day, serial))
+    fiscal_id, day, serial, digit = tax_id_parts("tax_id")
     belongs = (
         fiscal_id.eqNullSafe(F.col("fiscal_id"))
         & day.eqNullSafe(F.unix_date(F.to_date("sold_at")))

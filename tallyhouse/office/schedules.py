@@ -10,6 +10,7 @@ from tallyhouse.functions import jalali
 from tallyhouse.functions.documents import parse_document
 from tallyhouse.functions.exact import or_zero, quotient
 from tallyhouse.functions.text import parse_local_time
+from tallyhouse.operators.partitions import spread
 from tallyhouse.operators.snapshots import first_per_key
 from tallyhouse.sources.landed import latest_files, owned_files, read_lines
 
@@ -59,23 +60,25 @@ def occurrences(tasks: DataFrame, until: date) -> DataFrame:
 
     Each is counted from the task's original dates, so a day that a short month cut comes back in a longer one.
     """
-    days, months, horizon = _step(STEP_DAYS), _step(STEP_MONTHS), F.lit(until)
-    span = F.datediff(horizon, "reminder_date")
+    dates = ("reminder_date", "deadline_date")
+    count, days, months = F.col("occurrence_no"), F.col("days"), F.col("months")
+    begun = tasks.where(F.col("reminder_date") <= until).withColumns(
+        {"days": _step(STEP_DAYS), "months": _step(STEP_MONTHS)}
+        | {f"{name}_month": jalali.month_index(name) for name in dates}
+        | {f"{name}_day": jalali.day_of_month(name) for name in dates}
+    )
     # No month is shorter than 29 days, so this many steps are enough. The few too many are filtered out.
-    last = or_zero(quotient(span, F.coalesce(days, months * 29))).cast("int")
+    last = or_zero(quotient(F.datediff(F.lit(until), "reminder_date"), F.coalesce(days, months * 29))).cast("int")
 
     def moved(name: str) -> Column:
-        count = F.col("occurrence_no")
-        return F.when(months.isNull(), F.date_add(name, or_zero(days) * count)).otherwise(
-            jalali.add_months(name, months * count)
-        )
+        by_months = jalali.date_in_month(F.col(f"{name}_month") + months * count, F.col(f"{name}_day"))
+        return F.when(months.isNotNull(), by_months).otherwise(F.date_add(name, or_zero(days) * count))
 
     return (
-        tasks.where(span >= 0)
+        spread(begun, *TASK)
         .withColumn("occurrence_no", F.explode(F.sequence(F.lit(0), last)))
-        .withColumns({name: moved(name) for name in ("reminder_date", "deadline_date")})
-        .select(*TASK, "occurrence_no", "title", "reminder_date", "deadline_date")
-        .where(F.col("reminder_date") <= horizon)
+        .select(*TASK, "occurrence_no", "title", *[moved(name).alias(name) for name in dates])
+        .where(F.col("reminder_date") <= until)
     )
 
 

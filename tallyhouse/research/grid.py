@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitions import spread
 from tallyhouse.registry.facts import SESSION
 from tallyhouse.research.features import per_head
 
@@ -37,9 +38,8 @@ def feature_grid(bars: DataFrame, window_sizes: Sequence[int] = WINDOW_SIZES, ca
     )
     history = Window.partitionBy("symbol", "series").orderBy("trade_date")
     frames = [_frame(size, history.rowsBetween(1 - size, 0)) for size in window_sizes]
-    # The input is small for the work that it causes, so adaptive execution would pack it into too few tasks.
-    spread = stacked.repartition(bars.sparkSession.sparkContext.defaultParallelism, "symbol", "series")
-    windows = spread.withColumn("frames", F.array(*frames)).select(*stacked.columns, F.inline("frames"))
+    framed = spread(stacked, "symbol", "series").withColumn("frames", F.array(*frames))
+    windows = framed.select(*stacked.columns, F.inline("frames"))
 
     ordered, count, today = F.col("ordered"), F.size("ordered"), F.col("today")
     first_place = F.array_position(ordered, today)

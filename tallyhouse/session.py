@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,5 +30,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results; a failure is raised after all have ended."""
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -9,7 +9,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-CHUNK_CHARACTERS = 1 << 20
+# Spark reads thousands of chunks at a time, so each has to be small.
+CHUNK_CHARACTERS = 1 << 14
+BATCH_CHARACTERS = 1 << 22
 CHUNK_SCHEMA = "file_id bigint, header string, text string, is_broken boolean"
 
 _ARROW_SCHEMA = pa.schema({"file_id": pa.int64(), "header": pa.string(), "text": pa.string(), "is_broken": pa.bool_()})
@@ -33,7 +35,7 @@ def unzip_chunks(files: DataFrame, chunk_characters: int = CHUNK_CHARACTERS) ->
                 for chunk in _member_chunks(body.as_py(), chunk_characters):
                     chunks.append({"file_id": file_id.as_py(), **chunk})
                     size += len(chunk["header"]) + len(chunk["text"])
-                    if size >= chunk_characters:
+                    if size >= BATCH_CHARACTERS:
                         yield pa.RecordBatch.from_pylist(chunks, _ARROW_SCHEMA)
                         chunks, size = [], 0
         yield pa.RecordBatch.from_pylist(chunks, _ARROW_SCHEMA)

@@ -48,10 +48,18 @@ class Folder:
         if not file_system.rename(draft, self._locate(name)[1]):
             raise OSError(f"could not create {self.path}/{name}")
 
-    def new_temporary_child(self, prefix: str) -> "Folder":
-        """Make a folder of a new name inside this one, to be removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        file_system, path = child._locate()
+
+class ScratchFolder(Folder):
+    """A new folder with a name of its own inside ``parent``. It is removed when the application ends at the latest."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
+        file_system, path = self._locate()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
-        return child
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        file_system, path = self._locate()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

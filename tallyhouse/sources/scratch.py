@@ -1,10 +1,15 @@
 """Intermediate results, kept where the loss of an executor cannot take them away."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, ScratchFolder
+
+_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -39,6 +44,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     planned by the true size of the rows instead of an estimate that multiplies with every join.
     """
     spark = rows.sparkSession
-    folder = shared_folder(spark).new_temporary_child("scratch")
+    folder = ScratchFolder(shared_folder(spark))
+    _scope.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what is materialised inside the block when it ends, for applications that keep running."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()

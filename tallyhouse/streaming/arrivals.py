@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -32,11 +33,13 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
 
 def into_warehouse(updates: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> DataStreamWriter:
     """A writer that passes each batch, with a label for its commits, to ``handle``. Choose a trigger and start it."""
-    return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", (warehouse.root / "streams" / name / "checkpoint").path)
-        .foreachBatch(lambda batch, batch_id: handle(batch, f"{name}-{batch_id}"))
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, f"{name}-{batch_id}")
+
+    checkpoint = warehouse.root / "streams" / name / "checkpoint"
+    return updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path).foreachBatch(process)
 
 
 def catch_up(warehouse: Warehouse, stream: Stream, inbox: str | None = None, batches: int = BACKFILL_BATCHES) -> None:

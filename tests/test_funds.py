@@ -12,7 +12,7 @@ from tallyhouse.sources.tables import FUND_QUOTES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand import feeds as by_hand
 from tests.by_hand.basics import TODAY, grouped
-from tests.rows import at, day, landed, page, position, quote, record
+from tests.rows import at, day, landed, page, position, quote, record, sheet
 from tests.support import assert_same_rows, duck, load, tuples
 
 
@@ -155,6 +155,12 @@ def test_a_daily_doubling_compounds_beyond_64_bits(spark, make_data):
     assert_same_rows(returns, [("F", 1, day(1), 100.0, 100 * (2.0**365 - 1), 36_500.0)])
 
 
+def test_a_fund_can_be_typed_by_hand(spark, make_data):
+    data = make_data(market_watch=sheet(1, {"F": "صندوق س. طلا", "G": "صندوق س. طلا"}) + sheet(2, {}, rows=3))
+    typed = jobs.fund_universe(spark, data, type_overrides={"G": "fixed_income"})
+    assert tuples(typed.drop("title")) == [("F", "commodity"), ("G", "fixed_income")]
+
+
 def test_headroom_reaches_the_limit(spark, make_data):
     data = make_data(
         companies=[fund(symbol=str(v), account=str(v), deposits=[{"balance": 1000 - v}, None]) for v in (50, 100, 150)],

@@ -113,6 +113,16 @@ def test_withdrawing_on_the_sample_tables(spark, data_dir):
     assert_same_rows(jobs.cancel_invoices(spark, data_dir), [(key, *values) for key, values in outcomes.items()])
 
 
+def test_every_audit_verdict(spark, make_data):
+    good = tax_id("A1B2C3", epoch_day(at(1)), 7)
+    # All but the first of these IDs are mistyped on purpose.
+    cases = {good: "ok", good[:-1] + str(9 - int(good[-1])): "bad_check", tax_id("A1B2C3", 1, 7): "mismatch"}
+    cases |= dict.fromkeys(["", good.lower(), good + "\n", good[:-1], "-" * 22, "ش" * 22], "malformed")
+    invoices = [invoice(number, tax_id=text, serial_no=7) for number, text in enumerate([*cases, good])]
+    audit = jobs.audit_tax_ids(spark, make_data(invoices=invoices, companies=SELLERS)).drop("invoice_id").distinct()
+    assert_same_rows(audit, [(text, verdict, text == good) for text, verdict in cases.items()])
+
+
 def test_settlement_and_refusals(spark, make_data):
     invoices = [invoice(n, invoice_lines=[line(cash=cash)]) for n, cash in enumerate((None, 900, 400))]
     invoices += [invoice(3, seller_id="B"), invoice(4, sold_at=at(3))]

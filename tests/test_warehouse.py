@@ -2,7 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import TRADES
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tests.rows import day, trade
@@ -87,3 +88,11 @@ def test_intermediate_results_and_default_warehouses_lie_in_the_shared_folder(sp
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(rows(("a", 1, 1))).inputFiles())
     assert Warehouse(spark, "unused").root.path.startswith(shared)
+
+
+def test_a_scope_removes_only_its_own_intermediate_results(spark, rows):
+    outside = materialize(rows(("a", 1, 1)))
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: materialize(outside))
+    assert not any(Path(path.removeprefix("file://")).exists() for path in inside.inputFiles())
+    assert values(outside) == [1]
