@@ -18,7 +18,8 @@ from tallyhouse.brokerage import (
     tables,
     turnover,
 )
-from tallyhouse.defaults import RUN_DATE
+from tallyhouse.defaults import HOLIDAYS, RUN_DATE
+from tallyhouse.functions.jalali import Holidays
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
@@ -54,11 +55,16 @@ def market_sheet_load(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def market_day_gaps(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    run_date: date = RUN_DATE,
+    holidays: Holidays = HOLIDAYS,
 ) -> DataFrame:
     """List the days whose market sheet is missing or failed and has to be fetched again."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return market.market_day_gaps(warehouse.read(MARKET_WATCH), warehouse.read(FILLS), run_date)
+    return market.market_day_gaps(warehouse.read(MARKET_WATCH), warehouse.read(FILLS), run_date, holidays=holidays)
 
 
 def fill_pages_read(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

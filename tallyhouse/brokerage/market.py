@@ -1,6 +1,5 @@
 """The whole market's daily sheet. A sheet is one download: the rows that share sheet_date and fetched_at."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -63,7 +62,7 @@ def market_day_gaps(
     fills: DataFrame,
     as_of: date,
     look_back_days: int = 365,
-    holidays: Iterable[tuple[int, int]] = HOLIDAYS,
+    holidays: jalali.Holidays = HOLIDAYS,
 ) -> DataFrame:
     """The days that lack a full sheet although they are recent workdays or the brokerage traded on them."""
     workdays = (

@@ -1,10 +1,12 @@
 -- uses: fills_ingest position_rows customer_names register_rows
 WITH days AS (
     SELECT symbol, trade_date, account, base_symbol,
-           sum(if(side = 'Buy', volume, 0))::BIGINT AS buy_volume, sum(if(side = 'Buy', net_value, 0))::BIGINT AS buy_value,
+           sum(if(side = 'Buy', volume, 0))::BIGINT AS buy_volume,
+           sum(if(side = 'Buy', net_value, 0))::BIGINT AS buy_value,
            sum(if(side = 'Buy', commission, 0))::BIGINT AS buy_commission,
            coalesce(buy_value // nullif(buy_volume, 0), 0) AS buy_price,
-           sum(if(side = 'Sell', volume, 0))::BIGINT AS sell_volume, sum(if(side = 'Sell', net_value, 0))::BIGINT AS sell_value,
+           sum(if(side = 'Sell', volume, 0))::BIGINT AS sell_volume,
+           sum(if(side = 'Sell', net_value, 0))::BIGINT AS sell_value,
            sum(if(side = 'Sell', commission, 0))::BIGINT AS sell_commission,
            coalesce(sell_value // nullif(sell_volume, 0), 0) AS sell_price
     FROM fills_ingest GROUP BY 1, 2, 3, 4

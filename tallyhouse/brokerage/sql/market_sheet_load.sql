@@ -9,6 +9,7 @@ WITH full_sheets AS (
 )
 SELECT *, contains(title, 'صندوق') AS is_fund,
        regexp_matches(
-           title, 'صکوک|اجاره|مرابحه|گام|گواهی اعتبار مولد|تامین مالی|اسنادخزانه|خرید دین|منفعت|مشارکت|امتیازتسهیلات مسکن'
+           title,
+           'صکوک|اجاره|مرابحه|گام|گواهی اعتبار مولد|تامین مالی|اسنادخزانه|خرید دین|منفعت|مشارکت|امتیازتسهیلات مسکن'
        ) AS is_bond
 FROM standing

@@ -2,7 +2,8 @@
 WITH steps AS (
     SELECT *, row_number() OVER so_far AS step, sum(if(side = 'Buy', volume, -volume)) OVER so_far = 0 AS is_flat
     FROM fills_ingest
-    WINDOW so_far AS (PARTITION BY account, base_symbol ORDER BY ts, trade_no, side, volume, net_value ROWS UNBOUNDED PRECEDING)
+    WINDOW so_far AS (PARTITION BY account, base_symbol
+        ORDER BY ts, trade_no, side, volume, net_value ROWS UNBOUNDED PRECEDING)
 ), marked AS (
     SELECT *, step <= max(step) FILTER (is_flat) OVER (PARTITION BY account, base_symbol) AS in_trip FROM steps
 )

@@ -4,7 +4,8 @@ WITH shares AS (
            coalesce(share_pct, 0) AS pct, round(pct * 100) AS hundredths
     FROM broker_market_share
     UNION ALL
-    SELECT 'managed', trade_date, asset_class, managed_value, broker_value, coalesce(managed_ratio * 100, 0) AS pct, pct * 100
+    SELECT 'managed', trade_date, asset_class, managed_value, broker_value, coalesce(managed_ratio * 100, 0) AS pct,
+           pct * 100
     FROM managed_turnover
 ), deviations AS (
     SELECT report, trade_date, asset_class, part // 1000000 AS part_millions, whole // 1000000 AS whole_millions,

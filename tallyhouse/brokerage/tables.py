@@ -4,17 +4,24 @@ from tallyhouse.brokerage.directory import DIMENSIONS
 from tallyhouse.brokerage.positions import ACCOUNT_DAY
 from tallyhouse.sources.warehouse import Table
 
+# Each day's standing sheet, and the feed's valid trade records with all twenty fields.
 MARKET_SHEETS = Table("market_sheets", key=("sheet_date",), dated_by="sheet_date")
 FILL_RECORDS = Table("fill_records", key=("file_id",))
+
+# Each fill once with its title and class, the deliveries that could not be counted, and the daily totals.
 CLEAN_FILLS = Table("clean_fills", key=("trade_date",), dated_by="trade_date", daily_folders=True)
 FILLS_WITHOUT_AMOUNTS = Table("fills_without_amounts")
 MARKET_SHARE = Table("broker_market_share", key=("trade_date",))
 MANAGED_TURNOVER = Table("managed_turnover")
 
+# The state of each account.
 CURRENT_HOLDINGS = Table("current_holdings", key=("account",))
 HOLDINGS_HISTORY = Table("holdings_history", key=ACCOUNT_DAY, dated_by="position_date")
 CASH_BALANCES = Table("cash_balances", key=("account",))
 ROUND_TRIPS = Table("round_trip_profit", key=("account",))
+
+# The fills behind each row of account_daily.
 ACCOUNT_FILLS = Table("account_daily_fills", dated_by="trade_date")
 
+# One table for each of the feed's lists.
 DIRECTORY = {name: Table(f"directory_{name.lower()}", key=("record_id",)) for name in DIMENSIONS}

@@ -3,7 +3,8 @@
 Months 1-6 have 31 days, 7-11 have 30, and 12 has 29 or, in a leap year, 30.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ DAYS_BEFORE_1970 = 492_268
 # Later years lie beyond the Gregorian year 9999.
 LAST_YEAR = 9_377
 
+# A holiday is a Jalali (month, day) that recurs every year or, if it follows the moon, one (year, month, day).
+Holidays = Sequence[Sequence[int]]
+
 
 def _cycle_position(day: ColumnLike) -> Column:
     """Time since the calendar's first day, in units of which a day has 33 and a mean year 12,053."""
@@ -67,9 +71,12 @@ def month_length(year_no: Column, month_no: Column) -> Column:
     return F.when(month_no <= 6, 31).when((month_no <= 11) | is_leap, 30).otherwise(29)
 
 
-def is_workday(day: ColumnLike, holidays: Iterable[tuple[int, int]]) -> Column:
-    """Saturday to Wednesday, unless the Jalali (month, day) is among the holidays."""
-    is_holiday = (month(day) * 100 + day_of_month(day)).isin([m * 100 + d for m, d in holidays])
+def is_workday(day: ColumnLike, holidays: Holidays) -> Column:
+    """Saturday to Wednesday, unless the day is among the holidays."""
+    numbers = [reduce(lambda number, part: number * 100 + part, holiday) for holiday in holidays]
+    is_holiday = (month(day) * 100 + day_of_month(day)).isin([number for number in numbers if number < 10_000])
+    if dated := [number for number in numbers if number >= 10_000]:
+        is_holiday |= to_number(day).isin(dated)
     return (weekday(day) < 5) & ~is_holiday
 
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.brokerage.market import newest_sheet, standing_sheets
-from tallyhouse.defaults import RUN_DATE
+from tallyhouse.defaults import HOLIDAYS, RUN_DATE
+from tallyhouse.functions.jalali import Holidays
 from tallyhouse.funds import bonds, limits, loading, portfolio, price_path, quotes, returns, tables, universe, yields
 from tallyhouse.funds.price_path import PricePlan
 from tallyhouse.operators.joins import flag_matches
@@ -113,10 +114,11 @@ def target_price_path(
     days_before: int = PricePlan.days_before,
     share_after: float = PricePlan.share_after,
     days_after: int = PricePlan.days_after,
+    holidays: Holidays = HOLIDAYS,
 ) -> DataFrame:
     """Lay out each fund's prices for a year at a target yield, beside its actual prices."""
     plan = PricePlan(start, target_pct, share_before, days_before, share_after, days_after)
-    return price_path.target_price_path(Warehouse(spark, data_dir, warehouse_dir).read(FUND_QUOTES), plan)
+    return price_path.target_price_path(Warehouse(spark, data_dir, warehouse_dir).read(FUND_QUOTES), plan, holidays)
 
 
 def asset_mix(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,5 @@
 """The daily prices at which a fixed-income fund has to trade to deliver a target yield."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,7 +28,7 @@ class PricePlan:
     days_after: int = 1
 
 
-def target_price_path(quotes: DataFrame, plan: PricePlan, holidays: Iterable[tuple[int, int]] = HOLIDAYS) -> DataFrame:
+def target_price_path(quotes: DataFrame, plan: PricePlan, holidays: jalali.Holidays = HOLIDAYS) -> DataFrame:
     """A year of target prices from each fund's first quote on or after the plan's start, beside its actual prices."""
     prices = distinct_quotes(
         quotes.where((F.col("final_price") > 0) & (F.col("quote_date") >= plan.start)), "final_price"

@@ -7,7 +7,8 @@ WITH classes(asset_class, position, cap_pct) AS (
     JOIN classes USING (asset_class), unnest(['normal', 'conservative']) AS strategies(strategy)
 )
 SELECT fund, strategy, asset_class, held_value AS value_before,
-       (least(sum(room) OVER so_far, 200000000000) - least(sum(room) OVER so_far - room, 200000000000))::BIGINT AS allotted,
+       (least(sum(room) OVER so_far, 200000000000) - least(sum(room) OVER so_far - room, 200000000000))::BIGINT
+           AS allotted,
        (held_value + allotted) / total AS weight_after
 FROM rooms
 WINDOW so_far AS (PARTITION BY fund, strategy ORDER BY strategy = 'conservative' AND asset_class = 'stock', position)

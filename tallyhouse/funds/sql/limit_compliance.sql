@@ -2,7 +2,8 @@
 -- uses: fund_assets
 WITH limits(limit_name, classes, per_item, low, high) AS (
     VALUES ('all_stocks', ['stock'], false, NULL, 100), ('one_stock', ['stock'], true, NULL, 30),
-           ('all_bonds', ['government', 'corporate'], false, 400, NULL), ('government', ['government'], false, 250, 300),
+           ('all_bonds', ['government', 'corporate'], false, 400, NULL),
+           ('government', ['government'], false, 250, 300),
            ('corporate', ['corporate'], false, NULL, NULL),
            ('all_deposits', ['bank'], false, NULL, 400), ('one_bank', ['bank'], true, NULL, 133)
 ), sums AS (

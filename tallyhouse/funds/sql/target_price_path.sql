@@ -1,6 +1,7 @@
 -- uses: jalali_days
 WITH prices AS (
-    SELECT DISTINCT symbol, quote_date, final_price FROM fund_quotes WHERE final_price > 0 AND quote_date >= DATE '2023-10-23'
+    SELECT DISTINCT symbol, quote_date, final_price FROM fund_quotes WHERE final_price > 0
+    AND quote_date >= DATE '2023-10-23'
 ), days AS (
     SELECT symbol, day, is_workday, first_price, last_quoted
     FROM (
@@ -17,6 +18,7 @@ WITH prices AS (
     SELECT *, sum(is_workday::INT + coalesce(gift, 0)) OVER (PARTITION BY symbol ORDER BY day) AS earned
     FROM days LEFT JOIN (SELECT symbol, day, sum(gift) AS gift FROM gifts GROUP BY ALL) USING (symbol, day)
 )
-SELECT a.symbol, day AS plan_date, is_workday, round_even(first_price * pow(1.25, earned / 365), 0)::BIGINT AS target_price,
+SELECT a.symbol, day AS plan_date, is_workday,
+       round_even(first_price * pow(1.25, earned / 365), 0)::BIGINT AS target_price,
        if(day <= last_quoted, final_price, NULL) AS actual_price, target_price - actual_price AS price_gap
 FROM accrued a ASOF JOIN prices p ON p.symbol = a.symbol AND day >= quote_date

@@ -16,6 +16,7 @@ from tallyhouse.functions.rates import effective_deposit_rate
 from tallyhouse.functions.text import or_blank
 from tallyhouse.funds.portfolio import deposits
 from tallyhouse.funds.universe import client_funds
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import top_per_key
 
 BENCHMARK_BONDS = 10
@@ -64,7 +65,7 @@ def deposit_yield(companies: DataFrame) -> DataFrame:
 def class_yield(companies: DataFrame, securities: DataFrame) -> DataFrame:
     """The value-weighted rate of each class of ``current_securities``, each holding at its newest known rate or 0."""
     return (
-        securities.join(_newest_rates(companies), ["fund", "title"], "left")
+        lookup(securities, _newest_rates(companies), ["fund", "title"])
         .groupBy("fund", "asset_class")
         .agg(
             F.count("*").alias("holdings"),
@@ -77,7 +78,7 @@ def class_yield(companies: DataFrame, securities: DataFrame) -> DataFrame:
 
 def portfolio_yield(companies: DataFrame, securities: DataFrame) -> DataFrame:
     """Each fund's overall rate: its securities by its last rate sheet alone, and its deposits."""
-    rated = securities.join(_newest_rates(companies).where("on_last_sheet"), ["fund", "title"], "left")
+    rated = lookup(securities, _newest_rates(companies).where("on_last_sheet"), ["fund", "title"])
     assets = rated.select("fund", "held_value", or_zero("rate_pct").alias("rate_pct")).union(
         deposits(companies).select("fund", or_zero("balance"), _effective_rate())
     )

@@ -32,7 +32,7 @@ def assign_tax_ids(invoices: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def audit_tax_ids(invoices: DataFrame, companies: DataFrame) -> DataFrame:
-    """Judge every stored tax ID as malformed, bad_check, mismatch or ok, and flag those that are used twice."""
+    """Class every stored tax ID as malformed, bad_check, mismatch or ok, and flag those that are used twice."""
     numbered = invoices.dropna(subset=["tax_id"])
     fiscal_id, day, serial, digit = tax_id_parts("tax_id")
     belongs = (

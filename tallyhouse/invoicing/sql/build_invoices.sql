@@ -1,6 +1,8 @@
 WITH lines AS (
-    SELECT invoice_id, position, l.quantity, l.gross, l.tax_pct, coalesce(l.discount, 0) AS discount, coalesce(l.cash, 0) AS cash
-    FROM (SELECT invoice_id, unnest(invoice_lines) AS l, generate_subscripts(invoice_lines, 1) AS position FROM invoices)
+    SELECT invoice_id, position, l.quantity, l.gross, l.tax_pct, coalesce(l.discount, 0) AS discount,
+           coalesce(l.cash, 0) AS cash
+    FROM (SELECT invoice_id, unnest(invoice_lines) AS l, generate_subscripts(invoice_lines, 1) AS position
+        FROM invoices)
 ), checked AS (
     SELECT invoice_id,
            CASE WHEN fiscal_id IS NULL THEN 'unknown_seller'
@@ -14,7 +16,8 @@ WITH lines AS (
     SELECT invoice_id, sum(l.gross)::BIGINT AS gross, sum(l.discount)::BIGINT AS discount,
            sum(l.gross - l.discount)::BIGINT AS net, sum((l.gross - l.discount) * tax_pct // 100)::BIGINT AS tax,
            net + tax AS total, sum(l.cash)::BIGINT AS cash,
-           CASE sum(l.cash) WHEN 0 THEN 2 WHEN net THEN 1 ELSE 3 END AS settlement, if(settlement = 2, 0, tax) AS paid_tax,
+           CASE sum(l.cash) WHEN 0 THEN 2 WHEN net THEN 1 ELSE 3 END AS settlement,
+           if(settlement = 2, 0, tax) AS paid_tax,
            (total - sum(l.cash) - paid_tax)::BIGINT AS credit,
            list(l.gross // quantity ORDER BY position) AS unit_prices,
            list(l.cash * tax_pct // 100 ORDER BY position) AS cash_taxes

@@ -1,7 +1,8 @@
 -- uses: newest_private_rows
 WITH holders AS (
-    SELECT symbol, national_id, max(shares) AS shares
-    FROM (SELECT symbol, national_id, shares FROM newest_private_rows UNION SELECT symbol, '99', 0 FROM newest_private_rows)
+    SELECT symbol, national_id, coalesce(max(shares), 0) AS shares
+    FROM (SELECT symbol, national_id, shares FROM newest_private_rows UNION SELECT symbol, '99', NULL
+        FROM newest_private_rows)
     WHERE national_id IS NOT NULL GROUP BY ALL
 ), pro_rata AS (
     SELECT request_id AS issue_id, national_id, symbol, shares, quantity - total AS increase,

@@ -6,17 +6,21 @@ Allotments and closings are events: once stored, they are never worked out again
 
 from tallyhouse.sources.warehouse import Table
 
+# Transfers as they were requested.
 SHARE_BALANCES = Table("share_balances")
 SHARE_STATEMENTS = Table("share_statements")
 REFUSED_TRANSFERS = Table("refused_transfers")
 
+# The same after amendments and cancellations.
 RESTATED_TRANSFERS = Table("restated_transfers")
 RESTATED_BALANCES = Table("restated_balances")
 REFUSED_CHANGES = Table("refused_changes")
 
+# Each company's newest register after additions, renames and deletions.
 HOLDER_LISTS = Table("holder_lists")
 REFUSED_EDITS = Table("refused_holder_edits")
 
+# Rights issues.
 ALLOTMENTS = Table("rights_allotments", key=("issue_id",))
 CLOSINGS = Table("rights_closings")
 ISSUES = Table("rights_issues", key=("issue_id",))
@@ -24,8 +28,10 @@ RIGHTS_BALANCES = Table("rights_balances")
 RIGHTS_MOVEMENTS = Table("rights_movements")
 REFUSED_MOVEMENTS = Table("refused_rights_requests")
 
+# Meetings.
 BALLOTS = Table("ballots", key=("symbol", "party", "vote_date"))
 REFUSED_SIGN_INS = Table("refused_sign_ins")
 
+# Extracts of the register for use outside the back office.
 RECIPIENTS = Table("notice_recipients")
 PROTECTED_REGISTER = Table("protected_register")

@@ -1,7 +1,5 @@
 """The Jalali business calendar."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +7,7 @@ from tallyhouse.defaults import HOLIDAYS
 from tallyhouse.functions import jalali
 
 
-def business_calendar(
-    trades: DataFrame, holidays: Iterable[tuple[int, int]] = HOLIDAYS, days_ahead: int = 365
-) -> DataFrame:
+def business_calendar(trades: DataFrame, holidays: jalali.Holidays = HOLIDAYS, days_ahead: int = 365) -> DataFrame:
     """Each day from the first trade to ``days_ahead`` after the last, with the closed days around workdays."""
     day = F.col("calendar_date")
     days = (

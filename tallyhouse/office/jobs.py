@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import HOLIDAYS, RUN_DATE
+from tallyhouse.functions.jalali import Holidays
 from tallyhouse.office import books, calendar, schedules
 from tallyhouse.sources.landed import quarantine, rejected_lines
 from tallyhouse.sources.scratch import materialize
@@ -30,7 +31,7 @@ def business_calendar(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    holidays: Sequence[tuple[int, int]] = HOLIDAYS,
+    holidays: Holidays = HOLIDAYS,
 ) -> DataFrame:
     """Build the business calendar for the trading history and the year ahead."""
     return calendar.business_calendar(Warehouse(spark, data_dir, warehouse_dir).read(TRADES), holidays)

@@ -1,6 +1,8 @@
 -- Every day of the Jalali years 1200 to 1500, counted off from the month lengths. 1403-01-01 is 2024-03-20.
 WITH months AS (
-    SELECT y, m, CASE WHEN m <= 6 THEN 31 WHEN m <= 11 OR y % 33 IN (1, 5, 9, 13, 17, 22, 26, 30) THEN 30 ELSE 29 END AS month_days
+    SELECT y, m,
+           CASE WHEN m <= 6 THEN 31 WHEN m <= 11 OR y % 33 IN (1, 5, 9, 13, 17, 22, 26, 30) THEN 30 ELSE 29 END
+               AS month_days
     FROM range(1200, 1501) AS years(y), range(1, 13) AS months(m)
 ), numbered AS (
     SELECT *, row_number() OVER (ORDER BY y, m, d) AS n FROM months JOIN range(1, 32) AS days(d) ON d <= month_days

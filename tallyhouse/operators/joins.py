@@ -49,7 +49,7 @@ def contains_join(texts: DataFrame, text: str, fragments: DataFrame, fragment: s
 def asof_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the newest non-null value, on or before its day, of every other column of ``history``.
 
-    Both sides have at most one row per key and day, so the calendar bounds what one window holds.
+    Both sides have only a row or two per key and day, so the calendar bounds what one window holds.
     """
     values = [name for name in history.columns if name not in (*keys, day)]
     timeline = rows.withColumn("_is_row", F.lit(True)).unionByName(

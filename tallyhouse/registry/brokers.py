@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnLike
-from tallyhouse.functions.exact import mean_price, wide
+from tallyhouse.functions.exact import mean_price, sum_if, wide
 from tallyhouse.operators.joins import asof_join, contains_join, lookup
 from tallyhouse.operators.sessions import every_session
 from tallyhouse.registry.facts import SESSION, SIDES, both_sides, holdings, session_totals, side_totals, trade_legs
@@ -107,24 +107,17 @@ def register_last_brokers(
     )
 
 
-def intermediary_days(trades: DataFrame, brokers: DataFrame) -> DataFrame:
-    """The volume that each station and each broker bought and sold, per symbol and day."""
-    stations = trade_legs(trades, "station").groupBy(*SESSION, "station").agg(*side_totals())
-    return (
-        with_broker(stations, brokers)
-        .fillna({"station": UNKNOWN})
-        .unpivot([*SESSION, "buy_volume", "sell_volume"], ["station", "broker"], "intermediary_kind", "intermediary")
-        .groupBy(*SESSION, "intermediary_kind", "intermediary")
-        .agg(F.sum("buy_volume").alias("buy_volume"), F.sum("sell_volume").alias("sell_volume"))
-    )
-
-
 def intermediary_activity(trades: DataFrame, brokers: DataFrame) -> DataFrame:
     """Each station's and broker's running net position in a symbol, on every session since its first trade."""
     entity = ["intermediary_kind", "intermediary"]
     so_far = Window.partitionBy("symbol", *entity).orderBy("trade_date")
-    active = intermediary_days(trades, brokers).withColumn(
-        "net_volume", F.sum(F.col("buy_volume") - F.col("sell_volume")).over(so_far)
+    active = (
+        with_broker(trade_legs(trades, "station"), brokers)
+        .fillna({"station": UNKNOWN})
+        .unpivot([*SESSION, "side", "volume"], ["station", "broker"], *entity)
+        .groupBy(*SESSION, *entity)
+        .agg(*[sum_if(F.col("side") == side, "volume").alias(f"{side}_volume") for side in SIDES])
+        .withColumn("net_volume", F.sum(F.col("buy_volume") - F.col("sell_volume")).over(so_far))
     )
     market = session_totals(trades).select(
         *SESSION, (F.col("value").cast("double") / F.col("volume")).alias("market_price")

@@ -16,7 +16,12 @@ from tallyhouse.sources.tables import (
     SHARE_REGISTER,
     TRADES,
 )
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
+
+
+def _since(warehouse: Warehouse, table: Table, first_day: date | None) -> DataFrame:
+    rows = warehouse.read(table)
+    return rows.where(rows[table.dated_by] >= first_day) if first_day else rows
 
 
 def _station_brokers(warehouse: Warehouse) -> DataFrame:
@@ -40,10 +45,13 @@ def daily_upload_load(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     )
 
 
-def trader_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each holder's daily buying, selling and closing shares."""
+def trader_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
+    """Store each holder's daily buying, selling and closing shares, for all days or those ``since`` a date."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    warehouse.replace(tables.TRADER_DAILY, traders.trader_daily(warehouse.read(TRADES), warehouse.read(SHARE_REGISTER)))
+    daily = traders.trader_daily(_since(warehouse, TRADES, since), _since(warehouse, SHARE_REGISTER, since))
+    warehouse.replace(tables.TRADER_DAILY, daily)
     return warehouse.read(tables.TRADER_DAILY)
 
 
@@ -61,17 +69,21 @@ def holder_flow_members(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return traders.holder_flow_members(traders.trader_daily(warehouse.read(TRADES), warehouse.read(SHARE_REGISTER)))
 
 
-def station_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each station's daily volumes and mean prices."""
+def station_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
+    """Store each station's daily volumes and mean prices, for all days or those ``since`` a date."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    warehouse.replace(tables.STATION_DAILY, brokers.station_daily(warehouse.read(TRADES)))
+    warehouse.replace(tables.STATION_DAILY, brokers.station_daily(_since(warehouse, TRADES, since)))
     return warehouse.read(tables.STATION_DAILY)
 
 
-def broker_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store each broker's daily volumes and mean prices, with its stations."""
+def broker_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, since: date | None = None
+) -> DataFrame:
+    """Store each broker's daily volumes and mean prices and its stations, for all days or those ``since`` a date."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    stations = brokers.station_daily(warehouse.read(TRADES))
+    stations = brokers.station_daily(_since(warehouse, TRADES, since))
     warehouse.replace(tables.BROKER_DAILY, brokers.broker_daily(stations, _station_brokers(warehouse)))
     return warehouse.read(tables.BROKER_DAILY)
 

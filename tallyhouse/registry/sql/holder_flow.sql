@@ -7,7 +7,8 @@ WITH flagged AS (
 SELECT symbol, trade_date, sum(buy_volume)::BIGINT AS volume,
        count(*) FILTER (buy_volume > 0) AS buyers, count(*) FILTER (sell_volume > 0) AS sellers, count(*) AS traders,
        count(*) FILTER (enters) AS newcomers, count(*) FILTER (leaves) AS leavers,
-       sum(if(enters, buy_volume, 0))::BIGINT AS newcomer_volume, sum(if(leaves, sell_volume, 0))::BIGINT AS leaver_volume,
+       sum(if(enters, buy_volume, 0))::BIGINT AS newcomer_volume,
+       sum(if(leaves, sell_volume, 0))::BIGINT AS leaver_volume,
        newcomers / buyers AS newcomer_ratio, leavers / sellers AS leaver_ratio,
        newcomer_volume / volume AS newcomer_volume_ratio, leaver_volume / volume AS leaver_volume_ratio,
        coalesce(list(holder ORDER BY holder) FILTER (enters), []) AS newcomer_codes,

@@ -1,6 +1,7 @@
 -- uses: sided_legs session_totals station_brokers
 WITH legs AS (
-    SELECT symbol, trade_date, 'station' AS intermediary_kind, coalesce(station, 'unknown') AS intermediary, bought, sold
+    SELECT symbol, trade_date, 'station' AS intermediary_kind, coalesce(station, 'unknown') AS intermediary, bought,
+           sold
     FROM sided_legs
     UNION ALL
     SELECT symbol, trade_date, 'broker', coalesce(broker, 'unknown'), bought, sold

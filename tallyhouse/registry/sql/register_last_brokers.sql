@@ -2,7 +2,8 @@
 WITH last_legs AS (
     SELECT * FROM trade_legs QUALIFY ticket = max(ticket) OVER (PARTITION BY symbol, holder, side, trade_date)
 ), stamped AS (
-    SELECT r.symbol, report_date, r.holder, shares, b.station AS buy_station, coalesce(s.station, b.station) AS sell_station
+    SELECT r.symbol, report_date, r.holder, shares, b.station AS buy_station,
+           coalesce(s.station, b.station) AS sell_station
     FROM register_rows r
     ASOF LEFT JOIN (FROM last_legs WHERE side = 'buy') b
         ON b.symbol = r.symbol AND b.holder = r.holder AND r.report_date >= b.trade_date

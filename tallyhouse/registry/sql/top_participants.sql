@@ -7,6 +7,7 @@ WITH volumes AS (
     FROM trade_legs LEFT JOIN station_brokers USING (station) GROUP BY ALL
 )
 SELECT symbol, trade_date, participant_kind, side,
-       row_number() OVER (PARTITION BY symbol, trade_date, participant_kind, side ORDER BY volume DESC, participant) AS place,
+       row_number() OVER (PARTITION BY symbol, trade_date, participant_kind, side ORDER BY volume DESC, participant)
+           AS place,
        participant, volume
 FROM volumes QUALIFY place <= 10

@@ -10,6 +10,7 @@ WITH days AS (
 )
 SELECT symbol, holder, trade_date, buy_volume, sell_volume, buy_value, sell_value,
        coalesce(sum(buy_value) OVER so_far // nullif(sum(buy_volume) OVER so_far, 0), 0)::BIGINT AS running_buy_price,
-       coalesce(sum(sell_value) OVER so_far // nullif(sum(sell_volume) OVER so_far, 0), 0)::BIGINT AS running_sell_price,
+       coalesce(sum(sell_value) OVER so_far // nullif(sum(sell_volume) OVER so_far, 0), 0)::BIGINT
+           AS running_sell_price,
        market_price
 FROM days WINDOW so_far AS (PARTITION BY symbol, holder ORDER BY trade_date)

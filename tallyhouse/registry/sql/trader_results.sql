@@ -2,7 +2,8 @@
 -- they are valued at. The period of 10,000 months stands for all of the symbol's sessions.
 -- uses: sided_legs session_totals register_rows
 WITH windows AS (
-    SELECT symbol, holder, period_months, count(*) AS sessions, min(trade_date) AS first_day, max(trade_date) AS last_day
+    SELECT symbol, holder, period_months, count(*) AS sessions, min(trade_date) AS first_day,
+           max(trade_date) AS last_day
     FROM (SELECT symbol, holder, min(trade_date) AS since FROM sided_legs GROUP BY ALL)
     JOIN session_totals USING (symbol), unnest([1, 2, 3, 6, 12, 10000]) AS periods(period_months)
     WHERE period_months = 10000 OR trade_date >= greatest(since, DATE '2024-04-06' - 30 * period_months)

@@ -3,13 +3,17 @@
 from tallyhouse.registry.facts import SESSION
 from tallyhouse.sources.warehouse import Table
 
+# The uploads that were not loaded, with their verdict, and for each loaded symbol-day the upload that it came from.
 REFUSED_UPLOADS = Table("refused_uploads", key=("symbol", "received_at"))
 UPLOADED_DAYS = Table("uploaded_days", key=("symbol", "business_date"))
 
+# Derived from the trades and the register by the jobs of the same names.
 TRADER_DAILY = Table("trader_daily", key=SESSION, dated_by="trade_date")
 STATION_DAILY = Table("station_daily", key=SESSION, dated_by="trade_date")
 BROKER_DAILY = Table("broker_daily", key=SESSION, dated_by="trade_date")
 HOLDER_FLOW = Table("holder_flow", key=SESSION)
 DORMANT_HOLDERS = Table("dormant_holders", key=("symbol", "as_of", "period_months"))
 REGISTER_BROKERS = Table("register_last_brokers", key=("symbol", "report_date"), dated_by="report_date")
+
+# The holders behind each bucket of holding_age_buckets.
 HOLDING_AGES = Table("holding_ages")

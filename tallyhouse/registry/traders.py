@@ -9,7 +9,7 @@ from tallyhouse.functions.text import fold, or_blank, tidy
 from tallyhouse.operators.ordered import running_totals
 from tallyhouse.operators.sessions import every_session
 from tallyhouse.operators.snapshots import top_per_key
-from tallyhouse.registry.brokers import intermediary_days
+from tallyhouse.registry.brokers import with_broker
 from tallyhouse.registry.facts import (
     SESSION,
     both_sides,
@@ -102,18 +102,15 @@ def holder_flow_members(traders: DataFrame) -> DataFrame:
 
 def top_participants(trades: DataFrame, brokers: DataFrame, places: int = 10) -> DataFrame:
     """The largest buyers and sellers of each symbol and day, among holders and among brokers."""
-    volumes = [F.col("buy_volume").alias("buy"), F.col("sell_volume").alias("sell")]
-    by_holder = holder_days(trades).select(
-        *SESSION, F.lit("trader").alias("participant_kind"), F.col("holder").alias("participant"), *volumes
-    )
-    by_broker = (
-        intermediary_days(trades, brokers)
-        .where(F.col("intermediary_kind") == "broker")
-        .select(*SESSION, "intermediary_kind", "intermediary", *volumes)
-    )
-    sides = by_holder.union(by_broker).unpivot([*SESSION, "participant_kind", "participant"], None, "side", "volume")
     lists = [*SESSION, "participant_kind", "side"]
-    top = top_per_key(sides.where(F.col("volume") > 0), lists, [F.desc("volume"), "participant"], places)
+    volumes = (
+        with_broker(trade_legs(trades, "holder", "station"), brokers)
+        .withColumnRenamed("holder", "trader")
+        .unpivot([*SESSION, "side", "volume"], ["trader", "broker"], "participant_kind", "participant")
+        .groupBy(*lists, "participant")
+        .agg(F.sum("volume").alias("volume"))
+    )
+    top = top_per_key(volumes, lists, [F.desc("volume"), "participant"], places)
     return top.select(*lists, "place", "participant", "volume")
 
 

@@ -8,7 +8,8 @@ WITH stacked AS (
     FROM daily_bars
 ), framed AS (
     SELECT *, recent[-window_size:] AS frame
-    FROM (SELECT *, list(today) OVER (PARTITION BY symbol, series ORDER BY trade_date ROWS 49 PRECEDING) AS recent FROM stacked),
+    FROM (SELECT *, list(today) OVER (PARTITION BY symbol, series ORDER BY trade_date ROWS 49 PRECEDING) AS recent
+        FROM stacked),
          unnest([5, 10, 20, 50]) AS sizes(window_size)
 ), rolled AS (
     SELECT symbol, trade_date, series, window_size, today,
@@ -21,5 +22,6 @@ WITH stacked AS (
 SELECT *, roll_mean / today AS mean_rel, roll_min / today AS min_rel, roll_max / today AS max_rel,
        roll_median / today AS median_rel, roll_std / today AS std_rel, roll_var / today AS var_rel,
        roll_rank / today AS rank_rel, roll_std / roll_mean AS std_over_mean, roll_max / roll_min AS max_over_min,
-       roll_mean / roll_median AS mean_over_median, roll_mean / roll_min AS mean_over_min, roll_mean / roll_max AS mean_over_max
+       roll_mean / roll_median AS mean_over_median, roll_mean / roll_min AS mean_over_min,
+       roll_mean / roll_max AS mean_over_max
 FROM rolled

@@ -17,11 +17,13 @@ LIVE_DECISIONS = Table("live_transfer_decisions")
 
 def open_balances(warehouse: Warehouse, opening: DataFrame) -> None:
     """Start the balance table from the opening balances, unless an earlier run has."""
+    if warehouse.exists(LIVE_BALANCES):
+        return
     nothing = F.lit(0).cast("bigint")
     rows = opening.select(
         *HOLDER, F.col("shares").alias("opening_shares"), nothing.alias("bought"), nothing.alias("sold"), "shares"
     )
-    warehouse.append(LIVE_BALANCES, rows, label="opening")
+    warehouse.append(LIVE_BALANCES, rows)
 
 
 def settle_transfers(warehouse: Warehouse, batch: DataFrame, label: str) -> None:

@@ -38,7 +38,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         details = {"first_name": NAMES, "last_name": NAMES, "issue_place": NAMES, "station": STATIONS}
         return {side: HOLDERS} | {f"{side}_{name}": options for name, options in details.items()}
 
-    days, amounts = [day(on) for on in DAYS], [0, 1, 5, 5, 125, 499_999_999, 500_000_000, 1_500_000_000]
+    days, amounts = [day(on) for on in DAYS], [-7, 0, 1, 5, 5, 125, 499_999_999, 500_000_000, 1_500_000_000]
     rates = [None, 0.0, 0.07, 18.5, 23.45, 29.0]
     trade = {"ticket": [-70_000, *range(12), 70_000], "volume": [1, 3, 3, 10**6], "price": [100, 101, 33_333]}
     trade |= {"uploaded_at": [at(6)], **party("buyer"), **party("seller")}
@@ -117,7 +117,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             full_name=NAMES[:-1],
             father_name=NAMES,
             phone=["000123", " ۰۰۰۱۲۳ ", " ", "", None],
-            shares=[0, 0, 1, 5, 7],
+            shares=[-1, 0, 0, 1, 5, 7],
         ),
         "ledger_requests": table(
             120,

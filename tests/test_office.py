@@ -2,6 +2,8 @@ import json
 from datetime import UTC, date, datetime, timedelta
 from itertools import count
 
+import pytest
+
 from tallyhouse.office import jobs
 from tallyhouse.sources.landed import quarantine
 from tallyhouse.sources.warehouse import Warehouse
@@ -135,8 +137,9 @@ def test_provisioning_the_sample_tables_twice(spark, data_dir, warehouse_dir):
     assert tuples(warehouse.read(jobs.CHART)) == chart
 
 
-def test_the_holidays_are_a_parameter(spark, make_data):
-    calendar = jobs.business_calendar(spark, make_data(trades=[trade(2, "a", "b")]), holidays=[(1, 15)])
+@pytest.mark.parametrize("holidays", [[(1, 15)], [(1403, 1, 15), (1402, 1, 14)]], ids=["yearly", "dated"])
+def test_the_holidays_are_a_parameter(spark, make_data, holidays):
+    calendar = jobs.business_calendar(spark, make_data(trades=[trade(2, "a", "b")]), holidays=holidays)
     # Tuesday, the holiday, the weekend and Saturday.
     first_days = tuples(calendar.select("calendar_date", "is_workday", "closed_before", "closed_after"))[:5]
     assert first_days == [(day(2), True, 0, 3), *((day(n), False, 0, 0) for n in (3, 4, 5)), (day(6), True, 3, 0)]

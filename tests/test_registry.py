@@ -31,6 +31,13 @@ def test_a_first_day_has_a_newcomer_and_a_leaver(spark, make_data):
     assert tuples(flow) == [(1, 1, ["a"], ["b"])]
 
 
+def test_a_refresh_since_a_date_replaces_only_those_days(spark, make_data, warehouse_dir):
+    jobs.trader_daily(spark, make_data(trades=[trade(1, "a", "a"), trade(2, "a", "a")]), warehouse_dir)
+    corrected = make_data(trades=[trade(1, "b", "b"), trade(2, "b", "b")])
+    stored = jobs.trader_daily(spark, corrected, warehouse_dir, since=day(2))
+    assert tuples(stored.select("trade_date", "holder")) == [(day(1), "a"), (day(2), "b")]
+
+
 def test_balances_are_not_carried_forward(spark, make_data):
     data = make_data(share_register=[holding(1, "a", 5), holding(2, "b", 1), holding(3, "a", 5)])
     assert [row[-1] for row in tuples(jobs.balance_history(spark, data))] == [5, 0, 5, 1, 0]
