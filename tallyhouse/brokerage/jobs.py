@@ -21,7 +21,6 @@ from tallyhouse.brokerage import (
 from tallyhouse.defaults import HOLIDAYS, RUN_DATE
 from tallyhouse.functions.jalali import Holidays
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
 from tallyhouse.sources.feed import sound_records
 from tallyhouse.sources.landed import files_of_kind, owned_files
@@ -121,8 +120,7 @@ def cash_balances_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     records = loading.screen_pages(warehouse, "feed_balance", _balance_records(warehouse))
     balances = cash.cash_balances(records, warehouse.read(FILLS))
-    held = warehouse.read_or_empty(tables.CASH_BALANCES, like=balances)
-    warehouse.replace(tables.CASH_BALANCES, newer_than(balances, held, ["account"], "balance_at", or_equal=True))
+    warehouse.replace_older(tables.CASH_BALANCES, balances, "balance_at", or_equal=True)
     return warehouse.read(tables.CASH_BALANCES)
 
 
@@ -147,8 +145,8 @@ def feed_dimensions_load(spark: SparkSession, data_dir: str, warehouse_dir: str
     records = materialize(directory.current_records(loading.screen_pages(warehouse, "feed_directory", landed)))
 
     def upsert(dimension: str) -> DataFrame:
-        table, offered = tables.DIRECTORY[dimension], records.where(F.col("dimension") == dimension)
-        warehouse.replace(table, newer_than(offered, warehouse.read_or_empty(table, like=offered), table.key, "origin"))
+        table = tables.DIRECTORY[dimension]
+        warehouse.replace_older(table, records.where(F.col("dimension") == dimension), "origin")
         return warehouse.read(table)
 
     stored = run_together(spark, *[partial(upsert, dimension) for dimension in directory.DIMENSIONS])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.brokerage import fills, market, positions
 from tallyhouse.brokerage.tables import CLEAN_FILLS, FILLS_WITHOUT_AMOUNTS, MARKET_SHEETS
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
 from tallyhouse.sources.feed import rejected_records, sound_records
 from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine
@@ -67,4 +66,4 @@ def refresh_holdings(warehouse: Warehouse, table: Table, due_accounts: DataFrame
     """Upsert into ``table`` the stored snapshots and the due accounts' landed ones that are newer than it holds."""
     landed = read_holdings_pages(warehouse, warehouse.read(LANDED_FILES), due_accounts)
     offered = positions.refreshed_snapshots(warehouse.read(POSITIONS), landed, table.key)
-    warehouse.replace(table, newer_than(offered, warehouse.read_or_empty(table, like=offered), table.key, "taken_at"))
+    warehouse.replace_older(table, offered, "taken_at")

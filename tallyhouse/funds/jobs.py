@@ -65,8 +65,7 @@ def bond_yields_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def fund_holdings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each fund's dated holdings and total value."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    holdings = portfolio.fund_holdings(warehouse.read(COMPANIES), warehouse.read(POSITIONS))
-    warehouse.replace(tables.FUND_HOLDINGS, holdings)
+    loading.book_holdings(warehouse, warehouse.read(POSITIONS))
     return warehouse.read(tables.FUND_HOLDINGS)
 
 

@@ -51,10 +51,15 @@ def load_bond_yields(warehouse: Warehouse, landed: DataFrame) -> None:
     )
 
 
+def book_holdings(warehouse: Warehouse, snapshots: DataFrame) -> None:
+    """Replace each fund's day by its last snapshot, unless a later one is booked already."""
+    offered = portfolio.fund_holdings(warehouse.read(COMPANIES), snapshots)
+    warehouse.replace_older(FUND_HOLDINGS, offered, "taken_at")
+
+
 def book_landed_holdings(warehouse: Warehouse, landed: DataFrame) -> None:
     """Book the funds' daily holdings from their stored snapshots and the landed ones that are later."""
     companies = warehouse.read(COMPANIES)
     fresh = read_holdings_pages(warehouse, landed, client_funds(companies, "account"))
     stored = portfolio.fund_positions(companies, warehouse.read(POSITIONS))
-    snapshots = materialize(refreshed_snapshots(stored, fresh, ACCOUNT_DAY))
-    warehouse.replace(FUND_HOLDINGS, portfolio.fund_holdings(companies, snapshots))
+    book_holdings(warehouse, materialize(refreshed_snapshots(stored, fresh, ACCOUNT_DAY)))

@@ -21,7 +21,7 @@ def fund_positions(companies: DataFrame, positions: DataFrame) -> DataFrame:
 
 def fund_holdings(companies: DataFrame, positions: DataFrame) -> DataFrame:
     """Each fund's holdings at the end of every day with a snapshot, with unit price, class and the fund's total."""
-    held = daily_snapshots(fund_positions(companies, positions), "title", "volume", "market_value")
+    held = daily_snapshots(fund_positions(companies, positions), "taken_at", "title", "volume", "market_value")
     totals = held.groupBy("account", "position_date").agg(F.sum("market_value").alias("fund_value"))
     fund_days = totals.join(client_funds(companies, "account"), "account")
     return lookup(held, fund_days, ["account", "position_date"], "inner").select(
@@ -34,6 +34,7 @@ def fund_holdings(companies: DataFrame, positions: DataFrame) -> DataFrame:
         "market_value",
         F.try_divide("market_value", "volume").alias("unit_price"),
         "fund_value",
+        "taken_at",
     )
 
 

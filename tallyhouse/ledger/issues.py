@@ -49,6 +49,13 @@ def open_book(warehouse: Warehouse) -> RightsBook:
     return RightsBook(holders, allotments, decisions)
 
 
+def unclosed(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows whose issue_id has not been closed."""
+    if not warehouse.exists(tables.CLOSINGS):
+        return rows
+    return lookup(rows, warehouse.read(tables.CLOSINGS).select("issue_id").distinct(), "issue_id", "left_anti")
+
+
 def publish(warehouse: Warehouse, book: RightsBook) -> None:
     """Store the balances, the refusals, and the issues and standing movements with the issue's ``state``."""
     issues = book.allotments.select(*rights.ISSUE).distinct()
@@ -81,9 +88,9 @@ def close_issues(warehouse: Warehouse, closed_on: date) -> DataFrame:
         lambda: materialize(rights.last_live_issues(book.allotments, book.decisions)),
         lambda: materialize(book.balances()),
     )
-    unclosed = due.join(warehouse.read_or_empty(tables.CLOSINGS, like=due), "issue_id", "left_anti")
-    unmatched = materialize(rights.unmatched_holders(unclosed, balances, book.holders))
-    grown = rights.closed_holdings(unclosed.join(unmatched, "issue_id", "left_anti"), balances, book.holders)
+    still_open = unclosed(warehouse, due)
+    unmatched = materialize(rights.unmatched_holders(still_open, balances, book.holders))
+    grown = rights.closed_holdings(still_open.join(unmatched, "issue_id", "left_anti"), balances, book.holders)
     warehouse.append(tables.CLOSINGS, grown.withColumn("snapshot_date", F.lit(closed_on)))
 
     closed = lookup(warehouse.read(tables.CLOSINGS), due, "issue_id", "left_semi")

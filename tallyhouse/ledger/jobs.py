@@ -111,10 +111,14 @@ def rights_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def rights_report_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, portal_url: str = rights.PORTAL_URL
 ) -> DataFrame:
-    """Export the holder sheet as CSV and JSON and the standing transfers and payments as CSV; returns the sheet."""
+    """Export the holder sheet as CSV and JSON and the standing transfers and payments as CSV; returns the sheet.
+
+    A closed issue is left off the sheet, since its exercised rights have already become shares.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     book = issues.open_book(warehouse)
-    sheet = materialize(rights.holder_sheet(book.balances(), book.movements(), book.holders, portal_url))
+    balances = issues.unclosed(warehouse, book.balances())
+    sheet = materialize(rights.holder_sheet(balances, book.movements(), book.holders, portal_url))
     folder = new_export_path(warehouse, "rights")
     exports = (
         (sheet, f"{folder}/holders_json", "json"),

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import shared_folder, with_known_size
@@ -120,9 +121,9 @@ class Warehouse:
             rows = rows.where(F.col(VERSION) > after_version)
         return self._without_replaced(table, rows, live).drop(VERSION)
 
-    def read_or_empty(self, table: Table, like: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    def read_or_empty(self, table: Table, like: DataFrame) -> DataFrame:
         """The table's rows or, before its first write, no rows with the columns of ``like``."""
-        return self.read(table, days) if self.exists(table) else like.limit(0)
+        return self.read(table) if self.exists(table) else like.limit(0)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
@@ -160,6 +161,12 @@ class Warehouse:
                 scope = self.read(table).select(*table.key).distinct().join(scope, scope.columns, "left_semi")
             self._write(table, rows, "merge", label, removed=scope)
 
+    def replace_older(self, table: Table, rows: DataFrame, time: str, or_equal: bool = False) -> None:
+        """``replace``, but only the keys that are new or whose stored rows have an earlier ``time`` than these."""
+        if self.exists(table):
+            rows = newer_than(rows, self.read(table), table.key, time, or_equal)
+        self.replace(table, rows)
+
     def compact(self, table: Table) -> None:
         """Rewrite the table as one version, after which its older version folders are no longer read."""
         self.overwrite(table, self.read(table))

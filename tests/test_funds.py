@@ -123,6 +123,7 @@ def test_a_stopped_evening_run_resumes_and_a_new_day_takes_a_notice(
             ("F", 2, day(6), 4, day(6), 12_345, 1, 77),
             ("G", 0, None, None, None, None, 0, 0),
         ]
+    assert tuples(jobs.fund_holdings(spark, data, warehouse_dir).select("symbol")) == [("C1",)]
     set_aside = Warehouse(spark, data, warehouse_dir).read(quarantine("nav_notice"))
     assert tuples(set_aside.select("problem")) == [("no_such_quote",), ("unreadable",)]
 

@@ -232,6 +232,7 @@ def test_a_stopped_closing_is_finished_and_adds_shares_once(spark, small_issue,
     warehouse = Warehouse(spark, small_issue, warehouse_dir)
     for marked in (tables.ISSUES, tables.RIGHTS_MOVEMENTS):
         assert tuples(warehouse.read(marked).select("state")) == [("closed",)]
+    assert jobs.rights_report_export(spark, small_issue, warehouse_dir).isEmpty()
 
 
 def test_only_first_sign_ins_and_last_ballots_count(spark, make_data, warehouse_dir):
