@@ -10,6 +10,7 @@ from tallyhouse.functions.text import parse_integer
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import first_per_key, latest_snapshot
 from tallyhouse.sources.feed import read_records
+from tallyhouse.sources.scratch import materialize
 
 ACCOUNT_DAY = ("account", "position_date")
 
@@ -83,5 +84,5 @@ def client_symbol_traders(fills: DataFrame, companies: DataFrame) -> DataFrame:
 def fixed_income_traders(classed_fills: DataFrame) -> DataFrame:
     """The accounts that traded a fund or a bond on the newest day on which anyone did."""
     fixed_income = classed_fills.where(F.col("asset_class").isin("fund", "bond"))
-    last_days = fixed_income.groupBy("account").agg(F.max("trade_date").alias("trade_date"))
+    last_days = materialize(fixed_income.groupBy("account").agg(F.max("trade_date").alias("trade_date")))
     return _on_newest_day(last_days).select("account")

@@ -66,7 +66,7 @@ def fund_holdings(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Store each fund's dated holdings and total value."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     loading.book_holdings(warehouse, warehouse.read(POSITIONS))
-    return warehouse.read(tables.FUND_HOLDINGS)
+    return warehouse.read(tables.FUND_HOLDINGS).drop("taken_at")
 
 
 def nav_premium(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import with_known_size
 
 
@@ -21,5 +22,5 @@ def for_both_parties(requests: DataFrame, per_holder: DataFrame, book: str, valu
     """Look ``value`` up by book and national_id for both sides, as party_<value> and counterparty_<value>."""
     per_holder = with_known_size(per_holder.select(book, "national_id", value))
     for side in ("party", "counterparty"):
-        requests = requests.join(per_holder.toDF(book, side, f"{side}_{value}"), [book, side], "left")
+        requests = lookup(requests, per_holder.toDF(book, side, f"{side}_{value}"), [book, side])
     return requests

@@ -171,12 +171,13 @@ def withdrawn_issues(decisions: DataFrame) -> DataFrame:
 
 def standing_movements(decisions: DataFrame) -> DataFrame:
     """The accepted transfers and payments of live issues that have not been reversed."""
-    return _unreversed(accepted(decisions)).join(withdrawn_issues(decisions), "issue_id", "left_anti").select(*MOVEMENT)
+    standing = _unreversed(accepted(decisions))
+    return lookup(standing, withdrawn_issues(decisions), "issue_id", "left_anti").select(*MOVEMENT)
 
 
 def rights_balances(allotments: DataFrame, decisions: DataFrame) -> DataFrame:
     """What each holder was allotted, received, gave and exercised in each live issue, and what remains."""
-    live = allotments.join(withdrawn_issues(decisions), "issue_id", "left_anti")
+    live = lookup(allotments, withdrawn_issues(decisions), "issue_id", "left_anti")
     return _balances(live, standing_movements(decisions))
 
 

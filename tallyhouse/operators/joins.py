@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import with_known_size
+from tallyhouse.sources.scratch import fits_broadcast, with_known_size
 
 GRAM_LENGTH = 3
 
@@ -14,12 +14,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     """Join facts, whose keys may be skewed, to a dimension of any size.
 
     Nothing is broadcast by force. The dimension's size is established first, and Spark broadcasts it if it is small
-    enough. Otherwise both sides go straight into a shuffle, which is the shape in which adaptive execution splits a
-    hot key's facts over several tasks. It cannot do that for a dimension that is aggregated within the same plan.
+    enough. Otherwise the join is given the shape in which adaptive execution splits a hot key's facts over several
+    tasks: both sides come straight from a shuffle, and no later step counts on how the result is partitioned.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    needed = dimension.select(*keys) if how in ("left_semi", "left_anti") else dimension
-    return facts.join(with_known_size(needed), keys, how)
+    dimension = with_known_size(dimension.select(*keys) if how in ("left_semi", "left_anti") else dimension)
+    if fits_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+    # This extra key changes no match. Once it is dropped, a later aggregate cannot reuse the join's partitioning,
+    # for the sake of which Spark would keep each key in one task.
+    facts, dimension = (side.withColumn("_extra", F.hash(F.col(keys[0]).cast("string"))) for side in (facts, dimension))
+    return facts.join(dimension, [*keys, "_extra"], how).drop("_extra")
 
 
 def flag_matches(facts: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

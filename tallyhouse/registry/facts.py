@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import sum_if, wide
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import distinct_days
 
@@ -90,7 +91,7 @@ def snapshot_rows(register: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Join the register to some of its snapshots (symbol, report_date, ...), letting the scan skip all other dates."""
     snapshots = materialize(snapshots)
     on_their_days = register.where(F.col("report_date").isin(distinct_days(snapshots, "report_date")))
-    return on_their_days.join(snapshots, ["symbol", "report_date"])
+    return lookup(on_their_days, snapshots, ["symbol", "report_date"], "inner")
 
 
 def newest_rows(register: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.support import settings, tuples
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -35,6 +36,12 @@ def test_a_lookup_splits_a_hot_key(spark, skewed):
         assert "skew=true" in executed_plan(lookup(skewed, skewed.groupBy("key").count(), "key"))
 
 
+def test_a_lookup_splits_a_hot_key_that_is_grouped_by_afterwards(spark, skewed):
+    with settings(spark, SMALL_PARTITIONS):
+        grouped = lookup(skewed, skewed.groupBy("key").count(), "key").groupBy("key", "id").sum("count")
+        assert "skew=true" in executed_plan(grouped)
+
+
 def test_a_large_snapshot_is_split(spark, skewed):
     with settings(spark, SMALL_PARTITIONS):
         assert "skew=true" in executed_plan(latest_snapshot(skewed.withColumn("day", F.col("key") * 2), ["key"], "day"))
