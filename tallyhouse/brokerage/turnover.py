@@ -99,9 +99,9 @@ def share_deviation(
 def managed_customer_turnover(fills: DataFrame, companies: DataFrame, customers: DataFrame) -> DataFrame:
     """The managed accounts' daily value by customer name and class. The feed's name goes before the manager's."""
     name = F.coalesce("customer", "listed_customer", F.lit("unknown"))
-    named = managed_accounts(companies).join(customers, "account", "left").select("account", name.alias("customer"))
+    names = managed_accounts(companies).join(customers, "account", "left").select("account", name.alias("customer"))
     return (
-        lookup(fills, named, "account", "inner")
+        lookup(fills, names, "account", "inner")
         .groupBy("trade_date", "customer")
         .agg(*[total.alias(f"{name}_value") for name, total in class_sums("net_value").items()])
     )

@@ -116,12 +116,14 @@ def _screened_movements(requests: DataFrame, allotments: DataFrame, register: Da
         .withColumn("counterparty", F.when(F.col("kind") == TRANSFER, F.col("counterparty")))
     )
     reversals = requests_of_kind(requests, [REVERSE], "ref_id")
+    # A reversal that names no movement may name an issue.
     undoings = lookup(
         reversals.withColumnRenamed("ref_id", "movement_id"),
         movements.drop("request_id", "requested_at").withColumnRenamed("kind", "undone_kind"),
         ["symbol", "movement_id"],
     ).withColumn("issue_id", F.when(F.col("undone_kind").isNull(), F.col("movement_id")).otherwise(F.col("issue_id")))
 
+    # An issue is live up to the first reversal that names it.
     order = F.struct(*REQUEST_ORDER)
     withdrawals = reversals.groupBy("symbol", F.col("ref_id").alias("issue_id")).agg(F.min(order).alias("withdrawn"))
     issues = allotments.select("symbol", "issue_id", F.lit(True).alias("is_issue")).distinct()

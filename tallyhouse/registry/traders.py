@@ -12,6 +12,7 @@ from tallyhouse.operators.snapshots import top_per_key
 from tallyhouse.registry.brokers import with_broker
 from tallyhouse.registry.facts import (
     SESSION,
+    SIDES,
     both_sides,
     distinct_trades,
     holder_days,
@@ -52,13 +53,14 @@ def trader_daily(trades: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def with_roles(days: DataFrame) -> DataFrame:
-    """Flag holder-days with is_buyer, is_seller and is_newcomer, a buyer who has not traded the symbol before."""
+def with_newcomers(days: DataFrame) -> DataFrame:
+    """Add is_newcomer to holder-days that have is_buyer: a buyer who has not traded the symbol before."""
     is_first_day = F.col("trade_date") == F.min("trade_date").over(Window.partitionBy("symbol", "holder"))
-    is_buyer = F.col("buy_volume") > 0
-    return days.withColumns(
-        {"is_buyer": is_buyer, "is_seller": F.col("sell_volume") > 0, "is_newcomer": is_buyer & is_first_day}
-    )
+    return days.withColumn("is_newcomer", F.col("is_buyer") & is_first_day)
+
+
+def _with_roles(days: DataFrame) -> DataFrame:
+    return with_newcomers(days.withColumns({f"is_{role}": F.col(f"{side}_volume") > 0 for side, role in SIDES.items()}))
 
 
 def _is_leaver() -> Column:
@@ -79,7 +81,7 @@ def holder_flow(traders: DataFrame) -> DataFrame:
         "leaver_volume": sum_if(is_leaver, "sell_volume"),
     }
     return (
-        with_roles(traders)
+        _with_roles(traders)
         .groupBy(*SESSION)
         .agg(
             *named(counts),
@@ -96,7 +98,7 @@ def holder_flow(traders: DataFrame) -> DataFrame:
 def holder_flow_members(traders: DataFrame) -> DataFrame:
     """The newcomers and leavers behind ``holder_flow``, one row each, from the whole history of ``trader_daily``."""
     moves = F.array_compact(F.array(F.when(F.col("is_newcomer"), "newcomer"), F.when(_is_leaver(), "leaver")))
-    members = with_roles(traders).withColumn("move", F.explode(moves))
+    members = _with_roles(traders).withColumn("move", F.explode(moves))
     return members.select(*SESSION, "move", "holder", "full_name", "station", "buy_volume", "sell_volume", "shares")
 
 

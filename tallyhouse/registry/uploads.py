@@ -185,10 +185,10 @@ def loaded_day_totals(trades: DataFrame, register: DataFrame, uploaded_days: Dat
 def _lines(chunks: DataFrame, origins: DataFrame, layout: Layout) -> DataFrame:
     """One typed row per data line. A chunk without lines keeps one row, on which ``is_line`` is false."""
     stored = {column: header for header, column in layout.headers.items() if column}
-    named = chunks.join(origins.where(F.col("kind") == layout.kind), "file_id").withColumn(
+    headed = chunks.join(origins.where(F.col("kind") == layout.kind), "file_id").withColumn(
         "names", F.split(F.trim("header"), r" *\| *")
     )
-    located = named.withColumns(
+    located = headed.withColumns(
         {
             "has_headers": F.size(F.array_except(F.lit(list(layout.headers)), "names")) == 0,
             "indexes": F.transform(

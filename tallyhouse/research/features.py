@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import or_zero
-from tallyhouse.registry.facts import SESSION, both_sides, session_totals
-from tallyhouse.registry.traders import with_roles
+from tallyhouse.registry.facts import SESSION, SIDES, both_sides, session_totals
+from tallyhouse.registry.traders import with_newcomers
 
 # Each score's feature, and the sign with which it counts.
 SENTIMENTS = {
@@ -22,10 +22,10 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     participants = (
         trades.select(*SESSION, both_sides("holder"))
         .groupBy(*SESSION, "holder")
-        .agg(*[F.count_if(F.col("side") == side).alias(f"{side}_volume") for side in ("buy", "sell")])
+        .agg(*[F.bool_or(F.col("side") == side).alias(f"is_{role}") for side, role in SIDES.items()])
     )
     crowd = (
-        with_roles(participants)
+        with_newcomers(participants)
         .groupBy(*SESSION)
         .agg(*[F.count_if(f"is_{role}").alias(f"{role}s") for role in ("buyer", "seller", "newcomer")])
     )
