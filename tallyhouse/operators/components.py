@@ -3,37 +3,32 @@
 See H. Bögeholz, M. Brand and R.-A. Todor, *In-database connected component analysis*, ICDE 2020.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected (``node``, ``neighbour``) edges with some node of their component.
 
     Returns ``node`` and ``component``; a node that is linked only to itself has no row. Each pass merges every node
-    into the neighbour with the lowest hash, which shrinks the graph by a constant factor whatever its shape, so long
-    chains need logarithmically many passes. Once at most ``edges_per_task`` edges are left, one task finishes them.
+    into the neighbour with the lowest hash, until no edge is left. A new hash shrinks the graph by a constant factor
+    whatever its shape, so long chains need logarithmically many passes. Each hash serves two passes, as the second
+    then finishes every star.
     """
     merges = []
     edges = _simplified(edges)
-    while edges.count() > edges_per_task:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges) // 2))
         merges.append(leaders)
         edges = _simplified(_contracted(edges, leaders))
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_union_find, edges.schema).toDF("node", "component"))
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
-        resolved = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")
+        resolved = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    return materialize(labels) if merges else labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -51,20 +46,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("node", "neighbour"):
         edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
     return edges
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent, schema = {}, None
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        schema = batch.schema
-        for node, neighbour in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            parent[root(neighbour)] = root(node)
-    if parent:
-        yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import blank_to_null, padded_id
-from tallyhouse.operators.components import EDGES_PER_TASK, connected_components
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 
-def holder_identity_clusters(register: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def holder_identity_clusters(register: DataFrame) -> DataFrame:
     """Group holder codes that are linked by any chain of shared national or legal IDs.
 
     The codes of one ID are tied to its smallest code, not to each other, so edges grow linearly even if a placeholder
@@ -22,7 +22,7 @@ def holder_identity_clusters(register: DataFrame, edges_per_task: int = EDGES_PE
         .dropna()
     )
     edges = lookup(claims, claims.groupBy("id").agg(F.min("node").alias("neighbour")), "id")
-    linked = connected_components(edges, edges_per_task).withColumnRenamed("node", "holder")
+    linked = connected_components(edges).withColumnRenamed("node", "holder")
     parties = linked.groupBy("component").agg(F.min("holder").alias("party_code"), F.count("*").alias("party_size"))
     return (
         records.select("holder")

@@ -83,10 +83,11 @@ def test_contains_join_finds_exactly_the_substrings(spark):
     assert tuples(contains_join(texts, "text", fragments, "part")) == expected
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 1000])
-def test_components_with_and_without_contraction(spark, edges_per_task):
+def test_components_of_rings_chains_and_stars(spark):
     groups = [list(range(0, 30)), list(range(100, 103)), [200, 201]]
     links = [pair for group in groups for pair in zip(group, group[1:])] + [(29, 0), (201, 200), (7, 7), (999, 999)]
-    labels = connected_components(spark.createDataFrame(links, "node bigint, neighbour bigint"), edges_per_task)
+    groups.append(list(range(300, 900)))
+    links += [(300, leaf) for leaf in groups[-1]]
+    labels = connected_components(spark.createDataFrame(links, "node bigint, neighbour bigint"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(row[1] for row in found.collect()) == groups

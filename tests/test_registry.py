@@ -82,7 +82,7 @@ def test_parties_follow_long_chains_and_shared_placeholders(spark, make_data):
     crowd = [holding(1, f"crowd {n}", 1, national_id="9999999999") for n in range(50)]
     register = [*chain, *crowd, holding(1, "blank", 1, national_id=""), holding(1, "blank too", 1, legal_id="")]
     rows = Warehouse(spark, make_data(share_register=register)).read(SHARE_REGISTER)
-    assert_same_rows(holder_identity_clusters(rows, edges_per_task=20), parties_by_hand(register))
+    assert_same_rows(holder_identity_clusters(rows), parties_by_hand(register))
 
 
 def test_trader_estimates_are_close(spark, data_dir):
