@@ -8,7 +8,7 @@ from tallyhouse.functions import named
 from tallyhouse.functions.exact import mean_price, or_zero, sum_if
 from tallyhouse.functions.text import base_symbol, padded_id
 from tallyhouse.operators.joins import asof_join, lookup
-from tallyhouse.operators.ordered import hour_block, running_totals
+from tallyhouse.operators.ordered import running_totals
 from tallyhouse.registry.facts import holdings, report_dates, snapshot_rows
 from tallyhouse.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def round_trip_profit(fills: DataFrame) -> DataFrame:
     steps = running_totals(
         fills.withColumn("base_symbol", base_symbol("symbol")),
         keys=position,
-        block=hour_block("ts"),
+        block=None,
         order=["ts", "trade_no", "side", "volume", "net_value"],
         totals={
             "step": F.lit(1),

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import with_known_size
 
 
 def requests_of_kind(requests: DataFrame, kinds: list[str], *columns: str) -> DataFrame:
@@ -20,7 +19,7 @@ def lacks_quantity() -> Column:
 
 def for_both_parties(requests: DataFrame, per_holder: DataFrame, book: str, value: str) -> DataFrame:
     """Look ``value`` up by book and national_id for both sides, as party_<value> and counterparty_<value>."""
-    per_holder = with_known_size(per_holder.select(book, "national_id", value))
+    per_holder = per_holder.select(book, "national_id", value)
     for side in ("party", "counterparty"):
         requests = lookup(requests, per_holder.toDF(book, side, f"{side}_{value}"), [book, side])
     return requests

@@ -5,22 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import fits_broadcast, with_known_size
-
 GRAM_LENGTH = 3
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension of any size.
 
-    Nothing is broadcast by force. The dimension's size is established first, and Spark broadcasts it if it is small
-    enough. Otherwise the join is given the shape in which adaptive execution splits a hot key's facts over several
-    tasks: both sides come straight from a shuffle, and no later step counts on how the result is partitioned.
+    Nothing is broadcast by force: Spark does so if it knows, or adaptive execution finds, that the dimension is small.
+    Otherwise the join has the shape in which a hot key's facts are split over several tasks: both sides come straight
+    from a shuffle, and no later step counts on how the result is partitioned. Where a small aggregate meets very many
+    facts, ``materialize`` it first, so that its size is known before they are shuffled.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    dimension = with_known_size(dimension.select(*keys) if how in ("left_semi", "left_anti") else dimension)
-    if fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
     # This extra key changes no match. Once it is dropped, a later aggregate cannot reuse the join's partitioning,
     # for the sake of which Spark would keep each key in one task.
     facts, dimension = (side.withColumn("_extra", F.hash(F.col(keys[0]).cast("string"))) for side in (facts, dimension))

@@ -15,20 +15,22 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 
-def hour_block(time: ColumnLike) -> Column:
-    """A block for rows that are ordered by a timestamp."""
-    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
-
-
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[ColumnLike], totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column | None,
+    order: Sequence[ColumnLike],
+    totals: Mapping[str, Column],
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over the key's rows up to and including this one.
 
-    ``block`` is a coarser form of ``order`` that never decreases along it, such as the hour of a timestamp.
-    Keys and blocks must not be null.
+    ``block`` is a coarser form of ``order`` that never decreases along it and is known to hold few rows. Without one,
+    the blocks are the ranges of a distributed sort, as in ``number_rows``. Keys and blocks must not be null.
     """
-    blocked = rows.withColumn("_block", block)
+    if block is None:
+        blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    else:
+        blocked = rows.withColumn("_block", block)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         blocked.groupBy(*keys, "_block")

@@ -24,23 +24,6 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's figure for the size of the rows is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def with_known_size(rows: DataFrame) -> DataFrame:
-    """The rows, materialised if they come out of a shuffle and Spark does not already expect to broadcast them.
-
-    Spark takes an aggregate to be about as large as its input. Adaptive execution corrects that only after it has
-    begun to shuffle the other side of the join, which is the very cost that a broadcast should save.
-    """
-    if fits_broadcast(rows) or "Exchange" not in rows._jdf.queryExecution().executedPlan().toString():
-        return rows
-    return materialize(rows)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared folder, and continue from there.
 
