@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ class Run:
     """One attempt at a job, which logs each stage's start and its end or failure to the warehouse.
 
     Stages commit atomically and work out from the stored tables what is left to do, so a stopped run is resumed by
-    starting it again.
+    starting it again. They hand nothing else on, so each one's intermediate results are removed when it ends.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, run_date: date):
@@ -36,7 +37,8 @@ class Run:
     def _stage(self, name: str, step: Callable[[], object]) -> None:
         self._log(name, "started")
         try:
-            step()
+            with scratch_scope():
+                step()
         except Exception as error:
             self._log(name, "failed", repr(error))
             raise

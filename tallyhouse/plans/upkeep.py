@@ -1,5 +1,7 @@
 """Getting loose files into the warehouse, and keeping its tables quick to read."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,15 +45,16 @@ def import_documents(
 def compact_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, max_versions: int = 16
 ) -> DataFrame:
-    """Rewrite derived tables that have piled up versions; returns each table's oldest version that is still read.
+    """Merge the versions that appends have piled up in a folder; returns each table's oldest version that is read.
 
-    Run it while no other job writes to the warehouse. Nothing is deleted: older version folders may be removed once
-    no reader has them open.
+    Run it while no other job writes to the warehouse. Nothing is deleted: the ``rows`` and ``kept`` folders of older
+    versions may be removed once no reader has them open.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     oldest = []
     for table in warehouse.written_tables():
-        if table.schema is None and len(warehouse.live_commits(table)) > max_versions:
+        versions = Counter(part.folder for part in warehouse.contents(table).parts)
+        if max(versions.values(), default=0) > max_versions:
             warehouse.compact(table)
-        oldest.append((table.name, warehouse.live_commits(table)[0].version))
+        oldest.append((table.name, min((part.version for part in warehouse.contents(table).parts), default=None)))
     return spark.createDataFrame(oldest, "table string, oldest_version_in_use int")

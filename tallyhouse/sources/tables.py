@@ -1,12 +1,13 @@
 """The delivered tables. Their schemas are declared, never inferred."""
 
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.warehouse import BUCKETS, Table
 
 # One exchange trade of a listed company, with both sides. Rows equal in symbol, day and ticket are copies.
 TRADES = Table(
     "trades",
     key=("symbol", "trade_date"),
     dated_by="trade_date",
+    daily_folders=True,
     schema="""
         symbol string, trade_date date, ticket bigint, volume bigint, price bigint,
         buyer string, buyer_first_name string, buyer_last_name string, buyer_national_id string,
@@ -21,6 +22,7 @@ SHARE_REGISTER = Table(
     "share_register",
     key=("symbol", "report_date"),
     dated_by="report_date",
+    daily_folders=True,
     schema="""
         symbol string, report_date date, holder string, shares bigint, full_name string, first_name string,
         last_name string, father_name string, national_id string, legal_id string, birth_date string,
@@ -48,6 +50,7 @@ COMPANIES = Table(
 PRIVATE_REGISTER = Table(
     "private_register",
     key=("symbol", "snapshot_date"),
+    dated_by="snapshot_date",
     schema="""
         symbol string, snapshot_date date, national_id string, full_name string, father_name string, phone string,
         shares bigint, birth_date string, issue_place string, exchange_code string""",
@@ -97,17 +100,18 @@ FUND_QUOTES = Table(
         nav_statistical bigint, units bigint""",
 )
 
-# One sales invoice. Only cancellation invoices have subject_code and refers_to; delivered files may lack the two.
+# One sales invoice. Only cancellations have subject_code, refers_to and copy_of; delivered files may lack the three.
 INVOICES = Table(
     "invoices",
     key=("invoice_id",),
+    buckets=BUCKETS,
     schema="""
         invoice_id bigint, title string, seller_id string, buyer_id string, buyer_type int, invoice_kind int,
         invoice_pattern int, sold_at timestamp_ntz, issued_at timestamp_ntz,
         invoice_lines array<struct<product: string, description: string, quantity: bigint, gross: bigint,
                                    discount: bigint, tax_pct: int, cash: bigint>>,
         serial_no bigint, tax_id string, submit_json string, inquiry_json string,
-        withdrawal string, withdrawal_at timestamp_ntz, subject_code int, refers_to string""",
+        withdrawal string, withdrawal_at timestamp_ntz, subject_code int, refers_to string, copy_of bigint""",
 )
 
 # One file as it arrived. ref_key is the symbol or account that it is about.

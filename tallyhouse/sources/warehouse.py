@@ -1,22 +1,22 @@
-"""Parquet tables that change atomically.
+"""Parquet tables that change atomically, a folder at a time.
 
-Overwriting Parquet in place loses data when a job stops halfway, and cannot replace less than a whole folder. So
-every write here goes to a new folder, which counts only once its commit file exists::
+Overwriting Parquet in place loses data when a job stops halfway. So every write goes to new folders, which count only
+once a commit file lists them::
 
-    <table>/rows/table_version=3/period_start=2024-03-01/*.parquet
-    <table>/removed/table_version=3/*.parquet      keys that version 3 deleted
-    <table>/commits/00000003.replace.<label>       holds the layout and the schema
+    <table>/rows/table_version=3/folder=19783/     what version 3 brought to one day, month or bucket
+    <table>/kept/table_version=3/folder=19783/     the older rows of that folder which it did not replace
+    <table>/commits/00000003.<label>               the schema, and all parts that are now live
 
-A write costs as much as the change, readers keep the version that they opened, and nothing is ever deleted. Each table
-has one writer at a time.
+A read is a plain scan of the live parts, however often the table was written. Readers keep the version that they
+opened, and nothing is ever deleted. Each table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,42 +27,64 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.scratch import shared_folder, with_known_size
+from tallyhouse.sources.scratch import materialize, shared_folder
 
 VERSION = "table_version"
-PERIOD = "period_start"
+FOLDER = "folder"
+# The number of folders for large tables that have no date.
+BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout.
 
-    ``key`` is the unit of replacement; many rows may share one. A table that is ``dated_by`` a column gets a folder
-    per month, or per day if ``daily_folders``. A table with a ``schema`` is delivered: it starts out as
-    ``<name>.parquet`` in the data folder, which is never written to.
+    ``key`` is the unit of replacement; many rows may share one. A table that is ``dated_by`` a column of its key gets a
+    folder per month, or per day if ``daily_folders``. Any other is hashed into ``buckets`` by its key's first column. A
+    table with a ``schema`` is delivered: it starts out as ``<name>.parquet`` in the data folder, which is only read.
     """
 
     name: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     daily_folders: bool = False
+    buckets: int = 1
     schema: str | None = None
 
-    def period(self) -> Column:
-        """The first day of the folder that a row belongs in."""
-        return F.col(self.dated_by) if self.daily_folders else F.trunc(self.dated_by, "month")
+    def folder(self) -> Column:
+        """The number of the folder that a row belongs in."""
+        if not self.dated_by:
+            return F.pmod(F.hash(self.key[0]), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
+        first_day = F.col(self.dated_by) if self.daily_folders else F.trunc(self.dated_by, "month")
+        return F.coalesce(F.unix_date(first_day), F.lit(0))
+
+    def folder_of(self, day: date) -> int:
+        """The number of the folder that holds a day."""
+        return ((day if self.daily_folders else day.replace(day=1)) - date(1970, 1, 1)).days
 
 
 class Commit(NamedTuple):
     """One finished write."""
 
     version: int
-    mode: str
     label: str
 
-    @property
-    def file_name(self) -> str:
-        return f"{self.version:08d}.{self.mode}.{self.label}"
+
+class Part(NamedTuple):
+    """The files that one version wrote for one folder."""
+
+    kind: str
+    version: int
+    folder: int
+
+
+class Contents(NamedTuple):
+    """What a commit records. ``mask`` names the keys under which the delivered file's rows have been replaced."""
+
+    columns: dict | None
+    parts: Sequence[Part]
+    reads_delivered: bool
+    mask: str | None = None
 
 
 class Warehouse:
@@ -80,19 +102,18 @@ class Warehouse:
     def commits(self, table: Table) -> list[Commit]:
         """The table's finished writes, oldest first."""
         names = (self.root / table.name / "commits").names()
-        return [Commit(int(version), mode, label) for version, mode, label in (name.split(".", 2) for name in names)]
+        return [Commit(int(version), label) for version, _, label in (name.partition(".") for name in names)]
 
-    def live_commits(self, table: Table) -> list[Commit]:
-        """The commits that are still read: those from the last overwrite on."""
-        commits = self.commits(table)
-        start = max((commit.version for commit in commits if commit.mode == "overwrite"), default=0)
-        return [commit for commit in commits if commit.version >= start]
+    def contents(self, table: Table) -> Contents:
+        """What the table's last commit left live."""
+        if not (record := self._last_record(table)):
+            return Contents(None, [], table.schema is not None)
+        return Contents(**record["contents"] | {"parts": [Part(*part) for part in record["contents"]["parts"]]})
 
     def written_tables(self) -> list[Table]:
         """Every table that has a commit."""
-        commits = {name: self.commits(Table(name)) for name in self.root.names()}
-        layouts = [self._description(name, found[-1])["layout"] for name, found in commits.items() if found]
-        return [Table(**layout | {"key": tuple(layout["key"])}) for layout in layouts]
+        records = filter(None, (self._last_record(Table(name)) for name in self.root.names()))
+        return [Table(**record["layout"] | {"key": tuple(record["layout"]["key"])}) for record in records]
 
     def exists(self, table: Table) -> bool:
         """Whether the table is delivered or has been written."""
@@ -100,34 +121,41 @@ class Warehouse:
 
     def has_commit(self, table: Table, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits(table))
+        return bool(label) and any(commit.label == label for commit in self.commits(table))
 
     def read(self, table: Table, days: Collection[date] | None = None, after_version: int | None = None) -> DataFrame:
         """The table's current rows, or just the folders and rows of some days or written after a version."""
         if days is not None and not table.dated_by:
             raise ValueError(f"table {table.name} is not dated")
-        live, layers = self.live_commits(table), []
-        if table.schema and not (live and live[0].mode == "overwrite"):
-            delivered = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
-            layers.append(delivered.withColumn(VERSION, F.lit(0)))
-        if live:
-            layers.append(self._written_rows(table, live, days))
-        if not layers:
+        if not self.exists(table):
             raise FileNotFoundError(f"table {table.name} has not been written yet")
-        rows = reduce(DataFrame.unionByName, layers)
-        if days is not None:
-            rows = rows.where(F.col(table.dated_by).isin(list(days)))
+        contents = self.contents(table)
+        wanted = None if days is None else set(map(table.folder_of, days))
+        parts = [part for part in contents.parts if wanted is None or part.folder in wanted]
         if after_version is not None:
-            rows = rows.where(F.col(VERSION) > after_version)
-        return self._without_replaced(table, rows, live).drop(VERSION)
+            later = self._scan(table, contents, [part for part in parts if part.version > after_version])
+            rows = later.where(F.col(VERSION) > after_version).drop(VERSION)
+        elif contents.reads_delivered:
+            rows = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
+            rows = _without(rows, self._masked_keys(table, contents)) if contents.mask else rows
+            rows = rows.unionByName(self._scan(table, contents, parts).drop(VERSION)) if parts else rows
+        else:
+            rows = self._scan(table, contents, parts).drop(VERSION)
+        return rows if days is None else rows.where(F.col(table.dated_by).isin(list(days)))
 
     def read_or_empty(self, table: Table, like: DataFrame) -> DataFrame:
         """The table's rows or, before its first write, no rows with the columns of ``like``."""
-        return self.read(table) if self.exists(table) else like.limit(0)
+        return self.read(table) if self.exists(table) else self.no_rows(like.schema)
+
+    def no_rows(self, schema: StructType | str) -> DataFrame:
+        """A table that the optimiser knows to be empty."""
+        return self.spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
-        self._write(table, rows, "append", label)
+        if not self.has_commit(table, label):
+            version, new = self._draft(table, rows)
+            self._commit(table, version, label, new._replace(parts=[*self.contents(table).parts, *new.parts]))
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows of keys that the table does not have yet."""
@@ -138,28 +166,42 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Replace the whole table, even with rows derived from it. Its delivered file, if any, is no longer read."""
-        self._write(table, rows, "overwrite", label)
+        if not self.has_commit(table, label):
+            version, new = self._draft(table, rows)
+            self._commit(table, version, label, new._replace(reads_delivered=False, mask=None))
 
     def overwrite_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Overwrite several tables side by side. Each commits on its own."""
         run_together(self.spark, *[partial(self.overwrite, table, rows) for table, rows in contents.items()])
 
     def replace(self, table: Table, rows: DataFrame, scope: DataFrame | None = None, label: str = "") -> None:
-        """Replace all rows of each key that occurs in ``rows``.
+        """Replace all rows of each key that occurs in ``rows``, rewriting only the folders of those keys.
 
         ``scope`` has some or all of the key's columns. Stored rows that match it go even if ``rows`` brings nothing
         in their place, which is how rows are deleted.
         """
         if not table.key:
             raise ValueError(f"table {table.name} has no key to replace by")
-        if not self.exists(table):
+        if not self.exists(table) or self.has_commit(table, label):
             self.append(table, rows, label)
-        elif scope is None:
-            self._write(table, rows, "replace", label)
-        else:
-            if set(scope.columns) != set(table.key):
-                scope = self.read(table).select(*table.key).distinct().join(scope, scope.columns, "left_semi")
-            self._write(table, rows, "merge", label, removed=scope)
+            return
+        old, (version, new) = self.contents(table), self._draft(table, rows)
+        keys, touched = self._scan(table, new, new.parts).select(*table.key), {part.folder for part in new.parts}
+        if scope is not None:
+            stored = self.read(table).select(*table.key).distinct()
+            deleted = materialize(lookup(stored, scope.distinct(), scope.columns, "left_semi"))
+            keys = keys.unionByName(deleted)
+            touched.update(folder for (folder,) in deleted.select(table.folder()).distinct().collect())
+
+        parts = [*(part for part in old.parts if part.folder not in touched), *new.parts]
+        if stale := [part for part in old.parts if part.folder in touched]:
+            parts += self._store(table, _without(self._scan(table, old, stale), keys.distinct()), "kept", version)
+        if old.reads_delivered and touched:
+            # The delivered file cannot be rewritten, so the keys that no longer count in it are noted instead.
+            new = new._replace(mask=f"masks/{VERSION}={version}")
+            keys = keys.unionByName(self._masked_keys(table, old)) if old.mask else keys
+            keys.distinct().write.parquet((self.root / table.name / new.mask).path)
+        self._commit(table, version, label, new._replace(parts=parts))
 
     def replace_older(self, table: Table, rows: DataFrame, time: str, or_equal: bool = False) -> None:
         """``replace``, but only the keys that are new or whose stored rows have an earlier ``time`` than these."""
@@ -168,56 +210,61 @@ class Warehouse:
         self.replace(table, rows)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one version, after which its older version folders are no longer read."""
-        self.overwrite(table, self.read(table))
-
-    def _write(self, table: Table, rows: DataFrame, mode: str, label: str, removed: DataFrame | None = None) -> None:
-        if label and self.has_commit(table, label):
-            return
-        if table.schema:
-            rows = rows.to(StructType.fromDDL(table.schema))
-        folder = self.root / table.name
-        # Folders that a stopped write left behind keep their number and are never read.
-        version = 1 + max((int(name.partition("=")[2]) for name in (folder / "rows").names()), default=0)
-        writer = rows.write
-        if table.dated_by:
-            # A rebalance, unlike a repartition, spreads a large period over as many tasks as it needs.
-            clustered = rows.withColumn(PERIOD, table.period()).hint("rebalance", PERIOD)
-            writer = clustered.sortWithinPartitions(PERIOD, table.dated_by, *table.key).write.partitionBy(PERIOD)
-        writer.parquet((folder / "rows" / f"{VERSION}={version}").path)
-        if removed is not None:
-            removed.write.parquet((folder / "removed" / f"{VERSION}={version}").path)
-        description = {"layout": asdict(table), "columns": rows.schema.jsonValue()}
-        (folder / "commits").write_text(Commit(version, mode, label).file_name, json.dumps(description))
-
-    def _description(self, table_name: str, commit: Commit) -> dict:
-        return json.loads((self.root / table_name / "commits").read_text(commit.file_name))
-
-    def _scan(self, folder: Folder, commits: list[Commit], schema: StructType) -> DataFrame:
-        paths = [(folder / f"{VERSION}={commit.version}").path for commit in commits]
-        reader = self.spark.read.schema(StructType(list(schema)).add(VERSION, "integer"))
-        return reader.option("basePath", folder.path).parquet(*paths)
-
-    def _written_rows(self, table: Table, live: list[Commit], days: Collection[date] | None) -> DataFrame:
-        folder = self.root / table.name
-        schema = StructType.fromJson(self._description(table.name, live[-1])["columns"])
-        rows = self._scan(folder / "rows", live, schema.add(PERIOD, "date") if table.dated_by else schema)
-        if days is not None:
-            rows = rows.where(F.col(PERIOD).isin([day if table.daily_folders else day.replace(day=1) for day in days]))
-        return rows.drop(PERIOD)
-
-    def _without_replaced(self, table: Table, rows: DataFrame, live: list[Commit]) -> DataFrame:
-        replacing = [commit.version for commit in live if commit.mode in ("replace", "merge")]
-        if not replacing:
-            return rows
-        keys = rows.where(F.col(VERSION).isin(replacing)).select(*table.key, VERSION)
-        if merges := [commit for commit in live if commit.mode == "merge"]:
-            keys = keys.unionByName(self._scan(self.root / table.name / "removed", merges, keys.drop(VERSION).schema))
-        newest = keys.groupBy(*table.key).agg(F.max(VERSION)).toDF(*[f"_new_{name}" for name in keys.columns])
-        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in table.key]
-        return rows.join(with_known_size(newest), [*same_key, F.col(VERSION) < F.col(f"_new_{VERSION}")], "left_anti")
+        """Merge the parts that appends have piled up into one version."""
+        old, version = self.contents(table), self._next_version(table)
+        parts = self._store(table, self._scan(table, old, old.parts), "rows", version)
+        self._commit(table, version, "", old._replace(parts=parts))
+
+    def _next_version(self, table: Table) -> int:
+        """Folders that a stopped write left behind keep their number and are never read."""
+        return 1 + max(_numbers(self.root / table.name / "rows"), default=0)
+
+    def _draft(self, table: Table, rows: DataFrame) -> tuple[int, Contents]:
+        version, rows = self._next_version(table), rows.to(_struct(table.schema)) if table.schema else rows
+        parts = self._store(table, rows.withColumn(VERSION, F.lit(version)), "rows", version)
+        return version, self.contents(table)._replace(columns=rows.schema.jsonValue(), parts=parts)
+
+    def _store(self, table: Table, rows: DataFrame, kind: str, version: int) -> list[Part]:
+        target, rows = self.root / table.name / kind / f"{VERSION}={version}", rows.withColumn(FOLDER, table.folder())
+        if table.dated_by or table.buckets > 1:
+            # A rebalance, unlike a repartition, spreads a large folder over as many tasks as it needs.
+            order = filter(None, (FOLDER, table.dated_by, *table.key))
+            rows = rows.hint("rebalance", FOLDER).sortWithinPartitions(*order)
+        rows.write.partitionBy(FOLDER).parquet(target.path)
+        return [Part(kind, version, folder) for folder in _numbers(target)]
+
+    def _commit(self, table: Table, version: int, label: str, contents: Contents) -> None:
+        record = json.dumps({"layout": asdict(table), "contents": contents._asdict()})
+        (self.root / table.name / "commits").write_text(f"{version:08d}.{label}".rstrip("."), record)
+
+    def _last_record(self, table: Table) -> dict | None:
+        folder = self.root / table.name / "commits"
+        return next((json.loads(folder.read_text(name)) for name in folder.names()[-1:]), None)
+
+    def _scan(self, table: Table, contents: Contents, parts: Sequence[Part]) -> DataFrame:
+        columns = StructType.fromJson(contents.columns) if contents.columns else _struct(table.schema)
+        paths = [f"{self.root.path}/{table.name}/{kind}/{VERSION}={v}/{FOLDER}={folder}" for kind, v, folder in parts]
+        schema = columns.add(VERSION, "integer")
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.no_rows(schema)
+
+    def _masked_keys(self, table: Table, contents: Contents) -> DataFrame:
+        schema = StructType([field for field in _struct(table.schema) if field.name in table.key])
+        return self.spark.read.schema(schema).parquet((self.root / table.name / contents.mask).path)
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days that occur in a column, for pruning folders. The calendar bounds their number."""
     return [row[0] for row in rows.select(column).distinct().collect()]
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _numbers(folder: Folder) -> list[int]:
+    return [int(name.partition("=")[2]) for name in folder.names()]
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    same_key = [F.col(name).eqNullSafe(F.col(f"_gone_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*[f"_gone_{name}" for name in keys.columns]), same_key, "left_anti")

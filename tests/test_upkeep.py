@@ -6,10 +6,9 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.brokerage.jobs import market_sheet_load
-from tallyhouse.brokerage.tables import MARKET_SHEETS
 from tallyhouse.funds.jobs import deposit_yield
 from tallyhouse.plans import upkeep
-from tallyhouse.sources.tables import LANDED_FILES
+from tallyhouse.sources.tables import LANDED_FILES, MARKET_WATCH
 from tallyhouse.sources.warehouse import Warehouse
 from tests.rows import at, day, private_holder, sheet
 from tests.support import tuples
@@ -56,11 +55,13 @@ def test_documents_replace_their_company(spark, make_data, warehouse_dir, tmp_pa
 
 def test_compaction_keeps_the_rows(spark, make_data, warehouse_dir):
     data = make_data(market_watch=sheet(1, {}))
+    warehouse = Warehouse(spark, data, warehouse_dir)
     for _ in range(2):
-        before = tuples(market_sheet_load(spark, data, warehouse_dir))
-    assert tuples(upkeep.compact_tables(spark, data, warehouse_dir)) == [("market_sheets", 1)]
-    assert tuples(upkeep.compact_tables(spark, data, warehouse_dir, max_versions=1)) == [("market_sheets", 3)]
-    assert tuples(Warehouse(spark, data, warehouse_dir).read(MARKET_SHEETS)) == before
+        warehouse.append(MARKET_WATCH, warehouse.read(MARKET_WATCH))
+    before = tuples(warehouse.read(MARKET_WATCH))
+    assert tuples(upkeep.compact_tables(spark, data, warehouse_dir)) == [("market_watch", 1)]
+    assert tuples(upkeep.compact_tables(spark, data, warehouse_dir, max_versions=1)) == [("market_watch", 3)]
+    assert tuples(warehouse.read(MARKET_WATCH)) == before
 
 
 def test_the_command_line_passes_options_and_exports(spark, make_data, tmp_path):

@@ -11,6 +11,7 @@ from tests.support import tuples
 
 PLAIN = Table("plain", key=("symbol", "on"))
 DATED = Table("dated", key=("symbol", "on"), dated_by="on")
+HASHED = Table("hashed", key=("symbol", "on"), buckets=4)
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def values(frame):
     return [value for (value,) in tuples(frame.select("v"))]
 
 
-@pytest.mark.parametrize("table", [PLAIN, DATED], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [PLAIN, DATED, HASHED], ids=lambda table: table.name)
 def test_replacing_deleting_and_compacting(warehouse, rows, table):
     warehouse.replace(table, rows(("a", 1, 1), ("a", 1, 2), ("a", 40, 3), ("b", 1, 4), (None, 1, 5)))
     opened_earlier = warehouse.read(table)
@@ -48,6 +49,17 @@ def test_replacing_deleting_and_compacting(warehouse, rows, table):
     assert values(opened_earlier) == [1, 2, 3, 4, 5]
 
 
+def test_a_read_scans_only_the_live_rows_and_a_write_only_touches_its_folders(spark, warehouse, rows):
+    warehouse.replace(DATED, rows(("a", 1, 0), ("b", 1, 20), ("a", 40, 30)))
+    untouched = warehouse.read(DATED, [day(40)]).inputFiles()
+    for value in range(1, 11):
+        warehouse.replace(DATED, rows(("a", 1, value)))
+    live = warehouse.read(DATED)
+    assert values(live) == values(spark.read.parquet(*live.inputFiles())) == [10, 20, 30]
+    assert "Join" not in live._jdf.queryExecution().executedPlan().toString()
+    assert warehouse.read(DATED, [day(40)]).inputFiles() == untouched
+
+
 def test_a_dated_table_can_be_read_by_day(warehouse, rows):
     warehouse.replace(DATED, rows(("a", 1, 1), ("a", 40, 2), ("a", 41, 3)))
     warehouse.replace(DATED, rows(("a", 40, 4)))
