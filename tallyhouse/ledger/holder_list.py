@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import or_zero
 from tallyhouse.functions.text import blank_to_null, tidy
-from tallyhouse.ledger.holders import HOLDER, current_holders
+from tallyhouse.ledger.holders import HOLDER, current_holders, newest_dates, newest_snapshots
 from tallyhouse.ledger.requests import requests_of_kind
 from tallyhouse.operators.joins import flag_matches, lookup
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay, touching
+from tallyhouse.operators.replay import ACCEPTED, REQUEST_ORDER, WAVE_LENGTH, Rule, cell, replay, with_cells
+from tallyhouse.sources.scratch import materialize
 
 ADD, RENAME, DROP = "add_holder", "rename_holder", "drop_holder"
+EDITS = [ADD, RENAME, DROP]
 
 
 def opening_list(register: DataFrame) -> DataFrame:
@@ -23,32 +24,38 @@ def _state(name: Column | None = None, bearers: Column | None = None) -> Column:
     return F.struct(F.lit(name).alias("name"), F.lit(bearers).alias("bearers"))
 
 
+def _touching(edits: DataFrame, state: DataFrame) -> DataFrame:
+    names = state.select("symbol", F.col("cell").alias("id_cell"), F.col("value.name").alias("old_name"))
+    known = lookup(edits.withColumn("id_cell", cell("id", "party")), names, ["symbol", "id_cell"])
+    return with_cells(known, "id_cell", cell("name", "old_name"), cell("name", "full_name"))
+
+
 def _edit_list(request: dict, cells: dict) -> dict:
-    entry, name = cells["id", request["party"]], request["full_name"]
+    entry, name = cells.setdefault(request["id_cell"], {"name": None}), request["full_name"]
     if request["kind"] != ADD and entry["name"] is None:
         return {"status": "not_listed"}
     if request["kind"] == ADD and entry["name"] is not None:
         return {"status": "id_taken"}
-    if request["kind"] == ADD and cells["name", name]["bearers"]:
+    if request["kind"] == ADD and cells.get(f"name:{name}", {}).get("bearers"):
         return {"status": "name_taken"}
     for changed, step in ((entry["name"], -1), (name, 1)):
         if changed is not None:
-            cells["name", changed]["bearers"] += step
+            cells.setdefault(f"name:{changed}", {"bearers": 0})["bearers"] += step
     entry["name"] = name
     return {"status": ACCEPTED}
 
 
-EDIT_RULE = Rule("symbol", "status string", _edit_list)
+EDIT_RULE = Rule("symbol", "status string", _touching, _edit_list)
 
 
 def decide_edits(
-    requests: DataFrame, register: DataFrame, listed: DataFrame, lane_length: int = LANE_LENGTH
+    requests: DataFrame, register: DataFrame, listed: DataFrame, wave_length: int = WAVE_LENGTH
 ) -> DataFrame:
     """Give each add, rename and drop request its status against the ``opening_list``.
 
     A new holder needs an unused ID and name. Nobody who ever held shares or is named in a transfer can be dropped.
     """
-    edits = requests_of_kind(requests, [ADD, RENAME, DROP], "party", "full_name").withColumn(
+    edits = requests_of_kind(requests, EDITS, "party", "full_name").withColumn(
         "full_name", F.when(F.col("kind") != DROP, blank_to_null(tidy("full_name")))
     )
     with_history = (
@@ -64,21 +71,10 @@ def decide_edits(
         .when(~F.col("has_register"), "no_register")
         .when((F.col("kind") == DROP) & F.col("has_history"), "has_history")
     )
-
-    def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
-        names = edited_list(listed, done).select(*HOLDER, "full_name")
-        bearers = names.groupBy("symbol", "full_name").count()
-        known = lookup(batch, names.toDF("symbol", "party", "old_name"), ["symbol", "party"])
-        for name in ("old_name", "full_name"):
-            known = lookup(known, bearers.toDF("symbol", name, f"{name}_bearers"), ["symbol", name])
-        return touching(
-            known,
-            cell("id", "party", _state(name=F.col("old_name"))),
-            cell("name", "old_name", _state(bearers=or_zero("old_name_bearers"))),
-            cell("name", "full_name", _state(bearers=or_zero("full_name_bearers"))),
-        )
-
-    return replay(flagged.select(*edits.columns, status.alias("status")), EDIT_RULE, with_cells, lane_length)
+    ids = listed.select("symbol", cell("id", "national_id"), _state(name=F.col("full_name")))
+    names = listed.groupBy("symbol", cell("name", "full_name")).agg(_state(bearers=F.count("*")))
+    screened = flagged.select(*edits.columns, status.alias("status"))
+    return replay(screened, EDIT_RULE, materialize(ids.union(names).toDF("symbol", "cell", "value")), wave_length)
 
 
 def edited_list(listed: DataFrame, edits: DataFrame) -> DataFrame:
@@ -102,6 +98,14 @@ def edited_list(listed: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def edited_snapshots(register: DataFrame, edits: DataFrame) -> DataFrame:
+    """The newest snapshot of each company with accepted edits, after them. All other rows stay as they were typed."""
+    edited = lookup(register, edits.select("symbol").distinct(), "symbol", "left_semi")
+    rows = newest_snapshots(edited).drop("snapshot_date")
+    identified = edited_list(rows.dropna(subset=["national_id"]), edits).drop("added")
+    return lookup(identified.unionByName(rows.where(F.isnull("national_id"))), newest_dates(edited), "symbol")
+
+
 def with_listed_names(records: DataFrame, listed: DataFrame) -> DataFrame:
     """Records that have a symbol, national_id and full_name, under the name that the holder list now gives."""
     renamed = lookup(records, listed.select(*HOLDER, F.col("full_name").alias("listed_name")), HOLDER)

@@ -9,6 +9,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import first_per_key, latest_snapshot
 
 HOLDER = ["symbol", "national_id"]
+SNAPSHOT = ["symbol", "snapshot_date"]
 PAR_VALUE = 10_000
 NOTICE_TEMPLATE = "{name}: {n}"
 
@@ -21,6 +22,11 @@ SYNCED_COLUMNS = {
 }
 
 
+def newest_dates(register: DataFrame) -> DataFrame:
+    """Each company's newest ``snapshot_date``."""
+    return register.groupBy("symbol").agg(F.max("snapshot_date").alias("snapshot_date"))
+
+
 def newest_snapshots(register: DataFrame) -> DataFrame:
     """All rows of each company's own newest snapshot."""
     return latest_snapshot(register, ["symbol"], "snapshot_date")

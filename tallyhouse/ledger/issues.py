@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ledger import rights, tables
+from tallyhouse.ledger import rights, shares, tables
 from tallyhouse.ledger.holders import current_holders
+from tallyhouse.ledger.journals import decide_new
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import refused
 from tallyhouse.session import run_together
@@ -41,12 +42,19 @@ def allot_new_issues(warehouse: Warehouse, holders: DataFrame) -> DataFrame:
 
 
 def open_book(warehouse: Warehouse) -> RightsBook:
-    """Allot any new issues and decide all rights requests."""
-    register = warehouse.read(PRIVATE_REGISTER)
+    """Allot any new issues and decide the new rights requests. Earlier decisions stand."""
+    shares.post_entries(warehouse)
+    register, journal = warehouse.read(PRIVATE_REGISTER), tables.RIGHTS_DECISIONS
     holders = materialize(current_holders(register))
     allotments = allot_new_issues(warehouse, holders)
-    decisions = rights.decide_movements(warehouse.read(LEDGER_REQUESTS), allotments, register)
-    return RightsBook(holders, allotments, decisions)
+
+    def decide(_: DataFrame) -> DataFrame:
+        # A new reversal may name an old request, so all of them are passed.
+        earlier = warehouse.read(journal) if warehouse.exists(journal) else None
+        return rights.decide_movements(warehouse.read(LEDGER_REQUESTS), allotments, register, earlier)
+
+    kinds = [rights.TRANSFER, rights.PAYMENT, rights.REVERSE]
+    return RightsBook(holders, allotments, decide_new(warehouse, journal, kinds, decide))
 
 
 def unclosed(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -79,8 +87,8 @@ def publish(warehouse: Warehouse, book: RightsBook) -> None:
 def close_issues(warehouse: Warehouse, closed_on: date) -> DataFrame:
     """Close each company's last live issue unless it has unmatched holders, and return the outcome per holder.
 
-    A closing is stored first and only once. The new register snapshot and the issue's state follow from the stored
-    closing, so running again, or after a stop, adds no shares twice.
+    A closing is stored first and only once, under the given day or that of the company's newest snapshot if that is
+    later. It is then posted to the register once, so running again adds no shares twice and undoes no later change.
     """
     book = open_book(warehouse)
     due, balances = run_together(
@@ -91,10 +99,10 @@ def close_issues(warehouse: Warehouse, closed_on: date) -> DataFrame:
     still_open = unclosed(warehouse, due)
     unmatched = materialize(rights.unmatched_holders(still_open, balances, book.holders))
     grown = rights.closed_holdings(still_open.join(unmatched, "issue_id", "left_anti"), balances, book.holders)
-    warehouse.append(tables.CLOSINGS, grown.withColumn("snapshot_date", F.lit(closed_on)))
+    warehouse.append(tables.CLOSINGS, grown.withColumn("snapshot_date", F.greatest("snapshot_date", F.lit(closed_on))))
 
     closed = lookup(warehouse.read(tables.CLOSINGS), due, "issue_id", "left_semi")
-    run_together(warehouse.spark, lambda: warehouse.replace(PRIVATE_REGISTER, closed), lambda: publish(warehouse, book))
+    run_together(warehouse.spark, lambda: shares.post_entries(warehouse), lambda: publish(warehouse, book))
     outcomes = closed.withColumn("status", F.lit("closed")).unionByName(
         unmatched.withColumn("status", F.lit("unmatched")), allowMissingColumns=True
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.text import mask_phone
-from tallyhouse.ledger import holder_list, holders, issues, meetings, privacy, restatement, rights, tables, transfers
-from tallyhouse.operators.replay import accepted, refused
+from tallyhouse.ledger import holders, issues, meetings, privacy, rights, shares, tables, transfers
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.replay import accepted
 from tallyhouse.session import run_together
 from tallyhouse.sources.exports import new_export_path, read_export, write_export
 from tallyhouse.sources.scratch import materialize
@@ -20,75 +21,53 @@ from tallyhouse.sources.warehouse import Warehouse
 DECISION_COLUMNS = ("request_id", "symbol", "status", "seller_shares", "buyer_shares")
 
 
-def _decided_transfers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    opening = materialize(holders.opening_balances(warehouse.read(PRIVATE_REGISTER)))
-    return opening, transfers.decide_transfers(transfers.transfer_requests(warehouse.read(LEDGER_REQUESTS)), opening)
-
-
 def apply_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Decide the share transfers in order, and store daily balances, holders' statements and the refusals."""
+    """Decide the new share transfers in order, and store daily balances, holders' statements and the refusals."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    opening, decisions = _decided_transfers(warehouse)
-    warehouse.overwrite_all(
-        {
-            tables.SHARE_BALANCES: transfers.daily_balances(accepted(decisions), opening),
-            tables.SHARE_STATEMENTS: transfers.statement(accepted(decisions)),
-            tables.REFUSED_TRANSFERS: refused(decisions),
-        }
-    )
-    balances = transfers.balances_after(accepted(decisions), opening)
-    return decisions.join(balances, "request_id", "left").select(*DECISION_COLUMNS)
+    decisions = shares.decide_transfers(warehouse)
+    shares.publish_transfers(warehouse)
+    return decisions.select(*DECISION_COLUMNS)
 
 
 def transfer_statement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every holder of an unlisted company their accepted transfers, with sales negative."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    _, decisions = _decided_transfers(warehouse)
+    decisions = shares.decide_transfers(warehouse)
     return transfers.holder_statements(accepted(decisions), holders.current_holders(warehouse.read(PRIVATE_REGISTER)))
 
 
 def restate_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Decide amendments and cancellations, and store the restated transfer log and balances and the refusals."""
+    """Decide new amendments and cancellations, and store the restated transfer log and balances and the refusals."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    opening, applied = _decided_transfers(warehouse)
-    decisions = restatement.decide_changes(warehouse.read(LEDGER_REQUESTS), accepted(applied), opening)
-    log = restatement.restated_log(accepted(applied), accepted(decisions))
-    warehouse.overwrite_all(
-        {
-            tables.RESTATED_TRANSFERS: log,
-            tables.RESTATED_BALANCES: transfers.daily_balances(log, opening),
-            tables.REFUSED_CHANGES: refused(decisions).drop("seller_shares", "buyer_shares"),
-        }
-    )
+    shares.decide_transfers(warehouse)
+    decisions = shares.decide_changes(warehouse)
+    shares.publish_changes(warehouse)
     return decisions.select(*DECISION_COLUMNS)
 
 
-def maintain_holders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add, rename and drop holders; store the lists and the refusals, and carry new names over to the rights."""
+def book_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Book accepted transfers and their corrections into the register; returns the snapshots of all booking days."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    register = warehouse.read(PRIVATE_REGISTER)
-    listed = materialize(holder_list.opening_list(register))
-    decisions, allotments = run_together(
-        spark,
-        lambda: holder_list.decide_edits(warehouse.read(LEDGER_REQUESTS), register, listed),
-        lambda: issues.allot_new_issues(warehouse, listed),
-    )
-    edited = holder_list.edited_list(listed, accepted(decisions))
-    warehouse.overwrite_all(
-        {
-            tables.HOLDER_LISTS: edited,
-            tables.REFUSED_EDITS: refused(decisions),
-            tables.ALLOTMENTS: holder_list.with_listed_names(allotments, edited),
-        }
+    shares.decide_transfers(warehouse)
+    shares.decide_changes(warehouse)
+    shares.book_transfers(warehouse)
+    days = shares.bookings(warehouse).select("symbol", F.col("booked_on").alias("snapshot_date")).distinct()
+    booked = lookup(warehouse.read(PRIVATE_REGISTER), days, holders.SNAPSHOT, "left_semi")
+    totals = booked.groupBy(*holders.SNAPSHOT).agg(F.sum("shares").alias("total_shares"))
+    return lookup(booked.dropna(subset=["national_id"]), totals, holders.SNAPSHOT).select(
+        *holders.SNAPSHOT, "national_id", "full_name", "shares", "total_shares"
     )
-    return warehouse.read(tables.HOLDER_LISTS).select(*holders.HOLDER, "full_name", "shares", "added")
+
+
+def maintain_holders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add, rename and drop holders in the register, store the refusals, and carry new names over to the rights."""
+    edited = shares.edit_holders(Warehouse(spark, data_dir, warehouse_dir))
+    return edited.select(*holders.HOLDER, "full_name", "shares", "added")
 
 
 def sync_identity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Fill the private register's personal details from the exchange's register, and store it."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    synced = materialize(holders.sync_identity(warehouse.read(PRIVATE_REGISTER), warehouse.read(SHARE_REGISTER)))
-    warehouse.replace(PRIVATE_REGISTER, synced)
+    synced = shares.sync_identity(Warehouse(spark, data_dir, warehouse_dir))
     return synced.select("symbol", "snapshot_date", "national_id", "shares", *holders.SYNCED_COLUMNS, "matched")
 
 
@@ -109,15 +88,20 @@ def rights_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def rights_report_export(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, portal_url: str = rights.PORTAL_URL
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    portal_url: str = rights.PORTAL_URL,
+    open_only: bool = False,
 ) -> DataFrame:
     """Export the holder sheet as CSV and JSON and the standing transfers and payments as CSV; returns the sheet.
 
-    A closed issue is left off the sheet, since its exercised rights have already become shares.
+    ``open_only`` leaves closed issues off the sheet, whose exercised rights have already become shares.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     book = issues.open_book(warehouse)
-    balances = issues.unclosed(warehouse, book.balances())
+    balances = issues.unclosed(warehouse, book.balances()) if open_only else book.balances()
     sheet = materialize(rights.holder_sheet(balances, book.movements(), book.holders, portal_url))
     folder = new_export_path(warehouse, "rights")
     exports = (

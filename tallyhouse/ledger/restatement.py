@@ -1,22 +1,23 @@
 """Amending and cancelling past transfers, which restates every balance from the transfer's day on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.ledger.holders import HOLDER
-from tallyhouse.ledger.requests import for_both_parties, requests_of_kind
-from tallyhouse.ledger.transfers import TRANSFER_COLUMNS, daily_balances
+from tallyhouse.ledger.requests import requests_of_kind
+from tallyhouse.ledger.transfers import TRANSFER_COLUMNS
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay, touching
+from tallyhouse.operators.replay import ACCEPTED, REQUEST_ORDER, WAVE_LENGTH, Rule, cell, replay, with_cells
 
+CHANGES = ["amend", "cancel"]
 
-def _state(quantity: Column | None = None, days: Column | None = None) -> Column:
-    """A transfer's cell holds its quantity, none once cancelled; a holder's holds their end-of-day balances."""
-    return F.struct(F.lit(quantity).alias("quantity"), F.lit(days).alias("days"))
+
+def _touching(changes: DataFrame, _: DataFrame) -> DataFrame:
+    return with_cells(changes, cell("holder", "party"), cell("holder", "counterparty"), cell("transfer", "ref_id"))
 
 
 def _restate(change: dict, cells: dict) -> dict:
-    transfer = cells["transfer", str(change["ref_id"])]
+    """A transfer's cell holds its ``quantity``, 0 once cancelled; a holder's holds the ``days`` with their balance."""
+    transfer = cells.setdefault(f"transfer:{change['ref_id']}", {"quantity": change["standing"]})
     if not transfer["quantity"]:
         return {"status": "unknown_transfer"}
     is_amendment = change["kind"] == "amend"
@@ -25,7 +26,7 @@ def _restate(change: dict, cells: dict) -> dict:
         return {"status": "bad_quantity"}
 
     extra = 0 if change["party"] == change["counterparty"] else quantity - transfer["quantity"]
-    seller, buyer = (cells["holder", change[side]]["days"] for side in ("party", "counterparty"))
+    seller, buyer = (cells[f"holder:{change[side]}"]["days"] for side in ("party", "counterparty"))
     restated = [
         (day, day["shares"] + shift)
         for days, shift in ((seller, -extra), (buyer, extra))
@@ -40,16 +41,16 @@ def _restate(change: dict, cells: dict) -> dict:
     return {"status": ACCEPTED, "seller_shares": seller[-1]["shares"], "buyer_shares": buyer[-1]["shares"]}
 
 
-CHANGE_RULE = Rule("symbol", "status string, seller_shares bigint, buyer_shares bigint", _restate)
+CHANGE_RULE = Rule("symbol", "status string, seller_shares bigint, buyer_shares bigint", _touching, _restate)
 
 
 def decide_changes(
-    requests: DataFrame, transfers: DataFrame, opening: DataFrame, lane_length: int = LANE_LENGTH
+    requests: DataFrame, transfers: DataFrame, balances: DataFrame, wave_length: int = WAVE_LENGTH
 ) -> DataFrame:
     """Give each amend or cancel request its status and, if it is accepted, both parties' closing balances.
 
-    ``transfers`` are the accepted ones. A change is refused as unknown_transfer, as bad_quantity, or because it
-    overdraws a party at the end of the transfer's day or of any later one.
+    ``transfers`` are the standing ones, and ``balances`` their ``daily_balances``. A change is refused as
+    unknown_transfer, as bad_quantity, or because it overdraws a party at the end of the transfer's day or a later one.
     """
     targets = transfers.select(
         "symbol",
@@ -57,28 +58,16 @@ def decide_changes(
         "party",
         "counterparty",
         F.to_date("requested_at").alias("transfer_date"),
+        F.col("quantity").alias("standing"),
     )
-    changes = requests_of_kind(requests, ["amend", "cancel"], "ref_id", "quantity")
+    changes = requests_of_kind(requests, CHANGES, "ref_id", "quantity")
     screened = lookup(changes, targets, ["symbol", "ref_id"]).withColumn(
         "status", F.when(F.col("transfer_date").isNull(), "unknown_transfer")
     )
-
-    def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
-        log = restated_log(transfers, done)
-        quantities = log.select(F.col("request_id").alias("ref_id"), F.col("quantity").alias("standing"))
-        histories = (
-            daily_balances(log, opening)
-            .groupBy(*HOLDER)
-            .agg(F.sort_array(F.collect_list(F.struct("balance_date", "shares"))).alias("days"))
-        )
-        return touching(
-            for_both_parties(lookup(batch, quantities, "ref_id"), histories, "symbol", "days"),
-            cell("transfer", "ref_id", _state(quantity=F.col("standing"))),
-            cell("holder", "party", _state(days=F.col("party_days"))),
-            cell("holder", "counterparty", _state(days=F.col("counterparty_days"))),
-        )
-
-    return replay(screened, CHANGE_RULE, with_cells, lane_length)
+    days = F.sort_array(F.collect_list(F.struct("balance_date", "shares"))).alias("days")
+    history = F.struct(F.lit(None).cast("bigint").alias("quantity"), days)
+    state = balances.groupBy("symbol", cell("holder", "national_id").alias("cell")).agg(history.alias("value"))
+    return replay(screened, CHANGE_RULE, state, wave_length).drop("standing")
 
 
 def restated_log(transfers: DataFrame, changes: DataFrame) -> DataFrame:

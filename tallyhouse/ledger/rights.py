@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.exact import or_zero, quotient, sum_if, truncated_percent, wide
 from tallyhouse.functions.text import or_blank
 from tallyhouse.ledger.holders import HOLDER
-from tallyhouse.ledger.requests import for_both_parties, lacks_quantity, requests_of_kind
+from tallyhouse.ledger.requests import lacks_quantity, requests_of_kind
+from tallyhouse.operators.balances import INSUFFICIENT, settle
 from tallyhouse.operators.joins import flag_matches, lookup
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, accepted, cell, replay, touching
+from tallyhouse.operators.replay import ACCEPTED, REQUEST_ORDER, WAVE_LENGTH, accepted
 from tallyhouse.operators.snapshots import first_per_key
+from tallyhouse.sources.scratch import materialize
 
 # The account that collects fractions of rights, and the party that stands for unused rights.
 FRACTIONS = "99"
@@ -47,23 +49,6 @@ def allocate_rights(holders: DataFrame, requests: DataFrame) -> DataFrame:
     return pro_rata.where(~is_fractions).select(*remainders.columns).union(remainders).drop("total")
 
 
-def _move_rights(request: dict, cells: dict) -> dict:
-    """A holder's cell holds their remaining rights; a movement's is 1 while it stands."""
-    movement, is_reversal = ("movement", str(request["movement_id"])), request["kind"] == REVERSE
-    giver, taker = request["party"], request["counterparty"]
-    if is_reversal:
-        if not cells[movement]:
-            return {"status": "not_standing"}
-        giver, taker = taker, giver
-    if request["cover"] and cells["holder", giver] < request["cover"]:
-        return {"status": "already_used" if is_reversal else "no_cover"}
-    for holder, change in ((giver, -request["quantity"]), (taker, request["quantity"])):
-        if holder is not None:
-            cells["holder", holder] += change
-    cells[movement] = 0 if is_reversal else 1
-    return {"status": ACCEPTED}
-
-
 def _cover() -> Column:
     """The rights that whoever gives them up has to have. The pool needs none, except to exercise them."""
     kind, party, counterparty = F.col("kind"), F.col("party"), F.col("counterparty")
@@ -75,36 +60,37 @@ def _cover() -> Column:
     return F.when(needs_cover, F.col("quantity")).otherwise(0)
 
 
-def _draw(side: str, gives: Column) -> Column:
-    """What a request takes from one side's balance. The pool's matters only in an issue in which it exercises."""
-    return F.when(gives & ((F.col(side) != POOL) | F.col("pool_pays")), F.col("quantity")).otherwise(0)
-
-
-MOVEMENT_RULE = Rule("issue_id", "status string", _move_rights)
-
-
 def decide_movements(
-    requests: DataFrame, allotments: DataFrame, register: DataFrame, lane_length: int = LANE_LENGTH
+    requests: DataFrame,
+    allotments: DataFrame,
+    register: DataFrame,
+    earlier: DataFrame | None = None,
+    wave_length: int = WAVE_LENGTH,
 ) -> DataFrame:
-    """Give each rights transfer, payment and reversal its status.
+    """Give its status to each rights transfer, payment and reversal that is not among the ``earlier`` decisions.
 
     A reversal carries the parties and quantity of the movement that it undoes. One that names an issue has the kind
     ``WITHDRAW``, and the issue takes no requests after it.
     """
-
-    def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
-        standing = _unreversed(done)
-        known = for_both_parties(batch, _balances(allotments, standing), "issue_id", "remaining")
-        undoes = F.col("kind") == REVERSE
-        return touching(
-            flag_matches(known, standing, ["movement_id"], "stands"),
-            cell("holder", "party", or_zero("party_remaining"), need=_draw("party", ~undoes)),
-            cell("holder", "counterparty", or_zero("counterparty_remaining"), need=_draw("counterparty", undoes)),
-            cell("movement", "movement_id", F.col("stands").cast("bigint")),
-        )
-
-    screened = _screened_movements(requests, allotments, register).withColumn("cover", _cover())
-    return replay(screened, MOVEMENT_RULE, with_cells, lane_length)
+    screened = materialize(_screened_movements(requests, allotments, register))
+    earlier = screened.limit(0) if earlier is None else earlier
+    new, standing = screened.join(earlier, "request_id", "left_anti"), _unreversed(accepted(earlier))
+
+    undoes, party, counterparty = F.col("kind") == REVERSE, F.col("party"), F.col("counterparty")
+    flagged = flag_matches(new, standing, ["movement_id"], "stands")
+    moves = flag_matches(flagged, new.where(undoes), ["movement_id"], "is_undone").withColumns(
+        {
+            "giver": F.when(undoes, counterparty).otherwise(party),
+            "taker": F.when(undoes, party).otherwise(counterparty),
+            "cover": _cover(),
+            "movement": F.when(F.col("is_undone"), F.col("movement_id")),
+            "undoes": undoes,
+        }
+    )
+    remaining = _balances(allotments, standing).select("issue_id", F.col("national_id").alias("giver"), "remaining")
+    moves = lookup(moves, remaining, ["issue_id", "giver"]).withColumn("opening", or_zero("remaining"))
+    status = F.when(F.col("status") != INSUFFICIENT, F.col("status")).when(undoes, "already_used").otherwise("no_cover")
+    return settle(moves, "issue_id", wave_length).withColumn("status", status).select(*screened.columns)
 
 
 def _screened_movements(requests: DataFrame, allotments: DataFrame, register: DataFrame) -> DataFrame:
@@ -134,8 +120,6 @@ def _screened_movements(requests: DataFrame, allotments: DataFrame, register: Da
         "is_registered",
     )
     facts = lookup(facts, issues.join(withdrawals, ["symbol", "issue_id"], "left"), ["symbol", "issue_id"])
-    pool_payments = movements.where((F.col("kind") == PAYMENT) & (F.col("party") == POOL))
-    facts = flag_matches(facts, pool_payments, ["issue_id"], "pool_pays")
     may_receive = F.col("is_registered") | or_blank("counterparty").isin(POOL, FRACTIONS)
     status = (
         F.when(order == F.col("withdrawn"), ACCEPTED)
@@ -144,7 +128,7 @@ def _screened_movements(requests: DataFrame, allotments: DataFrame, register: Da
         .when(F.col("party").isNull() | ((F.col("kind") == TRANSFER) & ~may_receive), "unknown_party")
     )
     kind = F.when(order == F.col("withdrawn"), WITHDRAW).otherwise(F.col("kind"))
-    return facts.withColumns({"status": status, "kind": kind}).select(*MOVEMENT, "movement_id", "pool_pays", "status")
+    return facts.withColumns({"status": status, "kind": kind}).select(*MOVEMENT, "movement_id", "status")
 
 
 def _unreversed(done: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 """The tables that the ledger jobs write.
 
-Most follow from the register and the whole request log and are replaced whole, so no run can apply a request twice.
-Allotments and closings are events: once stored, they are never worked out again.
+Decisions, bookings, allotments and closings are journals: what is once stored in them is never worked out again. The
+other tables follow from those and the register, and are replaced whole.
 """
 
 from tallyhouse.sources.warehouse import Table
 
+# The status of every request that has been seen, and the entries by which transfers have changed the register.
+HOLDER_EDITS = Table("holder_edit_decisions")
+TRANSFER_DECISIONS = Table("transfer_decisions")
+CHANGE_DECISIONS = Table("transfer_change_decisions")
+RIGHTS_DECISIONS = Table("rights_decisions")
+BOOKINGS = Table("transfer_bookings")
+
 # Transfers as they were requested.
 SHARE_BALANCES = Table("share_balances")
 SHARE_STATEMENTS = Table("share_statements")
@@ -16,8 +23,7 @@ RESTATED_TRANSFERS = Table("restated_transfers")
 RESTATED_BALANCES = Table("restated_balances")
 REFUSED_CHANGES = Table("refused_changes")
 
-# Each company's newest register after additions, renames and deletions.
-HOLDER_LISTS = Table("holder_lists")
+# The additions, renames and deletions that would have damaged the register.
 REFUSED_EDITS = Table("refused_holder_edits")
 
 # Rights issues.

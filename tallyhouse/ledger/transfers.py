@@ -1,57 +1,44 @@
 """Share transfers: a party sells a quantity to a counterparty, unless that would overdraw the party."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.exact import or_zero, quotient
+from tallyhouse.functions.exact import quotient
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.requests import for_both_parties, lacks_quantity, requests_of_kind
+from tallyhouse.operators.balances import settle
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import hour_block, running_totals
-from tallyhouse.operators.replay import ACCEPTED, LANE_LENGTH, REQUEST_ORDER, Rule, cell, replay, touching
+from tallyhouse.operators.ordered import running_totals
+from tallyhouse.operators.replay import REQUEST_ORDER, WAVE_LENGTH
 
+TRANSFER = "transfer"
 TRANSFER_COLUMNS = ("request_id", "symbol", "requested_at", "party", "counterparty", "quantity", "amount")
 
 
 def transfer_requests(requests: DataFrame) -> DataFrame:
     """Each transfer request once, with the ``TRANSFER_COLUMNS``."""
-    return requests_of_kind(requests, ["transfer"], "party", "counterparty", "quantity", "amount").drop("kind")
+    return requests_of_kind(requests, [TRANSFER], "party", "counterparty", "quantity", "amount").drop("kind")
 
 
-def _move_shares(transfer: dict, cells: dict) -> dict:
-    if transfer["quantity"] > cells["holder", transfer["party"]]:
-        return {"status": "insufficient"}
-    cells["holder", transfer["party"]] -= transfer["quantity"]
-    cells["holder", transfer["counterparty"]] += transfer["quantity"]
-    return {"status": ACCEPTED}
-
-
-TRANSFER_RULE = Rule("symbol", "status string", _move_shares)
-
-
-def decide_transfers(transfers: DataFrame, opening: DataFrame, lane_length: int = LANE_LENGTH) -> DataFrame:
+def decide_transfers(transfers: DataFrame, opening: DataFrame, wave_length: int = WAVE_LENGTH) -> DataFrame:
     """Give each transfer its status.
 
     A transfer is refused as bad_quantity, unknown_party or insufficient. It then changes nothing and later ones go on.
     """
     is_unknown = F.col("party_shares").isNull() | F.col("counterparty_shares").isNull()
-    screened = for_both_parties(transfers, opening, "symbol", "shares").withColumn(
-        "status", F.when(lacks_quantity(), "bad_quantity").when(is_unknown, "unknown_party")
+    moves = for_both_parties(transfers, opening, "symbol", "shares").select(
+        *transfers.columns,
+        F.col("party").alias("giver"),
+        F.col("counterparty").alias("taker"),
+        F.col("quantity").alias("cover"),
+        F.col("party_shares").alias("opening"),
+        F.when(lacks_quantity(), "bad_quantity").when(is_unknown, "unknown_party").alias("status"),
     )
-
-    def with_cells(batch: DataFrame, done: DataFrame) -> DataFrame:
-        moved = statement(done).groupBy(*HOLDER).agg(F.sum("signed_quantity").alias("moved"))
-        return touching(
-            for_both_parties(batch, moved, "symbol", "moved"),
-            cell("holder", "party", F.col("party_shares") + or_zero("party_moved"), need=F.col("quantity")),
-            cell("holder", "counterparty", F.col("counterparty_shares") + or_zero("counterparty_moved"), need=F.lit(0)),
-        )
-
-    return replay(screened, TRANSFER_RULE, with_cells, lane_length).drop("party_shares", "counterparty_shares")
+    return settle(moves, "symbol", wave_length).select(*transfers.columns, "status")
 
 
-def statement(transfers: DataFrame) -> DataFrame:
-    """Each transfer as one line for its seller, with a negative quantity, and one for its buyer."""
+def both_holders() -> Column:
+    """Generator: a transfer's seller and its buyer, each with the other_party and their signed_quantity."""
     lines = [
         F.struct(
             F.col(holder).alias("national_id"),
@@ -60,14 +47,19 @@ def statement(transfers: DataFrame) -> DataFrame:
         )
         for holder, other, sign in (("party", "counterparty", -1), ("counterparty", "party", 1))
     ]
-    return transfers.select("symbol", "request_id", "requested_at", "amount", F.inline(F.array(*lines)))
+    return F.inline(F.array(*lines))
+
+
+def statement(transfers: DataFrame) -> DataFrame:
+    """Each transfer as one line for its seller, with a negative quantity, and one for its buyer."""
+    return transfers.select("symbol", "request_id", "requested_at", "amount", both_holders())
 
 
 def balances_after(transfers: DataFrame, opening: DataFrame) -> DataFrame:
     """The seller_shares and buyer_shares just after each of the accepted transfers, by request_id."""
     quantity = F.col("signed_quantity")
     moved = F.when(F.col("national_id") == F.col("other_party"), 0).otherwise(quantity)
-    lines = running_totals(statement(transfers), HOLDER, hour_block("requested_at"), REQUEST_ORDER, {"moved": moved})
+    lines = running_totals(statement(transfers), HOLDER, None, REQUEST_ORDER, {"moved": moved})
     balance = F.col("shares") + F.col("moved")
     return (
         lookup(lines, opening, HOLDER)

@@ -1,19 +1,15 @@
 """Deciding requests whose outcome depends on the outcome of earlier ones.
 
-Whether a transfer overdraws its seller depends on which earlier transfers were refused, which no running sum can
-express. Such requests are replayed in order, in independent *lanes* of bounded length:
-
-1. A book (a company, a rights issue) is one lane if it is short enough.
-2. A longer book is split into groups of requests that compete for no state, directly or through other requests.
-   A balance that covers everything asked of it ties nothing together, however many requests touch it.
-3. A group that is still too long is cut in half by time. The halves are decided one after the other, each starting
-   again at step 1, and the shorter a period, the more it falls apart.
+The state of a book (a company, a rights issue) is a set of named *cells*. Requests that share no cell, directly or
+through other requests, are independent, so each book falls apart into *lanes* that are replayed side by side. A lane is
+taken in *waves* of bounded length. A wave is sent each cell that it touches once, and hands the closing values on.
 
 The outcome is always that of replaying the whole book in one go.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -22,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions import named
-from tallyhouse.functions.exact import wide
+from tallyhouse.functions.exact import quotient
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
@@ -31,36 +26,33 @@ from tallyhouse.sources.scratch import materialize
 
 REQUEST_ORDER = ("requested_at", "request_id")
 ACCEPTED = "accepted"
-LANE_LENGTH = 500_000
+WAVE_LENGTH = 500_000
+ROWS_PER_BATCH = 4096
 
 
 @dataclass(frozen=True)
 class Rule:
     """How one kind of request is decided.
 
-    ``decide(request, cells)`` returns the request's ``outcome`` columns as a dict and updates ``cells``, the values
-    of the state by (kind, key as text). It may use only cells that it or an earlier request has declared.
+    ``touching(requests, state)`` adds the array ``cells``: the names of all that a request may read or change, given
+    the state as it stands. ``decide(request, cells)`` returns the request's ``outcome`` columns as a dict and updates
+    ``cells``, the values by name. A cell that has never had a value is absent.
     """
 
     book: str
     outcome: str
-    decide: Callable[[dict[str, Any], dict[tuple[str, str], Any]], dict[str, Any]]
-
+    touching: Callable[[DataFrame, DataFrame], DataFrame]
+    decide: Callable[[dict[str, Any], dict[str, Any]], dict[str, Any]]
 
-def cell(kind: str, key: str, value: Column, need: Column | None = None) -> Column:
-    """Declare one piece of a book's state that a request reads or changes, unless the column ``key`` is null.
 
-    For a balance, ``need`` is the most that the request can take from it or be refused for lacking. If the balance
-    covers the needs of a whole batch, its requests may be decided apart, each seeing only some of the others.
-    """
-    claim = (F.lit(1), F.lit(0)) if need is None else (need, value)
-    fields = {"kind": F.lit(kind), "key": F.col(key).cast("string"), "value": value}
-    return F.struct(*named(fields | {"need": claim[0].cast("bigint"), "supply": claim[1].cast("bigint")}))
+def cell(kind: str, key: str) -> Column:
+    """The name ``<kind>:<key>`` of a cell, or null where the column ``key`` is."""
+    return F.concat(F.lit(f"{kind}:"), F.col(key).cast("string"))
 
 
-def touching(requests: DataFrame, *cells: Column) -> DataFrame:
-    """Attach the cells that each request touches."""
-    return requests.withColumn("cells", F.filter(F.array(*cells), lambda touched: touched["key"].isNotNull()))
+def with_cells(requests: DataFrame, *cells: Column | str) -> DataFrame:
+    """Attach the cells that each request touches. At least one must not be null."""
+    return requests.withColumn("cells", F.array_compact(F.array(*cells)))
 
 
 def accepted(decisions: DataFrame) -> DataFrame:
@@ -73,79 +65,69 @@ def refused(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("status") != ACCEPTED)
 
 
-def replay(
-    requests: DataFrame,
-    rule: Rule,
-    with_cells: Callable[[DataFrame, DataFrame], DataFrame],
-    lane_length: int = LANE_LENGTH,
-) -> DataFrame:
+def replay(requests: DataFrame, rule: Rule, state: DataFrame, wave_length: int = WAVE_LENGTH) -> DataFrame:
     """Decide, in request order, the requests whose ``status`` is still null, and return all with their outcome.
 
-    ``with_cells(batch, done)`` returns a batch of requests ``touching`` their cells, each valued as it stands after
-    the accepted requests ``done``. No lane exceeds ``lane_length``.
+    ``state`` has the opening ``value`` of each book's ``cell``. No task gets more than ``wave_length`` requests of one
+    lane.
     """
-    outcome = StructType.fromDDL(rule.outcome)
     requests = materialize(requests)
-    unset = {field.name: F.lit(None).cast(field.dataType) for field in outcome if field.name != "status"}
-    screened_out = requests.where(F.col("status").isNotNull()).withColumns(unset)
-    undecided = requests.where(F.col("status").isNull()).drop("status")
-
-    decided, pending = screened_out.limit(0), [undecided]
-    while pending:
-        batch = with_cells(pending.pop(), accepted(decided)).select(*undecided.columns, "cells")
-        ready, crowded = _split_by_length(batch.withColumn("lane", F.xxhash64(rule.book)), lane_length)
-        if crowded is not None:
-            untangled, crowded = _split_by_length(_independent_lanes(crowded, rule.book), lane_length)
-            ready = ready.unionByName(untangled)
-        decided = decided.unionByName(materialize(_decide_lanes(ready, rule, outcome)))
-        if crowded is not None:
-            pending += [half.select(*undecided.columns) for half in reversed(_halves(crowded.drop("cells")))]
-    return decided.unionByName(screened_out)
-
-
-def _split_by_length(requests: DataFrame, lane_length: int) -> tuple[DataFrame, DataFrame | None]:
-    too_long = requests.groupBy("lane").count().where(F.col("count") > lane_length)
-    if too_long.isEmpty():
-        return requests, None
-    return lookup(requests, too_long, "lane", "left_anti"), materialize(lookup(requests, too_long, "lane", "left_semi"))
-
-
-def _independent_lanes(requests: DataFrame, book: str) -> DataFrame:
-    """Requests and cells are known by a hash here. A collision only joins two lanes, which changes no outcome."""
-    node = F.xxhash64("request_id")
-    touches = requests.select(book, node.alias("node"), F.inline("cells")).select(
-        "node", F.xxhash64(book, "kind", "key").alias("neighbour"), "need", "supply"
+    pending = requests.where(F.col("status").isNull()).drop("status")
+    fields = StructType.fromDDL(rule.outcome)
+    if pending.isEmpty():
+        unset = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name != "status"}
+        return requests.withColumns(unset)
+    laned = _in_lanes(rule.touching(pending, state), rule.book).select(*pending.columns, "lane")
+    numbered = number_rows(laned, ["lane"], REQUEST_ORDER, "position")
+    wave_no = quotient(F.col("position") - 1, wave_length)
+    last_wave = numbered.agg(F.max(wave_no)).first()[0] or 0
+
+    outcomes, names = None, fields.names
+    for wave in range(last_wave + 1):
+        batch = rule.touching(numbered.where(wave_no == wave), state)
+        results = materialize(_decide_wave(batch, rule, state, hands_on=wave < last_wave))
+        decided = results.dropna(subset=["request_id"]).select("request_id", F.struct(*names).alias("outcome"))
+        outcomes = decided if outcomes is None else outcomes.union(decided)
+        if wave < last_wave:
+            closing = results.dropna(subset=["cell"]).select(*state.columns)
+            state = materialize(state.join(closing, [rule.book, "cell"], "left_anti").unionByName(closing))
+    outcome = {name: F.col("outcome")[name] for name in names} | {"status": F.coalesce("status", "outcome.status")}
+    return requests.join(outcomes, "request_id", "left").withColumns(outcome).drop("outcome")
+
+
+def _in_lanes(requests: DataFrame, book: str) -> DataFrame:
+    """Cells are known by a hash here. A collision only joins two lanes, which changes no outcome."""
+    anchored = requests.withColumn("node", F.xxhash64(book, F.col("cells")[0]))
+    ties = anchored.select("node", F.explode(F.transform("cells", lambda name: F.xxhash64(book, name))))
+    components = connected_components(ties.toDF("node", "neighbour"))
+    return lookup(anchored, components, "node").withColumn("lane", F.coalesce("component", "node"))
+
+
+def _decide_wave(requests: DataFrame, rule: Rule, state: DataFrame, hands_on: bool) -> DataFrame:
+    """A row for each request's outcome and, if the wave ``hands_on``, for the closing value of each of its cells."""
+    touched = requests.select("lane", rule.book, F.explode("cells").alias("cell")).distinct()
+    rows = requests.drop("cells", "requested_at").unionByName(
+        touched.join(state, [rule.book, "cell"]), allowMissingColumns=True
     )
-    is_contested = F.sum(wide("need")) > F.greatest(F.max("supply"), F.lit(0))
-    contested = touches.groupBy("neighbour").agg(is_contested.alias("is_contested")).where("is_contested")
-    components = connected_components(lookup(touches, contested, "neighbour", "left_semi"))
-    labelled = requests.withColumn("node", node).join(components, "node", "left")
-    return labelled.withColumn("lane", F.coalesce("component", "node")).drop("node", "component")
-
-
-def _halves(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    numbered = number_rows(requests, ["lane"], REQUEST_ORDER, "position")
-    sized = lookup(numbered, requests.groupBy("lane").count(), "lane")
-    is_early = F.col("position") * 2 <= F.col("count")
-    return sized.where(is_early), sized.where(~is_early)
-
-
-def _decide_lanes(requests: DataFrame, rule: Rule, outcome: StructType) -> DataFrame:
-    kept = requests.drop("lane", "cells").schema
-    outcome_schema = to_arrow_schema(outcome)
+    schema = StructType([rows.schema["request_id"], *StructType.fromDDL(rule.outcome), *state.schema]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        arriving = (row for batch in batches for row in batch.to_pylist())
+        for (_, book), lane in groupby(arriving, lambda row: (row["lane"], row[rule.book])):
+            cells = {}
+            for row in lane:
+                if row["cell"] is None:
+                    yield rule.decide(row, cells) | {"request_id": row["request_id"]}
+                else:
+                    cells[row["cell"]] = row["value"]
+            if hands_on:
+                yield from ({rule.book: book, "cell": name, "value": value} for name, value in cells.items())
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, cells = None, {}
-        for batch in batches:
-            outcomes = []
-            for request in batch.drop_columns("requested_at").to_pylist():
-                if (lane := (request["lane"], request[rule.book])) != current:
-                    current, cells = lane, {}
-                for touched in request["cells"]:
-                    cells.setdefault((touched["kind"], touched["key"]), touched["value"])
-                outcomes.append(rule.decide(request, cells))
-            added = pa.RecordBatch.from_pylist(outcomes, outcome_schema)
-            yield pa.record_batch(batch.select(kept.names).columns + added.columns, names=kept.names + outcome.names)
-
-    ordered = requests.repartition("lane").sortWithinPartitions("lane", rule.book, *REQUEST_ORDER)
-    return ordered.mapInArrow(decide, StructType(kept.fields + outcome.fields))
+        remaining = results(batches)
+        while some := list(islice(remaining, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    # Cells have no position, so they come before their lane's requests.
+    return rows.repartition("lane").sortWithinPartitions("lane", rule.book, "position").mapInArrow(decide, schema)

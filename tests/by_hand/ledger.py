@@ -188,3 +188,40 @@ class Rights:
             for party, shares in after.items():
                 pct = shares * 10_000 // sum(after.values()) / 100
                 yield symbol, party, issue, "closed", before[party], shares, pct
+
+
+def bookings(register, requests):
+    """Every holder of every booked snapshot, with the snapshot's total."""
+    holders, log = current_holders(register), restatements(register, requests)[1]
+    for symbol, own in grouped(list(transfers(register, requests)[1].values()), "symbol").items():
+        newest = max(row["snapshot_date"] for row in register if row["symbol"] == symbol)
+        starting = [row for row in register if (row["symbol"], row["snapshot_date"]) == (symbol, newest)]
+        anonymous = {tuple(row.values()): row["shares"] for row in starting if row["national_id"] is None}
+        for day in {max(t["requested_at"].date(), newest) for t in own}:
+            shares = {party: row["shares"] for (company, party), row in holders.items() if company == symbol}
+            for t in log.values():
+                if t["symbol"] == symbol and t["requested_at"].date() <= day:
+                    shares[t["party"]] -= t["quantity"]
+                    shares[t["counterparty"]] += t["quantity"]
+            total = sum(shares.values()) + sum(anonymous.values())
+            for party, held in shares.items():
+                yield symbol, day, party, holders[symbol, party]["full_name"], held, total
+
+
+def daily_run(register, requests, exchange_register):
+    """Every holder after edits, transfers, corrections and closings."""
+    lists, book = holder_lists(register, requests), Rights(register, requests)
+    maintained = [dict(zip(("symbol", "national_id", "full_name", "shares"), row), snapshot_date=0) for row in lists]
+    moved, listed = Counter(), grouped(maintained, "symbol")
+    for t in restatements(maintained, requests)[1].values():
+        moved[t["symbol"], t["party"]] -= t["quantity"]
+        moved[t["symbol"], t["counterparty"]] += t["quantity"]
+    issues, states = {symbol: issue for issue, symbol in book.live.items()}, {}
+    for symbol, issue in issues.items():
+        strangers = book.parties(issue) - {row["national_id"] for row in listed[symbol]} - {"99", "pool"}
+        states[symbol] = "unmatched" if strangers else "closed"
+    known = {row["legal_id"].rjust(10, "0") for row in exchange_register if row["legal_id"] is not None}
+    for symbol, party, name, opening, _ in lists:
+        exercised = book.balance(issues[symbol], party)[3] if states.get(symbol) == "closed" else 0
+        numbers = opening, moved[symbol, party], exercised
+        yield symbol, party, name, *numbers, sum(numbers), states.get(symbol, "none"), party.rjust(10, "0") in known

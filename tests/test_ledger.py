@@ -1,4 +1,5 @@
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,18 +8,20 @@ from pyspark.sql import functions as F
 from tallyhouse.ledger import holder_list, holders, jobs, privacy, restatement, rights, tables, transfers
 from tallyhouse.operators import replay
 from tallyhouse.operators.replay import accepted
+from tallyhouse.plans.ledger import ledger_daily_run
 from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import LEDGER_REQUESTS, PRIVATE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand import ledger as by_hand
-from tests.rows import day, private_holder, request
-from tests.support import assert_same_rows, load, tuples
+from tests.rows import day, holding, private_holder, request
+from tests.support import assert_same_rows, load, tuples, write_tables
 
 EXPECTED = {
     jobs.apply_transfers: lambda *rows: by_hand.transfers(*rows)[0],
     jobs.transfer_statement: by_hand.statements,
     jobs.restate_transfers: lambda *rows: by_hand.restatements(*rows)[0],
+    jobs.book_transfers: by_hand.bookings,
     jobs.maintain_holders: by_hand.holder_lists,
     jobs.rights_ledger: lambda *rows: by_hand.Rights(*rows).ledger(),
     jobs.rights_report_export: lambda *rows: by_hand.Rights(*rows).sheet(),
@@ -61,36 +64,64 @@ def tangled_ledger(seed, companies="PQR", per_kind=40):
     return register, requests + [request(next(ids), "add_holder", "01", symbol="nowhere", full_name="Ava")]
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, tmp_path_factory):
+    """Each job's rows on the sample and, twice, on tangled requests. They run a few at a time to fill the cores."""
+    register, requests = tangled_ledger(seed=1)
+    folder = tmp_path_factory.mktemp("tangled")
+    tangled = write_tables(folder, {"private_register": register, "ledger_requests": requests})
+
+    def run(job):
+        again = [tuples(job(spark, tangled, str(folder / job.__name__))) for _ in range(2)]
+        return tuples(job(spark, data_dir)), *again
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(run, job) for job in (ledger_daily_run, *EXPECTED)}
+
+
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_on_the_sample_tables(spark, data_dir, job):
+def test_job_on_the_sample_tables(results, data_dir, job):
     expected = EXPECTED[job](load(data_dir, "private_register"), load(data_dir, "ledger_requests"))
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(results[job].result()[0], expected)
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_on_tangled_requests_and_again(spark, make_data, warehouse_dir, job):
-    register, requests = tangled_ledger(seed=1)
-    data = make_data(private_register=register, ledger_requests=requests)
-    for _ in range(2):
-        assert_same_rows(job(spark, data, warehouse_dir), EXPECTED[job](register, requests))
+def test_job_on_tangled_requests_and_again(results, job):
+    for rows in results[job].result()[1:]:
+        assert_same_rows(rows, EXPECTED[job](*tangled_ledger(seed=1)))
+
+
+def test_the_daily_run_on_the_sample_tables_and_twice_on_tangled_requests(results, data_dir):
+    sample, *tangled = results[ledger_daily_run].result()
+    inputs = (load(data_dir, name) for name in ("private_register", "ledger_requests", "share_register"))
+    assert_same_rows(sample, by_hand.daily_run(*inputs))
+    for rows in tangled:
+        assert_same_rows(rows, by_hand.daily_run(*tangled_ledger(seed=1), []))
+
+
+@pytest.fixture
+def replayed(monkeypatch):
+    """The number of requests that each lane of each wave passes to Python."""
+    decide_wave, lengths = replay._decide_wave, []
+
+    def measured(requests, *rest, **options):
+        lengths.extend(row["count"] for row in requests.groupBy("lane").count().collect())
+        return decide_wave(requests, *rest, **options)
+
+    monkeypatch.setattr(replay, "_decide_wave", measured)
+    return lengths
 
 
 class TestBooksTooLongForOneTask:
-    LANE = 16
+    LANE = 8
 
     @pytest.fixture(autouse=True)
-    def book(self, spark, make_data, monkeypatch):
+    def book(self, spark, make_data, replayed):
         self.rows = tangled_ledger(seed=2, companies="P", per_kind=50)
         warehouse = Warehouse(spark, make_data(private_register=self.rows[0], ledger_requests=self.rows[1]))
         self.register, self.requests = warehouse.read(PRIVATE_REGISTER), warehouse.read(LEDGER_REQUESTS)
         self.opening = materialize(holders.opening_balances(self.register))
-        decide_lanes, self.lengths = replay._decide_lanes, []
-
-        def measured(requests, *rest):
-            self.lengths += [row["count"] for row in requests.groupBy("lane").count().collect()]
-            return decide_lanes(requests, *rest)
-
-        monkeypatch.setattr(replay, "_decide_lanes", measured)
+        self.lengths = replayed
         yield
         assert max(self.lengths) <= self.LANE < sum(self.lengths)
 
@@ -102,7 +133,8 @@ class TestBooksTooLongForOneTask:
     def test_restatements(self):
         applied = accepted(transfers.decide_transfers(transfers.transfer_requests(self.requests), self.opening))
         self.lengths.clear()
-        decisions = restatement.decide_changes(self.requests, applied, self.opening, self.LANE)
+        balances = transfers.daily_balances(applied, self.opening)
+        decisions = restatement.decide_changes(self.requests, applied, balances, self.LANE)
         assert_same_rows(decisions.select(*jobs.DECISION_COLUMNS), by_hand.restatements(*self.rows)[0])
 
     def test_holder_edits(self):
@@ -113,25 +145,39 @@ class TestBooksTooLongForOneTask:
 
     def test_rights(self):
         allotments = materialize(rights.allocate_rights(holders.current_holders(self.register), self.requests))
-        decisions = rights.decide_movements(self.requests, allotments, self.register, self.LANE)
+        decisions = rights.decide_movements(self.requests, allotments, self.register, wave_length=self.LANE)
         assert_same_rows(rights.rights_balances(allotments, decisions), by_hand.Rights(*self.rows).ledger())
 
 
-def test_a_holder_with_enough_cover_ties_no_requests_together(spark, make_data, monkeypatch):
-    register = [private_holder("treasury", 100), *(private_holder(str(n), 0) for n in range(20))]
-    requests = [request(n, "transfer", "treasury", str(n), 5) for n in range(20)]
-    requests += [request(100 + n, "transfer", str(n), "treasury", n) for n in range(20)]
-    warehouse = Warehouse(spark, make_data(private_register=register, ledger_requests=requests))
-    monkeypatch.setattr(replay, "_halves", lambda _: pytest.fail("the book should fall apart without being cut"))
+def assert_decided_as_by_hand(warehouse, register, requests, **options):
     decisions = transfers.decide_transfers(
         transfers.transfer_requests(warehouse.read(LEDGER_REQUESTS)),
         holders.opening_balances(warehouse.read(PRIVATE_REGISTER)),
-        lane_length=2,
+        **options,
     )
     expected = [row[:3] for row in by_hand.transfers(register, requests)[0]]
     assert_same_rows(decisions.select("request_id", "symbol", "status"), expected)
 
 
+def test_a_holder_with_enough_cover_is_not_replayed_and_ties_no_requests_together(spark, make_data, replayed):
+    register = [private_holder("treasury", 100), *(private_holder(str(n), 0) for n in range(20))]
+    requests = [request(n, "transfer", "treasury", str(n), 5) for n in range(20)]
+    requests += [request(100 + n, "transfer", str(n), "treasury", n) for n in range(20)]
+    warehouse = Warehouse(spark, make_data(private_register=register, ledger_requests=requests))
+    assert_decided_as_by_hand(warehouse, register, requests)
+    assert replayed == [1] * 5
+
+
+def test_one_short_seller_in_most_requests_is_mostly_decided_by_sums(spark, make_data, replayed):
+    rng = random.Random(3)
+    register = [private_holder("short", 60_000), *(private_holder(str(n), 50) for n in range(30))]
+    requests = [request(n, "transfer", "short", str(n % 30), rng.randint(1, 100)) for n in range(3000)]
+    requests[::300] = [request(n, "transfer", str(n % 7), "short", 3) for n in range(0, 3000, 300)]
+    warehouse = Warehouse(spark, make_data(private_register=register, ledger_requests=requests))
+    assert_decided_as_by_hand(warehouse, register, requests, wave_length=400)
+    assert max(replayed) <= 400 and sum(replayed) < len(requests) / 2
+
+
 def test_the_pool_cannot_exercise_what_it_has_passed_on_in_a_split_book(spark, make_data):
     register = [private_holder("a", 100), private_holder("b", 0), private_holder("c", 0)]
     moves = [("a", "pool", 10), ("a", "pool", 1), ("a", "pool", 1), ("pool", "b", 8), ("pool", "c", 1)]
@@ -141,7 +187,7 @@ def test_the_pool_cannot_exercise_what_it_has_passed_on_in_a_split_book(spark, m
     warehouse = Warehouse(spark, make_data(private_register=register, ledger_requests=requests))
     stored, asked = warehouse.read(PRIVATE_REGISTER), warehouse.read(LEDGER_REQUESTS)
     allotments = materialize(rights.allocate_rights(holders.current_holders(stored), asked))
-    decisions = rights.decide_movements(asked, allotments, stored, lane_length=2)
+    decisions = rights.decide_movements(asked, allotments, stored, wave_length=2)
     assert tuples(replay.refused(decisions).select("request_id", "status")) == [(9, "no_cover")]
 
 
@@ -232,7 +278,56 @@ def test_a_stopped_closing_is_finished_and_adds_shares_once(spark, small_issue,
     warehouse = Warehouse(spark, small_issue, warehouse_dir)
     for marked in (tables.ISSUES, tables.RIGHTS_MOVEMENTS):
         assert tuples(warehouse.read(marked).select("state")) == [("closed",)]
-    assert jobs.rights_report_export(spark, small_issue, warehouse_dir).isEmpty()
+    sheet = jobs.rights_report_export(spark, small_issue, warehouse_dir)
+    assert tuples(sheet.select("national_id", "exercised")) == [("001", 2), ("002", 0), ("003", 0)]
+
+
+def test_all_jobs_twice_on_one_warehouse_and_then_new_requests(spark, make_data, warehouse_dir, stop_before_commit):
+    given = {
+        "private_register": [private_holder(*row) for row in (("a", 10), ("b", 10), ("gone", 0, "Q"), (None, 3))]
+        + [private_holder("q", 1, "Q")],
+        "share_register": [holding(1, "code-a", 1, legal_id="a")],
+    }
+    requests = [
+        request(1, "capital_increase", quantity=40, choice="cash"),
+        request(2, "rights_payment", "a", quantity=10, ref_id=1),
+        request(3, "add_holder", "c", full_name="Cy"),
+        request(4, "rename_holder", "b", full_name="Bo"),
+        request(5, "drop_holder", "gone", symbol="Q"),
+        request(6, "transfer", "a", "b", 15),
+        request(7, "transfer", "a", "c", 4, on=2),
+        request(8, "rights_transfer", "b", "a", 6, ref_id=1),
+    ]
+    data = make_data(**given, ledger_requests=requests)
+    warehouse = Warehouse(spark, data, warehouse_dir)
+    in_order = (
+        jobs.allocate_rights, jobs.maintain_holders, jobs.apply_transfers, jobs.restate_transfers, jobs.book_transfers,
+        jobs.rights_ledger, jobs.close_rights_issue, jobs.sync_identity, jobs.rights_report_export, jobs.cap_table,
+    )
+    first = {job: tuples(job(spark, data, warehouse_dir)) for job in in_order}
+    register = tuples(warehouse.read(PRIVATE_REGISTER))
+    assert [(row[1], row[2], row[5]) for row in first[jobs.cap_table]] == [
+        ("", "Holder None", 3), ("a", "Holder a", 16), ("b", "Bo", 10), ("c", "Cy", 4), ("q", "Holder q", 1),
+    ]
+    assert [row[3] for row in first[jobs.rights_report_export]] == ["Holder a", "Bo"]
+    # The holder list shows the current shares, which the first round has changed since it was taken.
+    held = {row[1]: row[5] for row in first[jobs.cap_table]}
+    first[jobs.maintain_holders] = [(*row[:3], held[row[1]], row[4]) for row in first[jobs.maintain_holders]]
+    for job in in_order:
+        assert tuples(job(spark, data, warehouse_dir)) == first[job]
+        assert tuples(warehouse.read(PRIVATE_REGISTER)) == register
+
+    requests += [request(9, "amend", quantity=1, ref_id=7, on=7), request(10, "transfer", "a", "b", 16, on=8)]
+    requests += [request(11, "reverse", ref_id=8, on=8), request(12, "amend", quantity=11, ref_id=7, on=9)]
+    data = make_data(**given, ledger_requests=requests)
+    stop_before_commit("private_register")
+    with pytest.raises(InterruptedError):
+        ledger_daily_run(spark, data, warehouse_dir)
+    summary = ledger_daily_run(spark, data, warehouse_dir).where("national_id = 'a'")
+    assert tuples(summary) == [("P", "a", "Holder a", 10, -17, 10, 3, "closed", True)]
+    history = warehouse.read(PRIVATE_REGISTER).where("exchange_code = 'code-a'").select("snapshot_date", "shares")
+    assert tuples(history) == [(day(-100), 10), (day(2), 9), (day(6), 19), (day(8), 3)]
+    assert tuples(warehouse.read(tables.RIGHTS_BALANCES).select("remaining")) == [(0,), (0,), (10,)]
 
 
 def test_only_first_sign_ins_and_last_ballots_count(spark, make_data, warehouse_dir):
