@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 16
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 
 
 def every_session(sparse: DataFrame, sessions: DataFrame, entity: Sequence[str], day: str) -> DataFrame:
@@ -14,26 +15,18 @@ def every_session(sparse: DataFrame, sessions: DataFrame, entity: Sequence[str],
     ``sparse`` has at most one row per symbol, entity and day, and ``sessions`` one per symbol and day, with any facts
     about that session. ``is_own_day`` tells the original rows from the repeats.
 
-    Each row meets its symbol's calendar as one array and takes its own stretch of it, so the dense result, which is
-    far larger than the input, is never shuffled. The join is salted because adaptive execution judges skew by a
-    join's input and cannot foresee that growth.
+    The sessions are numbered, and each row is expanded into a range of numbers where its entity's hash has put it. So
+    the work is even however large one symbol is, and does not depend on the length of the calendar.
     """
     facts = [name for name in sessions.columns if name not in ("symbol", day)]
-    calendars = (
-        sessions.groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct(day, *facts))).alias("_sessions"))
-        .withColumn("_days", F.col("_sessions")[day])
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    of_symbol = Window.partitionBy("symbol")
+    numbers = {"_session": F.row_number().over(of_symbol.orderBy(day)), "_last": F.count("*").over(of_symbol)}
+    calendar = materialize(sessions.withColumns(numbers))
+
+    numbered = lookup(sparse, calendar.drop(*facts).withColumnRenamed("_session", "_own"), ["symbol", day], "inner")
+    following = F.lead("_own").over(Window.partitionBy("symbol", *entity).orderBy(day))
+    stretches = numbered.withColumn("_last", F.coalesce(following - 1, F.col("_last").cast("int"))).drop(day)
+    dense = stretches.withColumn("_session", F.explode(F.sequence("_own", "_last")))
+    return lookup(dense, calendar.drop("_last"), ["symbol", "_session"], "inner").select(
+        *sparse.drop(day).columns, day, *facts, (F.col("_session") == F.col("_own")).alias("is_own_day")
     )
-    stretches = sparse.withColumns(
-        {
-            "_next": F.lead(day).over(Window.partitionBy("symbol", *entity).orderBy(day)),
-            "_salt": F.pmod(F.hash(*entity), F.lit(SALTS)),
-        }
-    ).join(calendars, ["symbol", "_salt"])
-    start = F.array_position("_days", F.col(day)).cast("int")
-    stop = F.coalesce(F.array_position("_days", F.col("_next")).cast("int"), F.size("_days") + 1)
-    carried = [name for name in sparse.columns if name != day]
-    stretch = F.slice("_sessions", start, stop - start)
-    dense = stretches.select(*carried, F.posexplode(stretch).alias("_age", "_session"))
-    return dense.select(*carried, "_session.*", (F.col("_age") == 0).alias("is_own_day"))

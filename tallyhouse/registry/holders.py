@@ -21,7 +21,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1_000
 
 
-def _newest_report_dates(register: DataFrame) -> DataFrame:
+def newest_report_dates(register: DataFrame) -> DataFrame:
+    """The date of each symbol's newest snapshot, as ``as_of``."""
     return register.groupBy("symbol").agg(F.max("report_date").alias("as_of"))
 
 
@@ -39,7 +40,7 @@ def holder_profile(register: DataFrame) -> DataFrame:
     """The newest record of everyone who ever held a symbol, and whether they are in its newest snapshot."""
     records = first_per_key(register, ["symbol", "holder"], [F.desc("report_date")])
     is_current = F.col("report_date") == F.col("as_of")
-    return lookup(records, _newest_report_dates(register), "symbol").select(
+    return lookup(records, newest_report_dates(register), "symbol").select(
         "symbol",
         "holder",
         F.col("report_date").alias("last_seen"),
@@ -52,9 +53,10 @@ def holder_profile(register: DataFrame) -> DataFrame:
     )
 
 
-def balance_history(register: DataFrame) -> DataFrame:
-    """Each holder's shares on every report date since they first appeared. An absent holder owns nothing."""
-    return every_session(holdings(register), report_dates(register), ["holder"], "report_date").select(
+def balance_history(register: DataFrame, holder: str | None = None) -> DataFrame:
+    """Each holder's, or one's, shares on every report date since they first appeared. An absent holder owns nothing."""
+    own = register if holder is None else register.where(F.col("holder") == holder)
+    return every_session(holdings(own), report_dates(register), ["holder"], "report_date").select(
         "symbol", "holder", "report_date", F.when(F.col("is_own_day"), F.col("shares")).otherwise(0).alias("shares")
     )
 
@@ -74,7 +76,7 @@ def dormant_holders(register: DataFrame, trades: DataFrame, periods: Sequence[in
     )
     candidates = holdings(snapshot_rows(register, snapshots), "full_name", "as_of", "period_months", "cutoff")
     last_trades = (
-        lookup(trades, _newest_report_dates(register), "symbol", "inner")
+        lookup(trades, newest_report_dates(register), "symbol", "inner")
         .where(F.col("trade_date") <= F.col("as_of"))
         .select("symbol", "trade_date", both_sides("holder"))
         .groupBy("symbol", "holder")

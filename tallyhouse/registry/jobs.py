@@ -1,12 +1,16 @@
 """Jobs for listed companies. Each takes a session, the folder of delivered tables and optionally a warehouse folder."""
 
 from datetime import date
+from functools import reduce
+from operator import ge, le
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.registry import brokers, coverage, holders, identity, loading, profit, tables, traders, uploads
 from tallyhouse.registry.facts import holder_days
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import (
     BROKER_ALIASES,
     COMPANIES,
@@ -20,12 +24,18 @@ from tallyhouse.sources.warehouse import Table, Warehouse
 
 
 def _since(warehouse: Warehouse, table: Table, first_day: date | None) -> DataFrame:
-    rows = warehouse.read(table)
-    return rows.where(rows[table.dated_by] >= first_day) if first_day else rows
+    return _only(warehouse.read(table), table.dated_by, first_day)
 
 
-def _station_brokers(warehouse: Warehouse) -> DataFrame:
-    return brokers.station_brokers(warehouse.read(TRADES), warehouse.read(BROKER_ALIASES))
+def _only(rows: DataFrame, day: str, start: date | None = None, end: date | None = None, **equal) -> DataFrame:
+    """The rows of a period that have the given values. Whatever is None restricts nothing."""
+    conditions = [F.col(name) == value for name, value in equal.items() if value is not None]
+    conditions += [compare(F.col(day), bound) for compare, bound in ((ge, start), (le, end)) if bound]
+    return reduce(DataFrame.where, conditions, rows)
+
+
+def _station_brokers(warehouse: Warehouse, since: date | None = None) -> DataFrame:
+    return materialize(brokers.station_brokers(_since(warehouse, TRADES, since), warehouse.read(BROKER_ALIASES)))
 
 
 def daily_upload_validate(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -84,7 +94,7 @@ def broker_daily(
     """Store each broker's daily volumes and mean prices and its stations, for all days or those ``since`` a date."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     stations = brokers.station_daily(_since(warehouse, TRADES, since))
-    warehouse.replace(tables.BROKER_DAILY, brokers.broker_daily(stations, _station_brokers(warehouse)))
+    warehouse.replace(tables.BROKER_DAILY, brokers.broker_daily(stations, _station_brokers(warehouse, since)))
     return warehouse.read(tables.BROKER_DAILY)
 
 
@@ -107,11 +117,13 @@ def register_last_brokers(
 
 
 def dormant_holders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the holders who have not traded for 3, 6, 12, 18 or 24 months."""
+    """Store the holders who have not traded for 3, 6, 12, 18 or 24 months, and add them to the dated history."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     register = warehouse.read(SHARE_REGISTER)
     dormant = holders.dormant_holders(register, warehouse.read(TRADES))
-    warehouse.replace(tables.DORMANT_HOLDERS, dormant, scope=register.select("symbol").distinct())
+    newest = holders.newest_report_dates(register)
+    warehouse.replace(tables.DORMANT_HOLDERS, dormant, scope=newest.select("symbol"))
+    warehouse.replace(tables.DORMANT_HISTORY, warehouse.read(tables.DORMANT_HOLDERS), scope=newest)
     return warehouse.read(tables.DORMANT_HOLDERS)
 
 
@@ -130,9 +142,20 @@ def holding_age_buckets(
     return holders.holding_age_buckets(warehouse.read(tables.HOLDING_AGES))
 
 
-def ownership(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rank the holders of every snapshot, with their percentage."""
-    return holders.ownership(Warehouse(spark, data_dir, warehouse_dir).read(SHARE_REGISTER))
+def ownership(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    symbol: str | None = None,
+    holder: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Rank the holders of every snapshot, with their percentage; optionally for one symbol, holder or period."""
+    register = Warehouse(spark, data_dir, warehouse_dir).read(SHARE_REGISTER)
+    ranked = holders.ownership(_only(register, "report_date", start, end, symbol=symbol))
+    return _only(ranked, "report_date", holder=holder)
 
 
 def holder_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -140,9 +163,20 @@ def holder_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return holders.holder_profile(Warehouse(spark, data_dir, warehouse_dir).read(SHARE_REGISTER))
 
 
-def balance_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Give each holder's shares on every report date since they first appeared."""
-    return holders.balance_history(Warehouse(spark, data_dir, warehouse_dir).read(SHARE_REGISTER))
+def balance_history(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    symbol: str | None = None,
+    holder: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Give each holder's shares on every report date since their first; optionally for one symbol, holder or period."""
+    register = Warehouse(spark, data_dir, warehouse_dir).read(SHARE_REGISTER)
+    history = holders.balance_history(_only(register, "report_date", end=end, symbol=symbol), holder)
+    return _only(history, "report_date", start)
 
 
 def group_ownership(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -180,9 +214,19 @@ def trade_statement(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return traders.trade_statement(Warehouse(spark, data_dir, warehouse_dir).read(TRADES))
 
 
-def trader_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Follow each trader's running mean prices through every session."""
-    return traders.trader_activity(Warehouse(spark, data_dir, warehouse_dir).read(TRADES))
+def trader_activity(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    symbol: str | None = None,
+    holder: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Follow each trader's running mean prices through every session; optionally for one symbol, holder or period."""
+    trades = _only(Warehouse(spark, data_dir, warehouse_dir).read(TRADES), "trade_date", end=end, symbol=symbol)
+    return _only(traders.trader_activity(trades, holder), "trade_date", start)
 
 
 def intermediary_activity(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

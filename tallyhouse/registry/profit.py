@@ -7,16 +7,15 @@ are what they sold plus their closing shares at the last session's. Opening shar
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import DAYS_PER_MONTH
-from tallyhouse.functions.exact import MILLION, quotient, sum_if, wide
+from tallyhouse.functions import mixed
+from tallyhouse.functions.exact import MILLION, millions, quotient, sum_if
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.snapshots import top_per_key
 from tallyhouse.registry.facts import (
     SESSION,
-    both_sides,
     holder_days,
     holdings,
     session_totals,
@@ -33,29 +32,29 @@ STATIONS_LISTED = 4
 FEES_PER_MILLION = {"buy": 3_632, "sell": 8_800}
 
 TRADER = ["symbol", "holder"]
+SIDE_TOTALS = ("buy_volume", "sell_volume", "buy_value", "sell_value")
 RESULT = ("bought", "sold", "opening_shares", "closing_shares", "profit_millions", "profit_pct")
 
 
 def trader_pnl(trades: DataFrame, register: DataFrame) -> DataFrame:
     """Each trader's all-time profit in a symbol, with their fees, which are not deducted, and first few stations."""
     marks = _marks(trades)
-    totals = trade_legs(trades, "holder").groupBy(*TRADER).agg(*side_totals())
-    opened = lookup(totals, marks.groupBy("symbol").agg(F.min("mark").alias("opening")), "symbol")
-    used = trades.select("symbol", both_sides("holder", "station")).drop("side").dropna().distinct()
-    stations = (
-        top_per_key(used, TRADER, ["station"], STATIONS_LISTED)
+    place = F.row_number().over(Window.partitionBy(*TRADER).orderBy(F.asc_nulls_last("station")))
+    stations = F.sort_array(F.collect_list("listed")).alias("stations")
+    totals = (
+        trade_legs(trades, "holder", "station")
+        .groupBy(*TRADER, "station")
+        .agg(*side_totals())
+        .withColumn("listed", F.when(place <= STATIONS_LISTED, F.col("station")))
         .groupBy(*TRADER)
-        .agg(F.sort_array(F.collect_list("station")).alias("stations"))
+        .agg(*[F.sum(name).alias(name) for name in SIDE_TOTALS], stations)
     )
+    opened = lookup(totals, marks.groupBy("symbol").agg(F.min("mark").alias("opening")), "symbol")
     fees = [
         quotient(F.col(f"{side}_value") * rate, MILLION * MILLION).alias(f"{side}_fee_millions")
         for side, rate in FEES_PER_MILLION.items()
     ]
-    return (
-        _with_profit(opened, marks, register)
-        .join(stations, TRADER, "left")
-        .select(*TRADER, *RESULT, *fees, F.coalesce("stations", F.array()).alias("stations"))
-    )
+    return _with_profit(opened, marks, register).select(*TRADER, *RESULT, *fees, "stations")
 
 
 def trader_pnl_windows(
@@ -81,7 +80,7 @@ def trader_pnl_windows(
         .groupBy(*TRADER, "period_months")
         .agg(
             F.min("trade_date").alias("first_trade"),
-            *[sum_if(in_period, name).alias(name) for name in ("buy_volume", "sell_volume", "buy_value", "sell_value")],
+            *[sum_if(in_period, name).alias(name) for name in SIDE_TOTALS],
         )
     )
     windows = (
@@ -98,8 +97,9 @@ def trader_pnl_windows(
 
 
 def _marks(trades: DataFrame) -> DataFrame:
-    """Each session's mean price as the fraction value / volume, in a ``mark`` that sorts by date."""
-    return materialize(session_totals(trades).select(*SESSION, F.struct("trade_date", "value", "volume").alias("mark")))
+    """Each session's exact mean ``price``, in a ``mark`` that sorts by date."""
+    price = mixed.fraction(F.col("value"), F.col("volume")).alias("price")
+    return materialize(session_totals(trades).select(*SESSION, F.struct("trade_date", price).alias("mark")))
 
 
 def _with_profit(opened: DataFrame, marks: DataFrame, register: DataFrame) -> DataFrame:
@@ -116,30 +116,33 @@ def _with_profit(opened: DataFrame, marks: DataFrame, register: DataFrame) -> Da
         .withColumn("opening_shares", F.col("closing_shares") - F.col("bought") + F.col("sold"))
     )
 
-    # Over the marks' common denominator every amount is whole, so truncation is exact. Only amounts that then
-    # exceed 38 digits fall back to floating point.
-    scale = wide("opening.volume") * F.col("closing.volume")
-
-    def scaled(cash: str, shares: str, mark: str, other_mark: str):
-        stock = F.try_multiply(F.col(f"{mark}.value") * F.col(shares), F.col(f"{other_mark}.volume"))
-        return F.try_add(F.try_multiply(F.col(cash), scale), stock)
+    def worth(shares: str, mark: str, cash: str) -> Column:
+        return mixed.times(F.col(f"{mark}.price"), F.col(shares), plus=F.col(cash))
 
-    def rough(cash: str, shares: str, mark: str):
-        return F.col(cash) + F.col(f"{mark}.value").cast("double") / F.col(f"{mark}.volume") * F.col(shares)
-
-    outlay = scaled("buy_value", "opening_shares", "opening", "closing")
-    profit = F.try_subtract(scaled("sell_value", "closing_shares", "closing", "opening"), outlay)
-    rough_outlay = rough("buy_value", "opening_shares", "opening")
-    rough_profit = rough("sell_value", "closing_shares", "closing") - rough_outlay
-    return positions.withColumns(
+    outlay, proceeds = F.col("outlay"), F.col("proceeds")
+    valued = positions.withColumns(
+        {
+            "outlay": worth("opening_shares", "opening", "buy_value"),
+            "proceeds": worth("closing_shares", "closing", "sell_value"),
+        }
+    )
+    return _with_percentage(valued).withColumns(
         {
-            "profit_millions": F.coalesce(quotient(profit, scale * MILLION), (rough_profit / MILLION).cast("bigint")),
-            "profit_pct": F.when(outlay == 0, None).otherwise(
-                F.coalesce(
-                    quotient(F.try_multiply(profit, F.lit(100)), outlay),
-                    F.try_divide(rough_profit * 100, rough_outlay).try_cast("bigint"),
-                )
-            ),
-            "breaks_even": profit == 0,
+            "profit_millions": millions(mixed.truncated_difference(proceeds, outlay)),
+            "breaks_even": mixed.compare(proceeds, outlay) == 0,
         }
     )
+
+
+def _with_percentage(valued: DataFrame) -> DataFrame:
+    """Add profit_pct. Two steps of long division find the nearest whole percentage, and a comparison its side."""
+    outlay, hundredfold, nearest, multiple = map(F.col, ("outlay", "hundredfold", "nearest", "multiple"))
+    valued = valued.withColumns(
+        {"hundredfold": mixed.times(F.col("proceeds"), 100), "divisor": mixed.rough(outlay), "nearest": F.lit(0)}
+    )
+    remainder = mixed.rough(hundredfold, minus=multiple["whole"]) - multiple["part"] / multiple["of"]
+    for dividend in (mixed.rough(hundredfold), remainder):
+        valued = valued.withColumn("nearest", nearest + F.rint(F.try_divide(dividend, "divisor")).try_cast("bigint"))
+        valued = valued.withColumn("multiple", mixed.times(outlay, nearest))
+    lean = mixed.compare(hundredfold, multiple) * F.signum("divisor").cast("int")
+    return valued.withColumn("lean", lean).withColumn("profit_pct", mixed.toward_zero(nearest - 100, F.col("lean")))

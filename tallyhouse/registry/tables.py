@@ -6,6 +6,8 @@ from tallyhouse.sources.warehouse import Table
 # The uploads that were not loaded, with their verdict, and for each loaded symbol-day the upload that it came from.
 REFUSED_UPLOADS = Table("refused_uploads", key=("symbol", "received_at"))
 UPLOADED_DAYS = Table("uploaded_days", key=("symbol", "business_date"))
+# The ids of the upload files that a load has finished with.
+READ_UPLOADS = Table("read_upload_files")
 
 # Derived from the trades and the register by the jobs of the same names.
 TRADER_DAILY = Table("trader_daily", key=SESSION, dated_by="trade_date")
@@ -15,5 +17,8 @@ HOLDER_FLOW = Table("holder_flow", key=SESSION)
 DORMANT_HOLDERS = Table("dormant_holders", key=("symbol", "as_of", "period_months"))
 REGISTER_BROKERS = Table("register_last_brokers", key=("symbol", "report_date"), dated_by="report_date")
 
+# Every result of dormant_holders, by the date for which it was worked out.
+DORMANT_HISTORY = Table("dormant_holder_history", key=DORMANT_HOLDERS.key, dated_by="as_of")
+
 # The holders behind each bucket of holding_age_buckets.
 HOLDING_AGES = Table("holding_ages")

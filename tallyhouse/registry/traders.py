@@ -153,15 +153,19 @@ def trade_statement(trades: DataFrame) -> DataFrame:
     )
 
 
-def trader_activity(trades: DataFrame) -> DataFrame:
-    """Each trader on every session since their first trade, with running mean prices beside the market's."""
+def trader_activity(trades: DataFrame, holder: str | None = None) -> DataFrame:
+    """Each trader, or one, on every session since their first trade, with running mean prices beside the market's."""
+    days = holder_days(trades)
+    if holder is not None:
+        own = trades.where((F.col("buyer") == holder) | (F.col("seller") == holder))
+        days = holder_days(own).where(F.col("holder") == holder)
     so_far = Window.partitionBy("symbol", "holder").orderBy("trade_date")
     running_prices = {
         f"running_{side}_price": mean_price(F.sum(f"{side}_value").over(so_far), F.sum(f"{side}_volume").over(so_far))
         for side in ("buy", "sell")
     }
     market = session_totals(trades).select(*SESSION, mean_price("value", "volume").alias("market_price"))
-    return every_session(holder_days(trades).withColumns(running_prices), market, ["holder"], "trade_date").select(
+    return every_session(days.withColumns(running_prices), market, ["holder"], "trade_date").select(
         "symbol",
         "holder",
         "trade_date",

@@ -2,6 +2,7 @@ import os
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import Folder
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.maxMetadataStringLength": "500",
         "spark.ui.showConsoleProgress": "false",
         # Far from both UTC and the data's own zone, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The sample tables. TEST_DATA_SET picks another folder than sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.01"))
 
 
@@ -46,6 +50,19 @@ def make_data(spark, tmp_path):
     return lambda **tables: write_tables(tmp_path / f"data-{next(numbers)}", tables)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of everything that is written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Make one write to a table fail after its files are written but before they count, as a lost cluster would."""

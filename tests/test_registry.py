@@ -1,8 +1,14 @@
+import random
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from fractions import Fraction
+
+import pytest
 
 from tallyhouse.registry import jobs
 from tallyhouse.registry.identity import holder_identity_clusters
+from tallyhouse.registry.tables import DORMANT_HISTORY
 from tallyhouse.sources.tables import SHARE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand.basics import grouped, jalali_parts
@@ -70,7 +76,48 @@ def test_values_beyond_64_bits_keep_their_mean_price_and_profit(spark, make_data
     )
     assert tuples(jobs.station_daily(spark, data).select("buy_price")) == [(price,), (2 * price,)]
     profit = jobs.trader_pnl(spark, data).where("holder = 'a'").select("profit_millions", "profit_pct").first()
-    assert abs(profit.profit_millions - 10**17) <= 100 and profit.profit_pct == 100
+    assert tuple(profit) == (10**17, 100)
+
+
+def test_profit_equals_exact_fractions_at_any_size(spark, make_data):
+    rng, trades, register, expected = random.Random(0), [], [], []
+    for symbol in map(str, range(300)):
+        most, dearest = rng.choice([(3, 3), (10**6, 10**5), (10**14, 10**9)])
+        sides = (1, "a", "b"), (1, "c", "d"), (2, "c", "a"), (2, "c", "d")
+        own = [trade(*side, rng.randint(1, most), rng.randint(1, dearest), symbol) for side in sides]
+        closing = rng.randint(0, most)
+        if symbol == "0":
+            own, closing = [trade(*side, 1, price, symbol) for side, price in zip(sides, (3, 1, 10**16, 1))], 0
+        volumes, values = [t["volume"] for t in own], [t["volume"] * t["price"] for t in own]
+        outlay = values[0] + (closing - volumes[0] + volumes[2]) * Fraction(sum(values[:2]), sum(volumes[:2]))
+        profit = values[2] + closing * Fraction(sum(values[2:]), sum(volumes[2:])) - outlay
+        expected.append((symbol, int(profit / 10**6), int(100 * profit / outlay) if outlay else None))
+        trades += own
+        register.append(holding(2, "a", closing, symbol))
+    found = jobs.trader_pnl(spark, make_data(trades=trades, share_register=register)).where("holder = 'a'")
+    assert tuples(found.select("symbol", "profit_millions", "profit_pct")) == tuples(expected)
+
+
+@pytest.mark.parametrize("job", [jobs.ownership, jobs.balance_history, jobs.trader_activity])
+def test_one_symbol_holder_and_period_reach_the_scan_and_change_no_figure(spark, make_data, written_plans, job):
+    cases = [(symbol, on, holder) for symbol in "ST" for on in range(1, 6) for holder in ("ab" if on % 2 else "b")]
+    data = make_data(
+        trades=[trade(on, holder, "z", on, 100 + on, symbol) for symbol, on, holder in cases],
+        share_register=[holding(on, holder, on + ord(holder), symbol) for symbol, on, holder in cases],
+    )
+    chosen = tuples(job(spark, data, symbol="S", holder="a", start=day(2), end=day(4)))
+    assert re.search(r"PushedFilters: .*EqualTo\(symbol,S\).*LessThanOrEqual\(\w+_date", written_plans[0])
+    wanted = [row for row in tuples(job(spark, data)) if {"S", "a"} <= set(row) and {day(2), day(3), day(4)} & set(row)]
+    assert chosen == wanted != []
+
+
+def test_dormant_holders_of_an_earlier_date_stay_only_in_the_history(spark, make_data, warehouse_dir):
+    register = [holding(-100, "a", 10), holding(1, "a", 10)]
+    assert jobs.dormant_holders(spark, make_data(share_register=register), warehouse_dir).count() == 1
+    data = make_data(share_register=[*register, holding(2, "a", 20)], trades=[trade(2, "a", "b")])
+    assert jobs.dormant_holders(spark, data, warehouse_dir).isEmpty()
+    history = Warehouse(spark, data, warehouse_dir).read(DORMANT_HISTORY)
+    assert tuples(history.select("holder", "as_of")) == [("a", day(1))]
 
 
 def test_parties_of_the_sample_register(spark, data_dir):
