@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import instruments
-from tallyhouse.functions.exact import or_zero
+from tallyhouse.functions.exact import or_zero, wide
 from tallyhouse.functions.text import base_symbol, parse_integer, parse_local_time
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.feed import read_records
@@ -64,6 +64,12 @@ def distinct_fills(fills: DataFrame, *details: str) -> DataFrame:
     )
 
 
+def account_checksums(fills: DataFrame) -> DataFrame:
+    """For each account a ``checksum`` that changes when one of its deliveries is added, removed or altered."""
+    checksum = F.sum(wide(F.xxhash64(*FILL_KEY, "ts", "loaded_at")))
+    return keyed_deliveries(fills).groupBy("account").agg(checksum.alias("checksum"))
+
+
 def with_title(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """Add the base_symbol and, from ``instrument_titles``, the title of each row's symbol."""
     titled = lookup(rows.withColumn("base_symbol", base_symbol("symbol")), titles, "base_symbol")

@@ -20,9 +20,9 @@ from tallyhouse.brokerage import (
 )
 from tallyhouse.defaults import HOLIDAYS, RUN_DATE
 from tallyhouse.functions.jalali import Holidays
+from tallyhouse.office.calendar import closed_days
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
-from tallyhouse.sources.feed import sound_records
 from tallyhouse.sources.landed import files_of_kind, owned_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import COMPANIES, FILLS, LANDED_FILES, MARKET_WATCH, POSITIONS, SHARE_REGISTER
@@ -38,8 +38,12 @@ def _sheets(warehouse: Warehouse) -> DataFrame:
     return market.standing_sheets(warehouse.read(MARKET_WATCH))
 
 
+def _titles(warehouse: Warehouse) -> DataFrame:
+    return materialize(market.instrument_titles(_sheets(warehouse)))
+
+
 def _classed_fills(warehouse: Warehouse) -> DataFrame:
-    return fills.classed_fills(warehouse.read(FILLS), market.instrument_titles(_sheets(warehouse)))
+    return fills.classed_fills(warehouse.read(FILLS), _titles(warehouse))
 
 
 def _balance_records(warehouse: Warehouse) -> DataFrame:
@@ -63,21 +67,21 @@ def market_day_gaps(
 ) -> DataFrame:
     """List the days whose market sheet is missing or failed and has to be fetched again."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return market.market_day_gaps(warehouse.read(MARKET_WATCH), warehouse.read(FILLS), run_date, holidays=holidays)
+    closed = closed_days(warehouse, holidays)
+    return market.market_day_gaps(warehouse.read(MARKET_WATCH), warehouse.read(FILLS), run_date, holidays=closed)
 
 
 def fill_pages_read(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Read the feed's trade pages, store the valid records and quarantine the rest; returns all records."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    records = loading.read_trade_pages(warehouse)
-    warehouse.replace(tables.FILL_RECORDS, sound_records(records))
+    records = loading.store_trade_pages(warehouse, files_of_kind(warehouse.read(LANDED_FILES), "feed_fills"))
     return records.dropna(subset=["record_no"]).select(*RECORD_COLUMNS, F.isnull("problem").alias("is_valid"))
 
 
 def fills_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store every fill once, by trade date, with its instrument's title and asset class."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    loading.ingest_fills(warehouse, market.instrument_titles(_sheets(warehouse)))
+    loading.ingest_fills(warehouse, _titles(warehouse))
     return warehouse.read(tables.CLEAN_FILLS).drop("deliveries")
 
 
@@ -191,16 +195,17 @@ def managed_customer_turnover(spark: SparkSession, data_dir: str, warehouse_dir:
     return turnover.managed_customer_turnover(_classed_fills(warehouse), warehouse.read(COMPANIES), customers)
 
 
-def round_trip_profit(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, recompute: bool = False
-) -> DataFrame:
-    """Store each account's realised profit. Accounts that already have a result are skipped unless ``recompute``."""
+def round_trip_profit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store each account's realised profit. Only accounts whose fills differ from those behind it are worked out."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     deliveries = warehouse.read(FILLS)
-    if warehouse.exists(tables.ROUND_TRIPS) and not recompute:
-        deliveries = lookup(deliveries, warehouse.read(tables.ROUND_TRIPS), "account", "left_anti")
-    warehouse.replace(tables.ROUND_TRIPS, accounts.round_trip_profit(fills.distinct_fills(deliveries, "ts")))
-    return warehouse.read(tables.ROUND_TRIPS)
+    due = fills.account_checksums(deliveries)
+    if warehouse.exists(tables.ROUND_TRIPS):
+        due = materialize(due.join(warehouse.read(tables.ROUND_TRIPS), due.columns, "left_anti"))
+        deliveries = lookup(deliveries, due, "account", "left_semi")
+    profit = accounts.round_trip_profit(fills.distinct_fills(deliveries, "ts"))
+    warehouse.replace(tables.ROUND_TRIPS, profit.join(due, "account"))
+    return warehouse.read(tables.ROUND_TRIPS).drop("checksum")
 
 
 def account_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

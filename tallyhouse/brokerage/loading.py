@@ -6,19 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.brokerage import fills, market, positions
-from tallyhouse.brokerage.tables import CLEAN_FILLS, FILLS_WITHOUT_AMOUNTS, MARKET_SHEETS
+from tallyhouse.brokerage.tables import (
+    CLEAN_FILLS,
+    FILL_RECORDS,
+    FILLS_WITHOUT_AMOUNTS,
+    LOADED_SHEETS,
+    MARKET_SHEETS,
+    READ_TRADE_PAGES,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.feed import rejected_records, sound_records
-from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine
+from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine, unread_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import FILLS, LANDED_FILES, MARKET_WATCH, POSITIONS
 from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
 
 
 def load_market_sheets(warehouse: Warehouse) -> None:
-    """Replace each day that has a full sheet. A day with only failed downloads keeps what is stored."""
-    warehouse.replace(MARKET_SHEETS, market.standing_sheets(warehouse.read(MARKET_WATCH)))
+    """Replace each day whose last full sheet is new. A day with only failed downloads keeps what is stored."""
+    downloads = warehouse.read(MARKET_WATCH)
+    standing = market.sheet_days(downloads).dropna()
+    new = materialize(standing.subtract(warehouse.read_or_empty(LOADED_SHEETS, like=standing)))
+    on_their_days = downloads.where(F.col("sheet_date").isin(distinct_days(new, "sheet_date")))
+    warehouse.replace(MARKET_SHEETS, market.sheet_rows(on_their_days, new))
+    warehouse.replace(LOADED_SHEETS, new)
 
 
 def screen_pages(warehouse: Warehouse, kind: str, records: DataFrame) -> DataFrame:
@@ -28,10 +40,19 @@ def screen_pages(warehouse: Warehouse, kind: str, records: DataFrame) -> DataFra
     return records
 
 
-def read_trade_pages(warehouse: Warehouse) -> DataFrame:
-    """The screened records of the landed trade pages."""
-    files = files_of_kind(warehouse.read(LANDED_FILES), "feed_fills")
-    return screen_pages(warehouse, "feed_fills", fills.trade_records(files))
+def store_trade_pages(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Parse trade pages, store their valid records and quarantine the rest; returns all records."""
+    records = screen_pages(warehouse, "feed_fills", fills.trade_records(files))
+    warehouse.replace(FILL_RECORDS, sound_records(records).withColumn("received_on", F.to_date("received_at")))
+    return records
+
+
+def store_new_trade_pages(warehouse: Warehouse) -> None:
+    """``store_trade_pages`` for the landed pages that no earlier load has finished with."""
+    files = unread_files(warehouse, READ_TRADE_PAGES, files_of_kind(warehouse.read(LANDED_FILES), "feed_fills"))
+    if not warehouse.exists(READ_TRADE_PAGES) or not files.isEmpty():
+        store_trade_pages(warehouse, files)
+        warehouse.append(READ_TRADE_PAGES, files.select("file_id"))
 
 
 def read_holdings_pages(warehouse: Warehouse, landed: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -43,8 +64,8 @@ def read_holdings_pages(warehouse: Warehouse, landed: DataFrame, accounts: DataF
 
 def merge_late_fills(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Add the landed fills of the last 30 days that are not stored yet, in one commit, and return them."""
-    valid = sound_records(read_trade_pages(warehouse))
-    late = materialize(fills.late_fills(valid, warehouse.read(FILLS), run_date))
+    store_new_trade_pages(warehouse)
+    late = materialize(fills.late_fills(warehouse.read(FILL_RECORDS), warehouse.read(FILLS), run_date))
     warehouse.append(FILLS, late)
     return late
 

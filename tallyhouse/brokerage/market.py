@@ -27,15 +27,16 @@ def sheet_days(market_watch: DataFrame) -> DataFrame:
 
 def standing_sheets(market_watch: DataFrame) -> DataFrame:
     """The rows of each date's last full sheet, once each, with folded names and flags for funds and bonds."""
-    return _rows_of(market_watch, sheet_days(market_watch))
+    return sheet_rows(market_watch, sheet_days(market_watch))
 
 
 def newest_sheet(market_watch: DataFrame) -> DataFrame:
     """The ``standing_sheets`` rows of the newest date that has any."""
-    return _rows_of(market_watch, sheet_days(market_watch).dropna().orderBy(F.desc("sheet_date")).limit(1))
+    return sheet_rows(market_watch, sheet_days(market_watch).dropna().orderBy(F.desc("sheet_date")).limit(1))
 
 
-def _rows_of(market_watch: DataFrame, sheets: DataFrame) -> DataFrame:
+def sheet_rows(market_watch: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The cleaned rows of some ``sheets``, each named by its sheet_date and fetched_at."""
     rows = lookup(market_watch, sheets, ["sheet_date", "fetched_at"], "left_semi")
     title = fold("title")
     return rows.dropDuplicates(["sheet_date", "symbol", "title", "volume", "traded_value"]).select(

@@ -2,11 +2,15 @@
 
 from tallyhouse.brokerage.directory import DIMENSIONS
 from tallyhouse.brokerage.positions import ACCOUNT_DAY
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.warehouse import BUCKETS, Table
 
 # Each day's standing sheet, and the feed's valid trade records with all twenty fields.
 MARKET_SHEETS = Table("market_sheets", key=("sheet_date",), dated_by="sheet_date")
-FILL_RECORDS = Table("fill_records", key=("file_id",))
+FILL_RECORDS = Table("fill_records", key=("received_on", "file_id"), dated_by="received_on", daily_folders=True)
+
+# Which download each stored sheet is, and the ids of the trade pages whose records are stored.
+LOADED_SHEETS = Table("loaded_market_sheets", key=("sheet_date",))
+READ_TRADE_PAGES = Table("read_trade_pages")
 
 # Each fill once with its title and class, the deliveries that could not be counted, and the daily totals.
 CLEAN_FILLS = Table("clean_fills", key=("trade_date",), dated_by="trade_date", daily_folders=True)
@@ -15,10 +19,10 @@ MARKET_SHARE = Table("broker_market_share", key=("trade_date",))
 MANAGED_TURNOVER = Table("managed_turnover")
 
 # The state of each account.
-CURRENT_HOLDINGS = Table("current_holdings", key=("account",))
+CURRENT_HOLDINGS = Table("current_holdings", key=("account",), buckets=BUCKETS)
 HOLDINGS_HISTORY = Table("holdings_history", key=ACCOUNT_DAY, dated_by="position_date")
-CASH_BALANCES = Table("cash_balances", key=("account",))
-ROUND_TRIPS = Table("round_trip_profit", key=("account",))
+CASH_BALANCES = Table("cash_balances", key=("account",), buckets=BUCKETS)
+ROUND_TRIPS = Table("round_trip_profit", key=("account",), buckets=BUCKETS)
 
 # The fills behind each row of account_daily.
 ACCOUNT_FILLS = Table("account_daily_fills", dated_by="trade_date")

@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.snapshots import newer_than
-from tallyhouse.registry.tables import REFUSED_UPLOADS, UPLOADED_DAYS
-from tallyhouse.registry.uploads import ACCEPTED, UPLOAD, Uploads, read_uploads
+from tallyhouse.registry.tables import READ_UPLOADS, REFUSED_UPLOADS, UPLOADED_DAYS
+from tallyhouse.registry.uploads import ACCEPTED, REGISTER_FILE, TRADE_FILE, UPLOAD, Uploads, read_uploads
 from tallyhouse.session import run_together
+from tallyhouse.sources.landed import owned_files, unread_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import LANDED_FILES, SHARE_REGISTER, TRADES
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,9 +21,14 @@ def quarantine_refused(warehouse: Warehouse, uploads: Uploads) -> None:
 def load_uploads(warehouse: Warehouse) -> None:
     """Replace the symbol-days that accepted uploads bring, unless the same or a later upload already has.
 
-    A day is recorded as loaded only after both tables have it, so a stopped load is finished by running it again.
+    Only uploads with a file that no earlier load has read are unzipped. A day is recorded as loaded only after both
+    tables have it, and a file as read only after that, so a stopped load is finished by running it again.
     """
-    uploads = read_uploads(warehouse.read(LANDED_FILES))
+    landed = owned_files(warehouse.read(LANDED_FILES), TRADE_FILE.kind, REGISTER_FILE.kind)
+    files = unread_files(warehouse, READ_UPLOADS, landed, unit=["ref_key", "received_at"])
+    if warehouse.exists(READ_UPLOADS) and files.isEmpty():
+        return
+    uploads = read_uploads(files)
     offered = uploads.days()
     loaded = warehouse.read_or_empty(UPLOADED_DAYS, like=offered)
     days = materialize(newer_than(offered, loaded, UPLOADED_DAYS.key, "received_at"))
@@ -33,3 +39,4 @@ def load_uploads(warehouse: Warehouse) -> None:
         lambda: warehouse.replace(SHARE_REGISTER, uploads.register(days)),
     )
     warehouse.replace(UPLOADED_DAYS, days)
+    warehouse.append(READ_UPLOADS, files.select("file_id"))

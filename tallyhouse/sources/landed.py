@@ -9,7 +9,8 @@ from tallyhouse.functions import ColumnLike
 from tallyhouse.functions.text import blank_to_null
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import first_per_key
-from tallyhouse.sources.warehouse import Table
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Table, Warehouse
 
 
 def quarantine(source: str) -> Table:
@@ -17,6 +18,18 @@ def quarantine(source: str) -> Table:
     return Table(f"quarantine_{source}", key=("file_id",))
 
 
+def unread_files(warehouse: Warehouse, log: Table, files: DataFrame, unit: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The files of each ``unit`` that has a file_id which is not in ``log``. A unit's files share their received_at.
+
+    They are chosen without reading any body, and the scan then skips all that was received before the first of them.
+    """
+    if not warehouse.exists(log):
+        return files
+    unread = materialize(files.drop("body").join(warehouse.read(log), "file_id", "left_anti"))
+    earliest = F.lit(unread.agg(F.min("received_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    return lookup(files.where(F.col("received_at") >= earliest), unread, unit, "left_semi").select(*files.columns)
+
+
 def files_of_kind(landed: DataFrame, *kinds: str) -> DataFrame:
     """The landed files of the given kinds."""
     return landed.where(F.col("kind").isin(*kinds))

@@ -2,7 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from tallyhouse.brokerage import jobs, tables
+from tallyhouse.brokerage import jobs, loading, tables
 from tallyhouse.definitions import sql_definition
 from tallyhouse.plans.brokerage import brokerage_daily_run
 from tallyhouse.plans.stages import read_run_log
@@ -196,15 +196,30 @@ def test_an_older_balance_page_changes_nothing(spark, make_data, warehouse_dir):
         assert tuples(balances.select("adjusted", "credit")) == [(5, None)]
 
 
-def test_each_trip_counts_once_and_finished_accounts_are_skipped(spark, make_data, warehouse_dir):
+def test_each_trip_counts_once_and_only_unchanged_accounts_are_skipped(spark, make_data, warehouse_dir):
     trips = [
         fill(on, side, 10, value)
         for on, side, value in ((1, "Buy", 100), (2, "Sell", 110), (3, "Buy", 200), (4, "Sell", 230), (5, "Buy", 1))
     ]
-    jobs.round_trip_profit(spark, make_data(fills=trips), warehouse_dir)
-    data = make_data(fills=[*trips, fill(6, "Sell", 10, 3), fill(1, account="7001b")])
+    trips.append(fill(1, account="7001c"))
     columns = ["account", "trips", "profit", "symbols"]
-    resumed = jobs.round_trip_profit(spark, data, warehouse_dir)
-    assert tuples(resumed.select(*columns)) == [("7001a", 2, 40, ["S"]), ("7001b", 0, 0, [])]
-    recomputed = jobs.round_trip_profit(spark, data, warehouse_dir, recompute=True)
-    assert tuples(recomputed.select(*columns))[0] == ("7001a", 3, 42, ["S"])
+    first = jobs.round_trip_profit(spark, make_data(fills=trips), warehouse_dir)
+    assert tuples(first.select(*columns)) == [("7001a", 2, 40, ["S"]), ("7001c", 0, 0, [])]
+    data = make_data(fills=[*trips, fill(6, "Sell", 10, 3), fill(1, account="7001b")])
+    later = jobs.round_trip_profit(spark, data, warehouse_dir)
+    assert tuples(later.select(*columns)) == [("7001a", 3, 42, ["S"]), ("7001b", 0, 0, []), ("7001c", 0, 0, [])]
+    rewritten = Warehouse(spark, data, warehouse_dir).read(tables.ROUND_TRIPS, after_version=1)
+    assert tuples(rewritten.select("account")) == [("7001a",), ("7001b",)]
+
+
+def test_a_daily_run_parses_only_new_pages_and_writes_only_new_sheets(spark, make_data, warehouse_dir, monkeypatch):
+    parsed, parse = [], loading.fills.trade_records
+    monkeypatch.setattr(loading.fills, "trade_records", lambda files: parsed.append(files.count()) or parse(files))
+    pages = [landed("feed_fills", page(trade_record(TradeNumber=n)), received_at=at(6 - n)) for n in range(3)]
+    brokerage_daily_run(spark, make_data(landed_files=pages[:2], market_watch=sheet(1, {})), warehouse_dir)
+    data = make_data(landed_files=pages, market_watch=sheet(1, {}) + sheet(2, {}))
+    results = [tuples(brokerage_daily_run(spark, data, warehouse_dir)) for _ in range(2)]
+    assert parsed == [2, 1]
+    assert results == [tuples(brokerage_daily_run(spark, data))] * 2
+    rewritten = Warehouse(spark, data, warehouse_dir).read(tables.MARKET_SHEETS, after_version=1)
+    assert tuples(rewritten.select("sheet_date").distinct()) == [(day(2),)]

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.definitions import sql_definition
 from tallyhouse.plans.registry import WAVES, registry_refresh
 from tallyhouse.plans.stages import read_run_log
-from tallyhouse.registry import jobs
+from tallyhouse.registry import jobs, uploads
 from tallyhouse.registry.tables import REFUSED_UPLOADS
 from tallyhouse.registry.uploads import REGISTER_FILE, TRADE_FILE
 from tallyhouse.sources.archives import unzip_chunks
@@ -211,6 +211,17 @@ def test_a_stopped_load_is_finished_by_the_next(spark, make_data, warehouse_dir,
         assert tuples(warehouse.read(SHARE_REGISTER).select("holder", "shares")) == [("c", 7)]
 
 
+def test_a_load_unzips_only_uploads_with_a_new_file(spark, make_data, warehouse_dir, monkeypatch):
+    unzipped = []
+    monkeypatch.setattr(uploads, "unzip_chunks", lambda files: unzipped.append(files.count()) or unzip_chunks(files))
+    whole = upload([trade(1, "a", "b")], [holding(1, "a", 10)])
+    halves = upload([trade(2, "c", "b")], [holding(2, "c", 10)], received_at=at(5))
+    for arrived in (whole + halves[:1], whole + halves, whole + halves):
+        totals = jobs.daily_upload_load(spark, make_data(landed_files=arrived), warehouse_dir)
+    assert unzipped == [3, 2]
+    assert tuples(totals) == tuples(jobs.daily_upload_load(spark, make_data(landed_files=whole + halves)))
+
+
 def test_a_correction_refreshes_later_days_even_after_a_stop(spark, make_data, warehouse_dir, stop_before_commit):
     stored = {
         "trades": [
