@@ -1,7 +1,7 @@
 """Structured Streaming jobs over files that arrive in an inbox folder.
 
-State that a watermark can bound lives in Spark's state store. But fills come again for a month, and one account or
-company can hold most of the state, so the other streams keep theirs in the warehouse table that they maintain, which
-Spark can prune, shuffle and split like any other. Every batch can be replayed without effect, which together with the
-checkpoint makes the streams exactly-once.
+Files may be held up for any time, fills come again for a month, and one account or company can hold most of the state.
+No watermark bounds that without losing rows, so each stream keeps its state in the warehouse tables that it maintains,
+which Spark can prune, shuffle and split like any other. Every batch can be replayed without effect, which together with
+the checkpoint makes the streams exactly-once.
 """

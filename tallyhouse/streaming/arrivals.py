@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Table, Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -17,13 +18,12 @@ BACKFILL_BATCHES = 3
 
 @dataclass(frozen=True)
 class Stream:
-    """Rows of ``table`` that arrive in order of a time column, pass through ``prepare`` and go to ``handle``."""
+    """Rows of ``table`` that arrive in order of a time column and go to ``handle``."""
 
     name: str
     table: Table
     arrival_time: str
     handle: BatchHandler
-    prepare: Callable[[DataFrame], DataFrame] = lambda arrivals: arrivals
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
@@ -47,19 +47,25 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox: str | None = None, bat
 
     Without an inbox the stream is backfilled: the stored table is delivered in about equal ``batches``, in order of
     arrival, to ``streams/<name>/inbox`` in the warehouse, and the stream restarts from its checkpoint for each. A
-    checkpoint belongs to one inbox, so files that arrive after a backfill go to that folder too.
+    checkpoint belongs to one inbox, so files that arrive after a backfill go to that folder too. A later
+    backfill delivers only the rows that the inbox does not have.
     """
     folder = inbox or (warehouse.root / "streams" / stream.name / "inbox").path
 
     def drain() -> None:
-        updates = stream.prepare(read_inbox(warehouse.spark, folder, stream.table))
+        updates = read_inbox(warehouse.spark, folder, stream.table)
         writer = into_warehouse(updates, warehouse, stream.name, stream.handle)
         writer.trigger(availableNow=True).start().awaitTermination()
 
     if inbox:
         drain()
         return
-    for part in time_slices(warehouse.read(stream.table), stream.arrival_time, batches):
+    undelivered = warehouse.read(stream.table)
+    if Folder(warehouse.spark, folder).names():
+        drain()
+        delivered = warehouse.spark.read.schema(stream.table.schema).parquet(folder)
+        undelivered = materialize(undelivered.exceptAll(delivered))
+    for part in time_slices(undelivered, stream.arrival_time, batches):
         part.write.mode("append").parquet(folder)
         drain()
 

@@ -13,7 +13,7 @@ from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
 LIVE_FILLS = Table("live_fills", dated_by="trade_date", daily_folders=True)
 SKIPPED_DELIVERIES = Table("live_fills_skipped", key=("account", "ts", "trade_no", "symbol", "side", "loaded_at"))
 COUNTED_FILLS = Table("live_turnover_fills", dated_by="trade_date")
-LIVE_TURNOVER = Table("live_turnover")
+LIVE_TURNOVER = Table("live_turnover", key=("trade_date", "asset_class"))
 
 
 def turnover_measures() -> dict[str, Column]:
@@ -27,19 +27,22 @@ def _problem() -> Column:
     return F.when(~has_amounts(), "no_amounts").when(is_too_late, "too_late")
 
 
-def _unseen_fills(warehouse: Warehouse, table: Table, batch: DataFrame, titles: DataFrame) -> DataFrame:
-    """The batch's classed fills that ``table`` does not have. Only the days that the batch touches are read."""
-    usable = batch.where(_problem().isNull())
-    offered = classed_fills(usable, titles).drop("deliveries")
+def unseen_fills(warehouse: Warehouse, table: Table, deliveries: DataFrame, offered: DataFrame) -> DataFrame:
+    """The fills ``offered`` by some deliveries that ``table`` does not have. Only the days that they touch are read."""
     if not warehouse.exists(table):
         return offered
-    days = distinct_days(usable.select(F.to_date("ts").alias("trade_date")), "trade_date")
+    days = distinct_days(deliveries.select(F.to_date("ts").alias("trade_date")), "trade_date")
     return offered.join(warehouse.read(table, days), FILL_KEY, "left_anti")
 
 
+def _new_classed_fills(warehouse: Warehouse, table: Table, batch: DataFrame, titles: DataFrame) -> DataFrame:
+    usable = batch.where(_problem().isNull())
+    return unseen_fills(warehouse, table, usable, classed_fills(usable, titles).drop("deliveries"))
+
+
 def append_fills(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, label: str) -> None:
     """Append a batch's new fills with their instrument's title, and set aside the deliveries that cannot be used."""
-    fresh = _unseen_fills(warehouse, LIVE_FILLS, batch, titles).withColumn("is_fund", instruments.is_fund("title"))
+    fresh = _new_classed_fills(warehouse, LIVE_FILLS, batch, titles).withColumn("is_fund", instruments.is_fund("title"))
     skipped = batch.withColumn("problem", _problem()).dropna(subset=["problem"])
     run_together(
         warehouse.spark,
@@ -49,18 +52,22 @@ def append_fills(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, labe
 
 
 def add_turnover(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, label: str) -> None:
-    """Add a batch's new fills to the totals of the days on which they were traded, however late they come.
+    """Add a batch's new fills to the totals of the days on which they were traded, however late they come."""
+    fresh = _new_classed_fills(warehouse, COUNTED_FILLS, batch, titles)
+    add_to_totals(warehouse, LIVE_TURNOVER, COUNTED_FILLS, fresh, label)
 
-    The totals are committed before the fills are noted as counted. After a stop between the two, the label keeps the
-    replayed batch from adding to the totals again.
+
+def add_to_totals(warehouse: Warehouse, totals: Table, counted: Table, fresh: DataFrame, label: str) -> None:
+    """Add new fills to the ``turnover_measures`` of their keys in ``totals``, and note them as ``counted``.
+
+    The totals are committed first. After a stop between the two, the label keeps the replayed batch from adding to
+    the totals again.
     """
-    fresh = materialize(_unseen_fills(warehouse, COUNTED_FILLS, batch, titles))
-    measures = turnover_measures()
-    added = fresh.groupBy("trade_date", "asset_class").agg(*named(measures))
-    totals = (
-        added.unionByName(warehouse.read_or_empty(LIVE_TURNOVER, like=added))
-        .groupBy("trade_date", "asset_class")
-        .agg(*[F.sum(name).alias(name) for name in measures])
-    )
-    warehouse.overwrite(LIVE_TURNOVER, totals, label)
-    warehouse.append(COUNTED_FILLS, fresh.select(*FILL_KEY), label)
+    fresh, measures, key = materialize(fresh), turnover_measures(), list(totals.key)
+    added = fresh.groupBy(*key).agg(*named(measures))
+    if warehouse.exists(totals):
+        held = warehouse.read(totals, distinct_days(fresh, "trade_date") if totals.dated_by else None)
+        both = added.unionByName(held.join(added, key, "left_semi"))
+        added = both.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
+    warehouse.replace(totals, added, label=label)
+    warehouse.append(counted, fresh.select(*FILL_KEY), label)

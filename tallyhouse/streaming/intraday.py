@@ -1,32 +1,23 @@
-"""The dealing desk's view of the day so far, from Spark's own streaming state."""
+"""The dealing desk's view of the day so far."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.brokerage.fills import FILL_KEY, keyed_deliveries
-from tallyhouse.defaults import UTC_OFFSET_SECONDS
-from tallyhouse.functions import named
-from tallyhouse.functions.clock import to_instant, to_wall_clock
-from tallyhouse.sources.warehouse import Table
-from tallyhouse.streaming.fills import turnover_measures
+from tallyhouse.brokerage.fills import distinct_fills
+from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming.fills import add_to_totals, unseen_fills
 
-SAME_DAY_TURNOVER = Table("live_same_day_turnover", key=("trade_date", "symbol"))
+COUNTED_FILLS = Table("live_same_day_fills", dated_by="trade_date")
+SAME_DAY_TURNOVER = Table("live_same_day_turnover", key=("trade_date", "symbol"), dated_by="trade_date")
 
 
-def same_day_turnover(deliveries: DataFrame) -> DataFrame:
-    """Each instrument's running turnover from the fills that are delivered on the day of their trade.
+def add_same_day_turnover(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
+    """Add the batch's fills that were delivered on the day of their trade to each instrument's turnover.
 
-    Every poll delivers the whole day again. Those repeats come within a day, so a watermark of one day bounds the
-    state without dropping anything. Fills that come later are for the daily turnover stream to count.
+    Every poll delivers the whole day again, and a poll's file may be held up for any time. So repeats are recognised
+    by the stored keys of their day, not under a watermark, which would drop such a file. Fills that the feed itself
+    delivered on a later day are for the daily turnover stream to count.
     """
-    prompt = keyed_deliveries(deliveries).where(F.to_date("loaded_at") == F.col("trade_date"))
-    local_day = F.window("traded_at", "1 day", startTime=f"{-UTC_OFFSET_SECONDS} seconds")
-    measures = turnover_measures()
-    return (
-        prompt.withColumn("traded_at", to_instant("ts"))
-        .withWatermark("traded_at", "1 day")
-        .dropDuplicatesWithinWatermark(FILL_KEY)
-        .groupBy(local_day, "symbol")
-        .agg(*named(measures))
-        .select(F.to_date(to_wall_clock("window.start")).alias("trade_date"), "symbol", *measures)
-    )
+    prompt = batch.where(F.to_date("loaded_at") == F.to_date("ts"))
+    fresh = unseen_fills(warehouse, COUNTED_FILLS, prompt, distinct_fills(prompt))
+    add_to_totals(warehouse, SAME_DAY_TURNOVER, COUNTED_FILLS, fresh, label)

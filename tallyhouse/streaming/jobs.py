@@ -59,22 +59,12 @@ def stream_same_day_turnover(
     *,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
-    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Keep each instrument's turnover as the dealing desk sees it during the day.
-
-    The first run fixes the number of ``state_partitions`` for good; the default is one per core.
-    """
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
-    warehouse = Warehouse(session, data_dir, warehouse_dir)
-
-    def upsert(totals: DataFrame, label: str) -> None:
-        # A replayed batch has to be computed again for its state to be saved, so the label is not used to skip it.
-        warehouse.replace(intraday.SAME_DAY_TURNOVER, totals)
-
-    catch_up(warehouse, Stream("same_day", FILLS, "loaded_at", upsert, intraday.same_day_turnover), inbox, batches)
-    return Warehouse(spark, data_dir, warehouse.root.path).read(intraday.SAME_DAY_TURNOVER)
+    """Keep each instrument's turnover as the dealing desk sees it during the day."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    handle = partial(intraday.add_same_day_turnover, warehouse)
+    catch_up(warehouse, Stream("same_day", FILLS, "loaded_at", handle), inbox, batches)
+    return warehouse.read(intraday.SAME_DAY_TURNOVER)
 
 
 def stream_latest_positions(

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.brokerage.positions import newest_snapshots
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import BUCKETS, Table, Warehouse
 
-LIVE_HOLDINGS = Table("live_holdings", key=("account",))
+LIVE_HOLDINGS = Table("live_holdings", key=("account",), buckets=BUCKETS)
 
 
 def upsert_holdings(warehouse: Warehouse, batch: DataFrame, label: str) -> None:

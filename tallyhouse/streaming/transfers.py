@@ -7,12 +7,12 @@ from tallyhouse.functions.exact import sum_if
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.transfers import decide_transfers, statement, transfer_requests
 from tallyhouse.operators.replay import accepted
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import BUCKETS, Table, Warehouse, distinct_days
 
-LIVE_BALANCES = Table("live_share_balances", key=tuple(HOLDER))
+LIVE_BALANCES = Table("live_share_balances", key=tuple(HOLDER), buckets=BUCKETS)
 
 # Every request that has been seen, with its status. Those that are not accepted are the log of refusals.
-LIVE_DECISIONS = Table("live_transfer_decisions")
+LIVE_DECISIONS = Table("live_transfer_decisions", dated_by="requested_on")
 
 
 def open_balances(warehouse: Warehouse, opening: DataFrame) -> None:
@@ -30,17 +30,20 @@ def settle_transfers(warehouse: Warehouse, batch: DataFrame, label: str) -> None
     """Decide a batch's unseen transfers against the live balances, then apply the accepted ones.
 
     The decisions are committed first and the balances follow from the stored decisions, so a batch that is replayed
-    after a stop is neither decided nor applied twice.
+    after a stop is neither decided nor applied twice. A request's copies share its time, so only the decisions of the
+    batch's days are read.
     """
     balances = warehouse.read(LIVE_BALANCES)
+    unseen = transfer_requests(batch).withColumn("requested_on", F.to_date("requested_at"))
+    days = distinct_days(unseen, "requested_on")
     if not warehouse.has_commit(LIVE_DECISIONS, label):
-        arrived = transfer_requests(batch)
-        unseen = arrived.join(warehouse.read_or_empty(LIVE_DECISIONS, like=arrived), "request_id", "left_anti")
+        if warehouse.exists(LIVE_DECISIONS):
+            unseen = unseen.join(warehouse.read(LIVE_DECISIONS, days), "request_id", "left_anti")
         warehouse.append(LIVE_DECISIONS, decide_transfers(unseen, balances).withColumn("batch", F.lit(label)), label)
 
     quantity = F.col("signed_quantity")
     moved = (
-        statement(accepted(warehouse.read(LIVE_DECISIONS)).where(F.col("batch") == label))
+        statement(accepted(warehouse.read(LIVE_DECISIONS, days)).where(F.col("batch") == label))
         .groupBy(*HOLDER)
         .agg(sum_if(quantity > 0, quantity).alias("came"), sum_if(quantity < 0, -quantity).alias("went"))
     )

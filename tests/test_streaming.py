@@ -77,6 +77,20 @@ def test_the_same_day_view_remembers_fills_across_a_stop(make_data, feed, stop_b
     assert tuples(totals) == [(day(1), "S1", 2, 1000, 1000), (day(2), "S1", 1, 1000, 0)]
 
 
+def test_a_same_day_file_that_is_held_up_for_days_still_counts(make_data, feed):
+    data, seen = make_data(), fill(2)
+    for rows in ([seen, fill(6)], [fill(6)], [seen, fill(2)]):
+        totals = feed(jobs.stream_same_day_turnover, data, "fills", rows)
+    assert tuples(totals) == [(day(2), "S1", 2, 2000, 0), (day(6), "S1", 2, 2000, 0)]
+
+
+def test_a_second_backfill_delivers_only_new_rows(spark, make_data, warehouse_dir):
+    rows = [position("a", at(2), "old"), position("b", at(1), "new")]
+    for known in (rows[:1], rows):
+        held = jobs.stream_latest_positions(spark, make_data(positions=known), warehouse_dir)
+    assert held.count() == spark.read.parquet(f"{warehouse_dir}/streams/positions/inbox").count() == 2
+
+
 def test_snapshots_may_arrive_in_pieces_and_out_of_order(make_data, feed):
     data = make_data()
     for rows in (
