@@ -21,15 +21,15 @@ TASK_SCHEMA = """struct<
 STEP_DAYS = {"daily": 1, "weekly": 7}
 STEP_MONTHS = {"monthly": 1, "quarterly": 3, "yearly": 12}
 
-# Unix seconds of the years 1000 and 9000. A time outside them is a typing error, such as milliseconds.
-PLAUSIBLE_SECONDS = (-30_610_224_000, 221_845_392_000)
+# The local Unix seconds of the first and the last moment that a date can hold, in the years 1 and 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 TASK = ["symbol", "task_id"]
 
 
 def _local_date(seconds: Column) -> Column:
-    days = F.floor((seconds + UTC_OFFSET_SECONDS) / 86_400).cast("int")
-    return F.when(seconds.between(*PLAUSIBLE_SECONDS), F.date_from_unix_date(days))
+    local = F.try_add(seconds, F.lit(UTC_OFFSET_SECONDS))
+    return F.when(local.between(FIRST_SECOND, LAST_SECOND), F.date_from_unix_date(F.floor(local / 86_400).cast("int")))
 
 
 def _step(steps: dict[str, int]) -> Column:
@@ -39,15 +39,19 @@ def _step(steps: dict[str, int]) -> Column:
 def task_lines(landed: DataFrame) -> DataFrame:
     """The lines of each company's latest export as tasks, with the ``problem`` of those that cannot be used."""
     lines = read_lines(latest_files(owned_files(landed, "tasks"), ["ref_key"]))
-    tasks = lines.withColumn("task", parse_document("line", TASK_SCHEMA)).select(
+    task, times = F.col("task"), ("reminder", "deadline")
+    problem = F.coalesce(
+        F.when(task.isNull(), "invalid_json"),
+        *[F.when(task[name].isNull(), f"no_{name}") for name in ("task_id", *times)],
+        *[F.when(_local_date(task[name]).isNull(), f"{name}_beyond_any_date") for name in times],
+    )
+    return lines.withColumn("task", parse_document("line", TASK_SCHEMA)).select(
         *lines.columns,
         F.col("ref_key").alias("symbol"),
         *[f"task.{name}" for name in ("task_id", "title", "person", "repetition", "actions")],
-        *[_local_date(F.col("task")[name]).alias(f"{name}_date") for name in ("reminder", "deadline")],
-        F.when(F.col("task").isNull(), "invalid_json").alias("problem"),
+        *[_local_date(task[name]).alias(f"{name}_date") for name in times],
+        problem.alias("problem"),
     )
-    missing = [F.when(F.col(name).isNull(), f"no_{name}") for name in ("task_id", "reminder_date", "deadline_date")]
-    return tasks.withColumn("problem", F.coalesce("problem", *missing))
 
 
 def usable_tasks(lines: DataFrame) -> DataFrame:
@@ -58,7 +62,8 @@ def usable_tasks(lines: DataFrame) -> DataFrame:
 def occurrences(tasks: DataFrame, until: date) -> DataFrame:
     """Every occurrence whose reminder falls on or before ``until``.
 
-    Each is counted from the task's original dates, so a day that a short month cut comes back in a longer one.
+    Each is counted from the task's original dates, so a day that a short month cut comes back in a longer one. An
+    open-ended deadline stays at the end of the year 9999, after which there is no date.
     """
     dates = ("reminder_date", "deadline_date")
     count, days, months = F.col("occurrence_no"), F.col("days"), F.col("months")
@@ -72,7 +77,8 @@ def occurrences(tasks: DataFrame, until: date) -> DataFrame:
 
     def moved(name: str) -> Column:
         by_months = jalali.date_in_month(F.col(f"{name}_month") + months * count, F.col(f"{name}_day"))
-        return F.when(months.isNotNull(), by_months).otherwise(F.date_add(name, or_zero(days) * count))
+        by_days = F.date_add(name, or_zero(days) * count)
+        return F.least(F.when(months.isNotNull(), by_months).otherwise(by_days), F.lit(date.max))
 
     return (
         spread(begun, *TASK)

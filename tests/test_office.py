@@ -96,6 +96,20 @@ def test_month_ends_ties_between_actions_and_broken_lines(spark, make_data, ware
     assert (warehouse.read(jobs.TASK_HISTORY).count(), warehouse.read(quarantine("tasks")).count()) == (8, 3)
 
 
+def test_an_open_ended_deadline_is_listed_and_only_one_beyond_any_date_set_aside(spark, make_data, warehouse_dir):
+    reminder, last_day = (int(datetime(*parts, tzinfo=UTC).timestamp()) for parts in ((2024, 4, 25), (9999, 12, 31)))
+    lines = [
+        json.dumps({"task_id": name, "repetition": "weekly", "reminder": reminder, "deadline": deadline})
+        for name, deadline in (("open", last_day), ("beyond", 2**63 - 1))
+    ]
+    data = make_data(landed_files=[landed("tasks", "\n".join(lines), "S")])
+    for job in (jobs.expand_schedules, jobs.open_obligations):
+        listed = job(spark, data, warehouse_dir).select("task_id", "reminder_date", "deadline_date")
+        assert tuples(listed) == [("open", day(25), date.max), ("open", day(32), date.max)]
+    set_aside = Warehouse(spark, data, warehouse_dir).read(quarantine("tasks"))
+    assert tuples(set_aside.select("problem")) == [("deadline_beyond_any_date",)]
+
+
 def test_bank_balances_of_the_sample_tables(spark, data_dir):
     expected = []
     for company, year, chart, journal in books_by_hand(load(data_dir, "landed_files"), "journal"):
