@@ -3,12 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.brokerage.market import newest_sheet, standing_sheets
 from tallyhouse.defaults import HOLIDAYS, RUN_DATE
 from tallyhouse.functions.jalali import Holidays
 from tallyhouse.funds import bonds, limits, loading, portfolio, price_path, quotes, returns, tables, universe, yields
 from tallyhouse.funds.price_path import PricePlan
+from tallyhouse.office.calendar import closed_days, store_holidays
 from tallyhouse.operators.joins import flag_matches
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES, LANDED_FILES, MARKET_WATCH, POSITIONS
@@ -117,7 +119,34 @@ def target_price_path(
 ) -> DataFrame:
     """Lay out each fund's prices for a year at a target yield, beside its actual prices."""
     plan = PricePlan(start, target_pct, share_before, days_before, share_after, days_after)
-    return price_path.target_price_path(Warehouse(spark, data_dir, warehouse_dir).read(FUND_QUOTES), plan, holidays)
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    prices = warehouse.read(FUND_QUOTES).where(F.col("quote_date") >= start)
+    return price_path.target_price_path(prices, plan.for_all(prices), closed_days(warehouse, holidays))
+
+
+def price_plan_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    plans: DataFrame | None = None,
+    holidays: Holidays | None = None,
+) -> DataFrame:
+    """Store the funds' own price plans and the movable holidays, and rebuild all schedules; returns them by month.
+
+    ``plans`` has a symbol and the settings of ``target_price_path``, and replaces the stored plans of its funds.
+    ``holidays`` replaces the stored list whole. What is left out stays as it is stored.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    prices = warehouse.read(FUND_QUOTES)
+    if holidays is not None:
+        store_holidays(warehouse, holidays)
+    offered = PricePlan().for_all(prices).limit(0) if plans is None else price_path.sound_plans(plans)
+    warehouse.replace(tables.PRICE_PLANS, offered)
+    stored = warehouse.read(tables.PRICE_PLANS)
+    schedules = price_path.target_price_path(prices, stored, closed_days(warehouse))
+    warehouse.replace(tables.PRICE_SCHEDULES, schedules, scope=stored.select("symbol"))
+    return price_path.monthly_targets(warehouse.read(tables.PRICE_SCHEDULES), stored)
 
 
 def asset_mix(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

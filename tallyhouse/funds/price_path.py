@@ -1,15 +1,16 @@
 """The daily prices at which a fixed-income fund has to trade to deliver a target yield."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import HOLIDAYS
-from tallyhouse.functions import jalali, rates
+from tallyhouse.functions import jalali, named, rates
 from tallyhouse.funds.quotes import distinct_quotes
 from tallyhouse.operators.partitions import spread
+from tallyhouse.operators.snapshots import first_per_key
 
 
 @dataclass(frozen=True)
@@ -27,16 +28,45 @@ class PricePlan:
     share_after: float = 0.4
     days_after: int = 1
 
+    def for_all(self, quotes: DataFrame) -> DataFrame:
+        """A table of plans that gives this one to every quoted fund."""
+        return quotes.select("symbol").distinct().withColumns({name: F.lit(own) for name, own in asdict(self).items()})
 
-def target_price_path(quotes: DataFrame, plan: PricePlan, holidays: jalali.Holidays = HOLIDAYS) -> DataFrame:
-    """A year of target prices from each fund's first quote on or after the plan's start, beside its actual prices."""
-    prices = distinct_quotes(
-        quotes.where((F.col("final_price") > 0) & (F.col("quote_date") >= plan.start)), "final_price"
-    ).withColumnRenamed("quote_date", "plan_date")
-    starts = prices.groupBy("symbol").agg(
-        F.min("plan_date").alias("first_day"),
-        F.max("plan_date").alias("last_quoted"),
-        F.min_by("final_price", "plan_date").alias("first_price"),
+
+PLAN_COLUMNS = {
+    "start": "date",
+    "target_pct": "double",
+    "share_before": "double",
+    "days_before": "int",
+    "share_after": "double",
+    "days_after": "int",
+}
+
+
+def sound_plans(plans: DataFrame) -> DataFrame:
+    """One plan per symbol, of several the one that starts last. A setting that is null takes its default."""
+    defaults = asdict(PricePlan())
+    settings = {name: F.coalesce(name, F.lit(defaults[name])).cast(kind) for name, kind in PLAN_COLUMNS.items()}
+    complete = plans.dropna(subset=["symbol"]).select("symbol", *named(settings))
+    return first_per_key(complete, ["symbol"], [F.desc(name) for name in PLAN_COLUMNS])
+
+
+def target_price_path(quotes: DataFrame, plans: DataFrame, holidays: jalali.Holidays = HOLIDAYS) -> DataFrame:
+    """A year of target prices from each fund's first quote on or after its plan's start, beside its actual prices.
+
+    ``plans`` has one row per symbol, with the settings of a ``PricePlan``.
+    """
+    prices = distinct_quotes(quotes.where(F.col("final_price") > 0), "final_price")
+    prices = prices.withColumnRenamed("quote_date", "plan_date")
+    starts = (
+        prices.join(plans, "symbol")
+        .where(F.col("plan_date") >= F.col("start"))
+        .groupBy("symbol", *PLAN_COLUMNS)
+        .agg(
+            F.min("plan_date").alias("first_day"),
+            F.max("plan_date").alias("last_quoted"),
+            F.min_by("final_price", "plan_date").alias("first_price"),
+        )
     )
     days = (
         spread(starts, "symbol")
@@ -45,17 +75,21 @@ def target_price_path(quotes: DataFrame, plan: PricePlan, holidays: jalali.Holid
         .join(prices, ["symbol", "plan_date"], "left")
     )
 
-    # Closed days share the number of the workday before them, so their gifts are range frames over that number.
-    so_far = Window.partitionBy("symbol").orderBy("plan_date")
-    by_workday = Window.partitionBy("symbol").orderBy("workday_no")
-    earned = F.lit(1.0)
-    for share, first, last in ((plan.share_before, 0, plan.days_before - 1), (plan.share_after, -plan.days_after, -1)):
-        if first <= last:
-            earned += F.count_if(~F.col("is_workday")).over(by_workday.rangeBetween(first, last)) * share
-    accrued = days.withColumn("workday_no", F.count_if("is_workday").over(so_far)).withColumn(
-        "earned", F.when(F.col("is_workday"), earned).otherwise(0.0)
+    so_far, day_no = Window.partitionBy("symbol").orderBy("plan_date"), F.datediff("plan_date", "first_day")
+    whole_plan = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    workdays = F.collect_list(F.when(F.col("is_workday"), day_no)).over(whole_plan)
+    numbered = days.withColumns(
+        {
+            "workday_no": F.count_if("is_workday").over(so_far),
+            "workdays": F.concat(F.array(F.lit(-1)), workdays, F.array(F.lit(rates.DAYS_PER_YEAR))),
+        }
     )
-    target = rates.future_value("first_price", plan.target_pct, F.round(F.sum("earned").over(so_far), 9))
+    own = F.col("workday_no")
+    ahead = _closed_days_before(own + F.greatest("days_before", F.lit(0))) - _closed_days_before(own)
+    behind = _closed_days_before(own) - _closed_days_before(own - F.greatest("days_after", F.lit(0)))
+    earned = 1.0 + ahead * F.col("share_before") + behind * F.col("share_after")
+    accrued = numbered.withColumn("earned", F.when(F.col("is_workday"), earned).otherwise(0.0))
+    target = rates.future_value("first_price", "target_pct", F.round(F.sum("earned").over(so_far), 9))
     actual = F.when(F.col("plan_date") <= F.col("last_quoted"), F.last("final_price", ignorenulls=True).over(so_far))
     return accrued.select(
         "symbol",
@@ -64,3 +98,23 @@ def target_price_path(quotes: DataFrame, plan: PricePlan, holidays: jalali.Holid
         F.rint(target).cast("bigint").alias("target_price"),
         actual.alias("actual_price"),
     ).withColumn("price_gap", F.col("target_price") - F.col("actual_price"))
+
+
+def monthly_targets(schedules: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each plan by Jalali month: its days and workdays, and the target and gap of its last day in the month."""
+    month = (jalali.year("plan_date") * 100 + jalali.month("plan_date")).alias("jalali_month")
+    return (
+        schedules.join(plans.select("symbol", "target_pct"), "symbol")
+        .groupBy("symbol", month, "target_pct")
+        .agg(
+            F.count("*").cast("int").alias("plan_days"),
+            F.count_if("is_workday").cast("int").alias("workdays"),
+            *[F.max_by(name, "plan_date").alias(name) for name in ("target_price", "price_gap")],
+        )
+    )
+
+
+def _closed_days_before(workday_no: Column) -> Column:
+    """``workdays`` has the day numbers of a plan's workdays between those of the days just before and after it."""
+    place = F.least(F.greatest(workday_no, F.lit(0)), F.size("workdays") - 1).cast("int")
+    return F.col("workdays")[place] + 1 - place

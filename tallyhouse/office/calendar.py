@@ -5,6 +5,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import HOLIDAYS
 from tallyhouse.functions import jalali
+from tallyhouse.sources.warehouse import Table, Warehouse
+
+# The holidays besides the fixed ones. The year is null for one that recurs.
+STORED_HOLIDAYS = Table("holidays")
+
+
+def store_holidays(warehouse: Warehouse, holidays: jalali.Holidays) -> None:
+    """Replace the stored list of holidays whole."""
+    days = list(dict.fromkeys((None, *holiday)[-3:] for holiday in holidays))
+    warehouse.overwrite(STORED_HOLIDAYS, warehouse.spark.createDataFrame(days, "year int, month int, day int"))
+
+
+def closed_days(warehouse: Warehouse, fixed: jalali.Holidays = HOLIDAYS) -> jalali.Holidays:
+    """The ``fixed`` holidays and the stored ones, whose number the calendar bounds."""
+    stored = warehouse.read(STORED_HOLIDAYS).collect() if warehouse.exists(STORED_HOLIDAYS) else []
+    return [*fixed, *(tuple(part for part in holiday if part is not None) for holiday in stored)]
 
 
 def business_calendar(trades: DataFrame, holidays: jalali.Holidays = HOLIDAYS, days_ahead: int = 365) -> DataFrame:

@@ -33,8 +33,9 @@ def business_calendar(
     *,
     holidays: Holidays = HOLIDAYS,
 ) -> DataFrame:
-    """Build the business calendar for the trading history and the year ahead."""
-    return calendar.business_calendar(Warehouse(spark, data_dir, warehouse_dir).read(TRADES), holidays)
+    """Build the business calendar for the trading history and the year ahead. Stored holidays are closed too."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return calendar.business_calendar(warehouse.read(TRADES), calendar.closed_days(warehouse, holidays))
 
 
 def expand_schedules(
