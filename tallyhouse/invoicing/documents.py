@@ -10,6 +10,7 @@ from tallyhouse.functions.text import or_blank
 from tallyhouse.operators.joins import lookup
 
 BUILT = "built"
+ACCEPTED_BY_TAX_OFFICE = "SUCCESS"
 
 # The tax office's codes for how an invoice is settled, and for its subject.
 CASH, CREDIT, MIXED = 1, 2, 3
@@ -102,6 +103,17 @@ def invoice_outcomes(documents: DataFrame, refused: DataFrame) -> DataFrame:
     return built.unionByName(refused.select("invoice_id", "status"), allowMissingColumns=True)
 
 
+def is_accepted() -> Column:
+    """Whether the tax office has accepted an invoice."""
+    return parse_document("inquiry_json", INQUIRY)["status"].eqNullSafe(ACCEPTED_BY_TAX_OFFICE)
+
+
+def submission_state() -> Column:
+    """'accepted' or 'sent' for an invoice that has reached the tax office, else null."""
+    is_sent = parse_document("submit_json", SUBMISSION)["referenceNumber"] != ""
+    return F.when(is_accepted(), "accepted").when(is_sent, "sent")
+
+
 def invoice_register(invoices: DataFrame) -> DataFrame:
     """One row per invoice line, or a line 0 for an invoice without any, with the tax office's answers."""
     messages = F.transform(F.col("inquiry.data.error.message"), lambda message: F.concat(message, F.lit("\n")))

@@ -1,31 +1,22 @@
 """Invoicing jobs. Each takes a session, the folder of delivered tables and optionally a warehouse folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.invoicing import documents, numbering
+from tallyhouse.invoicing import documents, numbering, steps
 from tallyhouse.sources.tables import COMPANIES, INVOICES
-from tallyhouse.sources.warehouse import Table, Warehouse
-
-TAX_DOCUMENTS = Table("tax_documents")
-REFUSED_INVOICES = Table("refused_invoices")
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def build_invoices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a tax document for each sound invoice and the reason for each refused one; returns both as totals."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    checked = documents.check_invoices(warehouse.read(INVOICES), warehouse.read(COMPANIES))
-    warehouse.overwrite_all(
-        {TAX_DOCUMENTS: documents.tax_documents(checked), REFUSED_INVOICES: documents.refused_invoices(checked)}
-    )
-    return documents.invoice_outcomes(warehouse.read(TAX_DOCUMENTS), warehouse.read(REFUSED_INVOICES))
+    steps.build_documents(warehouse)
+    return documents.invoice_outcomes(warehouse.read(steps.TAX_DOCUMENTS), warehouse.read(steps.REFUSED_INVOICES))
 
 
 def assign_tax_ids(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Number the sound invoices that have no serial, in one commit; returns the numbers that this run gave out."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    numbered = numbering.assign_tax_ids(warehouse.read(INVOICES), warehouse.read(COMPANIES))
-    warehouse.replace(INVOICES, numbered)
+    numbered = steps.number_invoices(Warehouse(spark, data_dir, warehouse_dir))
     return numbered.select("invoice_id", "seller_id", "serial_no", "tax_id")
 
 
@@ -36,15 +27,8 @@ def audit_tax_ids(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def cancel_invoices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Carry out the open withdrawals. Copies, cleared requests and deletions are stored in one commit."""
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    invoices = warehouse.read(INVOICES)
-    withdrawals = numbering.decide_withdrawals(invoices, warehouse.read(COMPANIES))
-    copies = numbering.cancellation_invoices(withdrawals, invoices)
-    originals = numbering.cancelled_originals(withdrawals).select(*invoices.columns)
-    deleted = withdrawals.where(F.col("outcome") == "deleted").select("invoice_id")
-    warehouse.replace(INVOICES, originals.unionByName(numbering.with_new_ids(copies, invoices)), scope=deleted)
-    return numbering.withdrawal_outcomes(withdrawals, copies)
+    """Carry out the open withdrawals by deleting invoices or issuing cancellations, and store the refusals."""
+    return steps.carry_out_withdrawals(Warehouse(spark, data_dir, warehouse_dir))
 
 
 def invoice_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -3,32 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import parse_document
 from tallyhouse.functions.exact import or_zero, quotient
 from tallyhouse.functions.tax_id import TAX_ID_PATTERN, make_tax_id, tax_check_digit, tax_id_parts
-from tallyhouse.invoicing.documents import BUILT, CANCELLATION_SUBJECT, INQUIRY, check_invoices, with_fiscal_id
+from tallyhouse.invoicing.documents import BUILT, CANCELLATION_SUBJECT, check_invoices, is_accepted, with_fiscal_id
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows, running_totals
 
-ACCEPTED_BY_TAX_OFFICE = "SUCCESS"
 IDS_PER_BLOCK = 1 << 20
+# These columns tell one request to withdraw an invoice from a later one.
+WITHDRAWAL = ("invoice_id", "withdrawal", "withdrawal_at")
 
 
-def _numbered(new: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Set serial_no and tax_id on invoices that have their fiscal_id, counting on from each seller's highest serial."""
-    highest = invoices.groupBy("seller_id").agg(F.max("serial_no").alias("highest"))
+def _numbered(new: DataFrame, marks: DataFrame) -> DataFrame:
+    """Set serial_no and tax_id on invoices that have their fiscal_id, counting on from each seller's ``highest``."""
     return (
-        lookup(number_rows(new, ["seller_id"], ["sold_at", "invoice_id"], "position"), highest, "seller_id")
+        lookup(number_rows(new, ["seller_id"], ["sold_at", "invoice_id"], "position"), marks, "seller_id")
         .withColumn("serial_no", or_zero("highest") + F.col("position"))
         .withColumn("tax_id", make_tax_id("fiscal_id", "sold_at", "serial_no"))
-        .select(*invoices.columns)
     )
 
 
-def assign_tax_ids(invoices: DataFrame, companies: DataFrame) -> DataFrame:
-    """The sound invoices that had no serial number, now with one and a tax ID, numbered in order of sale."""
+def assign_tax_ids(invoices: DataFrame, companies: DataFrame, marks: DataFrame) -> DataFrame:
+    """The sound invoices that had no serial number, now with one and a tax ID, numbered in order of sale.
+
+    ``marks`` has the ``highest`` serial that each seller_id has ever had.
+    """
     unnumbered = check_invoices(invoices.where(F.col("serial_no").isNull()), companies)
-    return _numbered(unnumbered.where(F.col("status") == BUILT), invoices)
+    return _numbered(unnumbered.where(F.col("status") == BUILT), marks).select(*invoices.columns)
 
 
 def audit_tax_ids(invoices: DataFrame, companies: DataFrame) -> DataFrame:
@@ -52,20 +53,26 @@ def audit_tax_ids(invoices: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def decide_withdrawals(invoices: DataFrame, companies: DataFrame) -> DataFrame:
-    """The invoices with an open withdrawal and its ``outcome``: deleted, cancelled or refused.
+def decide_withdrawals(invoices: DataFrame, companies: DataFrame, refusals: DataFrame | None = None) -> DataFrame:
+    """The invoices with an open withdrawal and its ``outcome``: deleted, cancelled, or refused for a ``reason``.
 
-    An invoice that the tax office has accepted cannot be deleted, and only one with a tax ID can be cancelled.
+    An invoice that the tax office has accepted cannot be deleted, and only one with a tax ID can be cancelled. Earlier
+    ``refusals`` of the same request stand, even if their reason has since gone.
     """
-    is_accepted = parse_document("inquiry_json", INQUIRY)["status"].eqNullSafe(ACCEPTED_BY_TAX_OFFICE)
-    can_cancel = F.col("tax_id").isNotNull() & F.col("withdrawal_at").isNotNull() & F.col("fiscal_id").isNotNull()
     request = F.col("withdrawal")
-    return with_fiscal_id(invoices.where(request.isin("delete", "cancel")), companies).withColumn(
-        "outcome",
-        F.when((request == "delete") & ~is_accepted, "deleted")
-        .when((request == "cancel") & can_cancel, "cancelled")
-        .otherwise("refused"),
+    reason = (
+        F.when(request == "delete", F.when(is_accepted(), "already_accepted"))
+        .when(F.isnull("tax_id"), "no_tax_id")
+        .when(F.isnull("withdrawal_at"), "no_time")
+        .when(F.isnull("fiscal_id"), "unknown_seller")
     )
+    asked = with_fiscal_id(invoices.where(request.isin("delete", "cancel")), companies).withColumn("reason", reason)
+    if refusals is not None:
+        earlier = refusals.select(F.struct(*WITHDRAWAL).alias("request"), F.col("reason").alias("earlier_reason"))
+        matched = asked.withColumn("request", F.struct(*WITHDRAWAL)).join(earlier, "request", "left")
+        asked = matched.withColumn("reason", F.coalesce("earlier_reason", "reason")).select(*asked.columns)
+    outcome = F.when(F.isnotnull("reason"), "refused").when(request == "delete", "deleted").otherwise("cancelled")
+    return asked.withColumn("outcome", outcome)
 
 
 def cancelled_originals(withdrawals: DataFrame) -> DataFrame:
@@ -73,13 +80,14 @@ def cancelled_originals(withdrawals: DataFrame) -> DataFrame:
     return withdrawals.where(F.col("outcome") == "cancelled").withColumn("withdrawal", F.lit(None).cast("string"))
 
 
-def cancellation_invoices(withdrawals: DataFrame, invoices: DataFrame) -> DataFrame:
+def cancellation_invoices(withdrawals: DataFrame, marks: DataFrame) -> DataFrame:
     """A numbered copy of each cancelled invoice that refers to it, still under the original's invoice_id."""
     unsent = F.lit(None).cast("string")
     copies = cancelled_originals(withdrawals).withColumns(
         {
             "subject_code": F.lit(CANCELLATION_SUBJECT),
             "refers_to": F.col("tax_id"),
+            "copy_of": F.col("invoice_id"),
             "sold_at": F.col("withdrawal_at"),
             "issued_at": F.timestamp_add("SECOND", F.lit(1), "withdrawal_at"),
             "submit_json": unsent,
@@ -87,14 +95,14 @@ def cancellation_invoices(withdrawals: DataFrame, invoices: DataFrame) -> DataFr
             "withdrawal_at": F.lit(None).cast("timestamp_ntz"),
         }
     )
-    return _numbered(copies, invoices)
+    return _numbered(copies, marks)
 
 
 def with_new_ids(copies: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Give the copies invoice_ids of their own, after the highest one stored."""
+    """Give the copies invoice_ids of their own. They count down from below 0, where no later delivery lies."""
     counted = running_totals(copies, [], quotient("invoice_id", IDS_PER_BLOCK), ["invoice_id"], {"position": F.lit(1)})
-    highest = invoices.select(F.max("invoice_id")).scalar()
-    return counted.withColumn("invoice_id", highest + F.col("position")).drop("position")
+    lowest = invoices.select(F.least(F.min("invoice_id"), F.lit(0))).scalar()
+    return counted.withColumn("invoice_id", lowest - F.col("position")).drop("position")
 
 
 def withdrawal_outcomes(withdrawals: DataFrame, copies: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@ from collections import Counter
 from datetime import date, timedelta
 from json import JSONDecodeError, loads
 
-from tallyhouse.invoicing import jobs
+import pytest
+
+from tallyhouse.invoicing import jobs, steps
+from tallyhouse.plans.invoicing import invoice_daily_run
 from tallyhouse.sources.tables import INVOICES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.rows import at
@@ -155,7 +158,41 @@ def test_numbers_are_given_once_and_cancellations_continue_them(spark, make_data
     assert tuples(jobs.cancel_invoices(spark, data, warehouse_dir).select(*columns)) == [(4, "refused", None)]
 
     invoices = {row.invoice_id: row for row in Warehouse(spark, data, warehouse_dir).read(INVOICES).collect()}
-    assert sorted(invoices) == [1, 2, 3, 4, 6]
-    copy = invoices[6]
+    assert sorted(invoices) == [-1, 1, 2, 3, 4]
+    copy = invoices[-1]
     assert (copy.refers_to, copy.submit_json, copy.invoice_lines) == (stored_id, None, invoices[1].invoice_lines)
     assert tuples(jobs.audit_tax_ids(spark, data, warehouse_dir).select("verdict", "is_shared")) == [("ok", False)] * 4
+
+
+def test_the_daily_run_resumes_lets_refusals_stand_and_reuses_no_serial(
+    spark, make_data, warehouse_dir, stop_before_commit
+):
+    success = '{"status": "SUCCESS"}'
+    invoices = [
+        invoice(1, serial_no=1, tax_id="x", withdrawal="cancel", withdrawal_at=at(5), inquiry_json=success),
+        invoice(2, serial_no=2, submit_json='{"referenceNumber": "r"}'),
+        invoice(3, withdrawal="cancel", withdrawal_at=at(5)),
+        invoice(4, seller_id="B", withdrawal="cancel"),
+        invoice(5, seller_id="C", serial_no=9, withdrawal="delete"),
+    ]
+    sellers = [*SELLERS, SELLERS[0] | {"symbol": "C"}]
+    data = make_data(companies=sellers, invoices=invoices)
+    stop_before_commit("invoices", after=1)
+    with pytest.raises(InterruptedError):
+        invoice_daily_run(spark, data, warehouse_dir)
+    expected = [
+        (1, "cancellation", "A", 3, 981, "to_send"),
+        (1, "original", "A", 1, 981, "accepted"),
+        (2, "original", "A", 2, 981, "sent"),
+        (3, "original", "A", 4, 981, "to_send"),
+        (4, "original", "B", None, None, "refused"),
+    ]
+    assert tuples(invoice_daily_run(spark, data, warehouse_dir).drop("tax_id")) == expected
+
+    data = make_data(companies=sellers, invoices=[*invoices, invoice(6, seller_id="C")])
+    later = invoice_daily_run(spark, data, warehouse_dir)
+    assert tuples(later.drop("tax_id")) == [*expected, (6, "original", "C", 10, 981, "to_send")]
+    warehouse = Warehouse(spark, data, warehouse_dir)
+    assert tuples(warehouse.read(steps.OUTBOX).select("header.serial_no")) == [(3,), (4,), (10,)]
+    refusals = warehouse.read(steps.REFUSED_WITHDRAWALS).select("invoice_id", "reason")
+    assert tuples(refusals) == [(3, "no_tax_id"), (4, "no_tax_id")]
