@@ -17,7 +17,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.exports import FORMATS, write_export
 
 JOB_MODULES = (
-    "plans.registry", "plans.brokerage", "plans.funds", "plans.upkeep",
+    "plans.registry", "plans.brokerage", "plans.funds", "plans.ledger", "plans.invoicing", "plans.upkeep",
     "registry.jobs", "research.jobs", "ledger.jobs", "brokerage.jobs", "funds.jobs",
     "invoicing.jobs", "office.jobs", "streaming.jobs",
 )
@@ -33,11 +33,11 @@ OPTION_TYPES = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[str] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that start with (spark, data_dir)."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(import_module(f"tallyhouse.{module}"), inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
@@ -52,13 +52,14 @@ def _type_of(option: inspect.Parameter) -> type:
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one back-office job on Spark.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data", required=True, help="folder of the delivered tables")
-        command.add_argument("--warehouse", help="folder that keeps the written tables between runs")
+        if "warehouse_dir" in inspect.signature(job).parameters:
+            command.add_argument("--warehouse", help="folder that keeps the written tables between runs")
         command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the output")
         for option in _options(job):
@@ -69,9 +70,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = JOB_MODULES) -> None:
     """Run the job that the arguments name, and export or show its result."""
-    jobs = all_jobs()
+    jobs = all_jobs(modules)
     arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -80,7 +81,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         if option.name in arguments:
             value = getattr(arguments, option.name)
             options[option.name] = spark.read.parquet(value) if _type_of(option) is DataFrame else value
-    result = job(spark, arguments.data, arguments.warehouse, **options)
+    if "warehouse" in arguments:
+        options["warehouse_dir"] = arguments.warehouse
+    result = job(spark, arguments.data, **options)
     if arguments.output:
         write_export(result, arguments.output, arguments.format)
     else:

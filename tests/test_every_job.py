@@ -3,20 +3,25 @@
 import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyhouse.cli import all_jobs
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 JOBS = {name: job for name, job in all_jobs().items() if "folder" not in inspect.signature(job).parameters}
 
 
 @pytest.fixture(scope="module")
-def runs(spark, tmp_path_factory):
-    """Each job's pending row count, and the plans of all results and of everything written on the way."""
+def runs(spark, data_dir, tmp_path_factory):
+    """Each job's pending row counts on empty tables, and the plans of all results and of everything written on the way.
+
+    The jobs also run on the smallest sample with broadcasts off, which gives the plans that large tables would get.
+    """
     empty, plans, write = write_tables(tmp_path_factory.mktemp("empty"), {}), [], DataFrameWriter.parquet
+    sample = str(Path(data_dir).with_name("sf0.001"))
 
     def noted(rows: DataFrame) -> DataFrame:
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
@@ -26,17 +31,19 @@ def runs(spark, tmp_path_factory):
         noted(writer._df)
         write(writer, path)
 
-    def count_rows(job) -> int:
-        return noted(job(spark, empty)).toArrow().num_rows
+    def count_rows(job, folder: str) -> int:
+        return noted(job(spark, folder)).toArrow().num_rows
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with pytest.MonkeyPatch.context() as patch, no_broadcasts, ThreadPoolExecutor(6) as pool:
         patch.setattr(DataFrameWriter, "parquet", noting_write)
-        return {name: pool.submit(count_rows, job) for name, job in JOBS.items()}, plans
+        return {name: [pool.submit(count_rows, job, on) for on in (empty, sample)] for name, job in JOBS.items()}, plans
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_survives_empty_tables(runs, name):
-    assert (runs[0][name].result() > 0) == (name == "market_day_gaps")
+def test_job_survives_empty_tables_and_needs_no_broadcast(runs, name):
+    on_empty, _ = (count.result() for count in runs[0][name])
+    assert (on_empty > 0) == (name == "market_day_gaps")
 
 
 @pytest.mark.parametrize("step", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"])
