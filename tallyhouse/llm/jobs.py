@@ -92,7 +92,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 20, every: int = 20, scale: int = 64) -> DataFrame:
-    """For each embedding whose id is divisible by ``every``, the ``k`` others with the highest integer inner product."""
+    """For each embedding whose id is divisible by ``every``, the ``k`` others of highest integer inner product."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale)
     return search(vectors.where(F.col("id") % every == 0), vectors, k).withColumnRenamed("id", "vec_id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts, with_fields
-from tallyhouse.llm.ftrl import SPARSE_VECTOR, Ftrl, dot, probabilities, unit_vector
+from tallyhouse.llm.ftrl import SPARSE_VECTOR, Ftrl, dot, unit_vector
 from tallyhouse.llm.sampling import bounded_sample, uniform
 
 UNDETERMINED = "und"

@@ -21,11 +21,14 @@ from tallyhouse.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Node, par
 
 # The elements, ARIA roles, and words in a class or id by which pages commonly mark what surrounds their content.
 FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
-FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
+FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+)
 FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
+    consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
+    widget""".split()
 )
 # A class that starts with one of these describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}

@@ -141,8 +141,8 @@ def _own_blocks(members: DataFrame, sketches: DataFrame, block_rows: int) -> Dat
 def _outsider_tiles(members: DataFrame, labels: DataFrame, sketches: DataFrame, block_rows: int) -> DataFrame:
     """A tile for each block of the nodes outside a bucket's largest class and each block of all its nodes."""
     classed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    classes = classed.groupBy("bucket", "component").count()
-    buckets = classes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+    classes = classed.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = classes.agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
     mixed = lookup(classed, buckets.where(F.col("n") > 1), "bucket", "inner").join(sketches, "node")
 
     is_outsider = F.col("component") != F.col("main.component")

@@ -18,7 +18,7 @@ from tallyhouse.llm.trees import feature_array, fit_forest, scores, training_set
 MAX_EXAMPLES = 50_000
 REDACTION = "[SECRET]"
 
-# A private key, a quoted value, the password in a URL, an unquoted value, and a long token with a digit or inner capital.
+# A private key, a quoted value, a URL's password, an unquoted value, and a long token with a digit or inner capital.
 CANDIDATE = "|".join((
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     r"""(?<=["'])(?<=[=:>] {0,3}.)[^\s"']{6,}+(?=["'])""",
@@ -31,12 +31,12 @@ ANY_SIGN = "[-0-9=:>]|[a-z][A-Z]"
 
 # Words that are common in code, configuration and placeholders, and so unlikely in a generated secret.
 DICTIONARY = tuple(
-    """access account admin api app auth base build cache change class client code com config connect content create data
-    default demo dev dummy email environ error event example fake false field file final form get handler here host html
-    http index info insert item key lib list load local login mail main manager message model name net new none null
-    number object option org page pass path placeholder port private project public read redacted replace report request
-    required response result root sample secret self server service session set source string system table test text
-    the this time todo token true type update url user usr value version view with word write www your""".split()
+    """access account admin api app auth base build cache change class client code com config connect content create
+    data default demo dev dummy email environ error event example fake false field file final form get handler here host
+    html http index info insert item key lib list load local login mail main manager message model name net new none
+    null number object option org page pass path placeholder port private project public read redacted replace report
+    request required response result root sample secret self server service session set source string system table test
+    text the this time todo token true type update url user usr value version view with word write www your""".split()
 )
 # How the tokens of well-known issuers begin.
 ISSUER_PREFIX = r"^(?:A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|sk-|xox[abprs]-|-----BEGIN)"

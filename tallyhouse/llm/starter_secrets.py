@@ -19,7 +19,9 @@ LOCK_PATHS = ("package-lock.json", "yarn.lock", "go.sum", "dist/<l5>.min.js")
 
 KEY_NAMES = ("token", "api_key", "apiKey", "secret", "client_secret", "access_token", "auth", "credential", "key")
 PASSWORD_NAMES = ("password", "db_password", "passwd", "pwd", "passphrase")
-DIGEST_NAMES = ("commit", "sha1", "sha256", "md5", "checksum", "digest", "etag", "revision", "request_id", "uuid", "hash")
+DIGEST_NAMES = (
+    "commit", "sha1", "sha256", "md5", "checksum", "digest", "etag", "revision", "request_id", "uuid", "hash",
+)
 OTHER_NAMES = ("<l4>", "<l7>", "<l3>_<l5>", "name", "value", "title")
 
 RANDOM = ("<h32>", "<h40>", "<h64>", "<H32>", "<H40>", "<m20>", "<m32>", "<m48>", "<C24>", "<b40>", "<b43>=", "<b22>==")
@@ -39,9 +41,10 @@ STAND_INS = (
 ORDINARY = (
     "<l7>", "<l12>", "<U1><l9>", "<U9>", "<l14><d2>", "<U1><l15><d4>", "<l5>.<d2>", "<l16>.<d2>", "<U16>.<d2>",
     "<l4><d1>.<l7>.com", "<U4><d1>.<U7>.COM", "<l5>.<l6>@<l6>.org", "www.<l8>.org/<l4>/<d4>/index.html",
-    "<d8>", "<d16>", "<d19>", "<d4>-<d4>-<d4>-<d4>", "<d3>.<d3>.<d2>.<d3>", "20<d2>-0<n1>-1<d1>T1<d1>", "v<d1>.<d2>.<d1>",
-    "getUserAccountName", "HttpRequestHandler<d1>", "<l5><U1><l6><U1><l5>", "<l6>_<l5>_<l4>_v<d1>", "<U5>_<U4>_<U5>_<d2>",
-    "/usr/local/lib/<l6><d1>.<d2>", "<l6>-<l5>-<d1>.<d2>.<d1>.tar.gz", "report_20<d2>_final_<l4>.pdf",
+    "<d8>", "<d16>", "<d19>", "<d4>-<d4>-<d4>-<d4>", "<d3>.<d3>.<d2>.<d3>", "20<d2>-0<n1>-1<d1>T1<d1>",
+    "v<d1>.<d2>.<d1>", "getUserAccountName", "HttpRequestHandler<d1>", "<l5><U1><l6><U1><l5>", "<l6>_<l5>_<l4>_v<d1>",
+    "<U5>_<U4>_<U5>_<d2>", "/usr/local/lib/<l6><d1>.<d2>", "<l6>-<l5>-<d1>.<d2>.<d1>.tar.gz",
+    "report_20<d2>_final_<l4>.pdf",
 )
 LONG_RUNS = ("<d90>", "<d300>", "<l150><d1>", "<l1>." * 150 + "<d1>", "<l6>/" * 30 + "<d4>", "<l4>-" * 40 + "<d2>")
 
@@ -85,8 +88,5 @@ def _bare(names: tuple[str, ...]) -> list[str]:
 
 
 def _leading_up(names: tuple[str, ...], forms: tuple[str, ...]) -> list[str]:
-    return [f"<l5> <l3> {form.format(spelling)}" for name in names for spelling in (name, _upper(name)) for form in forms]
-
-
-def _upper(name: str) -> str:
-    return name.upper().replace("<L", "<U")
+    spellings = [spelling for name in names for spelling in (name, name.upper().replace("<L", "<U"))]
+    return [f"<l5> <l3> {form.format(spelling)}" for spelling in spellings for form in forms]

@@ -1,6 +1,6 @@
 """Filling text templates with random characters in SQL, for the examples that the scanners start out with.
 
-``<d4>`` in a template stands for four characters from the alphabet ``d``. What is drawn depends only on the row's ``id``.
+``<d4>`` in a template stands for four characters from the alphabet ``d``. The draw depends only on the row's ``id``.
 """
 
 import json

@@ -94,7 +94,9 @@ def test_one_language_or_none_to_learn(spark, lang, expected):
         (jobs.document_languages, "documents", "lang", "lang_pred", 1, 3),
     ],
 )
-def test_held_out_rows_are_predicted_and_never_learned(spark, data_dir, tmp_path, job, table, truth, guess, remainder, folds):
+def test_held_out_rows_are_predicted_and_never_learned(
+    spark, data_dir, tmp_path, job, table, truth, guess, remainder, folds
+):
     known = {row["doc_id"]: row[truth] for row in load(data_dir, table) if row[truth] is not None}
     found = in_order(job(spark, data_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % folds == remainder) for row in found)

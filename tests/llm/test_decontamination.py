@@ -60,7 +60,8 @@ def test_reordered_edited_and_buried_items_are_caught_and_the_rest_left(spark):
     docs, benchmark = frame(spark, leaky + clean, "leaks", "row"), spark.createDataFrame(rows, ITEMS)
 
     found = [row["leaks"] for row in in_order(find_leaks(docs, benchmark))]
-    assert [[leak["coverage"] for leak in leaks] for leaks in found] == [[1], [1], [0.875], [1], [1]] + [[]] * len(clean)
+    coverages = [[leak["coverage"] for leak in leaks] for leaks in found]
+    assert coverages == [[1], [1], [0.875], [1], [1]] + [[]] * len(clean)
     assert found[0][0]["tiles"] == [{"start": 2, "end": len(leaky[0]) - 1, "item_word": 0, "n_words": 40}]
     kept = drop_contaminated(docs, benchmark)
     assert in_order(kept) == in_order(docs)[len(leaky) :] and "Exchange" not in plan(kept)

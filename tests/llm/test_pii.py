@@ -87,7 +87,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark, model):
 
 def test_unseen_annotations_are_recovered(spark, model):
     rows = find_pii(starter_annotations(spark, 10_000).offset(8000), model).collect()
-    true = [any(own.start <= row.spans[0].start < row.spans[0].end <= own.end for own in row.pii) for row in rows if row.spans]
+    true = [any(own.start <= span.start < span.end <= own.end for own in row.pii) for row in rows for span in row.spans]
     false = [any(own.kind not in BASE_KINDS for own in row.pii) for row in rows if not row.spans]
     assert sum(true) >= 0.97 * len(true) and sum(false) <= 0.05 * len(false)
 
@@ -95,7 +95,7 @@ def test_unseen_annotations_are_recovered(spark, model):
 def test_trees_as_sql_equal_the_fitted_model(spark):
     features = F.array(F.sin("id") / 1e5, F.col("id") % 7).alias("features")
     rows = spark.range(300, numPartitions=1).select(features, (F.hash("id") % 3 == 0).cast("double").alias("label"))
-    vectors = rows.select(F.struct("features").alias("candidate"), array_to_vector("features").alias("features"), "label")
+    vectors = rows.withColumns({"candidate": F.struct("features"), "features": array_to_vector("features")})
     fitted = GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=1).fit(vectors)
     gap = F.abs(vector_to_array("rawPrediction")[1] - F.expr(fit_boosted_trees(rows, 3, 3)))
     assert fitted.transform(vectors).agg(F.max(gap)).first()[0] < 1e-12

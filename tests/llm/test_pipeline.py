@@ -2,7 +2,6 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
@@ -20,8 +19,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     unwanted = [(60, None, "en"), (61, "", None), (62, "1 2 3", "de"), clean[0], (63, clean[1][1], "de")]
     unwanted += [(None, f"{clean[2][1]} eau", "fr"), (65, f"{prose(65)} {prose(99, 30)}", "en")]
     docs = spark.createDataFrame(clean + unwanted, "doc_id bigint, text string, lang string")
-    extra = {"source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long"), "ids": F.lit(1), "row": F.lit(1)}
-    docs.withColumns(extra).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = docs.selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars", "1 AS ids", "1 AS row")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     benchmark = spark.createDataFrame([(0, prose(99, 30))], "item_id bigint, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
 

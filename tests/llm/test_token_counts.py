@@ -41,7 +41,8 @@ def test_every_rule_equals_a_count_character_by_character(spark, other_library,
         text = "".join(rng.choices(["the", " international", " ", "\n\n", "é", "😀", "<|endoftext|>", "'s"], k=12))
         cuts = sorted(rng.choices(range(len(text) + 1), k=14))
         rows.append((number, text, [("part", a, b) for a, b in zip(cuts, cuts[1:]) if rng.random() < 0.8]))
-    counted = count_tokens(spark.createDataFrame(rows, SECTIONED), tokenizer_file(BYTE_RANKS), F.col("sections"), rule=rule)
+    docs = spark.createDataFrame(rows, SECTIONED)
+    counted = count_tokens(docs, tokenizer_file(BYTE_RANKS), F.col("sections"), rule=rule)
     for (_, text, sections), row in zip(rows, in_order(counted), strict=True):
         offsets = other_library.encode(text).offsets
         found = [(part["n_tokens"], part["n_crossing"], part["token_share"]) for part in row["sections"]]
@@ -79,4 +80,5 @@ def test_the_job_accounts_for_every_token(spark, data_dir, other_library):
     totals = Counter()
     for row in in_order(jobs.line_token_counts(spark, data_dir)):
         totals[row["doc_id"]] += row["n_tokens"]
-    assert totals == {doc["doc_id"]: len(other_library.encode(doc["text"] or "")) for doc in load(data_dir, "documents")}
+    docs = load(data_dir, "documents")
+    assert totals == {doc["doc_id"]: len(other_library.encode(doc["text"] or "")) for doc in docs}

@@ -35,7 +35,8 @@ def test_odd_vectors_take_no_part_and_repeats_count_once(spark):
 
 def test_nothing_is_found_without_other_rows(spark):
     one = spark.createDataFrame([(1, {1: 1}), (2, None), (3, {1: None})], SPARSE)
-    assert search(one, one, 5).count() == search(one, one.limit(0), 5).count() == search(one.limit(0), one, 5).count() == 0
+    for queries, candidates in ((one, one), (one, one.limit(0)), (one.limit(0), one)):
+        assert search(queries, candidates, 5).count() == 0
 
 
 def test_the_job_matches_its_definition(spark, data_dir):
