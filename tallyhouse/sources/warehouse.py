@@ -12,7 +12,6 @@ opened, and nothing is ever deleted. Each table has one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
-from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.folders import Folder, ScratchFolder
 from tallyhouse.sources.scratch import materialize, shared_folder
 
 VERSION = "table_version"
@@ -90,14 +89,15 @@ class Contents(NamedTuple):
 class Warehouse:
     """The delivered tables in ``data_dir`` together with everything that jobs have written under ``root``.
 
-    Without a ``root``, writes go to a new folder inside ``spark.checkpoint.dir``. Every write takes an optional
-    ``label`` and is skipped if the table already has a commit with it, which makes a replayed batch harmless.
+    Without a ``root``, writes go to a new folder inside ``spark.checkpoint.dir`` that ends with the application. Every
+    write takes an optional ``label`` and is skipped if the table already has a commit with it, which makes a replayed
+    batch harmless.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.root = Folder(spark, root) if root else shared_folder(spark) / f"warehouse-{uuid.uuid4().hex}"
+        self.root = Folder(spark, root) if root else ScratchFolder(shared_folder(spark))
 
     def commits(self, table: Table) -> list[Commit]:
         """The table's finished writes, oldest first."""
