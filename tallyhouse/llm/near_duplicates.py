@@ -4,7 +4,8 @@
 2. Within blocks of each bucket, every node proposes at most two partners that its sketch cannot rule out. The confirmed
    proposals join nearly all near copies, in work that is linear in their number.
 3. Whatever lies outside the largest class of its bucket is then held against that whole bucket, so no link that could
-   still join two classes is lost. This costs outsiders times members, as XORs in tiles of bounded size.
+   still join two classes is lost. This costs outsiders times members, as XORs in tiles of bounded size. Where there are
+   many outsiders, as around a frequent passage, an exact count first removes all that have too much text of their own.
 
 Only pairs that pass the sketches leave a task, and every one of them is confirmed on the full sets of shingles.
 """
@@ -108,7 +109,11 @@ def _components(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, blo
     proposals = likely.groupBy("node").agg(F.explode(F.array_distinct(partners)).alias("neighbour"))
     labels = connected_components(_confirmed(proposals, texts, resemblance))
 
-    remaining = _screened(_outsider_tiles(members, labels, sketches, block_rows), resemblance, two_each=False)
+    classed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed, is_crowded = materialize(_mixed_buckets(classed)), F.col("outsiders") > block_rows
+    if not mixed.where(is_crowded).isEmpty():
+        mixed = mixed.where(~is_crowded).union(_mixed_buckets(_linkable(mixed.where(is_crowded), texts, resemblance)))
+    remaining = _screened(_outsider_tiles(mixed, sketches, block_rows), resemblance, two_each=False)
     late_links = _confirmed(remaining.select("node", "neighbour").distinct(), texts, resemblance)
     return connected_components(late_links.union(labels))
 
@@ -138,21 +143,45 @@ def _own_blocks(members: DataFrame, sketches: DataFrame, block_rows: int) -> Dat
     return members.join(sketches, "node").select(*sketches.columns, F.col("node").alias("rank"), F.inline(places))
 
 
-def _outsider_tiles(members: DataFrame, labels: DataFrame, sketches: DataFrame, block_rows: int) -> DataFrame:
-    """A tile for each block of the nodes outside a bucket's largest class and each block of all its nodes."""
-    classed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    classes = classed.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = classes.agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-    mixed = lookup(classed, buckets.where(F.col("n") > 1), "bucket", "inner").join(sketches, "node")
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, with the bucket's size, its main class and the number outside it."""
+    size, main = F.sum("count"), F.max(F.struct("count", "component"))["component"]
+    classes = members.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = classes.agg(size.alias("size"), main.alias("main"), (size - F.max("count")).alias("outsiders"))
+    return lookup(members.select("bucket", "node", "component"), buckets.where("outsiders > 0"), "bucket", "inner")
+
+
+def _linkable(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that could still be linked with another class in their bucket.
+
+    A shingle that occurs in one class only is private: in any pair across classes it adds to the union and not to the
+    intersection. A partner has at least as many of them as the bucket's member with the fewest.
+    """
+    hashes = map_texts(lambda: lambda text: resemblance.shingle_hashes(text).view(np.int64), "array<bigint>", "text")
+    own = texts.join(members.select("node", "component").distinct(), "node")
+    shingles = own.select("node", "component", F.explode(hashes).alias("shingle"))
+    common = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    counts = (
+        lookup(shingles, common.where("is_common"), "shingle")
+        .groupBy("node")
+        .agg(F.count("is_common").alias("common"), F.count_if(F.isnull("is_common")).alias("private"))
+    )
+    counted = materialize(members.join(counts, "node"))
+    fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest"))
+    least_union = F.col("common") + F.col("private") + F.col("fewest")
+    return lookup(counted, fewest, "bucket").where(100 * F.col("common") >= resemblance.percent * least_union)
+
 
-    is_outsider = F.col("component") != F.col("main.component")
-    own_row, rows = _blocks(F.col("size") - F.col("main.count"), block_rows)
+def _outsider_tiles(mixed: DataFrame, sketches: DataFrame, block_rows: int) -> DataFrame:
+    """A tile for each block of the nodes outside a bucket's main class and each block of all its nodes."""
+    is_outsider = F.col("component") != F.col("main")
+    own_row, rows = _blocks(F.col("outsiders"), block_rows)
     own_column, columns = _blocks(F.col("size"), block_rows)
     as_target = F.transform(rows, lambda row: _place(row, own_column, False, True))
     as_probe = F.transform(columns, lambda column: _place(own_row, column, True, False))
     places = F.when(is_outsider, F.concat(as_target, as_probe)).otherwise(as_target)
     rank = F.when(is_outsider, F.col("component")).otherwise(MAIN_CLASS)
-    return mixed.select(*sketches.columns, rank.alias("rank"), F.inline(places))
+    return mixed.join(sketches, "node").select(*sketches.columns, rank.alias("rank"), F.inline(places))
 
 
 def _screened(tiles: DataFrame, resemblance: Resemblance, two_each: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyhouse.llm.arrays import gram_hashes, mix, word_hashes
+from tallyhouse.llm.arrays import gram_hashes, mix, run_starts, word_hashes
 
 SUMMARY = "struct<n_shingles: bigint, bands: array<bigint>, sketch: binary>"
 SHINGLES_AT_ONCE = 2048
@@ -42,20 +42,25 @@ class Resemblance:
         shared = len(ours & theirs)
         return shared > 0 and 100 * shared >= self.percent * (len(ours) + len(theirs) - shared)
 
+    def shingle_hashes(self, text: str) -> np.ndarray:
+        """The distinct 64-bit hashes of a text's shingles, in rising order."""
+        words = word_hashes(_words(text))
+        hashes = np.sort(gram_hashes(words, min(self.shingle_words, len(words))))
+        return hashes[run_starts(hashes)]
+
     def summarizer(self) -> Callable[[str], tuple]:
         """The function from a text to its number of shingles, its band keys and its odd sketch."""
         keys = mix(np.arange(1, 1 + self.bands * self.band_rows, dtype=np.uint64))
         masks, multipliers = (keys >> 32).astype(np.uint32)[:, None], (keys | 1).astype(np.uint32)[:, None]
 
         def summarize(text: str) -> tuple:
-            words = word_hashes(_words(text))
-            if not len(words):
+            hashes = self.shingle_hashes(text)
+            if not len(hashes):
                 return 0, [], None
-            hashes = np.unique_counts(gram_hashes(words, min(self.shingle_words, len(words)))).values
             parts = np.split(hashes.astype(np.uint32), range(SHINGLES_AT_ONCE, len(hashes), SHINGLES_AT_ONCE))
             minima = np.min([((part ^ masks) * multipliers).min(axis=1) for part in parts], axis=0)
             bands = mix(minima + keys).reshape(self.bands, self.band_rows).sum(axis=1)
-            sample = np.sort(hashes)[: self.samples]
+            sample = hashes[: self.samples]
             flips = np.bincount((sample % self.sketch_bits).astype(np.int64), minlength=self.sketch_bits)
             return len(hashes), bands.view(np.int64), np.packbits(flips & 1).tobytes()
 

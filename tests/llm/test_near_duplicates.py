@@ -48,6 +48,21 @@ def test_classes_equal_brute_force_in_small_tiles_without_broadcasts(spark, monk
         assert_same_rows(found, by_hand(list(enumerate(texts)), 4))
 
 
+def test_a_frequent_passage_makes_no_tiles_and_hides_no_link(spark, monkeypatch):
+    tiled, outsider_tiles = [], near_duplicates._outsider_tiles
+
+    def counting(mixed, *rest):
+        tiled.append(mixed.where("outsiders > 16").count())
+        return outsider_tiles(mixed, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", counting)
+    texts = [f"{prose(0, 60)} {prose(n, 14)}" for n in range(1, 400)]
+    texts += [f"{text} again" for text in texts[:40]]
+    found = near_duplicate_classes(frame(spark, texts), block_rows=16)
+    assert_same_rows(found, by_hand(list(enumerate(texts)), 5))
+    assert tiled == [0]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(7, prose(0)), (7, prose(0)), (9, prose(0) + " more"), (None, prose(0)), (None, prose(1)), (None, prose(1))]
     rows += [(7, prose(2)), (3, None), (3, None), (4, "")]
