@@ -5,15 +5,21 @@ G. Mann, *Distributed training strategies for the structured perceptron*, NAACL
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import cycle, islice
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPARSE_VECTOR = "struct<indices: array<int>, values: array<float>>"
+# The distinct indices of a vector's non-zero entries, and their values.
+SparseVector = tuple[np.ndarray, np.ndarray]
+# Runs once in each task and returns the function from a text to its features.
+Vectorizer = Callable[[], Callable[[str], SparseVector]]
+
+MAX_PASSES = 10
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:
@@ -24,13 +30,13 @@ def probabilities(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-def unit_vector(indices: np.ndarray, values: np.ndarray, intercept: int) -> tuple[np.ndarray, np.ndarray]:
+def unit_vector(indices: np.ndarray, values: np.ndarray, intercept: int) -> SparseVector:
     """A sparse vector scaled to length 1, with a constant 1 added at the index ``intercept``."""
     scaled = values / (np.linalg.norm(values) or 1)
     return np.append(indices, intercept).astype(np.int32), np.append(scaled, 1).astype(np.float32)
 
 
-def dot(vector: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> np.ndarray:
+def dot(vector: SparseVector, weights: np.ndarray) -> np.ndarray:
     """The logits of a sparse vector, from only the weights that it touches."""
     indices, values = vector
     return values @ weights.take(indices, axis=0)
@@ -41,7 +47,7 @@ class Ftrl:
     """The settings of FTRL-Proximal: per-coordinate learning rates and an elastic-net penalty.
 
     In each of the ``rounds``, every shard of about ``shard_rows`` examples starts from the common state and updates it
-    example by example. A smaller shard is repeated, so that small training sets converge too.
+    example by example. Fewer examples than that get several passes, so that they converge too.
     """
 
     alpha: float = 2.0
@@ -51,42 +57,46 @@ class Ftrl:
     rounds: int = 2
     shard_rows: int = 2500
 
-    def fit(self, examples: DataFrame, n_features: int, n_outputs: int) -> np.ndarray:
-        """The weights, one row per feature, for examples with sparse ``features`` and an array ``target``.
+    def fit(self, examples: DataFrame, vectorizer: Vectorizer, n_features: int, n_outputs: int) -> np.ndarray:
+        """The weights, one row per feature, for examples with a ``text`` and an array ``target``.
 
         One output gives binary regression and several give multinomial. Without examples all weights are 0. Only the
         state, whose size is fixed, is broadcast or collected. The result does not depend on the partitioning.
         """
-        state = np.zeros((n_features, 2, n_outputs), np.float32)
-        n_shards = math.ceil(examples.count() / self.shard_rows)
+        state, n_examples = np.zeros((n_features, 2, n_outputs), np.float32), examples.count()
+        if not n_examples:
+            return self._weights(state)
+        n_shards = math.ceil(n_examples / self.shard_rows)
+        passes = F.sequence(F.lit(1), F.lit(min(math.ceil(self.shard_rows / n_examples), MAX_PASSES)))
         shards = (
-            examples.select("features.*", F.col("target").cast("array<float>"))
-            .withColumn("turn", F.xxhash64("indices", "values", "target"))
-            .withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-            .repartition("shard")
-            .persist()
+            examples.select("text", "target", F.explode(passes).alias("pass"))
+            .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)))
+            .repartition(4 * n_shards, "shard")
+            .sortWithinPartitions("shard", "pass", F.xxhash64("pass", "text", "target"))
+            .select("shard", "text", F.col("target").cast("array<float>"))
         )
-        try:
-            for _ in range(self.rounds if n_shards else 0):
-                changes = self._round(shards, state)
-                state.ravel()[changes["cell"].to_numpy()] += changes["change"].to_numpy() / n_shards
-        finally:
-            shards.unpersist()
+        for _ in range(self.rounds):
+            changes = self._round(shards, vectorizer, state)
+            state.ravel()[changes["cell"].to_numpy()] += changes["change"].to_numpy() / n_shards
         return self._weights(state)
 
-    def _round(self, shards: DataFrame, state: np.ndarray) -> pa.Table:
-        """The sum over all shards of what each changes in the state."""
+    def _round(self, shards: DataFrame, vectorizer: Vectorizer, state: np.ndarray) -> pa.Table:
+        """The sum over all shards of what each changes in the state.
+
+        Features are several times the size of their text, so they are made where they are used and never kept.
+        """
         shared = shards.sparkSession.sparkContext.broadcast(state)
 
-        def train(shard: pa.Table) -> pa.Table:
-            own = shared.value.copy()
-            columns = [[row.values.to_numpy() for row in shard[name]] for name in ("indices", "values", "target")]
-            for row in islice(cycle(np.argsort(shard["turn"].to_numpy())), max(len(shard), self.shard_rows)):
-                self.update(own, *(column[row] for column in columns))
-            changes = (own - shared.value).ravel()
-            return pa.table({"cell": np.flatnonzero(changes), "change": changes[changes != 0]})
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vector = vectorizer()
+            for _, shard in groupby((row for batch in batches for row in zip(*batch.columns)), lambda row: row[0]):
+                own = shared.value.copy()
+                for _, text, target in shard:
+                    self.update(own, *vector(text.as_py() or ""), target.values.to_numpy())
+                changes = (own - shared.value).ravel()
+                yield pa.record_batch({"cell": np.flatnonzero(changes), "change": changes[changes != 0]})
 
-        changes = shards.groupBy("shard").applyInArrow(train, "cell long, change float")
+        changes = shards.mapInArrow(train, "cell long, change float")
         return changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
 
     def update(self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, target: np.ndarray) -> None:

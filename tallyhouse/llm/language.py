@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts, with_fields
-from tallyhouse.llm.ftrl import SPARSE_VECTOR, Ftrl, dot, unit_vector
+from tallyhouse.llm.ftrl import Ftrl, SparseVector, dot, unit_vector
 from tallyhouse.llm.sampling import bounded_sample, uniform
 
 UNDETERMINED = "und"
@@ -56,8 +56,8 @@ def train_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, ftrl
     target = F.transform(F.lit(list(languages)), lambda name: (name == F.col("lang")).cast("float")).alias("target")
     is_aside = (uniform("text") < CALIBRATION_SHARE) & (size >= LEAST_TO_CALIBRATE)
 
-    features = map_texts(lambda: CharacterGrams(idf).vector, SPARSE_VECTOR, "text").alias("features")
-    weights = ftrl.fit(sample.where(~is_aside).select(features, target), BUCKETS + 1, len(languages))
+    examples = sample.where(~is_aside).select("text", target)
+    weights = ftrl.fit(examples, lambda: CharacterGrams(idf).vector, BUCKETS + 1, len(languages))
     logits = _from_logits(docs, LanguageModel(languages, idf, weights), "array<double>", list).alias("logits")
     aside = np.array(sample.where(is_aside).select(logits, target).dropna().collect()).reshape(-1, 2, len(languages))
     return LanguageModel(languages, idf, weights, fit_temperature(aside[:, 0], aside[:, 1]))
@@ -119,7 +119,7 @@ class CharacterGrams:
             grams.append((grams[-1][:-1] + codes[offset:]) * HASH_MULTIPLIER)
         return np.unique(np.concatenate(grams) >> (32 - BUCKET_BITS), return_counts=True)
 
-    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, text: str) -> SparseVector:
         """Logarithmic term frequency times inverse document frequency, at length 1."""
         buckets, counts = self.counts(text)
         return unit_vector(buckets, (1 + np.log(counts, dtype=np.float32)) * self.idf.take(buckets), intercept=BUCKETS)

@@ -1,6 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams."""
 
 import re
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import gram_hashes, word_hashes
 from tallyhouse.llm.batches import map_texts
-from tallyhouse.llm.ftrl import SPARSE_VECTOR, Ftrl, dot, probabilities, unit_vector
+from tallyhouse.llm.ftrl import Ftrl, SparseVector, dot, probabilities, unit_vector
 from tallyhouse.llm.sampling import bounded_sample
 from tallyhouse.sources.scratch import materialize
 
@@ -24,15 +25,15 @@ def train_quality_model(
 ) -> np.ndarray:
     """Learn weights from the texts of at most ``max_examples`` of the ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Labels that are null or have no document teach nothing. A document with several labels takes their mean, and of
-    several texts under one id the greatest is used. Without any example every text will score 0.5. The sample of labels
-    is broadcast, so the corpus is not shuffled.
+    Labels that are null or have no document teach nothing. Of several texts under one id the greatest is used, and a
+    text with several labels counts once, with their mean. Without any example every text will score 0.5. The sample of
+    labels is broadcast, so the corpus is not shuffled.
     """
     targets = labels.where(F.col("quality").between(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(targets, max_examples)), "doc_id")
-    sample = materialize(labelled.groupBy("doc_id", "quality").agg(F.max("text").alias("text")))
-    features = map_texts(lambda: lambda text: word_features(text, buckets), SPARSE_VECTOR, "text")
-    return ftrl.fit(sample.select(features.alias("features"), F.array("quality").alias("target")), buckets + 1, 1)
+    per_id = labelled.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
+    sample = materialize(per_id.groupBy("text").agg(F.array(F.avg("quality")).alias("target")))
+    return ftrl.fit(sample, lambda: partial(word_features, buckets=buckets), buckets + 1, 1)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -45,7 +46,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.withColumn("score", map_texts(lambda: score, "double", "text"))
 
 
-def word_features(text: str, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def word_features(text: str, buckets: int) -> SparseVector:
     """The square roots of the shares of a text's hashed n-grams.
 
     An n-gram that directly follows itself also counts in one bucket for all such, so that stuttering is recognised

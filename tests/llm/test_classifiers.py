@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.ftrl import SPARSE_VECTOR, Ftrl, probabilities
+from tallyhouse.llm.ftrl import Ftrl, probabilities
 from tallyhouse.llm.language import fit_temperature, identify_languages, keep_languages, train_language_model
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.sampling import bounded_sample
@@ -32,9 +32,12 @@ def test_an_update_follows_the_published_algorithm():
 
 
 def test_shards_learn_one_sparse_model_however_rows_are_partitioned(spark):
-    rows = [(([n % 3, 3 + n], [1.0, 1.0]), [float(n % 3 == c) for c in range(3)]) for n in range(400)]
-    examples = spark.createDataFrame(rows, f"features {SPARSE_VECTOR}, target array<float>")
-    weights, again = (Ftrl(l1=1, shard_rows=100).fit(examples.repartition(n), 403, 3) for n in (1, 5))
+    def vector(text: str) -> tuple:
+        return np.array([int(text) % 3, 3 + int(text)]), np.ones(2)
+
+    rows = [(str(n), [float(n % 3 == c) for c in range(3)]) for n in range(400)]
+    examples, ftrl = spark.createDataFrame(rows, "text string, target array<float>"), Ftrl(l1=1, shard_rows=100)
+    weights, again = (ftrl.fit(examples.repartition(n), lambda: vector, 403, 3) for n in (1, 5))
     assert weights == pytest.approx(again) and weights[:3].argmax(axis=1).tolist() == [0, 1, 2]
     assert not weights[3:].any()
 
