@@ -35,7 +35,7 @@ QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A further part of the article has at least this share of the greatest density sum.
+# A further part of the article has at least this share of the greatest density sum, and paragraphs if that has.
 PART_SHARE = 0.25
 # A menu has several links, which hold at least this share of its characters.
 MENU_LINK_SHARE = 0.7
@@ -131,10 +131,15 @@ class _Page:
     def _parts(self, densest: list[Node | None], threshold: float) -> list[Node]:
         """The densest subtree, its headings and lead, and the densest in each branch that reaches the threshold."""
         best, parts, position = densest[0], [], 0
-        least_sum = PART_SHARE * self.density_sum[best.index]
+        with_paragraphs = {node.parent.index for node in self.nodes if node.tag in PARAGRAPHS}
+
+        def is_part(node: Node) -> bool:
+            is_alike = node.index in with_paragraphs or best.index not in with_paragraphs
+            return is_alike and self.density_sum[node.index] >= PART_SHARE * self.density_sum[best.index]
+
         while position < len(self.nodes):
             node, inner, is_dense = self.nodes[position], densest[position], self.density[position] >= threshold
-            if is_dense and inner and self.density_sum[inner.index] >= least_sum:
+            if is_dense and inner and is_part(inner):
                 parts.append(inner)
             elif node.parent is best.parent and node.index < best.index:
                 if node.tag in HEADINGS and not self.link_chars[position] or node.tag in PARAGRAPHS and is_dense:

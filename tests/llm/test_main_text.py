@@ -76,4 +76,4 @@ def test_the_job_finds_every_sample_article(spark, data_dir):
 def test_density_alone_finds_most_sample_articles(data_dir):
     pages = [page["html"] for page in load(data_dir, "pages") if page["html"]]
     unnamed = [re.sub(r'<(/?)(?:article|nav|footer|div class="ad")>', r"<\1div>", page) for page in pages]
-    assert sum(main_text(bare) == declared_article(page) for bare, page in zip(unnamed, pages)) > 0.8 * len(pages)
+    assert sum(main_text(bare) == declared_article(page) for bare, page in zip(unnamed, pages)) > 0.95 * len(pages)
