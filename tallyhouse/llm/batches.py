@@ -16,8 +16,8 @@ SLICE_BYTES = 1 << 20
 
 
 def whole_text(column: str | Column = "text") -> Column:
-    """The text, or an empty one for null."""
-    return F.coalesce(column, F.lit(""))
+    """The text as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def map_texts(prepare: Callable[[], Callable[..., Any]], result: str, text: str | Column, *others: Column) -> Column:

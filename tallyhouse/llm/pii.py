@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import whole_text
+from tallyhouse.functions.text import or_blank
 from tallyhouse.llm.sampling import uniform
 from tallyhouse.llm.spans import bind, count_of, matches, redact, unless_empty, with_context, with_reach
 from tallyhouse.llm.trees import feature_array, fit_boosted_trees, scores, training_set
@@ -130,8 +130,8 @@ def train_pii_model(
         is_kind = (span["kind"] == own["kind"]) | span["kind"].isin(*BASE_KINDS)
         return is_kind & (span["start"] == own["start"]) & (span["end"] == own["end"])
 
-    rows = annotated.select("text", "spans").distinct()
-    rows = rows.select(uniform("text").alias("draw"), "spans", F.explode(_candidates(whole_text())).alias("candidate"))
+    candidate = F.explode(_candidates(or_blank("text"))).alias("candidate")
+    rows = annotated.select("text", "spans").distinct().select(uniform("text").alias("draw"), "spans", candidate)
     label = F.exists("spans", is_same).eqNullSafe(True).cast("double").alias("label")
     examples = training_set(rows.select("draw", "candidate.kind", "candidate.features", label), max_examples)
     is_aside = uniform("draw") < CALIBRATION_SHARE
@@ -151,7 +151,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     span is kept if it reaches its threshold and does not lie within another; of equal spans the likelier stays. A null
     or empty text has no spans. Nothing is shuffled.
     """
-    text, thresholds = whole_text(), F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
+    text, thresholds = or_blank("text"), F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
 
     def selected(candidate: Column, score: Column) -> Column:
         span = F.struct(candidate["kind"], candidate["start"], candidate["end"], score)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import whole_text
+from tallyhouse.functions.text import or_blank
 from tallyhouse.llm.sampling import uniform
 from tallyhouse.llm.spans import count_of, matches, redact, with_context
 from tallyhouse.llm.trees import feature_array, fit_forest, scores, training_set
@@ -103,7 +103,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str | None = None,
 
 
 def _with_candidates(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
-    text, origin = whole_text(), F.col(path) if path else F.lit("")
+    text, origin = or_blank("text"), F.col(path) if path else F.lit("")
     spans = F.when(text.rlike(ANY_SIGN), with_context(text, matches(text, CANDIDATE))).otherwise(F.array())
     candidates = F.transform(spans, lambda span: span.withField("features", _features(span, origin, model.dictionary)))
     return docs.select(F.struct("*").alias("row"), candidates.alias("candidates"))

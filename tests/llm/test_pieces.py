@@ -55,6 +55,12 @@ def test_spans_tile_the_source_and_ids_decode_to_it(spark):
         assert (row["ids"][0], row["ids"][-1], row["decoded"].encode()) == (1, 2, source)
 
 
+def test_bytes_that_are_not_utf8_spoil_only_themselves(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT string(x'61FF62') AS text")
+    assert round_trip_pieces(docs, tokenizer_file(PIECE_MODEL)).select("decoded").first()[0] == "a\ufffdb"
+
+
 def test_null_and_unknown_ids_decode_to_null(spark):
     rows = spark.createDataFrame(enumerate([None, [5, None], [-1], [32_000], []]), "doc_id int, ids array<int>")
     assert [row["decoded"] for row in in_order(decode_pieces(rows, tokenizer_file(PIECE_MODEL)))] == [None] * 4 + [""]
