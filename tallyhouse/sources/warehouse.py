@@ -50,6 +50,10 @@ class Table:
     buckets: int = 1
     schema: str | None = None
 
+    def columns(self) -> StructType:
+        """The schema of a delivered table."""
+        return StructType.fromDDL(self.schema)
+
     def folder(self) -> Column:
         """The number of the folder that a row belongs in."""
         if not self.dated_by:
@@ -149,7 +153,7 @@ class Warehouse:
 
     def no_rows(self, schema: StructType | str) -> DataFrame:
         """A table that the optimiser knows to be empty."""
-        return self.spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
@@ -220,7 +224,7 @@ class Warehouse:
         return 1 + max(_numbers(self.root / table.name / "rows"), default=0)
 
     def _draft(self, table: Table, rows: DataFrame) -> tuple[int, Contents]:
-        version, rows = self._next_version(table), rows.to(_struct(table.schema)) if table.schema else rows
+        version, rows = self._next_version(table), rows.to(table.columns()) if table.schema else rows
         parts = self._store(table, rows.withColumn(VERSION, F.lit(version)), "rows", version)
         return version, self.contents(table)._replace(columns=rows.schema.jsonValue(), parts=parts)
 
@@ -242,13 +246,13 @@ class Warehouse:
         return next((json.loads(folder.read_text(name)) for name in folder.names()[-1:]), None)
 
     def _scan(self, table: Table, contents: Contents, parts: Sequence[Part]) -> DataFrame:
-        columns = StructType.fromJson(contents.columns) if contents.columns else _struct(table.schema)
+        columns = StructType.fromJson(contents.columns) if contents.columns else table.columns()
         paths = [f"{self.root.path}/{table.name}/{kind}/{VERSION}={v}/{FOLDER}={folder}" for kind, v, folder in parts]
         schema = columns.add(VERSION, "integer")
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.no_rows(schema)
 
     def _masked_keys(self, table: Table, contents: Contents) -> DataFrame:
-        schema = StructType([field for field in _struct(table.schema) if field.name in table.key])
+        schema = StructType([field for field in table.columns() if field.name in table.key])
         return self.spark.read.schema(schema).parquet((self.root / table.name / contents.mask).path)
 
 
@@ -257,10 +261,6 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
 def _numbers(folder: Folder) -> list[int]:
     return [int(name.partition("=")[2]) for name in folder.names()]
 
