@@ -18,16 +18,20 @@ from tallyhouse.llm.trees import feature_array, fit_forest, scores, training_set
 MAX_EXAMPLES = 50_000
 REDACTION = "[SECRET]"
 
-# A private key, a quoted value, a URL's password, an unquoted value, and a long token with a digit or inner capital.
+# How the tokens of well-known issuers begin.
+ISSUERS = "A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|sk-|xox[abprs]-|-----BEGIN"
+# A private key, a quoted value, a URL's password, an unquoted value, and a long token that is no plain word.
 CANDIDATE = "|".join((
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     r"""(?<=["'])(?<=[=:>] {0,3}.)[^\s"']{6,}+(?=["'])""",
     r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s@/]{4,}+(?=@)",
     r"""(?<=[=:] ?)[^\s"'<>(),;&/=][^\s"'<>(),;&]{5,}+""",
-    r"(?<![\w+/.-])(?=[\w+/.-]{16})(?=[\w+/.-]*?(?:[0-9]|[a-z][A-Z]))[\w+/.-]*[\w+/]={0,2}+(?![^\s\p{Punct}])",
+    r"(?<![\w+/.-])(?=[\w+/.-]{16})"
+    rf"(?={ISSUERS}|[\w+/.-]*?(?:[0-9]|[a-z][A-Z]))"
+    r"[\w+/.-]*[\w+/]={0,2}+(?![^\s\p{Punct}])",
 ))
 # Every candidate has or follows one of these, and most prose has none.
-ANY_SIGN = "[-0-9=:>]|[a-z][A-Z]"
+ANY_SIGN = "[-_0-9=:>]|[a-z][A-Z]|A(?:[KS]IA|Iza)"
 
 # Words that are common in code, configuration and placeholders, and so unlikely in a generated secret.
 DICTIONARY = tuple(
@@ -38,8 +42,6 @@ DICTIONARY = tuple(
     request required response result root sample secret self server service session set source string system table test
     text the this time todo token true type update url user usr value version view with word write www your""".split()
 )
-# How the tokens of well-known issuers begin.
-ISSUER_PREFIX = r"^(?:A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|sk-|xox[abprs]-|-----BEGIN)"
 # Words before a value that say what it is.
 KEY_WORDS = "token|secret|key|auth|authorization|bearer|credentials?"
 PASSWORD_WORDS = "password|passwd|pwd|passphrase"
@@ -129,11 +131,11 @@ def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Col
         share(count_of(value, "[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")),
         share(count_of(value, "[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])")),
         share(count_of(value, "[a-z](?=[A-Z])")),
-        share(count_of(value, r"(.)(?=\1)")),
+        share(count_of(value, r"(.)(?=\1{3})")),
         share(count_of(value, "[0-9]")),
         share(count_of(value, "[-._/]")),
         value.rlike("^[0-9a-fA-F-]++$"),
-        value.rlike(ISSUER_PREFIX),
+        value.rlike(f"^(?:{ISSUERS})"),
     ]
     dictionary_coverage = 1 - share(F.length(F.regexp_replace(F.lower(value), words, "")))
     place = [path.rlike(pattern) for pattern in (SAMPLE_PATH, SETTINGS_PATH, GENERATED_PATH)]

@@ -28,7 +28,7 @@ RANDOM = ("<h32>", "<h40>", "<h64>", "<H32>", "<H40>", "<m20>", "<m32>", "<m48>"
 UUIDS = ("<h8>-<h4>-<h4>-<h4>-<h12>",)
 ISSUED = (
     "AKIA<C16>", "ghp_<m36>", "glpat-<m20>", "xoxb-<d12>-<d12>-<m24>", "sk_live_<m24>", "sk-<m48>", "AIza<m35>",
-    "hf_<m34>", "npm_<m36>", "eyJ<m33>.eyJ<m60>.<m43>",
+    "AKIA<U16>", "ASIA<U8><C8>", "hf_<m34>", "npm_<m36>", "eyJ<m33>.eyJ<m60>.<m43>",
     "-----BEGIN PRIVATE KEY-----\n<b64>\n<b64>\n<b22>==\n-----END PRIVATE KEY-----",
 )
 PASSWORDS = ("<p10>", "<p14>", "<p20>", "<m12>", "<U1><l6><d2>!", "<l6><d3>", "<U1><l3><d1><l3>#<d4>")
