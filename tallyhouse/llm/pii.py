@@ -77,14 +77,16 @@ GENERATORS = {
     "email_variant": Generator(
         r"[@\[(]| (?:dot|DOT) ",
         r"(?iU)(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at | ?@ ?)[\w-]{1,63}+"
-        r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{2,63}+){1,5}",
+        r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{2,63}+){1,5}(?<=\p{L}{2})(?!@)",
         "e-?mail|contact|write",
     ),
     "device_address": Generator(
         ":", r"(?<![\w:])\p{XDigit}{0,4}+(?::\p{XDigit}{0,4}+){2,7}(?![\w:])", "address|client|host|ip|ipv6|mac"
     ),
     "local_phone": Generator(
-        DIGIT, r"(?<![\w+])\(?[0-9][ ().0-9-]{5,18}[0-9](?!\w)", "call|cell|dial|fax|mobile|phone|tel|telephone"
+        DIGIT,
+        r"(?<![\w+])(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}|\(?[0-9][ ().0-9-]{5,18}[0-9])(?!\w)",
+        "call|cell|dial|fax|mobile|phone|tel|telephone",
     ),
     "account_number": Generator(
         DIGIT,

@@ -78,6 +78,8 @@ def test_format_and_context_decide_what_else_is_redacted(spark, model):
         "card 4111 1111 1111 1112 failed": "card [ACCOUNT_NUMBER] failed",
         "from 2001:db8::8a2e:370:7334 again": "from [DEVICE_ADDRESS] again",
         "\ufeff😀 +1 (202) 555-0100\ufeff or 192.0.2.1": "\ufeff😀 [PHONE]\ufeff or [IP]",
+        "(seen at 198.51.100.27)": "(seen at [IP])",
+        "or (202) 555-0100 198.51.100.27 @": "or [LOCAL_PHONE] [IP] @",
         "to renée.roy@example.org": "to [EMAIL_VARIANT]",
     }
     unchanged = [None, "", prose(0), "order 2025550100 shipped", "published 1984-03-12", "at 12:30:45", "1 250 000 USD"]
