@@ -7,12 +7,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 
 
 def whole_text(column: str | Column = "text") -> Column:
@@ -24,8 +25,12 @@ def map_texts(prepare: Callable[[], Callable[..., Any]], result: str, text: str
     """A column of the type ``result``, computed from each text and the row's ``others``.
 
     ``prepare`` runs once in each task and returns the function of one row. Rows are converted about a megabyte of text
-    at a time, however large Spark's batches are.
+    at a time. Spark's own batches hold tens of megabytes and exist several times over on their way, so they are made
+    smaller too, unless the session has chosen their size.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
