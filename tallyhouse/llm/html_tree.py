@@ -3,6 +3,7 @@
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 # A comment, a declaration or a tag. Each may be cut off by the end of the page, so no match is ever tried twice.
@@ -62,6 +63,16 @@ class Node:
         """Whether the other node is this one or lies inside it."""
         return self.index <= other.index < self.stop
 
+    def ancestors(self) -> Iterator["Node"]:
+        """The elements around this node, from its parent to the body."""
+        node = self
+        while node := node.parent:
+            yield node
+
+    def is_link(self) -> bool:
+        """Whether the element leads somewhere, unlike an anchor that only names a place."""
+        return self.tag == "a" and "href" in self.markup.lower()
+
 
 def parse(page: str) -> list[Node]:
     """The nodes in page order, starting with the body. Scripts, styles and comments are left out."""

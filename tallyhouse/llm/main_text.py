@@ -6,39 +6,21 @@ is the threshold for the rest: outside, only what reaches it can be a further pa
 links that fall short of it are menus. See F. Sun, D. Song and L. Liao, *DOM based content extraction via text density*,
 SIGIR 2011.
 
-Density cannot tell a reader's comment or a cookie notice from prose. So where the markup itself names such furniture,
-its text counts as link text and is never returned.
+The text of comments, notices and other furniture, which ``page_layout`` finds, counts as link text and is never
+returned.
 """
 
 import math
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Node, parse
-
-# The elements, ARIA roles, and words in a class or id by which pages commonly mark what surrounds their content.
-FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
-FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
-)
-FURNITURE_NAMES = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
-)
-# A class that starts with one of these describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
-QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from tallyhouse.llm.page_layout import MENU_LINK_SHARE, PROSE_CHARS, Layout
 
 # A further part of the article has at least this share of the greatest density sum, and paragraphs if that has.
 PART_SHARE = 0.25
-# A menu has several links, which hold at least this share of its characters.
-MENU_LINK_SHARE = 0.7
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -71,12 +53,13 @@ def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, pa
 
 class _Page:
     def __init__(self, nodes: list[Node]):
-        self.nodes = nodes
-        self.is_furniture = _furniture(nodes)
+        layout = Layout(nodes)
+        self.nodes, self.is_furniture = nodes, layout.is_furniture
+        self.headline, self.story = layout.headline, layout.story
         self.chars, self.link_chars, tags, self.link_tags = ([0] * len(nodes) for _ in range(4))
         for node in nodes[:0:-1]:
             own, parent = node.index, node.parent.index
-            is_link = node.tag == "a" and "href" in node.markup.lower() or self.is_furniture[own]
+            is_link = node.is_link() or self.is_furniture[own]
             self.chars[own] += len(" ".join(node.text.split()))
             if is_link:
                 self.link_chars[own] = self.chars[own]
@@ -97,9 +80,7 @@ class _Page:
     def article_text(self) -> Iterator[Node]:
         """The runs of text in the selected subtrees, in page order."""
         densest = self._densest_inside()
-        path = [densest[0]]
-        while path[-1].parent:
-            path.append(path[-1].parent)
+        path = [densest[0], *densest[0].ancestors()]
         threshold = min(self.density[node.index] for node in path)
         position = 0
         for part in self._declared_article(path) or self._parts(densest, threshold):
@@ -130,7 +111,7 @@ class _Page:
 
     def _parts(self, densest: list[Node | None], threshold: float) -> list[Node]:
         """The densest subtree, its headings and lead, and the densest in each branch that reaches the threshold."""
-        best, parts, position = densest[0], [], 0
+        best, parts, position = densest[0], self._story_parts(densest[0], threshold), 0
         with_paragraphs = {node.parent.index for node in self.nodes if node.tag in PARAGRAPHS}
 
         def is_part(node: Node) -> bool:
@@ -147,41 +128,21 @@ class _Page:
             position = position + 1 if is_dense else node.stop
         return sorted(parts, key=lambda part: part.index)
 
+    def _story_parts(self, best: Node, threshold: float) -> list[Node]:
+        """If the densest subtree is in the story: its branches from the headline to the last that is dense prose."""
+        if not self.story or not self.story.holds(best):
+            return []
+        branches = [node for node in self.nodes[self.headline.stop : self.story.stop] if node.parent is self.story]
+        branches = [node for node in branches if not self._is_links(node)]
+        dense = (node for node in branches if self.density[node.index] >= threshold)
+        stop = max((node.stop for node in dense if self.chars[node.index] >= PROSE_CHARS), default=0)
+        return [self.headline, *(node for node in branches if node.index < stop)]
+
+    def _is_links(self, node: Node) -> bool:
+        return node.tag in CONTAINERS and self.link_chars[node.index] >= MENU_LINK_SHARE * self.chars[node.index]
+
     def _is_menu(self, node: Node, threshold: float) -> bool:
+        """Whether a container is a thin list of links, or a division that is one link and no more, as adverts are."""
         own = node.index
-        is_links = self.link_tags[own] > 1 and self.link_chars[own] >= MENU_LINK_SHARE * self.chars[own]
-        return node.tag in CONTAINERS and is_links and self.density[own] < threshold
-
-
-def _furniture(nodes: list[Node]) -> list[bool]:
-    """Whether each node is, or lies in, furniture. Nothing that wraps the page's declared content is."""
-    has_title, wraps_content = [False] * len(nodes), [False] * len(nodes)
-    for node in nodes[:0:-1]:
-        own, parent = node.index, node.parent.index
-        wraps_content[own] |= node.tag == "main" or node.tag == "article" and has_title[own]
-        has_title[parent] |= has_title[own] or node.tag == "h1"
-        wraps_content[parent] |= wraps_content[own]
-    is_furniture, in_content = [False] * len(nodes), [False] * len(nodes)
-    for node in nodes[1:]:
-        own, parent = node.index, node.parent.index
-        in_content[own] = in_content[parent] or node.tag in ("article", "main")
-        is_furniture[own] = is_furniture[parent] or not wraps_content[own] and _names_furniture(node, in_content[own])
-    return is_furniture
-
-
-def _names_furniture(node: Node, in_content: bool) -> bool:
-    if node.tag in FURNITURE_TAGS or node.tag == "header" and not in_content:
-        return True
-    if not node.markup:
-        return False
-    attributes = node.attributes()
-    if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    # Ids of headings repeat their words, and classes inside code name its syntax.
-    if node.tag in HEADINGS or node.parent.tag in ("code", "pre"):
-        return False
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    split_names = ([part.lower() for part in NAME_PART.findall(name)] for name in names)
-    words = {word for parts in split_names if parts and parts[0] not in QUALIFIERS for word in parts}
-    is_page_header = "header" in words and not in_content and words.isdisjoint({"article", "entry", "post"})
-    return is_page_header or attributes.get("role", "").lower() in FURNITURE_ROLES or bool(words & FURNITURE_NAMES)
+        is_banner = node.tag == "div" and self.link_chars[own] == self.chars[own]
+        return (self.link_tags[own] > 1 or is_banner) and self._is_links(node) and self.density[own] < threshold

@@ -1,5 +1,6 @@
 import html
 import math
+import random
 import re
 
 import pytest
@@ -13,6 +14,8 @@ ONE, TWO, THREE, OTHER = (prose(seed) for seed in range(4))
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">section {n}</a>' for n in range(8)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</p>"
 STORY_TEXT = f"Title {ONE} Short. {TWO}"
+REMARK = f'<div><a href="/reader">A reader</a><p>{OTHER}</p></div>'
+BLURB = prose(4, 20)
 
 LAYOUTS = {
     "nothing_named": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}<p>Buy now</div></div><div>© Owner</div>",
@@ -26,6 +29,11 @@ LAYOUTS = {
         <section><article class="comment"><p>{THREE}</article></section></main><aside>{OTHER * 5}</aside>""",
     "wrapped_in_a_form": f'<form><div class="sidebar-left"><article class="tag-cookies">{STORY}</article></div></form>',
     "article_header": f"<article><header><h1>Title</h1></header><div><p>{ONE}<p>Short.<p>{TWO}</div></article><p>Bye",
+    "unnamed_comments": f"<div>{STORY}</div><div><h3>Have your say</h3><div>{REMARK * 30}</div></div>",
+    "unnamed_comments_inside": f"<article>{STORY}<section>{REMARK * 2}</section></article>",
+    "unnamed_notice": f"<div><p>{BLURB}</p></div><div>{STORY}</div>",
+    "unnamed_sidebar_and_footer": f"<div>{STORY}</div><div><p>{BLURB}</p>{LINKS}</div><div><p>© {BLURB}</div>",
+    "unnamed_advert": f"<div><h1>Title</h1><div><p>{ONE}<p>Short.</div><div><a href=/ad>Buy</a></div><p>{TWO}</div>",
 }
 
 
@@ -35,6 +43,29 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"{head}<body><!-- <p>no -->{LAYOUTS[layout]}") == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Interview</h1><p>{BLURB}<div><div><b>Host</b><p>{ONE}</div><div><b>Guest</b><p>{TWO}</div></div>",
+        f"<h1>Forum</h1><div><div><a href=/a>Ann</a><p>{ONE}</div><div><a href=/b>Bo</a><p>{TWO}</div></div>",
+        f"<div><p>{ONE}<p>{TWO}</div><div><h1>About this site</h1><p>{BLURB}</div>",
+        f"<div><h1>Site</h1><p>{BLURB}</div><div>{LINKS}<div><p>{ONE}<p>{TWO}</div></div>",
+    ],
+    ids=["interview", "forum", "late_heading", "site_name_as_heading"],
+)
+def test_content_that_is_shaped_like_furniture_stays(page):
+    assert ONE in main_text(page) and TWO in main_text(page)
+
+
+def test_any_soup_of_tags_gives_its_own_words_once_and_in_order():
+    rng, tags = random.Random(0), ["div", "p", "h1", "h2", "a href=x", "b", "article", "nav", "ul", "li", "td"]
+    for _ in range(2000):
+        runs = [f"{place:03d}{'x' * rng.choice([0, 80])}" for place in range(rng.randrange(40))]
+        page = "".join(f"<{rng.choice(['', '', '/'])}{rng.choice(tags)}> {run * rng.randrange(2)} " for run in runs)
+        found = main_text(page).split()
+        assert found == sorted(set(found) & set(runs))
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
