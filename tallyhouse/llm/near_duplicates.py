@@ -50,14 +50,17 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The documents with exactly one row left of each class, one with its smallest id. Texts without words all stay."""
-    classes = _text_classes(docs, resemblance, block_rows)
-    grouped = classes.where((F.col("n_shingles") > 0) & F.col("has_company")).select("digest", "leads")
-    rows = _with_texts(docs.select(F.struct("*").alias("row"), _digest()), grouped, "left")
-    alone = rows.where(F.col("leads").isNull()).select("row")
+    """The documents with exactly one row left of each class, one with its smallest id. Texts without words all stay.
+
+    One join decides every row, except where several share the winning text and id. Only those are grouped to pick one.
+    """
+    grouped = _text_classes(docs, resemblance, block_rows).where((F.col("n_shingles") > 0) & F.col("has_company"))
+    rows, leads, is_tied = docs.select(F.struct("*").alias("row"), _digest()), F.col("leads"), F.col("is_tied")
+    judged = _with_texts(rows, grouped.select("digest", "component_id", (leads & ~is_tied).alias("wins")), "left")
+    kept = judged.where(F.isnull("wins") | F.col("wins") & F.col("row.doc_id").eqNullSafe(F.col("component_id")))
+    tied = _with_texts(rows, grouped.where(leads & is_tied).select("digest"), "inner")
     first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64(F.to_json("row"))))
-    leaders = rows.where("leads").groupBy("digest").agg(first.alias("row"))
-    return alone.union(leaders.select("row")).select("row.*")
+    return kept.select("row").union(tied.groupBy("digest").agg(first.alias("row")).select("row")).select("row.*")
 
 
 def _digest() -> Column:
@@ -82,6 +85,7 @@ def _text_classes(docs: DataFrame, resemblance: Resemblance, block_rows: int) ->
         nodes.join(leaders, "node", "left").select(
             "digest",
             "n_shingles",
+            "is_tied",
             F.coalesce("leader.first_id", "first_id").alias("component_id"),
             (F.coalesce("leader.node", "node") == F.col("node")).alias("leads"),
             (F.col("component").isNotNull() | (F.col("copies") > 1)).alias("has_company"),
@@ -90,11 +94,21 @@ def _text_classes(docs: DataFrame, resemblance: Resemblance, block_rows: int) ->
 
 
 def _nodes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """One row for each distinct text. It ``is_tied`` if several of its copies have its smallest id."""
     summaries = docs.select("doc_id", _digest(), map_texts(resemblance.summarizer, SUMMARY, "text").alias("summary"))
-    texts = summaries.groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.any_value("summary").alias("summary")
+    place = F.col("place")
+    earliest, latest = (F.min_by(place, F.struct(F.isnull("doc_id"), "doc_id", order)) for order in (place, -place))
+    texts = (
+        summaries.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("digest")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            (earliest != latest).alias("is_tied"),
+            F.any_value("summary").alias("summary"),
+        )
     )
-    return texts.select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "copies", "summary.*")
+    return texts.select(F.monotonically_increasing_id().alias("node"), "*", "summary.*").drop("summary")
 
 
 def _components(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:

@@ -70,6 +70,15 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert tuples(drop_near_duplicates(docs)) == tuples((*rows[n], 1, 2) for n in (0, 4, 6, 7, 8, 9))
 
 
+def test_only_the_smallest_id_of_many_copies_stays_without_broadcasts(spark, monkeypatch):
+    rows = [(number, prose(0)) for number in (*range(5, 200), 9, 9, None)]
+    rows += [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(2)), (3, prose(2) + " more"), (4, prose(3))]
+    monkeypatch.setattr(near_duplicates, "BROADCAST_DIGESTS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = tuples(drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert kept == [(1, prose(1)), (3, prose(2) + " more"), (4, prose(3)), (5, prose(0))]
+
+
 @pytest.mark.parametrize("length, standard_error", [(60, 0.006), (600, 0.006), (9000, 0.013)])
 def test_sketches_estimate_high_similarities_and_dismiss_no_link(length, standard_error):
     rule, rng, errors = Resemblance(1), random.Random(length), []
