@@ -31,6 +31,8 @@ ISSUED = (
     "AKIA<U16>", "ASIA<U8><C8>", "hf_<m34>", "npm_<m36>", "eyJ<m33>.eyJ<m60>.<m43>",
     "-----BEGIN PRIVATE KEY-----\n<b64>\n<b64>\n<b22>==\n-----END PRIVATE KEY-----",
 )
+# Random characters now and then spell a short word, which does not make a key a placeholder.
+LUCKY = ("AKIA<C6>KEY<C7>", "AKIA<C2>NET<C11>", "ASIA<C9>URL<C4>", "AKIA<C5>DATA<C7>", "ghp_<m20>lib<m13>")
 PASSWORDS = ("<p10>", "<p14>", "<p20>", "<m12>", "<U1><l6><d2>!", "<l6><d3>", "<U1><l3><d1><l3>#<d4>")
 STAND_INS = (
     "your_api_key_here", "YOUR-TOKEN-HERE", "changeme", "password", "example-secret-value", "xxxxxxxxxxxxxxxxxxxx",
@@ -57,7 +59,7 @@ def starter_findings(spark: SparkSession, n_rows: int = 8000) -> DataFrame:
         (PATHS, (*_bare(KEY_NAMES), "Authorization: Bearer "), (*RANDOM, *ISSUED), PROSE_AFTER, True),
         (PATHS, _quoted(OTHER_NAMES), RANDOM, QUOTE_AFTER, True),
         ((*PATHS, *SAMPLE_PATHS), _quoted((*KEY_NAMES, *OTHER_NAMES)), ISSUED, QUOTE_AFTER, True),
-        ((*PATHS, *SAMPLE_PATHS), PROSE, ISSUED, PROSE_AFTER, True),
+        ((*PATHS, *SAMPLE_PATHS), PROSE, (*ISSUED, *LUCKY), PROSE_AFTER, True),
         (PATHS, _quoted(PASSWORD_NAMES), PASSWORDS, QUOTE_AFTER, True),
         (PATHS, _bare(PASSWORD_NAMES), PASSWORDS, PROSE_AFTER, True),
         (PATHS, ("postgres://<l5>:", "url = https://<l7>:"), ("<m10>", "<m16>", "<l6><d3>"), ("@<l6>.net/<l4>",), True),
