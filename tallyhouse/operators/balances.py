@@ -29,10 +29,11 @@ def settle(moves: DataFrame, book: str, wave_length: int = WAVE_LENGTH) -> DataF
     """
     never_undone = {"movement": F.lit(None).cast("bigint"), "undoes": F.lit(False), "stands": F.lit(False)}
     complete = moves if "movement" in moves.columns else moves.withColumns(never_undone)
-    screened = _refuse_hopeless(materialize(_accept_covered(complete, book)), book)
+    screened = materialize(_refuse_hopeless(materialize(_accept_covered(complete, book)), book))
     nothing_moved = moves.select(book, F.lit("").alias("cell"), F.lit(0).cast("bigint").alias("value")).limit(0)
     rule = Rule(book, "status string", _touching, _move)
-    return replay(screened, rule, nothing_moved, wave_length).select(*moves.columns)
+    replayed = replay(_mark_takers(screened.where(F.isnull("status")), book), rule, nothing_moved, wave_length)
+    return screened.where(F.isnotnull("status")).select(*moves.columns).union(replayed.select(*moves.columns))
 
 
 def _accept_covered(moves: DataFrame, book: str) -> DataFrame:
@@ -49,7 +50,7 @@ def _accept_covered(moves: DataFrame, book: str) -> DataFrame:
 
 
 def _refuse_hopeless(moves: DataFrame, book: str) -> DataFrame:
-    """Also add what the giver is ``sure`` to hold by the accepted moves, and whether the ``taker_matters`` later."""
+    """Also add what the giver is ``sure`` to hold by the accepted moves."""
     is_open, is_credit, quantity = F.col("status").isNull(), F.col("is_credit"), F.col("quantity")
     doubtful = moves.where(is_open & (F.col("cover") > 0)).select(book, F.col("giver").alias("holder")).distinct()
     sides = [
@@ -63,12 +64,11 @@ def _refuse_hopeless(moves: DataFrame, book: str) -> DataFrame:
         "hoped": F.when(is_open & is_credit, wide(quantity)).otherwise(0),
     }
     legs = lookup(legs, doubtful, [book, "holder"], "left_semi")
-    of_giver = [F.max(F.when(~is_credit, F.col(name))).alias(name) for name in totals]
     bounds = (
         running_totals(legs, [book, "holder"], None, [*REQUEST_ORDER, "is_credit"], totals)
-        .where(is_open)
+        .where(is_open & ~is_credit)
         .groupBy("request_id")
-        .agg(*of_giver, F.max(is_credit).alias("taker_matters"))
+        .agg(*(F.max(name).alias(name) for name in totals))
     )
     is_hopeless = ~F.col("undoes") & (F.col("cover") > F.greatest(F.col("sure") + F.col("hoped"), F.lit(0)))
     return (
@@ -79,6 +79,14 @@ def _refuse_hopeless(moves: DataFrame, book: str) -> DataFrame:
     )
 
 
+def _mark_takers(doubtful: DataFrame, book: str) -> DataFrame:
+    """A ``taker_matters`` only if a later doubtful move needs cover from them. No other ties their givers' lanes."""
+    order = F.struct(*REQUEST_ORDER)
+    givers = doubtful.where(F.col("cover") > 0).groupBy(book, F.col("giver").alias("taker"))
+    marked = lookup(doubtful, givers.agg(F.max(order).alias("last_doubt")), [book, "taker"])
+    return marked.withColumn("taker_matters", F.col("last_doubt") > order).drop("last_doubt")
+
+
 def _touching(moves: DataFrame, _: DataFrame) -> DataFrame:
     taker = F.when(F.col("taker_matters"), cell("holder", "taker"))
     return with_cells(moves, F.when(F.isnotnull("sure"), cell("holder", "giver")), taker, cell("movement", "movement"))

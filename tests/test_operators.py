@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import replay
+from tallyhouse.operators.balances import settle
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import contains_join, lookup
 from tallyhouse.operators.ordered import average_rank, number_rows, running_totals
@@ -91,3 +93,23 @@ def test_components_of_rings_chains_and_stars(spark):
     labels = connected_components(spark.createDataFrame(links, "node bigint, neighbour bigint"))
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(row[1] for row in found.collect()) == groups
+
+
+def test_short_givers_do_not_share_a_lane_for_paying_the_same_taker(spark, monkeypatch):
+    lanes, decide_wave = [], replay._decide_wave
+
+    def counting(requests, *rest, **options):
+        lanes.append(requests.select("lane").distinct().count())
+        return decide_wave(requests, *rest, **options)
+
+    monkeypatch.setattr(replay, "_decide_wave", counting)
+    asked = [("hub", "a", 99), *((giver, "hub", quantity) for giver in "abc" for quantity in (99, 6, 6, 4))]
+    moves = spark.createDataFrame(
+        [(number, *move) for number, move in enumerate(asked)],
+        "request_id bigint, giver string, taker string, quantity bigint",
+    ).selectExpr(
+        "*", "1 AS book", "0 AS requested_at", "quantity AS cover", "10L AS opening", "string(NULL) AS status"
+    )
+    statuses = [status for _, status in tuples(settle(moves, "book").select("request_id", "status"))]
+    assert statuses == ["insufficient", *["insufficient", "accepted"] * 6]
+    assert lanes == [3]
