@@ -3,6 +3,10 @@
 See H. Bögeholz, M. Brand and R.-A. Todor, *In-database connected component analysis*, ICDE 2020.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +14,12 @@ from tallyhouse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the ends of undirected (``node``, ``neighbour``) edges with some node of their component.
+    """Label the ends of undirected (``node``, ``neighbour``) edges, numbers or texts, with a node of their component.
 
     Returns ``node`` and ``component``; a node that is linked only to itself has no row. Each pass merges every node
-    into the neighbour with the lowest hash, until no edge is left. A new hash shrinks the graph by a constant factor
-    whatever its shape, so long chains need logarithmically many passes. Each hash serves two passes, as the second
-    then finishes every star.
+    into the one with the lowest hash that it reaches within any one batch of edges, until no edge is left. A new hash
+    shrinks the graph by a constant factor whatever its shape, so long chains need logarithmically many passes. Each
+    hash serves two passes, as the second then finishes every star.
     """
     merges = []
     edges = _simplified(edges)
@@ -37,9 +41,36 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    bids = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*bids).alias("bid"))
-    return offers.groupBy("node").agg(F.min("bid")["leader"].alias("leader"))
+    kind = edges.schema["node"].dataType.simpleString()
+    hashed = edges.select("*", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in edges.columns))
+    offers = hashed.mapInArrow(_offers, f"node {kind}, hash bigint, leader {kind}")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each node of each batch, with the node of lowest hash that the batch's edges lead it to."""
+    for batch in batches:
+        hashes = np.concatenate([batch["node_hash"], batch["neighbour_hash"]])
+        order = np.argsort(hashes)
+        # Nodes are numbered as they first appear, and so by rising hash.
+        ends = pa.concat_arrays([batch["node"], batch["neighbour"]]).take(order).dictionary_encode()
+        nodes, numbers = ends.dictionary, np.empty_like(order)
+        numbers[order] = ends.indices
+        node_hashes = np.empty(len(nodes), np.int64)
+        node_hashes[numbers] = hashes
+        lowest = _lowest_reached(numbers.reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "hash": node_hashes[lowest], "leader": nodes.take(lowest)})
+
+
+def _lowest_reached(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The lowest number that each node reaches, by hooking the higher end of each pair and jumping pointers."""
+    lowest = np.arange(n_nodes)
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        pairs = lowest[pairs]
+    return lowest
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:

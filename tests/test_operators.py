@@ -85,16 +85,25 @@ def test_contains_join_finds_exactly_the_substrings(spark):
     assert tuples(contains_join(texts, "text", fragments, "part")) == expected
 
 
-def test_components_of_rings_chains_and_stars(spark):
+@pytest.mark.parametrize(("kind", "batch_edges"), [("bigint", 1), ("string", 50), ("bigint", 10_000)])
+def test_components_of_rings_chains_and_stars(spark, kind, batch_edges):
     groups = [list(range(0, 30)), list(range(100, 103)), [200, 201]]
     links = [pair for group in groups for pair in zip(group, group[1:])] + [(29, 0), (201, 200), (7, 7), (999, 999)]
     groups.append(list(range(300, 900)))
-    links += [(300, leaf) for leaf in groups[-1]]
-    labels = connected_components(spark.createDataFrame(links, "node bigint, neighbour bigint"))
-    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    links += [(300, leaf) for leaf in groups[-1]] + [(None, 5)]
+    edges = spark.createDataFrame(links, f"node {kind}, neighbour {kind}")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_edges)}):
+        labels = connected_components(edges)
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list(F.col("node").cast("bigint"))))
     assert sorted(row[1] for row in found.collect()) == groups
 
 
+def test_a_chain_over_many_batches_takes_few_passes(spark, written_plans):
+    labels = connected_components(spark.range(100_000).selectExpr("id AS node", "id + 1 AS neighbour"))
+    assert tuples(labels.groupBy("component").count().select("count")) == [(100_001,)]
+    assert sum("MapInArrow" in plan for plan in written_plans) <= 8
+
+
 def test_short_givers_do_not_share_a_lane_for_paying_the_same_taker(spark, monkeypatch):
     lanes, decide_wave = [], replay._decide_wave
 
