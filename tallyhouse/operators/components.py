@@ -58,11 +58,11 @@ def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers[order] = ends.indices
         node_hashes = np.empty(len(nodes), np.int64)
         node_hashes[numbers] = hashes
-        lowest = _lowest_reached(numbers.reshape(2, -1), len(nodes))
+        lowest = lowest_reached(numbers.reshape(2, -1), len(nodes))
         yield pa.record_batch({"node": nodes, "hash": node_hashes[lowest], "leader": nodes.take(lowest)})
 
 
-def _lowest_reached(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_reached(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
     """The lowest number that each node reaches, by hooking the higher end of each pair and jumping pointers."""
     lowest = np.arange(n_nodes)
     while (pairs[0] != pairs[1]).any():
