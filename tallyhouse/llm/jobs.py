@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import MIN_COVERAGE, MIN_MATCH, find_leaks
+from tallyhouse.llm.infilling import Infilling, fill_in_middle, restored_text
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.near_duplicates import near_duplicate_classes
@@ -11,7 +12,9 @@ from tallyhouse.llm.pieces import round_trip_pieces
 from tallyhouse.llm.pii import BASE_KINDS, find_pii, train_pii_model
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.secret_scan import scan_secrets, train_secret_model
+from tallyhouse.llm.similar_vectors import THRESHOLD, similar_vector_classes
 from tallyhouse.llm.sketches import Resemblance
+from tallyhouse.llm.spelling import DOMINANCE, MIN_LENGTH, count_words, group_variants, word_occurrences
 from tallyhouse.llm.starter_pii import starter_annotations
 from tallyhouse.llm.starter_secrets import starter_findings
 from tallyhouse.llm.tables import BYTE_RANKS, PIECE_MODEL, read_table, tokenizer_file
@@ -34,6 +37,45 @@ FROM scores
 QUALIFY rank <= 20
 """
 
+# What ``infilling_digests`` returns by default.
+INFILLING_DIGESTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(whole, 1, low) AS prefix, '<S>' || substr(whole, high + 1) AS suffix,
+           '<M>' || substr(whole, low + 1, high - low) AS middle
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, low) AS prefix_chars, if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle WHEN 'spm' THEN suffix || prefix || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# What ``embedding_classes`` returns by default for vectors of one size.
+EMBEDDING_CLASSES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS MATERIALIZED (
+    SELECT one.vec_id, other.vec_id AS partner FROM usable AS one JOIN usable AS other ON one.vec_id <> other.vec_id
+    WHERE list_cosine_similarity(one.vector, other.vector) >= 0.95
+), reached(vec_id, origin) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT partner, origin FROM reached JOIN links USING (vec_id)
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached GROUP BY vec_id
+"""
+
 
 def piece_digests(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids and their decoded text as digests, and the bytes that the pieces span."""
@@ -132,6 +174,30 @@ def benchmark_leaks(
     )
 
 
+def spelling_variants(
+    spark: SparkSession, data_dir: str, *, min_length: int = MIN_LENGTH, dominance: int = DOMINANCE
+) -> DataFrame:
+    """Every repeated long word of the documents, with the far more frequent spelling that it is a variant of."""
+    return group_variants(count_words(word_occurrences(_texts(spark, data_dir), min_length), min_length), dominance)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str, *, unit: str = "code_point", seed: int = 1) -> DataFrame:
+    """Every document as a fill-in-the-middle example, cut between code points, words or lines."""
+    return fill_in_middle(_texts(spark, data_dir), Infilling(unit, seed=seed)).drop("text")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str, *, unit: str = "code_point", seed: int = 1) -> DataFrame:
+    """Where each fill-in-the-middle example is cut, with digests of it and of the text that it gives back."""
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return infilling_examples(spark, data_dir, unit=unit, seed=seed).withColumns(digests).drop("output")
+
+
+def embedding_classes(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+    """Every embedding's number of near copies by cosine, its class, and whether it is the one to keep."""
+    return similar_vector_classes(read_table(spark, data_dir, "embeddings"), threshold)
+
+
 def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *others)
 

@@ -3,6 +3,8 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,16 @@ def in_order(rows: DataFrame, key: str = "doc_id") -> list[dict]:
 def plan(rows: DataFrame) -> str:
     """The physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def raw_frame(spark: SparkSession, texts: Iterable[bytes]) -> DataFrame:
+    """Documents numbered from 0 whose texts are these bytes, UTF-8 or not."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text binary").coalesce(2)
+    return docs.withColumn("text", F.col("text").cast("string"))
+
+
+def by_definition(data_dir: str, table: str, sql: str) -> pa.Table:
+    """What a statement over one corpus table returns in DuckDB."""
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+    return connection.sql(sql).to_arrow_table()
