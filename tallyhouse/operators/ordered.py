@@ -1,7 +1,7 @@
-"""Running totals and ranks over groups of any size.
+"""Running totals, running products, gap filling and ranks over groups of any size.
 
 A plain window sorts a whole group in one task. These operators cut each group into blocks, work on the blocks in
-parallel, and add what the earlier blocks sum to. Only one summary row per block passes through a group's window.
+parallel, and carry over what other blocks leave. Only one summary row per block passes through a group's window.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,10 +27,7 @@ def running_totals(
     ``block`` is a coarser form of ``order`` that never decreases along it and is known to hold few rows. Without one,
     the blocks are the ranges of a distributed sort, as in ``number_rows``. Keys and blocks must not be null.
     """
-    if block is None:
-        blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
-    else:
-        blocked = rows.withColumn("_block", block)
+    blocked = _in_blocks(rows, keys, block, order)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         blocked.groupBy(*keys, "_block")
@@ -45,6 +42,48 @@ def running_totals(
     )
 
 
+def running_product(
+    rows: DataFrame, keys: Sequence[str], block: Column | None, order: Sequence[ColumnLike], factor: str, name: str
+) -> DataFrame:
+    """Add the product of ``factor`` over the key's rows up to and including this one, in blocks as ``running_totals``.
+
+    Zeros and negative factors are counted and the logarithms of the others summed, so a product that passes beyond the
+    range of a double and comes back is still right. A null factor counts as 1.
+    """
+    value = F.coalesce(F.col(factor).cast("double"), F.lit(1.0))
+    is_zero, is_negative = (value == 0).cast("int"), (value < 0).cast("int")
+    parts = {"_log": or_zero(F.log(F.abs(value))), "_zeros": is_zero, "_flips": is_negative}
+    product = F.when(F.col("_zeros") > 0, 0.0).otherwise((1 - F.col("_flips") % 2 * 2) * F.exp("_log"))
+    return running_totals(rows, keys, block, order, parts).withColumn(name, product).drop(*parts)
+
+
+def fill_gaps(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: Column | None,
+    order: Sequence[str],
+    forward: Mapping[str, str] | None = None,
+    backward: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Fill nulls from the nearest row of the key that has a value, in blocks as ``running_totals``.
+
+    Each entry of ``forward`` names a column to set and the column whose last value up to this row it gets. Those of
+    ``backward`` get the first value from this row on. The ascending ``order`` must have no nulls and leave no ties.
+    """
+    blocked, edges, carried, filled = _in_blocks(rows, keys, block, order), [], [], {}
+    for wanted, direction, nearest in ((forward, F.asc, F.max_by), (backward, F.desc, F.min_by)):
+        passed = Window.partitionBy(*keys).orderBy(direction("_block")).rowsBetween(Window.unboundedPreceding, -1)
+        in_block = Window.partitionBy(*keys, "_block").orderBy(*map(direction, order))
+        for name, source in (wanted or {}).items():
+            edge = f"_edge_{len(edges)}"
+            edges.append(nearest(source, F.when(F.isnotnull(source), F.struct(*order))).alias(edge))
+            carried.append(F.last(edge, ignorenulls=True).over(passed).alias(edge))
+            own = F.last(source, ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+            filled[name] = F.coalesce(own, edge)
+    carries = blocked.groupBy(*keys, "_block").agg(*edges).select(*keys, "_block", *carried)
+    return blocked.join(carries, [*keys, "_block"]).withColumns(filled).select(*dict.fromkeys([*rows.columns, *filled]))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], name: str) -> DataFrame:
     """Number each key's rows from 1, for orders that have no natural blocks. ``order`` must leave no ties.
 
@@ -73,3 +112,9 @@ def average_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str, de
     counted = running_totals(ties, keys, F.rint(signed), [signed], {"last_place": F.col("tied")})
     ranks = counted.select(*keys, value, (F.col("last_place") - (F.col("tied") - 1) / 2).alias(name))
     return lookup(rows, ranks, [*keys, value], "inner").select(*rows.columns, name)
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column | None, order: Sequence[ColumnLike]) -> DataFrame:
+    if block is None:
+        return materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    return rows.withColumn("_block", block)

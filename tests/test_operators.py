@@ -1,4 +1,7 @@
+import math
 import random
+from itertools import accumulate
+from operator import mul
 
 import pytest
 from pyspark.sql import Window
@@ -8,9 +11,10 @@ from tallyhouse.operators import replay
 from tallyhouse.operators.balances import settle
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import contains_join, lookup
-from tallyhouse.operators.ordered import average_rank, number_rows, running_totals
+from tallyhouse.operators.ordered import average_rank, fill_gaps, number_rows, running_product, running_totals
+from tallyhouse.operators.range_tree import RangeTree
 from tallyhouse.operators.snapshots import first_per_key, latest_snapshot
-from tests.support import settings, tuples
+from tests.support import assert_same_rows, settings, tuples
 
 SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,6 +63,57 @@ def test_running_totals_equal_one_window(skewed):
     assert tuples(totals) == tuples(skewed.select("*", F.sum("value").over(Window.partitionBy("key").orderBy("id"))))
 
 
+@pytest.mark.parametrize("block_rows", [7, None])
+def test_running_products_keep_signs_and_stay_at_zero(spark, block_rows):
+    rng = random.Random(0)
+    series = {key: rng.choices([None, -1.5, -1.0, 0.5, 1.01, 2.0], k=200) for key in "ab"}
+    series["b"][120] = 0.0
+    rows = [(key, *entry) for key, factors in series.items() for entry in enumerate(factors)]
+    products = [value for xs in series.values() for value in accumulate((1 if x is None else x for x in xs), mul)]
+    frame = spark.createDataFrame(rows, "key string, id int, x double")
+    block = block_rows and F.expr(f"id div {block_rows}")
+    with settings(spark, SMALL_PARTITIONS):
+        found = running_product(frame, ["key"], block, ["id"], "x", "product")
+    assert_same_rows(found, [(*row, product) for row, product in zip(rows, products)])
+
+
+def test_a_running_product_comes_back_from_beyond_the_range_of_a_double(spark):
+    rows = spark.createDataFrame(enumerate([1e200, -1e200, 1e-300, 0.0]), "id int, x double")
+    found = [row[-1] for row in tuples(running_product(rows, [], F.col("id"), ["id"], "x", "product"))]
+    assert found == pytest.approx([1e200, -math.inf, -1e100, 0])
+
+
+@pytest.mark.parametrize("block_rows", [500, None])
+def test_gaps_are_filled_both_ways_across_empty_blocks_as_by_one_window(spark, skewed, block_rows):
+    rows = skewed.withColumn("value", F.when(F.hash("id") % 4000 == 0, F.col("id")))
+    block = block_rows and F.expr(f"id div {block_rows}")
+    with settings(spark, SMALL_PARTITIONS):
+        filled = fill_gaps(rows, ["key"], block, ["id"], forward={"value": "value"}, backward={"next": "value"})
+    nearest = (F.last("value", True).over(Window.partitionBy("key").orderBy(way("id"))) for way in (F.asc, F.desc))
+    assert tuples(filled) == tuples(rows.select("key", "id", *nearest))
+
+
+@pytest.mark.parametrize("size", [1, 2, 13, 64])
+def test_a_range_tree_equals_a_plain_list(size):
+    rng = random.Random(size)
+    values = [rng.randrange(2**62) for _ in range(size)]
+    tree = RangeTree(values)
+    for _ in range(300):
+        (start, stop), (low, high) = (sorted(rng.choices(range(size + 1), k=2)) for _ in range(2))
+        amount = rng.randint(-(2**61), 2**61)
+        tree.add(start, stop, amount)
+        values[start:stop] = [value + amount for value in values[start:stop]]
+        assert tree.minimum(low, high) == min(values[low:high], default=math.inf)
+    assert tree.values() == values
+
+
+def test_a_range_tree_touches_logarithmically_many_nodes(monkeypatch):
+    tree, refreshed = RangeTree(range(50_000)), []
+    monkeypatch.setattr(tree, "_refresh", refreshed.append)
+    tree.add(1, 49_999, 1)
+    assert len(refreshed) <= 2 * 16
+
+
 def test_row_numbers_equal_one_window(spark, skewed):
     order = [F.desc("value"), "id"]
     with settings(spark, SMALL_PARTITIONS):
