@@ -24,8 +24,9 @@ DECISION_COLUMNS = ("request_id", "symbol", "status", "seller_shares", "buyer_sh
 def apply_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Decide the new share transfers in order, and store daily balances, holders' statements and the refusals."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    decisions = shares.decide_transfers(warehouse)
-    shares.publish_transfers(warehouse)
+    opening = materialize(shares.opening_balances(warehouse))
+    decisions = shares.decide_transfers(warehouse, opening)
+    shares.publish_transfers(warehouse, opening)
     return decisions.select(*DECISION_COLUMNS)
 
 
@@ -102,7 +103,7 @@ def rights_report_export(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     book = issues.open_book(warehouse)
     balances = issues.unclosed(warehouse, book.balances()) if open_only else book.balances()
-    sheet = materialize(rights.holder_sheet(balances, book.movements(), book.holders, portal_url))
+    sheet = materialize(rights.holder_sheet(balances, book.movements(), book.allotments, book.holders, portal_url))
     folder = new_export_path(warehouse, "rights")
     exports = (
         (sheet, f"{folder}/holders_json", "json"),

@@ -1,47 +1,76 @@
 """Amending and cancelling past transfers, which restates every balance from the transfer's day on."""
 
+from bisect import bisect_left
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.ledger.requests import requests_of_kind
 from tallyhouse.ledger.transfers import TRANSFER_COLUMNS
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.range_tree import RangeTree
 from tallyhouse.operators.replay import ACCEPTED, REQUEST_ORDER, WAVE_LENGTH, Rule, cell, replay, with_cells
 
 CHANGES = ["amend", "cancel"]
 
 
+class Timeline:
+    """A holder's end-of-day balances. Checking and shifting all from some day on takes logarithmic time."""
+
+    def __init__(self, days: list[dict]):
+        self._dates = [day["balance_date"] for day in days]
+        self._shares = RangeTree([day["shares"] for day in days])
+
+    def lowest_from(self, day: date) -> int:
+        """The lowest balance at the end of a day or of any later one."""
+        return self._shares.minimum(bisect_left(self._dates, day), len(self._dates))
+
+    def shift_from(self, day: date, shares: int) -> None:
+        """Add shares on a day, and so to every later balance."""
+        self._shares.add(bisect_left(self._dates, day), len(self._dates), shares)
+
+    def closing(self) -> int:
+        """The balance after all transfers."""
+        return self.lowest_from(self._dates[-1])
+
+    def days(self) -> list[dict]:
+        """The balances as they now stand."""
+        return [{"balance_date": day, "shares": shares} for day, shares in zip(self._dates, self._shares.values())]
+
+
 def _touching(changes: DataFrame, _: DataFrame) -> DataFrame:
     return with_cells(changes, cell("holder", "party"), cell("holder", "counterparty"), cell("transfer", "ref_id"))
 
 
-def _restate(change: dict, cells: dict) -> dict:
-    """A transfer's cell holds its ``quantity``, 0 once cancelled; a holder's holds the ``days`` with their balance."""
-    transfer = cells.setdefault(f"transfer:{change['ref_id']}", {"quantity": change["standing"]})
-    if not transfer["quantity"]:
+def _restate(change: dict, cells: dict[str, Timeline | int]) -> dict:
+    """A transfer's cell holds its quantity, 0 once cancelled, and a holder's their ``Timeline``."""
+    transfer, day = f"transfer:{change['ref_id']}", change["transfer_date"]
+    if not (standing := cells.get(transfer, change["standing"])):
         return {"status": "unknown_transfer"}
     is_amendment = change["kind"] == "amend"
     quantity = (change["quantity"] or 0) if is_amendment else 0
     if is_amendment and quantity <= 0:
         return {"status": "bad_quantity"}
 
-    extra = 0 if change["party"] == change["counterparty"] else quantity - transfer["quantity"]
-    seller, buyer = (cells[f"holder:{change[side]}"]["days"] for side in ("party", "counterparty"))
-    restated = [
-        (day, day["shares"] + shift)
-        for days, shift in ((seller, -extra), (buyer, extra))
-        for day in days
-        if day["balance_date"] >= change["transfer_date"]
-    ]
-    if any(shares < 0 for _, shares in restated):
+    extra = 0 if change["party"] == change["counterparty"] else quantity - standing
+    seller, buyer = (cells[f"holder:{change[side]}"] for side in ("party", "counterparty"))
+    if seller.lowest_from(day) < extra or buyer.lowest_from(day) < -extra:
         return {"status": "overdraws"}
-    for day, shares in restated:
-        day["shares"] = shares
-    transfer["quantity"] = quantity
-    return {"status": ACCEPTED, "seller_shares": seller[-1]["shares"], "buyer_shares": buyer[-1]["shares"]}
+    seller.shift_from(day, -extra)
+    buyer.shift_from(day, extra)
+    cells[transfer] = quantity
+    return {"status": ACCEPTED, "seller_shares": seller.closing(), "buyer_shares": buyer.closing()}
 
 
-CHANGE_RULE = Rule("symbol", "status string, seller_shares bigint, buyer_shares bigint", _touching, _restate)
+CHANGE_RULE = Rule(
+    "symbol",
+    "status string, seller_shares bigint, buyer_shares bigint",
+    _touching,
+    _restate,
+    opens=lambda value: Timeline(value["days"]) if value["days"] else value["quantity"],
+    closes=lambda value: {"quantity": value} if isinstance(value, int) else {"days": value.days()},
+)
 
 
 def decide_changes(

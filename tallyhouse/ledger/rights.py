@@ -168,9 +168,12 @@ def rights_balances(allotments: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def holder_sheet(
-    balances: DataFrame, movements: DataFrame, holders: DataFrame, portal_url: str = PORTAL_URL
+    balances: DataFrame, movements: DataFrame, allotments: DataFrame, holders: DataFrame, portal_url: str = PORTAL_URL
 ) -> DataFrame:
-    """Each person's balance with their payments, the shares that they will have and their link to the portal."""
+    """Each person's balance with their payments, the shares that they will have and their link to the portal.
+
+    ``shares`` are those on which the rights were allotted, so exercised rights count once even after a closing.
+    """
     payments = (
         movements.where(F.col("kind") == PAYMENT)
         .groupBy("issue_id", F.col("party").alias("national_id"))
@@ -179,7 +182,8 @@ def holder_sheet(
     return (
         balances.where(~F.col("national_id").isin(FRACTIONS, POOL))
         .join(payments, ["issue_id", "national_id"], "left")
-        .join(holders, HOLDER, "left")
+        .join(allotments.select(*ACCOUNT, "shares"), ACCOUNT, "left")
+        .join(holders.select(*HOLDER, "full_name"), HOLDER, "left")
         .fillna(0, ["shares", "payments", "paid"])
         .select(
             *ACCOUNT,

@@ -32,16 +32,19 @@ def edit_holders(warehouse: Warehouse) -> DataFrame:
     return flag_matches(edited, additions, holders.HOLDER, "added")
 
 
-def decide_transfers(warehouse: Warehouse) -> DataFrame:
-    """Decide the new transfers from the newest snapshot plus what is not booked into it, and return all decisions."""
+def decide_transfers(warehouse: Warehouse, opening: DataFrame | None = None) -> DataFrame:
+    """Decide the new transfers from the newest snapshot plus what is not booked into it, and return all decisions.
+
+    A caller that has materialised the ``opening_balances`` can pass them.
+    """
 
     def decide(new: DataFrame) -> DataFrame:
-        balances = opening_balances(warehouse)
+        balances = opening or opening_balances(warehouse)
         if warehouse.exists(tables.CLOSINGS):
             balances = booking.shifted(balances, issued_shares(warehouse))
         if warehouse.exists(tables.TRANSFER_DECISIONS):
             balances = booking.shifted(balances, transfer_log(warehouse))
-        balances = materialize(balances)
+        balances = balances if balances is opening else materialize(balances)
         decisions = transfers.decide_transfers(transfers.transfer_requests(new), balances)
         return decisions.join(transfers.balances_after(accepted(decisions), balances), "request_id", "left")
 
@@ -58,12 +61,12 @@ def decide_changes(warehouse: Warehouse) -> DataFrame:
     return decide_new(warehouse, tables.CHANGE_DECISIONS, restatement.CHANGES, decide)
 
 
-def publish_transfers(warehouse: Warehouse) -> None:
+def publish_transfers(warehouse: Warehouse, opening: DataFrame | None = None) -> None:
     """Store the daily balances, statements and refusals of the transfers as they were requested."""
     decisions = warehouse.read(tables.TRANSFER_DECISIONS)
     warehouse.overwrite_all(
         {
-            tables.SHARE_BALANCES: daily_balances(warehouse, accepted(decisions)),
+            tables.SHARE_BALANCES: daily_balances(warehouse, accepted(decisions), opening),
             tables.SHARE_STATEMENTS: transfers.statement(accepted(decisions)),
             tables.REFUSED_TRANSFERS: refused(decisions).drop("seller_shares", "buyer_shares"),
         }
@@ -108,6 +111,8 @@ def opening_balances(warehouse: Warehouse) -> DataFrame:
     """The current holders' shares without all that transfers and closings have booked."""
     post_entries(warehouse)
     balances = holders.opening_balances(warehouse.read(PRIVATE_REGISTER))
+    if not warehouse.exists(tables.BOOKINGS) and not warehouse.exists(tables.CLOSINGS):
+        return balances
     entries = bookings(warehouse).select(*booking.ENTRY).union(issued_shares(warehouse))
     return booking.shifted(balances, entries, sign=-1)
 
@@ -120,10 +125,11 @@ def transfer_log(warehouse: Warehouse) -> DataFrame:
     return restatement.restated_log(applied, accepted(warehouse.read(tables.CHANGE_DECISIONS)))
 
 
-def daily_balances(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+def daily_balances(warehouse: Warehouse, log: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """The holders' end-of-day shares under a log of transfers. New shares count from their closing's day."""
     issued = issued_shares(warehouse).withColumnRenamed("booked_on", "requested_at").where(F.col("quantity") > 0)
-    return transfers.daily_balances(log.unionByName(issued, allowMissingColumns=True), opening_balances(warehouse))
+    entries = log.unionByName(issued, allowMissingColumns=True)
+    return transfers.daily_balances(entries, opening or opening_balances(warehouse))
 
 
 def bookings(warehouse: Warehouse) -> DataFrame:

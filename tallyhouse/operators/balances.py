@@ -5,6 +5,8 @@ move that its giver's opening balance covers even if all their earlier moves wen
 would lack cover even if all the doubtful ones fell in the giver's favour. Only what is left is replayed one by one.
 """
 
+from operator import ge, gt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def settle(moves: DataFrame, book: str, wave_length: int = WAVE_LENGTH) -> DataF
     """
     never_undone = {"movement": F.lit(None).cast("bigint"), "undoes": F.lit(False), "stands": F.lit(False)}
     complete = moves if "movement" in moves.columns else moves.withColumns(never_undone)
-    screened = materialize(_refuse_hopeless(materialize(_accept_covered(complete, book)), book))
+    screened = materialize(_accept_covered(complete, book))
+    doubtful = _mark_parties(materialize(_refuse_hopeless(screened, book)), book)
     nothing_moved = moves.select(book, F.lit("").alias("cell"), F.lit(0).cast("bigint").alias("value")).limit(0)
-    rule = Rule(book, "status string", _touching, _move)
-    replayed = replay(_mark_takers(screened.where(F.isnull("status")), book), rule, nothing_moved, wave_length)
+    replayed = replay(doubtful, Rule(book, "status string", _touching, _move), nothing_moved, wave_length)
     return screened.where(F.isnotnull("status")).select(*moves.columns).union(replayed.select(*moves.columns))
 
 
@@ -50,46 +52,39 @@ def _accept_covered(moves: DataFrame, book: str) -> DataFrame:
 
 
 def _refuse_hopeless(moves: DataFrame, book: str) -> DataFrame:
-    """Also add what the giver is ``sure`` to hold by the accepted moves."""
+    """Only the moves that were open, with what the giver is ``sure`` to hold by the accepted ones."""
     is_open, is_credit, quantity = F.col("status").isNull(), F.col("is_credit"), F.col("quantity")
-    doubtful = moves.where(is_open & (F.col("cover") > 0)).select(book, F.col("giver").alias("holder")).distinct()
-    sides = [
-        F.struct(F.col(side).alias("holder"), F.lit(side == "taker").alias("is_credit")) for side in ("giver", "taker")
-    ]
+    giver, taker = (or_blank(cell("holder", side)).alias("holder") for side in ("giver", "taker"))
+    doubtful, move = moves.where(is_open).select(book, giver).distinct(), F.when(is_open, F.struct("*")).alias("move")
+    sides = [F.struct(holder, F.lit(holder is taker).alias("is_credit")) for holder in (giver, taker)]
     legs = moves.where(is_open | (F.col("status") == ACCEPTED)).select(
-        book, *REQUEST_ORDER, "status", "quantity", F.inline(F.array(*sides))
+        book, *REQUEST_ORDER, "status", "quantity", move, F.inline(F.array(*sides))
     )
     totals = {
         "settled": F.when(is_open, 0).when(is_credit, wide(quantity)).otherwise(-wide(quantity)),
         "hoped": F.when(is_open & is_credit, wide(quantity)).otherwise(0),
     }
     legs = lookup(legs, doubtful, [book, "holder"], "left_semi")
-    bounds = (
-        running_totals(legs, [book, "holder"], None, [*REQUEST_ORDER, "is_credit"], totals)
-        .where(is_open & ~is_credit)
-        .groupBy("request_id")
-        .agg(*(F.max(name).alias(name) for name in totals))
-    )
+    summed = running_totals(legs, [book, "holder"], None, [*REQUEST_ORDER, "is_credit"], totals)
+    sure = (F.col("move.opening") + F.col("settled")).alias("sure")
     is_hopeless = ~F.col("undoes") & (F.col("cover") > F.greatest(F.col("sure") + F.col("hoped"), F.lit(0)))
-    return (
-        moves.join(bounds, "request_id", "left")
-        .withColumn("sure", F.col("opening") + F.col("settled"))
-        .withColumn("status", F.coalesce("status", F.when(is_hopeless, INSUFFICIENT)))
-        .drop(*totals)
-    )
+    bounded = summed.where(is_open & ~is_credit).select("move.*", sure, "hoped")
+    return bounded.withColumn("status", F.when(is_hopeless, INSUFFICIENT)).drop("hoped")
 
 
-def _mark_takers(doubtful: DataFrame, book: str) -> DataFrame:
-    """A ``taker_matters`` only if a later doubtful move needs cover from them. No other ties their givers' lanes."""
+def _mark_parties(doubtful: DataFrame, book: str) -> DataFrame:
+    """A giver or a taker matters, and ties lanes, only until the last open move that needs cover from them."""
     order = F.struct(*REQUEST_ORDER)
-    givers = doubtful.where(F.col("cover") > 0).groupBy(book, F.col("giver").alias("taker"))
-    marked = lookup(doubtful, givers.agg(F.max(order).alias("last_doubt")), [book, "taker"])
-    return marked.withColumn("taker_matters", F.col("last_doubt") > order).drop("last_doubt")
+    givers = doubtful.where(F.isnull("status") & (F.col("cover") > 0)).groupBy(book, "giver").agg(F.max(order))
+    for side, is_needed in (("giver", ge), ("taker", gt)):
+        marked = lookup(doubtful, givers.toDF(book, side, "last_doubt"), [book, side])
+        doubtful = marked.withColumn(f"{side}_matters", is_needed(F.col("last_doubt"), order)).drop("last_doubt")
+    return doubtful
 
 
 def _touching(moves: DataFrame, _: DataFrame) -> DataFrame:
-    taker = F.when(F.col("taker_matters"), cell("holder", "taker"))
-    return with_cells(moves, F.when(F.isnotnull("sure"), cell("holder", "giver")), taker, cell("movement", "movement"))
+    parties = (F.when(F.col(f"{side}_matters"), cell("holder", side)) for side in ("giver", "taker"))
+    return with_cells(moves, *parties, cell("movement", "movement"))
 
 
 def _move(move: dict, cells: dict) -> dict:
@@ -99,7 +94,7 @@ def _move(move: dict, cells: dict) -> dict:
         return {"status": NOT_STANDING}
     if move["cover"] and move["sure"] + cells.get(giver, 0) < move["cover"]:
         return {"status": INSUFFICIENT}
-    if move["sure"] is not None:
+    if move["giver_matters"]:
         cells[giver] = cells.get(giver, 0) - move["quantity"]
     if move["taker_matters"]:
         cells[taker] = cells.get(taker, 0) + move["quantity"]

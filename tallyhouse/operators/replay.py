@@ -8,6 +8,7 @@ The outcome is always that of replaying the whole book in one go.
 """
 
 from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
 from itertools import groupby, islice
 from typing import Any
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.exact import quotient
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
@@ -36,13 +36,16 @@ class Rule:
 
     ``touching(requests, state)`` adds the array ``cells``: the names of all that a request may read or change, given
     the state as it stands. ``decide(request, cells)`` returns the request's ``outcome`` columns as a dict and updates
-    ``cells``, the values by name. A cell that has never had a value is absent.
+    ``cells``, the values by name. A cell that has never had a value is absent. A wave ``opens`` each value into the
+    form that ``decide`` works on, and ``closes`` it again to hand it on.
     """
 
     book: str
     outcome: str
     touching: Callable[[DataFrame, DataFrame], DataFrame]
     decide: Callable[[dict[str, Any], dict[str, Any]], dict[str, Any]]
+    opens: Callable[[Any], Any] = copy
+    closes: Callable[[Any], Any] = copy
 
 
 def cell(kind: str, key: str) -> Column:
@@ -78,17 +81,13 @@ def replay(requests: DataFrame, rule: Rule, state: DataFrame, wave_length: int =
         unset = {field.name: F.lit(None).cast(field.dataType) for field in fields if field.name != "status"}
         return requests.withColumns(unset)
     laned = _in_lanes(rule.touching(pending, state), rule.book).select(*pending.columns, "lane")
-    numbered = number_rows(laned, ["lane"], REQUEST_ORDER, "position")
-    wave_no = quotient(F.col("position") - 1, wave_length)
-    last_wave = numbered.agg(F.max(wave_no)).first()[0] or 0
-
-    outcomes, names = None, fields.names
-    for wave in range(last_wave + 1):
-        batch = rule.touching(numbered.where(wave_no == wave), state)
-        results = materialize(_decide_wave(batch, rule, state, hands_on=wave < last_wave))
+    waves, outcomes, names = _in_waves(laned, wave_length), None, fields.names
+    for wave in waves:
+        hands_on = wave is not waves[-1]
+        results = materialize(_decide_wave(rule.touching(wave, state), rule, state, hands_on))
         decided = results.dropna(subset=["request_id"]).select("request_id", F.struct(*names).alias("outcome"))
         outcomes = decided if outcomes is None else outcomes.union(decided)
-        if wave < last_wave:
+        if hands_on:
             closing = results.dropna(subset=["cell"]).select(*state.columns)
             state = materialize(state.join(closing, [rule.book, "cell"], "left_anti").unionByName(closing))
     outcome = {name: F.col("outcome")[name] for name in names} | {"status": F.coalesce("status", "outcome.status")}
@@ -103,10 +102,23 @@ def _in_lanes(requests: DataFrame, book: str) -> DataFrame:
     return lookup(anchored, components, "node").withColumn("lane", F.coalesce("component", "node"))
 
 
+def _in_waves(laned: DataFrame, wave_length: int) -> list[DataFrame]:
+    """Cut every lane after each ``wave_length`` requests. Only lanes that have such a cut are sorted to find it."""
+    long_lanes = laned.groupBy("lane").count().where(F.col("count") > wave_length)
+    if not (longest := long_lanes.orderBy(F.desc("count")).first()):
+        return [laned]
+    numbered = number_rows(lookup(laned, long_lanes, "lane", "left_semi"), ["lane"], REQUEST_ORDER, "position")
+    first, *later = (
+        numbered.where(F.col("position").between(done + 1, done + wave_length)).drop("position")
+        for done in range(0, longest["count"], wave_length)
+    )
+    return [lookup(laned, long_lanes, "lane", "left_anti").unionByName(first), *later]
+
+
 def _decide_wave(requests: DataFrame, rule: Rule, state: DataFrame, hands_on: bool) -> DataFrame:
     """A row for each request's outcome and, if the wave ``hands_on``, for the closing value of each of its cells."""
     touched = requests.select("lane", rule.book, F.explode("cells").alias("cell")).distinct()
-    rows = requests.drop("cells", "requested_at").unionByName(
+    rows = requests.drop("cells").unionByName(
         touched.join(state, [rule.book, "cell"]), allowMissingColumns=True
     )
     schema = StructType([rows.schema["request_id"], *StructType.fromDDL(rule.outcome), *state.schema]).toNullable()
@@ -120,14 +132,15 @@ def _decide_wave(requests: DataFrame, rule: Rule, state: DataFrame, hands_on: bo
                 if row["cell"] is None:
                     yield rule.decide(row, cells) | {"request_id": row["request_id"]}
                 else:
-                    cells[row["cell"]] = row["value"]
+                    cells[row["cell"]] = rule.opens(row["value"])
             if hands_on:
-                yield from ({rule.book: book, "cell": name, "value": value} for name, value in cells.items())
+                yield from ({rule.book: book, "cell": name, "value": rule.closes(own)} for name, own in cells.items())
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remaining = results(batches)
         while some := list(islice(remaining, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    # Cells have no position, so they come before their lane's requests.
-    return rows.repartition("lane").sortWithinPartitions("lane", rule.book, "position").mapInArrow(decide, schema)
+    # Cells have no time, so they come before their lane's requests.
+    in_order = rows.repartition("lane").sortWithinPartitions("lane", rule.book, *REQUEST_ORDER)
+    return in_order.drop("requested_at").mapInArrow(decide, schema)

@@ -279,7 +279,8 @@ def test_a_stopped_closing_is_finished_and_adds_shares_once(spark, small_issue,
     for marked in (tables.ISSUES, tables.RIGHTS_MOVEMENTS):
         assert tuples(warehouse.read(marked).select("state")) == [("closed",)]
     sheet = jobs.rights_report_export(spark, small_issue, warehouse_dir)
-    assert tuples(sheet.select("national_id", "exercised")) == [("001", 2), ("002", 0), ("003", 0)]
+    projected = sheet.select("national_id", "exercised", "projected_shares")
+    assert tuples(projected) == [("001", 2, 7), ("002", 0, 3), ("003", 0, 2)]
 
 
 def test_all_jobs_twice_on_one_warehouse_and_then_new_requests(spark, make_data, warehouse_dir, stop_before_commit):
