@@ -24,6 +24,7 @@ from tallyhouse.office.calendar import closed_days
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources.landed import files_of_kind, owned_files
+from tallyhouse.sources.revisions import current, upsert
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import COMPANIES, FILLS, LANDED_FILES, MARKET_WATCH, POSITIONS, SHARE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
@@ -46,10 +47,6 @@ def _classed_fills(warehouse: Warehouse) -> DataFrame:
     return fills.classed_fills(warehouse.read(FILLS), _titles(warehouse))
 
 
-def _balance_records(warehouse: Warehouse) -> DataFrame:
-    return cash.balance_records(owned_files(warehouse.read(LANDED_FILES), "feed_balance"))
-
-
 def market_sheet_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each day's last full market sheet, with folded names and flags for funds and bonds."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
@@ -98,8 +95,8 @@ def positions_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Keep each account's current holdings, replacing those of accounts that have just traded a client's symbol."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     due = positions.client_symbol_traders(warehouse.read(FILLS), warehouse.read(COMPANIES))
-    loading.refresh_holdings(warehouse, tables.CURRENT_HOLDINGS, due)
-    holdings = warehouse.read(tables.CURRENT_HOLDINGS)
+    loading.refresh_holdings(warehouse, {tables.CURRENT_HOLDINGS: due})
+    holdings = current(warehouse, tables.CURRENT_HOLDINGS)
     return holdings.select("account", "symbol", "volume", "market_value", "taken_at", "refreshed")
 
 
@@ -107,9 +104,9 @@ def fixed_income_positions_upsert(spark: SparkSession, data_dir: str, warehouse_
     """Keep a daily history of holdings, adding landed snapshots of accounts that have just traded a fund or bond."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     due = positions.fixed_income_traders(_classed_fills(warehouse))
-    loading.refresh_holdings(warehouse, tables.HOLDINGS_HISTORY, due)
+    loading.refresh_holdings(warehouse, {tables.HOLDINGS_HISTORY: due})
     return (
-        warehouse.read(tables.HOLDINGS_HISTORY)
+        current(warehouse, tables.HOLDINGS_HISTORY)
         .groupBy(*positions.ACCOUNT_DAY)
         .agg(
             F.count("*").alias("holdings"),
@@ -122,10 +119,8 @@ def fixed_income_positions_upsert(spark: SparkSession, data_dir: str, warehouse_
 def cash_balances_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert every trading account's newest cash balances. An older page never replaces a newer balance."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    records = loading.screen_pages(warehouse, "feed_balance", _balance_records(warehouse))
-    balances = cash.cash_balances(records, warehouse.read(FILLS))
-    warehouse.replace_older(tables.CASH_BALANCES, balances, "balance_at", or_equal=True)
-    return warehouse.read(tables.CASH_BALANCES)
+    loading.refresh_cash(warehouse, warehouse.read(FILLS))
+    return current(warehouse, tables.CASH_BALANCES)
 
 
 def idle_cash(
@@ -138,7 +133,8 @@ def idle_cash(
 ) -> DataFrame:
     """Find accounts that hold withdrawable cash but have stopped trading."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    balances = cash.cash_balances(_balance_records(warehouse), warehouse.read(FILLS))
+    records = cash.balance_records(owned_files(warehouse.read(LANDED_FILES), "feed_balance"))
+    balances = cash.cash_balances(records, warehouse.read(FILLS))
     return cash.idle_cash(balances, run_date, min_idle_days)
 
 
@@ -148,12 +144,12 @@ def feed_dimensions_load(spark: SparkSession, data_dir: str, warehouse_dir: str
     landed = directory.directory_records(files_of_kind(warehouse.read(LANDED_FILES), "feed_directory"))
     records = materialize(directory.current_records(loading.screen_pages(warehouse, "feed_directory", landed)))
 
-    def upsert(dimension: str) -> DataFrame:
+    def store(dimension: str) -> DataFrame:
         table = tables.DIRECTORY[dimension]
         warehouse.replace_older(table, records.where(F.col("dimension") == dimension), "origin")
         return warehouse.read(table)
 
-    stored = run_together(spark, *[partial(upsert, dimension) for dimension in directory.DIMENSIONS])
+    stored = run_together(spark, *[partial(store, dimension) for dimension in directory.DIMENSIONS])
     return directory.record_fields(reduce(DataFrame.unionByName, stored))
 
 
@@ -201,11 +197,11 @@ def round_trip_profit(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     deliveries = warehouse.read(FILLS)
     due = fills.account_checksums(deliveries)
     if warehouse.exists(tables.ROUND_TRIPS):
-        due = materialize(due.join(warehouse.read(tables.ROUND_TRIPS), due.columns, "left_anti"))
+        due = materialize(due.join(current(warehouse, tables.ROUND_TRIPS), due.columns, "left_anti"))
         deliveries = lookup(deliveries, due, "account", "left_semi")
     profit = accounts.round_trip_profit(fills.distinct_fills(deliveries, "ts"))
-    warehouse.replace(tables.ROUND_TRIPS, profit.join(due, "account"))
-    return warehouse.read(tables.ROUND_TRIPS).drop("checksum")
+    upsert(warehouse, tables.ROUND_TRIPS, profit.join(due, "account"))
+    return current(warehouse, tables.ROUND_TRIPS).drop("checksum")
 
 
 def account_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

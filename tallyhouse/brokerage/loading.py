@@ -1,12 +1,15 @@
 """The steps that bring the brokerage's stored tables up to date. Each can be repeated without harm."""
 
+from collections.abc import Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.brokerage import fills, market, positions
+from tallyhouse.brokerage import cash, fills, market, positions
 from tallyhouse.brokerage.tables import (
+    CASH_BALANCES,
     CLEAN_FILLS,
     FILL_RECORDS,
     FILLS_WITHOUT_AMOUNTS,
@@ -15,7 +18,9 @@ from tallyhouse.brokerage.tables import (
     READ_TRADE_PAGES,
 )
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
+from tallyhouse.sources import revisions
 from tallyhouse.sources.feed import rejected_records, sound_records
 from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine, unread_files
 from tallyhouse.sources.scratch import materialize
@@ -83,8 +88,24 @@ def ingest_fills(warehouse: Warehouse, titles: DataFrame) -> None:
     )
 
 
-def refresh_holdings(warehouse: Warehouse, table: Table, due_accounts: DataFrame) -> None:
-    """Upsert into ``table`` the stored snapshots and the due accounts' landed ones that are newer than it holds."""
-    landed = read_holdings_pages(warehouse, warehouse.read(LANDED_FILES), due_accounts)
-    offered = positions.refreshed_snapshots(warehouse.read(POSITIONS), landed, table.key)
-    warehouse.replace_older(table, offered, "taken_at")
+def refresh_holdings(warehouse: Warehouse, due_accounts: Mapping[Table, DataFrame]) -> None:
+    """Upsert into each table the stored snapshots and its due accounts' landed ones that are newer than it holds."""
+    all_due = reduce(DataFrame.union, due_accounts.values())
+    landed = read_holdings_pages(warehouse, warehouse.read(LANDED_FILES), all_due)
+
+    def refresh(table: Table, due: DataFrame) -> None:
+        own = lookup(landed, due, "account", "left_semi")
+        offered = positions.refreshed_snapshots(warehouse.read(POSITIONS), own, table.key)
+        revisions.upsert_newer(warehouse, table, offered, "taken_at")
+
+    run_together(warehouse.spark, *[partial(refresh, *entry) for entry in due_accounts.items()])
+
+
+def refresh_cash(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Upsert the accounts whose balances or last trade have changed. An older page never replaces a newer balance."""
+    pages = owned_files(warehouse.read(LANDED_FILES), "feed_balance")
+    balances = cash.cash_balances(screen_pages(warehouse, "feed_balance", cash.balance_records(pages)), deliveries)
+    if warehouse.exists(CASH_BALANCES):
+        held = revisions.current(warehouse, CASH_BALANCES)
+        balances = newer_than(balances, held, CASH_BALANCES.key, "balance_at", or_equal=True).subtract(held)
+    revisions.upsert(warehouse, CASH_BALANCES, balances)

@@ -25,9 +25,9 @@ def sheet_days(market_watch: DataFrame) -> DataFrame:
     )
 
 
-def standing_sheets(market_watch: DataFrame) -> DataFrame:
+def standing_sheets(market_watch: DataFrame, *columns: str) -> DataFrame:
     """The rows of each date's last full sheet, once each, with folded names and flags for funds and bonds."""
-    return sheet_rows(market_watch, sheet_days(market_watch))
+    return sheet_rows(market_watch, sheet_days(market_watch), *columns)
 
 
 def newest_sheet(market_watch: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def newest_sheet(market_watch: DataFrame) -> DataFrame:
     return sheet_rows(market_watch, sheet_days(market_watch).dropna().orderBy(F.desc("sheet_date")).limit(1))
 
 
-def sheet_rows(market_watch: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The cleaned rows of some ``sheets``, each named by its sheet_date and fetched_at."""
+def sheet_rows(market_watch: DataFrame, sheets: DataFrame, *columns: str) -> DataFrame:
+    """The cleaned rows of some ``sheets``, each named by its sheet_date and fetched_at, with any further columns."""
     rows = lookup(market_watch, sheets, ["sheet_date", "fetched_at"], "left_semi")
     title = fold("title")
     return rows.dropDuplicates(["sheet_date", "symbol", "title", "volume", "traded_value"]).select(
@@ -48,6 +48,7 @@ def sheet_rows(market_watch: DataFrame, sheets: DataFrame) -> DataFrame:
         "traded_value",
         instruments.is_fund(title).alias("is_fund"),
         instruments.is_bond(title).alias("is_bond"),
+        *columns,
     )
 
 

@@ -2,7 +2,7 @@
 
 from tallyhouse.brokerage.directory import DIMENSIONS
 from tallyhouse.brokerage.positions import ACCOUNT_DAY
-from tallyhouse.sources.warehouse import BUCKETS, Table
+from tallyhouse.sources.warehouse import Table
 
 # Each day's standing sheet, and the feed's valid trade records with all twenty fields.
 MARKET_SHEETS = Table("market_sheets", key=("sheet_date",), dated_by="sheet_date")
@@ -18,11 +18,15 @@ FILLS_WITHOUT_AMOUNTS = Table("fills_without_amounts")
 MARKET_SHARE = Table("broker_market_share", key=("trade_date",))
 MANAGED_TURNOVER = Table("managed_turnover")
 
-# The state of each account.
-CURRENT_HOLDINGS = Table("current_holdings", key=("account",), buckets=BUCKETS)
+# The state of each account, written and read through ``revisions``.
+CURRENT_HOLDINGS = Table("current_holdings", key=("account",))
 HOLDINGS_HISTORY = Table("holdings_history", key=ACCOUNT_DAY, dated_by="position_date")
-CASH_BALANCES = Table("cash_balances", key=("account",), buckets=BUCKETS)
-ROUND_TRIPS = Table("round_trip_profit", key=("account",), buckets=BUCKETS)
+CASH_BALANCES = Table("cash_balances", key=("account",))
+ROUND_TRIPS = Table("round_trip_profit", key=("account",))
+
+# The sales desk's lists.
+IDLE_CASH = Table("idle_cash")
+PROSPECTS = Table("prospects")
 
 # The fills behind each row of account_daily.
 ACCOUNT_FILLS = Table("account_daily_fills", dated_by="trade_date")

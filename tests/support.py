@@ -86,3 +86,8 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def rows_ever_written(warehouse_dir: str, table: str) -> int:
+    """The rows in all files of a warehouse table, whether they are still read or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(warehouse_dir, table).rglob("*.parquet"))

@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -5,13 +6,14 @@ import pytest
 from tallyhouse.brokerage import jobs, loading, tables
 from tallyhouse.definitions import sql_definition
 from tallyhouse.plans.brokerage import brokerage_daily_run
+from tallyhouse.plans.customers import customer_daily_run
 from tallyhouse.plans.stages import read_run_log
 from tallyhouse.sources.landed import quarantine
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand import feeds as by_hand
 from tests.by_hand.basics import TODAY
 from tests.rows import EVENING, at, day, fill, landed, page, position, record, sheet
-from tests.support import assert_same_rows, duck, load, tuples
+from tests.support import assert_same_rows, duck, load, rows_ever_written, tuples
 
 FUND_TITLE = "صندوق نمونه"
 
@@ -91,6 +93,34 @@ class TestOnTheSampleTables:
         ]
         assert_same_rows(jobs.idle_cash(spark, data_dir), idle)
 
+    def test_customer_run(self, spark, data_dir, make_data):
+        given = {name: load(data_dir, name) for name in ("market_watch", "companies")}
+        positions, files = load(data_dir, "positions"), load(data_dir, "landed_files")
+        fills = load(data_dir, "fills") + [r | {"loaded_at": at(9)} for r in recent_records(data_dir)]
+        fills = sorted((row for row in fills if by_hand.fill_keys([row])), key=lambda row: row["ts"])
+        last_days = {row["account"]: row["ts"].date() for row in fills}
+        clients = {row["symbol"] + "1": row["watched"] for row in given["companies"]}
+        newest = fills[-1]["ts"].date()
+        due = {row["account"] for row in fills if row["ts"].date() == newest and row["symbol"] in clients}
+        held = by_hand.snapshots(positions, files, due, per_day=False)
+        traders = f"""SELECT account FROM ({sql_definition("fills_ingest")}) WHERE asset_class <> 'stock'
+                      QUALIFY trade_date = max(trade_date) OVER ()"""
+        due = {account for (account,) in duck(make_data(fills=fills, **given)).sql(traders).fetchall()}
+        history, rivals = by_hand.snapshots(positions, files, due, per_day=True), {}
+        for (account, _), (_, snapshot, _) in sorted(history.items()):
+            if large := [value for symbol, (_, value) in snapshot.items() if clients.get(symbol) and value >= 5e8]:
+                rivals[account] = sum(large)
+        places = {account: n for n, account in enumerate(sorted(rivals, key=lambda own: (-rivals[own], own)), 1)}
+        cash = {account: adjusted for account, _, adjusted, *_ in by_hand.cash_balances(files, fills)}
+        days, expected = Counter(account for account, _ in history), []
+        for account in last_days.keys() | {row["account"] for row in positions}:
+            _, snapshot, refreshed = held.get((account, None), (None, {}, False))
+            is_idle = (cash.get(account) or 0) > 0 and (TODAY - last_days[account]).days >= 60
+            holdings = len(snapshot), sum(value for _, value in snapshot.values()), days[account], refreshed
+            lists = is_idle, places.get(account), rivals.get(account)
+            expected.append((account, *holdings, cash.get(account), last_days.get(account), *lists))
+        assert_same_rows(customer_daily_run(spark, data_dir), expected)
+
     def test_directory(self, spark, data_dir):
         expected = by_hand.directory_fields(load(data_dir, "landed_files"))
         assert_same_rows(jobs.feed_dimensions_load(spark, data_dir), expected)
@@ -223,3 +253,29 @@ def test_a_daily_run_parses_only_new_pages_and_writes_only_new_sheets(spark, mak
     assert results == [tuples(brokerage_daily_run(spark, data))] * 2
     rewritten = Warehouse(spark, data, warehouse_dir).read(tables.MARKET_SHEETS, after_version=1)
     assert tuples(rewritten.select("sheet_date").distinct()) == [(day(2),)]
+
+
+def test_a_late_fill_ends_idleness_and_rewrites_only_its_account(spark, make_data, warehouse_dir, stop_before_commit):
+    accounts = [f"7001{letter}" for letter in "abcdefgh"]
+    pages = {
+        "feed_balance": page(record("Remain", AdjustedRemain=5)),
+        "feed_assets": page(record("Asset", Symbol="S1", Volume=1, VolumeInPrice=10**9)),
+    }
+    files = [landed(kind, body, account) for kind, body in pages.items() for account in accounts]
+    given = {
+        "companies": [{"symbol": "S", "kind": "fund", "watched": True}],
+        "fills": [fill(-90, account=account, symbol="X1") for account in accounts],
+        "positions": [position(account, at(0), "OLD1") for account in accounts],
+    }
+    before = tuples(customer_daily_run(spark, make_data(**given, landed_files=files), warehouse_dir))
+    assert before == [(account, 1, 1000, 1, False, 5, day(-90), True, None, None) for account in accounts]
+
+    late_bond = landed("feed_fills", page(trade_record(InstrumentCategory="true")))
+    data = make_data(**given, landed_files=[*files, late_bond])
+    stop_before_commit("idle_cash")
+    with pytest.raises(InterruptedError):
+        customer_daily_run(spark, data, warehouse_dir)
+    changed = "7001a", 1, 10**9, 2, True, 5, day(1), False, 1, 10**9
+    assert tuples(customer_daily_run(spark, data, warehouse_dir)) == [changed, *before[1:]]
+    for table in (tables.CURRENT_HOLDINGS, tables.HOLDINGS_HISTORY, tables.CASH_BALANCES):
+        assert rows_ever_written(warehouse_dir, table.name) == len(accounts) + 1
