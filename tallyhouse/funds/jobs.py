@@ -10,6 +10,7 @@ from tallyhouse.defaults import HOLIDAYS, RUN_DATE
 from tallyhouse.functions.jalali import Holidays
 from tallyhouse.funds import bonds, limits, loading, portfolio, price_path, quotes, returns, tables, universe, yields
 from tallyhouse.funds.price_path import PricePlan
+from tallyhouse.funds.valuation import daily_valuation
 from tallyhouse.office.calendar import closed_days, store_holidays
 from tallyhouse.operators.joins import flag_matches
 from tallyhouse.sources.scratch import materialize
@@ -71,6 +72,12 @@ def fund_holdings(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return warehouse.read(tables.FUND_HOLDINGS).drop("taken_at")
 
 
+def fund_daily_valuation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Value each fund's holdings at the close of every market day, and compound the daily returns."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    return daily_valuation(warehouse.read(COMPANIES), warehouse.read(POSITIONS), warehouse.read(MARKET_WATCH))
+
+
 def nav_premium(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Track the gap between each fund's net asset values and its price."""
     return quotes.nav_premium(Warehouse(spark, data_dir, warehouse_dir).read(FUND_QUOTES))

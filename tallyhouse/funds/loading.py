@@ -1,28 +1,31 @@
 """The steps that bring the funds' stored tables up to date. Each can be repeated without harm."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.brokerage.loading import read_holdings_pages
 from tallyhouse.brokerage.positions import ACCOUNT_DAY, refreshed_snapshots
 from tallyhouse.funds import bonds, portfolio, quotes
-from tallyhouse.funds.tables import BOND_YIELDS, FUND_HOLDINGS
+from tallyhouse.funds.tables import BOND_YIELDS, FUND_HOLDINGS, READ_PRICE_FILES, READ_YIELD_FILES
 from tallyhouse.funds.universe import client_funds
 from tallyhouse.session import run_together
-from tallyhouse.sources.landed import quarantine, rejected_lines
+from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine, rejected_lines, unread_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES, POSITIONS
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, distinct_days
 
 
 def append_prices(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Append the new days of the landed price histories to the quotes, in one commit, and return them."""
-    lines = materialize(quotes.price_lines(landed))
+    """Append the new days of the unread price histories to the quotes, in one commit, and return them."""
+    files = unread_files(warehouse, READ_PRICE_FILES, owned_files(landed, "price_history"))
+    lines = materialize(quotes.price_lines(files))
     appended, _ = run_together(
         warehouse.spark,
         lambda: materialize(quotes.new_quotes(lines, warehouse.read(FUND_QUOTES))),
         lambda: warehouse.replace(quarantine("price_history"), rejected_lines(lines)),
     )
     warehouse.append(FUND_QUOTES, appended)
+    warehouse.append(READ_PRICE_FILES, files.select("file_id"))
     return appended
 
 
@@ -41,14 +44,20 @@ def merge_nav_notices(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 
 def load_bond_yields(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Replace the yields of each day and market that has a landed download."""
-    downloads = bonds.yield_downloads(landed)
+    """Replace the yields of each day that has an unread file. The files of other days are not parsed."""
+    sheets = files_of_kind(landed, *bonds.OTC_KINDS, bonds.EXCHANGE_KIND).withColumn("day", F.to_date("received_at"))
+    unread = unread_files(warehouse, READ_YIELD_FILES, sheets)
+    days = distinct_days(unread, "day")
+    if not days and warehouse.exists(BOND_YIELDS):
+        return
+    downloads = bonds.yield_downloads(sheets.where(F.col("day").isin(days)))
     lines = materialize(bonds.yield_lines(downloads))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(BOND_YIELDS, bonds.bond_yields(lines), scope=downloads.select(*BOND_YIELDS.key)),
         lambda: warehouse.replace(quarantine("yields"), rejected_lines(lines)),
     )
+    warehouse.append(READ_YIELD_FILES, unread.select("file_id"))
 
 
 def book_holdings(warehouse: Warehouse, snapshots: DataFrame) -> None:

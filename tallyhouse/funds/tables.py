@@ -5,6 +5,10 @@ from tallyhouse.sources.warehouse import Table
 FUND_HOLDINGS = Table("fund_holdings", key=("fund", "holding_date"), dated_by="holding_date")
 BOND_YIELDS = Table("bond_yields", key=("yield_date", "market"), dated_by="yield_date")
 
+# The ids of the files that a load has finished with.
+READ_PRICE_FILES = Table("read_price_files")
+READ_YIELD_FILES = Table("read_yield_files")
+
 # Each fund's own price plan, and the daily prices that follow from it.
 PRICE_PLANS = Table("price_plans", key=("symbol",))
 PRICE_SCHEDULES = Table("price_schedules", key=("symbol",))

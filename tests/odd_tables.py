@@ -85,7 +85,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     invoice |= {"invoice_lines": nested(lambda: row(**line), 4), "submit_json": answers, "inquiry_json": answers}
 
     session = ("symbol", "trade_date", "ticket")
-    return {
+    tables = {
         "trades": table(250, session, symbol=LISTED, trade_date=days, **trade)
         + table(150, session, symbol=["long"], trade_date=[day(-on) for on in range(70)], **trade)
         + table(2, session, symbol=["once"], trade_date=days[:1], **trade),
@@ -169,3 +169,6 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "invoices": [row(invoice_id=[number], **invoice) for number in range(120)],
     }
+    for listed in tables["market_watch"]:
+        listed["close_price"] = rng.choice([None, 0, -1, 7, 9, 1000])
+    return tables

@@ -5,7 +5,7 @@ from statistics import mean
 import pytest
 
 from tallyhouse.definitions import sql_definition
-from tallyhouse.funds import jobs
+from tallyhouse.funds import bonds, jobs, quotes
 from tallyhouse.plans.funds import fund_daily_run
 from tallyhouse.sources.landed import quarantine
 from tallyhouse.sources.tables import FUND_QUOTES
@@ -141,6 +141,41 @@ def test_a_later_download_replaces_the_day(spark, make_data, warehouse_dir):
     assert tuples(stored) == [(day(6), "otc", "new", False, 23.5, None, None)]
 
 
+def test_an_evening_run_parses_no_price_or_yield_file_of_an_earlier_day(spark, make_data, warehouse_dir, monkeypatch):
+    parsed, parse = [], quotes.read_delimited
+
+    def noting_parse(files, *layout, **options):
+        parsed.extend(received_at for (received_at,) in tuples(files.select("received_at")))
+        return parse(files, *layout, **options)
+
+    for module in (bonds, quotes):
+        monkeypatch.setattr(module, "read_delimited", noting_parse)
+    files = []
+    for on in (5, 6):
+        files += [price_history([20240400 + on], at(on)), landed("yields_exchange", "header\nB,1,20", None, at(on))]
+        funds = fund_daily_run(spark, make_data(companies=[fund()], landed_files=files), warehouse_dir)
+    assert parsed == [at(5), at(5), at(6), at(6)] and tuples(funds.select("quote_days")) == [(2,)]
+
+
+def test_a_valuation_bridges_gaps_and_takes_no_purchase_for_a_return(spark, make_data):
+    closes = {(2, "A"): 10, (3, "A"): 0, (4, "A"): 15, (5, "A"): 30, (3, "كي"): 4}
+    sheets = [row for on in range(1, 6) for row in sheet(on, {"A": "a", "كي": "b"})]
+    data = make_data(
+        companies=[fund(), fund(symbol="G", account="no snapshots")],
+        market_watch=[row | {"close_price": closes.get((row["sheet_date"].day, row["symbol"]))} for row in sheets] * 2,
+        positions=[position("7002f", at(2), "A1"), position("7002f", at(2), "never quoted", 100)] * 2
+        + [position("7002f", at(4, 23), "A1", volume=20), position("7002f", at(4, 23), "کی1", volume=25)],
+    )
+    expected = [
+        (day(1), at(2), 0, 1, 1, 200, 1, 1),
+        (day(2), at(2), 0, 0, 1, 200, 1, 1),
+        (day(3), at(2), 1, 0, 1, 200, 1, 1),
+        (day(4), at(4, 23), 1, 0, 0, 400, 1.25, 1.25),
+        (day(5), at(4, 23), 1, 0, 0, 700, 1.75, 1.25 * 1.75),
+    ]
+    assert_same_rows(jobs.fund_daily_valuation(spark, data).drop("fund"), expected)
+
+
 def test_trailing_returns_are_exact_and_need_a_timely_start(spark, make_data):
     quotes = [quote(-365, 1000), quote(0, 1250), quote(-361, 1000, "late"), quote(0, 1250, "late")]
     quotes += [quote(-730, 100, "square"), quote(0, 121, "square"), quote(-730, 100, "loss"), quote(0, 81, "loss")]
