@@ -5,9 +5,11 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources import imports
+from tallyhouse.sources import imports, revisions
 from tallyhouse.sources.tables import DELIVERED, LANDED_FILES, MARKET_WATCH
 from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming import landing
+from tallyhouse.streaming.arrivals import drain
 
 UNREADABLE_SHEET_ROWS = Table("quarantine_market_sheets")
 
@@ -15,7 +17,7 @@ UNREADABLE_SHEET_ROWS = Table("quarantine_market_sheets")
 def land_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, folder: str) -> DataFrame:
     """Add a landing folder's new files to the landed files; returns the number of files of each kind."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    warehouse.append_missing(LANDED_FILES, imports.read_landing_folder(spark, folder))
+    landing.land_new_files(warehouse, folder, LANDED_FILES)
     return warehouse.read(LANDED_FILES).groupBy("kind").count()
 
 
@@ -24,10 +26,16 @@ def import_market_sheets(
 ) -> DataFrame:
     """Add a folder's new CSV market sheets to the downloads; returns the rows that could not be read."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    rows = imports.read_market_sheets(spark, folder)
-    warehouse.append_missing(MARKET_WATCH, rows.dropna())
-    warehouse.overwrite(UNREADABLE_SHEET_ROWS, rows.where(F.greatest(*map(F.isnull, rows.columns))))
-    return warehouse.read(UNREADABLE_SHEET_ROWS)
+
+    def add_downloads(lines: DataFrame, label: str) -> None:
+        rows = imports.sheet_records(lines).where("is_record").select(*MARKET_WATCH.columns().names)
+        is_unreadable = F.greatest(*map(F.isnull, rows.drop("close_price").columns), F.col("symbol") == "")
+        warehouse.append_missing(MARKET_WATCH, rows.where(~is_unreadable))
+        warehouse.append(UNREADABLE_SHEET_ROWS, rows.where(is_unreadable), label)
+
+    name = landing.stream_name("downloads", folder)
+    drain(landing.arriving_sheets(warehouse, folder), warehouse, name, add_downloads)
+    return warehouse.read_or_empty(UNREADABLE_SHEET_ROWS, like=warehouse.read(MARKET_WATCH))
 
 
 def import_documents(
@@ -45,7 +53,7 @@ def import_documents(
 def compact_tables(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, max_versions: int = 16
 ) -> DataFrame:
-    """Merge the versions that appends have piled up in a folder; returns each table's oldest version that is read.
+    """Merge the versions that appends and upserts have piled up; returns each table's oldest version that is read.
 
     Run it while no other job writes to the warehouse. Nothing is deleted: the ``rows`` and ``kept`` folders of older
     versions may be removed once no reader has them open.
@@ -55,6 +63,7 @@ def compact_tables(
     for table in warehouse.written_tables():
         versions = Counter(part.folder for part in warehouse.contents(table).parts)
         if max(versions.values(), default=0) > max_versions:
-            warehouse.compact(table)
+            merge = revisions.fold if revisions.REVISION in warehouse.read(table).columns else Warehouse.compact
+            merge(warehouse, table)
         oldest.append((table.name, min((part.version for part in warehouse.contents(table).parts), default=None)))
     return spark.createDataFrame(oldest, "table string, oldest_version_in_use int")

@@ -1,53 +1,105 @@
-"""Reading loose files from folders into the layout of the delivered tables."""
+"""Reading loose files from folders, at once or as a stream, into the layout of the delivered tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions import jalali
 from tallyhouse.functions.clock import to_wall_clock
-from tallyhouse.functions.text import ascii_digits, blank_to_null, parse_integer
+from tallyhouse.functions.text import ascii_digits, blank_to_null, fold, or_blank, parse_integer
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table
 
-# The market sheet's headers, by the column that they become. Its other columns are not kept.
-SHEET_TEXT_HEADERS = {"symbol": "نماد", "title": "نام"}
-SHEET_NUMBER_HEADERS = {"volume": "حجم", "traded_value": "ارزش"}
+Reader = DataFrameReader | DataStreamReader
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A time in a file's path: yyyyMMddTHHmmss, perhaps with a fraction.
+STAMP = r"([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]+)?)"
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed files from ``kind=<kind>/[ref_key=<key>/][ref_note=<note>/][received_at=<yyyyMMddTHHmmss>/]``.
+# The market sheet's headers, by the column that they become. Only the close may be absent; other columns are not kept.
+SHEET_HEADERS = {
+    "symbol": "نماد",
+    "title": "نام",
+    "volume": "حجم",
+    "traded_value": "ارزش",
+    "close_price": "قیمت پایانی - مقدار",
+}
+SHEET_TEXTS = ("symbol", "title")
+WIDEST_SHEET = 48
+
+
+def landed_files(reader: Reader, folder: str) -> DataFrame:
+    """Landed files from ``kind=<kind>/[ref_key=<key>/][ref_note=<note>/][received_at=<stamp>/][file_id=<number>/]``.
 
     Without a received_at folder, a file's modification time is used. The two files of an upload need to share one.
-    A file keeps its file_id for as long as its path and time stay the same.
+    Without a file_id folder, a file keeps its id for as long as its path and time stay the same.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    stated = F.regexp_replace(_path_value("received_at"), "^(....)(..)(..)T(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
-    received_at = F.coalesce(stated.try_cast("timestamp_ntz"), to_wall_clock("modificationTime"))
+    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
+    received_at = _stated_time(_path_value("received_at"), "modificationTime")
+    made_id = F.shiftrightunsigned(F.xxhash64("path", received_at), 1)
     return files.select(
-        F.shiftrightunsigned(F.xxhash64("path", received_at), 1).alias("file_id"),
+        F.coalesce(parse_integer(_path_value("file_id")), made_id).alias("file_id"),
         *[_path_value(name).alias(name) for name in ("kind", "ref_key", "ref_note")],
         received_at.alias("received_at"),
         F.col("content").alias("body"),
     ).dropna(subset=["kind"])
 
 
-def _path_value(name: str) -> Column:
-    return blank_to_null(F.regexp_extract("path", f"/{name}=([^/]*)/", 1))
+def sheet_lines(reader: Reader, folder: str) -> DataFrame:
+    """The ``fields`` of every line of a folder's CSV market sheets, with the ``file``, its sheet_date and fetched_at.
+
+    A file is named by its day, as yyyy-MM-dd or Jalali yyyymmdd, and by the stamp of its download, as in
+    ``2024-04-06_20240406T150000.csv``. Without a stamp its modification time is used.
+    """
+    schema = ", ".join(f"field_{place} string" for place in range(WIDEST_SHEET))
+    lines = reader.csv(folder, schema, escape='"', multiLine=True, recursiveFileLookup=True)
+    name = F.col("_metadata.file_name")
+    gregorian = F.regexp_substr(name, F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}")).try_cast("date")
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.coalesce(gregorian, jalali.parse(F.regexp_substr(name, F.lit("[0-9]{8}(?!T)")))).alias("sheet_date"),
+        _stated_time(name, "_metadata.file_modification_time").alias("fetched_at"),
+        F.array(*map(or_blank, lines.columns)).alias("fields"),
+    )
 
 
-def read_market_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Market sheets saved as CSV with the same headers, each named by its Jalali yyyymmdd day, as market_watch rows."""
-    sheets = spark.read.csv(folder, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
-    return sheets.select(
-        jalali.parse(F.regexp_substr("_metadata.file_name", F.lit("[0-9]{8}"))).alias("sheet_date"),
-        to_wall_clock("_metadata.file_modification_time").alias("fetched_at"),
-        *[F.col(header).alias(name) for name, header in SHEET_TEXT_HEADERS.items()],
-        *[
-            parse_integer(F.replace(ascii_digits(header), F.lit(","))).alias(name)
-            for name, header in SHEET_NUMBER_HEADERS.items()
-        ],
+def sheet_records(lines: DataFrame) -> DataFrame:
+    """``sheet_lines``, as they come from their files, read by each file's own headers as the columns of market_watch.
+
+    A line ``is_record`` if it follows the first that has the headers, which any title lines may precede. Text stays as
+    written. A number may have Persian digits and commas, and is null if it is none.
+    """
+    lines = materialize(lines.withColumn("line", F.monotonically_increasing_id()))
+    names = F.transform("fields", lambda field: F.trim(fold(field)))
+    places = (F.array_position(names, header).cast("int").alias(name) for name, header in SHEET_HEADERS.items())
+    has_headers = F.least(*(F.col("places")[name] for name in SHEET_HEADERS if name != "close_price")) > 0
+    headers = (
+        lines.where(F.exists("fields", lambda field: F.trim(field) == SHEET_HEADERS["symbol"]))
+        .withColumn("places", F.struct(*places))
+        .where(has_headers)
+        .groupBy("file")
+        .agg(F.min("line").alias("header_line"), F.min_by("places", "line").alias("places"))
     )
 
+    def typed(name: str) -> Column:
+        text = F.get("fields", F.col("places")[name] - 1)
+        return (text if name in SHEET_TEXTS else parse_integer(F.replace(ascii_digits(text), F.lit(",")))).alias(name)
+
+    is_record = F.coalesce(F.col("line") > F.col("header_line"), F.lit(False)).alias("is_record")
+    headed = lookup(lines, headers, "file")
+    return headed.select("file", "sheet_date", "fetched_at", is_record, *map(typed, SHEET_HEADERS))
+
 
 def read_documents(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table exported as JSON documents, one per line. A document that does not fit the schema stops the read."""
     return spark.read.schema(table.schema).json(folder, mode="FAILFAST")
+
+
+def _path_value(name: str) -> Column:
+    return blank_to_null(F.regexp_extract("path", f"/{name}=([^/]*)/", 1))
+
+
+def _stated_time(text: Column, modified: str) -> Column:
+    stated = F.regexp_replace(F.regexp_substr(text, F.lit(STAMP)), STAMP, "$1-$2-$3 $4:$5:$6")
+    return F.coalesce(stated.try_cast("timestamp_ntz"), to_wall_clock(modified))

@@ -1,7 +1,7 @@
-"""Structured Streaming jobs over files that arrive in an inbox folder.
+"""Structured Streaming jobs over files that arrive in a folder.
 
-Files may be held up for any time, fills come again for a month, and one account or company can hold most of the state.
-No watermark bounds that without losing rows, so each stream keeps its state in the warehouse tables that it maintains,
-which Spark can prune, shuffle and split like any other. Every batch can be replayed without effect, which together with
-the checkpoint makes the streams exactly-once.
+Recent fills, open days and current holdings live in Spark's state store, so a batch costs what it brings and not what
+has been stored. A watermark evicts old state, but files may be held up for any time, so no row is left to it: those
+behind it are settled against the stored tables instead. Every batch can be replayed without effect, which together
+with the checkpoint makes the streams exactly-once.
 """

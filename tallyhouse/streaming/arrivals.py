@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import VERSION, Table, Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -18,17 +18,35 @@ BACKFILL_BATCHES = 3
 
 @dataclass(frozen=True)
 class Stream:
-    """Rows of ``table`` that arrive in order of a time column and go to ``handle``."""
+    """Rows of ``table`` that arrive in order of a time column and go to ``handle``, after any ``stateful`` step."""
 
     name: str
     table: Table
     arrival_time: str
     handle: BatchHandler
+    stateful: Callable[[DataFrame], DataFrame] | None = None
+
+
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark ignores one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a delivered table's schema."""
-    return spark.readStream.schema(table.schema).parquet(inbox)
+    return arriving_files(spark).schema(table.schema).parquet(inbox)
+
+
+def read_appends(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows that another stream, which is not running now, has appended to a table, as a stream in turn.
+
+    Only labelled commits count, which leaves out the files of stopped writes and the copies that compaction makes.
+    """
+    appended = {commit.version for commit in warehouse.commits(table) if commit.label}
+    last, version = max(appended, default=0), F.col(VERSION)
+    reader = arriving_files(warehouse.spark).schema(warehouse.read(table).withColumn(VERSION, F.lit(0)).schema)
+    rows = reader.parquet((warehouse.root / table.name / "rows").path, recursiveFileLookup=True)
+    return rows.where((version <= last) & ~version.isin(list(set(range(last)) - appended))).drop(VERSION)
 
 
 def into_warehouse(updates: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> DataStreamWriter:
@@ -42,6 +60,11 @@ def into_warehouse(updates: DataFrame, warehouse: Warehouse, name: str, handle:
     return updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path).foreachBatch(process)
 
 
+def drain(updates: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
+    """Run a stream ``into_warehouse`` until it has caught up."""
+    into_warehouse(updates, warehouse, name, handle).trigger(availableNow=True).start().awaitTermination()
+
+
 def catch_up(warehouse: Warehouse, stream: Stream, inbox: str | None = None, batches: int = BACKFILL_BATCHES) -> None:
     """Process what has arrived in ``inbox`` since the stream last ran, then stop.
 
@@ -52,22 +75,21 @@ def catch_up(warehouse: Warehouse, stream: Stream, inbox: str | None = None, bat
     """
     folder = inbox or (warehouse.root / "streams" / stream.name / "inbox").path
 
-    def drain() -> None:
-        updates = read_inbox(warehouse.spark, folder, stream.table)
-        writer = into_warehouse(updates, warehouse, stream.name, stream.handle)
-        writer.trigger(availableNow=True).start().awaitTermination()
+    def run() -> None:
+        rows = read_inbox(warehouse.spark, folder, stream.table)
+        drain(stream.stateful(rows) if stream.stateful else rows, warehouse, stream.name, stream.handle)
 
     if inbox:
-        drain()
+        run()
         return
     undelivered = warehouse.read(stream.table)
     if Folder(warehouse.spark, folder).names():
-        drain()
+        run()
         delivered = warehouse.spark.read.schema(stream.table.schema).parquet(folder)
         undelivered = materialize(undelivered.exceptAll(delivered))
     for part in time_slices(undelivered, stream.arrival_time, batches):
         part.write.mode("append").parquet(folder)
-        drain()
+        run()
 
 
 def time_slices(rows: DataFrame, time: str, count: int) -> list[DataFrame]:

@@ -1,73 +1,71 @@
-"""Fills and daily turnover, kept up to date as the feed is polled."""
+"""Each fill once, however often and however late the feed delivers it.
+
+The state store remembers the fills of the *open* days, which are as many as the feed reloads, and a watermark evicts
+each day as it closes. So an ordinary batch reads nothing that is stored. Only a file that was itself held up brings a
+closed day, and its fills are held against the stored ones of just that day.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.brokerage.fills import FILL_KEY, RELOAD_DAYS, classed_fills, has_amounts
-from tallyhouse.functions import instruments, named
-from tallyhouse.functions.exact import sum_if
+from tallyhouse.brokerage.fills import FILL_KEY, RELOAD_DAYS, classed_fills, has_amounts, keyed_deliveries
+from tallyhouse.functions import instruments
+from tallyhouse.functions.clock import to_instant
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import FILLS
 from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
 
 LIVE_FILLS = Table("live_fills", dated_by="trade_date", daily_folders=True)
 SKIPPED_DELIVERIES = Table("live_fills_skipped", key=("account", "ts", "trade_no", "symbol", "side", "loaded_at"))
-COUNTED_FILLS = Table("live_turnover_fills", dated_by="trade_date")
-LIVE_TURNOVER = Table("live_turnover", key=("trade_date", "asset_class"))
-
-
-def turnover_measures() -> dict[str, Column]:
-    """Aggregates over distinct fills: their number, and their net value on each side."""
-    values = {f"{side.lower()}_value": sum_if(F.col("side") == side, "net_value") for side in ("Buy", "Sell")}
-    return {"fill_count": F.count("*"), **values}
-
-
-def _problem() -> Column:
-    is_too_late = F.col("loaded_at") > F.timestamp_add("DAY", F.lit(RELOAD_DAYS), "ts")
-    return F.when(~has_amounts(), "no_amounts").when(is_too_late, "too_late")
 
+OPEN_DAYS = RELOAD_DAYS + 1
 
-def unseen_fills(warehouse: Warehouse, table: Table, deliveries: DataFrame, offered: DataFrame) -> DataFrame:
-    """The fills ``offered`` by some deliveries that ``table`` does not have. Only the days that they touch are read."""
-    if not warehouse.exists(table):
-        return offered
-    days = distinct_days(deliveries.select(F.to_date("ts").alias("trade_date")), "trade_date")
-    return offered.join(warehouse.read(table, days), FILL_KEY, "left_anti")
 
+def is_open(newest_day: date | None) -> Column:
+    """Whether a row's trade_date is certain to be ahead of the watermark, given the newest of all earlier batches."""
+    return F.col("trade_date") > newest_day - timedelta(OPEN_DAYS) if newest_day else F.lit(True)
 
-def _new_classed_fills(warehouse: Warehouse, table: Table, batch: DataFrame, titles: DataFrame) -> DataFrame:
-    usable = batch.where(_problem().isNull())
-    return unseen_fills(warehouse, table, usable, classed_fills(usable, titles).drop("deliveries"))
 
+def with_first_sightings(deliveries: DataFrame) -> DataFrame:
+    """A stream's deliveries, and one more row that ``is_sighting`` with the key of each fill that is new to the state.
 
-def append_fills(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, label: str) -> None:
-    """Append a batch's new fills with their instrument's title, and set aside the deliveries that cannot be used."""
-    fresh = _new_classed_fills(warehouse, LIVE_FILLS, batch, titles).withColumn("is_fund", instruments.is_fund("title"))
-    skipped = batch.withColumn("problem", _problem()).dropna(subset=["problem"])
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.append(LIVE_FILLS, fresh, label),
-        lambda: warehouse.replace(SKIPPED_DELIVERIES, skipped, label=label),
-    )
-
-
-def add_turnover(warehouse: Warehouse, titles: DataFrame, batch: DataFrame, label: str) -> None:
-    """Add a batch's new fills to the totals of the days on which they were traded, however late they come."""
-    fresh = _new_classed_fills(warehouse, COUNTED_FILLS, batch, titles)
-    add_to_totals(warehouse, LIVE_TURNOVER, COUNTED_FILLS, fresh, label)
-
+    The deliveries pass by the deduplication because it would drop those behind the watermark, and keep any one of the
+    others instead of the first that was loaded.
+    """
+    keys = keyed_deliveries(deliveries.where(_problem().isNull())).select(*FILL_KEY)
+    timed = keys.withColumn("day_start", to_instant("trade_date")).withWatermark("day_start", f"{OPEN_DAYS} days")
+    sightings = timed.dropDuplicates().select(*FILL_KEY, F.lit(True).alias("is_sighting"))
+    return deliveries.withColumn("is_sighting", F.lit(False)).unionByName(sightings, allowMissingColumns=True)
+
+
+def append_new_fills(
+    warehouse: Warehouse, table: Table, skipped: Table | None, titles: DataFrame, batch: DataFrame, label: str
+) -> None:
+    """Append the new fills of a batch ``with_first_sightings``, and set aside as ``skipped`` what cannot be used."""
+    batch = materialize(batch)
+    if warehouse.exists(table) and batch.isEmpty():
+        return
+    deliveries = batch.where(~F.col("is_sighting")).select(*FILLS.columns().names, _problem().alias("problem"))
+    usable = deliveries.where(F.isnull("problem")).withColumn("trade_date", F.to_date("ts"))
+
+    # The table has a folder for each day, numbered from 1970.
+    folders = [part.folder for part in warehouse.contents(table).parts]
+    in_state = is_open(date(1970, 1, 1) + timedelta(max(folders)) if folders else None)
+    fresh = usable.where(in_state).transform(keyed_deliveries).join(batch.where("is_sighting"), FILL_KEY, "left_semi")
+    if closed_days := distinct_days(usable.where(~in_state), "trade_date"):
+        held_up = keyed_deliveries(usable.where(~in_state))
+        fresh = fresh.unionByName(held_up.join(warehouse.read(table, closed_days), FILL_KEY, "left_anti"))
+
+    enriched = classed_fills(fresh, titles, "ts").drop("deliveries").withColumn("is_fund", instruments.is_fund("title"))
+    writes = [lambda: warehouse.append(table, enriched, label)]
+    if skipped:
+        writes.append(lambda: warehouse.replace(skipped, deliveries.dropna(subset=["problem"]), label=label))
+    run_together(warehouse.spark, *writes)
 
-def add_to_totals(warehouse: Warehouse, totals: Table, counted: Table, fresh: DataFrame, label: str) -> None:
-    """Add new fills to the ``turnover_measures`` of their keys in ``totals``, and note them as ``counted``.
 
-    The totals are committed first. After a stop between the two, the label keeps the replayed batch from adding to
-    the totals again.
-    """
-    fresh, measures, key = materialize(fresh), turnover_measures(), list(totals.key)
-    added = fresh.groupBy(*key).agg(*named(measures))
-    if warehouse.exists(totals):
-        held = warehouse.read(totals, distinct_days(fresh, "trade_date") if totals.dated_by else None)
-        both = added.unionByName(held.join(added, key, "left_semi"))
-        added = both.groupBy(*key).agg(*[F.sum(name).alias(name) for name in measures])
-    warehouse.replace(totals, added, label=label)
-    warehouse.append(counted, fresh.select(*FILL_KEY), label)
+def _problem() -> Column:
+    is_too_late = F.col("loaded_at") > F.timestamp_add("DAY", F.lit(RELOAD_DAYS), "ts")
+    return F.when(~has_amounts(), "no_amounts").when(is_too_late, "too_late")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.brokerage.fills import distinct_fills
-from tallyhouse.sources.warehouse import Table, Warehouse
-from tallyhouse.streaming.fills import add_to_totals, unseen_fills
+from tallyhouse.brokerage.fills import FILL_KEY, distinct_fills
+from tallyhouse.functions import named
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
+from tallyhouse.streaming.turnover import added_to, turnover_measures
 
 COUNTED_FILLS = Table("live_same_day_fills", dated_by="trade_date")
 SAME_DAY_TURNOVER = Table("live_same_day_turnover", key=("trade_date", "symbol"), dated_by="trade_date")
@@ -14,10 +16,20 @@ SAME_DAY_TURNOVER = Table("live_same_day_turnover", key=("trade_date", "symbol")
 def add_same_day_turnover(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
     """Add the batch's fills that were delivered on the day of their trade to each instrument's turnover.
 
-    Every poll delivers the whole day again, and a poll's file may be held up for any time. So repeats are recognised
-    by the stored keys of their day, not under a watermark, which would drop such a file. Fills that the feed itself
-    delivered on a later day are for the daily turnover stream to count.
+    Every poll delivers the whole day again, and a poll's file may be held up for any time, so repeats are recognised by
+    the stored keys of their day. Fills that the feed itself delivered on a later day are for the daily turnover stream
+    to count. The totals are committed before the keys; after a stop between the two, the label keeps the replayed
+    batch from adding to the totals again.
     """
     prompt = batch.where(F.to_date("loaded_at") == F.to_date("ts"))
-    fresh = unseen_fills(warehouse, COUNTED_FILLS, prompt, distinct_fills(prompt))
-    add_to_totals(warehouse, SAME_DAY_TURNOVER, COUNTED_FILLS, fresh, label)
+    days, key = distinct_days(prompt.select(F.to_date("ts").alias("day")), "day"), list(SAME_DAY_TURNOVER.key)
+    fresh = distinct_fills(prompt)
+    if warehouse.exists(COUNTED_FILLS):
+        fresh = fresh.join(warehouse.read(COUNTED_FILLS, days), FILL_KEY, "left_anti")
+    fresh = materialize(fresh)
+    if warehouse.exists(SAME_DAY_TURNOVER):
+        totals = added_to(warehouse.read(SAME_DAY_TURNOVER, days), fresh, key)
+    else:
+        totals = fresh.groupBy(*key).agg(*named(turnover_measures()))
+    warehouse.replace(SAME_DAY_TURNOVER, totals, label=label)
+    warehouse.append(COUNTED_FILLS, fresh.select(*FILL_KEY), label)

@@ -1,7 +1,7 @@
 """Streaming jobs that catch up and stop, and then return the table that they maintain.
 
 Each processes the new files of ``inbox`` or, without one, is backfilled from the stored table in several ``batches``.
-For a stream that keeps running, pass the same batch handler to ``arrivals.into_warehouse``.
+For a stream that keeps running, pass the same stateful step and batch handler to ``arrivals.into_warehouse``.
 """
 
 from functools import partial
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.brokerage.fills import FILL_KEY
 from tallyhouse.brokerage.market import instrument_titles, standing_sheets
 from tallyhouse.ledger.holders import opening_balances
+from tallyhouse.sources.revisions import current
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import FILLS, LEDGER_REQUESTS, MARKET_WATCH, POSITIONS, PRIVATE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming import fills, intraday, positions, transfers
-from tallyhouse.streaming.arrivals import BACKFILL_BATCHES, Stream, catch_up
+from tallyhouse.streaming import fills, intraday, landing, positions, sheets, transfers, turnover
+from tallyhouse.streaming.arrivals import BACKFILL_BATCHES, Stream, catch_up, drain, read_appends
 
 
 def _titles(warehouse: Warehouse) -> DataFrame:
@@ -32,8 +33,8 @@ def stream_fills(
 ) -> DataFrame:
     """Append each polled fill exactly once, with its instrument's title."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    handle = partial(fills.append_fills, warehouse, _titles(warehouse))
-    catch_up(warehouse, Stream("fills", FILLS, "loaded_at", handle), inbox, batches)
+    handle = partial(fills.append_new_fills, warehouse, fills.LIVE_FILLS, fills.SKIPPED_DELIVERIES, _titles(warehouse))
+    catch_up(warehouse, Stream("fills", FILLS, "loaded_at", handle, fills.with_first_sightings), inbox, batches)
     return warehouse.read(fills.LIVE_FILLS).select(*FILL_KEY, "title", "is_fund")
 
 
@@ -45,11 +46,17 @@ def stream_daily_turnover(
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
-    """Keep the daily turnover per asset class up to date, late fills included."""
+    """Keep the daily turnover per asset class up to date, late fills included.
+
+    One stream stores each fill once, and a second sums what the first has stored in daily windows.
+    """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    handle = partial(fills.add_turnover, warehouse, _titles(warehouse))
-    catch_up(warehouse, Stream("turnover", FILLS, "loaded_at", handle), inbox, batches)
-    return warehouse.read(fills.LIVE_TURNOVER)
+    handle = partial(fills.append_new_fills, warehouse, turnover.COUNTED_FILLS, None, _titles(warehouse))
+    catch_up(warehouse, Stream("turnover", FILLS, "loaded_at", handle, fills.with_first_sightings), inbox, batches)
+    if warehouse.exists(turnover.COUNTED_FILLS):
+        windows = turnover.with_day_windows(read_appends(warehouse, turnover.COUNTED_FILLS))
+        drain(windows, warehouse, "turnover_windows", partial(turnover.store_turnover, warehouse))
+    return turnover.stored_turnover(warehouse)
 
 
 def stream_same_day_turnover(
@@ -78,8 +85,9 @@ def stream_latest_positions(
     """Keep every account's current holdings, each newer snapshot replacing the account whole."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     handle = partial(positions.upsert_holdings, warehouse)
-    catch_up(warehouse, Stream("positions", POSITIONS, "taken_at", handle), inbox, batches)
-    return warehouse.read(positions.LIVE_HOLDINGS).select("account", "symbol", "taken_at", "volume", "market_value")
+    catch_up(warehouse, Stream("positions", POSITIONS, "taken_at", handle, positions.changed_holdings), inbox, batches)
+    holdings = current(warehouse, positions.LIVE_HOLDINGS)
+    return holdings.select("account", "symbol", "taken_at", "volume", "market_value")
 
 
 def stream_transfer_ledger(
@@ -95,4 +103,19 @@ def stream_transfer_ledger(
     transfers.open_balances(warehouse, opening_balances(warehouse.read(PRIVATE_REGISTER)))
     handle = partial(transfers.settle_transfers, warehouse)
     catch_up(warehouse, Stream("transfers", LEDGER_REQUESTS, "requested_at", handle), inbox, batches)
-    return warehouse.read(transfers.LIVE_BALANCES)
+    return current(warehouse, transfers.LIVE_BALANCES)
+
+
+def stream_market_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    folder: str,
+    files_per_batch: int = landing.FILES_PER_BATCH,
+) -> DataFrame:
+    """Load the new CSV market sheets of a landing folder; returns every file so far with what became of it."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    lines = landing.arriving_sheets(warehouse, folder, files_per_batch)
+    drain(lines, warehouse, landing.stream_name("sheets", folder), partial(sheets.load_sheets, warehouse))
+    return sheets.file_report(warehouse)

@@ -1,18 +1,79 @@
-"""Current holdings, kept up to date as snapshots arrive in any order and in any number of pieces."""
+"""Current holdings, kept up to date as snapshots arrive in any order and in any number of pieces.
 
+The state store holds each account's newest snapshot, which the number of instruments bounds. A batch looks up only its
+own accounts there, and only those that it changes are written. The stored holdings are never read.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tallyhouse.functions.clock import to_instant, to_wall_clock
+from tallyhouse.sources.revisions import upsert
+from tallyhouse.sources.warehouse import Table, Warehouse
+
+LIVE_HOLDINGS = Table("live_holdings", key=("account",))
+
+HOLDING = "symbol string, volume bigint, market_value bigint"
+# Python only compares times and unites sets, so it gets them as microseconds and each holding as one text.
+SNAPSHOT = "taken bigint, holdings array<string>"
+Snapshot = tuple[int, set[str]]
+
+
+def changed_holdings(positions: DataFrame) -> DataFrame:
+    """From a stream of positions, all current holdings of the accounts that a batch changes."""
+    rows = positions.dropna(subset=["account", "taken_at"]).select(
+        "account", F.unix_micros(to_instant("taken_at")), F.to_json(F.struct("symbol", "volume", "market_value"))
+    )
+    keyed = f"account string, {SNAPSHOT}"
+    pieces = rows.toDF("account", "taken", "holding").mapInArrow(_newest_pieces, keyed)
+    changed = pieces.groupBy("account").applyInPandasWithState(
+        _update_account, keyed, SNAPSHOT, "update", GroupStateTimeout.NoTimeout
+    )
+    taken_at = to_wall_clock(F.timestamp_micros("taken")).alias("taken_at")
+    texts = changed.select("account", taken_at, F.explode("holdings").alias("holding"))
+    return texts.withColumn("holding", F.from_json("holding", HOLDING)).select("account", "taken_at", "holding.*")
+
+
+def upsert_holdings(warehouse: Warehouse, changed: DataFrame, label: str) -> None:
+    """Store a batch of ``changed_holdings``. One that is stored already must still run, to bring the state up to it."""
+    if warehouse.has_commit(LIVE_HOLDINGS, label):
+        changed.write.format("noop").mode("overwrite").save()
+    else:
+        upsert(warehouse, LIVE_HOLDINGS, changed, label)
+
+
+def _merged(held: Snapshot | None, taken: int, holdings: Iterable[str]) -> Snapshot:
+    """A newer piece replaces what is held, one of the same time completes it, and an older one is ignored."""
+    if held is None or taken > held[0]:
+        return taken, set(holdings)
+    if taken == held[0]:
+        held[1].update(holdings)
+    return held
 
-from tallyhouse.brokerage.positions import newest_snapshots
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.warehouse import BUCKETS, Table, Warehouse
 
-LIVE_HOLDINGS = Table("live_holdings", key=("account",), buckets=BUCKETS)
+def _newest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per account and Arrow batch, so that a busy account's superseded and repeated rows are not shuffled."""
+    for batch in batches:
+        newest = {}
+        for account, taken, holding in zip(*batch.to_pydict().values()):
+            newest[account] = _merged(newest.get(account), taken, [holding])
+        yield pa.RecordBatch.from_pylist(
+            [{"account": account, "taken": taken, "holdings": list(held)} for account, (taken, held) in newest.items()]
+        )
 
 
-def upsert_holdings(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
-    """For the batch's accounts, keep the newest snapshot among what is held and what has just arrived."""
-    arrived = batch.select("account", "taken_at", "symbol", "volume", "market_value")
-    held = warehouse.read_or_empty(LIVE_HOLDINGS, like=arrived)
-    touched = lookup(held, arrived.select("account").distinct(), "account", "left_semi")
-    newest = newest_snapshots(arrived.unionByName(touched), "volume", "market_value")
-    warehouse.replace(LIVE_HOLDINGS, newest, label=label)
+def _update_account(key: tuple[str], pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = state.getOption
+    held = _merged(None, *before) if before else None
+    for frame in pieces:
+        for taken, holdings in zip(frame["taken"], frame["holdings"]):
+            held = _merged(held, taken, holdings)
+    after = held[0], sorted(held[1])
+    if after != before:
+        state.update(after)
+        yield pd.DataFrame([(*key, *after)], columns=["account", "taken", "holdings"])

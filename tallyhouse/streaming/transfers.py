@@ -7,9 +7,10 @@ from tallyhouse.functions.exact import sum_if
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.transfers import decide_transfers, statement, transfer_requests
 from tallyhouse.operators.replay import accepted
-from tallyhouse.sources.warehouse import BUCKETS, Table, Warehouse, distinct_days
+from tallyhouse.sources.revisions import current, upsert
+from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
 
-LIVE_BALANCES = Table("live_share_balances", key=tuple(HOLDER), buckets=BUCKETS)
+LIVE_BALANCES = Table("live_share_balances", key=tuple(HOLDER))
 
 # Every request that has been seen, with its status. Those that are not accepted are the log of refusals.
 LIVE_DECISIONS = Table("live_transfer_decisions", dated_by="requested_on")
@@ -23,7 +24,7 @@ def open_balances(warehouse: Warehouse, opening: DataFrame) -> None:
     rows = opening.select(
         *HOLDER, F.col("shares").alias("opening_shares"), nothing.alias("bought"), nothing.alias("sold"), "shares"
     )
-    warehouse.append(LIVE_BALANCES, rows)
+    upsert(warehouse, LIVE_BALANCES, rows)
 
 
 def settle_transfers(warehouse: Warehouse, batch: DataFrame, label: str) -> None:
@@ -33,7 +34,7 @@ def settle_transfers(warehouse: Warehouse, batch: DataFrame, label: str) -> None
     after a stop is neither decided nor applied twice. A request's copies share its time, so only the decisions of the
     batch's days are read.
     """
-    balances = warehouse.read(LIVE_BALANCES)
+    balances = current(warehouse, LIVE_BALANCES)
     unseen = transfer_requests(batch).withColumn("requested_on", F.to_date("requested_at"))
     days = distinct_days(unseen, "requested_on")
     if not warehouse.has_commit(LIVE_DECISIONS, label):
@@ -54,4 +55,4 @@ def settle_transfers(warehouse: Warehouse, batch: DataFrame, label: str) -> None
             "shares": F.col("shares") + F.col("came") - F.col("went"),
         }
     )
-    warehouse.replace(LIVE_BALANCES, updated.select(*balances.columns), label=label)
+    upsert(warehouse, LIVE_BALANCES, updated.select(*balances.columns), label)

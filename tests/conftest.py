@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.session import build_session
 from tallyhouse.sources.folders import Folder
-from tests.support import write_tables
+from tests.support import write_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -80,3 +80,16 @@ def stop_before_commit(monkeypatch):
         monkeypatch.setattr(Folder, "write_text", failing)
 
     return arm
+
+
+@pytest.fixture
+def feed(spark, tmp_path, warehouse_dir):
+    """Drop rows into an inbox as one more file, if there are any, and let a job catch up."""
+    inbox = tmp_path / "inbox"
+
+    def deliver(job, data, table, rows):
+        if rows:
+            write_table(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
+        return job(spark, data, warehouse_dir, inbox=str(inbox))
+
+    return deliver

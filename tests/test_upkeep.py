@@ -8,8 +8,9 @@ from tallyhouse import cli
 from tallyhouse.brokerage.jobs import market_sheet_load
 from tallyhouse.funds.jobs import deposit_yield
 from tallyhouse.plans import upkeep
+from tallyhouse.sources.revisions import current, upsert, upsert_newer
 from tallyhouse.sources.tables import LANDED_FILES, MARKET_WATCH
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tests.rows import at, day, private_holder, sheet
 from tests.support import tuples
 
@@ -64,6 +65,22 @@ def test_compaction_keeps_the_rows(spark, make_data, warehouse_dir):
     assert tuples(warehouse.read(MARKET_WATCH)) == before
 
 
+def test_upserts_write_only_their_rows_and_compaction_drops_the_replaced(spark, make_data, warehouse_dir):
+    data, table = make_data(), Table("accounts", key=("account",))
+    warehouse = Warehouse(spark, data, warehouse_dir)
+    upsert(warehouse, table, spark.range(20_000).selectExpr("id div 4 AS account", "5L AS time"))
+    upsert(warehouse, table, spark.range(40).selectExpr("id AS account", "6L AS time"))
+    upsert_newer(warehouse, table, spark.range(10).selectExpr("id AS account", "id AS time"), "time")
+    assert warehouse.read(table).count() == 20_000 + 40 + 3
+    expected = [(5, 20_000 - 160), (6, 37), (7, 1), (8, 1), (9, 1)]
+    assert tuples(current(warehouse, table).groupBy("time").count()) == expected
+
+    upkeep.compact_tables(spark, data, warehouse_dir, max_versions=1)
+    assert tuples(warehouse.read(table).groupBy("time").count()) == expected
+    upsert(warehouse, table, spark.range(9, 10).selectExpr("id AS account", "10L AS time"))
+    assert tuples(current(warehouse, table).groupBy("time").count()) == [*expected[:-1], (10, 1)]
+
+
 def test_the_command_line_passes_options_and_exports(spark, make_data, tmp_path):
     data, output = make_data(private_register=[private_holder("a", 3)]), tmp_path / "report"
     cli.main(["company_stats", "--data", data, "--par-value", "7", "--output", str(output), "--format", "json"])
