@@ -17,7 +17,8 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.exports import FORMATS, write_export
 
 JOB_MODULES = (
-    "plans.registry", "plans.brokerage", "plans.funds", "plans.ledger", "plans.invoicing", "plans.upkeep",
+    "plans.registry", "plans.registry_days", "plans.brokerage", "plans.customers", "plans.funds", "plans.ledger",
+    "plans.invoicing", "plans.upkeep",
     "registry.jobs", "research.jobs", "ledger.jobs", "brokerage.jobs", "funds.jobs",
     "invoicing.jobs", "office.jobs", "streaming.jobs",
 )

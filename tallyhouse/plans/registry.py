@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.stages import Run
 from tallyhouse.registry import brokers, holders, traders
 from tallyhouse.registry.facts import SESSION
-from tallyhouse.registry.loading import load_uploads
+from tallyhouse.registry.loading import keep_dormant_history, load_uploads
 from tallyhouse.registry.tables import (
     BROKER_DAILY,
     DORMANT_HOLDERS,
@@ -23,8 +23,8 @@ from tallyhouse.registry.tables import (
     TRADER_DAILY,
     UPLOADED_DAYS,
 )
-from tallyhouse.research import features
-from tallyhouse.research.tables import MARKET_FEATURES
+from tallyhouse.research import continuation
+from tallyhouse.research.tables import MARKET_FEATURES, SESSION_CALENDARS
 from tallyhouse.sources.tables import BROKER_ALIASES, SHARE_REGISTER, TRADES
 from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
 
@@ -46,37 +46,30 @@ def _broker_daily(stations: DataFrame, trades: DataFrame, aliases: DataFrame) ->
     return brokers.broker_daily(stations, brokers.station_brokers(trades, aliases))
 
 
-def _market_features(trades: DataFrame) -> DataFrame:
-    return features.market_features(features.daily_bars(trades))
+TRADERS = Derived(TRADER_DAILY, (TRADES, SHARE_REGISTER), traders.trader_daily)
+STATIONS = Derived(STATION_DAILY, (TRADES,), brokers.station_daily)
+BROKERS = Derived(BROKER_DAILY, (STATION_DAILY, TRADES, BROKER_ALIASES), _broker_daily)
+DORMANT = Derived(DORMANT_HOLDERS, (SHARE_REGISTER, TRADES), holders.dormant_holders, needs_history=True)
+DERIVED_TABLES = (TRADER_DAILY, STATION_DAILY, BROKER_DAILY, DORMANT_HOLDERS, HOLDER_FLOW, MARKET_FEATURES)
 
 
-# The tables of one wave depend only on those of earlier waves.
-WAVES = (
-    (
-        Derived(TRADER_DAILY, (TRADES, SHARE_REGISTER), traders.trader_daily),
-        Derived(STATION_DAILY, (TRADES,), brokers.station_daily),
-        Derived(MARKET_FEATURES, (TRADES,), _market_features, needs_history=True),
-    ),
-    (
-        Derived(HOLDER_FLOW, (TRADER_DAILY,), traders.holder_flow, needs_history=True),
-        Derived(BROKER_DAILY, (STATION_DAILY, TRADES, BROKER_ALIASES), _broker_daily),
-        Derived(DORMANT_HOLDERS, (SHARE_REGISTER, TRADES), holders.dormant_holders, needs_history=True),
-    ),
-)
+def _backlog(warehouse: Warehouse, table: Table, rebuild: bool) -> tuple[DataFrame | None, str]:
+    """The symbol-days loaded since a table's last refresh, or None if all of it is due, and its next label."""
+    labels = [commit.label for commit in warehouse.commits(table) if commit.label.startswith(LOAD_LABEL)]
+    label = f"{LOAD_LABEL}{warehouse.commits(UPLOADED_DAYS)[-1].version}"
+    if rebuild or not labels:
+        # A write under a label that the table has would be skipped.
+        return None, "" if label in labels else label
+    return warehouse.read(UPLOADED_DAYS, after_version=int(labels[-1].removeprefix(LOAD_LABEL))), label
 
 
 def refresh(warehouse: Warehouse, derived: Derived, rebuild: bool = False) -> None:
     """Recompute what the loads since a table's last refresh have affected, or all of it if it has had none."""
-    last_load = warehouse.commits(UPLOADED_DAYS)[-1].version
-    labels = [commit.label for commit in warehouse.commits(derived.table) if commit.label.startswith(LOAD_LABEL)]
-    label = f"{LOAD_LABEL}{last_load}"
-    if rebuild or not labels:
+    changed, label = _backlog(warehouse, derived.table, rebuild)
+    if changed is None:
         warehouse.overwrite(derived.table, derived.build(*map(warehouse.read, derived.sources)), label)
         return
-
-    changed = warehouse.read(UPLOADED_DAYS, after_version=int(labels[-1].removeprefix(LOAD_LABEL)))
-    days = distinct_days(changed, "business_date")
-    if not days:
+    if not (days := distinct_days(changed, "business_date")):
         return
 
     def affected(source: Table) -> DataFrame:
@@ -91,6 +84,17 @@ def refresh(warehouse: Warehouse, derived: Derived, rebuild: bool = False) -> No
     warehouse.replace(derived.table, derived.build(*map(affected, derived.sources)), scope, label)
 
 
+def refresh_sessions(warehouse: Warehouse, rebuild: bool = False) -> None:
+    """Continue the holder flow, features and forecasts of each changed symbol from its earliest changed day."""
+    changed, label = _backlog(warehouse, SESSION_CALENDARS, rebuild)
+    if changed is None:
+        continuation.rebuild(warehouse, label)
+    elif not changed.isEmpty():
+        stored = F.lit(continuation.STORED)
+        changes = changed.select("symbol", "business_date", stored, stored).toDF(*SESSION, "step", "version")
+        continuation.publish(warehouse, continuation.restate(warehouse, changes), label)
+
+
 def registry_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -106,8 +110,12 @@ def registry_refresh(
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run = Run(warehouse, "registry_refresh", run_date)
     run.stages(load_uploads=partial(load_uploads, warehouse))
-    for wave in WAVES:
-        run.stages(**{derived.table.name: partial(refresh, warehouse, derived, rebuild) for derived in wave})
+
+    def refreshing(*tables: Derived) -> dict[str, Callable[[], None]]:
+        return {derived.table.name: partial(refresh, warehouse, derived, rebuild) for derived in tables}
+
+    run.stages(**refreshing(TRADERS, STATIONS, DORMANT), holder_flow=partial(refresh_sessions, warehouse, rebuild))
+    run.stages(**refreshing(BROKERS), dormant_history=partial(keep_dormant_history, warehouse))
     return _summary(warehouse)
 
 

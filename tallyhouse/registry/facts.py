@@ -21,6 +21,12 @@ def distinct_trades(trades: DataFrame, *columns: str | Column) -> DataFrame:
     return trades.select(*SESSION, "ticket", "volume", "price", *columns).distinct()
 
 
+def of_holder(rows: DataFrame, holder: str | None) -> DataFrame:
+    """The rows of one holder or, if they are trades, those with that holder on either side. None keeps all."""
+    columns = ["holder"] if "holder" in rows.columns else list(SIDES.values())
+    return rows if holder is None else rows.where((F.col(columns[0]) == holder) | (F.col(columns[-1]) == holder))
+
+
 def party_name(party: str) -> Column:
     """The first and last name of a trade's 'buyer' or 'seller', as far as they are known."""
     return F.concat_ws(" ", f"{party}_first_name", f"{party}_last_name")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.registry import brokers, coverage, holders, identity, loading, profit, tables, traders, uploads
 from tallyhouse.registry.facts import holder_days
+from tallyhouse.registry.reconciliation import unexplained_changes
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import (
     BROKER_ALIASES,
@@ -55,6 +56,13 @@ def daily_upload_load(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     )
 
 
+def reconcile_register(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the uploads, then find the holders whose change in registered shares their trades do not explain."""
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    loading.load_uploads(warehouse)
+    return unexplained_changes(warehouse.read(TRADES), warehouse.read(SHARE_REGISTER))
+
+
 def trader_daily(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, since: date | None = None
 ) -> DataFrame:
@@ -121,9 +129,8 @@ def dormant_holders(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     register = warehouse.read(SHARE_REGISTER)
     dormant = holders.dormant_holders(register, warehouse.read(TRADES))
-    newest = holders.newest_report_dates(register)
-    warehouse.replace(tables.DORMANT_HOLDERS, dormant, scope=newest.select("symbol"))
-    warehouse.replace(tables.DORMANT_HISTORY, warehouse.read(tables.DORMANT_HOLDERS), scope=newest)
+    warehouse.replace(tables.DORMANT_HOLDERS, dormant, scope=register.select("symbol"))
+    loading.keep_dormant_history(warehouse)
     return warehouse.read(tables.DORMANT_HOLDERS)
 
 
@@ -209,9 +216,17 @@ def party_directory(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return traders.party_directory(warehouse.read(TRADES), warehouse.read(PRIVATE_REGISTER))
 
 
-def trade_statement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Give every holder's statement of trades, newest first."""
-    return traders.trade_statement(Warehouse(spark, data_dir, warehouse_dir).read(TRADES))
+def trade_statement(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    symbol: str | None = None,
+    holder: str | None = None,
+) -> DataFrame:
+    """Give every holder's statement of trades, newest first; optionally for one symbol or holder."""
+    trades = Warehouse(spark, data_dir, warehouse_dir).read(TRADES)
+    return traders.trade_statement(_only(trades, "trade_date", symbol=symbol), holder)
 
 
 def trader_activity(
@@ -240,10 +255,18 @@ def approx_active_traders(spark: SparkSession, data_dir: str, warehouse_dir: str
     return traders.approx_active_traders(Warehouse(spark, data_dir, warehouse_dir).read(TRADES))
 
 
-def trader_pnl(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Compute every trader's all-time mark-to-market profit."""
+def trader_pnl(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    symbol: str | None = None,
+    holder: str | None = None,
+) -> DataFrame:
+    """Compute every trader's all-time mark-to-market profit; optionally for one symbol or holder."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    return profit.trader_pnl(warehouse.read(TRADES), warehouse.read(SHARE_REGISTER))
+    stored = (_only(warehouse.read(table), table.dated_by, symbol=symbol) for table in (TRADES, SHARE_REGISTER))
+    return profit.trader_pnl(*stored, holder)
 
 
 def trader_pnl_windows(

@@ -1,9 +1,10 @@
-"""Loading uploads into the stored trades and register."""
+"""Loading uploads into the stored trades and register, and keeping the history of dormant holders."""
 
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.snapshots import newer_than
-from tallyhouse.registry.tables import READ_UPLOADS, REFUSED_UPLOADS, UPLOADED_DAYS
+from tallyhouse.registry.holders import newest_report_dates
+from tallyhouse.registry.tables import DORMANT_HISTORY, DORMANT_HOLDERS, READ_UPLOADS, REFUSED_UPLOADS, UPLOADED_DAYS
 from tallyhouse.registry.uploads import ACCEPTED, REGISTER_FILE, TRADE_FILE, UPLOAD, Uploads, read_uploads
 from tallyhouse.session import run_together
 from tallyhouse.sources.landed import owned_files, unread_files
@@ -40,3 +41,10 @@ def load_uploads(warehouse: Warehouse) -> None:
     )
     warehouse.replace(UPLOADED_DAYS, days)
     warehouse.append(READ_UPLOADS, files.select("file_id"))
+
+
+def keep_dormant_history(warehouse: Warehouse) -> None:
+    """File the current dormant holders under each symbol's newest report date, unless this version of them is filed."""
+    label = f"dormant-{warehouse.commits(DORMANT_HOLDERS)[-1].version}"
+    newest = newest_report_dates(warehouse.read(SHARE_REGISTER))
+    warehouse.replace(DORMANT_HISTORY, warehouse.read(DORMANT_HOLDERS), newest, label)

@@ -18,6 +18,7 @@ from tallyhouse.registry.facts import (
     SESSION,
     holder_days,
     holdings,
+    of_holder,
     session_totals,
     side_totals,
     snapshot_rows,
@@ -36,13 +37,13 @@ SIDE_TOTALS = ("buy_volume", "sell_volume", "buy_value", "sell_value")
 RESULT = ("bought", "sold", "opening_shares", "closing_shares", "profit_millions", "profit_pct")
 
 
-def trader_pnl(trades: DataFrame, register: DataFrame) -> DataFrame:
+def trader_pnl(trades: DataFrame, register: DataFrame, holder: str | None = None) -> DataFrame:
     """Each trader's all-time profit in a symbol, with their fees, which are not deducted, and first few stations."""
     marks = _marks(trades)
     place = F.row_number().over(Window.partitionBy(*TRADER).orderBy(F.asc_nulls_last("station")))
     stations = F.sort_array(F.collect_list("listed")).alias("stations")
     totals = (
-        trade_legs(trades, "holder", "station")
+        of_holder(trade_legs(of_holder(trades, holder), "holder", "station"), holder)
         .groupBy(*TRADER, "station")
         .agg(*side_totals())
         .withColumn("listed", F.when(place <= STATIONS_LISTED, F.col("station")))
@@ -54,7 +55,7 @@ def trader_pnl(trades: DataFrame, register: DataFrame) -> DataFrame:
         quotient(F.col(f"{side}_value") * rate, MILLION * MILLION).alias(f"{side}_fee_millions")
         for side, rate in FEES_PER_MILLION.items()
     ]
-    return _with_profit(opened, marks, register).select(*TRADER, *RESULT, *fees, "stations")
+    return _with_profit(opened, marks, of_holder(register, holder)).select(*TRADER, *RESULT, *fees, "stations")
 
 
 def trader_pnl_windows(

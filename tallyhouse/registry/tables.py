@@ -9,14 +9,22 @@ UPLOADED_DAYS = Table("uploaded_days", key=("symbol", "business_date"))
 # The ids of the upload files that a load has finished with.
 READ_UPLOADS = Table("read_upload_files")
 
+# The files of the day run's landing folder, the ids of those that it has worked, and what each upload published.
+INBOX_FILES = Table("registry_inbox_files")
+PUBLISHED_FILES = Table("published_upload_files")
+PUBLICATIONS = Table("upload_publications", key=("symbol", "received_at"))
+
 # Derived from the trades and the register by the jobs of the same names.
 TRADER_DAILY = Table("trader_daily", key=SESSION, dated_by="trade_date")
 STATION_DAILY = Table("station_daily", key=SESSION, dated_by="trade_date")
 BROKER_DAILY = Table("broker_daily", key=SESSION, dated_by="trade_date")
-HOLDER_FLOW = Table("holder_flow", key=SESSION)
+HOLDER_FLOW = Table("holder_flow", key=SESSION, dated_by="trade_date")
 DORMANT_HOLDERS = Table("dormant_holders", key=("symbol", "as_of", "period_months"))
 REGISTER_BROKERS = Table("register_last_brokers", key=("symbol", "report_date"), dated_by="report_date")
 
+# Each holder under the day on which they first traded a symbol.
+FIRST_TRADES = Table("first_trades", key=SESSION, dated_by="trade_date")
+
 # Every result of dormant_holders, by the date for which it was worked out.
 DORMANT_HISTORY = Table("dormant_holder_history", key=DORMANT_HOLDERS.key, dated_by="as_of")
 

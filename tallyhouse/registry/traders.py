@@ -17,6 +17,7 @@ from tallyhouse.registry.facts import (
     distinct_trades,
     holder_days,
     holdings,
+    of_holder,
     party_name,
     session_totals,
     side_totals,
@@ -53,14 +54,20 @@ def trader_daily(trades: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def with_newcomers(days: DataFrame) -> DataFrame:
-    """Add is_newcomer to holder-days that have is_buyer: a buyer who has not traded the symbol before."""
+def with_newcomers(days: DataFrame, is_known: Column | None = None) -> DataFrame:
+    """Add is_first_day, and is_newcomer for a buyer on such a day, to holder-days that have is_buyer.
+
+    Where the days are not the whole history, ``is_known`` says which holders traded the symbol before them.
+    """
     is_first_day = F.col("trade_date") == F.min("trade_date").over(Window.partitionBy("symbol", "holder"))
-    return days.withColumn("is_newcomer", F.col("is_buyer") & is_first_day)
+    first = days.withColumn("is_first_day", is_first_day if is_known is None else is_first_day & ~is_known)
+    return first.withColumn("is_newcomer", F.col("is_buyer") & F.col("is_first_day"))
 
 
-def _with_roles(days: DataFrame) -> DataFrame:
-    return with_newcomers(days.withColumns({f"is_{role}": F.col(f"{side}_volume") > 0 for side, role in SIDES.items()}))
+def with_roles(days: DataFrame, is_known: Column | None = None) -> DataFrame:
+    """``with_newcomers``, is_buyer and is_seller for holder-days that have volumes."""
+    sides = {f"is_{role}": F.col(f"{side}_volume") > 0 for side, role in SIDES.items()}
+    return with_newcomers(days.withColumns(sides), is_known)
 
 
 def _is_leaver() -> Column:
@@ -69,6 +76,11 @@ def _is_leaver() -> Column:
 
 def holder_flow(traders: DataFrame) -> DataFrame:
     """Who enters and who leaves each symbol per day, from all its holder-days with volumes and closing shares."""
+    return flow_totals(with_roles(traders))
+
+
+def flow_totals(roles: DataFrame) -> DataFrame:
+    """The ``holder_flow`` of holder-days ``with_roles``."""
     is_newcomer, is_leaver = F.col("is_newcomer"), _is_leaver()
     counts = {
         "volume": F.sum("buy_volume"),
@@ -81,8 +93,7 @@ def holder_flow(traders: DataFrame) -> DataFrame:
         "leaver_volume": sum_if(is_leaver, "sell_volume"),
     }
     return (
-        _with_roles(traders)
-        .groupBy(*SESSION)
+        roles.groupBy(*SESSION)
         .agg(
             *named(counts),
             F.try_divide(counts["newcomers"], counts["buyers"]).alias("newcomer_ratio"),
@@ -98,7 +109,7 @@ def holder_flow(traders: DataFrame) -> DataFrame:
 def holder_flow_members(traders: DataFrame) -> DataFrame:
     """The newcomers and leavers behind ``holder_flow``, one row each, from the whole history of ``trader_daily``."""
     moves = F.array_compact(F.array(F.when(F.col("is_newcomer"), "newcomer"), F.when(_is_leaver(), "leaver")))
-    members = _with_roles(traders).withColumn("move", F.explode(moves))
+    members = with_roles(traders).withColumn("move", F.explode(moves))
     return members.select(*SESSION, "move", "holder", "full_name", "station", "buy_volume", "sell_volume", "shares")
 
 
@@ -128,12 +139,12 @@ def party_directory(trades: DataFrame, private_register: DataFrame) -> DataFrame
     return spellings.withColumn("full_name", tidy(fold(or_blank("full_name")))).distinct()
 
 
-def trade_statement(trades: DataFrame) -> DataFrame:
-    """Every holder's trades per symbol, numbered from the newest, with sales negative and both parties named."""
+def trade_statement(trades: DataFrame, holder: str | None = None) -> DataFrame:
+    """Each holder's trades per symbol, or one's, numbered from the newest, with sales negative and both sides named."""
     names = [party_name(party).alias(f"{party}_name") for party in ("buyer", "seller")]
-    legs = distinct_trades(trades, "buyer", "seller", *names).select("*", both_sides("holder"))
+    legs = distinct_trades(of_holder(trades, holder), "buyer", "seller", *names).select("*", both_sides("holder"))
     numbered = running_totals(
-        legs,
+        of_holder(legs, holder),
         keys=["symbol", "holder"],
         block=F.struct(-F.unix_date("trade_date"), -quotient("ticket", TICKETS_PER_BLOCK)),
         order=[F.desc("ticket"), "side"],
@@ -155,10 +166,7 @@ def trade_statement(trades: DataFrame) -> DataFrame:
 
 def trader_activity(trades: DataFrame, holder: str | None = None) -> DataFrame:
     """Each trader, or one, on every session since their first trade, with running mean prices beside the market's."""
-    days = holder_days(trades)
-    if holder is not None:
-        own = trades.where((F.col("buyer") == holder) | (F.col("seller") == holder))
-        days = holder_days(own).where(F.col("holder") == holder)
+    days = of_holder(holder_days(of_holder(trades, holder)), holder)
     so_far = Window.partitionBy("symbol", "holder").orderBy("trade_date")
     running_prices = {
         f"running_{side}_price": mean_price(F.sum(f"{side}_value").over(so_far), F.sum(f"{side}_volume").over(so_far))

@@ -121,6 +121,10 @@ class Uploads:
             .agg(F.max("received_at").alias("received_at"))
         )
 
+    def lines(self, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The distinct trades and register rows of some ``days``, each under the received_at of its upload."""
+        return _lines_of(self.trade_lines, days, TRADE_FILE), _lines_of(self.register_lines, days, REGISTER_FILE)
+
     def trades(self, days: DataFrame) -> DataFrame:
         """The distinct trades of some of the ``days``, in the stored layout."""
         return _lines_of(self.trade_lines, days, TRADE_FILE).withColumnRenamed("received_at", "uploaded_at")

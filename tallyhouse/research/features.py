@@ -29,8 +29,12 @@ def daily_bars(trades: DataFrame) -> DataFrame:
         .groupBy(*SESSION)
         .agg(*[F.count_if(f"is_{role}").alias(f"{role}s") for role in ("buyer", "seller", "newcomer")])
     )
-    bars = session_totals(trades).join(crowd, list(SESSION))
-    return bars.withColumn("price", F.col("value").cast("double") / F.col("volume"))
+    return priced_bars(session_totals(trades), crowd)
+
+
+def priced_bars(totals: DataFrame, crowd: DataFrame) -> DataFrame:
+    """``session_totals`` with their volume-weighted ``price`` and further facts about each session."""
+    return totals.join(crowd, list(SESSION)).withColumn("price", F.col("value").cast("double") / F.col("volume"))
 
 
 def per_head(measure: str, role: str) -> Column:
@@ -55,12 +59,13 @@ def buyer_seller_power(bars: DataFrame) -> DataFrame:
     )
 
 
-def market_features(bars: DataFrame) -> DataFrame:
-    """Price and seller statistics over the last 5, 20 and 50 sessions, and their change since the previous session."""
+def market_features(bars: DataFrame, *kept: str) -> DataFrame:
+    """Price and seller statistics over the last 5, 20 and 50 sessions, their daily change, and any ``kept`` columns."""
     history = Window.partitionBy("symbol").orderBy("trade_date")
     last5, last20, last50 = (history.rowsBetween(1 - sessions, 0) for sessions in (5, 20, 50))
     spread = (F.col("high") - F.col("low")) / F.col("plain_mean_price")
-    rolling = bars.select(*SESSION, "price", "high", "low", "sellers", "newcomers", spread.alias("spread")).withColumns(
+    daily = bars.select(*SESSION, "price", "high", "low", "sellers", "newcomers", spread.alias("spread"), *kept)
+    rolling = daily.withColumns(
         {
             "mean50_ratio": F.avg("price").over(last50) / F.col("price"),
             "mean20_ratio": F.avg("price").over(last20) / F.col("price"),

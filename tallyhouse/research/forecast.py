@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.registry.facts import SESSION
+from tallyhouse.research.moments import merged_moments, moments_over
 
 INPUTS = ("sellers_growth", "min20_ratio", "mean20_ratio", "mean50_ratio")
 MIN_TRAINING_ROWS = 50
+FITTED_COLUMNS = ("actual", "training_rows", "label_mean", "forecast")
 FORECAST_COLUMNS = (*SESSION, "training_rows", "forecast", "actual")
 
 # A direction in which the inputs vary by less than this, absolutely or relative to the largest, is rounding noise.
@@ -27,29 +29,42 @@ def with_forecasts(
     covariances of its training rows, and a growing window updates those in one pass, so the cost is linear in the
     sessions. ``forecast`` is null until there are ``min_training_rows``.
     """
+    return fitted(with_moments(features, inputs), inputs, min_training_rows).drop("moments")
+
+
+def with_moments(features: DataFrame, inputs: Sequence[str] = INPUTS, carried: str | None = None) -> DataFrame:
+    """Add ``actual``, the next session's newcomers, and the ``moments`` of all earlier sessions.
+
+    Where the rows are not the whole history, the column ``carried`` has the stored moments of each symbol's first row.
+    """
     history = Window.partitionBy("symbol").orderBy("trade_date")
-    training = history.rowsBetween(Window.unboundedPreceding, -1)
-    moments = features.withColumn("actual", F.lead("newcomers").over(history)).withColumns(
+    own = moments_over(history.rowsBetween(Window.unboundedPreceding, -1), inputs, "actual")
+    rows = features.withColumn("actual", F.lead("newcomers").over(history)).withColumn("moments", own)
+    if carried is None:
+        return rows
+    rows = rows.withColumn(carried, F.first(carried).over(history))
+    return rows.withColumn("moments", merged_moments(F.col(carried), F.col("moments"), len(inputs)))
+
+
+def fitted(rows: DataFrame, inputs: Sequence[str] = INPUTS, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+    """Add training_rows, label_mean and forecast to features ``with_moments``."""
+    training_rows, means = F.col("moments.rows"), F.col("moments.means")
+    today = F.array(*[F.col(name) - means[column] for column, name in enumerate(inputs)])
+    shift = F.pandas_udf(_fitted_shift, "double")("moments.covariances", today)
+    return rows.withColumns(
         {
-            "training_rows": F.count("*").over(training),
-            "label_mean": F.avg("actual").over(training),
-            "_inputs": F.array(*[F.covar_pop(left, right).over(training) for left in inputs for right in inputs]),
-            "_label": F.array(*[F.covar_pop(name, "actual").over(training) for name in inputs]),
-            "_today": F.array(*[F.col(name) - F.avg(name).over(training) for name in inputs]),
+            "training_rows": training_rows,
+            "label_mean": F.when(training_rows > 0, means[len(inputs)]),
+            "forecast": F.when(training_rows >= min_training_rows, means[len(inputs)] + shift),
         }
     )
-    shift = F.pandas_udf(_fitted_shift, "double")("_inputs", "_label", "_today")
-    forecast = F.when(F.col("training_rows") >= min_training_rows, F.col("label_mean") + shift)
-    return moments.withColumn("forecast", forecast).drop("_inputs", "_label", "_today")
 
 
-def _fitted_shift(input_covariances: pd.Series, label_covariances: pd.Series, centred_inputs: pd.Series) -> pd.Series:
+def _fitted_shift(covariances: pd.Series, centred_inputs: pd.Series) -> pd.Series:
     """Solve a batch of normal equations for the slopes of smallest norm, and apply them to the centred inputs."""
-    covariance, moment, today = (
-        np.nan_to_num(np.stack(column)) for column in (input_covariances, label_covariances, centred_inputs)
-    )
-    rows, width = today.shape
-    variances, axes = np.linalg.eigh(covariance.reshape(rows, width, width))
+    equations, today = (np.nan_to_num(np.stack(column)) for column in (covariances, centred_inputs))
+    equations = equations.reshape(*today.shape, -1)
+    (variances, axes), moment = np.linalg.eigh(equations[:, :, :-1]), equations[:, :, -1]
     is_real = variances > np.maximum(variances[:, -1:] * RELATIVE_NOISE_VARIANCE, NOISE_VARIANCE)
     inverse = np.divide(1.0, variances, out=np.zeros_like(variances), where=is_real)
     along_axes = np.einsum("ni,nik->nk", today, axes) * inverse * np.einsum("ni,nik->nk", moment, axes)

@@ -3,5 +3,9 @@
 from tallyhouse.registry.facts import SESSION
 from tallyhouse.sources.warehouse import Table
 
-MARKET_FEATURES = Table("market_features", key=SESSION)
-NEWCOMER_FORECASTS = Table("newcomer_forecasts", key=SESSION)
+MARKET_FEATURES = Table("market_features", key=SESSION, dated_by="trade_date")
+NEWCOMER_FORECASTS = Table("newcomer_forecasts", key=SESSION, dated_by="trade_date")
+
+# What lets a symbol be continued from any day: each session's bar and regression moments, and the list of its sessions.
+CARRIED_SESSIONS = Table("carried_sessions", key=SESSION, dated_by="trade_date")
+SESSION_CALENDARS = Table("session_calendars", key=("symbol",))

@@ -157,3 +157,13 @@ def test_quantile_estimates_are_close_in_rank(spark, data_dir):
             slack = 0.001 * holders + 1
             assert value in shares
             assert bisect_left(shares, value) + 1 - slack <= level * holders <= bisect_right(shares, value) + slack
+
+
+@pytest.mark.parametrize("job", [jobs.trade_statement, jobs.trader_pnl])
+def test_one_holders_report_is_their_part_of_the_whole(spark, make_data, job):
+    deals = [(1, "a", "b", 5, 10**6), (2, "c", "a", 2, 2 * 10**6), (2, "a", "a", 1, 10**6), (3, "b", "c", 1, 9 * 10**6)]
+    data = make_data(
+        trades=[trade(*deal, symbol) for deal in deals for symbol in "ST"], share_register=[holding(3, "a", 3)]
+    )
+    whole = job(spark, data).where("symbol = 'S' AND holder = 'a'")
+    assert tuples(job(spark, data, symbol="S", holder="a")) == tuples(whole) != []

@@ -5,10 +5,10 @@ from collections import defaultdict
 import pytest
 
 from tallyhouse.definitions import sql_definition
-from tallyhouse.plans.registry import WAVES, registry_refresh
+from tallyhouse.plans.registry import DERIVED_TABLES, registry_refresh
 from tallyhouse.plans.stages import read_run_log
 from tallyhouse.registry import jobs, uploads
-from tallyhouse.registry.tables import REFUSED_UPLOADS
+from tallyhouse.registry.tables import BROKER_DAILY, DORMANT_HISTORY, DORMANT_HOLDERS, REFUSED_UPLOADS
 from tallyhouse.registry.uploads import REGISTER_FILE, TRADE_FILE
 from tallyhouse.sources.archives import unzip_chunks
 from tallyhouse.sources.tables import SHARE_REGISTER, TRADES
@@ -96,19 +96,23 @@ def upload(trades, register, symbol="S", received_at=EVENING):
     ]
 
 
-def assert_derived_tables_equal_a_rebuild(warehouse, make_data):
-    trades, register, _ = loaded_by_hand(warehouse.data_dir)
-    rebuilt = duck(
+def loaded_tables(data_dir, make_data):
+    trades, register, _ = loaded_by_hand(data_dir)
+    return duck(
         make_data(
             trades=[row for rows in trades.values() for row in rows],
             share_register=[row for rows in register.values() for row in rows],
-            broker_aliases=load(warehouse.data_dir, "broker_aliases"),
+            broker_aliases=load(data_dir, "broker_aliases"),
         )
     )
-    for derived in (derived for wave in WAVES for derived in wave):
-        name = derived.table.name
+
+
+def assert_derived_tables_equal_a_rebuild(warehouse, make_data):
+    rebuilt = loaded_tables(warehouse.data_dir, make_data)
+    for table in DERIVED_TABLES:
+        name = table.name
         rebuilt.execute(f"CREATE TABLE {name} AS {sql_definition(name)}")
-        assert_same_rows(warehouse.read(derived.table), rebuilt.sql(f"FROM {name}").to_arrow_table())
+        assert_same_rows(warehouse.read(table), rebuilt.sql(f"FROM {name}").to_arrow_table())
     return rebuilt
 
 
@@ -243,7 +247,32 @@ def test_a_correction_refreshes_later_days_even_after_a_stop(spark, make_data, w
     warehouse = Warehouse(spark, data, warehouse_dir)
     assert_derived_tables_equal_a_rebuild(warehouse, make_data)
     assert tuples(read_run_log(warehouse).where("event = 'failed'").select("stage")) == [("holder_flow",)]
+    dormant = (warehouse.read(own).select("symbol", "as_of").distinct() for own in (DORMANT_HOLDERS, DORMANT_HISTORY))
+    assert list(map(tuples, dormant)) == [[("T", day(2))], [("S", day(2)), ("T", day(2))]]
 
-    commits = [warehouse.commits(derived.table) for wave in WAVES for derived in wave]
+    commits = list(map(warehouse.commits, DERIVED_TABLES))
     assert tuples(registry_refresh(spark, data, warehouse_dir)) == summary
-    assert [warehouse.commits(derived.table) for wave in WAVES for derived in wave] == commits
+    assert list(map(warehouse.commits, DERIVED_TABLES)) == commits
+
+    stored["broker_aliases"][0]["broker"] = "Renamed"
+    registry_refresh(spark, make_data(**stored, landed_files=changes), warehouse_dir, rebuild=True)
+    assert ("Renamed",) in tuples(warehouse.read(BROKER_DAILY).select("broker"))
+
+
+def test_reconciling_the_sample_register(spark, data_dir, make_data):
+    expected = loaded_tables(data_dir, make_data).sql(sql_definition("unexplained_changes")).to_arrow_table()
+    assert_same_rows(jobs.reconcile_register(spark, data_dir), expected)
+
+
+def test_only_what_trades_leave_open_is_unexplained(spark, make_data):
+    trades = [trade(1, "x", "y"), trade(2, "b", "a", 4), trade(3, "b", "a", 1), trade(3, "a", "a", 7)]
+    trades += [trade(4, "unlisted", "a", 2), trade(5, "x", "y")]
+    shares = {1: {"a": 10, "left": 3}, 3: {"a": 5, "b": 5, "heir": 3}, 4: {"a": 5, "b": 5, "heir": 3}}
+    register = [holding(on, *entry) for on, held in shares.items() for entry in held.items()]
+    data = make_data(trades=trades * 2, share_register=register * 2)
+    assert tuples(jobs.reconcile_register(spark, data).drop("symbol")) == [
+        (day(3), "heir", day(1), 0, 0, 0, 3, 3),
+        (day(3), "left", day(1), 3, 0, 0, 0, -3),
+        (day(4), "a", day(3), 5, 0, 2, 5, 2),
+        (day(4), "unlisted", day(3), 0, 2, 0, 0, -2),
+    ]
