@@ -2,5 +2,6 @@
 
 They take DataFrames with a ``text`` column. Unless its description says otherwise, an operator returns every row that
 it was given, repeated ones included, with its own columns added in place of any that had the same name. It reads
-each text whole and takes a null text for an empty one. ``jobs`` applies the operators to a folder of tables.
+each text whole, takes a null text for an empty one and bytes that are not UTF-8 for U+FFFD. ``jobs`` applies the
+operators to a folder of tables; code that uses them directly saves memory by calling ``batches.bound_batches`` first.
 """

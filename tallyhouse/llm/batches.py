@@ -21,16 +21,21 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless it has chosen their size.
+
+    By default they hold tens of megabytes, and exist several times over on their way through Python.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(prepare: Callable[[], Callable[..., Any]], result: str, text: str | Column, *others: Column) -> Column:
     """A column of the type ``result``, computed from each text and the row's ``others``.
 
     ``prepare`` runs once in each task and returns the function of one row. Rows are converted about a megabyte of text
-    at a time. Spark's own batches hold tens of megabytes and exist several times over on their way, so they are made
-    smaller too, unless the session has chosen their size.
+    at a time.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 

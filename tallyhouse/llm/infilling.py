@@ -32,7 +32,7 @@ UNIT_STARTS = {
 
 @dataclass(frozen=True)
 class Infilling:
-    """``percent`` of the texts are cut between two ``unit``s, and ``suffix_first_percent`` of those lead with their end.
+    """``percent`` of the texts are cut between two ``unit``s, and ``suffix_first_percent`` of those end first.
 
     ``markers`` announce the prefix, the suffix and the middle. All draws come from the SHA-256 of ``<seed>:<doc_id>``,
     so a retried task repeats them and another seed gives another epoch.
@@ -54,12 +54,12 @@ class Infilling:
 
 
 def fill_in_middle(docs: DataFrame, infilling: Infilling = Infilling()) -> DataFrame:
-    """Add each text's ``n`` units, its ``form``, the ``output``, and ``prefix_chars`` and ``middle_chars`` in code points.
+    """Add each text's ``n`` units, its ``form``, the ``output``, and ``prefix_chars`` and ``middle_chars``.
 
     The form ``psm`` has prefix, suffix and middle, each after its marker, and ``spm`` swaps the first two. A text stays
     ``plain``, with null lengths, if it is not drawn, is null or empty, holds a marker, or has a null ``doc_id``. Two
-    equal cuts give an empty middle. Rows that repeat an id get the same draws, and all stay. A text of any length is cut
-    as a whole, with U+FFFD for bytes that are not UTF-8. Columns of the added names are replaced. No rows give no rows.
+    equal cuts give an empty middle. Rows that repeat an id get the same draws, and all stay. A text of any length is
+    cut whole, with U+FFFD for bytes that are not UTF-8. Columns of the added names are replaced. No rows give no rows.
     """
     text, digest = whole_text(), F.sha2(F.concat(F.lit(f"{infilling.seed}:"), F.col("doc_id").cast("string")), 256)
     first, second, chance, order = (F.conv(F.substring(digest, at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25))

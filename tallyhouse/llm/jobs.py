@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import bound_batches
 from tallyhouse.llm.decontamination import MIN_COVERAGE, MIN_MATCH, find_leaks
 from tallyhouse.llm.infilling import Infilling, fill_in_middle, restored_text
 from tallyhouse.llm.language import identify_languages, train_language_model
@@ -129,6 +130,7 @@ def personal_data(spark: SparkSession, data_dir: str, *, annotated: DataFrame |
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page."""
+    bound_batches(spark)
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
@@ -199,6 +201,7 @@ def embedding_classes(spark: SparkSession, data_dir: str, *, threshold: float =
 
 
 def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    bound_batches(spark)
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *others)
 
 

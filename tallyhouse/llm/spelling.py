@@ -38,9 +38,9 @@ def count_words(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count:
 def group_variants(vocabulary: DataFrame, dominance: int = DOMINANCE, sharding: Sharding = Sharding()) -> DataFrame:
     """One row for each ``word`` with a count ``n``: ``word``, ``form``, ``root``, ``n``, ``n_near`` and ``form_n``.
 
-    ``n_near`` words differ from it by one inserted, deleted or replaced code point. Its ``form`` is the most frequent of
-    them (of equals the first in code-point order) if that has ``dominance`` times its count, else null. Following forms
-    to the last gives the ``root``, which is the word itself if it has none.
+    ``n_near`` words differ from it by one inserted, deleted or replaced code point. Its ``form`` is the most frequent
+    of them (of equals the first in code-point order) if that has ``dominance`` times its count, else null. Following
+    forms to the last gives the ``root``, which is the word itself if it has none.
 
     A repeated word counts once, with the sum of its counts. Rows without a word or a positive count are left out, and
     other columns are ignored. Words may be empty or of any length. No rows give no rows.

@@ -14,6 +14,19 @@ SYLLABLES = {
     "fr": "eau oi é ment elle aux que è eux ç ier ou".split(),
 }
 ODD_TEXTS = [None, "", " \t\n", "x", "é😀\u0000\ufeff 中文", "12 34 !!"]
+# Written by hand, not from the templates that the scanners learn from.
+TECHNICAL_TEXTS = [
+    "Docs: https://widgets.example.org/en/stable/api/v2/Reference.html#section-10 (updated at 09:45:10).",
+    "Environment :: WebAssembly :: Emscripten",
+    "sdiskpart(device='/dev/sda1', mountpoint='/', fstype='ext4', opts='rw,nosuid')",
+    "### [3.5.2](https://example.org/acme/widgets/compare/3.5.1...3.5.2) (2026-02-11)",
+    "Works with 1.26.4 - 2.3.0 (see the table); 2.0.1 (2019-07-30) fixed that.",
+    "client = Client(api_key=settings.API_KEY, timeout=30.0)",
+    "max(rows, key=operator.itemgetter(2))",
+    "Set spark.sql.adaptive.coalescePartitions.minPartitionSize=1MB for small inputs.",
+    "The key: keep passwords out of version control.",
+    "pi is about 3.14159265 and the answer took 1204.375 ms",
+]
 
 
 def words(seed: int, count: int, lang: str = "en") -> list[str]:

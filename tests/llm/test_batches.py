@@ -1,7 +1,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import BATCH_BYTES, BATCH_SETTING, map_texts, whole_groups
+from tallyhouse.llm.batches import BATCH_BYTES, BATCH_SETTING, bound_batches, map_texts, whole_groups
 from tests.support import settings
 
 
@@ -12,6 +12,7 @@ def test_batches_of_texts_are_small_unless_the_session_says_otherwise(spark):
     docs = spark.range(100, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 100_000, "x").alias("text"))
 
     def largest_batch() -> int:
+        bound_batches(spark)
         measured = docs.select(map_texts(lambda: len, "int", "text"), F.arrow_udf(batch_bytes, "long")("text"))
         lengths, sizes = zip(*measured.collect())
         assert lengths == (100_000,) * 100
