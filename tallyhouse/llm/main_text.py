@@ -6,29 +6,32 @@ is the threshold for the rest: outside, only what reaches it can be a further pa
 links that fall short of it are menus. See F. Sun, D. Song and L. Liao, *DOM based content extraction via text density*,
 SIGIR 2011.
 
-The text of comments, notices and other furniture, which ``page_layout`` finds, counts as link text and is never
-returned.
+The text of comments, notices and other furniture, at which ``page_layout`` hints, weighs as link text. That takes its
+density below the threshold.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Node, parse
-from tallyhouse.llm.page_layout import MENU_LINK_SHARE, PROSE_CHARS, Layout
+from tallyhouse.llm.page_layout import MENU_LINK_SHARE, Layout
 
 # A further part of the article has at least this share of the greatest density sum, and paragraphs if that has.
 PART_SHARE = 0.25
+# What a density sum is worth inside an element whose name mentions furniture among other things.
+SUSPECT_WEIGHT = 0.25
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, without a shuffle.
 
     Character references are decoded, and the blocks are joined in page order, with one space for every break or run of
-    white space. A page that is null, empty or all furniture gives an empty text. Broken markup is read as far as it
-    goes.
+    white space. A page that is null, empty or all furniture gives an empty text. A page of any length is read whole,
+    and broken markup as far as it goes. Repeated rows all stay, a ``text`` is replaced, and no rows give no rows.
     """
     return pages.withColumn("text", map_texts(lambda: main_text, "string", "html"))
 
@@ -53,13 +56,11 @@ def composite_density(chars: int, link_chars: int, tags: int, link_tags: int, pa
 
 class _Page:
     def __init__(self, nodes: list[Node]):
-        layout = Layout(nodes)
-        self.nodes, self.is_furniture = nodes, layout.is_furniture
-        self.headline, self.story = layout.headline, layout.story
+        self.nodes, self.layout = nodes, Layout(nodes)
         self.chars, self.link_chars, tags, self.link_tags = ([0] * len(nodes) for _ in range(4))
         for node in nodes[:0:-1]:
             own, parent = node.index, node.parent.index
-            is_link = node.is_link() or self.is_furniture[own]
+            is_link = node.is_link() or self.layout.is_furniture[own]
             self.chars[own] += len(" ".join(node.text.split()))
             if is_link:
                 self.link_chars[own] = self.chars[own]
@@ -74,20 +75,23 @@ class _Page:
         self.density = [composite_density(*own, link_share) for own in counts]
         self.density_sum = [0.0] * len(nodes)
         for node in nodes[1:]:
-            if not self.is_furniture[node.index]:
-                self.density_sum[node.parent.index] += self.density[node.index]
+            weight = SUSPECT_WEIGHT if self.layout.suspects[node.parent.index] else 1
+            self.density_sum[node.parent.index] += weight * self.density[node.index]
 
     def article_text(self) -> Iterator[Node]:
-        """The runs of text in the selected subtrees, in page order."""
+        """The runs of text in the selected subtrees, in page order. A page with nothing but link text has none."""
+        if self.link_chars[0] == self.chars[0]:
+            return
         densest = self._densest_inside()
         path = [densest[0], *densest[0].ancestors()]
         threshold = min(self.density[node.index] for node in path)
         position = 0
-        for part in self._declared_article(path) or self._parts(densest, threshold):
+        # An article element around the densest subtree says where its parts end.
+        for part in [node for node in path if node.tag == "article"][-1:] or self._parts(densest, threshold):
             position = max(position, part.index)
             while position < part.stop:
                 node = self.nodes[position]
-                is_dropped = self.is_furniture[position] or self._is_menu(node, threshold)
+                is_dropped = self.density[position] < threshold and self._is_clutter(node)
                 if node.text and not is_dropped:
                     yield node
                 position = node.stop if is_dropped else position + 1
@@ -97,26 +101,20 @@ class _Page:
         densest = [node if node.tag in CONTAINERS or not node.parent else None for node in self.nodes]
         for node in self.nodes[:0:-1]:
             own, rival = densest[node.index], densest[node.parent.index]
-            if own and (not rival or self.density_sum[own.index] >= self.density_sum[rival.index] > 0):
+            if own and (not rival or self.density_sum[own.index] >= self.density_sum[rival.index]):
                 densest[node.parent.index] = own
         return densest
 
-    def _declared_article(self, path: list[Node]) -> list[Node]:
-        """The ``article`` element around the densest subtree, or the only one inside it, which marks its exact ends."""
-        around = [node for node in path if node.tag == "article"]
-        inside = self.nodes[path[0].index : path[0].stop]
-        inside = [node for node in inside if node.tag == "article" and not self.is_furniture[node.index]]
-        has_title = len(inside) == 1 and any(node.tag == "h1" for node in self.nodes[inside[0].index : inside[0].stop])
-        return around[-1:] or (inside if has_title else [])
-
     def _parts(self, densest: list[Node | None], threshold: float) -> list[Node]:
         """The densest subtree, its headings and lead, and the densest in each branch that reaches the threshold."""
         best, parts, position = densest[0], self._story_parts(densest[0], threshold), 0
         with_paragraphs = {node.parent.index for node in self.nodes if node.tag in PARAGRAPHS}
 
         def is_part(node: Node) -> bool:
+            suspect = self.layout.suspects[node.index]
             is_alike = node.index in with_paragraphs or best.index not in with_paragraphs
-            return is_alike and self.density_sum[node.index] >= PART_SHARE * self.density_sum[best.index]
+            is_large = self.density_sum[node.index] >= PART_SHARE * self.density_sum[best.index]
+            return is_alike and is_large and (not suspect or suspect.holds(best))
 
         while position < len(self.nodes):
             node, inner, is_dense = self.nodes[position], densest[position], self.density[position] >= threshold
@@ -129,20 +127,26 @@ class _Page:
         return sorted(parts, key=lambda part: part.index)
 
     def _story_parts(self, best: Node, threshold: float) -> list[Node]:
-        """If the densest subtree is in the story: its branches from the headline to the last that is dense prose."""
-        if not self.story or not self.story.holds(best):
+        """If the densest subtree is in the story: its branches from the headline to the last that carries it on."""
+        headline, story = self.layout.headline, self.layout.story
+        if not story or not story.holds(best):
             return []
-        branches = [node for node in self.nodes[self.headline.stop : self.story.stop] if node.parent is self.story]
+        branches = [node for node in self.nodes[headline.stop : story.stop] if node.parent is story]
         branches = [node for node in branches if not self._is_links(node)]
-        dense = (node for node in branches if self.density[node.index] >= threshold)
-        stop = max((node.stop for node in dense if self.chars[node.index] >= PROSE_CHARS), default=0)
-        return [self.headline, *(node for node in branches if node.index < stop)]
+        prose = [text.index for text in self.layout.prose]
+
+        def carries_on(node: Node) -> bool:
+            has_prose = bisect_left(prose, node.index) < bisect_left(prose, node.stop)
+            return has_prose and self.density[node.index] >= threshold or node.tag == best.tag == "section"
+
+        stop = max((node.stop for node in branches if carries_on(node)), default=0)
+        return [headline, *(node for node in branches if node.index < stop)]
 
     def _is_links(self, node: Node) -> bool:
         return node.tag in CONTAINERS and self.link_chars[node.index] >= MENU_LINK_SHARE * self.chars[node.index]
 
-    def _is_menu(self, node: Node, threshold: float) -> bool:
-        """Whether a container is a thin list of links, or a division that is one link and no more, as adverts are."""
+    def _is_clutter(self, node: Node) -> bool:
+        """Whether a node owes a low density to links or furniture, unlike a table or a short line of the article."""
         own = node.index
         is_banner = node.tag == "div" and self.link_chars[own] == self.chars[own]
-        return (self.link_tags[own] > 1 or is_banner) and self._is_links(node) and self.density[own] < threshold
+        return self.layout.is_furniture[own] or (self.link_tags[own] > 1 or is_banner) and self._is_links(node)

@@ -1,58 +1,78 @@
-"""What surrounds a page's article, and where that article begins.
+"""Hints about what surrounds a page's article, and where that article begins.
 
 Density cannot tell a reader's comment or a cookie notice from prose. Such *furniture* is known by the names that the
-markup gives it or, where it has none, by its shape and its place relative to the headline.
+markup gives it or, where it has none, by its shape and its place relative to the headline. Nothing is removed here: a
+hint only makes text weigh as link text. All lengths are measured against others on the same page.
 """
 
 import re
 from collections import Counter
+from collections.abc import Iterable
+from enum import Enum, auto
+from statistics import median
 
-from tallyhouse.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Node
+from tallyhouse.llm.html_tree import BLOCKS, CONTAINERS, HEADINGS, PARAGRAPHS, Node
 
 # The elements, ARIA roles, and words in a class or id by which pages commonly mark what surrounds their content.
-FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-FURNITURE_NAMES = set(
+FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
     consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
-# A class that starts with one of these describes the layout or the topic, as in "has-sidebar" or "tag-cookies".
-QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
+# Words that only say where or in what form, so that "related-posts" names furniture and "related-work" mentions it.
+FILLER_WORDS = set(
+    """area article articles bar block body bottom box buttons container content form global icons inline inner item
+    left links list main outer page panel post posts primary reader right secondary section signup site slot stories
+    text thread top unit user wrap wrapper""".split()
+)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+CONTENT_NAME = re.compile(r"""(?:class|id)=["']?(?:content|main)""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A menu has several links, which hold at least this share of its characters.
 MENU_LINK_SHARE = 0.7
-# A block of text that is shorter than this is a label or a byline, not prose.
-PROSE_CHARS = 60
-# The most text outside links that a sidebar, a footer or a lone comment may have and still be known by its shape.
-BOX_CHARS = 500
-# The elements in which a byline names its author or its date.
-SIGNATURES = {"a", "cite", "time"}
+# A block with less than this share of the length of the page's median block is a label, not prose.
+PROSE_SHARE = 0.5
+# The elements in which a byline names its author.
+SIGNATURES = {"a", "cite"}
+
+
+class Hint(Enum):
+    """How an element's own markup speaks against it."""
+
+    DECLARED = auto()
+    FORM = auto()
+    NAMED = auto()
+    MENTIONED = auto()
 
 
 class Layout:
-    """Which nodes are furniture, the page's ``headline``, and the ``story``: the element that it opens.
+    """Which nodes are furniture, which are only ``suspects``, the ``headline``, and the ``story`` that it opens.
 
-    The headline is the first ``h1`` that is neither a link nor furniture, provided that prose follows it. The story is
-    the ``article`` around it, or else the smallest container of it and that prose. A page may have neither.
+    The headline is the first heading of the highest rank that is neither a link nor furniture, provided that prose
+    follows it. The story is the ``article`` around it, or else the smallest container of it and that prose. A page may
+    have neither. ``suspects`` has for each node the innermost element around it whose name mentions furniture.
     """
 
     def __init__(self, nodes: list[Node]):
-        self.nodes, self.is_furniture = nodes, _named_furniture(nodes)
-        self.headline = self.story = None
+        self.nodes, self.headline, self.story = nodes, None, None
+        self.is_furniture, self.suspects = _named_furniture(nodes)
         self._measure()
+        self.remarks = {node.index for node in nodes if self._is_remark(node)}
+        self.prose = self._prose()
         if not (opening := self._opening()):
             return
         self.headline, lead = opening
         around = [node for node in self.headline.ancestors() if node.holds(lead)]
         articles = [node for node in around if node.tag == "article"]
         self.story = (articles or [node for node in around if node.tag in CONTAINERS or not node.parent])[0]
-        unnamed = self._preamble() | {index for index in self._threads() | self._boxes() if index > lead.index}
+        preamble = {node.index for node in nodes[: self.story.index] if node.stop <= self.story.index}
+        unnamed = preamble | self._threads() | self._boxes()
         for node in nodes[1:]:
             self.is_furniture[node.index] |= node.index in unnamed or self.is_furniture[node.parent.index]
 
@@ -60,7 +80,7 @@ class Layout:
         """Count the text outside named furniture by subtree and by block, and find each subtree's first run of it."""
         size = len(self.nodes)
         in_link, self.heading, self.first_text = [False] * size, [None] * size, [None] * size
-        self.chars, self.link_chars, self.links = ([0] * size for _ in range(3))
+        self.chars, self.link_chars, self.links, self.headings, self.paragraphs = ([0] * size for _ in range(5))
         self.block_chars, self.plain_texts = Counter(), []
         visible = [node for node in self.nodes[1:] if not self.is_furniture[node.index]]
         for node in visible:
@@ -77,95 +97,156 @@ class Layout:
             self.chars[parent] += self.chars[own]
             self.link_chars[parent] += self.link_chars[own]
             self.links[parent] += self.links[own] + node.is_link()
+            self.headings[parent] += self.headings[own] + (node.tag in HEADINGS)
+            self.paragraphs[parent] += self.paragraphs[own] + (node.tag == "p")
             self.first_text[parent] = self.first_text[own] or self.first_text[parent]
 
+    def _is_remark(self, node: Node) -> bool:
+        """Whether a container opens with a byline, a block in an element of its own, and then says more than that."""
+        byline = self.first_text[node.index]
+        if node.tag not in CONTAINERS or not byline or self.headings[node.index]:
+            return False
+        is_set_apart = byline.parent is not node and byline.parent.tag not in PARAGRAPHS | {"li", "td", "th"}
+        is_menu_entry = is_set_apart and byline.parent.parent is not node and byline.parent.parent.tag == "li"
+        is_emphasis = 4 * self.chars[byline.index] < self.block_chars[byline.block]
+        is_byline = is_set_apart and not is_menu_entry and not is_emphasis
+        return is_byline and 2 * self.block_chars[byline.block] < self.chars[node.index]
+
+    def _prose(self) -> list[Node]:
+        """The runs of text in blocks that are neither headings, remarks nor labels."""
+        in_remark = [False] * len(self.nodes)
+        for node in self.nodes[1:] if self.remarks else ():
+            in_remark[node.index] = node.index in self.remarks or in_remark[node.parent.index]
+        body = [text for text in self.plain_texts if not self.heading[text.index] and not in_remark[text.index]]
+        least = PROSE_SHARE * median([self.block_chars[block] for block in {text.block for text in body}] or [0])
+        return [text for text in body if self.block_chars[text.block] >= least]
+
     def _opening(self) -> tuple[Node, Node] | None:
-        """The headline and the first prose after it, unless most of a long text has already gone before."""
+        """The headline and the first prose after it, unless most of the prose has gone before in several blocks."""
         headings = filter(None, (self.heading[text.index] for text in self.plain_texts))
-        if not (headline := next((heading for heading in headings if heading.tag == "h1"), None)):
+        if not (headline := min(headings, key=lambda heading: heading.tag, default=None)):
             return None
-        body = (text for text in self.plain_texts if not self.heading[text.index])
-        prose = [text for text in body if self.block_chars[text.block] >= PROSE_CHARS]
-        later = [text for text in prose if text.index > headline.index]
-        total, after = (sum(self.chars[text.index] for text in texts) for texts in (prose, later))
-        return (headline, later[0]) if later and total - after <= max(after, BOX_CHARS) else None
-
-    def _preamble(self) -> set[int]:
-        """Whatever ends before the story begins: mastheads and notices."""
-        return {node.index for node in self.nodes[: self.story.index] if node.stop <= self.story.index}
+        earlier = [text for text in self.prose if text.index < headline.index]
+        later = self.prose[len(earlier) :]
+        before, after = (sum(self.chars[text.index] for text in texts) for texts in (earlier, later))
+        # A lower heading that comes after prose in its own container only divides the text.
+        is_subheading = headline.tag != "h1" and any(map(headline.parent.holds, earlier))
+        is_late = len({text.block for text in earlier}) > 1 and (before > after or headline.tag != "h1")
+        return (headline, later[0]) if later and not is_late and not is_subheading else None
 
     def _boxes(self) -> set[int]:
-        """Sidebars and footers: containers after the story with a little text and a menu or a copyright sign."""
+        """Sidebars and footers: containers after the story with less text than it, and a menu or a copyright sign."""
         marked, boxes = set(), set()
         for node in reversed(self.nodes[self.story.stop :]):
             own = node.index
             is_menu = self.links[own] > 1 and self.link_chars[own] >= MENU_LINK_SHARE * self.chars[own]
             if is_menu or own in marked or "©" in node.text:
                 marked.add(node.parent.index)
-                if node.tag in CONTAINERS and self.chars[own] - self.link_chars[own] <= BOX_CHARS:
+                if node.tag in CONTAINERS and self.chars[own] - self.link_chars[own] < self.chars[self.story.index]:
                     boxes.add(own)
         return boxes
 
     def _threads(self) -> set[int]:
-        """Reader comments: containers of nothing but headings and remarks.
+        """Reader comments: remarks after the story's last prose, and containers of nothing but such and headings.
 
-        An interview or a glossary has that shape too, so inside the story it takes several remarks that are signed.
+        An interview or a log has that shape too, so inside the story a remark must be signed. So has a byline with the
+        article's paragraphs, which is what one long remark is taken for if the story has only a lead.
         """
+        told = [text for text in self.prose if self.story.holds(text)]
+        has_only_lead = told[0].block == told[-1].block
         covered, remarks, signed, threads = Counter(), Counter(), Counter(), set()
-        for node in reversed(self.nodes[self.headline.stop :]):
+        for node in reversed(self.nodes[told[-1].stop :]):
             own, parent = node.index, node.parent.index
             if node.tag in HEADINGS:
                 covered[parent] += self.chars[own]
-            elif own in remarks and covered[own] == self.chars[own]:
-                is_small = self.chars[own] <= BOX_CHARS
-                if signed[own] > 1 or not self.story.holds(node) and (remarks[own] > 1 or is_small):
+            if own in self.remarks and covered[own] < self.chars[own]:
+                covered[own], remarks[own] = self.chars[own], remarks[own] or 1
+                signed[own] = self.first_text[own].parent.tag in SIGNATURES
+            if remarks[own] and covered[own] == self.chars[own]:
+                is_body = has_only_lead and remarks[own] == 1 and self.paragraphs[own] > 1
+                if not is_body and (signed[own] or not self.story.holds(node)):
                     threads.add(own)
                 for counts in (covered, remarks, signed):
                     counts[parent] += counts[own]
-            elif self._is_remark(node):
-                covered[parent] += self.chars[own]
-                remarks[parent] += 1
-                signed[parent] += self.first_text[own].parent.tag in SIGNATURES
         return threads
 
-    def _is_remark(self, node: Node) -> bool:
-        """Whether a container opens with a byline, a short block in an element of its own, and then goes on."""
-        byline = self.first_text[node.index]
-        if node.tag not in CONTAINERS or not byline or self.heading[byline.index]:
-            return False
-        is_set_apart = byline.parent is not node and byline.parent.tag not in PARAGRAPHS | {"li", "td", "th"}
-        return is_set_apart and self.block_chars[byline.block] < min(PROSE_CHARS, self.chars[node.index])
 
-
-def _named_furniture(nodes: list[Node]) -> list[bool]:
-    """Whether each node is, or lies in, furniture. Nothing that wraps the page's declared content is."""
-    has_title, wraps_content = [False] * len(nodes), [False] * len(nodes)
-    for node in nodes[:0:-1]:
-        own, parent = node.index, node.parent.index
-        wraps_content[own] |= node.tag == "main" or node.tag == "article" and has_title[own]
-        has_title[parent] |= has_title[own] or node.tag == "h1"
-        wraps_content[parent] |= wraps_content[own]
-    is_furniture, in_content = [False] * len(nodes), [False] * len(nodes)
+def _named_furniture(nodes: list[Node]) -> tuple[list[bool], list[Node | None]]:
+    """Whether each node is, or lies in, furniture by its markup, and the innermost mere suspect around it."""
+    hints = _hints(nodes)
+    wrappers = _wrappers(nodes, hints)
+    holds_paragraph = _holders(node for node in nodes if node.tag in PARAGRAPHS or node.tag == "table")
+    is_furniture, suspects = [False] * len(nodes), [None] * len(nodes)
     for node in nodes[1:]:
         own, parent = node.index, node.parent.index
-        in_content[own] = in_content[parent] or node.tag in ("article", "main")
-        is_furniture[own] = is_furniture[parent] or not wraps_content[own] and _names_furniture(node, in_content[own])
-    return is_furniture
-
-
-def _names_furniture(node: Node, in_content: bool) -> bool:
-    if node.tag in FURNITURE_TAGS or node.tag == "header" and not in_content:
-        return True
-    if not node.markup:
-        return False
-    attributes = node.attributes()
-    if "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    # Ids of headings repeat their words, and classes inside code name its syntax.
-    if node.tag in HEADINGS or node.parent.tag in ("code", "pre"):
-        return False
+        hint = None if own in wrappers else hints[own]
+        is_suspect = hint is Hint.MENTIONED and own in holds_paragraph
+        is_furniture[own] = is_furniture[parent] or bool(hint) and not is_suspect
+        suspects[own] = node if is_suspect else suspects[parent]
+    return is_furniture, suspects
+
+
+def _wrappers(nodes: list[Node], hints: list[Hint | None]) -> set[int]:
+    """The elements that hold the content whatever their markup says.
+
+    They have the ``main`` element or a titled ``article``. Or they start before any story has been told, have more
+    text than lies before them or outside all hints, and, if named like furniture, a high heading or a name that
+    begins like one of content.
+    """
+    titled = _holders(node for node in nodes if node.tag == "h1")
+    wrappers = _holders(node for node in nodes if node.tag == "main" or node.tag == "article" and node.index in titled)
+    is_hinted, chars_before, free_chars, heading, told_at = [False] * len(nodes), [0, 0], 0, None, len(nodes)
+    for node in nodes[1:]:
+        length = len(node.text.strip()) * (not node.parent.is_link())
+        chars_before.append(chars_before[-1] + length)
+        is_hinted[node.index] = is_hinted[node.parent.index] or bool(hints[node.index])
+        if not is_hinted[node.index]:
+            free_chars, heading = free_chars + length, node if node.tag in HEADINGS else heading
+            if length and heading and not heading.holds(node):
+                told_at = min(told_at, node.index)
+    headed = _holders(node for node in nodes if node.tag in ("h1", "h2") or CONTENT_NAME.search(node.markup))
+    for node, hint in zip(nodes[:told_at], hints):
+        may_wrap = hint in (Hint.FORM, Hint.MENTIONED) or hint is Hint.NAMED and node.index in headed
+        if may_wrap and chars_before[node.stop] - chars_before[node.index] > max(chars_before[node.index], free_chars):
+            wrappers.add(node.index)
+    return wrappers
+
+
+def _holders(inner: Iterable[Node]) -> set[int]:
+    """The numbers of some nodes and of all their ancestors."""
+    found = set()
+    for node in inner:
+        while node and node.index not in found:
+            found.add(node.index)
+            node = node.parent
+    return found
+
+
+def _hints(nodes: list[Node]) -> list[Hint | None]:
+    hints, in_content = [None] * len(nodes), [False] * len(nodes)
+    for node in nodes[1:]:
+        if node.tag:
+            in_content[node.index] = in_content[node.parent.index] or node.tag in ("article", "main", "section")
+            hints[node.index] = _hint(node, in_content[node.index])
+    return hints
+
+
+def _hint(node: Node, in_content: bool) -> Hint | None:
+    attributes = node.attributes() if node.markup else {}
+    is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
+    is_declared = node.tag in FURNITURE_TAGS or attributes.get("role", "").lower() in FURNITURE_ROLES
+    if is_hidden or is_declared or node.tag == "header" and not in_content:
+        return Hint.DECLARED
+    if node.tag == "form":
+        return Hint.FORM
+    # The names of inline elements describe words of a sentence, and the ids of headings repeat their text.
+    if node.tag not in BLOCKS or node.tag in HEADINGS:
+        return None
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    split_names = ([part.lower() for part in NAME_PART.findall(name)] for name in names)
-    words = {word for parts in split_names if parts and parts[0] not in QUALIFIERS for word in parts}
-    is_page_header = "header" in words and not in_content and words.isdisjoint({"article", "entry", "post"})
-    return is_page_header or attributes.get("role", "").lower() in FURNITURE_ROLES or bool(words & FURNITURE_NAMES)
+    split_names = [{part.lower() for part in NAME_PART.findall(name)} for name in names]
+    is_own_header = in_content or any(words & {"article", "entry", "post"} for words in split_names)
+    telling = FURNITURE_WORDS if is_own_header or not names else FURNITURE_WORDS | {"header"}
+    mentions = [words - telling for words in split_names if words & telling]
+    if not mentions:
+        return None
+    return Hint.NAMED if any(rest <= FILLER_WORDS for rest in mentions) else Hint.MENTIONED

@@ -16,6 +16,8 @@ STORY = f"<h1>Title</h1><p>{ONE}<p>Short.<p>{TWO}</p>"
 STORY_TEXT = f"Title {ONE} Short. {TWO}"
 REMARK = f'<div><a href="/reader">A reader</a><p>{OTHER}</p></div>'
 BLURB = prose(4, 20)
+WRAPPERS = ["form", *(f'div class="{name}"' for name in ("page-with-sidebar", "post comments-open"))]
+WRAPPERS += ['div class="content-sidebar-wrap"']
 
 LAYOUTS = {
     "nothing_named": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}<p>Buy now</div></div><div>© Owner</div>",
@@ -31,6 +33,18 @@ LAYOUTS = {
     "article_header": f"<article><header><h1>Title</h1></header><div><p>{ONE}<p>Short.<p>{TWO}</div></article><p>Bye",
     "unnamed_comments": f"<div>{STORY}</div><div><h3>Have your say</h3><div>{REMARK * 30}</div></div>",
     "unnamed_comments_inside": f"<article>{STORY}<section>{REMARK * 2}</section></article>",
+    **{
+        f"lone_comment_{size}_{where}": form.format(STORY, REMARK.replace(OTHER, prose(5, size)))
+        for size in (9, 5000)
+        for where, form in (("after", "<div>{}</div><div>{}</div>"), ("inside", "<article>{}{}</article>"))
+    },
+    "comments_under_a_lower_title": f"<div>{STORY.replace('h1', 'h2')}</div><div>{REMARK * 30}</div>",
+    **{
+        f"wrapped_in_{name}_{title}": f"{LINKS}<{name}><div>{STORY.replace('h1', title)}</div></{name[:4]}><p>© Owner"
+        for name in WRAPPERS
+        for title in ("h1", "h2", "p")
+    },
+    "mentioned_furniture": f'<div>{STORY}<div class=dfp-ad>Buy</div></div><div class=acme-comments><p>{OTHER}</div>',
     "unnamed_notice": f"<div><p>{BLURB}</p></div><div>{STORY}</div>",
     "unnamed_sidebar_and_footer": f"<div>{STORY}</div><div><p>{BLURB}</p>{LINKS}</div><div><p>© {BLURB}</div>",
     "unnamed_advert": f"<div><h1>Title</h1><div><p>{ONE}<p>Short.</div><div><a href=/ad>Buy</a></div><p>{TWO}</div>",
@@ -57,6 +71,84 @@ def test_content_that_is_shaped_like_furniture_stays(page):
     assert ONE in main_text(page) and TWO in main_text(page)
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f'<section id="related-work"><h2>Related work</h2><p>{THREE}</section>',
+        '<section id="market-share"><p>Half of it.</section>',
+        '<p>It closed at <span class="share-price">12.50</span> today.',
+        f"<div>{f'<div><time>09:15</time><p>{BLURB}</div>' * 3}</div>",
+    ],
+    ids=["related_work", "market_share", "inline", "timestamped_entries"],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_no_name_or_timestamp_removes_a_part_of_the_article(part, tag):
+    page = f"{LINKS}<{tag}>{STORY}{part}</{tag}><footer>{BLURB}</footer>"
+    assert main_text(page) == declared_article(f"<article>{STORY}{part}</article>")
+
+
+def by_recursion(body: tuple) -> list[str]:
+    """The words that density selects from a tree of (tag, children) and texts, which has no headings and no names."""
+
+    def counts(node: tuple | str) -> list[int]:
+        if isinstance(node, str):
+            return [len(node), 0, 0, 0]
+        chars, link_chars, tags, link_tags = map(sum, zip(*map(counts, node[1])))
+        inner = [child[0] for child in node[1] if isinstance(child, tuple)]
+        return [chars, chars if node[0] == "a" else link_chars, tags + len(inner), link_tags + inner.count("a")]
+
+    def density(node: tuple | str) -> float:
+        return composite_density(*counts(node), link_share)
+
+    def density_sum(node: tuple) -> float:
+        return sum(map(density, node[1]))
+
+    def densest(node: tuple) -> tuple:
+        return max([*(densest(child) for child in node[1] if child[0] == "div"), node], key=density_sum)
+
+    def path(node: tuple) -> list[tuple]:
+        below = [found for child in node[1] if child[0] == "div" and (found := path(child))]
+        return [node] if node is best else [node, *below[0]] if below else []
+
+    def marked(node: tuple) -> list[tuple]:
+        if density(node) < threshold or node[0] != "div":
+            return []
+        inner, has_paragraph = densest(node), lambda own: any(child[0] == "p" for child in own[1])
+        is_part = density_sum(inner) >= density_sum(best) / 4 and has_paragraph(inner) >= has_paragraph(best)
+        lead = node[1][: node[1].index(best)] if best in node[1] else []
+        lead = [child for child in lead if child[0] == "p" and density(child) >= threshold]
+        return [inner] * is_part + lead + [own for child in node[1] for own in marked(child)]
+
+    def words(node: tuple | str, is_selected: bool) -> list[str]:
+        if isinstance(node, str):
+            return [node] * is_selected
+        (chars, link_chars, _, link_tags), is_selected = counts(node), is_selected or node in parts
+        is_links = node[0] == "div" and (link_chars == chars or link_tags > 1 and link_chars >= 0.7 * chars)
+        is_dropped = is_selected and is_links and density(node) < threshold
+        return [] if is_dropped else [word for child in node[1] for word in words(child, is_selected)]
+
+    link_share = counts(body)[1] / counts(body)[0]
+    best = densest(body)
+    threshold = min(map(density, path(body)))
+    parts = marked(body)
+    return words(body, False) if link_share < 1 else []
+
+
+def test_the_selection_equals_a_plain_recursion_on_random_trees():
+    rng = random.Random(0)
+
+    def tree(depth: int) -> tuple:
+        if depth < 3 and (not depth or rng.random() < 0.5):
+            return "div", [tree(depth + 1) for _ in range(rng.randint(1, 4))]
+        return rng.choice("ap"), [f"{rng.random()}{'x' * rng.choice([0, 30, 400])}"]
+
+    def markup(node: tuple | str) -> str:
+        return f" {node} " if isinstance(node, str) else f"<{node[0]} href>{''.join(map(markup, node[1]))}</{node[0]}>"
+
+    for body in (tree(0) for _ in range(500)):
+        assert main_text("".join(map(markup, body[1]))).split() == by_recursion(body)
+
+
 def test_any_soup_of_tags_gives_its_own_words_once_and_in_order():
     rng, tags = random.Random(0), ["div", "p", "h1", "h2", "a href=x", "b", "article", "nav", "ul", "li", "td"]
     for _ in range(2000):
