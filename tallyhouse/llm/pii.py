@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import or_blank
+from tallyhouse.llm.batches import whole_text
 from tallyhouse.llm.sampling import uniform
 from tallyhouse.llm.spans import bind, count_of, matches, redact, unless_empty, with_context, with_reach
 from tallyhouse.llm.trees import feature_array, fit_boosted_trees, scores, training_set
@@ -106,6 +106,8 @@ GENERATORS = {
 KINDS = (*BASE_KINDS, *GENERATORS)
 # Words before a number that belongs to a thing, and units after one that is a quantity.
 IMPERSONAL_CUES = "build|code|doi|invoice|isbn|order|part|price|published|ref|serial|sku|ticket|total|tracking|version"
+# What grouped digits never have: two marks in a row, an unmatched bracket, a lone digit beside a dot, a decimal point.
+NO_GROUPING = r"[ .-]{2}|^[^(]*\)|\([^)]*$|(?<![0-9])[0-9]\.|\.[0-9](?![0-9])|^[^.]*\.[^.]*$"
 UNITS = "bytes|dollars|eur|euros|kg|km|ms|units|usd"
 
 
@@ -132,7 +134,7 @@ def train_pii_model(
         is_kind = (span["kind"] == own["kind"]) | span["kind"].isin(*BASE_KINDS)
         return is_kind & (span["start"] == own["start"]) & (span["end"] == own["end"])
 
-    candidate = F.explode(_candidates(or_blank("text"))).alias("candidate")
+    candidate = F.explode(_candidates(whole_text())).alias("candidate")
     rows = annotated.select("text", "spans").distinct().select(uniform("text").alias("draw"), "spans", candidate)
     label = F.exists("spans", is_same).eqNullSafe(True).cast("double").alias("label")
     examples = training_set(rows.select("draw", "candidate.kind", "candidate.features", label), max_examples)
@@ -151,9 +153,10 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     Each base kind has the leftmost non-overlapping matches of its pattern that pass its test, with score 1. Any other
     span is kept if it reaches its threshold and does not lie within another; of equal spans the likelier stays. A null
-    or empty text has no spans. Nothing is shuffled.
+    or empty text has no spans, and one of any length is searched whole, with U+FFFD for bytes that are not UTF-8.
+    Repeated rows all stay, a column ``pii`` is replaced, and no rows give no rows. Nothing is shuffled.
     """
-    text, thresholds = or_blank("text"), F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
+    text, thresholds = whole_text(), F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
 
     def selected(candidate: Column, score: Column) -> Column:
         span = F.struct(candidate["kind"], candidate["start"], candidate["end"], score)
@@ -166,7 +169,8 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """``find_pii``, and ``redacted``: the text with the kind of each span in its place, such as ``[EMAIL]``."""
-    redacted = redact(F.col("text"), F.col("pii"), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
+    text = F.make_valid_utf8("text")
+    redacted = redact(text, F.col("pii"), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
     return find_pii(docs, model).withColumn("redacted", redacted)
 
 
@@ -210,11 +214,13 @@ def _features(candidate: Column) -> Column:
         F.length(F.regexp_extract(value, "[0-9]*$", 0)),
         *(count_of(value, pattern) for pattern in ("[0-9]", "[0-9]+", r"\p{L}", r"\.", "-", " ", ":", r"[(\[]")),
         value.rlike(r"(?i)@|\bdot\b|[(\[]at|\w::"),
+        value.rlike(NO_GROUPING),
         _is_card_number(value),
     ]
     context = [
         has_cue,
         follows(IMPERSONAL_CUES),
+        before.rlike(r"://\S*\z|\w[/.#-]\z") | after.rlike(r"^[/.-]\w"),
         after.rlike(rf"(?i)^ ?(?:%|(?:{UNITS})\b)"),
         before.rlike(r"[0-9][ ().-]{1,2}\z") | after.rlike("^[ ().-]{1,2}[0-9]"),
     ]

@@ -1,7 +1,7 @@
 """Finding credentials in text, with SQL functions alone.
 
-A generous pattern proposes every assigned value and every long token that is not a plain word. A random forest, trained
-on labelled findings, then removes the false positives: digests, identifiers, placeholders and the like.
+A generous pattern proposes assigned values and every long token that is not a plain word. A random forest, trained on
+labelled findings, then removes the false positives: links, digests, identifiers, code, placeholders and the like.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import or_blank
+from tallyhouse.llm.batches import whole_text
 from tallyhouse.llm.sampling import uniform
 from tallyhouse.llm.spans import count_of, matches, redact, with_context
 from tallyhouse.llm.trees import feature_array, fit_forest, scores, training_set
@@ -20,12 +20,21 @@ REDACTION = "[SECRET]"
 
 # How the tokens of well-known issuers begin.
 ISSUERS = "A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|[rs]k_live_|sk-|xox[abprs]-|-----BEGIN"
-# A private key, a quoted value, a URL's password, an unquoted value, and a long token that is no plain word.
+# Words before a value that say what it is.
+KEY_WORDS = "token|secret|key|auth|authorization|bearer|credentials?"
+PASSWORD_WORDS = "password|passwd|pwd|passphrase|_pass"
+DIGEST_WORDS = r"commit|sha-?\d*|md5|checksum|digest|etag|revision|hash|integrity|[_\W]id|uuid|base64"
+ASSIGNED = rf"""(?i:{KEY_WORDS}|{PASSWORD_WORDS})["']?\]? {{0,3}}(?::=|=>|[=:]) {{0,3}}"""
+# What follows an unquoted value before any white space: the next parameter, an end tag, or closing punctuation.
+VALUE_END = r"""[&;][A-Za-z_]{2,30}=|</|[.,;"'`)\]}]{1,4}(?!\S)"""
+# A private key, a credential's whole value in either quotes or none, any other quoted word, a URL's password, and a
+# long token that is no plain word.
 CANDIDATE = "|".join((
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+    *(rf"(?<={quote})(?<={ASSIGNED}.)(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'"),
+    rf"""(?<=[=:>] {{0,3}})(?<={ASSIGNED})(?=[^\s"'=>]\S{{3}})(?:(?!{VALUE_END})\S)++""",
     r"""(?<=["'])(?<=[=:>] {0,3}.)[^\s"']{6,}+(?=["'])""",
-    r"(?<=:)(?<=://[^\s:/@]{1,40}:)[^\s@/]{4,}+(?=@)",
-    r"""(?<=[=:] ?)[^\s"'<>(),;&/=][^\s"'<>(),;&]{5,}+""",
+    r"(?<=:)(?<=://[^\s:/@]{0,40}:)[^\s@/]{4,}+(?=@)",
     r"(?<![\w+/.-])(?=[\w+/.-]{16})"
     rf"(?={ISSUERS}|[\w+/.-]*?(?:[0-9]|[a-z][A-Z]))"
     r"[\w+/.-]*[\w+/]={0,2}+(?![^\s\p{Punct}])",
@@ -42,10 +51,9 @@ DICTIONARY = tuple(
     request required response result root sample secret self server service session set source string system table test
     text the this time todo token true type update url user usr value version view with word write www your""".split()
 )
-# Words before a value that say what it is.
-KEY_WORDS = "token|secret|key|auth|authorization|bearer|credentials?"
-PASSWORD_WORDS = "password|passwd|pwd|passphrase"
-DIGEST_WORDS = r"commit|sha-?\d*|md5|checksum|digest|etag|revision|hash|integrity|[_\W]id|uuid|base64"
+# Values that read as a call, an index, an attribute, a variable or a place, and values made of words alone.
+CODE = r"^(?:[a-zA-Z_]{3,}+[(\[]|[a-z_]++\.[a-zA-Z_]|[(\[{<]|\$[({]|\$[A-Z_]++$|%[(s]|[~.]{0,2}/[a-z.]|[a-z]++://)"
+WORDS = r"^(?:[-_. ]*+(?:\p{Lu}?\p{Ll}{2,}+|\p{Lu}{2,}+))++$"
 # Paths of samples, of settings, and of generated files.
 SAMPLE_PATH = r"(?i)(?<![a-z])(?:tests?|specs?|fixtures?|examples?|samples?|mocks?|docs?)(?![a-z])"
 SETTINGS_PATH = r"(?i)config|settings|credential|secret|\.(?:env|ini|pem|properties|toml|ya?ml)\b"
@@ -89,7 +97,10 @@ def scan_secrets(
 
     ``path`` names the column that says where a text comes from; without it, or where it is null, the path is empty. A
     null or empty text has no secrets. The secrets themselves are only repeated ``with_evidence``, as ``value``,
-    ``before`` and ``after``. Nothing is shuffled.
+    ``before`` and ``after``.
+
+    A text of any length is scanned whole, with U+FFFD for bytes that are not UTF-8. Repeated rows all stay, a column
+    ``secrets`` is replaced, and no rows give no rows. Nothing is shuffled.
     """
     fields = ("start", "end", "score", "value", "before", "after") if with_evidence else ("start", "end", "score")
     secrets = F.transform(_secrets(model, min_score), lambda found: F.struct(*(found[f].alias(f) for f in fields)))
@@ -99,14 +110,18 @@ def scan_secrets(
 
 def redact_secrets(docs: DataFrame, model: SecretModel, path: str | None = None, min_score: float = 0.5) -> DataFrame:
     """The documents with ``[SECRET]`` in their ``text`` for all that ``scan_secrets`` finds. Null stays null."""
-    redacted = redact(F.col("row.text"), _secrets(model, min_score), lambda _: F.lit(REDACTION))
+    redacted = redact(F.make_valid_utf8("row.text"), _secrets(model, min_score), lambda _: F.lit(REDACTION))
     columns = ((redacted if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns)
     return _with_candidates(docs, model, path).select(*columns)
 
 
+def proposed_spans(text: Column) -> Column:
+    """All that the forest would be asked about in a text: ``start``, ``end``, ``value``, ``before`` and ``after``."""
+    return F.when(text.rlike(ANY_SIGN), with_context(text, matches(text, CANDIDATE))).otherwise(F.array())
+
+
 def _with_candidates(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
-    text, origin = or_blank("text"), F.col(path) if path else F.lit("")
-    spans = F.when(text.rlike(ANY_SIGN), with_context(text, matches(text, CANDIDATE))).otherwise(F.array())
+    spans, origin = proposed_spans(whole_text()), F.col(path) if path else F.lit("")
     candidates = F.transform(spans, lambda span: span.withField("features", _features(span, origin, model.dictionary)))
     return docs.select(F.struct("*").alias("row"), candidates.alias("candidates"))
 
@@ -124,7 +139,7 @@ def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Col
         return F.try_divide(count, F.length(value))
 
     def follows(names: str) -> Column:
-        return before.rlike(rf"(?i)(?:{names})(?:\W+is)?\W*\z")
+        return before.rlike(rf"(?i)(?:{names})(?:\W+is)?[ \t\"'\]=:>,]*\z")
 
     size = [F.length(value), F.size(F.array_distinct(F.split(value, "")))]
     transitions = [
@@ -136,13 +151,18 @@ def _features(candidate: Column, path: Column, dictionary: Sequence[str]) -> Col
         share(count_of(value, "[-._/]")),
         value.rlike("^[0-9a-fA-F-]++$"),
         value.rlike(f"^(?:{ISSUERS})"),
+        value.rlike(CODE),
+        value.rlike(WORDS),
+        value.contains(" "),
     ]
     dictionary_coverage = 1 - share(F.length(F.regexp_replace(F.lower(value), words, "")))
     place = [path.rlike(pattern) for pattern in (SAMPLE_PATH, SETTINGS_PATH, GENERATED_PATH)]
+    in_url_password = before.rlike(r"://[^\s/]*:\z") & after.startswith("@")
     neighbours = [
         *(follows(names) for names in (KEY_WORDS, PASSWORD_WORDS, DIGEST_WORDS)),
+        follows(f"{KEY_WORDS}|{PASSWORD_WORDS}") | in_url_password | value.rlike(f"^(?:{ISSUERS})"),
         before.rlike(r"""[=:]\s*["']?\z"""),
         before.rlike(r"""["']\z""") & after.rlike("""^["']"""),
-        before.rlike(r"://[^\s/]+:\z") & after.startswith("@"),
+        in_url_password,
     ]
     return feature_array([*size, *transitions, dictionary_coverage, *place, *neighbours])

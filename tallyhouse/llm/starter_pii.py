@@ -6,6 +6,7 @@ Everything here is made up: the values are random characters in the usual format
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.starter_texts import CHANGE_LOGS, ORDINARY_TEXTS
 from tallyhouse.llm.templates import filled, of_family
 
 PROSE = ("", "<l6> <l3> <l7> ", "<U1><l4> <l2> <l8>. ", "<l5> <l9>, <l2> ", "<l7>.\n", "<U5> <U3>! ")
@@ -55,6 +56,8 @@ def starter_annotations(spark: SparkSession, n_rows: int = 8000) -> DataFrame:
         (None, references, (*loose, *OTHER_NUMBERS), PROSE_AFTER),
         (None, references, (*CLEAR_PHONES[1:3], *CLEAR_ACCOUNTS[:3], *CLEAR_IDS), PROSE_AFTER),
         (None, PROSE, (*loose, CLEAR_ACCOUNTS[0]), UNITS_AFTER),
+        (None, PROSE, CHANGE_LOGS, PROSE_AFTER),
+        (None, PROSE, ORDINARY_TEXTS, PROSE_AFTER),
     ]
     kinds, *parts = zip(*families)
     columns = [filled(part, name) for part, name in zip(parts, ("before", "value", "after"))]

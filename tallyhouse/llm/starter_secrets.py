@@ -4,8 +4,12 @@ Everything here is made up: the values are random characters in the shapes of we
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.llm.secret_scan import proposed_spans
+from tallyhouse.llm.starter_texts import ORDINARY_TEXTS
 from tallyhouse.llm.templates import filled, of_family
+from tallyhouse.sources.scratch import materialize
 
 PROSE = ("", "<l6> <l3> <l7> ", "<U1><l4> <l2> <l8>. ", "<l5> <l9>, <l2> ", "<l7>.\n", "<U5> <U3>! ")
 PROSE_AFTER = ("", "\n", " <l4> <l7> <l2>.", ". <U1><l5> <l3>", " <U4> <U6>")
@@ -33,7 +37,9 @@ ISSUED = (
 )
 # Random characters now and then spell a short word, which does not make a key a placeholder.
 LUCKY = ("AKIA<C6>KEY<C7>", "AKIA<C2>NET<C11>", "ASIA<C9>URL<C4>", "AKIA<C5>DATA<C7>", "ghp_<m20>lib<m13>")
-PASSWORDS = ("<p10>", "<p14>", "<p20>", "<m12>", "<U1><l6><d2>!", "<l6><d3>", "<U1><l3><d1><l3>#<d4>")
+PASSWORDS = ("<p10>", "<p14>", "<p20>", "<m12>", "<h16>", "<U1><l6><d2>!", "<l6><d3>", "<U1><l3><d1><l3>#<d4>")
+PASSPHRASES = ("<l7> <l5> <l7> <l6>", "<U1><l4> <l3> <l6> <d2>!", "<l2> <l6> <l4> <l3> <l7>", "<l5>-<l6>-<l4>-<l7>")
+SHORT_NAMES = ("<l1>", "<l3>", "<l3><d1>", "<U1><d2>", "<l5>-<l4>", "<l4>_<l6>", "<l5>.<l3>.<l6><U1><l5>", "{<l4>}:%s")
 STAND_INS = (
     "your_api_key_here", "YOUR-TOKEN-HERE", "changeme", "password", "example-secret-value", "xxxxxxxxxxxxxxxxxxxx",
     "XXXXXXXX", "********", "0000000000000000000000000000000000000000", "${API_TOKEN}", "$<U6>_<U4>", "{{<l6>_key}}",
@@ -51,13 +57,17 @@ ORDINARY = (
 LONG_RUNS = ("<d90>", "<d300>", "<l150><d1>", "<l1>." * 150 + "<d1>", "<l6>/" * 30 + "<d4>", "<l4>-" * 40 + "<d2>")
 
 
-def starter_findings(spark: SparkSession, n_rows: int = 8000) -> DataFrame:
-    """Made-up findings with ``path``, ``before``, ``value``, ``after`` and ``is_secret``."""
+def starter_findings(spark: SparkSession, n_rows: int = 8000, n_texts: int = 3000) -> DataFrame:
+    """Made-up findings with ``path``, ``before``, ``value``, ``after`` and ``is_secret``.
+
+    First come the false alarms that the scanner's own pattern raises in ``n_texts`` ordinary texts, then ``n_rows``
+    secrets and look-alikes.
+    """
     credentials, harmless = (*KEY_NAMES, *PASSWORD_NAMES), (*DIGEST_NAMES, *OTHER_NAMES)
     families = [
         (PATHS, _quoted(KEY_NAMES), (*RANDOM, *UUIDS), QUOTE_AFTER, True),
         (PATHS, (*_bare(KEY_NAMES), "Authorization: Bearer "), (*RANDOM, *ISSUED), PROSE_AFTER, True),
-        (PATHS, _quoted(OTHER_NAMES), RANDOM, QUOTE_AFTER, True),
+        (PATHS, _quoted(PASSWORD_NAMES), PASSPHRASES, QUOTE_AFTER, True),
         ((*PATHS, *SAMPLE_PATHS), _quoted((*KEY_NAMES, *OTHER_NAMES)), ISSUED, QUOTE_AFTER, True),
         ((*PATHS, *SAMPLE_PATHS), PROSE, (*ISSUED, *LUCKY), PROSE_AFTER, True),
         (PATHS, _quoted(PASSWORD_NAMES), PASSWORDS, QUOTE_AFTER, True),
@@ -66,19 +76,23 @@ def starter_findings(spark: SparkSession, n_rows: int = 8000) -> DataFrame:
         (PATHS, _quoted(credentials), STAND_INS, QUOTE_AFTER, False),
         (PATHS, (*_bare(credentials), *PROSE * 20), STAND_INS, (*PROSE_AFTER, "(<l4>)"), False),
         (SAMPLE_PATHS, _quoted(PASSWORD_NAMES), (*STAND_INS, "<l6><d3>", "test<d4>"), QUOTE_AFTER, False),
-        (PATHS, _quoted(DIGEST_NAMES), (*RANDOM, *UUIDS), QUOTE_AFTER, False),
+        (PATHS, _quoted(harmless), (*RANDOM, *UUIDS), QUOTE_AFTER, False),
         (PATHS, _bare(DIGEST_NAMES), (*RANDOM, *UUIDS), PROSE_AFTER, False),
         (LOCK_PATHS, _quoted(harmless), (*RANDOM, "sha512-<b86>=="), QUOTE_AFTER, False),
         (PATHS, PROSE, ("<h32>", "<h40>", "<h64>", "<H32>", *UUIDS), PROSE_AFTER, False),
         (PATHS, ("data:image/png;base64,",), ("<b60>", "<b198>=="), QUOTE_AFTER, False),
         (PATHS, PROSE, LONG_RUNS, PROSE_AFTER, False),
         (PATHS, _quoted(harmless), (*ORDINARY, *UUIDS), QUOTE_AFTER, False),
+        (PATHS, _quoted(KEY_NAMES), (*ORDINARY[:4], *SHORT_NAMES, *PASSPHRASES), QUOTE_AFTER, False),
         (PATHS, _bare((*harmless, *KEY_NAMES)), ORDINARY, PROSE_AFTER, False),
         (PATHS, (*PROSE, "<l6>.<d2>@"), ORDINARY, (*PROSE_AFTER, "@<l5>.org"), False),
     ]
     *parts, labels = zip(*families)
     columns = [filled(part, name) for part, name in zip(parts, ("path", "before", "value", "after"))]
-    return spark.range(n_rows).select(*columns, of_family(labels, "boolean").alias("is_secret"))
+    texts = materialize(spark.range(n_texts).select(filled([PATHS], "path"), filled([ORDINARY_TEXTS], "text")))
+    alarms = texts.select("path", F.inline(proposed_spans(F.col("text")))).select("path", "before", "value", "after")
+    labelled = spark.range(n_rows).select(*columns, of_family(labels, "boolean"))
+    return alarms.withColumn("is_secret", F.lit(False)).union(labelled)
 
 
 def _quoted(names: tuple[str, ...]) -> list[str]:

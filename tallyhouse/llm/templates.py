@@ -21,7 +21,7 @@ ALPHABETS = {
     "H": string.digits + "ABCDEF",
     "m": string.ascii_letters + string.digits,
     "b": string.ascii_letters + string.digits + "+/",
-    "p": string.ascii_letters + string.digits + "!#$%*?@^_",
+    "p": string.ascii_letters + string.digits + "!#$%*?@^_&;,()+~",
 }
 # While a template is filled, one private-use character stands for each character still to be drawn.
 PLACEHOLDERS = {name: chr(0xE000 + place) for place, name in enumerate(ALPHABETS)}

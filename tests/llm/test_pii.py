@@ -13,7 +13,7 @@ from tallyhouse.llm import jobs
 from tallyhouse.llm.pii import BASE_KINDS, find_pii, redact_pii, train_pii_model
 from tallyhouse.llm.starter_pii import starter_annotations
 from tallyhouse.llm.trees import fit_boosted_trees
-from tests.llm.corpus import ODD_TEXTS, frame, in_order, plan, prose
+from tests.llm.corpus import ODD_TEXTS, TECHNICAL_TEXTS, frame, in_order, plan, prose, raw_frame
 from tests.support import load
 
 
@@ -83,10 +83,16 @@ def test_format_and_context_decide_what_else_is_redacted(spark, model):
         "to renée.roy@example.org": "to [EMAIL_VARIANT]",
     }
     unchanged = [None, "", prose(0), "order 2025550100 shipped", "published 1984-03-12", "at 12:30:45", "1 250 000 USD"]
+    unchanged += TECHNICAL_TEXTS
     found = in_order(redact_pii(frame(spark, [*redacted, *unchanged], "redacted"), model))
     assert [row["redacted"] for row in found] == [*redacted.values(), *unchanged]
 
 
+def test_a_byte_that_is_not_utf8_costs_no_other_text(spark, model):
+    redacted = redact_pii(raw_frame(spark, [b"caf\xe9 to jo@example.org end"]), model).select("redacted")
+    assert redacted.first()[0] == "caf\ufffd to [EMAIL] end"
+
+
 def test_unseen_annotations_are_recovered(spark, model):
     rows = find_pii(starter_annotations(spark, 10_000).offset(8000), model).collect()
     true = [any(own.start <= span.start < span.end <= own.end for own in row.pii) for row in rows for span in row.spans]
