@@ -18,7 +18,9 @@ from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.tiling import greedy_tiles
 from tallyhouse.sources.scratch import materialize
 
-WORD = re.compile(r"\w+")
+# The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, the kana and the Han ideographs.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|\w")
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 # A shard takes 24 bytes a word in each Python process.
@@ -37,10 +39,14 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the benchmark's items (``item_id``, ``text``) whose words tiles cover to ``min_coverage``.
 
-    Words are runs of letters and digits, in any case. A tile is a run of at least ``min_match`` words that both texts
-    have, so a null text or one with fewer words matches nothing. Leaks come in order of item, each with its
-    ``coverage`` and its ``tiles``: their code points in the document, first word in the item and length in words. A
-    repeated item counts once. Each ``shard_words`` of the benchmark cost one pass over the documents.
+    Words are runs of letters and digits, in any case, or single characters of scripts without spaces. A tile is a run
+    of at least ``min_match`` words that both texts have. A shorter item matches wherever it occurs whole, so leave out
+    items such as "yes". Leaks come in order of item, each with its ``coverage`` and its ``tiles``: their code points in
+    the document, first word in the item and length in words.
+
+    Texts and items of any length are read whole, and those that are null or have no word match nothing. A repeated item
+    counts once, repeated documents all stay, a column ``leaks`` is replaced, and no rows give no rows. Each
+    ``shard_words`` of the benchmark cost one pass over the documents.
     """
     rows, leaks = _with_leaks(docs, benchmark, min_coverage, min_match, shard_words)
     kept = [F.col("row")[name].alias(name) for name in docs.drop("leaks").columns]
@@ -62,11 +68,12 @@ def drop_contaminated(
 def _with_leaks(
     docs: DataFrame, benchmark: DataFrame, min_coverage: float, min_match: int, shard_words: int
 ) -> tuple[DataFrame, Column]:
-    rows, leaks = docs.select(F.struct("*").alias("row")), F.array().cast(LEAKS)
-    for number, shard in enumerate(_shards(benchmark, min_match, shard_words)):
-        if number:
+    rows, leaks, shared = docs.select(F.struct("*").alias("row")), F.array().cast(LEAKS), None
+    for shard in _shards(benchmark, min_match, shard_words):
+        if shared:
             # Finishing one pass before the next keeps a single shard in memory.
             rows, leaks = materialize(rows.select("row", leaks.alias("leaks"))), F.col("leaks")
+            shared.destroy()
         shared = docs.sparkSession.sparkContext.broadcast(shard)
         found = map_texts(lambda shared=shared: _Index(*shared.value, min_coverage, min_match).leaks, LEAKS, "row.text")
         leaks = F.concat(leaks, found)
@@ -87,8 +94,11 @@ def _shards(benchmark: DataFrame, min_match: int, shard_words: int) -> Iterator[
         lists = shard["tokens"].combine_chunks()
         words = lists.flatten().to_numpy().view(np.uint64)
         offsets = np.cumulative_sum(lists.value_lengths().to_numpy(), include_initial=True)
-        places = ranges(offsets[:-1], offsets[1:] - min_match + 1)[1]
-        seeds = gram_hashes(words, min_match)[places]
+        widths = np.diff(offsets).clip(1, min_match)
+        owners, places = ranges(offsets[:-1], offsets[1:] - widths + 1)
+        seeds = np.zeros(len(places), np.uint64)
+        for width in np.unique(widths[owners]):
+            seeds[widths[owners] == width] = gram_hashes(words, width)[places[widths[owners] == width]]
         order = np.argsort(seeds)
         if len(seeds):
             yield shard["item_id"].to_pylist(), offsets, words, seeds[order], places[order]
@@ -98,12 +108,13 @@ class _Index:
     def __init__(self, item_ids, offsets, words, seeds, places, min_coverage: float, min_match: int):
         self.item_ids, self.offsets, self.words, self.seeds, self.places = item_ids, offsets, words, seeds, places
         self.min_coverage, self.min_match = min_coverage, min_match
+        self.widths = set(np.minimum(np.diff(offsets), min_match).tolist()) - {0}
 
     def leaks(self, text: str) -> list[tuple]:
         tokens, found, spans = _tokens(text), [], None
         for item in self._candidates(tokens):
             words = self.words[self.offsets[item] : self.offsets[item + 1]]
-            tiles = greedy_tiles(words, tokens, self.min_match)
+            tiles = greedy_tiles(words, tokens, min(self.min_match, len(words)))
             coverage = sum(length for _, _, length in tiles) / len(words)
             if coverage >= self.min_coverage:
                 spans = spans or [word.span() for word in WORD.finditer(text)]
@@ -113,7 +124,7 @@ class _Index:
 
     def _candidates(self, tokens: np.ndarray) -> list[int]:
         """The items of which the seeds shared with a text touch enough words."""
-        seeds = gram_hashes(tokens, self.min_match)
+        seeds = np.concatenate([gram_hashes(tokens, width) for width in self.widths])
         shared = seeds[self.seeds.take(np.searchsorted(self.seeds, seeds), mode="clip") == seeds]
         if not len(shared):
             return []

@@ -45,7 +45,7 @@ def test_seeds_lose_no_pair_that_tiling_would_find(spark, shard_words):
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
     found = in_order(find_leaks(frame(spark, map(" ".join, texts)), benchmark, shard_words=shard_words))
     for text, row in zip(texts, found, strict=True):
-        coverages = [sum(tile[2] for tile in tiles_by_hand(item, text, 4)) / len(item) for item in items]
+        coverages = [sum(tile[2] for tile in tiles_by_hand(own, text, min(len(own), 4))) / len(own) for own in items]
         expected = [(n, coverage) for n, coverage in enumerate(coverages) if coverage >= 0.5]
         assert [(leak["item_id"], leak["coverage"]) for leak in row["leaks"]] == expected
 
@@ -56,7 +56,7 @@ def test_reordered_edited_and_buried_items_are_caught_and_the_rest_left(spark):
     edited = " ".join("other" if place % 8 == 7 else word for place, word in enumerate(item))
     leaky = [f"😀 {' '.join(item)}.", reordered, edited, f"{prose(1, 200_000)} {' '.join(item)}", "la " * 100_000]
     clean = [*ODD_TEXTS, prose(2), prose(2), " ".join(item[:10] * 9)]
-    rows = [(1, " ".join(item)), (1, " ".join(item)), (2, None), (3, "x"), (None, "la " * 500)]
+    rows = [(1, " ".join(item)), (1, " ".join(item)), (2, None), (3, "?!"), (None, "la " * 500)]
     docs, benchmark = frame(spark, leaky + clean, "leaks", "row"), spark.createDataFrame(rows, ITEMS)
 
     found = [row["leaks"] for row in in_order(find_leaks(docs, benchmark))]
@@ -68,6 +68,15 @@ def test_reordered_edited_and_buried_items_are_caught_and_the_rest_left(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_items_match_whole_and_unspaced_scripts_by_character(spark):
+    question = "长江流经哪些省份，最后注入哪片海域？"
+    texts = ["So: Define HARMONIC mean.", "define harmonic; mean, or not", "define the harmonic mean"]
+    texts += [f"请回答{question}谢谢", "最后注入哪片海域以及长江流经哪些省份", "长江很长"]
+    benchmark = spark.createDataFrame([(0, "Define harmonic mean"), (1, question)], ITEMS)
+    found = in_order(find_leaks(frame(spark, texts), benchmark))
+    assert [[leak["item_id"] for leak in row["leaks"]] for row in found] == [[0], [0], [], [1], [1], []]
+
+
 def test_the_job_flags_the_documents_that_quote_an_item(spark, data_dir):
     def plain(text: str | None) -> str:
         return " ".join(re.findall(r"\w+", (text or "").casefold()))
