@@ -7,25 +7,54 @@ G. Mann, *Distributed training strategies for the structured perceptron*, NAACL
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import ranges
+from tallyhouse.llm.batches import whole_text
+
 # The distinct indices of a vector's non-zero entries, and their values.
 SparseVector = tuple[np.ndarray, np.ndarray]
 # Runs once in each task and returns the function from a text to its features.
 Vectorizer = Callable[[], Callable[[str], SparseVector]]
 
-MAX_PASSES = 10
+
+class Support(NamedTuple):
+    """The pairs of a feature and an output that have a weight. Each feature has a range of such *cells*."""
+
+    offsets: np.ndarray
+    outputs: np.ndarray
+    n_outputs: int
+
+    @classmethod
+    def of(cls, features: np.ndarray, outputs: np.ndarray, n_features: int, n_outputs: int) -> "Support":
+        """The support with a cell for each of some distinct pairs."""
+        offsets = np.cumulative_sum(np.bincount(features, minlength=n_features), include_initial=True)
+        return cls(offsets, outputs[np.lexsort((outputs, features))].astype(np.int32), n_outputs)
+
+    def spread(self, indices: np.ndarray, values: np.ndarray) -> SparseVector:
+        """A sparse vector over features as one over their cells."""
+        owners, cells = ranges(self.offsets.take(indices), self.offsets.take(indices + 1))
+        return cells, values.take(owners)
+
+    def logits(self, cells: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Each output's sum of the terms of some cells."""
+        return np.bincount(self.outputs.take(cells), terms, self.n_outputs)
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:
     """The logistic function of a single logit, or the softmax of several, along the last axis."""
-    if logits.shape[-1] == 1:
-        return (1 + np.tanh(logits / 2)) / 2
+    return (1 + np.tanh(logits / 2)) / 2 if logits.shape[-1] == 1 else softmax(logits)
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """The probabilities of classes that exclude each other, along the last axis."""
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
 
@@ -47,7 +76,7 @@ class Ftrl:
     """The settings of FTRL-Proximal: per-coordinate learning rates and an elastic-net penalty.
 
     In each of the ``rounds``, every shard of about ``shard_rows`` examples starts from the common state and updates it
-    example by example. Fewer examples than that get several passes, so that they converge too.
+    example by example. Fewer examples than that get up to ``max_passes``, so that they converge too.
     """
 
     alpha: float = 2.0
@@ -56,6 +85,7 @@ class Ftrl:
     l2: float = 0.01
     rounds: int = 2
     shard_rows: int = 2500
+    max_passes: int = 10
 
     def fit(self, examples: DataFrame, vectorizer: Vectorizer, n_features: int, n_outputs: int) -> np.ndarray:
         """The weights, one row per feature, for examples with a ``text`` and an array ``target``.
@@ -63,37 +93,46 @@ class Ftrl:
         One output gives binary regression and several give multinomial. Without examples all weights are 0. Only the
         state, whose size is fixed, is broadcast or collected. The result does not depend on the partitioning.
         """
-        state, n_examples = np.zeros((n_features, 2, n_outputs), np.float32), examples.count()
-        if not n_examples:
+        return self._train(examples, vectorizer, np.zeros((n_features, 2, n_outputs), np.float32), None)
+
+    def fit_sparse(self, examples: DataFrame, vectorizer: Vectorizer, support: Support) -> np.ndarray:
+        """As ``fit`` for very many classes: one weight per cell, and a ``target`` that holds the class's number."""
+        return self._train(examples, vectorizer, np.zeros((len(support.outputs), 2), np.float32), support)
+
+    def _train(
+        self, examples: DataFrame, vectorizer: Vectorizer, state: np.ndarray, support: Support | None
+    ) -> np.ndarray:
+        if not (n_examples := examples.count()):
             return self._weights(state)
         n_shards = math.ceil(n_examples / self.shard_rows)
-        passes = F.sequence(F.lit(1), F.lit(min(math.ceil(self.shard_rows / n_examples), MAX_PASSES)))
+        passes = F.sequence(F.lit(1), F.lit(min(math.ceil(self.shard_rows / n_examples), self.max_passes)))
         shards = (
-            examples.select("text", "target", F.explode(passes).alias("pass"))
+            examples.select(whole_text().alias("text"), "target", F.explode(passes).alias("pass"))
             .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)))
             .repartition(4 * n_shards, "shard")
             .sortWithinPartitions("shard", "pass", F.xxhash64("pass", "text", "target"))
             .select("shard", "text", F.col("target").cast("array<float>"))
         )
         for _ in range(self.rounds):
-            changes = self._round(shards, vectorizer, state)
+            changes = self._round(shards, vectorizer, state, support)
             state.ravel()[changes["cell"].to_numpy()] += changes["change"].to_numpy() / n_shards
         return self._weights(state)
 
-    def _round(self, shards: DataFrame, vectorizer: Vectorizer, state: np.ndarray) -> pa.Table:
+    def _round(self, shards: DataFrame, vectorizer: Vectorizer, state: np.ndarray, support: Support | None) -> pa.Table:
         """The sum over all shards of what each changes in the state.
 
         Features are several times the size of their text, so they are made where they are used and never kept.
         """
-        shared = shards.sparkSession.sparkContext.broadcast(state)
+        shared = shards.sparkSession.sparkContext.broadcast((state, support and tuple(support)))
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vector = vectorizer()
+            vector, (common, cells) = vectorizer(), shared.value
+            update = partial(self.update_sparse, Support(*cells)) if cells else self.update
             for _, shard in groupby((row for batch in batches for row in zip(*batch.columns)), lambda row: row[0]):
-                own = shared.value.copy()
+                own = common.copy()
                 for _, text, target in shard:
-                    self.update(own, *vector(text.as_py() or ""), target.values.to_numpy())
-                changes = (own - shared.value).ravel()
+                    update(own, *vector(text.as_py()), target.values.to_numpy())
+                changes = (own - common).ravel()
                 yield pa.record_batch({"cell": np.flatnonzero(changes), "change": changes[changes != 0]})
 
         changes = shards.mapInArrow(train, "cell long, change float")
@@ -104,10 +143,24 @@ class Ftrl:
         touched = state.take(indices, axis=0)
         weights = self._weights(touched)
         gradient = np.outer(values, probabilities(values @ weights) - target)
+        state[indices] = self._stepped(touched, weights, gradient)
+
+    def update_sparse(
+        self, support: Support, state: np.ndarray, indices: np.ndarray, values: np.ndarray, target: np.ndarray
+    ) -> None:
+        """``update`` for a state with one row per cell."""
+        cells, values = support.spread(indices, values)
+        touched = state.take(cells, axis=0)
+        weights = self._weights(touched)
+        errors = softmax(support.logits(cells, values * weights)).astype(np.float32)
+        errors[int(target[0])] -= 1
+        state[cells] = self._stepped(touched, weights, values * errors.take(support.outputs.take(cells)))
+
+    def _stepped(self, touched: np.ndarray, weights: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         squares = touched[:, 1] + gradient**2
         touched[:, 0] += gradient - weights * (np.sqrt(squares) - np.sqrt(touched[:, 1])) / self.alpha
         touched[:, 1] = squares
-        state[indices] = touched
+        return touched
 
     def _weights(self, state: np.ndarray) -> np.ndarray:
         pull, squares = state[:, 0], state[:, 1]

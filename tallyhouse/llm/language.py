@@ -1,8 +1,10 @@
 """Language identification: multinomial logistic regression on TF-IDF character n-grams, with calibrated scores."""
 
+import json
 import sys
 from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -10,9 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_texts, with_fields
-from tallyhouse.llm.ftrl import Ftrl, SparseVector, dot, unit_vector
+from tallyhouse.llm.batches import map_texts, whole_text, with_fields
+from tallyhouse.llm.ftrl import Ftrl, SparseVector, Support, unit_vector
 from tallyhouse.llm.sampling import bounded_sample, uniform
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.snapshots import top_per_key
+from tallyhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -20,53 +25,68 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 HASH_MULTIPLIER = 0x9E3779B1
 MAX_EXAMPLES = 20_000
-MAX_LANGUAGES = 256
-CALIBRATION_SHARE = 0.2
-# A language with fewer texts than this needs them all for training.
-LEAST_TO_CALIBRATE = 10
+MAX_WEIGHTS = 2_000_000
+CHARS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, each n-gram bucket's inverse document frequency and weights, and the temperature."""
+    """The learned languages, each n-gram bucket's inverse document frequency, the sparse weights, the temperature."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
+    support: Support
     weights: np.ndarray
     temperature: float = 1.0
 
 
-def train_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES, ftrl: Ftrl = Ftrl()) -> LanguageModel:
-    """Learn from the documents that have a ``lang`` and a letter in their ``text``.
+def train_language_model(
+    docs: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    ftrl: Ftrl = Ftrl(),
+    max_weights: int = MAX_WEIGHTS,
+    calibration_share: float = 0.2,
+    least_to_calibrate: int = 10,
+) -> LanguageModel:
+    """Learn any number of languages from the documents that have a ``lang`` and a letter in their ``text``.
 
     Document frequencies are counted over all of them. The weights are fitted on a sample of at most ``max_examples``
-    distinct texts, in which every language has an equal part if it can fill it. A fifth of the sample is set aside to
-    choose the temperature. The model's size grows with the number of languages, of which there may be 256.
+    distinct texts, in which every language has an equal part if it can fill it. A language has weights only for the
+    n-grams of its own examples, the commonest first, up to its equal part of ``max_weights``. That bounds the model.
+
+    The ``calibration_share`` of the sample is set aside to choose the temperature, except from languages with fewer
+    than ``least_to_calibrate`` texts, which need them all.
     """
-    labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    if not counts:
-        return LanguageModel((), np.ones(BUCKETS, np.float32), np.zeros((BUCKETS + 1, 0), np.float32))
-
-    languages, idf = tuple(counts), _inverse_frequencies(labelled, sum(counts.values()))
-    size = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")].cast("long")
-    sample = bounded_sample(labelled, max_examples, population=size * len(languages))
-    target = F.transform(F.lit(list(languages)), lambda name: (name == F.col("lang")).cast("float")).alias("target")
-    is_aside = (uniform("text") < CALIBRATION_SHARE) & (size >= LEAST_TO_CALIBRATE)
-
-    examples = sample.where(~is_aside).select("text", target)
-    weights = ftrl.fit(examples, lambda: CharacterGrams(idf).vector, BUCKETS + 1, len(languages))
-    logits = _from_logits(docs, LanguageModel(languages, idf, weights), "array<double>", list).alias("logits")
-    aside = np.array(sample.where(is_aside).select(logits, target).dropna().collect()).reshape(-1, 2, len(languages))
-    return LanguageModel(languages, idf, weights, fit_temperature(aside[:, 0], aside[:, 1]))
+    labelled = docs.dropna(subset=["lang"]).select(whole_text().alias("text"), whole_text("lang").alias("lang"))
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("size")))
+    n_languages, n_texts = sizes.agg(F.count("*"), F.sum("size")).first()
+    sample = bounded_sample(lookup(labelled, sizes, "lang"), max_examples, population=F.col("size") * n_languages)
+    languages = tuple(sorted(lang for (lang,) in sample.select("lang").distinct().collect()))
+    if not languages:
+        nothing = np.zeros(0, np.int64)
+        return LanguageModel((), np.ones(BUCKETS, np.float32), Support.of(nothing, nothing, BUCKETS + 1, 0), nothing)
+
+    number = F.array_position(F.from_json(F.lit(json.dumps(languages)), "array<string>"), F.col("lang")) - 1
+    is_aside = (uniform("text") < calibration_share) & (F.col("size") >= least_to_calibrate)
+    examples = sample.where(~is_aside).select("text", F.array(number).alias("target"))
+    idf, support = _inverse_frequencies(labelled, n_texts), _support(examples, len(languages), max_weights)
+    weights = ftrl.fit_sparse(examples, lambda: CharacterGrams(idf).vector, support)
+    model = LanguageModel(languages, idf, support, weights)
+
+    logits = _from_logits(docs, model, "array<float>", list).alias("logits")
+    aside = sample.where(is_aside).select(logits, number.alias("truth")).toArrow().drop_null()
+    logits = aside["logits"].combine_chunks().flatten().to_numpy().reshape(-1, len(languages))
+    targets = aside["truth"].to_numpy()[:, None] == np.arange(len(languages))
+    return replace(model, temperature=fit_temperature(logits, targets))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language (of equals the first by name), and its probability ``score``.
 
-    A text that is null or has no letter gets ``und`` and 0, and so does every text if no language was learned.
+    A text that is null or has no letter gets ``und`` and 0, and so does every text if no language was learned. One
+    of any length is read whole, in slices. Repeated rows all stay, columns of the added names are replaced, and no rows
+    give no rows.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return with_fields(docs, F.coalesce(_prediction(docs, model), undetermined))
@@ -80,7 +100,7 @@ def keep_languages(
     A model that has learned no language can judge only that a text has no letter, and keeps all others.
     """
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(whole_text().rlike(r"\p{L}"))
     names, prediction = list(model.languages if wanted is None else wanted), _prediction(docs, model)
     return docs.where(prediction["lang_pred"].isin(names) & (prediction["score"] >= min_score))
 
@@ -111,13 +131,22 @@ class CharacterGrams:
 
     def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The buckets that occur, and how often."""
-        codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-        is_letter = self.is_letter.take(codes)
-        codes = np.where(is_letter, codes, ord(" "))[is_letter | np.append(is_letter.any(), is_letter[:-1])]
-        grams = [codes * HASH_MULTIPLIER]
-        for offset in range(1, LONGEST_GRAM):
-            grams.append((grams[-1][:-1] + codes[offset:]) * HASH_MULTIPLIER)
-        return np.unique(np.concatenate(grams) >> (32 - BUCKET_BITS), return_counts=True)
+        return reduce(_added_counts, (np.unique(part, return_counts=True) for part in self._buckets(text)))
+
+    def _buckets(self, text: str) -> Iterator[np.ndarray]:
+        """The bucket of every n-gram, one slice of the text at a time. The last few characters are carried over."""
+        padded, carried = f" {text.lower()} ", np.zeros(0, np.uint32)
+        for start in range(0, len(padded), CHARS_AT_ONCE):
+            codes = np.frombuffer(padded[start : start + CHARS_AT_ONCE].encode("utf-32-le"), "<u4")
+            is_letter = self.is_letter.take(codes)
+            follows_letter = np.append(not start or padded[start - 1].isalpha(), is_letter[:-1])
+            codes = np.concatenate([carried, np.where(is_letter, codes, ord(" "))[is_letter | follows_letter]])
+            grams = [codes * HASH_MULTIPLIER]
+            for offset in range(1, LONGEST_GRAM):
+                grams.append((grams[-1][:-1] + codes[offset:]) * HASH_MULTIPLIER)
+            unseen = [hashes[max(len(carried) - offset, 0) :] for offset, hashes in enumerate(grams)]
+            yield np.concatenate(unseen) >> (32 - BUCKET_BITS)
+            carried = codes[1 - LONGEST_GRAM :]
 
     def vector(self, text: str) -> SparseVector:
         """Logarithmic term frequency times inverse document frequency, at length 1."""
@@ -125,6 +154,29 @@ class CharacterGrams:
         return unit_vector(buckets, (1 + np.log(counts, dtype=np.float32)) * self.idf.take(buckets), intercept=BUCKETS)
 
 
+def _added_counts(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    totals = sum(np.bincount(buckets, counts, BUCKETS) for buckets, counts in parts)
+    return np.flatnonzero(totals), totals[totals > 0].astype(np.int64)
+
+
+def _support(examples: DataFrame, n_languages: int, max_weights: int) -> Support:
+    """Each language's intercept, and the buckets that most of its examples have."""
+
+    def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = CharacterGrams()
+        for batch in batches:
+            firsts = batch["target"].flatten().to_numpy() * BUCKETS
+            cells = [grams.counts(text.as_py())[0] + first for text, first in zip(batch["text"], firsts)]
+            yield pa.record_batch(list(np.unique(np.concatenate(cells), return_counts=True)), ["cell", "texts"])
+
+    counts = examples.mapInArrow(count_in_batches, "cell long, texts long").groupBy("cell").sum("texts")
+    ranked = counts.withColumn("language", F.shiftright("cell", BUCKET_BITS))
+    commonest = top_per_key(ranked, ["language"], [F.desc("sum(texts)"), "cell"], max_weights // n_languages)
+    languages, buckets = np.divmod(commonest.select("cell").toArrow()["cell"].to_numpy(), BUCKETS)
+    features, outputs = np.append(buckets, [BUCKETS] * n_languages), np.append(languages, np.arange(n_languages))
+    return Support.of(features, outputs, BUCKETS + 1, n_languages)
+
+
 def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
     def count_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, texts = CharacterGrams(), np.zeros(BUCKETS, np.int64)
@@ -141,14 +193,17 @@ def _inverse_frequencies(labelled: DataFrame, n_texts: int) -> np.ndarray:
 
 def _from_logits(docs: DataFrame, model: LanguageModel, result: str, convert: Callable[[np.ndarray], Any]) -> Column:
     """``convert`` of each language's logit over the temperature, or null for a text without letters."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.idf, model.weights / model.temperature))
+    parts = model.idf, tuple(model.support), model.weights / model.temperature
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def prepare() -> Callable[[str], Any]:
-        grams, weights = CharacterGrams(shared.value[0]), shared.value[1]
+        grams, support, weights = CharacterGrams(shared.value[0]), Support(*shared.value[1]), shared.value[2]
 
         def of_text(text: str) -> Any:
             indices, values = grams.vector(text)
-            return convert(dot((indices, values), weights).astype(float)) if len(indices) > 1 else None
+            cells, values = support.spread(indices, values)
+            # Every text has the intercept and one space.
+            return convert(support.logits(cells, values * weights.take(cells))) if len(indices) > 2 else None
 
         return of_text
 

@@ -37,7 +37,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add ``score``, the probability that a text is good. One without words gets that of the intercept alone."""
+    """Add ``score``, the probability that a text is good.
+
+    A text that is null or has no word gets that of the intercept alone, and one of any length is scored whole. Repeated
+    rows all stay, a column ``score`` is replaced, and no rows give no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(text: str) -> float:

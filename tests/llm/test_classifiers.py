@@ -1,18 +1,24 @@
 import math
 import random
+import re
+import tracemalloc
 import zlib
+from collections import Counter
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, language
+from tallyhouse.llm.arrays import gram_hashes, word_hashes
 from tallyhouse.llm.ftrl import Ftrl, probabilities
 from tallyhouse.llm.language import fit_temperature, identify_languages, keep_languages, train_language_model
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.sampling import bounded_sample
 from tallyhouse.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, in_order, plan, prose, words
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, in_order, plan, prose, raw_frame, words
 from tests.support import load, tuples
 
 
@@ -83,6 +89,68 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert plan(keep_languages(docs, model)).count("apply(") == 1
 
 
+def test_quality_scores_equal_a_plain_dot_product_and_take_broken_bytes(spark):
+    texts = [prose(0).encode(), b"buy buy buy now !!! buy now buy now", b"caf\xe9 ### ok", b""]
+    docs = raw_frame(spark, texts)
+    weights = train_quality_model(docs, docs.selectExpr("doc_id", "int(doc_id = 0) AS quality"), buckets=997)
+    for text, row in zip(texts, in_order(score_quality(docs, weights).drop("text"))):
+        tokens = [word.encode() for word in re.findall(r"\w+|[^\w\s]+", text.decode(errors="replace"))]
+        counts = Counter()
+        for size, at in ((size, at) for size in (1, 2) for at in range(len(tokens) - size + 1)):
+            counts[int(gram_hashes(word_hashes(tokens[at : at + size]), size)[0]) % 997] += 1
+            counts[size] += tokens[at : at + size] == tokens[at + size : at + 2 * size]
+        logit = weights[997, 0] + sum(weights[own, 0] * math.sqrt(n / counts.total()) for own, n in counts.items())
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-logit)), rel=1e-5)
+
+
+def gram_counts_by_hand(text: str) -> Counter:
+    spaced = " ".join(["", *"".join(own if own.isalpha() else " " for own in text.lower()).split(), ""])
+    grams = (spaced[at : at + size] for size in range(1, 5) for at in range(len(spaced) - size + 1))
+    return Counter(reduce(lambda h, own: (h + ord(own)) * 0x9E3779B1 % 2**32, gram, 0) >> 14 for gram in grams)
+
+
+@pytest.mark.parametrize("chars_at_once", [1, 7, 1000])
+def test_character_grams_equal_plain_counting_however_a_text_is_sliced(monkeypatch, chars_at_once):
+    monkeypatch.setattr(language, "CHARS_AT_ONCE", chars_at_once)
+    grams = language.CharacterGrams()
+    for text in (*ODD_TEXTS[1:], f"{prose(0, 9, 'de').upper()} ............. a1b"):
+        assert dict(zip(*grams.counts(text))) == gram_counts_by_hand(text)
+
+
+def test_the_grams_of_a_very_long_text_take_little_more_than_the_text():
+    grams, text = language.CharacterGrams(), prose(0, 1000) * 3000
+    tracemalloc.start()
+    grams.counts(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * len(text)
+
+
+def test_hundreds_of_languages_fit_a_bounded_model_that_scores_like_plain_sums(spark):
+    def text(lang: int, seed: int) -> str:
+        letters = random.Random(lang).sample([chr(code) for code in range(0x100, 0x240)], 8)
+        return "".join(random.Random(seed).choices([*letters, " "], k=150))
+
+    rows = [(text(lang, seed).encode() + b"\xff", f"l{lang:03}") for lang in range(300) for seed in range(3)]
+    docs = spark.createDataFrame(rows, "text binary, lang string").withColumn("text", F.col("text").cast("string"))
+    model = train_language_model(docs, max_weights=30_000)
+    assert len(model.weights) <= 30_000 + 300
+    unseen = frame(spark, [text(lang, 9) for lang in range(300)])
+    found = in_order(identify_languages(unseen, model))
+    assert tuple(row["lang_pred"] for row in found) == model.languages
+
+    values = {own: (1 + math.log(n)) * model.idf[own] for own, n in gram_counts_by_hand(text(0, 9)).items()}
+    values = {own: value / math.hypot(*values.values()) for own, value in values.items()} | {language.BUCKETS: 1}
+    logits = [0.0] * 300
+    for bucket, value in values.items():
+        for cell in range(*model.support.offsets[bucket : bucket + 2]):
+            logits[model.support.outputs[cell]] += value * model.weights[cell] / model.temperature
+    assert found[0]["score"] == pytest.approx(math.exp(logits[0]) / sum(map(math.exp, logits)), rel=1e-4)
+
+    tied = identify_languages(unseen, replace(model, weights=0 * model.weights)).select("lang_pred", "score")
+    assert tuples(tied.distinct()) == [("l000", 1 / 300)]
+
+
 @pytest.mark.parametrize("lang, expected", [("en", ("en", 1.0)), (None, ("und", 0.0))])
 def test_one_language_or_none_to_learn(spark, lang, expected):
     docs = spark.createDataFrame([(prose(0), lang)], "text string, lang string")
