@@ -1,9 +1,14 @@
-"""A blocked Bloom filter: all bits of a key lie in one cache line, one in each of its eight words.
+"""Blocked Bloom filters: all bits of a key lie in one cache line, one in each of its eight words.
 
 See F. Putze, P. Sanders and J. Singler, *Cache-, hash- and space-efficient Bloom filters*, WEA 2007.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN_GAMMA, mix
 
@@ -11,31 +16,46 @@ LANES = 8
 BLOCK_BITS = 64 * LANES
 
 
-def build_filter(keys: np.ndarray, bits_per_key: int) -> bytes:
-    """The filter of some unsigned 64-bit keys. At 24 bits a key, about one other key in 10,000 passes it."""
-    words = np.zeros(LANES * max(-(-len(keys) * bits_per_key // BLOCK_BITS), 1), np.uint64)
-    blocks, patterns = _locate(keys, words)
-    for lane in range(LANES):
-        np.bitwise_or.at(words, blocks + lane, _bit(patterns, lane))
-    return words.tobytes()
+def build_filters(keys: DataFrame, n_bits: Sequence[float]) -> list[bytes]:
+    """Filters of the given sizes, from 64-bit ``key``s with the number of their ``filter``.
+
+    At 24 bits a key, about one other key in 10,000 passes a filter. The bits are merged block by block, first within
+    each task, so no task needs all keys of a filter and only the filters themselves are collected.
+    """
+    sizes = np.maximum(np.ceil(np.array(n_bits) / BLOCK_BITS), 1).astype(np.uint64)
+    firsts, lanes = np.cumulative_sum(sizes, dtype=np.int64, include_initial=True), [f"lane_{n}" for n in range(LANES)]
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["filter"].to_numpy()
+            blocks, patterns = _locate(batch["key"].to_numpy().view(np.uint64), sizes[numbers])
+            bits = (_bit(patterns, lane).view(np.int64) for lane in range(LANES))
+            yield pa.record_batch([firsts[numbers] + blocks, *bits], ["block", *lanes])
+
+    located = keys.select("filter", "key").mapInArrow(set_bits, ", ".join(f"{name} long" for name in ("block", *lanes)))
+    merged = located.groupBy("block").agg(*(F.bit_or(lane).alias(lane) for lane in lanes)).toArrow()
+    words = np.zeros((firsts[-1], LANES), np.int64)
+    for lane, name in enumerate(lanes):
+        words[merged["block"].to_numpy(), lane] = merged[name].to_numpy()
+    return [blocks.tobytes() for blocks in np.split(words, firsts[1:-1])]
 
 
 def passing(bloom: bytes, keys: np.ndarray) -> np.ndarray:
-    """The places of the keys that may be in a filter. A key is let go at the first bit that it misses."""
+    """The places of the unsigned keys that may be in a filter. A key is let go at the first bit that it misses."""
     words, places = np.frombuffer(bloom, np.uint64), np.arange(len(keys))
-    blocks, patterns = _locate(keys, words)
+    blocks, patterns = _locate(keys, len(words) // LANES)
     for lane in range(LANES):
-        hits = np.flatnonzero(words[blocks + lane] & _bit(patterns, lane))
+        hits = np.flatnonzero(words[blocks * LANES + lane] & _bit(patterns, lane) != 0)
         places, blocks, patterns = places[hits], blocks[hits], patterns[hits]
         if not len(places):
             break
     return places
 
 
-def _locate(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first word of each key's block, and the pattern that names its bits."""
+def _locate(keys: np.ndarray, n_blocks: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's block, and the pattern that names its bits."""
     mixed = mix(keys)
-    return ((mixed >> 32) * (len(words) // LANES) >> 32).astype(np.int64) * LANES, mixed * GOLDEN_GAMMA >> 16
+    return ((mixed >> 32) * n_blocks >> 32).view(np.int64), mixed * GOLDEN_GAMMA >> 16
 
 
 def _bit(patterns: np.ndarray, lane: int) -> np.ndarray:

@@ -8,6 +8,7 @@ An insertion is a deletion seen from the other word, and a replacement is only t
 every pair is generated exactly once.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN_GAMMA
-from tallyhouse.llm.bloom import build_filter, passing
+from tallyhouse.llm.bloom import build_filters, passing
 from tallyhouse.operators.partitions import spread
 from tallyhouse.sources.scratch import materialize
 
@@ -103,45 +104,48 @@ def hash_words(words: pa.Array) -> pa.Array:
 
 
 def _passes(words: DataFrame, sharding: Sharding) -> Iterator[list[Shard]]:
-    """The filters in order of length, as many at a time as one broadcast may hold. Each is built by its own task."""
-    planned, filled = [], 0
+    """The filters in order of length, as many at a time as one broadcast may hold."""
+    planned = {}
     for length, count in sorted(words.groupBy("length").count().collect()):
         n_parts = -(-count // min(sharding.shard_words, sharding.pass_words))
         for part in range(n_parts):
-            if filled + count / n_parts > sharding.pass_words:
+            if sum(planned.values()) + count / n_parts > sharding.pass_words:
                 yield _build(words, planned, sharding.bits_per_word)
-                planned, filled = [], 0
-            planned.append((length, part, n_parts))
-            filled += count / n_parts
+                planned = {}
+            planned[length, part, n_parts] = count / n_parts
     if planned:
         yield _build(words, planned, sharding.bits_per_word)
 
 
-def _build(words: DataFrame, planned: list[tuple[int, int, int]], bits_per_word: int) -> list[Shard]:
-    def build(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        bloom = build_filter(members["hash"].to_numpy().view(np.uint64), bits_per_word)
-        alphabet = "".join(sorted(set("".join(members["word"].to_pylist()))))
-        return pa.table([[value] for value in (*key, bloom, alphabet)], list(Shard._fields))
+def _build(words: DataFrame, planned: dict[tuple[int, int, int], float], bits_per_word: int) -> list[Shard]:
+    """The shards of one pass, from the number of words to expect under each length, part and number of parts."""
+    numbering = {length: [number - part, n_parts] for number, (length, part, n_parts) in enumerate(planned)}
+    own = F.map_from_arrays(F.lit(list(numbering)), F.lit(list(numbering.values())))[F.col("length")]
+    keys = {"filter": own[0] + F.shiftrightunsigned("hash", 32) % own[1], "key": F.col("hash")}
+    in_pass = F.col("length").isin(*numbering) & F.col("filter").between(0, len(planned) - 1)
+    members = words.withColumns(keys).where(in_pass)
+    blooms = build_filters(members, [count * bits_per_word for count in planned.values()])
+    letters = members.select("length", "entry.word").mapInArrow(_letters_by_length, "length long, letter string")
+    alphabets = dict(letters.groupBy("length").agg(F.array_join(F.collect_set("letter"), "")).collect())
+    return [Shard(*key, bloom, alphabets.get(key[0], "")) for key, bloom in zip(planned, blooms)]
 
-    parts = {length: n_parts for length, _, n_parts in planned}
-    n_parts = F.map_from_arrays(F.lit(list(parts)), F.lit(list(parts.values())))[F.col("length")]
-    part = (F.shiftrightunsigned("hash", 32) % n_parts).cast("int")
-    members = words.where(F.col("length").isin(*parts)).select(
-        "length", part.alias("part"), n_parts.alias("n_parts"), "hash", "entry.word"
-    )
-    key = Shard._fields[:3]
-    in_pass = members.where(F.array(*key).between(F.lit(list(planned[0])), F.lit(list(planned[-1]))))
-    built = in_pass.groupBy(*key).applyInArrow(build, "length int, part int, n_parts int, bloom binary, alphabet string")
-    return [Shard(*row) for row in built.collect()]
+
+def _letters_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    alphabets = defaultdict(set)
+    for batch in batches:
+        for length, word in zip(*batch.to_pydict().values()):
+            alphabets[length].update(word)
+    if rows := [{"length": length, "letter": letter} for length, letters in alphabets.items() for letter in letters]:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _probe(words: DataFrame, shards: list[Shard]) -> DataFrame:
-    """The edits that pass one of the filters: the word's ``id``, the ``letter`` put in a ``place``, the new ``hash``."""
-    shared = words.sparkSession.sparkContext.broadcast(shards)
+    """The edits that pass a filter: the word's ``id``, the ``letter`` put in a ``place``, the new ``hash``."""
+    shared = words.sparkSession.sparkContext.broadcast(list(map(tuple, shards)))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if found := list(_passing_edits(batch, shared.value)):
+            if found := list(_passing_edits(batch, list(map(Shard._make, shared.value)))):
                 yield pa.concat_batches(found)
 
     lengths = {shard.length + deleted for shard in shards for deleted in (0, 1)}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import edits, jobs
-from tallyhouse.llm.bloom import build_filter, passing
+from tallyhouse.llm.bloom import build_filters, passing
 from tallyhouse.llm.edits import Sharding
 from tallyhouse.llm.spelling import count_words, group_variants, word_occurrences
 from tests.llm.corpus import ODD_TEXTS, frame, raw_frame
@@ -34,9 +34,10 @@ def by_hand(counts: dict[str, int], dominance: int = 10) -> list[tuple]:
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
 
 
-def test_a_filter_passes_all_its_keys_and_few_others():
-    keys = np.arange(1_050_000, dtype=np.uint64)
-    found = passing(build_filter(keys[:50_000], 24), keys)
+def test_a_filter_passes_all_its_keys_and_few_others(spark):
+    empty, full = build_filters(spark.range(50_000).selectExpr("1 AS filter", "id AS key"), [0, 24 * 50_000])
+    nothing, found = (passing(bloom, np.arange(1_050_000, dtype=np.uint64)) for bloom in (empty, full))
+    assert not len(nothing)
     assert found[:50_000].tolist() == list(range(50_000)) and 0 < len(found) - 50_000 < 200
 
 
