@@ -43,3 +43,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     starts = np.ones(len(values), bool)
     starts[1:] = values[1:] != values[:-1]
     return starts
+
+
+def dense_numbers(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones."""
+    order = np.argsort(values)
+    places = np.cumsum(run_starts(values[order]), dtype=np.int32) - 1
+    numbers = np.empty_like(order)
+    numbers[order] = places
+    return numbers

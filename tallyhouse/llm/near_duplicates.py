@@ -6,19 +6,24 @@
 3. Whatever lies outside the largest class of its bucket is then held against that whole bucket, so no link that could
    still join two classes is lost. This costs outsiders times members, as XORs in tiles of bounded size. Where there are
    many outsiders, as around a frequent passage, an exact count first removes all that have too much text of their own.
+4. The pairs that pass the sketches there are not listed. Every node has one home block, and two homes *meet* if they
+   have such a pair. A meeting receives the text of each node in question once, and returns only a forest of its links.
 
-Only pairs that pass the sketches leave a task, and every one of them is confirmed on the full sets of shingles.
+Every link is confirmed on the full sets of shingles. A Bloom filter of bounded size spares texts that are no candidates
+any shuffle.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ranges, run_starts
+from tallyhouse.llm.arrays import dense_numbers, mix, ranges, run_starts
 from tallyhouse.llm.batches import map_texts, whole_groups, whole_text
+from tallyhouse.llm.bloom import build_filters, passing
 from tallyhouse.llm.sketches import SUMMARY, Resemblance
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -26,8 +31,10 @@ from tallyhouse.sources.scratch import materialize
 
 BLOCK_ROWS = 256
 PROBES_AT_ONCE = 128
-# Up to so many digests, about 64 MB as a hash table, are broadcast to spare the corpus a shuffle.
-BROADCAST_DIGESTS = 1_000_000
+# A home of long texts has fewer rows, so that it holds about this many shingles at most.
+HOME_SHINGLES = 1 << 20
+# The filter of candidates grows to 64 MB. Beyond 30 million of them it gradually lets more other texts into a shuffle.
+FILTER_BITS_PER_TEXT, MAX_FILTER_BITS = 16, 1 << 29
 MAIN_CLASS = -1
 
 
@@ -38,7 +45,8 @@ def near_duplicate_classes(
 
     ``component_id`` is the smallest id that a chain of links reaches, and ``kept`` says that it is the row's own. A
     text that is null or has no word is linked with nothing. Rows are classed by their text, even if they share an id.
-    A null id names a class only if it has no other. Results do not depend on ``block_rows``, the side of a tile.
+    A null id names a class only if it has no other. Texts of any length are compared whole, other columns are ignored,
+    and no rows give no rows. Results do not depend on ``block_rows``, the side of a tile.
     """
     classes = _text_classes(docs, resemblance, block_rows).select("digest", "n_shingles", "component_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -56,11 +64,14 @@ def drop_near_duplicates(
     """
     grouped = _text_classes(docs, resemblance, block_rows).where((F.col("n_shingles") > 0) & F.col("has_company"))
     rows, leads, is_tied = docs.select(F.struct("*").alias("row"), _digest()), F.col("leads"), F.col("is_tied")
-    judged = _with_texts(rows, grouped.select("digest", "component_id", (leads & ~is_tied).alias("wins")), "left")
+    is_suspect, grouped = _may_be_among(grouped), grouped.hint("shuffle_hash")
+    suspects = materialize(rows.where(is_suspect))
+    judged = lookup(suspects, grouped.select("digest", "component_id", (leads & ~is_tied).alias("wins")), "digest")
     kept = judged.where(F.isnull("wins") | F.col("wins") & F.col("row.doc_id").eqNullSafe(F.col("component_id")))
-    tied = _with_texts(rows, grouped.where(leads & is_tied).select("digest"), "inner")
+    tied = lookup(suspects, grouped.where(leads & is_tied).select("digest"), "digest", "inner")
     first = F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64(F.to_json("row"))))
-    return kept.select("row").union(tied.groupBy("digest").agg(first.alias("row")).select("row")).select("row.*")
+    parts = rows.where(~is_suspect), kept, tied.groupBy("digest").agg(first.alias("row"))
+    return reduce(DataFrame.union, (part.select("row.*") for part in parts))
 
 
 def _digest() -> Column:
@@ -68,10 +79,18 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")
 
 
-def _with_texts(rows: DataFrame, digests: DataFrame, how: str) -> DataFrame:
-    if digests.count() <= BROADCAST_DIGESTS:
-        return rows.join(F.broadcast(digests), "digest", how)
-    return lookup(rows, digests, "digest", how)
+def _may_be_among(texts: DataFrame) -> Column:
+    """Whether a row's ``digest`` passes a Bloom filter of those of some texts."""
+    n_bits, key = min(texts.count() * FILTER_BITS_PER_TEXT, MAX_FILTER_BITS), F.xxhash64("digest")
+    (bloom,) = build_filters(texts.select(F.lit(0).alias("filter"), key.alias("key")), [n_bits])
+    shared = texts.sparkSession.sparkContext.broadcast(bloom)
+
+    def passes(keys: pa.Array) -> pa.Array:
+        is_passing = np.zeros(len(keys), bool)
+        is_passing[passing(shared.value, keys.to_numpy().view(np.uint64))] = True
+        return pa.array(is_passing)
+
+    return F.arrow_udf(passes, "boolean")(key)
 
 
 def _text_classes(docs: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
@@ -115,10 +134,11 @@ def _components(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, blo
     members = materialize(_shared_buckets(nodes))
     candidates = materialize(nodes.drop("bands").join(members.select("node").distinct(), "node"))
     sketches = candidates.select("node", "n_shingles", "sketch")
-    texts = _with_texts(docs.select("text", _digest()), candidates.select("digest", "node"), "inner")
-    texts = materialize(texts.groupBy("node").agg(F.any_value("text").alias("text")))
+    suspects = docs.select(whole_text().alias("text"), _digest()).where(_may_be_among(candidates))
+    texts = suspects.groupBy("digest").agg(F.any_value("text").alias("text"))
+    texts = materialize(texts.join(candidates.hint("shuffle_hash"), "digest").select("node", "text"))
 
-    likely = _screened(_own_blocks(members, sketches, block_rows), resemblance, two_each=True)
+    likely = _likeliest(_own_blocks(members, sketches, block_rows), resemblance)
     partners = F.array(F.min("neighbour"), F.max_by("neighbour", F.struct("estimate", "neighbour")))
     proposals = likely.groupBy("node").agg(F.explode(F.array_distinct(partners)).alias("neighbour"))
     labels = connected_components(_confirmed(proposals, texts, resemblance))
@@ -126,9 +146,11 @@ def _components(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, blo
     classed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed, is_crowded = materialize(_mixed_buckets(classed)), F.col("outsiders") > block_rows
     if not mixed.where(is_crowded).isEmpty():
-        mixed = mixed.where(~is_crowded).union(_mixed_buckets(_linkable(mixed.where(is_crowded), texts, resemblance)))
-    remaining = _screened(_outsider_tiles(mixed, sketches, block_rows), resemblance, two_each=False)
-    late_links = _confirmed(remaining.select("node", "neighbour").distinct(), texts, resemblance)
+        thinned = _mixed_buckets(_linkable(mixed.where(is_crowded), texts, resemblance))
+        mixed = materialize(mixed.where(~is_crowded).union(thinned))
+    housed = materialize(_with_homes(sketches, mixed, block_rows))
+    guests = _guests(_outsider_tiles(mixed, housed.drop("component"), block_rows), resemblance)
+    late_links = _meet(lookup(guests, housed.join(texts, "node"), "node", "inner"), resemblance)
     return connected_components(late_links.union(labels))
 
 
@@ -198,29 +220,84 @@ def _outsider_tiles(mixed: DataFrame, sketches: DataFrame, block_rows: int) -> D
     return mixed.join(sketches, "node").select(*sketches.columns, rank.alias("rank"), F.inline(places))
 
 
-def _screened(tiles: DataFrame, resemblance: Resemblance, two_each: bool) -> DataFrame:
-    """The pairs of a probe and a target of lower rank in one tile that their sketches cannot rule out.
+def _likeliest(tiles: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """For each probe of each tile, its lowest target and its most similar one among those that pass the sketches."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, pairs, odd_bits in _screened(batches, resemblance):
+            estimates = resemblance.estimate(odd_bits, rows["n_shingles"].to_numpy()[pairs])
+            lowest = np.flatnonzero(run_starts(pairs[0]))
+            chosen = np.union1d(lowest, np.lexsort((-estimates, pairs[0]))[lowest])
+            ends = rows["node"].to_numpy()[pairs[:, chosen]]
+            yield pa.record_batch([*ends, estimates[chosen]], ["node", "neighbour", "estimate"])
+
+    return _by_tile(tiles).mapInArrow(propose, "node long, neighbour long, estimate double")
+
+
+def _with_homes(sketches: DataFrame, mixed: DataFrame, block_rows: int) -> DataFrame:
+    """Each node's ``component`` and its ``home``, a block of its largest bucket. Similar texts thus share few homes."""
+    largest = F.max(F.struct("size", "bucket")).alias("largest")
+    nodes = sketches.join(mixed.groupBy("node", "component").agg(largest), "node")
+    rows = F.least(F.lit(block_rows), F.ceil(HOME_SHINGLES / F.pow(2.0, F.ceil(F.log2("n_shingles")))))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("largest.size") / rows))
+    return nodes.withColumn("home", F.xxhash64("largest.bucket", rows, block)).drop("largest")
+
+
+def _guests(tiles: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each ``node`` once for every ``meeting`` of its home with one in which it has a partner by the sketches."""
+
+    def invite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, pairs, _ in _screened(batches, resemblance):
+            meetings = mix(rows["home"].to_numpy().view(np.uint64)[pairs]).sum(axis=0).view(np.int64)
+            guests = pa.table({"meeting": np.tile(meetings, 2), "node": rows["node"].to_numpy()[pairs].ravel()})
+            yield from guests.group_by(guests.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return _by_tile(tiles).mapInArrow(invite, "meeting long, node long").distinct()
+
+
+def _meet(guests: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Enough confirmed links to join all classes that are linked in a meeting: at most one for each guest."""
+
+    def meet(rows: pa.Table) -> pa.Table:
+        nodes, sizes, homes, classes = np.stack([rows[name] for name in ("node", "n_shingles", "home", "component")])
+        sets, bitmaps = resemblance.shingle_sets(text.as_py() for text in rows["text"]), _bitmaps(rows)
+        bounds, links = np.cumsum([len(own) for own in sets]), []
+        sets, is_ours = np.split(dense_numbers(np.concatenate(sets)), bounds[:-1]), np.zeros(bounds[-1], bool)
+        for own, ours in enumerate(sets):
+            others = np.flatnonzero((homes[:own] != homes[own]) | (homes == homes[own]).all())
+            pairs = np.stack([np.full_like(others, own), others])
+            is_ours[ours] = True
+            for other in others[resemblance.may_link(_odd_bits(bitmaps, pairs), sizes[pairs])]:
+                if classes[other] != classes[own]:
+                    if resemblance.is_link(np.count_nonzero(is_ours.take(sets[other])), len(ours) + len(sets[other])):
+                        classes[classes == classes[other]] = classes[own]
+                        links.append((own, other))
+            is_ours[ours] = False
+        return pa.table(list(nodes[np.array(links, int).reshape(-1, 2).T]), ["node", "neighbour"])
+
+    return guests.groupBy("meeting").applyInArrow(meet, "node long, neighbour long")
+
+
+def _by_tile(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition("tile").sortWithinPartitions("tile", "rank")
+
+
+def _screened(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterator[tuple]:
+    """Rows of whole tiles, some pairs of a probe and a lower target that pass the sketches, and their odd bits."""
+    for rows in whole_groups(batches, "tile"):
+        sizes, bitmaps = rows["n_shingles"].to_numpy(), _bitmaps(rows)
+        for pairs in _tile_pairs(rows):
+            odd_bits = _odd_bits(bitmaps, pairs)
+            passes = resemblance.may_link(odd_bits, sizes[pairs])
+            yield rows, pairs[:, passes], odd_bits[passes]
+
+
+def _bitmaps(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(rows), -1)
 
-    With ``two_each``, a probe keeps only its lowest such target and its most similar one.
-    """
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "tile"):
-            nodes, sizes = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
-            bitmaps = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(rows), -1)
-            for pairs in _tile_pairs(rows):
-                odd_bits = np.bitwise_count(bitmaps[pairs[0]] ^ bitmaps[pairs[1]]).sum(axis=1)
-                passes = resemblance.may_link(odd_bits, sizes[pairs])
-                pairs = pairs[:, passes]
-                estimates = resemblance.estimate(odd_bits[passes], sizes[pairs])
-                if two_each:
-                    lowest = np.flatnonzero(run_starts(pairs[0]))
-                    chosen = np.union1d(lowest, np.lexsort((-estimates, pairs[0]))[lowest])
-                    pairs, estimates = pairs[:, chosen], estimates[chosen]
-                yield pa.record_batch([*nodes[pairs], estimates], ["node", "neighbour", "estimate"])
-
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "rank")
-    return in_order.mapInArrow(screen, "node long, neighbour long, estimate double")
+def _odd_bits(bitmaps: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps[pairs[0]] ^ bitmaps[pairs[1]]).sum(axis=1)
 
 
 def _tile_pairs(rows: pa.RecordBatch) -> Iterator[np.ndarray]:

@@ -6,14 +6,19 @@ alike they are. See M. Mitzenmacher, R. Pagh and N. Pham, *Efficient estimation
 sketches*, WWW 2014.
 """
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 
-from tallyhouse.llm.arrays import gram_hashes, mix, run_starts, word_hashes
+from tallyhouse.llm.arrays import dense_numbers, gram_hashes, mix, run_starts, word_hashes
 
 SUMMARY = "struct<n_shingles: bigint, bands: array<bigint>, sketch: binary>"
+SPACE = re.compile(r"\s", re.ASCII)
+CHARS_AT_ONCE = 1 << 18
 SHINGLES_AT_ONCE = 2048
 # How many standard deviations a true link's sketches may stray before the pair is dismissed.
 TOLERANCE = 5
@@ -38,13 +43,33 @@ class Resemblance:
 
     def links(self, text: str, other: str) -> bool:
         """Whether two texts are linked, by their full sets of shingles."""
-        ours, theirs = self._shingles(text), self._shingles(other)
-        shared = len(ours & theirs)
-        return shared > 0 and 100 * shared >= self.percent * (len(ours) + len(theirs) - shared)
+        ours, theirs = self.shingle_sets([text, other])
+        return bool(self.is_link(len(np.intersect1d(ours, theirs, assume_unique=True)), len(ours) + len(theirs)))
+
+    def is_link(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether sets are linked, by the size of their intersection and the sum of their own."""
+        return (shared > 0) & (100 * shared >= self.percent * (both_sizes - shared))
+
+    def shingle_sets(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Each text's distinct shingles as numbers that are equal exactly if the shingles are. No hash decides that."""
+        numbers, sequences = defaultdict(count(1).__next__), []
+        for text in texts:
+            words = np.concatenate([np.fromiter(map(numbers.__getitem__, part), np.int32) for part in _words(text)])
+            padding = max(self.shingle_words - len(words), 0) if len(words) else 0
+            sequences.append(np.append(words, np.zeros(padding, np.int32)))
+        words, base = np.concatenate(sequences), len(numbers) + 1
+        shingles, bound = words.astype(np.int64), base
+        for offset in range(1, self.shingle_words):
+            if bound * base >> 63:
+                shingles, bound = dense_numbers(shingles), len(shingles)
+            shingles, bound = shingles[:-1] * base + words[offset:], bound * base
+        extents = pairwise(accumulate(map(len, sequences), initial=0))
+        in_order = (np.sort(shingles[start : max(stop - self.shingle_words + 1, start)]) for start, stop in extents)
+        return [own[run_starts(own)] for own in in_order]
 
     def shingle_hashes(self, text: str) -> np.ndarray:
         """The distinct 64-bit hashes of a text's shingles, in rising order."""
-        words = word_hashes(_words(text))
+        words = np.concatenate(list(map(word_hashes, _words(text))))
         hashes = np.sort(gram_hashes(words, min(self.shingle_words, len(words))))
         return hashes[run_starts(hashes)]
 
@@ -87,10 +112,11 @@ class Resemblance:
         spread = np.sqrt(self.sketch_bits / 4 * np.maximum(1 - np.exp(-load) * (1 + load), 0))
         return (shared <= sizes.min(axis=0)) & (odd_bits <= np.minimum(differing, expected + TOLERANCE * spread))
 
-    def _shingles(self, text: str) -> set[tuple[bytes, ...]]:
-        words = _words(text)
-        return set(zip(*(words[offset:] for offset in range(min(self.shingle_words, len(words))))))
 
-
-def _words(text: str) -> list[bytes]:
-    return text.encode().lower().split()
+def _words(text: str) -> Iterator[list[bytes]]:
+    """A text's words, about ``CHARS_AT_ONCE`` at a time: as Python objects they take many times their own size."""
+    start = 0
+    while space := SPACE.search(text, start + CHARS_AT_ONCE):
+        yield text[start : space.start()].encode().lower().split()
+        start = space.end()
+    yield text[start:].encode().lower().split()

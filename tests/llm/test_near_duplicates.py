@@ -1,14 +1,15 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tallyhouse.llm import jobs, near_duplicates
+from tallyhouse.llm import jobs, near_duplicates, sketches
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.sketches import Resemblance
-from tests.llm.corpus import ODD_TEXTS, frame, prose, words
+from tests.llm.corpus import ODD_TEXTS, frame, prose, raw_frame, words
 from tests.support import assert_same_rows, load, settings, tuples
 
 
@@ -42,7 +43,7 @@ def test_classes_equal_brute_force_in_small_tiles_without_broadcasts(spark, monk
     texts += [f"{prose(5, 60)} {prose(100 + n, 12)}" for n in range(60)]
     texts += [" ".join(numbers), " ".join(numbers[:83]), " ".join(numbers[21:])]
     rng.shuffle(texts)
-    monkeypatch.setattr(near_duplicates, "BROADCAST_DIGESTS", 0)
+    monkeypatch.setattr(near_duplicates, "MAX_FILTER_BITS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = near_duplicate_classes(frame(spark, texts, "digest", "node", "kept"), Resemblance(4), block_rows=16)
         assert_same_rows(found, by_hand(list(enumerate(texts)), 4))
@@ -63,6 +64,38 @@ def test_a_frequent_passage_makes_no_tiles_and_hides_no_link(spark, monkeypatch)
     assert tiled == [0]
 
 
+def test_pages_of_one_template_are_confirmed_without_a_text_for_each_pair(spark, monkeypatch):
+    sent, meet, rng, template = [], near_duplicates._meet, random.Random(0), words(0, 1000)
+    monkeypatch.setattr(near_duplicates, "_meet", lambda rows, rule: sent.append(rows.count()) or meet(rows, rule))
+    texts = [" ".join(edited(template, 14, rng)) for _ in range(160)]
+    expected = by_hand(list(enumerate(texts)), 5)
+    assert_same_rows(near_duplicate_classes(frame(spark, texts)), expected)
+    assert 1 < sum(kept for *_, kept in expected) < len(texts) < sent[0] < 10 * len(texts)
+
+
+def test_sets_are_exact_across_slices_and_renumbering(monkeypatch):
+    monkeypatch.setattr(sketches, "CHARS_AT_ONCE", 50)
+    rng, many = random.Random(0), [str(n) for n in range(9000)]
+    texts = [many, edited(many, 300, rng), ["1", "2"], [], ["1", "2"], ["1"], ["1"] * 40]
+    plain = [{tuple(own[at : at + 9]) for at in range(max(len(own) - 8, 1))} - {()} for own in texts]
+    found = [set(own.tolist()) for own in Resemblance(9).shingle_sets(" \n".join(own) for own in texts)]
+    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in plain for b in plain]
+
+
+def test_very_long_texts_take_a_few_times_their_size():
+    rule, text = Resemblance(), prose(0, 400_000)
+    tracemalloc.start()
+    assert rule.summarizer()(text)[0] > 399_000 and rule.links(text, text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 7 * 2 * len(text)
+
+
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    docs = raw_frame(spark, [prose(0).encode() + end for end in (b" caf\xe9", b" \xff caf\xe9")])
+    assert tuples(near_duplicate_classes(docs)) == [(0, 57, 0, True), (1, 58, 0, False)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     rows = [(7, prose(0)), (7, prose(0)), (9, prose(0) + " more"), (None, prose(0)), (None, prose(1)), (None, prose(1))]
     rows += [(7, prose(2)), (3, None), (3, None), (4, "")]
@@ -73,7 +106,7 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
 def test_only_the_smallest_id_of_many_copies_stays_without_broadcasts(spark, monkeypatch):
     rows = [(number, prose(0)) for number in (*range(5, 200), 9, 9, None)]
     rows += [(1, prose(1)), (1, prose(1)), (2, prose(1)), (None, prose(2)), (3, prose(2) + " more"), (4, prose(3))]
-    monkeypatch.setattr(near_duplicates, "BROADCAST_DIGESTS", 0)
+    monkeypatch.setattr(near_duplicates, "MAX_FILTER_BITS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = tuples(drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")))
     assert kept == [(1, prose(1)), (3, prose(2) + " more"), (4, prose(3)), (5, prose(0))]

@@ -2,12 +2,14 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import jobs
 from tallyhouse.llm.pieces import decode_pieces
 from tallyhouse.llm.tables import PIECE_MODEL, tokenizer_file
-from tests.llm.corpus import SYLLABLES, in_order, prose
+from tests.llm.corpus import SYLLABLES, in_order, prose, raw_frame
+from tests.support import tuples
 
 # Made up for the test.
 TOKEN = "9c1e07b4a85d3f62e0b7c4918ad35f26071be4c8"
@@ -29,10 +31,26 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert [(row["doc_id"], row["decoded"], row["is_lossless"]) for row in rows] == expected
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [2, 2, 3, 4]),
+        ("near_dedup", [0, 1, 2, 3, 4]),
+        *((name, [0, 1, 2, 2, 3, 4]) for name in ("decontamination", "secret_scan", "sentencepiece")),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_repeated_broken_and_long_texts(spark, data_dir, name, kept):
+    docs = raw_frame(spark, [None, b"", prose(0).encode(), b"caf\xe9 " + prose(1).encode(), prose(2, 60_000).encode()])
+    others = "if(doc_id < 4, 'en', NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars", "1 AS digest"
+    rows = docs.union(docs.where("doc_id = 2")).selectExpr("*", *others)
+    result = dict(corpus_pipeline.STAGES)[name](spark, rows, data_dir)
+    assert [number for number, _ in tuples(result.selectExpr("doc_id", "hash(*)"))] == kept
+
+
 def test_the_pipeline_and_every_job_survive_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     own = [job for name, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__]
     runs = [corpus_pipeline.run, *(job for job in own if not job.__name__.startswith("_"))]
     with ThreadPoolExecutor(4) as pool:
-        assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), runs)) == [[]] * 11
+        assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), runs)) == [[]] * 15
