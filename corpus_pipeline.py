@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import bound_batches
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.language import keep_languages, train_language_model
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
@@ -15,37 +16,57 @@ from tallyhouse.sources.scratch import materialize
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """What every stage starts from: the columns of ``documents`` alone, in a session with small Arrow batches."""
+    bound_batches(spark)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that name theirs, and keep all that are likelier than not in one of them.
 
-    Null texts and texts without a letter go. A null ``lang`` is no reason to go.
+    Null texts and texts without a letter go. A null ``lang`` is no reason to go. Texts of any length are read whole,
+    repeated rows all stay, other columns are dropped, and no rows give no rows.
     """
-    return keep_languages(docs.select(*DOCUMENT_COLUMNS), train_language_model(docs))
+    return keep_languages(_documents(spark, docs), train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group whose five-word shingles have a similarity of 0.8 or more.
 
-    Repeated rows are such a group. Texts that are null or have no word all stay.
+    Repeated rows are such a group. Texts that are null or have no word all stay, and those of any length are compared
+    whole. Other columns are dropped, and no rows give no rows.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return drop_near_duplicates(_documents(spark, docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds half of a benchmark item or more, in any order. Null and empty texts stay."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds half of a benchmark item or more, in any order.
+
+    Null and empty texts stay, and those of any length are searched whole. Repeated rows share their fate, other columns
+    are dropped, and no rows give no rows.
+    """
+    return drop_contaminated(_documents(spark, docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by ``[SECRET]`` and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    """Replace credentials by ``[SECRET]`` and count ``n_chars`` anew.
+
+    Every row stays, repeated or not, and a null text stays null. Texts of any length are scanned whole, and bytes that
+    are not UTF-8 become U+FFFD. Other columns are dropped, and no rows give no rows.
+    """
     model = train_secret_model(starter_findings(spark))
-    redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS), model, path="source")
+    redacted = redact_secrets(_documents(spark, docs), model, path="source")
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ids with their byte spans, and whether they decode to its text. A null text has only the end id."""
-    pieces = round_trip_pieces(docs.select(*DOCUMENT_COLUMNS), tokenizer_file(PIECE_MODEL))
+    """Each row's ids with their byte spans, and whether they decode to its text.
+
+    A null or empty text has only the end id, and one of any length is encoded whole. Repeated rows all stay, other
+    columns are dropped, and no rows give no rows.
+    """
+    pieces = round_trip_pieces(_documents(spark, docs), tokenizer_file(PIECE_MODEL))
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     is_lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless")
     return pieces.select("doc_id", "lang", "source", n_tokens, "ids", "starts", "ends", is_lossless)
