@@ -127,10 +127,11 @@ class _Page:
         return sorted(parts, key=lambda part: part.index)
 
     def _story_parts(self, best: Node, threshold: float) -> list[Node]:
-        """If the densest subtree is in the story: its branches from the headline to the last that carries it on."""
+        """The story up to the last branch that carries it on, if it holds the densest subtree or leads up to it."""
         headline, story = self.layout.headline, self.layout.story
         if not story or not story.holds(best):
-            return []
+            is_lead = story and story.parent is best.parent and not any(self.chars[story.stop : best.index])
+            return [story] if is_lead else []
         branches = [node for node in self.nodes[headline.stop : story.stop] if node.parent is story]
         branches = [node for node in branches if not self._is_links(node)]
         prose = [text.index for text in self.layout.prose]

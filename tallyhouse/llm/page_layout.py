@@ -38,8 +38,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 MENU_LINK_SHARE = 0.7
 # A block with less than this share of the length of the page's median block is a label, not prose.
 PROSE_SHARE = 0.5
-# The elements in which a byline names its author.
+# The elements in which a byline names its author, and the containers that are no list entry, quotation or cell.
 SIGNATURES = {"a", "cite"}
+DIVISIONS = {"article", "div", "section"}
+THREAD_TITLE = re.compile(r"(?:\w++ )?(?:comments?|replies|(?<=\d )responses?)(?: ?\(\d++\)|:)?", re.IGNORECASE)
 
 
 class Hint(Enum):
@@ -71,8 +73,7 @@ class Layout:
         around = [node for node in self.headline.ancestors() if node.holds(lead)]
         articles = [node for node in around if node.tag == "article"]
         self.story = (articles or [node for node in around if node.tag in CONTAINERS or not node.parent])[0]
-        preamble = {node.index for node in nodes[: self.story.index] if node.stop <= self.story.index}
-        unnamed = preamble | self._threads() | self._boxes()
+        unnamed = self._surroundings() | self._threads() | self._boxes()
         for node in nodes[1:]:
             self.is_furniture[node.index] |= node.index in unnamed or self.is_furniture[node.parent.index]
 
@@ -107,10 +108,10 @@ class Layout:
         if node.tag not in CONTAINERS or not byline or self.headings[node.index]:
             return False
         is_set_apart = byline.parent is not node and byline.parent.tag not in PARAGRAPHS | {"li", "td", "th"}
-        is_menu_entry = is_set_apart and byline.parent.parent is not node and byline.parent.parent.tag == "li"
-        is_emphasis = 4 * self.chars[byline.index] < self.block_chars[byline.block]
-        is_byline = is_set_apart and not is_menu_entry and not is_emphasis
-        return is_byline and 2 * self.block_chars[byline.block] < self.chars[node.index]
+        outer, length = byline.parent.parent, self.block_chars[byline.block]
+        is_menu_entry = outer is not node and outer.tag == "li"
+        is_emphasis = outer.tag in PARAGRAPHS and 4 * self.chars[byline.index] < length
+        return is_set_apart and not is_menu_entry and not is_emphasis and 2 * length < self.chars[node.index]
 
     def _prose(self) -> list[Node]:
         """The runs of text in blocks that are neither headings, remarks nor labels."""
@@ -134,6 +135,12 @@ class Layout:
         is_late = len({text.block for text in earlier}) > 1 and (before > after or headline.tag != "h1")
         return (headline, later[0]) if later and not is_late and not is_subheading else None
 
+    def _surroundings(self) -> set[int]:
+        """Whatever ends before the story begins and, if that is the article with the page's title, all after it."""
+        before = {node.index for node in self.nodes[: self.story.index] if node.stop <= self.story.index}
+        is_declared = self.story.tag == "article" and self.headline.tag == "h1"
+        return before.union(range(self.story.stop, len(self.nodes)) if is_declared else ())
+
     def _boxes(self) -> set[int]:
         """Sidebars and footers: containers after the story with less text than it, and a menu or a copyright sign."""
         marked, boxes = set(), set()
@@ -159,9 +166,12 @@ class Layout:
             own, parent = node.index, node.parent.index
             if node.tag in HEADINGS:
                 covered[parent] += self.chars[own]
+                opens_parent = parent >= self.story.stop and self.first_text[own] is self.first_text[parent]
+                if opens_parent and self.chars[own] and THREAD_TITLE.fullmatch(self.first_text[own].text.strip()):
+                    threads.add(parent)
             if own in self.remarks and covered[own] < self.chars[own]:
                 covered[own], remarks[own] = self.chars[own], remarks[own] or 1
-                signed[own] = self.first_text[own].parent.tag in SIGNATURES
+                signed[own] = node.tag in DIVISIONS and self.first_text[own].parent.tag in SIGNATURES
             if remarks[own] and covered[own] == self.chars[own]:
                 is_body = has_only_lead and remarks[own] == 1 and self.paragraphs[own] > 1
                 if not is_body and (signed[own] or not self.story.holds(node)):
@@ -189,9 +199,9 @@ def _named_furniture(nodes: list[Node]) -> tuple[list[bool], list[Node | None]]:
 def _wrappers(nodes: list[Node], hints: list[Hint | None]) -> set[int]:
     """The elements that hold the content whatever their markup says.
 
-    They have the ``main`` element or a titled ``article``. Or they start before any story has been told, have more
-    text than lies before them or outside all hints, and, if named like furniture, a high heading or a name that
-    begins like one of content.
+    They have the ``main`` element or a titled ``article``. Or no story has been told before them, no title follows
+    them, and they have more text than lies before them or outside all hints. One that is named like furniture also
+    needs a high heading, or a name that begins like one of content.
     """
     titled = _holders(node for node in nodes if node.tag == "h1")
     wrappers = _holders(node for node in nodes if node.tag == "main" or node.tag == "article" and node.index in titled)
@@ -205,7 +215,8 @@ def _wrappers(nodes: list[Node], hints: list[Hint | None]) -> set[int]:
             if length and heading and not heading.holds(node):
                 told_at = min(told_at, node.index)
     headed = _holders(node for node in nodes if node.tag in ("h1", "h2") or CONTENT_NAME.search(node.markup))
-    for node, hint in zip(nodes[:told_at], hints):
+    last_title = max((node.index for node in nodes if node.tag == "h1" and not is_hinted[node.index]), default=0)
+    for node, hint in zip(nodes[last_title:told_at], hints[last_title:]):
         may_wrap = hint in (Hint.FORM, Hint.MENTIONED) or hint is Hint.NAMED and node.index in headed
         if may_wrap and chars_before[node.stop] - chars_before[node.index] > max(chars_before[node.index], free_chars):
             wrappers.add(node.index)

@@ -45,6 +45,9 @@ LAYOUTS = {
         for title in ("h1", "h2", "p")
     },
     "mentioned_furniture": f'<div>{STORY}<div class=dfp-ad>Buy</div></div><div class=acme-comments><p>{OTHER}</div>',
+    "dated_comment": f"<div>{STORY}</div><div><div><span>Bo</span> wrote on 3 May 2020:<p>{OTHER * 9}</div></div>",
+    "announced_comments": f"<div>{STORY}</div><div><h3>2 responses</h3><p>{OTHER * 5}<p>{OTHER * 5}</div>",
+    "more_text_around_the_article": f"<form><p>{OTHER * 9}</form><article>{STORY}</article><div><p>{OTHER * 9}</div>",
     "unnamed_notice": f"<div><p>{BLURB}</p></div><div>{STORY}</div>",
     "unnamed_sidebar_and_footer": f"<div>{STORY}</div><div><p>{BLURB}</p>{LINKS}</div><div><p>© {BLURB}</div>",
     "unnamed_advert": f"<div><h1>Title</h1><div><p>{ONE}<p>Short.</div><div><a href=/ad>Buy</a></div><p>{TWO}</div>",
@@ -78,8 +81,9 @@ def test_content_that_is_shaped_like_furniture_stays(page):
         '<section id="market-share"><p>Half of it.</section>',
         '<p>It closed at <span class="share-price">12.50</span> today.',
         f"<div>{f'<div><time>09:15</time><p>{BLURB}</div>' * 3}</div>",
+        f"<ul><li><a href=/paper>A paper</a><p>{BLURB}</ul><blockquote><cite>Ann</cite><p>{BLURB}</blockquote>",
     ],
-    ids=["related_work", "market_share", "inline", "timestamped_entries"],
+    ids=["related_work", "market_share", "inline", "timestamped_entries", "sources"],
 )
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_no_name_or_timestamp_removes_a_part_of_the_article(part, tag):
