@@ -45,6 +45,7 @@ STAND_INS = (
     "XXXXXXXX", "********", "0000000000000000000000000000000000000000", "${API_TOKEN}", "$<U6>_<U4>", "{{<l6>_key}}",
     "os.environ.get", "config.database.password", "self.<l5>_token", "getAccessToken", "[SECRET]", "required",
     "AKIA<C9>EXAMPLE", "sk_test_xxxxxxxxxxxxxxxx", "ghp_XXXXXXXXXXXXXXXXXXXXXXXX", "dummy-token-<d3>", "placeholder",
+    "None", "null", "True", "false",
 )
 ORDINARY = (
     "<l7>", "<l12>", "<U1><l9>", "<U9>", "<l14><d2>", "<U1><l15><d4>", "<l5>.<d2>", "<l16>.<d2>", "<U16>.<d2>",

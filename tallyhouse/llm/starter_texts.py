@@ -61,6 +61,7 @@ CODE = (
     "<l4>[<d1>:<d2>:<d1>] <l3>::<l6> <d1>:<d1>:<d1>",
     "array([<d1>.<d8>, -<d1>.<d8>, <d2>.<d4> <d1>.<d3>])",
     "(<d3>, <d3>) <d4> <d4> <d3> | <d1> <d1> <d1> <d1> <d1>",
+    "<l1> = <d1>.<d16>*<l1> - 0.<d16> + 0.<d15>",
     "seed=<d10>, limit=<d9>, mask=0x<H16>",
 )
 LOG_LINES = (
