@@ -34,7 +34,7 @@ def current(warehouse: Warehouse, table: Table) -> DataFrame:
     if len(warehouse.commits(table)) == 1:
         return rows.drop(REVISION)
     revised = rows.where(F.col(REVISION) > 0).groupBy(*table.key).agg(F.max(REVISION).alias("_last"))
-    standing = lookup(rows, revised, table.key).where(F.col(REVISION) == or_zero("_last"))
+    standing = lookup(rows, revised, table.key).where(or_zero(REVISION) == or_zero("_last"))
     return standing.select(*rows.drop(REVISION).columns)
 
 
