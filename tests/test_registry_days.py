@@ -11,6 +11,7 @@ from tallyhouse.registry.tables import FIRST_TRADES, HOLDER_FLOW, REFUSED_UPLOAD
 from tallyhouse.research import jobs as research
 from tallyhouse.research.continuation import LOOK_BACK
 from tallyhouse.research.tables import MARKET_FEATURES, NEWCOMER_FORECASTS
+from tallyhouse.sources.tables import TRADES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand.basics import grouped
 from tests.rows import at, day, holding, trade
@@ -142,3 +143,6 @@ def test_a_new_day_reads_only_its_look_back_and_a_correction_retracts_first_trad
     commits = list(map(warehouse.commits, warehouse.written_tables()))
     assert tuples(registry_day_run(spark, data, warehouse_dir, inbox=str(inbox))) == published
     assert list(map(warehouse.commits, warehouse.written_tables())) == commits
+
+    run(0, trade(2, "held up", "old"))
+    assert tuples(warehouse.read(TRADES, [day(2)]).select("buyer")) == [("first",)]
