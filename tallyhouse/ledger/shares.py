@@ -45,8 +45,7 @@ def decide_transfers(warehouse: Warehouse, opening: DataFrame | None = None) ->
         if warehouse.exists(tables.TRANSFER_DECISIONS):
             balances = booking.shifted(balances, transfer_log(warehouse))
         balances = balances if balances is opening else materialize(balances)
-        decisions = transfers.decide_transfers(transfers.transfer_requests(new), balances)
-        return decisions.join(transfers.balances_after(accepted(decisions), balances), "request_id", "left")
+        return transfers.decide_with_balances(transfers.transfer_requests(new), balances)
 
     return decide_new(warehouse, tables.TRANSFER_DECISIONS, [transfers.TRANSFER], decide)
 

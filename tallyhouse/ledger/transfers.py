@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.exact import quotient
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.ledger.requests import for_both_parties, lacks_quantity, requests_of_kind
-from tallyhouse.operators.balances import settle
+from tallyhouse.operators.balances import settle, with_changes
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import running_totals
-from tallyhouse.operators.replay import REQUEST_ORDER, WAVE_LENGTH
+from tallyhouse.operators.replay import ACCEPTED, WAVE_LENGTH
 
 TRANSFER = "transfer"
 TRANSFER_COLUMNS = ("request_id", "symbol", "requested_at", "party", "counterparty", "quantity", "amount")
@@ -25,16 +24,32 @@ def decide_transfers(transfers: DataFrame, opening: DataFrame, wave_length: int
 
     A transfer is refused as bad_quantity, unknown_party or insufficient. It then changes nothing and later ones go on.
     """
+    return settle(_as_moves(transfers, opening), "symbol", wave_length).select(*transfers.columns, "status")
+
+
+def decide_with_balances(transfers: DataFrame, opening: DataFrame, wave_length: int = WAVE_LENGTH) -> DataFrame:
+    """``decide_transfers``, with the seller_shares and buyer_shares just after each transfer that is accepted."""
+    moves = with_changes(settle(_as_moves(transfers, opening), "symbol", wave_length), "symbol")
+    is_accepted = F.col("status") == ACCEPTED
+    return moves.select(
+        *transfers.columns,
+        "status",
+        F.when(is_accepted, F.col("opening") + F.col("giver_change")).alias("seller_shares"),
+        F.when(is_accepted, F.col("counterparty_shares") + F.col("taker_change")).alias("buyer_shares"),
+    )
+
+
+def _as_moves(transfers: DataFrame, opening: DataFrame) -> DataFrame:
     is_unknown = F.col("party_shares").isNull() | F.col("counterparty_shares").isNull()
-    moves = for_both_parties(transfers, opening, "symbol", "shares").select(
+    return for_both_parties(transfers, opening, "symbol", "shares").select(
         *transfers.columns,
         F.col("party").alias("giver"),
         F.col("counterparty").alias("taker"),
         F.col("quantity").alias("cover"),
         F.col("party_shares").alias("opening"),
+        "counterparty_shares",
         F.when(lacks_quantity(), "bad_quantity").when(is_unknown, "unknown_party").alias("status"),
     )
-    return settle(moves, "symbol", wave_length).select(*transfers.columns, "status")
 
 
 def both_holders() -> Column:
@@ -55,19 +70,6 @@ def statement(transfers: DataFrame) -> DataFrame:
     return transfers.select("symbol", "request_id", "requested_at", "amount", both_holders())
 
 
-def balances_after(transfers: DataFrame, opening: DataFrame) -> DataFrame:
-    """The seller_shares and buyer_shares just after each of the accepted transfers, by request_id."""
-    quantity = F.col("signed_quantity")
-    moved = F.when(F.col("national_id") == F.col("other_party"), 0).otherwise(quantity)
-    lines = running_totals(statement(transfers), HOLDER, None, REQUEST_ORDER, {"moved": moved})
-    balance = F.col("shares") + F.col("moved")
-    return (
-        lookup(lines, opening, HOLDER)
-        .groupBy("request_id")
-        .agg(F.min_by(balance, quantity).alias("seller_shares"), F.max_by(balance, quantity).alias("buyer_shares"))
-    )
-
-
 def holder_statements(transfers: DataFrame, holders: DataFrame) -> DataFrame:
     """The ``statement`` as a holder reads it: with the other party's name from ``holders`` and the price per share."""
     names = holders.select("symbol", F.col("national_id").alias("other_party"), F.col("full_name").alias("other_name"))

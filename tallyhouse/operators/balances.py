@@ -3,11 +3,14 @@
 Whether a move has cover can depend on which earlier ones were refused, but mostly it does not. Running sums accept each
 move that its giver's opening balance covers even if all their earlier moves went through, and then refuse each that
 would lack cover even if all the doubtful ones fell in the giver's favour. Only what is left is replayed one by one.
+
+Both legs of every move are sorted once into even blocks. Each move keeps the numbers of its two blocks, so all running
+sums work block by block without sorting again, however many moves one holder has.
 """
 
 from operator import ge, gt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import wide
@@ -18,6 +21,8 @@ from tallyhouse.operators.replay import ACCEPTED, REQUEST_ORDER, WAVE_LENGTH, Ru
 from tallyhouse.sources.scratch import materialize
 
 INSUFFICIENT, NOT_STANDING = "insufficient", "not_standing"
+SIDES = ("giver", "taker")
+ACCOUNT = ("in_book", "holder")
 
 
 def settle(moves: DataFrame, book: str, wave_length: int = WAVE_LENGTH) -> DataFrame:
@@ -27,26 +32,57 @@ def settle(moves: DataFrame, book: str, wave_length: int = WAVE_LENGTH) -> DataF
     hold at least ``cover``, unless that is 0, and held ``opening`` before all the moves.
 
     Moves may also have a ``movement``, which a move shares with those that undo it. One that ``undoes`` needs it to
-    be standing, and ``stands`` says whether it was before all the moves.
+    be standing, and ``stands`` says whether it was before all the moves. All get a ``giver_block`` and ``taker_block``.
     """
     never_undone = {"movement": F.lit(None).cast("bigint"), "undoes": F.lit(False), "stands": F.lit(False)}
-    complete = moves if "movement" in moves.columns else moves.withColumns(never_undone)
+    blocked = _in_blocks(moves, book)
+    complete = blocked if "movement" in moves.columns else blocked.withColumns(never_undone)
     screened = materialize(_accept_covered(complete, book))
     doubtful = _mark_parties(materialize(_refuse_hopeless(screened, book)), book)
     nothing_moved = moves.select(book, F.lit("").alias("cell"), F.lit(0).cast("bigint").alias("value")).limit(0)
     replayed = replay(doubtful, Rule(book, "status string", _touching, _move), nothing_moved, wave_length)
-    return screened.where(F.isnotnull("status")).select(*moves.columns).union(replayed.select(*moves.columns))
+    return screened.where(F.isnotnull("status")).select(*blocked.columns).union(replayed.select(*blocked.columns))
+
+
+def with_changes(settled: DataFrame, book: str) -> DataFrame:
+    """Add ``giver_change`` and ``taker_change`` to settled moves: each party's net gain just after the move."""
+    is_idle = (F.col("status") != ACCEPTED) | (F.col("giver") == F.col("taker"))
+    change = F.when(is_idle, 0).when(F.col("is_credit"), F.col("quantity")).otherwise(-F.col("quantity"))
+    summed = running_totals(_legs(settled, book), ACCOUNT, F.col("block"), REQUEST_ORDER, {"change": change})
+    return summed.groupBy(*settled.columns).agg(*_by_side("change"))
+
+
+def _leg(book: str, side: str) -> list[Column]:
+    """The ``ACCOUNT`` of one side, which is never null."""
+    return [or_blank(F.col(book).cast("string")).alias("in_book"), or_blank(cell("holder", side)).alias("holder")]
+
+
+def _legs(moves: DataFrame, book: str) -> DataFrame:
+    """Each move for its giver and, as ``is_credit``, for its taker, with their ``ACCOUNT`` and ``block``."""
+    sides = [
+        F.struct(*_leg(book, side), F.col(f"{side}_block").alias("block"), F.lit(side == "taker").alias("is_credit"))
+        for side in SIDES
+    ]
+    return moves.select("*", F.inline(F.array(*sides)))
+
+
+def _by_side(name: str) -> list[Column]:
+    """Aggregates over the two legs of a move that give a column's value for each side."""
+    own = {side: F.when(F.col("is_credit") == (side == "taker"), F.col(name)) for side in SIDES}
+    return [F.max(value).alias(f"{side}_{name}") for side, value in own.items()]
+
+
+def _in_blocks(moves: DataFrame, book: str) -> DataFrame:
+    """The blocks are the ranges of a distributed sort. Their bounds come from a sample, so the result is written."""
+    legs = _legs(moves.withColumns({f"{side}_block": F.lit(0) for side in SIDES}), book)
+    placed = legs.repartitionByRange(*ACCOUNT, *REQUEST_ORDER).withColumn("block", F.spark_partition_id())
+    return materialize(placed.groupBy(*moves.columns).agg(*_by_side("block")))
 
 
 def _accept_covered(moves: DataFrame, book: str) -> DataFrame:
-    asked = wide(F.when(F.col("status").isNull(), F.col("quantity")).otherwise(0))
-    summed = running_totals(
-        moves.withColumns({"in_book": or_blank(F.col(book).cast("string")), "holder": or_blank("giver")}),
-        ["in_book", "holder"],
-        None,
-        REQUEST_ORDER,
-        {"asked": asked},
-    )
+    asked = {"asked": wide(F.when(F.col("status").isNull(), F.col("quantity")).otherwise(0))}
+    debits = moves.select("*", *_leg(book, "giver"))
+    summed = running_totals(debits, ACCOUNT, F.col("giver_block"), REQUEST_ORDER, asked)
     is_safe = F.col("movement").isNull() & ((F.col("cover") == 0) | (F.col("asked") <= F.col("opening")))
     return summed.withColumn("status", F.coalesce("status", F.when(is_safe, ACCEPTED))).select(*moves.columns)
 
@@ -54,22 +90,17 @@ def _accept_covered(moves: DataFrame, book: str) -> DataFrame:
 def _refuse_hopeless(moves: DataFrame, book: str) -> DataFrame:
     """Only the moves that were open, with what the giver is ``sure`` to hold by the accepted ones."""
     is_open, is_credit, quantity = F.col("status").isNull(), F.col("is_credit"), F.col("quantity")
-    giver, taker = (or_blank(cell("holder", side)).alias("holder") for side in ("giver", "taker"))
-    doubtful, move = moves.where(is_open).select(book, giver).distinct(), F.when(is_open, F.struct("*")).alias("move")
-    sides = [F.struct(holder, F.lit(holder is taker).alias("is_credit")) for holder in (giver, taker)]
-    legs = moves.where(is_open | (F.col("status") == ACCEPTED)).select(
-        book, *REQUEST_ORDER, "status", "quantity", move, F.inline(F.array(*sides))
-    )
+    doubtful = moves.where(is_open).select(*_leg(book, "giver")).distinct()
+    legs = lookup(_legs(moves.where(is_open | (F.col("status") == ACCEPTED)), book), doubtful, ACCOUNT, "left_semi")
     totals = {
         "settled": F.when(is_open, 0).when(is_credit, wide(quantity)).otherwise(-wide(quantity)),
         "hoped": F.when(is_open & is_credit, wide(quantity)).otherwise(0),
     }
-    legs = lookup(legs, doubtful, [book, "holder"], "left_semi")
-    summed = running_totals(legs, [book, "holder"], None, [*REQUEST_ORDER, "is_credit"], totals)
-    sure = (F.col("move.opening") + F.col("settled")).alias("sure")
-    is_hopeless = ~F.col("undoes") & (F.col("cover") > F.greatest(F.col("sure") + F.col("hoped"), F.lit(0)))
-    bounded = summed.where(is_open & ~is_credit).select("move.*", sure, "hoped")
-    return bounded.withColumn("status", F.when(is_hopeless, INSUFFICIENT)).drop("hoped")
+    summed = running_totals(legs, ACCOUNT, F.col("block"), [*REQUEST_ORDER, "is_credit"], totals)
+    sure = F.col("opening") + F.col("settled")
+    is_hopeless = ~F.col("undoes") & (F.col("cover") > F.greatest(sure + F.col("hoped"), F.lit(0)))
+    bounded = summed.where(is_open & ~is_credit).withColumn("status", F.when(is_hopeless, INSUFFICIENT))
+    return bounded.select(*moves.columns, sure.alias("sure"))
 
 
 def _mark_parties(doubtful: DataFrame, book: str) -> DataFrame:

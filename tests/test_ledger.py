@@ -15,7 +15,7 @@ from tallyhouse.sources.tables import LEDGER_REQUESTS, PRIVATE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand import ledger as by_hand
 from tests.rows import day, holding, private_holder, request
-from tests.support import assert_same_rows, load, tuples, write_tables
+from tests.support import assert_same_rows, load, settings, tuples, write_tables
 
 EXPECTED = {
     jobs.apply_transfers: lambda *rows: by_hand.transfers(*rows)[0],
@@ -126,8 +126,7 @@ class TestBooksTooLongForOneTask:
         assert max(self.lengths) <= self.LANE < sum(self.lengths)
 
     def test_transfers(self):
-        decisions = transfers.decide_transfers(transfers.transfer_requests(self.requests), self.opening, self.LANE)
-        decisions = decisions.join(transfers.balances_after(accepted(decisions), self.opening), "request_id", "left")
+        decisions = transfers.decide_with_balances(transfers.transfer_requests(self.requests), self.opening, self.LANE)
         assert_same_rows(decisions.select(*jobs.DECISION_COLUMNS), by_hand.transfers(*self.rows)[0])
 
     def test_restatements(self):
@@ -178,6 +177,21 @@ def test_one_short_seller_in_most_requests_is_mostly_decided_by_sums(spark, make
     assert max(replayed) <= 400 and sum(replayed) < len(requests) / 2
 
 
+def test_a_busy_holder_is_split_into_blocks_by_one_sort(spark, make_data, written_plans):
+    rng, parties = random.Random(5), ["busy", "busy", "busy", "a", "b", "", "stranger", None]
+    register = [private_holder(name, 400) for name in ("busy", "a", "b", "")]
+    requests = [
+        request(n, "transfer", *rng.choices(parties, k=2), rng.randint(0, 90), on=rng.randint(1, 3)) for n in range(900)
+    ]
+    warehouse = Warehouse(spark, make_data(private_register=register, ledger_requests=requests))
+    opening = holders.opening_balances(warehouse.read(PRIVATE_REGISTER))
+    asked = transfers.transfer_requests(warehouse.read(LEDGER_REQUESTS))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        decisions = transfers.decide_with_balances(asked, opening)
+        assert_same_rows(decisions.select(*jobs.DECISION_COLUMNS), by_hand.transfers(register, requests)[0])
+    assert sum("rangepartitioning" in plan for plan in written_plans) == 1
+
+
 def test_the_pool_cannot_exercise_what_it_has_passed_on_in_a_split_book(spark, make_data):
     register = [private_holder("a", 100), private_holder("b", 0), private_holder("c", 0)]
     moves = [("a", "pool", 10), ("a", "pool", 1), ("a", "pool", 1), ("pool", "b", 8), ("pool", "c", 1)]
