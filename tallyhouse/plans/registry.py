@@ -12,19 +12,22 @@ from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.exact import or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.stages import Run
-from tallyhouse.registry import brokers, holders, traders
-from tallyhouse.registry.facts import SESSION
+from tallyhouse.registry import brokers, dormancy, traders
+from tallyhouse.registry.facts import SESSION, report_dates
 from tallyhouse.registry.loading import keep_dormant_history, load_uploads
 from tallyhouse.registry.tables import (
     BROKER_DAILY,
     DORMANT_HOLDERS,
     HOLDER_FLOW,
+    REPORT_DATES,
     STATION_DAILY,
     TRADER_DAILY,
+    TRADING_MONTHS,
     UPLOADED_DAYS,
 )
 from tallyhouse.research import continuation
 from tallyhouse.research.tables import MARKET_FEATURES, SESSION_CALENDARS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import BROKER_ALIASES, SHARE_REGISTER, TRADES
 from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
 
@@ -34,12 +37,11 @@ LOAD_LABEL = "load-"
 
 @dataclass(frozen=True)
 class Derived:
-    """A table that follows from others. If it ``needs_history``, a changed day affects all of its symbol's rows."""
+    """A table in which each symbol's day follows from the same day of other tables."""
 
     table: Table
     sources: tuple[Table, ...]
     build: Callable[..., DataFrame]
-    needs_history: bool = False
 
 
 def _broker_daily(stations: DataFrame, trades: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def _broker_daily(stations: DataFrame, trades: DataFrame, aliases: DataFrame) ->
 TRADERS = Derived(TRADER_DAILY, (TRADES, SHARE_REGISTER), traders.trader_daily)
 STATIONS = Derived(STATION_DAILY, (TRADES,), brokers.station_daily)
 BROKERS = Derived(BROKER_DAILY, (STATION_DAILY, TRADES, BROKER_ALIASES), _broker_daily)
-DORMANT = Derived(DORMANT_HOLDERS, (SHARE_REGISTER, TRADES), holders.dormant_holders, needs_history=True)
+DATES = Derived(REPORT_DATES, (SHARE_REGISTER,), report_dates)
 DERIVED_TABLES = (TRADER_DAILY, STATION_DAILY, BROKER_DAILY, DORMANT_HOLDERS, HOLDER_FLOW, MARKET_FEATURES)
 
 
@@ -63,25 +65,51 @@ def _backlog(warehouse: Warehouse, table: Table, rebuild: bool) -> tuple[DataFra
     return warehouse.read(UPLOADED_DAYS, after_version=int(labels[-1].removeprefix(LOAD_LABEL))), label
 
 
+def _of_changed_days(warehouse: Warehouse, source: Table, changed: DataFrame, days: list[date]) -> DataFrame:
+    if source is BROKER_ALIASES:
+        return warehouse.read(source)
+    sessions = changed.withColumnRenamed("business_date", source.dated_by)
+    return lookup(warehouse.read(source, days), sessions, source.key, "left_semi")
+
+
 def refresh(warehouse: Warehouse, derived: Derived, rebuild: bool = False) -> None:
     """Recompute what the loads since a table's last refresh have affected, or all of it if it has had none."""
     changed, label = _backlog(warehouse, derived.table, rebuild)
     if changed is None:
         warehouse.overwrite(derived.table, derived.build(*map(warehouse.read, derived.sources)), label)
-        return
-    if not (days := distinct_days(changed, "business_date")):
-        return
+    elif days := distinct_days(changed, "business_date"):
+        affected = (_of_changed_days(warehouse, source, changed, days) for source in derived.sources)
+        warehouse.replace(derived.table, derived.build(*affected), label=label)
+
+
+def refresh_trading_months(warehouse: Warehouse, rebuild: bool = False) -> None:
+    """Note who traded on each changed day, in place of those who were noted for it before."""
+    changed, label = _backlog(warehouse, TRADING_MONTHS, rebuild)
+    if changed is None:
+        warehouse.overwrite(TRADING_MONTHS, dormancy.trading_months(warehouse.read(TRADES)), label)
+    elif days := distinct_days(changed, "business_date"):
+        stored = warehouse.read(TRADING_MONTHS, {day.replace(day=1) for day in days})
+        sessions = changed.withColumnRenamed("business_date", "trade_date")
+        revised = dormancy.revised_months(stored, sessions, _of_changed_days(warehouse, TRADES, changed, days))
+        warehouse.replace(TRADING_MONTHS, revised, label=label)
 
-    def affected(source: Table) -> DataFrame:
-        if source is BROKER_ALIASES:
-            return warehouse.read(source)
-        if derived.needs_history:
-            return lookup(warehouse.read(source), changed.select("symbol").distinct(), "symbol", "left_semi")
-        sessions = changed.withColumnRenamed("business_date", source.dated_by)
-        return lookup(warehouse.read(source, days), sessions, source.key, "left_semi")
 
-    scope = changed.select("symbol").distinct() if derived.needs_history else None
-    warehouse.replace(derived.table, derived.build(*map(affected, derived.sources)), scope, label)
+def refresh_dormant(warehouse: Warehouse, rebuild: bool = False) -> None:
+    """Find the dormant holders of each changed symbol. This reads no trade, and one snapshot for each period."""
+    changed, label = _backlog(warehouse, DORMANT_HOLDERS, rebuild)
+
+    def dormant(dates: DataFrame) -> DataFrame:
+        periods = materialize(dormancy.dormancy_periods(dates))
+        snapshots = warehouse.read(SHARE_REGISTER, distinct_days(periods, "report_date"))
+        activity = warehouse.read(TRADING_MONTHS, distinct_days(dormancy.months_spanned(periods), "month"))
+        return dormancy.dormant_in(periods, snapshots, activity)
+
+    if changed is None:
+        warehouse.overwrite(DORMANT_HOLDERS, dormant(warehouse.read(REPORT_DATES)), label)
+    elif not changed.isEmpty():
+        symbols = changed.select("symbol").distinct()
+        their_dates = lookup(warehouse.read(REPORT_DATES), symbols, "symbol", "left_semi")
+        warehouse.replace(DORMANT_HOLDERS, dormant(their_dates), symbols, label)
 
 
 def refresh_sessions(warehouse: Warehouse, rebuild: bool = False) -> None:
@@ -114,8 +142,13 @@ def registry_refresh(
     def refreshing(*tables: Derived) -> dict[str, Callable[[], None]]:
         return {derived.table.name: partial(refresh, warehouse, derived, rebuild) for derived in tables}
 
-    run.stages(**refreshing(TRADERS, STATIONS, DORMANT), holder_flow=partial(refresh_sessions, warehouse, rebuild))
-    run.stages(**refreshing(BROKERS), dormant_history=partial(keep_dormant_history, warehouse))
+    run.stages(
+        **refreshing(TRADERS, STATIONS, DATES),
+        trading_months=partial(refresh_trading_months, warehouse, rebuild),
+        holder_flow=partial(refresh_sessions, warehouse, rebuild),
+    )
+    run.stages(**refreshing(BROKERS), dormant_holders=partial(refresh_dormant, warehouse, rebuild))
+    run.stages(dormant_history=partial(keep_dormant_history, warehouse, REPORT_DATES))
     return _summary(warehouse)
 
 

@@ -1,12 +1,10 @@
 """Ownership, as the register's snapshots show it."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import DAYS_PER_MONTH
 from tallyhouse.functions import jalali
 from tallyhouse.functions.exact import or_zero, rounded_percent, truncated_percent
 from tallyhouse.functions.text import fold, or_blank, padded_id
@@ -14,9 +12,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.sessions import every_session
 from tallyhouse.operators.snapshots import first_per_key
-from tallyhouse.registry.facts import SIDES, both_sides, holdings, newest_rows, report_dates, snapshot_rows
+from tallyhouse.registry.facts import SIDES, both_sides, holdings, newest_rows, report_dates
 
-DORMANCY_MONTHS = (3, 6, 12, 18, 24)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1_000
 
@@ -61,35 +58,6 @@ def balance_history(register: DataFrame, holder: str | None = None) -> DataFrame
     )
 
 
-def dormant_holders(register: DataFrame, trades: DataFrame, periods: Sequence[int] = DORMANCY_MONTHS) -> DataFrame:
-    """Per period, the holders of the last snapshot before it began who have not traded the symbol since.
-
-    Periods end on each symbol's own newest report date.
-    """
-    dates = report_dates(register).withColumn("as_of", F.max("report_date").over(Window.partitionBy("symbol")))
-    snapshots = (
-        dates.withColumn("period_months", F.explode(F.lit(list(periods))))
-        .withColumn("cutoff", F.date_sub("as_of", F.col("period_months") * DAYS_PER_MONTH))
-        .where(F.col("report_date") < F.col("cutoff"))
-        .groupBy("symbol", "as_of", "period_months", "cutoff")
-        .agg(F.max("report_date").alias("report_date"))
-    )
-    candidates = holdings(snapshot_rows(register, snapshots), "full_name", "as_of", "period_months", "cutoff")
-    last_trades = (
-        lookup(trades, newest_report_dates(register), "symbol", "inner")
-        .where(F.col("trade_date") <= F.col("as_of"))
-        .select("symbol", "trade_date", both_sides("holder"))
-        .groupBy("symbol", "holder")
-        .agg(F.max("trade_date").alias("last_trade"))
-    )
-    return (
-        candidates.join(last_trades, ["symbol", "holder"], "left")
-        .where(F.col("last_trade").isNull() | (F.col("last_trade") < F.col("cutoff")))
-        .withColumnRenamed("report_date", "snapshot_date")
-        .select("symbol", "period_months", "holder", "as_of", "snapshot_date", "full_name", "shares")
-    )
-
-
 def group_ownership(companies: DataFrame, register: DataFrame) -> DataFrame:
     """The current shares of each declared holder group and of its members, flagging members of several groups."""
     group = ["symbol", "issued_shares", "group_name"]

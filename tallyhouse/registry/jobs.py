@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_DATE
-from tallyhouse.registry import brokers, coverage, holders, identity, loading, profit, tables, traders, uploads
+from tallyhouse.registry import (
+    brokers,
+    coverage,
+    dormancy,
+    holders,
+    identity,
+    loading,
+    profit,
+    tables,
+    traders,
+    uploads,
+)
 from tallyhouse.registry.facts import holder_days
 from tallyhouse.registry.reconciliation import unexplained_changes
 from tallyhouse.sources.scratch import materialize
@@ -128,9 +139,9 @@ def dormant_holders(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """Store the holders who have not traded for 3, 6, 12, 18 or 24 months, and add them to the dated history."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     register = warehouse.read(SHARE_REGISTER)
-    dormant = holders.dormant_holders(register, warehouse.read(TRADES))
+    dormant = dormancy.dormant_holders(register, warehouse.read(TRADES))
     warehouse.replace(tables.DORMANT_HOLDERS, dormant, scope=register.select("symbol"))
-    loading.keep_dormant_history(warehouse)
+    loading.keep_dormant_history(warehouse, SHARE_REGISTER)
     return warehouse.read(tables.DORMANT_HOLDERS)
 
 

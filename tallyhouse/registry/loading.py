@@ -10,7 +10,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.landed import owned_files, unread_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import LANDED_FILES, SHARE_REGISTER, TRADES
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 
 
 def quarantine_refused(warehouse: Warehouse, uploads: Uploads) -> None:
@@ -43,8 +43,8 @@ def load_uploads(warehouse: Warehouse) -> None:
     warehouse.append(READ_UPLOADS, files.select("file_id"))
 
 
-def keep_dormant_history(warehouse: Warehouse) -> None:
-    """File the current dormant holders under each symbol's newest report date, unless this version of them is filed."""
+def keep_dormant_history(warehouse: Warehouse, dates: Table) -> None:
+    """File the current dormant holders under each symbol's newest report date in ``dates``, unless they are filed."""
     label = f"dormant-{warehouse.commits(DORMANT_HOLDERS)[-1].version}"
-    newest = newest_report_dates(warehouse.read(SHARE_REGISTER))
+    newest = newest_report_dates(warehouse.read(dates))
     warehouse.replace(DORMANT_HISTORY, warehouse.read(DORMANT_HOLDERS), newest, label)

@@ -1,5 +1,6 @@
 """The tables that the registry's jobs write."""
 
+from tallyhouse.registry.dormancy import MONTH
 from tallyhouse.registry.facts import SESSION
 from tallyhouse.sources.warehouse import Table
 
@@ -25,6 +26,10 @@ REGISTER_BROKERS = Table("register_last_brokers", key=("symbol", "report_date"),
 # Each holder under the day on which they first traded a symbol.
 FIRST_TRADES = Table("first_trades", key=SESSION, dated_by="trade_date")
 
+# What the daily run finds dormant holders from: the dates of the snapshots, and the days on which each holder traded.
+REPORT_DATES = Table("report_dates", key=("symbol", "report_date"))
+TRADING_MONTHS = Table("trading_months", key=MONTH, dated_by="month")
+
 # Every result of dormant_holders, by the date for which it was worked out.
 DORMANT_HISTORY = Table("dormant_holder_history", key=DORMANT_HOLDERS.key, dated_by="as_of")
 
