@@ -24,15 +24,19 @@ def balance_records(files: DataFrame) -> DataFrame:
     return read_records(files, ["Remain"], BALANCE_ELEMENTS)
 
 
-def cash_balances(records: DataFrame, fills: DataFrame) -> DataFrame:
-    """The newest ``balance_records`` of every account that has traded, with the time and branch of its last trade."""
+def reported_balances(records: DataFrame) -> DataFrame:
+    """Each account's newest ``balance_records``, with the ``page`` they come from. Later pages compare as greater."""
     balances = records.where(F.col("record_no") == 1).select(
         F.col("ref_key").alias("account"),
-        F.col("received_at").alias("balance_at"),
-        "file_id",
+        F.struct("received_at", "file_id").alias("page"),
         *[parse_integer(name).alias(name) for name in BALANCE_ELEMENTS],
     )
-    newest = first_per_key(balances, ["account"], [F.desc("balance_at"), F.desc("file_id")]).drop("file_id")
+    return first_per_key(balances, ["account"], [F.desc("page")])
+
+
+def cash_balances(reported: DataFrame, fills: DataFrame) -> DataFrame:
+    """The ``reported_balances`` of every account that has traded, with the time and branch of its last trade."""
+    newest = reported.select("account", F.col("page.received_at").alias("balance_at"), *BALANCE_ELEMENTS)
     last = F.max(F.struct("ts", "trade_no", "loaded_at", "branch"))
     last_trades = fills.groupBy("account").agg(last["ts"].alias("last_trade_at"), last["branch"].alias("branch"))
     return newest.join(last_trades, "account")

@@ -134,7 +134,7 @@ def idle_cash(
     """Find accounts that hold withdrawable cash but have stopped trading."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     records = cash.balance_records(owned_files(warehouse.read(LANDED_FILES), "feed_balance"))
-    balances = cash.cash_balances(records, warehouse.read(FILLS))
+    balances = cash.cash_balances(cash.reported_balances(records), warehouse.read(FILLS))
     return cash.idle_cash(balances, run_date, min_idle_days)
 
 

@@ -15,14 +15,17 @@ from tallyhouse.brokerage.tables import (
     FILLS_WITHOUT_AMOUNTS,
     LOADED_SHEETS,
     MARKET_SHEETS,
+    OFFERED_PAGES,
+    READ_BALANCE_PAGES,
     READ_TRADE_PAGES,
+    REPORTED_BALANCES,
 )
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
 from tallyhouse.sources import revisions
 from tallyhouse.sources.feed import rejected_records, sound_records
-from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine, unread_files
+from tallyhouse.sources.landed import files_among, files_of_kind, owned_files, quarantine, unread_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import FILLS, LANDED_FILES, MARKET_WATCH, POSITIONS
 from tallyhouse.sources.warehouse import Table, Warehouse, distinct_days
@@ -60,11 +63,15 @@ def store_new_trade_pages(warehouse: Warehouse) -> None:
         warehouse.append(READ_TRADE_PAGES, files.select("file_id"))
 
 
-def read_holdings_pages(warehouse: Warehouse, landed: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The landed snapshots of some accounts. The pages of other accounts are not parsed."""
-    files = owned_files(landed, "feed_assets")
-    wanted = lookup(files, accounts.select(F.col("account").alias("ref_key")), "ref_key", "left_semi")
-    return positions.landed_snapshots(screen_pages(warehouse, "feed_assets", positions.asset_records(wanted)))
+def holdings_pages(landed: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The landed pages that list the holdings of some accounts."""
+    owners = accounts.select(F.col("account").alias("ref_key"))
+    return lookup(owned_files(landed, "feed_assets"), owners, "ref_key", "left_semi")
+
+
+def read_holdings_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """The snapshots on some holdings pages. Broken pages are quarantined."""
+    return positions.landed_snapshots(screen_pages(warehouse, "feed_assets", positions.asset_records(pages)))
 
 
 def merge_late_fills(warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -89,22 +96,42 @@ def ingest_fills(warehouse: Warehouse, titles: DataFrame) -> None:
 
 
 def refresh_holdings(warehouse: Warehouse, due_accounts: Mapping[Table, DataFrame]) -> None:
-    """Upsert into each table the stored snapshots and its due accounts' landed ones that are newer than it holds."""
-    all_due = reduce(DataFrame.union, due_accounts.values())
-    landed = read_holdings_pages(warehouse, warehouse.read(LANDED_FILES), all_due)
+    """Upsert into each table the stored snapshots and its due accounts' landed ones that are newer than it holds.
+
+    A page that a table has once been offered cannot change it later, and is not parsed for it again.
+    """
+    files = files_of_kind(warehouse.read(LANDED_FILES), "feed_assets")
+
+    def not_offered(table: Table, due: DataFrame) -> DataFrame:
+        pages = holdings_pages(files, due).select("file_id", "received_at")
+        offered = warehouse.read_or_empty(OFFERED_PAGES[table], like=pages)
+        return materialize(pages.join(offered, "file_id", "left_anti"))
 
-    def refresh(table: Table, due: DataFrame) -> None:
-        own = lookup(landed, due, "account", "left_semi")
+    new_pages = run_together(warehouse.spark, *[partial(not_offered, *entry) for entry in due_accounts.items()])
+    landed = read_holdings_pages(warehouse, files_among(files, reduce(DataFrame.union, new_pages)))
+
+    def refresh(table: Table, pages: DataFrame) -> None:
+        own = lookup(landed, pages, "file_id", "left_semi")
         offered = positions.refreshed_snapshots(warehouse.read(POSITIONS), own, table.key)
         revisions.upsert_newer(warehouse, table, offered, "taken_at")
+        warehouse.append(OFFERED_PAGES[table], pages.select("file_id"))
+
+    run_together(warehouse.spark, *[partial(refresh, *entry) for entry in zip(due_accounts, new_pages)])
+
 
-    run_together(warehouse.spark, *[partial(refresh, *entry) for entry in due_accounts.items()])
+def store_new_balance_pages(warehouse: Warehouse) -> None:
+    """Keep each account's newest reported balances, from the pages that no earlier load has finished with."""
+    files = unread_files(warehouse, READ_BALANCE_PAGES, owned_files(warehouse.read(LANDED_FILES), "feed_balance"))
+    if not warehouse.exists(READ_BALANCE_PAGES) or not files.isEmpty():
+        records = screen_pages(warehouse, "feed_balance", cash.balance_records(files))
+        revisions.upsert_newer(warehouse, REPORTED_BALANCES, cash.reported_balances(records), "page")
+        warehouse.append(READ_BALANCE_PAGES, files.select("file_id"))
 
 
 def refresh_cash(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Upsert the accounts whose balances or last trade have changed. An older page never replaces a newer balance."""
-    pages = owned_files(warehouse.read(LANDED_FILES), "feed_balance")
-    balances = cash.cash_balances(screen_pages(warehouse, "feed_balance", cash.balance_records(pages)), deliveries)
+    store_new_balance_pages(warehouse)
+    balances = cash.cash_balances(revisions.current(warehouse, REPORTED_BALANCES), deliveries)
     if warehouse.exists(CASH_BALANCES):
         held = revisions.current(warehouse, CASH_BALANCES)
         balances = newer_than(balances, held, CASH_BALANCES.key, "balance_at", or_equal=True).subtract(held)

@@ -8,9 +8,10 @@ from tallyhouse.sources.warehouse import Table
 MARKET_SHEETS = Table("market_sheets", key=("sheet_date",), dated_by="sheet_date")
 FILL_RECORDS = Table("fill_records", key=("received_on", "file_id"), dated_by="received_on", daily_folders=True)
 
-# Which download each stored sheet is, and the ids of the trade pages whose records are stored.
+# Which download each stored sheet is, and the ids of the trade and balance pages whose records are stored.
 LOADED_SHEETS = Table("loaded_market_sheets", key=("sheet_date",))
 READ_TRADE_PAGES = Table("read_trade_pages")
+READ_BALANCE_PAGES = Table("read_balance_pages")
 
 # Each fill once with its title and class, the deliveries that could not be counted, and the daily totals.
 CLEAN_FILLS = Table("clean_fills", key=("trade_date",), dated_by="trade_date", daily_folders=True)
@@ -21,9 +22,13 @@ MANAGED_TURNOVER = Table("managed_turnover")
 # The state of each account, written and read through ``revisions``.
 CURRENT_HOLDINGS = Table("current_holdings", key=("account",))
 HOLDINGS_HISTORY = Table("holdings_history", key=ACCOUNT_DAY, dated_by="position_date")
+REPORTED_BALANCES = Table("reported_balances", key=("account",))
 CASH_BALANCES = Table("cash_balances", key=("account",))
 ROUND_TRIPS = Table("round_trip_profit", key=("account",))
 
+# For each table of holdings, the ids of the pages that it has been offered.
+OFFERED_PAGES = {table: Table(f"{table.name}_pages") for table in (CURRENT_HOLDINGS, HOLDINGS_HISTORY)}
+
 # The sales desk's lists.
 IDLE_CASH = Table("idle_cash")
 PROSPECTS = Table("prospects")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.brokerage.loading import read_holdings_pages
+from tallyhouse.brokerage.loading import holdings_pages, read_holdings_pages
 from tallyhouse.brokerage.positions import ACCOUNT_DAY, refreshed_snapshots
 from tallyhouse.funds import bonds, portfolio, quotes
 from tallyhouse.funds.tables import BOND_YIELDS, FUND_HOLDINGS, READ_PRICE_FILES, READ_YIELD_FILES
@@ -69,6 +69,6 @@ def book_holdings(warehouse: Warehouse, snapshots: DataFrame) -> None:
 def book_landed_holdings(warehouse: Warehouse, landed: DataFrame) -> None:
     """Book the funds' daily holdings from their stored snapshots and the landed ones that are later."""
     companies = warehouse.read(COMPANIES)
-    fresh = read_holdings_pages(warehouse, landed, client_funds(companies, "account"))
+    fresh = read_holdings_pages(warehouse, holdings_pages(landed, client_funds(companies, "account")))
     stored = portfolio.fund_positions(companies, warehouse.read(POSITIONS))
     book_holdings(warehouse, materialize(refreshed_snapshots(stored, fresh, ACCOUNT_DAY)))

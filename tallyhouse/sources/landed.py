@@ -26,8 +26,13 @@ def unread_files(warehouse: Warehouse, log: Table, files: DataFrame, unit: Seque
     if not warehouse.exists(log):
         return files
     unread = materialize(files.drop("body").join(warehouse.read(log), "file_id", "left_anti"))
-    earliest = F.lit(unread.agg(F.min("received_at").cast("string")).first()[0]).cast("timestamp_ntz")
-    return lookup(files.where(F.col("received_at") >= earliest), unread, unit, "left_semi").select(*files.columns)
+    return files_among(files, unread, unit)
+
+
+def files_among(files: DataFrame, chosen: DataFrame, unit: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The files of the ``chosen`` units, by a scan that skips all that was received before the first of them."""
+    earliest = F.lit(chosen.agg(F.min("received_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    return lookup(files.where(F.col("received_at") >= earliest), chosen, unit, "left_semi").select(*files.columns)
 
 
 def files_of_kind(landed: DataFrame, *kinds: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tallyhouse.definitions import sql_definition
 from tallyhouse.plans.brokerage import brokerage_daily_run
 from tallyhouse.plans.customers import customer_daily_run
 from tallyhouse.plans.stages import read_run_log
+from tallyhouse.sources.feed import read_records
 from tallyhouse.sources.landed import quarantine
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand import feeds as by_hand
@@ -226,6 +227,58 @@ def test_an_older_balance_page_changes_nothing(spark, make_data, warehouse_dir):
         assert tuples(balances.select("adjusted", "credit")) == [(5, None)]
 
 
+@pytest.fixture
+def parsed_pages(monkeypatch):
+    """The ids of the balance and holdings pages that are handed to the parser."""
+    ids = []
+
+    def noting_read(files, *layout):
+        ids.extend(file_id for (file_id,) in tuples(files.select("file_id")))
+        return read_records(files, *layout)
+
+    for module in (loading.cash, loading.positions):
+        monkeypatch.setattr(module, "read_records", noting_read)
+    return ids
+
+
+def test_a_balance_page_is_parsed_once_and_waits_for_its_accounts_first_trade(
+    spark, make_data, warehouse_dir, parsed_pages
+):
+    # The last page is cut off on purpose.
+    bodies = [page(record("Remain", AdjustedRemain=amount)) for amount in range(6)] + [page()[:-3]]
+    files = [landed("feed_balance", body, account) for body, account in zip(bodies, "aabbcdd")]
+    first = make_data(fills=[fill(1, account=own) for own in "abd"], landed_files=[files[n] for n in (0, 3, 4, 5)])
+    jobs.cash_balances_refresh(spark, first, warehouse_dir)
+    fills = [fill(2, account=account, branch="north") for account in "abcd"]
+    for _ in range(2):
+        balances = jobs.cash_balances_refresh(spark, make_data(fills=fills, landed_files=files), warehouse_dir)
+        assert_same_rows(balances, by_hand.cash_balances(files, fills))
+    assert sorted(parsed_pages) == [file["file_id"] for file in files]
+
+
+def test_a_holdings_page_waits_until_its_account_is_due_and_is_then_not_parsed_again(
+    spark, make_data, warehouse_dir, parsed_pages, stop_before_commit
+):
+    files = [
+        landed("feed_assets", page(record("Asset", Symbol="S1", Volume=volume, VolumeInPrice=50)), account, at(on))
+        for account, on, volume in (("a", 3, 1), ("b", 1, 2), ("a", 2, 3), ("c", 4, 4))
+    ]
+
+    def refresh(due: str, arrived: list[dict]) -> list[tuple]:
+        fills = [fill(6, account=account) for account in due]
+        data = make_data(companies=[{"symbol": "S", "kind": "listed"}], fills=fills, landed_files=arrived)
+        parsed_pages.clear()
+        return tuples(jobs.positions_refresh(spark, data, warehouse_dir).select("account", "volume"))
+
+    assert refresh("a", files[:2]) == [("a", 1)]
+    stop_before_commit("current_holdings")
+    with pytest.raises(InterruptedError):
+        refresh("ab", files)
+    for unread in (files[1:3], []):
+        assert refresh("ab", files) == [("a", 1), ("b", 2)]
+        assert parsed_pages == [file["file_id"] for file in unread]
+
+
 def test_each_trip_counts_once_and_only_unchanged_accounts_are_skipped(spark, make_data, warehouse_dir):
     trips = [
         fill(on, side, 10, value)
