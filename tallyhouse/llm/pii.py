@@ -75,7 +75,7 @@ BASE_KINDS = {
 }
 GENERATORS = {
     "email_variant": Generator(
-        r"[@\[(]| (?:dot|DOT) ",
+        r"[@\[(]| (?i:dot |at [^ .]{1,63}+\.\S)",
         r"(?iU)(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at | ?@ ?)[\w-]{1,63}+"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{2,63}+){1,5}(?<=\p{L}{2})(?!@)",
         "e-?mail|contact|write",

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
 from collections.abc import Iterable
 
 import duckdb
@@ -17,6 +18,7 @@ ODD_TEXTS = [None, "", " \t\n", "x", "é😀\u0000\ufeff 中文", "12 34 !!"]
 # Written by hand, not from the templates that the scanners learn from.
 TECHNICAL_TEXTS = [
     "Docs: https://widgets.example.org/en/stable/api/v2/Reference.html#section-10 (updated at 09:45:10).",
+    "The manual (second edition) is available at docs.example.org, and builds are kept at example.com too.",
     "Environment :: WebAssembly :: Emscripten",
     "sdiskpart(device='/dev/sda1', mountpoint='/', fstype='ext4', opts='rw,nosuid')",
     "### [3.5.2](https://example.org/acme/widgets/compare/3.5.1...3.5.2) (2026-02-11)",
@@ -62,6 +64,20 @@ def raw_frame(spark: SparkSession, texts: Iterable[bytes]) -> DataFrame:
     return docs.withColumn("text", F.col("text").cast("string"))
 
 
+def score_by_hand(model_sql: str, features: list[float]) -> float:
+    """The weighted sum of an ensemble's trees, by walking each."""
+
+    def leaf(steps) -> float:
+        feature, number = next(steps)
+        if not feature:
+            return float(number)
+        below, above = leaf(steps), leaf(steps)
+        return below if features[int(feature)] <= float(number) else above
+
+    trees = (iter(re.findall(r"(?:\[(\d+)\] <= )?([-\d.E]+)D", tree)) for tree in model_sql.split(" + "))
+    return sum(leaf(steps) * leaf(steps) for steps in trees)
+
+
 def by_definition(data_dir: str, table: str, sql: str) -> pa.Table:
     """What a statement over one corpus table returns in DuckDB."""
     connection = duckdb.connect()

@@ -1,19 +1,21 @@
 """All addresses, numbers and dates here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
 import pytest
+import regex
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, pii
 from tallyhouse.llm.pii import BASE_KINDS, find_pii, redact_pii, train_pii_model
 from tallyhouse.llm.starter_pii import starter_annotations
 from tallyhouse.llm.trees import fit_boosted_trees
-from tests.llm.corpus import ODD_TEXTS, TECHNICAL_TEXTS, frame, in_order, plan, prose, raw_frame
+from tests.llm.corpus import ODD_TEXTS, TECHNICAL_TEXTS, frame, in_order, plan, prose, raw_frame, score_by_hand
 from tests.support import load
 
 
@@ -44,6 +46,45 @@ def base_by_hand(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def follows(before: str, cues: str) -> bool:
+    """Whether a cue is among the last three words, with only plain words after it."""
+    words = re.findall(r"(?a)\w+", before.lower().replace("e-mail", "email"))[-3:]
+    return any(re.fullmatch(cues, word) and all(map(str.isalpha, words[at + 1 :])) for at, word in enumerate(words))
+
+
+def features_by_hand(kind: str, before: str, value: str, after: str) -> list[float]:
+    groups = re.findall("[0-9]+", value)
+    sizes = [len(value), len(groups[0]) if groups else 0, len(value) - len(value.rstrip("0123456789"))]
+    marks = [*map(value.count, ".- :"), value.count("(") + value.count("[")]
+    counts = [len(digits(value)), len(groups), sum(map(str.isalpha, value)), *marks]
+    is_spelled = any(sign in value.lower() for sign in ("@", "(at", "[at")) or re.search(r"(?ai)\bdot\b|\w::", value)
+    is_in_name = re.search(r"(?a)(://\S*|\w[/.#-])\Z", before) or re.match(r"(?a)[/.-]\w", after)
+    is_quantity = re.match(rf"(?ai)%|({pii.UNITS})\b", after.removeprefix(" "))
+    is_beside_digits = any(re.match("[ ().-]{1,2}[0-9]", side) for side in (before[::-1], after))
+    cues = follows(before, pii.GENERATORS[kind].cues), follows(before, pii.IMPERSONAL_CUES)
+    flags = is_spelled, re.search(pii.NO_GROUPING, value), is_card(value), *cues, is_in_name, is_quantity
+    return [*(kind == name for name in pii.GENERATORS), *sizes, *counts, *map(bool, flags), is_beside_digits]
+
+
+def spans_by_hand(text: str, model: pii.PiiModel) -> list[tuple]:
+    """The kind, start, end and score of all spans, with each candidate held against every other."""
+    slope, trees, intercept = re.search(r"-\((\S+)D \* \((.*)\) \+ (\S+)D\)+$", model.probability_sql).groups()
+    spans = [(*span, 1.0) for span in base_by_hand(text)]
+    for kind, rule in pii.GENERATORS.items():
+        pattern = rule.pattern.replace("(?iU)", "(?i)") if "(?iU)" in rule.pattern else f"(?a){rule.pattern}"
+        for start, end in (match.span() for match in regex.finditer(pattern, text)):
+            features = features_by_hand(kind, text[:start][-40:], text[start:end], text[end:][:40])
+            score = 1 / (1 + math.exp(-float(slope) * score_by_hand(trees, features) - float(intercept)))
+            spans += [(kind, start, end, score)] * (score >= model.thresholds[kind])
+
+    def hides(outer: tuple, inner: tuple) -> bool:
+        is_likelier = (outer[3], -pii.KINDS.index(outer[0])) > (inner[3], -pii.KINDS.index(inner[0]))
+        return outer[1] <= inner[1] and inner[2] <= outer[2] and (outer[1:3] != inner[1:3] or is_likelier)
+
+    kept = [span for span in spans if span[0] in BASE_KINDS or not any(hides(other, span) for other in spans)]
+    return sorted(kept, key=lambda span: (span[1], pii.KINDS.index(span[0])))
+
+
 def base_of(row: dict) -> list[tuple]:
     return [(span["kind"], span["start"], span["end"]) for span in row["pii"] if span["kind"] in BASE_KINDS]
 
@@ -62,6 +103,18 @@ def test_base_spans_equal_the_plain_patterns(spark, model):
     assert not re.search("Python|Arrow|Exchange", plan(found))
 
 
+def test_features_and_added_spans_equal_a_plain_version(spark, model):
+    texts = [*(row.text for row in starter_annotations(spark, 1200).collect()), *TECHNICAL_TEXTS]
+    texts += [glue.join(texts[at : at + 6]) for glue in (" ", " 😀\n") for at in range(0, 600, 6)]
+    found = in_order(find_pii(frame(spark, texts), model).withColumn("candidates", pii._candidates(F.col("text"))))
+    assert {span["kind"] for row in found for span in row["pii"]} >= set(pii.GENERATORS)
+    for text, row in zip(texts, found, strict=True):
+        for own in row["candidates"]:
+            assert own["features"] == features_by_hand(own["kind"], own["before"], own["value"], own["after"]), own
+        expected = [(*span, pytest.approx(score)) for *span, score in spans_by_hand(text, model)]
+        assert [tuple(span.values()) for span in row["pii"]] == expected, text
+
+
 def test_very_long_runs_and_very_many_matches(spark, model):
     texts = ["7" * 300_000, "a" * 300_000 + " @", "1 " * 20_000, "a@b" + ".c" * 100_000, "é a@b.cd " * 20_000]
     found = in_order(redact_pii(frame(spark, texts), model))
