@@ -90,8 +90,7 @@ def _accept_covered(moves: DataFrame, book: str) -> DataFrame:
 def _refuse_hopeless(moves: DataFrame, book: str) -> DataFrame:
     """Only the moves that were open, with what the giver is ``sure`` to hold by the accepted ones."""
     is_open, is_credit, quantity = F.col("status").isNull(), F.col("is_credit"), F.col("quantity")
-    doubtful = moves.where(is_open).select(*_leg(book, "giver")).distinct()
-    legs = lookup(_legs(moves.where(is_open | (F.col("status") == ACCEPTED)), book), doubtful, ACCOUNT, "left_semi")
+    legs = _legs(moves.where(is_open | (F.col("status") == ACCEPTED)), book)
     totals = {
         "settled": F.when(is_open, 0).when(is_credit, wide(quantity)).otherwise(-wide(quantity)),
         "hoped": F.when(is_open & is_credit, wide(quantity)).otherwise(0),
