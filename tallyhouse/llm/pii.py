@@ -106,8 +106,12 @@ GENERATORS = {
 KINDS = (*BASE_KINDS, *GENERATORS)
 # Words before a number that belongs to a thing, and units after one that is a quantity.
 IMPERSONAL_CUES = "build|code|doi|invoice|isbn|order|part|price|published|ref|serial|sku|ticket|total|tracking|version"
-# What grouped digits never have: two marks in a row, an unmatched bracket, a lone digit beside a dot, a decimal point.
-NO_GROUPING = r"[ .-]{2}|^[^(]*\)|\([^)]*$|(?<![0-9])[0-9]\.|\.[0-9](?![0-9])|^[^.]*\.[^.]*$"
+# What grouped digits never have: two marks in a row, an unmatched bracket, a lone digit beside a dot, a decimal point,
+# or a date after another number.
+NO_GROUPING = (
+    r"[ .-]{2}|^[^(]*\)|\([^)]*$|(?<![0-9])[0-9]\.|\.[0-9](?![0-9])|^[^.]*\.[^.]*$"
+    r"| (?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]"
+)
 UNITS = "bytes|dollars|eur|euros|kg|km|ms|units|usd"
 
 

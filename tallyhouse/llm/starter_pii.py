@@ -33,7 +33,7 @@ DATES = ("19<d2>-0<n1>-1<d1>", "20<d2>-11-2<d1>", "1<d1>/0<n1>/19<d2>", "<n1>.<n
 OTHER_NUMBERS = (
     "<d7>", "<d8>", "<d12>", "<n1> <d3> <d3>", "<n2>.<d3>.<d3>", "<d1>.<d8>", "<d5>.<d2>", "19<d2>-20<d2>",
     "<d2> <d2> <d2> <d2>", "978-<d1>-<d4>-<d4>-<d1>", "<n1>.<d2>.<d4>.<d3>", "1<d1>:<d2>:<d2>", "<n1>:<d2>:<d2>", "::",
-    "<l4> at <l7>.com", "<l9> at <l3>.<l6>.org",
+    "<l4> at <l7>.com", "<l9> at <l3>.<l6>.org", "<d1> 20<d2>-0<n1>-2<d1>", "<d1> 20<d2>-11-1<d1> 1<d1>:<d2>:<d2>",
 )
 
 

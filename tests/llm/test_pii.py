@@ -136,7 +136,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark, model):
         "to renée.roy@example.org": "to [EMAIL_VARIANT]",
     }
     unchanged = [None, "", prose(0), "order 2025550100 shipped", "published 1984-03-12", "at 12:30:45", "1 250 000 USD"]
-    unchanged += TECHNICAL_TEXTS
+    unchanged += [*TECHNICAL_TEXTS, "  day\n0 2021-06-30\n1 2021-07-01 09:15:00"]
     found = in_order(redact_pii(frame(spark, [*redacted, *unchanged], "redacted"), model))
     assert [row["redacted"] for row in found] == [*redacted.values(), *unchanged]
 
