@@ -1,6 +1,6 @@
 """The delivered tables. Their schemas are declared, never inferred."""
 
-from tallyhouse.sources.warehouse import BUCKETS, Table
+from tallyhouse.sources.warehouse import Table
 
 # One exchange trade of a listed company, with both sides. Rows equal in symbol, day and ticket are copies.
 TRADES = Table(
@@ -94,6 +94,7 @@ POSITIONS = Table(
 FUND_QUOTES = Table(
     "fund_quotes",
     key=("symbol", "quote_date"),
+    dated_by="quote_date",
     schema="""
         symbol string, quote_date date, open_price bigint, high_price bigint, low_price bigint, close_price bigint,
         final_price bigint, traded_value bigint, volume bigint, trade_count bigint, nav bigint,
@@ -104,7 +105,7 @@ FUND_QUOTES = Table(
 INVOICES = Table(
     "invoices",
     key=("invoice_id",),
-    buckets=BUCKETS,
+    dated_by="issued_at",
     schema="""
         invoice_id bigint, title string, seller_id string, buyer_id string, buyer_type int, invoice_kind int,
         invoice_pattern int, sold_at timestamp_ntz, issued_at timestamp_ntz,

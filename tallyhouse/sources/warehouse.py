@@ -3,7 +3,7 @@
 Overwriting Parquet in place loses data when a job stops halfway. So every write goes to new folders, which count only
 once a commit file lists them::
 
-    <table>/rows/table_version=3/folder=19783/     what version 3 brought to one day, month or bucket
+    <table>/rows/table_version=3/folder=19783/     what version 3 brought to one day or month
     <table>/kept/table_version=3/folder=19783/     the older rows of that folder which it did not replace
     <table>/commits/00000003.<label>               the schema, and all parts that are now live
 
@@ -30,24 +30,21 @@ from tallyhouse.sources.scratch import materialize, shared_folder
 
 VERSION = "table_version"
 FOLDER = "folder"
-# The number of folders for large tables that have no date.
-BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout.
 
-    ``key`` is the unit of replacement; many rows may share one. A table that is ``dated_by`` a column of its key gets a
-    folder per month, or per day if ``daily_folders``. Any other is hashed into ``buckets`` by its key's first column. A
-    table with a ``schema`` is delivered: it starts out as ``<name>.parquet`` in the data folder, which is only read.
+    ``key`` is the unit of replacement; many rows may share one. A table that is ``dated_by`` a date or time gets a
+    folder per month, or per day if ``daily_folders``; any other has a single one. A table with a ``schema`` is
+    delivered: it starts out as ``<name>.parquet`` in the data folder, which is only read.
     """
 
     name: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     daily_folders: bool = False
-    buckets: int = 1
     schema: str | None = None
 
     def columns(self) -> StructType:
@@ -57,8 +54,8 @@ class Table:
     def folder(self) -> Column:
         """The number of the folder that a row belongs in."""
         if not self.dated_by:
-            return F.pmod(F.hash(self.key[0]), F.lit(self.buckets)) if self.buckets > 1 else F.lit(0)
-        first_day = F.col(self.dated_by) if self.daily_folders else F.trunc(self.dated_by, "month")
+            return F.lit(0)
+        first_day = F.to_date(self.dated_by) if self.daily_folders else F.trunc(self.dated_by, "month")
         return F.coalesce(F.unix_date(first_day), F.lit(0))
 
     def folder_of(self, day: date) -> int:
@@ -141,11 +138,11 @@ class Warehouse:
             rows = later.where(F.col(VERSION) > after_version).drop(VERSION)
         elif contents.reads_delivered:
             rows = self.spark.read.schema(table.schema).parquet(f"{self.data_dir}/{table.name}.parquet")
-            rows = _without(rows, self._masked_keys(table, contents)) if contents.mask else rows
+            rows = _by_keys(rows, self._masked_keys(table, contents), "left_anti") if contents.mask else rows
             rows = rows.unionByName(self._scan(table, contents, parts).drop(VERSION)) if parts else rows
         else:
             rows = self._scan(table, contents, parts).drop(VERSION)
-        return rows if days is None else rows.where(F.col(table.dated_by).isin(list(days)))
+        return rows if days is None else rows.where(F.to_date(table.dated_by).isin(list(days)))
 
     def read_or_empty(self, table: Table, like: DataFrame) -> DataFrame:
         """The table's rows or, before its first write, no rows with the columns of ``like``."""
@@ -182,7 +179,8 @@ class Warehouse:
         """Replace all rows of each key that occurs in ``rows``, rewriting only the folders of those keys.
 
         ``scope`` has some or all of the key's columns. Stored rows that match it go even if ``rows`` brings nothing
-        in their place, which is how rows are deleted.
+        in their place, which is how rows are deleted. Where the date is no part of the key, a scan of those columns
+        alone finds the folders, so a row may change its date.
         """
         if not table.key:
             raise ValueError(f"table {table.name} has no key to replace by")
@@ -193,14 +191,17 @@ class Warehouse:
         keys, touched = self._scan(table, new, new.parts).select(*table.key), {part.folder for part in new.parts}
         if scope is not None:
             stored = self.read(table).select(*table.key).distinct()
-            deleted = materialize(lookup(stored, scope.distinct(), scope.columns, "left_semi"))
-            keys = keys.unionByName(deleted)
-            touched.update(folder for (folder,) in deleted.select(table.folder()).distinct().collect())
+            keys = keys.unionByName(materialize(lookup(stored, scope.distinct(), scope.columns, "left_semi")))
+        if table.dated_by and table.dated_by not in table.key:
+            touched |= _folders(table, _by_keys(self._scan(table, old, old.parts), keys, "left_semi"))
+        elif scope is not None:
+            touched |= _folders(table, keys)
 
         parts = [*(part for part in old.parts if part.folder not in touched), *new.parts]
         if stale := [part for part in old.parts if part.folder in touched]:
-            parts += self._store(table, _without(self._scan(table, old, stale), keys.distinct()), "kept", version)
-        if old.reads_delivered and touched:
+            kept = _by_keys(self._scan(table, old, stale), keys.distinct(), "left_anti")
+            parts += self._store(table, kept, "kept", version)
+        if old.reads_delivered and (touched or not keys.isEmpty()):
             # The delivered file cannot be rewritten, so the keys that no longer count in it are noted instead.
             new = new._replace(mask=f"masks/{VERSION}={version}")
             keys = keys.unionByName(self._masked_keys(table, old)) if old.mask else keys
@@ -230,7 +231,7 @@ class Warehouse:
 
     def _store(self, table: Table, rows: DataFrame, kind: str, version: int) -> list[Part]:
         target, rows = self.root / table.name / kind / f"{VERSION}={version}", rows.withColumn(FOLDER, table.folder())
-        if table.dated_by or table.buckets > 1:
+        if table.dated_by:
             # A rebalance, unlike a repartition, spreads a large folder over as many tasks as it needs.
             order = filter(None, (FOLDER, table.dated_by, *table.key))
             rows = rows.hint("rebalance", FOLDER).sortWithinPartitions(*order)
@@ -265,6 +266,10 @@ def _numbers(folder: Folder) -> list[int]:
     return [int(name.partition("=")[2]) for name in folder.names()]
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def _folders(table: Table, rows: DataFrame) -> set[int]:
+    return {folder for (folder,) in rows.select(table.folder()).distinct().collect()}
+
+
+def _by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     same_key = [F.col(name).eqNullSafe(F.col(f"_gone_{name}")) for name in keys.columns]
-    return rows.join(keys.toDF(*[f"_gone_{name}" for name in keys.columns]), same_key, "left_anti")
+    return rows.join(keys.toDF(*[f"_gone_{name}" for name in keys.columns]), same_key, how)

@@ -9,8 +9,8 @@ from tallyhouse.invoicing import jobs, steps
 from tallyhouse.plans.invoicing import invoice_daily_run
 from tallyhouse.sources.tables import INVOICES
 from tallyhouse.sources.warehouse import Warehouse
-from tests.rows import at
-from tests.support import assert_same_rows, load, tuples
+from tests.rows import at, day
+from tests.support import assert_same_rows, load, rows_ever_written, tuples
 
 SELLERS = [
     {"symbol": "A", "kind": "private", "fiscal_id": "A1B2C3"}, {"symbol": "B", "kind": "private", "fiscal_id": None}
@@ -164,6 +164,24 @@ def test_numbers_are_given_once_and_cancellations_continue_them(spark, make_data
     assert tuples(jobs.audit_tax_ids(spark, data, warehouse_dir).select("verdict", "is_shared")) == [("ok", False)] * 4
 
 
+def test_numbering_a_new_invoice_rewrites_no_earlier_month(spark, make_data, warehouse_dir):
+    earlier = [invoice(number, sold_at=at(-number), issued_at=at(-number)) for number in range(1, 101)]
+    jobs.assign_tax_ids(spark, make_data(companies=SELLERS, invoices=earlier), warehouse_dir)
+    data = make_data(companies=SELLERS, invoices=[*earlier, invoice(101, sold_at=at(2), issued_at=at(2))])
+    warehouse = Warehouse(spark, data, warehouse_dir)
+    parts = warehouse.contents(INVOICES).parts
+    assert tuples(jobs.assign_tax_ids(spark, data, warehouse_dir).select("invoice_id", "serial_no")) == [(101, 101)]
+    assert warehouse.contents(INVOICES).parts[:-1] == parts
+    assert rows_ever_written(warehouse_dir, "invoices/rows") == 101
+    assert tuples(warehouse.read(INVOICES, [day(2)]).select("invoice_id", "serial_no")) == [(101, 101)]
+
+
+def test_a_deletion_alone_takes_a_delivered_invoice_away(spark, make_data, warehouse_dir):
+    data = make_data(companies=SELLERS, invoices=[invoice(1, withdrawal="delete"), invoice(2)])
+    jobs.cancel_invoices(spark, data, warehouse_dir)
+    assert tuples(Warehouse(spark, data, warehouse_dir).read(INVOICES).select("invoice_id")) == [(2,)]
+
+
 def test_the_daily_run_resumes_lets_refusals_stand_and_reuses_no_serial(
     spark, make_data, warehouse_dir, stop_before_commit
 ):

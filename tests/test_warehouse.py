@@ -11,7 +11,8 @@ from tests.support import tuples
 
 PLAIN = Table("plain", key=("symbol", "on"))
 DATED = Table("dated", key=("symbol", "on"), dated_by="on")
-HASHED = Table("hashed", key=("symbol", "on"), buckets=4)
+DAILY = Table("daily", key=("symbol", "on"), dated_by="on", daily_folders=True)
+MOVABLE = Table("movable", key=("symbol",), dated_by="on")
 
 
 @pytest.fixture
@@ -30,7 +31,7 @@ def values(frame):
     return [value for (value,) in tuples(frame.select("v"))]
 
 
-@pytest.mark.parametrize("table", [PLAIN, DATED, HASHED], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [PLAIN, DATED, DAILY], ids=lambda table: table.name)
 def test_replacing_deleting_and_compacting(warehouse, rows, table):
     warehouse.replace(table, rows(("a", 1, 1), ("a", 1, 2), ("a", 40, 3), ("b", 1, 4), (None, 1, 5)))
     opened_earlier = warehouse.read(table)
@@ -60,6 +61,14 @@ def test_a_read_scans_only_the_live_rows_and_a_write_only_touches_its_folders(sp
     assert warehouse.read(DATED, [day(40)]).inputFiles() == untouched
 
 
+def test_a_row_whose_date_is_no_part_of_its_key_can_move_to_another_folder(warehouse, rows):
+    warehouse.replace(MOVABLE, rows(("a", 1, 1), (None, 40, 2), ("b", 70, 3), ("c", 100, 4), ("d", 1, 5)))
+    untouched = warehouse.read(MOVABLE, [day(100)]).inputFiles()
+    warehouse.replace(MOVABLE, rows(("a", 130, 6), (None, 130, 7)), scope=rows(("b", 0, 0)).select("symbol"))
+    assert values(warehouse.read(MOVABLE)) == [4, 5, 6, 7]
+    assert warehouse.read(MOVABLE, [day(100)]).inputFiles() == untouched
+
+
 def test_a_dated_table_can_be_read_by_day(warehouse, rows):
     warehouse.replace(DATED, rows(("a", 1, 1), ("a", 40, 2), ("a", 41, 3)))
     warehouse.replace(DATED, rows(("a", 40, 4)))
