@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.brokerage.loading import holdings_pages, read_holdings_pages
+from tallyhouse.brokerage.loading import read_holdings_pages
 from tallyhouse.brokerage.positions import ACCOUNT_DAY, refreshed_snapshots
 from tallyhouse.funds import bonds, portfolio, quotes
-from tallyhouse.funds.tables import BOND_YIELDS, FUND_HOLDINGS, READ_PRICE_FILES, READ_YIELD_FILES
+from tallyhouse.funds.tables import (
+    BOND_YIELDS,
+    FUND_HOLDINGS,
+    READ_FUND_PAGES,
+    READ_NOTICE_FILES,
+    READ_PRICE_FILES,
+    READ_YIELD_FILES,
+    STANDING_NOTICES,
+)
 from tallyhouse.funds.universe import client_funds
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.snapshots import newer_than
 from tallyhouse.session import run_together
-from tallyhouse.sources.landed import files_of_kind, owned_files, quarantine, rejected_lines, unread_files
+from tallyhouse.sources.landed import files_among, files_of_kind, owned_files, quarantine, rejected_lines, unread_files
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import COMPANIES, FUND_QUOTES, POSITIONS
 from tallyhouse.sources.warehouse import Warehouse, distinct_days
@@ -30,17 +40,29 @@ def append_prices(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
 
 
 def merge_nav_notices(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
-    """Put the landed notices' values on the quotes that they name, and return the notices that could be applied."""
-    stored = warehouse.read(FUND_QUOTES)
-    notices = materialize(quotes.nav_notices(landed, stored))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace(FUND_QUOTES, quotes.noticed_quotes(stored, notices)),
-        lambda: warehouse.replace(
-            quarantine("nav_notice"), notices.dropna(subset=["problem"]), scope=notices.select("file_id")
-        ),
-    )
-    return notices.where(notices["problem"].isNull())
+    """Put the unread notices' values on the quotes that they name, and return the notice that stands for each quote.
+
+    A notice that came before its quote waits in quarantine and is tried again from there. One that lands after a later
+    notice of its day changes nothing. Only the quotes of the notices' days are read.
+    """
+    files, set_aside = owned_files(landed, "nav_notice"), quarantine("nav_notice")
+    unread = unread_files(warehouse, READ_NOTICE_FILES, files)
+    due = quotes.nav_notices(unread)
+    if warehouse.exists(set_aside):
+        waiting = warehouse.read(set_aside).where(F.col("problem") == quotes.NO_SUCH_QUOTE)
+        due = due.unionByName(waiting.drop("problem")).distinct()
+    due = materialize(due)
+    stored = warehouse.read(FUND_QUOTES, distinct_days(due.dropna(subset=["quote_date"]), "quote_date"))
+    notices = quotes.check_notices(due, stored)
+    latest = quotes.latest_notices(notices)
+    newer = materialize(newer_than(latest, warehouse.read_or_empty(STANDING_NOTICES, latest), quotes.QUOTE, "file"))
+
+    # Each write keeps a rerun from repeating those before it, so their order matters.
+    warehouse.replace(FUND_QUOTES, quotes.noticed_quotes(stored, newer))
+    warehouse.replace(STANDING_NOTICES, newer)
+    warehouse.replace(set_aside, notices.dropna(subset=["problem"]), scope=due.select("file_id"))
+    warehouse.append(READ_NOTICE_FILES, unread.select("file_id"))
+    return warehouse.read(STANDING_NOTICES)
 
 
 def load_bond_yields(warehouse: Warehouse, landed: DataFrame) -> None:
@@ -67,8 +89,15 @@ def book_holdings(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 
 def book_landed_holdings(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Book the funds' daily holdings from their stored snapshots and the landed ones that are later."""
-    companies = warehouse.read(COMPANIES)
-    fresh = read_holdings_pages(warehouse, holdings_pages(landed, client_funds(companies, "account")))
+    """Book the funds' daily holdings from their stored snapshots and the landed ones that are later.
+
+    A page is parsed only until each fund that has its account has been offered it.
+    """
+    companies, files = warehouse.read(COMPANIES), owned_files(landed, "feed_assets")
+    owners = client_funds(companies, "account").withColumnRenamed("account", "ref_key")
+    pages = lookup(files, owners, "ref_key", "inner").select("fund", "file_id", "received_at")
+    unread = materialize(pages.subtract(warehouse.read_or_empty(READ_FUND_PAGES, like=pages)))
+    fresh = read_holdings_pages(warehouse, files_among(files, unread))
     stored = portfolio.fund_positions(companies, warehouse.read(POSITIONS))
     book_holdings(warehouse, materialize(refreshed_snapshots(stored, fresh, ACCOUNT_DAY)))
+    warehouse.append(READ_FUND_PAGES, unread)

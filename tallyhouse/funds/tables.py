@@ -8,6 +8,12 @@ BOND_YIELDS = Table("bond_yields", key=("yield_date", "market"), dated_by="yield
 # The ids of the files that a load has finished with.
 READ_PRICE_FILES = Table("read_price_files")
 READ_YIELD_FILES = Table("read_yield_files")
+READ_NOTICE_FILES = Table("read_notice_files")
+# The holdings pages that have been offered to each fund.
+READ_FUND_PAGES = Table("read_fund_pages")
+
+# The notice whose values each quote carries.
+STANDING_NOTICES = Table("standing_nav_notices", key=("symbol", "quote_date"), dated_by="quote_date")
 
 # Each fund's own price plan, and the daily prices that follow from it.
 PRICE_PLANS = Table("price_plans", key=("symbol",))

@@ -4,16 +4,18 @@ from statistics import mean
 
 import pytest
 
+from tallyhouse.brokerage import positions
 from tallyhouse.definitions import sql_definition
-from tallyhouse.funds import bonds, jobs, quotes
+from tallyhouse.funds import bonds, jobs, loading, quotes
+from tallyhouse.funds.tables import FUND_HOLDINGS
 from tallyhouse.plans.funds import fund_daily_run
 from tallyhouse.sources.landed import quarantine
-from tallyhouse.sources.tables import FUND_QUOTES
+from tallyhouse.sources.tables import FUND_QUOTES, LANDED_FILES
 from tallyhouse.sources.warehouse import Warehouse
 from tests.by_hand import feeds as by_hand
 from tests.by_hand.basics import TODAY, grouped
 from tests.rows import at, day, landed, page, position, quote, record, sheet
-from tests.support import assert_same_rows, duck, load, tuples
+from tests.support import assert_same_rows, duck, load, rows_ever_written, tuples
 
 
 def price_history(days, received_at, nav="1,234"):
@@ -25,6 +27,27 @@ def fund(**settings):
     return {"symbol": "F", "kind": "fund", "account": "7002f"} | settings
 
 
+def notice(jalali_day, nav, received_at):
+    return landed("nav_notice", f"{jalali_day}\n{nav}\n1\n", "F", received_at)
+
+
+@pytest.fixture
+def files_given_to(monkeypatch):
+    """Watch a parser, and list the ids of the files that each call gets."""
+
+    def watch(module, name):
+        calls, parse = [], getattr(module, name)
+
+        def noting_parse(files):
+            calls.append([file_id for (file_id,) in tuples(files.select("file_id"))])
+            return parse(files)
+
+        monkeypatch.setattr(module, name, noting_parse)
+        return calls
+
+    return watch
+
+
 class TestOnTheSampleTables:
     def test_price_append(self, spark, data_dir):
         expected = by_hand.appended_quotes(load(data_dir, "landed_files"), load(data_dir, "fund_quotes"))
@@ -157,6 +180,50 @@ def test_an_evening_run_parses_no_price_or_yield_file_of_an_earlier_day(spark, m
     assert parsed == [at(5), at(5), at(6), at(6)] and tuples(funds.select("quote_days")) == [(2,)]
 
 
+def test_a_notice_is_parsed_once_waits_for_its_quote_and_never_undoes_a_later_one(
+    spark, make_data, warehouse_dir, files_given_to
+):
+    def merge(stored, files):
+        merged = jobs.fund_nav_merge(spark, make_data(fund_quotes=stored, landed_files=files), warehouse_dir)
+        return tuples(merged.select("quote_date", "nav_statistical", "updated"))
+
+    stored = [quote(0, 100), quote(4, 100), quote(5, 100)]
+    files = [notice("1403/01/12", 10, at(0)), notice("1403/01/17", 20, at(5, 20)), notice("1403/01/18", 30, at(6))]
+    first = [(day(0), 10, True), (day(4), None, False), (day(5), 20, True)]
+    assert merge(stored, files) == first
+
+    parsed, held_up = files_given_to(quotes, "nav_notices"), notice("1403/01/17", 19, at(5, 19))
+    assert merge([*stored, quote(6, 100)], [*files, held_up]) == [*first, (day(6), 30, True)]
+    assert parsed == [[held_up["file_id"]]]
+    assert rows_ever_written(warehouse_dir, "fund_quotes/rows") == 3
+    assert rows_ever_written(warehouse_dir, "fund_quotes/kept") == 1
+    assert Warehouse(spark, "unused", warehouse_dir).read(quarantine("nav_notice")).isEmpty()
+
+
+@pytest.mark.parametrize("table", ["standing_nav_notices", "quarantine_nav_notice", "read_notice_files"])
+def test_a_stopped_merge_loses_and_doubles_no_notice(spark, make_data, warehouse_dir, stop_before_commit, table):
+    files = [notice("1403/01/17", 20, at(5)), notice("1403/01/18", 30, at(6))]
+    data = make_data(fund_quotes=[quote(5, 100)], landed_files=files)
+    stop_before_commit(table)
+    with pytest.raises(InterruptedError):
+        jobs.fund_nav_merge(spark, data, warehouse_dir)
+    assert tuples(jobs.fund_nav_merge(spark, data, warehouse_dir)) == [("F", day(5), 20, 1, True)]
+    set_aside = Warehouse(spark, data, warehouse_dir).read(quarantine("nav_notice"))
+    assert tuples(set_aside.select("quote_date", "problem")) == [(day(6), "no_such_quote")]
+
+
+def test_a_holdings_page_is_parsed_again_only_for_a_fund_that_is_new_to_its_account(
+    spark, make_data, warehouse_dir, files_given_to
+):
+    assets = landed("feed_assets", page(record("Asset", Symbol="C1", Volume=1, VolumeInPrice=77)), "7002f")
+    parsed = files_given_to(positions, "asset_records")
+    for funds in ([fund()], [fund()], [fund(), fund(symbol="G")]):
+        warehouse = Warehouse(spark, make_data(companies=funds, landed_files=[assets]), warehouse_dir)
+        loading.book_landed_holdings(warehouse, warehouse.read(LANDED_FILES))
+    assert parsed == [[assets["file_id"]], [], [assets["file_id"]]]
+    assert tuples(warehouse.read(FUND_HOLDINGS).select("fund", "market_value")) == [("F", 77), ("G", 77)]
+
+
 def test_a_valuation_bridges_gaps_and_takes_no_purchase_for_a_return(spark, make_data):
     closes = {(2, "A"): 10, (3, "A"): 0, (4, "A"): 15, (5, "A"): 30, (3, "كي"): 4}
     sheets = [row for on in range(1, 6) for row in sheet(on, {"A": "a", "كي": "b"})]
