@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stored: bool = False) -> DataFrame:
     """Label the ends of undirected (``node``, ``neighbour``) edges, numbers or texts, with a node of their component.
 
     Returns ``node`` and ``component``; a node that is linked only to itself has no row. Each pass merges every node
     into the one with the lowest hash that it reaches within any one batch of edges, until no edge is left. A new hash
     shrinks the graph by a constant factor whatever its shape, so long chains need logarithmically many passes. Each
     hash serves two passes, as the second then finishes every star.
+
+    Edges that are ``stored``, or follow cheaply from stored rows, are read where they lie and not written again.
     """
     merges = []
-    edges = _simplified(edges)
+    edges = _without_loops(edges) if stored else _simplified(edges)
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges) // 2))
         merges.append(leaders)
@@ -35,9 +37,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return materialize(labels) if merges else labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _without_loops(edges: DataFrame) -> DataFrame:
     ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
+    return edges.where(F.col("node") != F.col("neighbour")).select(*ends)
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    return materialize(_without_loops(edges).distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -98,7 +98,7 @@ def _in_lanes(requests: DataFrame, book: str) -> DataFrame:
     """Cells are known by a hash here. A collision only joins two lanes, which changes no outcome."""
     anchored = requests.withColumn("node", F.xxhash64(book, F.col("cells")[0]))
     ties = anchored.select("node", F.explode(F.transform("cells", lambda name: F.xxhash64(book, name))))
-    components = connected_components(ties.toDF("node", "neighbour"))
+    components = connected_components(ties.toDF("node", "neighbour"), stored=True)
     return lookup(anchored, components, "node").withColumn("lane", F.coalesce("component", "node"))
 
 

@@ -159,6 +159,14 @@ def test_a_chain_over_many_batches_takes_few_passes(spark, written_plans):
     assert sum("MapInArrow" in plan for plan in written_plans) <= 8
 
 
+def test_stored_edges_are_not_written_again_and_give_the_same_components(spark, written_plans):
+    edges = [(1, 2), (2, 1), (2, 3), (4, 4), (5, None), (6, 7), (6, 7)]
+    labels = connected_components(spark.createDataFrame(edges, "node int, neighbour int").coalesce(1), stored=True)
+    assert "MapInArrow" in written_plans[0] and len(written_plans) == 2
+    members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
+    assert tuples(members) == [([1, 2, 3],), ([6, 7],)]
+
+
 def test_short_givers_do_not_share_a_lane_for_paying_the_same_taker(spark, monkeypatch):
     lanes, decide_wave = [], replay._decide_wave
 
