@@ -14,30 +14,34 @@ LEADING_AXES = 16
 PATCH_ROWS = 512
 # Bounds are taken in single precision, whose rounding stays far below this.
 SLACK = 1e-3
+# Half precision rounds by this fraction at most, so a product of two ``packed_heads`` errs by under four times that.
+HALF_ROUNDING = 2.0**-11
 
 
-class Block:
-    """Vectors of one size, finite and not zero, prepared for comparison along orthonormal ``axes`` (as columns)."""
+class Bounds:
+    """Upper bounds on the cosines of unit vectors, from any number of their leading coordinates."""
 
-    def __init__(self, vectors: np.ndarray, axes: np.ndarray):
-        self.vectors = _rescaled(vectors)
-        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        turned = along(axes, self.vectors)
+    def __init__(self, turned: np.ndarray):
         self.as_rows, self.as_columns = [], []
-        start, stop, rest = 0, LEADING_AXES, np.ones(len(vectors))
+        start, stop, rest = 0, LEADING_AXES, np.ones(len(turned))
         while start < turned.shape[1]:
             # The product of two such rows adds a stage's coordinates, and trades the old bound on the rest for the new.
-            coordinates, earlier_rest = turned[:, start:stop], rest
+            coordinates, earlier_rest = turned[:, start:stop].astype(np.float64, copy=False), rest
             rest = np.sqrt(np.maximum(rest**2 - np.einsum("ij,ij->i", coordinates, coordinates), 0))
             self.as_rows.append(np.column_stack([coordinates, rest, earlier_rest]).astype(np.float32))
             self.as_columns.append(np.column_stack([coordinates, rest, -earlier_rest]).astype(np.float32))
             start, stop = stop, 2 * stop
 
     def hopeful(self, rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Those of two sets of vectors that no bound keeps from reaching the threshold with one of the other set."""
+        """Those of two sets of vectors that no bound keeps from reaching the threshold with one of the other set.
+
+        The sets are disjoint or the same, and no vector is its own partner.
+        """
         least, bound_less_one = threshold - 1 - SLACK, None
         for left, right in zip(self.as_rows, self.as_columns):
             step = left[rows] @ right[columns].T
+            if bound_less_one is None and rows[0] == columns[0]:
+                np.fill_diagonal(step, -np.inf)
             bound_less_one = step if bound_less_one is None else bound_less_one + step
             is_open = bound_less_one.max(axis=1) >= least
             if not is_open.any():
@@ -47,19 +51,41 @@ class Block:
             columns, bound_less_one = columns[is_open], bound_less_one[:, is_open]
         return rows, columns
 
+
+class Block(Bounds):
+    """Vectors of one size, finite and not zero, prepared for comparison along orthonormal ``axes`` (as columns)."""
+
+    def __init__(self, vectors: np.ndarray, axes: np.ndarray):
+        self.vectors = _rescaled(vectors)
+        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
+        super().__init__(along(axes, self.vectors))
+
     def links(self, ours: range, theirs: range, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Patches of rows, columns and whether they are linked, that hold each link to a later vector once.
 
         The cosines that decide are those of the given vectors, in double precision.
         """
-        for row in ours[::PATCH_ROWS]:
-            for column in range(max(theirs.start, row), theirs.stop, PATCH_ROWS):
-                patch = (np.arange(at, min(at + PATCH_ROWS, of.stop)) for at, of in ((row, ours), (column, theirs)))
-                rows, columns = self.hopeful(*patch, threshold)
-                if len(rows):
-                    products = self.vectors[rows] @ self.vectors[columns].T
-                    cosines = products / np.sqrt(np.outer(self.squares[rows], self.squares[columns]))
-                    yield rows, columns, (cosines >= threshold) & (rows[:, None] < columns)
+        for patch in _patches(ours, theirs):
+            rows, columns = self.hopeful(*patch, threshold)
+            if len(rows):
+                products = self.vectors[rows] @ self.vectors[columns].T
+                cosines = products / np.sqrt(np.outer(self.squares[rows], self.squares[columns]))
+                yield rows, columns, (cosines >= threshold) & (rows[:, None] < columns)
+
+
+def packed_heads(coordinates: np.ndarray) -> list[bytes]:
+    """Leading coordinates in half precision. They are rounded towards zero, so no suffix norm is ever too small."""
+    return [head.tobytes() for head in (coordinates * (1 - HALF_ROUNDING)).astype(np.float16)]
+
+
+def may_link(heads: list[bytes], ours: range, theirs: range, threshold: float) -> np.ndarray:
+    """Whether each of some ``packed_heads`` leaves its vector a chance of a link with one of the other range."""
+    bounds = Bounds(np.frombuffer(b"".join(heads), np.float16).reshape(len(heads), -1))
+    has_chance = np.zeros(len(heads), bool)
+    for rows, columns in _patches(ours, theirs):
+        if not (has_chance[rows].all() and has_chance[columns].all()):
+            has_chance[np.concatenate(bounds.hopeful(rows, columns, threshold - 4 * HALF_ROUNDING))] = True
+    return has_chance
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -73,6 +99,14 @@ def along(axes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return unit_rows(vectors)[:, : len(axes)] @ axes[: vectors.shape[1]]
 
 
+def _patches(ours: range, theirs: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Squares of rows and columns that cover every pair of one of ours and a later one of theirs."""
+    for row in ours[::PATCH_ROWS]:
+        rows = np.arange(row, min(row + PATCH_ROWS, ours.stop))
+        for column in range(max(theirs.start, row), theirs.stop, PATCH_ROWS):
+            yield rows, np.arange(column, min(column + PATCH_ROWS, theirs.stop))
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector times a power of two, which rounds nothing and keeps its squares from overflowing or vanishing."""
     vectors = vectors.astype(np.float64)

@@ -3,9 +3,11 @@
 1. Exact copies become one node with a weight, and the principal axes are found from the moments of all nodes.
 2. Nodes are sorted along the first axis into blocks of equal size. Linked unit vectors lie within sqrt(2 - 2 cos) of
    each other along any axis, so a block forms tiles only with the band of blocks within that distance.
-3. A task compares one tile by ``cosine.Block``. It returns one row for each linked node, with the weight of its
+3. The tiles get only each node's *head*: its leading coordinates in half precision. Bounds from these stop nearly all
+   unrelated nodes, and only the others are sent to the tile whole.
+4. A task compares one tile by ``cosine.Block``. It returns one row for each linked node, with the weight of its
    partners and one node that stands for all that it reaches there, however many links the tile has.
-4. The weights are summed, and the connected components of those stand-ins are the classes.
+5. The weights are summed, and the connected components of those stand-ins are the classes.
 
 No link is lost. The price is that vectors without a dominant direction leave a wide band, whose tiles grow with the
 square of the number of blocks.
@@ -13,6 +15,7 @@ square of the number of blocks.
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +24,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import or_zero, quotient
-from tallyhouse.llm.cosine import SLACK, Block, along, unit_rows
+from tallyhouse.llm.cosine import LEADING_AXES, SLACK, Block, along, may_link, packed_heads, unit_rows
 from tallyhouse.operators.components import connected_components, lowest_reached
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.sources.scratch import materialize
 
 THRESHOLD = 0.95
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 65_536
 # A block of long vectors has fewer rows, so that it holds no more than 32 MB of doubles.
 BLOCK_VALUES = 1 << 22
 # Later components are not turned but stay in the suffix norms, which bounds the broadcast axes by 8 MB.
 TURNED_COMPONENTS = 1024
+# The heads of unrelated vectors should lie this many times as far apart, squared, as linked vectors can.
+HEAD_MARGIN = 8
 TILE = ("size", "low_block", "high_block")
 
 
+class Spectrum(NamedTuple):
+    """Orthonormal ``axes`` as columns, and the mean ``shares`` of a unit vector's squared length along each."""
+
+    axes: np.ndarray
+    shares: np.ndarray
+
+    def head_size(self, threshold: float) -> int:
+        """How many axes tell unrelated vectors apart. The first does not count, as all may agree along it."""
+        further = np.searchsorted(np.cumsum(self.shares[1:]), HEAD_MARGIN * (1 - threshold)) + 1
+        return min(max(1 + int(further), LEADING_AXES), len(self.shares))
+
+
 def similar_vector_classes(
-    vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int = BLOCK_ROWS, column: str = "embedding"
+    vectors: DataFrame, threshold: float = THRESHOLD, block_rows: int | None = None, column: str = "embedding"
 ) -> DataFrame:
     """One row for each row given: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -46,7 +63,10 @@ def similar_vector_classes(
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, nor do vectors of
     different sizes. A repeated row is a copy like any other. A null id names a class only if it has no other. Other
-    columns are ignored, no rows give no rows, and results do not depend on ``block_rows``.
+    columns are ignored and no rows give no rows.
+
+    Results do not depend on ``block_rows``. By default blocks are as large as leaves every core a tile, up to
+    ``BLOCK_ROWS``.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine lies between -1 and 1")
@@ -56,11 +76,8 @@ def similar_vector_classes(
     counted = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(counted.select(F.monotonically_increasing_id().alias("node"), _digest(), "*"))
 
-    axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(nodes.select("vector")))
-    found = materialize(_compare(_tiles(nodes, axes, threshold, block_rows), axes, threshold))
-    axes.destroy()
-
-    labels = connected_components(found.select("node", "neighbour"))
+    found = _linked_nodes(nodes, threshold, block_rows)
+    labels = connected_components(found.select("node", "neighbour"), stored=True)
     names = nodes.join(labels, "node").groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = (
         nodes.join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
@@ -76,12 +93,13 @@ def similar_vector_classes(
     )
 
 
-def principal_axes(rows: DataFrame) -> np.ndarray:
-    """As columns, the axes along which the directions of all ``vector``s have most of their length, in falling order.
+def principal_axes(rows: DataFrame) -> Spectrum:
+    """The axes along which the directions of all ``vector``s have most of their length, in falling order.
 
     The moments are not centred, because only a turn about the origin keeps cosines.
     """
-    width = min(rows.agg(F.max(F.size("vector"))).first()[0] or 1, TURNED_COMPONENTS)
+    count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = min(longest or 1, TURNED_COMPONENTS)
 
     def moments_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, width))
@@ -95,7 +113,8 @@ def principal_axes(rows: DataFrame) -> np.ndarray:
     partial_sums = rows.mapInArrow(moments_of_partition, "cell long, moment double")
     totals = partial_sums.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow()
     moments = np.bincount(totals["cell"].to_numpy(), totals["moment"].to_numpy(), width * width)
-    return np.linalg.eigh(moments.reshape(width, width)).eigenvectors[:, ::-1].copy()
+    shares, axes = np.linalg.eigh(moments.reshape(width, width) / max(count, 1))
+    return Spectrum(axes[:, ::-1].copy(), shares[::-1])
 
 
 def _digest() -> Column:
@@ -110,28 +129,45 @@ def _by_size(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield sizes == size, vectors.filter(sizes == size).flatten().to_numpy().reshape(-1, size)
 
 
-def _tiles(nodes: DataFrame, axes: Broadcast, threshold: float, block_rows: int) -> DataFrame:
-    """Every node once for each tile of its ``block``, partitioned by tile."""
-
-    def first_coordinates(vectors: pa.Array) -> pa.Array:
-        coordinates = np.zeros(len(vectors))
-        for has_size, matrix in _by_size(vectors):
-            coordinates[has_size] = along(axes.value[:, 0], matrix)
-        return pa.array(coordinates)
-
-    lead = F.arrow_udf(first_coordinates, "double")("vector").alias("lead")
-    placed = nodes.select("node", "copies", "vector", F.size("vector").alias("size"), lead)
-    capacity = F.least(F.lit(block_rows), F.ceil(BLOCK_VALUES / F.col("size")))
-    blocked = number_rows(placed, ["size"], ["lead", "node"], "place")
-    blocked = blocked.withColumn("block", quotient(F.col("place") - 1, capacity))
+def _linked_nodes(nodes: DataFrame, threshold: float, block_rows: int | None) -> DataFrame:
+    """What ``_compare`` finds in all tiles."""
+    context, spectrum = nodes.sparkSession.sparkContext, principal_axes(nodes.select("vector"))
+    axes, cores = context.broadcast(spectrum.axes), context.defaultParallelism
+    block_rows = block_rows or min(nodes.count() // math.ceil(math.sqrt(2 * cores)) + 1, BLOCK_ROWS)
+    capacity = F.least(F.lit(block_rows), F.ceil(BLOCK_VALUES / F.greatest("size", F.lit(len(spectrum.axes)))))
+    heads = number_rows(_heads(nodes, axes, spectrum.head_size(threshold)), ["size"], ["lead", "node"], "place")
+    blocked = heads.withColumn("block", quotient(F.col("place") - 1, capacity))
     bands = materialize(_bands(blocked, math.sqrt(2 - 2 * threshold) + SLACK))
-    copied = lookup(blocked, bands, ["size", "block"], "inner").select(
-        "node", "copies", "vector", "size", "block", F.explode(F.sequence("first", "last")).alias("partner")
-    )
-    tiles = copied.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+
     # A tile is far more work than its bytes suggest, so adaptive execution must not pack them together.
     n_tiles = bands.agg(F.sum(F.col("last") - F.col("block") + 1)).first()[0] or 1
-    return tiles.repartition(min(2 * n_tiles, 16 * nodes.sparkSession.sparkContext.defaultParallelism), *TILE)
+    n_tasks = min(2 * n_tiles, 16 * cores)
+    hopeful = materialize(_screen(_tiles(blocked, bands).repartition(n_tasks, *TILE), threshold))
+    whole = hopeful.join(nodes.select("node", "copies", "vector"), "node")
+    found = materialize(_compare(whole.repartition(n_tasks, *TILE), axes, threshold))
+    axes.destroy()
+    return found
+
+
+def _heads(nodes: DataFrame, axes: Broadcast, head_size: int) -> DataFrame:
+    """Each node's ``size``, its first coordinate as ``lead``, and its ``head``."""
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for has_size, matrix in _by_size(batch["vector"]):
+                leading, own = along(axes.value[:, :head_size], matrix), batch.select(["node", "size"]).filter(has_size)
+                yield own.append_column("lead", leading[:, 0]).append_column("head", pa.array(packed_heads(leading)))
+
+    sized = nodes.select("node", F.size("vector").alias("size"), "vector")
+    return sized.mapInArrow(heads, "node long, size int, lead double, head binary")
+
+
+def _tiles(blocked: DataFrame, bands: DataFrame) -> DataFrame:
+    """Every head once for each tile of its ``block``."""
+    partners = F.explode(F.sequence("first", "last"))
+    ends = F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")
+    copied = lookup(blocked, bands, ["size", "block"], "inner").withColumn("partner", partners)
+    return copied.select("node", "head", "block", "size", *ends)
 
 
 def _bands(blocked: DataFrame, reach: float) -> DataFrame:
@@ -147,14 +183,30 @@ def _bands(blocked: DataFrame, reach: float) -> DataFrame:
     return counted.groupBy("size", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
+def _sides(tile: pa.Table) -> tuple[pa.Table, range, range]:
+    """A tile in a fixed order, and the rows of its two blocks, which may be the same."""
+    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
+    blocks = tile["block"].to_numpy()
+    return tile, range(blocks.searchsorted(blocks[0], "right")), range(blocks.searchsorted(blocks[-1]), len(tile))
+
+
+def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Each tile's nodes whose heads do not rule a link out."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        tile, ours, theirs = _sides(tile)
+        return tile.filter(may_link(tile["head"].to_pylist(), ours, theirs, threshold)).drop_columns("head")
+
+    return tiles.groupBy(*TILE).applyInArrow(screen, tiles.drop("head").schema)
+
+
 def _compare(tiles: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:
     """For each tile's linked nodes, the copies of their ``partners`` and the first ``neighbour`` that they reach."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        tile, ours, theirs = _sides(tile)
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         ((_, matrix),) = _by_size(tile["vector"].combine_chunks())
-        ours, theirs = range(blocks.searchsorted(blocks[0], "right")), range(blocks.searchsorted(blocks[-1]), len(tile))
         partners, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for rows, columns, is_link in Block(matrix, axes.value).links(ours, theirs, threshold):
             partners[rows] += is_link @ copies[columns]

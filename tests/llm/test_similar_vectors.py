@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import jobs, similar_vectors
-from tallyhouse.llm.cosine import Block
-from tallyhouse.llm.similar_vectors import TILE, principal_axes, similar_vector_classes
+from tallyhouse.llm.cosine import Block, may_link, packed_heads, unit_rows
+from tallyhouse.llm.similar_vectors import TILE, Spectrum, principal_axes, similar_vector_classes
 from tests.llm.corpus import by_definition
 from tests.support import assert_same_rows, tuples
 
@@ -64,11 +64,44 @@ def test_the_leading_axes_rule_out_nearly_all_unrelated_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(400, 128)) * np.geomspace(0.001, 1, 128)
     vectors[399] = vectors[7] * 1.5
-    block = Block(vectors, principal_axes(table(spark, vectors).selectExpr("embedding AS vector")))
+    block = Block(vectors, principal_axes(table(spark, vectors).selectExpr("embedding AS vector")).axes)
     block.as_rows = block.as_rows[:1]
     assert [side.tolist() for side in block.hopeful(np.arange(200), np.arange(200, 400), 0.95)] == [[7], [399]]
 
 
+def test_only_vectors_with_a_chance_of_a_link_travel_whole(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(3000, 64))
+    vectors[-10:] = vectors[:10] + vectors[10:20] / 10
+    sent, compare = [], similar_vectors._compare
+
+    def noting_compare(tiles, *settings):
+        sent.append(tiles.count())
+        return compare(tiles, *settings)
+
+    monkeypatch.setattr(similar_vectors, "_compare", noting_compare)
+    assert tuples(similar_vector_classes(table(spark, vectors), block_rows=300)) == by_hand(vectors, 0.95)
+    assert 20 <= sent[0] < 30
+
+
+@pytest.mark.parametrize("threshold", [-1.0, 0.5, 0.95, 0.9999, 1.0])
+@pytest.mark.parametrize("head_size, tail_scale", [(1, 1.0), (24, 1.0), (24, 0.01), (24, 0.0), (64, 1.0)])
+def test_rounded_heads_let_no_pair_go_that_lies_exactly_at_the_threshold(threshold, head_size, tail_scale):
+    rng = np.random.default_rng(head_size)
+    scales = np.where(np.arange(64) < head_size, 1, tail_scale)
+    ones = unit_rows(rng.normal(size=(400, 64)) * scales)
+    aside = rng.normal(size=(400, 64)) * np.where(np.arange(400)[:, None] % 2, scales, 1)
+    aside = unit_rows(aside - ones * (aside * ones).sum(axis=1, keepdims=True))
+    others = threshold * ones + math.sqrt(1 - threshold**2) * aside
+    for pair in np.stack([ones, others], axis=1):
+        assert may_link(packed_heads(pair[:, :head_size]), range(2), range(2), threshold).all()
+
+
+def test_heads_are_longer_for_flatter_spectra_and_lower_thresholds():
+    flat, steep = np.full(256, 1 / 256), 0.1 * 0.9 ** np.arange(256)
+    cases = [(steep, 0.95), (flat, 0.99), (flat, 0.95), (flat, 0.5)]
+    assert [Spectrum(np.eye(256), shares).head_size(threshold) for shares, threshold in cases] == [16, 22, 104, 256]
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, None, [], [0.0, 0.0], [0.0, -0.0], [3.0, None, 4.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     long = [0.0] * 1500 + [1.0]
