@@ -4,7 +4,7 @@
 2. Nodes are sorted along the first axis into blocks of equal size. Linked unit vectors lie within sqrt(2 - 2 cos) of
    each other along any axis, so a block forms tiles only with the band of blocks within that distance.
 3. The tiles get only each node's *head*: its leading coordinates in half precision. Bounds from these stop nearly all
-   unrelated nodes, and only the others are sent to the tile whole.
+   unrelated nodes, and only the others are sent to the tile whole. A tile that holds many of those is split.
 4. A task compares one tile by ``cosine.Block``. It returns one row for each linked node, with the weight of its
    partners and one node that stands for all that it reaches there, however many links the tile has.
 5. The weights are summed, and the connected components of those stand-ins are the classes.
@@ -39,6 +39,7 @@ TURNED_COMPONENTS = 1024
 # The heads of unrelated vectors should lie this many times as far apart, squared, as linked vectors can.
 HEAD_MARGIN = 8
 TILE = ("size", "low_block", "high_block")
+SCREENED = "node long, block long, size int, low_block long, high_block long, rank long, opposite long"
 
 
 class Spectrum(NamedTuple):
@@ -133,7 +134,8 @@ def _linked_nodes(nodes: DataFrame, threshold: float, block_rows: int | None) ->
     """What ``_compare`` finds in all tiles."""
     context, spectrum = nodes.sparkSession.sparkContext, principal_axes(nodes.select("vector"))
     axes, cores = context.broadcast(spectrum.axes), context.defaultParallelism
-    block_rows = block_rows or min(nodes.count() // math.ceil(math.sqrt(2 * cores)) + 1, BLOCK_ROWS)
+    enough_blocks = math.ceil(math.sqrt(2 * cores))
+    block_rows = block_rows or min(nodes.count() // enough_blocks + 1, BLOCK_ROWS)
     capacity = F.least(F.lit(block_rows), F.ceil(BLOCK_VALUES / F.greatest("size", F.lit(len(spectrum.axes)))))
     heads = number_rows(_heads(nodes, axes, spectrum.head_size(threshold)), ["size"], ["lead", "node"], "place")
     blocked = heads.withColumn("block", quotient(F.col("place") - 1, capacity))
@@ -142,9 +144,10 @@ def _linked_nodes(nodes: DataFrame, threshold: float, block_rows: int | None) ->
     # A tile is far more work than its bytes suggest, so adaptive execution must not pack them together.
     n_tiles = bands.agg(F.sum(F.col("last") - F.col("block") + 1)).first()[0] or 1
     n_tasks = min(2 * n_tiles, 16 * cores)
-    hopeful = materialize(_screen(_tiles(blocked, bands).repartition(n_tasks, *TILE), threshold))
-    whole = hopeful.join(nodes.select("node", "copies", "vector"), "node")
-    found = materialize(_compare(whole.repartition(n_tasks, *TILE), axes, threshold))
+    tiles = _tiles(lookup(blocked, bands, ["size", "block"], "inner"), "head")
+    hopeful = materialize(_screen(tiles.repartition(n_tasks, *TILE), threshold))
+    whole = _tiles(_in_smaller_blocks(hopeful, enough_blocks).join(nodes, "node"), "copies", "vector")
+    found = materialize(_compare(whole.repartition(n_tasks + 2 * cores, *TILE), axes, threshold))
     axes.destroy()
     return found
 
@@ -162,12 +165,11 @@ def _heads(nodes: DataFrame, axes: Broadcast, head_size: int) -> DataFrame:
     return sized.mapInArrow(heads, "node long, size int, lead double, head binary")
 
 
-def _tiles(blocked: DataFrame, bands: DataFrame) -> DataFrame:
-    """Every head once for each tile of its ``block``."""
-    partners = F.explode(F.sequence("first", "last"))
+def _tiles(nodes: DataFrame, *columns: str) -> DataFrame:
+    """Every node with some columns, once for each tile that its ``block`` forms with a band of blocks."""
+    copied = nodes.withColumn("partner", F.explode(F.sequence("first", "last")))
     ends = F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")
-    copied = lookup(blocked, bands, ["size", "block"], "inner").withColumn("partner", partners)
-    return copied.select("node", "head", "block", "size", *ends)
+    return copied.select("node", *columns, "block", "size", *ends)
 
 
 def _bands(blocked: DataFrame, reach: float) -> DataFrame:
@@ -191,13 +193,29 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, range, range]:
 
 
 def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Each tile's nodes whose heads do not rule a link out."""
+    """The nodes whose heads allow a link in a tile, with their ``rank`` on their side and how many lie ``opposite``."""
 
     def screen(tile: pa.Table) -> pa.Table:
         tile, ours, theirs = _sides(tile)
-        return tile.filter(may_link(tile["head"].to_pylist(), ours, theirs, threshold)).drop_columns("head")
-
-    return tiles.groupBy(*TILE).applyInArrow(screen, tiles.drop("head").schema)
+        hopeful = tile.filter(may_link(tile["head"].to_pylist(), ours, theirs, threshold)).drop_columns("head")
+        sides = np.unique_all(hopeful["block"].to_numpy())
+        ranked = hopeful.append_column("rank", pa.array(np.arange(len(hopeful)) - sides.indices[sides.inverse_indices]))
+        return ranked.append_column("opposite", pa.array(sides.counts[::-1][sides.inverse_indices]))
+
+    return tiles.groupBy(*TILE).applyInArrow(screen, SCREENED)
+
+
+def _in_smaller_blocks(hopeful: DataFrame, n_parts: int) -> DataFrame:
+    """Cut each side of a tile into blocks of at most one of ``n_parts`` of all rows, with the band opposite each."""
+    part_rows = F.lit(hopeful.count() // n_parts + 1)
+    first = (F.col("low_block") + F.col("high_block") - F.col("block")) * n_parts
+    return hopeful.select(
+        "node",
+        "size",
+        (F.col("block") * n_parts + quotient("rank", part_rows)).alias("block"),
+        first.alias("first"),
+        (first + quotient(F.col("opposite") - 1, part_rows)).alias("last"),
+    )
 
 
 def _compare(tiles: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:

@@ -53,6 +53,13 @@ def test_a_crowd_of_near_copies_is_counted_without_listing_its_pairs(spark, comp
     assert compared == [6, 3 * 1800]
 
 
+@pytest.mark.parametrize("block_rows, n_screened", [(5000, 1), (1500, 3)])
+def test_a_tile_that_holds_a_whole_crowd_is_split(spark, compared, block_rows, n_screened):
+    vectors = 1 + np.random.default_rng(0).normal(size=(1800, 20)) / 4
+    assert tuples(similar_vector_classes(table(spark, vectors), block_rows=block_rows)) == by_hand(vectors, 0.95)
+    assert compared[0] > n_screened
+
+
 def test_blocks_that_lie_far_apart_form_no_tile(spark, compared):
     angles = np.linspace(0, math.pi, 400)
     vectors = np.column_stack([np.cos(angles), np.sin(angles)])
