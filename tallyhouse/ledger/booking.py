@@ -2,9 +2,11 @@
 
 An *entry* moves a ``quantity`` of a company's shares from ``party`` to ``counterparty`` on the day ``booked_on``. New
 shares have no party, and a correction may have a negative quantity.
+
+A *span* is the snapshots of one month that start from the same stored one. It is known by its ``first_day``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.exact import or_zero
@@ -12,11 +14,13 @@ from tallyhouse.functions.text import or_blank
 from tallyhouse.ledger.holders import HOLDER, SNAPSHOT, newest_dates
 from tallyhouse.ledger.transfers import both_holders
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitions import tasks_for
 from tallyhouse.operators.sessions import every_session
 from tallyhouse.operators.snapshots import first_per_key
 from tallyhouse.sources.scratch import materialize
 
 ENTRY = ["symbol", "party", "counterparty", "booked_on", "quantity"]
+SPAN = ["symbol", "first_day"]
 BOOKING_SCHEMA = "request_id bigint, symbol string, party string, counterparty string, booked_on date, quantity bigint"
 
 
@@ -43,25 +47,34 @@ def booked_snapshots(register: DataFrame, entries: DataFrame) -> DataFrame:
 
     A new day starts from the snapshot before it. Each holder is in it once, with their details, and so is each
     distinct row without a national ID.
+
+    Holders are chosen and joined once per span, and become a row per day only after the last shuffle. The rows come
+    in even ranges of dates, ready to be written.
     """
-    changes = (
-        entries.select("symbol", F.col("booked_on").alias("snapshot_date"), both_holders())
-        .dropna(subset=["national_id"])
-        .groupBy(*HOLDER, "snapshot_date")
-        .agg(F.sum("signed_quantity").alias("moved"))
-        .withColumn("moved", F.sum("moved").over(Window.partitionBy(*HOLDER).orderBy("snapshot_date")))
-    )
-    days = materialize(_affected_days(register, entries))
-    carried = lookup(register.withColumnRenamed("snapshot_date", "base_date"), days, ["symbol", "base_date"], "inner")
+    spans = materialize(_spans(_affected_days(register, entries)))
+    stored = register.withColumnRenamed("snapshot_date", "base_date")
+    carried = lookup(stored, spans.drop("days"), ["symbol", "base_date"], "inner")
     identified = first_per_key(
-        carried.dropna(subset=["national_id"]), [*SNAPSHOT, "national_id"], [F.desc("shares"), "full_name"]
+        carried.dropna(subset=["national_id"]), [*SPAN, "national_id"], [F.desc("shares"), "full_name"]
     )
-    moved = every_session(changes, days.select(*SNAPSHOT), ["national_id"], "snapshot_date")
-    booked = identified.join(moved, [*SNAPSHOT, "national_id"], "full").withColumns(
-        {"shares": or_zero("shares") + or_zero("moved"), "full_name": or_blank("full_name")}
+    moved = every_session(_moves(entries, spans), spans.select(*SPAN), ["national_id"], "first_day")
+    booked = identified.join(moved, [*SPAN, "national_id"], "full").withColumns(
+        {
+            "shares": or_zero("shares") + or_zero("moved"),
+            "full_name": or_blank("full_name"),
+            "to_come": F.when(F.col("is_own_day"), F.col("to_come")),
+        }
+    )
+    rows = booked.unionByName(carried.where(F.col("national_id").isNull()).distinct(), allowMissingColumns=True)
+    rows = materialize(lookup(rows, spans.drop("base_date"), SPAN, "inner"))
+    tasks = tasks_for(rows.sparkSession, rows.agg(F.sum(F.size("days"))).first()[0] or 0)
+    return (
+        rows.repartitionByRange(tasks, "first_day", *HOLDER, "full_name")
+        .select("*", F.posexplode("days").alias("place", "snapshot_date"))
+        .where(F.col("base_date").isNotNull() | (F.col("snapshot_date") >= F.col("first_move")))
+        .withColumn("shares", F.col("shares") - or_zero(F.get("to_come", "place")))
+        .select(*register.columns)
     )
-    anonymous = carried.where(F.col("national_id").isNull()).select(*register.columns).distinct()
-    return booked.select(*register.columns).union(anonymous)
 
 
 def shifted(balances: DataFrame, entries: DataFrame, sign: int = 1) -> DataFrame:
@@ -70,6 +83,43 @@ def shifted(balances: DataFrame, entries: DataFrame, sign: int = 1) -> DataFrame
     return balances.join(net, HOLDER, "left").select(*HOLDER, (F.col("shares") + or_zero("net") * sign).alias("shares"))
 
 
+def _spans(days: DataFrame) -> DataFrame:
+    """The spans of some ``_affected_days``, each with its ``base_date`` and its ``days`` in order."""
+    return (
+        days.groupBy("symbol", "base_date", F.trunc("snapshot_date", "month"))
+        .agg(F.min("snapshot_date").alias("first_day"), F.sort_array(F.collect_list("snapshot_date")).alias("days"))
+        .select(*SPAN, "base_date", "days")
+    )
+
+
+def _moves(entries: DataFrame, spans: DataFrame) -> DataFrame:
+    """What a holder has ``moved`` by the end of each span with entries, and what is ``to_come`` after each day."""
+
+    def after(day: Column) -> Column:
+        later = F.filter("changes", lambda change: change["booked_on"] > day)
+        return F.aggregate(later, F.lit(0).cast("bigint"), lambda total, change: total + change["moved"])
+
+    changes = (
+        entries.select("symbol", "booked_on", both_holders())
+        .dropna(subset=["national_id"])
+        .groupBy(*HOLDER, "booked_on")
+        .agg(F.sum("signed_quantity").alias("moved"))
+    )
+    so_far = Window.partitionBy(*HOLDER).orderBy("first_day")
+    return (
+        lookup(changes, spans.withColumn("booked_on", F.explode("days")), ["symbol", "booked_on"], "inner")
+        .groupBy(*HOLDER, "first_day", "days")
+        .agg(F.sum("moved").alias("moved"), F.collect_list(F.struct("booked_on", "moved")).alias("changes"))
+        .select(
+            *HOLDER,
+            "first_day",
+            F.sum("moved").over(so_far).alias("moved"),
+            F.min(F.array_min("changes.booked_on")).over(so_far).alias("first_move"),
+            F.transform("days", after).alias("to_come"),
+        )
+    )
+
+
 def _affected_days(register: DataFrame, entries: DataFrame) -> DataFrame:
     """Each snapshot to write, with the ``base_date`` of the stored one that it starts from."""
     stored = register.select(*SNAPSHOT, F.col("snapshot_date").alias("base_date"), F.lit(False).alias("is_booked"))

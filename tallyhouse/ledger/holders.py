@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.exact import or_zero, truncated_percent, wide
 from tallyhouse.functions.text import ascii_digits, blank_to_null, fill_template, or_blank, padded_id, persian_number
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.snapshots import first_per_key, latest_snapshot
+from tallyhouse.operators.snapshots import first_per_key
+from tallyhouse.sources.scratch import materialize
 
 HOLDER = ["symbol", "national_id"]
 SNAPSHOT = ["symbol", "snapshot_date"]
@@ -28,8 +29,8 @@ def newest_dates(register: DataFrame) -> DataFrame:
 
 
 def newest_snapshots(register: DataFrame) -> DataFrame:
-    """All rows of each company's own newest snapshot."""
-    return latest_snapshot(register, ["symbol"], "snapshot_date")
+    """All rows of each company's own newest snapshot. Its date is found first, so older ones need not be shuffled."""
+    return lookup(register, materialize(newest_dates(register)), SNAPSHOT, "left_semi").select(*register.columns)
 
 
 def current_holders(register: DataFrame) -> DataFrame:
@@ -127,14 +128,27 @@ def contact_list(register: DataFrame, template: str = NOTICE_TEMPLATE) -> DataFr
     )
 
 
-def sync_identity(private: DataFrame, listed: DataFrame) -> DataFrame:
-    """Every private row with the details of the newest exchange record of its ID, and whether one ``matched``."""
-    keyed = private.withColumn("padded_id", padded_id("national_id"))
-    records = first_per_key(
+def newest_records(listed: DataFrame) -> DataFrame:
+    """The exchange register's newest row for each ``padded_id``, which is all of it that ``sync_identity`` needs."""
+    return first_per_key(
         listed.withColumn("padded_id", padded_id("legal_id")).dropna(subset=["padded_id"]),
         ["padded_id"],
         [F.desc("report_date"), "symbol", "holder"],
-    ).select("padded_id", F.struct(*SYNCED_COLUMNS.values()).alias("record"))
+    ).select("padded_id", "legal_id", "report_date", "symbol", *SYNCED_COLUMNS.values())
+
+
+def unsynced_since(private: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``company`` that ``sync_identity`` would change, with the date ``since`` which it would."""
+    details = F.struct(*SYNCED_COLUMNS)
+    variants = private.groupBy(*HOLDER, *SYNCED_COLUMNS).agg(F.min("snapshot_date").alias("since"))
+    changed = sync_identity(variants.withColumn("before", details), listed).where(details != F.col("before"))
+    return changed.groupBy(F.col("symbol").alias("company")).agg(F.min("since").alias("since"))
+
+
+def sync_identity(private: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every private row with the details of the newest exchange record of its ID, and whether one ``matched``."""
+    keyed = private.withColumn("padded_id", padded_id("national_id"))
+    records = newest_records(listed).select("padded_id", F.struct(*SYNCED_COLUMNS.values()).alias("record"))
     return (
         lookup(keyed, records, "padded_id")
         .withColumns({name: F.coalesce(F.col("record")[source], name) for name, source in SYNCED_COLUMNS.items()})

@@ -33,8 +33,11 @@ def unposted(warehouse: Warehouse, journal: Table) -> DataFrame:
     return warehouse.read(journal, after_version=posted)
 
 
-def post(warehouse: Warehouse, journal: Table, snapshots: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Store ``snapshots(register, rows)`` for the journal's ``unposted`` rows, if it has any."""
+def post(
+    warehouse: Warehouse, journal: Table, snapshots: Callable[[DataFrame, DataFrame], DataFrame], arranged: bool = False
+) -> None:
+    """Store ``snapshots(register, rows)``, ``arranged`` by date or not, for the journal's ``unposted`` rows, if any."""
     if warehouse.exists(journal) and not (rows := unposted(warehouse, journal)).isEmpty():
         label = f"{journal.name}-{warehouse.commits(journal)[-1].version}"
-        warehouse.replace(PRIVATE_REGISTER, snapshots(warehouse.read(PRIVATE_REGISTER), rows), label=label)
+        changed = snapshots(warehouse.read(PRIVATE_REGISTER), rows)
+        warehouse.replace(PRIVATE_REGISTER, changed, label=label, arranged=arranged)

@@ -72,13 +72,13 @@ def publish_transfers(warehouse: Warehouse, opening: DataFrame | None = None) ->
     )
 
 
-def publish_changes(warehouse: Warehouse) -> None:
+def publish_changes(warehouse: Warehouse, opening: DataFrame | None = None) -> None:
     """Store the restated transfer log and daily balances, and the refused changes."""
     log, changes = transfer_log(warehouse), warehouse.read(tables.CHANGE_DECISIONS)
     warehouse.overwrite_all(
         {
             tables.RESTATED_TRANSFERS: log,
-            tables.RESTATED_BALANCES: daily_balances(warehouse, log),
+            tables.RESTATED_BALANCES: daily_balances(warehouse, log, opening),
             tables.REFUSED_CHANGES: refused(changes).drop("seller_shares", "buyer_shares"),
         }
     )
@@ -93,17 +93,34 @@ def book_transfers(warehouse: Warehouse) -> None:
     post_entries(warehouse)
 
 
-def sync_identity(warehouse: Warehouse) -> DataFrame:
-    """Fill the register's personal details from the exchange's, and return its rows with whether they ``matched``."""
-    synced = materialize(holders.sync_identity(warehouse.read(PRIVATE_REGISTER), warehouse.read(SHARE_REGISTER)))
-    warehouse.replace(PRIVATE_REGISTER, synced)
-    return synced
+def exchange_records(warehouse: Warehouse) -> DataFrame:
+    """The newest record of each ID in the exchange's register."""
+    return materialize(holders.newest_records(warehouse.read(SHARE_REGISTER)))
+
+
+def sync_identity(warehouse: Warehouse, records: DataFrame | None = None) -> DataFrame:
+    """Fill the register's personal details from the exchange's, and return its rows with whether they ``matched``.
+
+    A company's snapshots are written again only from the first that changes. A caller that has the
+    ``exchange_records`` can pass them.
+    """
+    register, records = warehouse.read(PRIVATE_REGISTER), records or exchange_records(warehouse)
+    due = materialize(holders.unsynced_since(register, records))
+    if not due.isEmpty():
+        is_earlier = (F.col("snapshot_date") < F.col("since")).eqNullSafe(True)
+        stale = register.join(due, F.col("symbol").eqNullSafe(F.col("company")) & ~is_earlier, "left_semi")
+        warehouse.replace(PRIVATE_REGISTER, holders.sync_identity(stale, records))
+    return holders.sync_identity(warehouse.read(PRIVATE_REGISTER), records)
 
 
 def post_entries(warehouse: Warehouse) -> None:
     """Bring the register up to the stored bookings and closings."""
-    post(warehouse, tables.BOOKINGS, booking.booked_snapshots)
-    post(warehouse, tables.CLOSINGS, lambda register, closed: booking.booked_snapshots(register, _as_entries(closed)))
+
+    def closed_snapshots(register: DataFrame, closings: DataFrame) -> DataFrame:
+        return booking.booked_snapshots(register, _as_entries(closings))
+
+    post(warehouse, tables.BOOKINGS, booking.booked_snapshots, arranged=True)
+    post(warehouse, tables.CLOSINGS, closed_snapshots, arranged=True)
 
 
 def opening_balances(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,15 @@
 """Parallelism for steps that do far more work than the size of their input suggests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_TASK = 500_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all cores. Adaptive execution would pack them into a few tasks, as it sees only their bytes."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that keeps all cores busy and gives none more than about ``ROWS_PER_TASK`` rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))

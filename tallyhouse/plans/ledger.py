@@ -12,7 +12,9 @@ from tallyhouse.ledger import holder_list, holders, issues, shares, tables
 from tallyhouse.ledger.holders import HOLDER
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.stages import Run
-from tallyhouse.sources.tables import PRIVATE_REGISTER, SHARE_REGISTER
+from tallyhouse.session import run_together
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import PRIVATE_REGISTER
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -21,33 +23,39 @@ def ledger_daily_run(
 ) -> DataFrame:
     """Carry all requests through to the register; returns each current holder's shares and where they came from.
 
-    Rights come first, because they go to those who held shares before the day's edits and transfers.
+    Rights come first, because they go to those who held shares before the day's edits and transfers. Personal
+    details are also filled in before the booking, so that the many snapshots which carry them are written only once.
     """
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     run = Run(warehouse, "ledger_daily_run", run_date)
-    run.stages(rights=partial(issues.open_book, warehouse))
+    records, _ = run_together(
+        spark,
+        lambda: shares.exchange_records(warehouse),
+        lambda: run.stages(rights=partial(issues.open_book, warehouse)),
+    )
+    sync_identity = partial(shares.sync_identity, warehouse, records)
     run.stages(holder_edits=partial(shares.edit_holders, warehouse))
-    run.stages(transfers=partial(shares.decide_transfers, warehouse))
+    run.stages(transfers=partial(shares.decide_transfers, warehouse), opening_identity=sync_identity)
     run.stages(changes=partial(shares.decide_changes, warehouse))
     run.stages(booking=partial(shares.book_transfers, warehouse))
     run.stages(closings=partial(issues.close_issues, warehouse, run_date))
+    opening = materialize(shares.opening_balances(warehouse))
     run.stages(
-        identity=partial(shares.sync_identity, warehouse),
-        statements=partial(shares.publish_transfers, warehouse),
-        transfer_log=partial(shares.publish_changes, warehouse),
+        identity=sync_identity,
+        statements=partial(shares.publish_transfers, warehouse, opening),
+        transfer_log=partial(shares.publish_changes, warehouse, opening),
     )
-    return _summary(warehouse)
+    return _summary(warehouse, opening.withColumnRenamed("shares", "opening_shares"), records)
 
 
-def _summary(warehouse: Warehouse) -> DataFrame:
+def _summary(warehouse: Warehouse, opening: DataFrame, records: DataFrame) -> DataFrame:
     listed = holder_list.opening_list(warehouse.read(PRIVATE_REGISTER))
-    opening = shares.opening_balances(warehouse).withColumnRenamed("shares", "opening_shares")
     issued = shares.issued_shares(warehouse).groupBy("symbol", F.col("counterparty").alias("national_id"))
     # The run has tried to close each company's last live issue, so one that is still open has unmatched holders.
     last_state = F.max_by(F.replace("state", F.lit("open"), F.lit("unmatched")), F.struct("issued_at", "issue_id"))
     live = warehouse.read(tables.ISSUES).where(F.col("state") != "withdrawn")
     rows = (
-        holders.sync_identity(listed, warehouse.read(SHARE_REGISTER))
+        holders.sync_identity(listed, records)
         .join(opening, HOLDER)
         .join(issued.agg(F.sum("quantity").alias("exercised")), HOLDER, "left")
     )
