@@ -1,8 +1,10 @@
 """Landing folders as checkpointed sources: each file is opened once, by the first run that finds it."""
 
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import imports
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -24,5 +26,27 @@ def arriving_sheets(warehouse: Warehouse, folder: str, files_per_batch: int = FI
 
 def land_new_files(warehouse: Warehouse, folder: str, table: Table) -> None:
     """Append to a table of landed files those that have arrived in a folder since the last call."""
-    files = imports.landed_files(arriving_files(warehouse.spark), folder)
-    drain(files, warehouse, stream_name(table.name, folder), lambda batch, label: warehouse.append(table, batch, label))
+    name = stream_name(table.name, folder)
+    with _many_files_per_task(warehouse.spark):
+        files = imports.landed_files(arriving_files(warehouse.spark), folder)
+        drain(files, warehouse, name, lambda batch, label: warehouse.append(table, batch, label))
+
+
+@contextmanager
+def _many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """By default Spark starts a task for each path that it lists, and for every 32 files however small they are.
+
+    A reader has no options for this, so the session's settings change while the block runs. They only affect speed.
+    """
+    packed = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    before = {name: spark.conf.get(name) for name in packed}
+    try:
+        for name, value in packed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
