@@ -45,7 +45,7 @@ class Derived:
 
 
 def _broker_daily(stations: DataFrame, trades: DataFrame, aliases: DataFrame) -> DataFrame:
-    return brokers.broker_daily(stations, brokers.station_brokers(trades, aliases))
+    return brokers.broker_daily(stations, materialize(brokers.station_brokers(trades, aliases)))
 
 
 TRADERS = Derived(TRADER_DAILY, (TRADES, SHARE_REGISTER), traders.trader_daily)
@@ -113,10 +113,13 @@ def refresh_dormant(warehouse: Warehouse, rebuild: bool = False) -> None:
 
 
 def refresh_sessions(warehouse: Warehouse, rebuild: bool = False) -> None:
-    """Continue the holder flow, features and forecasts of each changed symbol from its earliest changed day."""
+    """Continue the holder flow, features and forecasts of each changed symbol from its earliest changed day.
+
+    A rebuild starts from the stored ``trader_daily``, which has to be refreshed first.
+    """
     changed, label = _backlog(warehouse, SESSION_CALENDARS, rebuild)
     if changed is None:
-        continuation.rebuild(warehouse, label)
+        continuation.rebuild(warehouse, label, warehouse.read(TRADER_DAILY))
     elif not changed.isEmpty():
         stored = F.lit(continuation.STORED)
         changes = changed.select("symbol", "business_date", stored, stored).toDF(*SESSION, "step", "version")
@@ -145,9 +148,12 @@ def registry_refresh(
     run.stages(
         **refreshing(TRADERS, STATIONS, DATES),
         trading_months=partial(refresh_trading_months, warehouse, rebuild),
+    )
+    run.stages(
+        **refreshing(BROKERS),
         holder_flow=partial(refresh_sessions, warehouse, rebuild),
+        dormant_holders=partial(refresh_dormant, warehouse, rebuild),
     )
-    run.stages(**refreshing(BROKERS), dormant_holders=partial(refresh_dormant, warehouse, rebuild))
     run.stages(dormant_history=partial(keep_dormant_history, warehouse, REPORT_DATES))
     return _summary(warehouse)
 

@@ -26,6 +26,8 @@ from tallyhouse.registry.facts import (
 
 TICKETS_PER_BLOCK = 65_536
 SKETCH_LOG_BUCKETS = 14
+# The side on which a holder enters a symbol, and that on which they leave it.
+MOVES = {"newcomer": "buy", "leaver": "sell"}
 
 
 def with_closing_shares(days: DataFrame, register: DataFrame) -> DataFrame:
@@ -37,8 +39,10 @@ def with_closing_shares(days: DataFrame, register: DataFrame) -> DataFrame:
 def trader_daily(trades: DataFrame, register: DataFrame) -> DataFrame:
     """Each holder's buying and selling per symbol and day, described by their first leg, with their closing shares."""
     details = ["full_name", "issue_place", "station"]
+    # The first leg is found by sorting. Shuffling beforehand spares a second sort, of legs that would hardly combine.
     days = (
         trade_legs(trades, "holder", *details)
+        .repartition(*SESSION, "holder")
         .groupBy(*SESSION, "holder")
         .agg(*side_totals(), F.min(F.struct("side", "ticket", *details)).alias("first_leg"))
     )
@@ -66,8 +70,11 @@ def with_newcomers(days: DataFrame, is_known: Column | None = None) -> DataFrame
 
 def with_roles(days: DataFrame, is_known: Column | None = None) -> DataFrame:
     """``with_newcomers``, is_buyer and is_seller for holder-days that have volumes."""
-    sides = {f"is_{role}": F.col(f"{side}_volume") > 0 for side, role in SIDES.items()}
-    return with_newcomers(days.withColumns(sides), is_known)
+    return with_newcomers(_with_sides(days), is_known)
+
+
+def _with_sides(days: DataFrame) -> DataFrame:
+    return days.withColumns({f"is_{role}": F.col(f"{side}_volume") > 0 for side, role in SIDES.items()})
 
 
 def _is_leaver() -> Column:
@@ -81,28 +88,59 @@ def holder_flow(traders: DataFrame) -> DataFrame:
 
 def flow_totals(roles: DataFrame) -> DataFrame:
     """The ``holder_flow`` of holder-days ``with_roles``."""
-    is_newcomer, is_leaver = F.col("is_newcomer"), _is_leaver()
-    counts = {
+    newcomers, leavers = _movers("newcomer", F.col("is_newcomer")), _movers("leaver", _is_leaver())
+    return _as_flow(roles.groupBy(*SESSION).agg(*named(_turnout() | newcomers | leavers)))
+
+
+def first_days(days: DataFrame) -> DataFrame:
+    """Each holder's earliest day among some holder-days, with that day's buy_volume."""
+    first = {"trade_date": F.min("trade_date"), "buy_volume": F.min_by("buy_volume", "trade_date")}
+    return days.dropna(subset=["trade_date"]).groupBy("symbol", "holder").agg(*named(first))
+
+
+def same_day_flow(days: DataFrame) -> DataFrame:
+    """The part of ``holder_flow`` that no other day bears on, which is all but the newcomers."""
+    roles = _with_sides(days)
+    return _with_movers(roles.groupBy(*SESSION).agg(*named(_turnout())), roles, "leaver", _is_leaver())
+
+
+def completed_flow(same_day: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``holder_flow`` from the ``same_day_flow`` and the holders' ``first_days``."""
+    return _as_flow(_with_movers(same_day, firsts, "newcomer", F.col("buy_volume") > 0))
+
+
+def _turnout() -> dict[str, Column]:
+    return {
         "volume": F.sum("buy_volume"),
         "buyers": F.count_if("is_buyer"),
         "sellers": F.count_if("is_seller"),
         "traders": F.count("*"),
-        "newcomers": F.count_if(is_newcomer),
-        "leavers": F.count_if(is_leaver),
-        "newcomer_volume": sum_if(is_newcomer, "buy_volume"),
-        "leaver_volume": sum_if(is_leaver, "sell_volume"),
     }
-    return (
-        roles.groupBy(*SESSION)
-        .agg(
-            *named(counts),
-            F.try_divide(counts["newcomers"], counts["buyers"]).alias("newcomer_ratio"),
-            F.try_divide(counts["leavers"], counts["sellers"]).alias("leaver_ratio"),
-            F.try_divide(counts["newcomer_volume"], counts["volume"]).alias("newcomer_volume_ratio"),
-            F.try_divide(counts["leaver_volume"], counts["volume"]).alias("leaver_volume_ratio"),
-            F.sort_array(F.collect_list(F.when(is_newcomer, F.col("holder")))).alias("newcomer_codes"),
-            F.sort_array(F.collect_list(F.when(is_leaver, F.col("holder")))).alias("leaver_codes"),
-        )
+
+
+def _movers(move: str, moves: Column) -> dict[str, Column]:
+    return {
+        f"{move}s": F.count_if(moves),
+        f"{move}_volume": sum_if(moves, f"{MOVES[move]}_volume"),
+        f"{move}_codes": F.sort_array(F.collect_list(F.when(moves, F.col("holder")))),
+    }
+
+
+def _with_movers(sessions: DataFrame, days: DataFrame, move: str, moves: Column) -> DataFrame:
+    movers = days.where(moves).groupBy(*SESSION).agg(*named(_movers(move, moves)))
+    joined = sessions.join(movers, list(SESSION), "left").fillna(0, [f"{move}s", f"{move}_volume"])
+    return joined.withColumn(f"{move}_codes", F.coalesce(f"{move}_codes", F.array()))
+
+
+def _as_flow(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *SESSION,
+        *_turnout(),
+        *[f"{move}s" for move in MOVES],
+        *[f"{move}_volume" for move in MOVES],
+        *[F.try_divide(f"{move}s", f"{SIDES[side]}s").alias(f"{move}_ratio") for move, side in MOVES.items()],
+        *[F.try_divide(f"{move}_volume", "volume").alias(f"{move}_volume_ratio") for move in MOVES],
+        *[f"{move}_codes" for move in MOVES],
     )
 
 

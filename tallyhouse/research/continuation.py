@@ -46,13 +46,14 @@ class Restated:
     sessions: DataFrame
 
 
-def rebuild(warehouse: Warehouse, label: str = "") -> None:
-    """Work out and store every symbol's whole history."""
+def rebuild(warehouse: Warehouse, label: str = "", days: DataFrame | None = None) -> None:
+    """Work out and store every symbol's whole history. A caller that has ``trader_daily`` can pass it as ``days``."""
     trades = warehouse.read(TRADES)
-    days = traders.with_closing_shares(holder_days(trades), warehouse.read(SHARE_REGISTER))
-    roles = materialize(traders.with_roles(days))
-    sessions = materialize(_continued(_bars(roles, session_totals(trades))))
-    warehouse.overwrite_all(_as_tables(_first_trades(roles), sessions))
+    days = days or materialize(_closed_days(trades, warehouse.read(SHARE_REGISTER)))
+    firsts = materialize(traders.first_days(days))
+    flow = traders.completed_flow(traders.same_day_flow(days), firsts)
+    sessions = materialize(_continued(_bars(flow, session_totals(trades))))
+    warehouse.overwrite_all(_as_tables(firsts.select(*SESSION, "holder"), sessions))
     calendars = sessions.groupBy("symbol").agg(F.sort_array(F.collect_list("trade_date")).alias("days"))
     warehouse.overwrite(SESSION_CALENDARS, calendars, label)
 
@@ -83,7 +84,7 @@ def restate(
     index = lookup(warehouse.read(FIRST_TRADES), extents.select("symbol", "start"), "symbol", "inner")
     days = flag_matches(days, index.where(F.col("trade_date") < F.col("start")), ["symbol", "holder"], "is_known")
     roles = materialize(traders.with_roles(_apart(days, "step"), F.col("is_known")))
-    bars = _bars(roles, _apart(by_step(session_totals(all_trades)), "step"))
+    bars = _bars(traders.flow_totals(roles), _apart(by_step(session_totals(all_trades)), "step"))
     sessions = _continued(bars.unionByName(_apart(_look_back(warehouse, extents), "step"), allowMissingColumns=True))
     return Restated(extents, _together(_first_trades(roles)), materialize(_together(sessions)))
 
@@ -146,8 +147,12 @@ def _look_back(warehouse: Warehouse, extents: DataFrame) -> DataFrame:
     return bars.select(*SESSION, *BAR, carried, F.explode(F.sequence(F.lit(STORED), "last_step")).alias("step"))
 
 
-def _bars(roles: DataFrame, totals: DataFrame) -> DataFrame:
-    flow = traders.flow_totals(roles)
+def _closed_days(trades: DataFrame, register: DataFrame) -> DataFrame:
+    """Holder-days with their closing shares. The flow needs no values, whose 38-digit sums are costly."""
+    return traders.with_closing_shares(holder_days(trades).drop("buy_value", "sell_value"), register)
+
+
+def _bars(flow: DataFrame, totals: DataFrame) -> DataFrame:
     crowd = flow.select(*SESSION, "sellers", "newcomers", F.struct(*flow.drop(*SESSION).columns).alias("flow"))
     return features.priced_bars(totals, crowd).select(*SESSION, *BAR, "flow")
 

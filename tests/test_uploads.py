@@ -259,6 +259,13 @@ def test_a_correction_refreshes_later_days_even_after_a_stop(spark, make_data, w
     assert ("Renamed",) in tuples(warehouse.read(BROKER_DAILY).select("broker"))
 
 
+def test_a_first_refresh_joins_the_trades_to_the_register_once(spark, make_data, written_plans):
+    data = make_data(trades=[trade(1, "a", "b"), trade(2, "b", "a", 4)], share_register=[holding(2, "a", 6)])
+    summary = registry_refresh(spark, data).select("trade_date", "newcomers", "leavers")
+    assert tuples(summary) == [(day(1), 1, 1), (day(2), 0, 0)]
+    assert sum("trades.parquet" in plan and "share_register.parquet" in plan for plan in written_plans) == 1
+
+
 def test_reconciling_the_sample_register(spark, data_dir, make_data):
     expected = loaded_tables(data_dir, make_data).sql(sql_definition("unexplained_changes")).to_arrow_table()
     assert_same_rows(jobs.reconcile_register(spark, data_dir), expected)
