@@ -1,6 +1,7 @@
 """The daily upload: a zipped trade file and a zipped register file that share a symbol and a time of receipt."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -142,7 +143,8 @@ def read_uploads(landed: DataFrame) -> Uploads:
     chunks, origins = run_together(
         landed.sparkSession, lambda: materialize(unzip_chunks(files)), lambda: materialize(origins)
     )
-    trades, register = (_lines(chunks, origins, layout) for layout in (TRADE_FILE, REGISTER_FILE))
+    typed = (partial(materialize, _lines(chunks, origins, layout)) for layout in (TRADE_FILE, REGISTER_FILE))
+    trades, register = run_together(landed.sparkSession, *typed)
     checks = _checks(trades, TRADE_FILE, "trades").join(_checks(register, REGISTER_FILE, "register"), UPLOAD, "full")
     verdicts = checks.select(
         *UPLOAD,

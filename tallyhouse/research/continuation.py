@@ -5,17 +5,18 @@ and the regression moments of the last session. Index entries from that day on a
 whose first trade was corrected away becomes a newcomer on their next.
 
 A symbol can be worked out for several *steps* at once, each seeing its own version of each day. Every step is then
-treated as a symbol of its own, which gives the state after each of several uploads in one plan.
+treated as a symbol of its own, which gives the state after each of several uploads in one plan. Only sessions and
+possible first trades are repeated for the steps: all else is summed once for each version of a day.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.registry import traders
 from tallyhouse.registry.facts import SESSION, holder_days, session_totals
 from tallyhouse.registry.tables import FIRST_TRADES, HOLDER_FLOW
@@ -37,8 +38,9 @@ STORED = 0
 class Restated:
     """By symbol and ``step``: the ``first_trades``, and the ``sessions`` with their flow, features and forecast.
 
-    ``extents`` has each symbol's ``start``, its ``last_step``, and as ``days`` all its sessions after that step. The
-    session before the start is included with a null ``flow``.
+    ``extents`` has each symbol's ``start``, its ``last_step``, and as ``days`` all its sessions after that step. A
+    step's sessions begin on the earliest day that has changed by the end of the next step. The session before that day
+    is included with a null ``flow``.
     """
 
     extents: DataFrame
@@ -74,19 +76,24 @@ def restate(
         rows = lookup(warehouse.read(table, later_days), later.toDF(*table.key, "version"), table.key, "inner")
         return _apart(rows if brought is None else rows.unionByName(brought, allowMissingColumns=True), "version")
 
-    views = _views(later.union(changes.select(*later.columns).where(F.col("version") != STORED)), extents)
+    replaced = changes.select(*later.columns).where(F.col("version") != STORED)
+    views = _views(later.union(replaced), extents)
 
-    def by_step(rows: DataFrame) -> DataFrame:
-        return lookup(_together(rows), views, [*SESSION, "version"], "inner").drop("version")
+    def by_step(rows: DataFrame, seen: DataFrame) -> DataFrame:
+        return _apart(lookup(rows, seen.drop("is_due"), [*SESSION, "version"], "inner").drop("version"), "step")
 
     all_trades = versions(TRADES, trades)
-    days = by_step(traders.with_closing_shares(holder_days(all_trades), versions(SHARE_REGISTER, register)))
+    days = materialize(_together(_closed_days(all_trades, versions(SHARE_REGISTER, register))))
     index = lookup(warehouse.read(FIRST_TRADES), extents.select("symbol", "start"), "symbol", "inner")
-    days = flag_matches(days, index.where(F.col("trade_date") < F.col("start")), ["symbol", "holder"], "is_known")
-    roles = materialize(traders.with_roles(_apart(days, "step"), F.col("is_known")))
-    bars = _bars(traders.flow_totals(roles), _apart(by_step(session_totals(all_trades)), "step"))
+    early = _possible_first_days(days, replaced, index.where(F.col("trade_date") < F.col("start")))
+    firsts = materialize(traders.first_days(by_step(early, views)))
+    same_day, totals = (
+        by_step(_together(rows), views.where("is_due"))
+        for rows in (traders.same_day_flow(_apart(days, "version")), session_totals(all_trades))
+    )
+    bars = _bars(traders.completed_flow(same_day, firsts), totals)
     sessions = _continued(bars.unionByName(_apart(_look_back(warehouse, extents), "step"), allowMissingColumns=True))
-    return Restated(extents, _together(_first_trades(roles)), materialize(_together(sessions)))
+    return Restated(extents, _together(firsts.select(*SESSION, "holder")), materialize(_together(sessions)))
 
 
 def publish(warehouse: Warehouse, restated: Restated, label: str = "") -> None:
@@ -115,36 +122,56 @@ def _together(rows: DataFrame) -> DataFrame:
 
 
 def _extents(changes: DataFrame, calendars: DataFrame) -> DataFrame:
-    """Also the stored sessions from the start on, as ``later_days``, and those of the look-back before it."""
+    """Also the ``calendar`` as stored, its sessions from the start on as ``later_days``, and the ``step_starts``."""
+
+    def start_of(step: Column) -> Column:
+        so_far = F.filter("changes", lambda change: change["step"] <= step + 1)
+        return F.coalesce(F.array_min(so_far["trade_date"]), "start")
+
     reach = {
         "start": F.min("trade_date"),
         "last_step": F.max("step"),
-        "changed": F.collect_set("trade_date"),
+        "changes": F.collect_set(F.struct("step", "trade_date")),
         "loaded": F.collect_set(F.when(F.col("version") == STORED, F.col("trade_date"))),
     }
     stored, start = F.array_union(F.coalesce("days", F.array()), "loaded"), F.col("start")
     days = {
-        "look_back": F.slice(F.reverse(F.filter(stored, lambda day: day < start)), 1, LOOK_BACK),
+        "calendar": F.col("days"),
+        "step_starts": F.transform(F.sequence(F.lit(STORED), "last_step"), start_of),
         "later_days": F.filter(stored, lambda day: day >= start),
-        "days": F.sort_array(F.array_union(stored, "changed")),
+        "days": F.sort_array(F.array_union(stored, "changes.trade_date")),
     }
     symbols = changes.groupBy("symbol").agg(*named(reach)).join(calendars, "symbol", "left")
     return symbols.select("symbol", "start", "last_step", *named(days))
 
 
 def _views(versions: DataFrame, extents: DataFrame) -> DataFrame:
-    """Each version of a day with every ``step`` that sees it, which is until the next version replaces it."""
+    """Each version of a day with every ``step`` that sees it, which is until the next version replaces it.
+
+    The day ``is_due`` in the steps that start on or before it. The others carry it over as it is stored.
+    """
     replaced_at = F.lead("version").over(Window.partitionBy(*SESSION).orderBy("version"))
     spans = versions.join(extents, "symbol").withColumn("until", F.coalesce(replaced_at - 1, "last_step"))
-    return spans.select(*SESSION, "version", F.explode(F.sequence("version", "until")).alias("step"))
+    steps = spans.withColumn("step", F.explode(F.sequence("version", "until")))
+    is_due = F.col("trade_date") >= F.get("step_starts", "step")
+    return steps.select(*SESSION, "version", "step", is_due.alias("is_due"))
+
+
+def _possible_first_days(days: DataFrame, replaced: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Drop the holder-days that follow one which all steps see: an ``earlier`` one, or one that is never replaced."""
+    lasting = lookup(days, replaced.select(*SESSION), SESSION, "left_anti").select(*SESSION, "holder")
+    holders = lasting.union(earlier.select(*SESSION, "holder")).groupBy("symbol", "holder")
+    bounded = lookup(days, holders.agg(F.min("trade_date").alias("at_latest")), ["symbol", "holder"])
+    return bounded.where(F.col("trade_date") <= F.coalesce("at_latest", "trade_date")).drop("at_latest")
 
 
 def _look_back(warehouse: Warehouse, extents: DataFrame) -> DataFrame:
-    """For every step, the bars before the start. The last of them has the moments that are ``carried`` on."""
-    wanted = extents.select("symbol", "last_step", F.posexplode("look_back").alias("age", "trade_date"))
+    """For every step, the bars before its start. The last of them has the moments that are ``carried`` on."""
+    steps = extents.select("symbol", "calendar", F.posexplode("step_starts").alias("step", "start"))
+    look_back = F.slice(F.reverse(F.filter("calendar", lambda day: day < F.col("start"))), 1, LOOK_BACK)
+    wanted = steps.select("symbol", "step", F.posexplode(look_back).alias("age", "trade_date"))
     bars = warehouse.read(CARRIED_SESSIONS, distinct_days(wanted, "trade_date")).join(wanted, list(SESSION))
-    carried = F.when(F.col("age") == 0, F.col("moments")).alias("carried")
-    return bars.select(*SESSION, *BAR, carried, F.explode(F.sequence(F.lit(STORED), "last_step")).alias("step"))
+    return bars.select(*SESSION, *BAR, F.when(F.col("age") == 0, F.col("moments")).alias("carried"), "step")
 
 
 def _closed_days(trades: DataFrame, register: DataFrame) -> DataFrame:
@@ -165,10 +192,6 @@ def _continued(bars: DataFrame) -> DataFrame:
     return forecast.fitted(trained).drop("carried")
 
 
-def _first_trades(roles: DataFrame) -> DataFrame:
-    return roles.where("is_first_day").select(*SESSION, "holder")
-
-
 def _as_tables(first_trades: DataFrame, sessions: DataFrame) -> dict[Table, DataFrame]:
     own, working = sessions.dropna(subset=["flow"]), ("plain_mean_price", "flow", "moments")
     return {

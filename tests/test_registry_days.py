@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.plans.registry_days import registry_day_run
 from tallyhouse.registry import jobs as registry
 from tallyhouse.registry.tables import FIRST_TRADES, HOLDER_FLOW, REFUSED_UPLOADS
+from tallyhouse.research import continuation
 from tallyhouse.research import jobs as research
 from tallyhouse.research.continuation import LOOK_BACK
 from tallyhouse.research.tables import MARKET_FEATURES, NEWCOMER_FORECASTS
@@ -103,6 +104,25 @@ def test_new_days_and_corrections_in_any_number_at_once_and_across_a_stop(
     assert tuples(warehouse.read(REFUSED_UPLOADS).select("verdict")) == [("empty_trades",)]
 
 
+def test_uploads_before_a_correction_do_not_go_back_to_its_day_and_lines_are_split_once(
+    spark, history, make_data, monkeypatch, written_plans
+):
+    rng, files, first_days, publish = random.Random(2), [], {}, continuation.publish
+
+    def noting_publish(warehouse, restated):
+        own = restated.sessions.dropna(subset=["flow"]).select("step", "trade_date")
+        first_days.update(reversed(tuples(own)))
+        publish(warehouse, restated)
+
+    for hour, on in enumerate((1, 2, 3, -30, 4, -100)):
+        files += upload(*random_days(rng, on, symbol="S"), "S", at(6, hour))
+    data = make_data(**history, landed_files=files)
+    monkeypatch.setattr(continuation, "publish", noting_publish)
+    assert_same_rows(registry_day_run(spark, data), publications_by_hand(data))
+    assert first_days == dict(enumerate(map(day, (1, 1, -30, -30, -100, -100)), start=1))
+    assert sum("split(line" in plan for plan in written_plans) == 2
+
+
 def test_a_new_day_reads_only_its_look_back_and_a_correction_retracts_first_trades(
     spark, history, make_data, warehouse_dir, tmp_path, monkeypatch
 ):
