@@ -7,6 +7,7 @@ from tallyhouse.functions import named
 from tallyhouse.functions.exact import sum_if
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import fill_gaps
+from tallyhouse.operators.partitions import tasks_for
 from tallyhouse.registry.facts import SESSION, report_dates, trade_legs
 from tallyhouse.sources.scratch import materialize
 
@@ -18,7 +19,11 @@ def unexplained_changes(trades: DataFrame, register: DataFrame) -> DataFrame:
 
     Trades count from the day after the previous snapshot, however long ago that was, so a lost snapshot raises no
     alarm. Holdings and trades become entries under the snapshot that they bear on, and one aggregate nets them.
+
+    Nearly every row is a group of its own, so an aggregate holds all that its task is given. The rows are therefore
+    dealt out by their number first, which keeps a task's memory the same however long the history is.
     """
+    spark, n_held, n_trades = register.sparkSession, register.count(), trades.count()
     in_order = Window.partitionBy("symbol").orderBy("report_date")
     before, after = (neighbour("report_date").over(in_order) for neighbour in (F.lag, F.lead))
     snapshots = materialize(report_dates(register).withColumns({"previous_date": before, "next_date": after}))
@@ -27,11 +32,14 @@ def unexplained_changes(trades: DataFrame, register: DataFrame) -> DataFrame:
         F.struct(F.col(day).alias("report_date"), F.lit(entry).alias("entry"))
         for entry, day in (("closing", "report_date"), ("opening", "next_date"))
     ]
-    held = lookup(register.select(*SNAPSHOT, "holder", "shares").distinct(), snapshots, SNAPSHOT, "inner")
-    traded = lookup(trade_legs(trades, "holder"), _closing_snapshots(trades, snapshots), SESSION, "inner")
+    holdings = register.select(*SNAPSHOT, "holder", "shares").repartition(tasks_for(spark, n_held), *SNAPSHOT, "holder")
+    legs = trade_legs(trades.repartition(tasks_for(spark, n_trades), *SESSION, "ticket"), "holder")
+    held = lookup(holdings.distinct(), snapshots, SNAPSHOT, "inner")
+    traded = lookup(legs, _closing_snapshots(trades, snapshots), SESSION, "inner")
     entries = held.select("symbol", "holder", F.col("shares").alias("volume"), F.inline(F.array(*roles))).union(
         traded.select("symbol", "holder", "volume", "report_date", "side")
     )
+    entries = entries.repartition(tasks_for(spark, 2 * (n_held + n_trades)), *SNAPSHOT, "holder")
 
     kinds = {"shares_before": "opening", "bought": "buy", "sold": "sell", "shares": "closing"}
     sums = {name: sum_if(F.col("entry") == entry, "volume") for name, entry in kinds.items()}
