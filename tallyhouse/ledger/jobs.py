@@ -53,9 +53,10 @@ def book_transfers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     shares.decide_changes(warehouse)
     shares.book_transfers(warehouse)
     days = shares.bookings(warehouse).select("symbol", F.col("booked_on").alias("snapshot_date")).distinct()
-    booked = lookup(warehouse.read(PRIVATE_REGISTER), days, holders.SNAPSHOT, "left_semi")
-    totals = booked.groupBy(*holders.SNAPSHOT).agg(F.sum("shares").alias("total_shares"))
-    return lookup(booked.dropna(subset=["national_id"]), totals, holders.SNAPSHOT).select(
+    register = warehouse.read(PRIVATE_REGISTER)
+    totals = register.groupBy(*holders.SNAPSHOT).agg(F.sum("shares").alias("total_shares"))
+    booked = materialize(totals.join(days, holders.SNAPSHOT, "left_semi"))
+    return lookup(register.dropna(subset=["national_id"]), booked, holders.SNAPSHOT, "inner").select(
         *holders.SNAPSHOT, "national_id", "full_name", "shares", "total_shares"
     )
 

@@ -345,6 +345,15 @@ def test_all_jobs_twice_on_one_warehouse_and_then_new_requests(spark, make_data,
     assert tuples(warehouse.read(tables.RIGHTS_BALANCES).select("remaining")) == [(0,), (0,), (10,)]
 
 
+def test_reading_the_booked_snapshots_neither_shuffles_nor_sums_them(spark, make_data):
+    register = [private_holder("a", 10), private_holder("b", 0), private_holder(None, 3)]
+    data = make_data(private_register=register, ledger_requests=[request(1, "transfer", "a", "b", 4)])
+    booked = jobs.book_transfers(spark, data).select("snapshot_date", "national_id", "shares", "total_shares")
+    plan = booked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Aggregate" not in plan
+    assert tuples(booked) == [(day(1), "a", 6, 13), (day(1), "b", 4, 13)]
+
+
 def test_only_first_sign_ins_and_last_ballots_count(spark, make_data, warehouse_dir):
     sign_ins = [
         request(n, "attend", party, quantity=q)
